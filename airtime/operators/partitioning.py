@@ -1,0 +1,24 @@
+"""Giving every core work when the input is small but expands."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from airtime.sources.folders import file_size
+
+# Spark doesn't cut files into splits smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a file scan out to all cores if its files are too small to be split among them.
+
+    Anything larger, and anything that isn't read from files, is left without a shuffle.
+    """
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = scan.inputFiles()
+    if not 0 < len(files) < cores:
+        return scan
+    size = sum(file_size(spark, uri) for uri in files)
+    return scan.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES else scan
