@@ -9,31 +9,35 @@ place, where it sees the tables that the surrounding ``WITH`` clause has redefin
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _IN_PLACE = re.compile(r"\{\{(\w+)\}\}")
+_REDEFINED = re.compile(r"WITH (\w+) AS")
 
 
+@cache
 def statement_files() -> dict[str, Path]:
     """The file of each statement, by the name of what it computes."""
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def statement(name: str) -> str:
-    """The complete statement for one name."""
-    return completed(statement_files()[name].read_text(encoding="utf-8"))
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """The complete statement for one name, leaving the ``given`` ones to its surroundings."""
+    return completed(statement_files()[name].read_text(encoding="utf-8"), given)
 
 
-def completed(text: str) -> str:
+def completed(text: str, given: Collection[str] = ()) -> str:
     """A statement preceded by those that it uses, as common table expressions."""
-    files, steps = statement_files(), {}
+    steps = {}
 
     def expand(body: str) -> str:
         for name in (name for line in _USES.findall(body) for name in line.split(", ")):
-            if name not in steps:
-                steps[name] = expand(files[name].read_text(encoding="utf-8"))
-        return _IN_PLACE.sub(lambda found: statement(found[1]), body)
+            if name not in steps and name not in given:
+                steps[name] = expand(statement_files()[name].read_text(encoding="utf-8"))
+        return _IN_PLACE.sub(lambda found: statement(found[1], _REDEFINED.findall(body)), body)
 
     body = expand(text)
     if not steps:

@@ -40,12 +40,16 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Number 0 is a table that doesn't exist yet."""
+    """One state of a table: the ``folders`` of each slice, and the slices last ``written``.
+
+    Number 0 is a table that doesn't exist yet.
+    """
 
     number: int = 0
     schema: dict | None = None
     slice_by: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
+    written: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
 
@@ -77,6 +81,12 @@ class Table:
         """Whether anything was ever published, be it no rows."""
         return self.latest().number > 0
 
+    def ensure(self, schema: StructType) -> Table:
+        """Publish the table without rows, unless it exists."""
+        if not self.exists():
+            self._commit(schema, {}, set(), None, None)
+        return self
+
     def read(
         self, slices: Iterable | None = None, version: Version | None = None, tombstones: bool = False
     ) -> DataFrame:
@@ -161,7 +171,7 @@ class Table:
                 for name, folder in written.items():
                     folders[name] = [*folders.get(name, []), folder]
                 all_notes = {**base.notes, **(notes or {})}
-                new = Version(base.number + 1, schema.jsonValue(), self.slice_by, folders, all_notes)
+                new = Version(base.number + 1, schema.jsonValue(), self.slice_by, folders, sorted(written), all_notes)
                 if self.folder.create_text(_version_file(new.number), json.dumps(asdict(new))):
                     self._seen = new
                     return

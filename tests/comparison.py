@@ -16,7 +16,7 @@ def sql_result(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SOURCE_SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
