@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtime.analytics import assets, channels, footage, ratings, schedule, sketches, viewing
 from airtime.operators.airings import blocks_with_coverage, distinct_airings
 from airtime.operators.detections import extract_hits
-from airtime.operators.minutes import candidate_minutes
+from airtime.operators.minutes import contending_minutes
 from airtime.operators.overlaps import SHARED
 from airtime.plans.derived import assets_of, detections_of, exact_minute_fact_of, minute_fact_of
 from airtime.scratch import scratch_store
@@ -38,7 +38,7 @@ def hit_audience(spark: SparkSession, folder: str) -> DataFrame:
     """The audience and rating points credited to each single hit."""
     sources = Sources.in_folder(spark, folder)
     detections = detections_of(sources)
-    return viewing.hit_values(detections, SHARED.resolve(candidate_minutes(detections, sources)))
+    return viewing.hit_values(detections, SHARED.resolve(contending_minutes(detections, sources)))
 
 
 def worldwide_audience_curve(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,9 +38,8 @@ def fit_effects(
     read several times, so it should be stored.
     """
     terms = [F.col(name).cast("bigint") * len(factors) + index for index, name in enumerate(factors)]
-    products = _weighted_vectors(cells.withColumn("terms", F.array(*terms)), series).mapInArrow(
-        _outer_products, "row bigint, column bigint, product double"
-    )
+    vectors = _weighted_vectors(cells.withColumn("terms", F.array(*terms)), series, len(factors))
+    products = vectors.mapInArrow(_outer_products, "row bigint, column bigint, product double")
     effects = _solve(products.groupBy("row", "column").sum("product").toArrow(), ridge)
     lookup = F.map_from_arrays(
         F.from_json(F.lit(str(list(effects))), "array<bigint>"),
@@ -55,7 +54,7 @@ def _weighted_mean(value: Column) -> Column:
     return F.sum(value * F.col("weight")) / F.sum("weight")
 
 
-def _weighted_vectors(cells: DataFrame, series: Sequence[str]) -> DataFrame:
+def _weighted_vectors(cells: DataFrame, series: Sequence[str], factor_count: int) -> DataFrame:
     """Sparse vectors whose weighted outer products add up to the normal equations.
 
     Each combination of factor values adds its product, and each series takes away that of its
@@ -77,7 +76,7 @@ def _weighted_vectors(cells: DataFrame, series: Sequence[str]) -> DataFrame:
         .agg(*totals)
         .groupBy(*series)
         .agg(*totals, F.collect_list(F.struct("term", "weight")).alias("parts"))
-        .withColumn("terms", F.col("parts.term"))
+        .withColumns({"terms": F.col("parts.term"), "weight": F.col("weight") / factor_count})
     )
     ones = F.array_repeat(F.lit(1.0), F.size("terms"))
     shares = F.transform("parts.weight", lambda part: part / F.col("weight"))

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.clock import SECOND, crosses_midnight, interval, midnight
+from airtime.operators.partitioning import MEGABYTE, estimated_bytes
 from airtime.scratch import materialize
 
 HIT_KEY = ["client_id", "hit_id"]
 
-# About as many stored hit ids as fit under Spark's default broadcast threshold.
-FEW_SPLIT_HITS = 1_000_000
+# Spark's default broadcast threshold.
+BROADCAST_BYTES = 10 * MEGABYTE
 
 
 def is_split() -> Column:
@@ -37,14 +38,14 @@ def split_hit_ids(detections: DataFrame) -> DataFrame:
     return detections.where(is_split()).select(*HIT_KEY).distinct()
 
 
-def without_superseded(detections: DataFrame, few: int = FEW_SPLIT_HITS) -> DataFrame:
+def without_superseded(detections: DataFrame, small: int = BROADCAST_BYTES) -> DataFrame:
     """Drop the unsplit versions of hits that also have a split version.
 
-    The ids are saved first so that the wide detections are filtered by a broadcast. If there
-    are more than ``few``, a shuffle of ids alone narrows them to those with an unsplit version.
+    The ids are saved first so that the wide detections are filtered by a broadcast. If they take
+    more than ``small`` bytes, a shuffle of ids alone narrows them to those with an unsplit version.
     """
     ids = materialize(split_hit_ids(detections), "split-hits")
-    if ids.count() > few:
+    if estimated_bytes(ids) > small:
         unsplit = detections.where(~is_split()).select(*HIT_KEY).distinct()
         ids = materialize(ids.join(unsplit, HIT_KEY, "left_semi"), "superseded-hits")
     superseded = [F.col(name) == F.col(f"split_{name}") for name in HIT_KEY] + [~is_split()]

@@ -12,6 +12,7 @@ from airtime.operators.detections import AIR_TIMES, PLACE
 from airtime.operators.intervals import each_overlapped
 from airtime.operators.midnight import day_pieces, without_superseded
 from airtime.operators.name_maps import with_mapped_names
+from airtime.operators.ranking import best_row
 from airtime.sources.catalog import Sources
 
 MINUTES_PER_DAY = DAY // MINUTE
@@ -114,6 +115,25 @@ def candidate_minutes(detections: DataFrame, sources: Sources) -> DataFrame:
     return standalone_candidates(without_superseded(detections), sources)
 
 
+def without_repeats(sources: Sources) -> Sources:
+    """The sources without the ratings and channel map rows that can't change who wins a minute.
+
+    Of several ratings for one minute the lowest wins every tie. Dropping the others first keeps
+    a flood of repeats from multiplying the candidates.
+    """
+    key = ["event_minute", "territory", "channel"]
+    lowest_first = [F.asc_nulls_last(name) for name in sorted(RATING_VALUES)]
+    return sources.replacing(
+        audience_minutes=best_row(sources["audience_minutes"], key, lowest_first),
+        channel_map=sources["channel_map"].distinct(),
+    )
+
+
+def contending_minutes(detections: DataFrame, sources: Sources) -> DataFrame:
+    """Those :func:`candidate_minutes` that are needed to find the winners."""
+    return candidate_minutes(detections, without_repeats(sources))
+
+
 def unmapped_minutes(detections: DataFrame, audience: DataFrame) -> DataFrame:
     """Minutes rated by the monitored market and channel names, without maps or midnight split."""
     return rated_minutes(rated_as(detections, "market"), audience)

@@ -1,24 +1,24 @@
-"""Giving every core work when the input is small but expands."""
+"""Choices that depend on how large a stored table is."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from airtime.sources.folders import file_size
+MEGABYTE = 1024 * 1024
 
 # Spark doesn't cut files into splits smaller than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if its files are too small to be split among them.
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, without a job: the file size for a scan, far more for a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    Anything larger, and anything that isn't read from files, is left without a shuffle.
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows that are about to expand out to all cores, if their files are too small for that.
+
+    Anything larger is left without a shuffle.
     """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if not 0 < len(files) < cores:
-        return scan
-    size = sum(file_size(spark, uri) for uri in files)
-    return scan.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows

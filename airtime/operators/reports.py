@@ -14,6 +14,7 @@ from airtime.operators.joins import stack
 # The report tables, from level 0 to level 3. Each level adds one content column.
 REPORTS = ("report_channel", "report_sport", "report_discipline", "report_event")
 CONTENT = ("sport", "discipline", "event")
+LEVELS = range(len(REPORTS))
 
 # Each flag of a detection, and the bridge that turns it into report labels.
 BRIDGES = {"is_prime": "prime", "is_live": "live", "medal_ceremony": "medal"}

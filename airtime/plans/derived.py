@@ -8,7 +8,7 @@ from airtime.clients import Clients
 from airtime.functions.labels import STANDARD_RULES, LabelRules
 from airtime.operators.assets import build_assets
 from airtime.operators.detections import build_detections
-from airtime.operators.minutes import candidate_minutes, exact_candidates
+from airtime.operators.minutes import contending_minutes, exact_candidates, without_repeats
 from airtime.operators.overlaps import EXACT, SHARED
 from airtime.operators.partitioning import spread
 from airtime.scratch import materialize
@@ -28,16 +28,16 @@ def detections_of(
     return build_detections(sources.replacing(hits=spread(sources["hits"])), assets, rules)
 
 
-def candidates_of(sources: Sources) -> DataFrame:
-    """Every claimed minute, before overlaps are resolved."""
-    return candidate_minutes(detections_of(sources), sources)
+def contenders_of(sources: Sources) -> DataFrame:
+    """The claimed minutes, before overlaps are resolved."""
+    return contending_minutes(detections_of(sources), sources)
 
 
 def minute_fact_of(sources: Sources) -> DataFrame:
     """One winning detection per market, channel and minute."""
-    return SHARED.resolve(candidates_of(sources))
+    return SHARED.resolve(contenders_of(sources))
 
 
 def exact_minute_fact_of(sources: Sources) -> DataFrame:
     """The minute fact by true overlap seconds, without the midnight and boundary conventions."""
-    return EXACT.resolve(exact_candidates(detections_of(sources), sources))
+    return EXACT.resolve(exact_candidates(detections_of(sources), without_repeats(sources)))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +17,16 @@ from airtime.operators.assets import build_assets
 from airtime.operators.detections import extract_hits
 from airtime.operators.joins import join_by_key, stack
 from airtime.operators.midnight import midnight_segments
-from airtime.operators.minutes import candidate_minutes
+from airtime.operators.minutes import candidate_minutes, contending_minutes, without_repeats
 from airtime.operators.overlaps import RATED_BY_COUNTRY, SHARED, OverlapRule, resolve_in_turn
+from airtime.operators.partitioning import spread
 from airtime.operators.rated_spans import ratings_within
-from airtime.operators.reports import (
-    REPORTS,
-    flag_totals,
-    on_channels,
-    report,
-    report_from_totals,
-    rolled_up,
-)
+from airtime.operators.reports import LEVELS, REPORTS, flag_totals, on_channels, report_from_totals, rolled_up
 from airtime.plans.derived import assets_of, detections_of
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
 from airtime.sources.schemas import SOURCE_SCHEMAS
-from airtime.sources.store import BY_CLIENT, ConcurrentChangeError, Store, Table
+from airtime.sources.store import BY_CLIENT, ConcurrentChangeError, Store, Table, Version
 from airtime.threads import run_together
 
 PUBLISHED_TABLES = ("assets", "detections", "minute_fact", *REPORTS)
@@ -40,10 +34,10 @@ LOAD_SOURCES = tuple(name for name in SOURCE_SCHEMAS if name != "rating_files")
 
 
 class Load:
-    """One run for some or all clients. Each step publishes a table and returns their rows of it.
+    """One run for some or all clients, stamped with one load time.
 
-    A step replaces the loaded clients' rows and records ``run_id`` along with them. Started
-    again with the same ``run_id``, a run keeps its load time and skips what it has published.
+    Each step replaces the loaded clients' rows in one table, records ``run_id`` along with them,
+    and returns those rows as read back.
     """
 
     def __init__(
@@ -57,64 +51,60 @@ class Load:
         run_id: str | None = None,
         loaded_at: datetime | None = None,
     ):
-        self.sources, self.store, self.clients = sources, store, client_ids(clients)
-        self.overlaps, self.rules = overlaps, rules
+        self.sources = sources
+        self.store = store
+        self.clients = client_ids(clients)
+        self.overlaps = overlaps
+        self.rules = rules
         self.run_id = run_id or uuid.uuid4().hex
-        self.loaded_at = loaded_at or (run_id and self._first_attempt_time()) or utc_now()
+        self.loaded_at = loaded_at or self._first_attempt_time() or utc_now()
         self._notes = {"run_id": self.run_id, "loaded_at": self.loaded_at.isoformat()}
 
     def run(self, channels: Sequence[str] | None) -> None:
-        """Publish all seven tables, reporting on the listed display channels (``None``: all)."""
+        """Publish all seven tables, reporting on the listed display channels (``None``: all).
+
+        Started again with the same ``run_id``, a run skips the tables that it has published.
+        """
         self.sources.check(LOAD_SOURCES)
-        self.reports(self.minute_fact(self.detections(self.assets())), channels)
+        assets = self._published("assets") or self.assets()
+        detections = self._published("detections") or self.detections(assets)
+        fact = self._published("minute_fact") or self.minute_fact(detections)
+        if pending := [level for level in LEVELS if not self._published(REPORTS[level])]:
+            self.reports(fact, channels, pending)
 
     def assets(self) -> DataFrame:
         """Publish one wide row per asset."""
-        return self._publish("assets", lambda: self._stamped(build_assets(self.sources, self.clients)))
+        return self._publish("assets", self._stamped(build_assets(self.sources, self.clients)))
 
     def detections(self, assets: DataFrame) -> DataFrame:
         """Publish the visible hits of these assets with their content and labels."""
-        return self._publish(
-            "detections", lambda: self._audited(detections_of(self.sources, assets, self.rules))
-        )
+        return self._publish("detections", self._audited(detections_of(self.sources, assets, self.rules)))
 
     def minute_fact(self, detections: DataFrame) -> DataFrame:
         """Publish the minutes that the detections win, and remove those that others lose."""
-        return self._publish_minutes(
-            "minute_fact", lambda: candidate_minutes(detections, self.sources), self.overlaps
-        )
+        candidates = contending_minutes(spread(self._own(detections)), self.sources)
+        return self._publish_minutes("minute_fact", candidates, self.overlaps)
 
     def country_minutes(self, detections: DataFrame) -> DataFrame:
         """Publish one detection per country, channel and rated minute, and the unrated ones."""
-        audience = self.sources["audience_minutes"]
-        return self._publish_minutes(
-            "country_minutes", lambda: ratings_within(detections, audience), RATED_BY_COUNTRY
-        )
+        audience = without_repeats(self.sources)["audience_minutes"]
+        candidates = ratings_within(self._own(detections), audience)
+        return self._publish_minutes("country_minutes", candidates, RATED_BY_COUNTRY)
 
-    def report(self, fact: DataFrame, level: int, channels: Sequence[str] | None = None) -> DataFrame:
-        """Publish a single report level."""
-        bridges = self.sources["label_bridges"]
-        return self._publish(REPORTS[level], lambda: report(on_channels(fact, channels), bridges, level))
-
-    def reports(self, fact: DataFrame, channels: Sequence[str] | None) -> list[DataFrame]:
-        """Publish all four report levels from one pass over the minutes."""
-        finest, bridges = len(REPORTS) - 1, self.sources["label_bridges"]
-
-        @cache
-        def totals() -> DataFrame:
-            return materialize(flag_totals(on_channels(fact, channels), finest), "totals")
-
-        def level_rows(level: int) -> DataFrame:
-            merged = totals() if level == finest else rolled_up(totals(), level)
-            return report_from_totals(merged, bridges, level)
-
-        if not all(self._has_published(self._table(name)) for name in REPORTS):
-            totals()
-        return run_together(
-            self.store.spark,
-            lambda level: self._publish(REPORTS[level], lambda: level_rows(level)),
-            range(len(REPORTS)),
-        )
+    def reports(
+        self, fact: DataFrame, channels: Sequence[str] | None, levels: Sequence[int] = LEVELS
+    ) -> list[DataFrame]:
+        """Publish report levels from one pass over the minutes."""
+        finest, bridges = max(levels), self.sources["label_bridges"]
+        totals = flag_totals(on_channels(self._own(fact), channels), finest)
+        if len(levels) > 1:
+            totals = materialize(totals, "totals")
+
+        def publish(level: int) -> DataFrame:
+            merged = totals if level == finest else rolled_up(totals, level)
+            return self._publish(REPORTS[level], report_from_totals(merged, bridges, level))
+
+        return run_together(self.store.spark, publish, levels)
 
     def stage_extracted(self) -> DataFrame:
         """Refill the staging table of visible hits with their owner and place."""
@@ -122,25 +112,14 @@ class Load:
 
     def stage_segments(self, detections: DataFrame) -> DataFrame:
         """Refill the staging table of detection halves before and after midnight."""
-        own = self._audited(of_clients(detections, self.clients))
-        return self._stage("segments", midnight_segments(own))
+        return self._stage("segments", midnight_segments(self._audited(self._own(detections))))
 
     def stage_minutes(self, detections: DataFrame) -> DataFrame:
         """Refill the staging table of claimed minutes."""
-        own = of_clients(detections, self.clients)
-        return self._stage("staged_minutes", candidate_minutes(own, self.sources))
-
-    def _table(self, name: str) -> Table:
-        return self.store.table(name, BY_CLIENT)
+        return self._stage("staged_minutes", candidate_minutes(self._own(detections), self.sources))
 
-    def _has_published(self, table: Table) -> bool:
-        return table.latest().notes.get("run_id") == self.run_id
-
-    def _first_attempt_time(self) -> datetime | None:
-        first = self._table(PUBLISHED_TABLES[0])
-        if not self._has_published(first):
-            return None
-        return datetime.fromisoformat(first.latest().notes["loaded_at"])
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows if self.clients is None else of_clients(rows, self.clients)
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("created_at", timestamp(self.loaded_at))
@@ -148,31 +127,37 @@ class Load:
     def _audited(self, rows: DataFrame) -> DataFrame:
         return self._stamped(rows).withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
 
+    def _table(self, name: str) -> Table:
+        return self.store.table(name, BY_CLIENT)
+
+    def _published(self, name: str) -> DataFrame | None:
+        """This run's rows of a table, if an earlier attempt got as far as publishing it."""
+        table = self._table(name)
+        return table.read(self.clients) if table.latest().notes.get("run_id") == self.run_id else None
+
+    def _first_attempt_time(self) -> datetime | None:
+        notes = self._table("assets").latest().notes
+        return datetime.fromisoformat(notes["loaded_at"]) if notes.get("run_id") == self.run_id else None
+
     def _stage(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.store.table(name)
-        table.replace(rows, notes=self._notes)
-        return table.read()
+        return table.read(version=table.replace(rows, notes=self._notes))
 
-    def _publish(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    def _publish(self, name: str, rows: DataFrame) -> DataFrame:
         table = self._table(name)
-        if not self._has_published(table):
-            table.replace(of_clients(rows(), self.clients), self.clients, self._notes)
-        return table.read(self.clients)
+        return table.read(self.clients, table.replace(self._own(rows), self.clients, self._notes))
 
-    def _publish_minutes(
-        self, name: str, candidates: Callable[[], DataFrame], rule: OverlapRule
-    ) -> DataFrame:
+    def _publish_minutes(self, name: str, candidates: DataFrame, rule: OverlapRule) -> DataFrame:
         if self.clients is None or rule.per_client:
-            return self._publish(name, lambda: rule.resolve(candidates()))
-        table = self._table(name)
-        if not self._has_published(table):
-            fresh = materialize(rule.winners(of_clients(candidates(), self.clients)), "winners")
-            while not self._displace(table, fresh, rule):
-                continue
-        return table.read(self.clients)
+            return self._publish(name, rule.resolve(candidates))
+        table, fresh = self._table(name), materialize(rule.winners(candidates), "winners")
+        while True:
+            # A conflict means that another load has finished, so the retries come to an end.
+            with suppress(ConcurrentChangeError):
+                return table.read(self.clients, self._displace(table, fresh, rule))
 
-    def _displace(self, table: Table, fresh: DataFrame, rule: OverlapRule) -> bool:
-        """Let fresh winners compete with other clients' rows; false if another load came first.
+    def _displace(self, table: Table, fresh: DataFrame, rule: OverlapRule) -> Version:
+        """Let fresh winners compete with the other clients' stored rows, and publish the outcome.
 
         Only slot and seconds of the stored rows are shuffled, and only the clients that lose a
         minute are rewritten.
@@ -184,11 +169,7 @@ class Load:
             beaten = set(table.slices_of(losers)) - own
             rivals = fresh.unionByName(table.read(beaten, version))
             rows = join_by_key(rivals, losers, [*rule.slot(), "client_id"], "left_anti")
-        try:
-            table.replace(rule.remaining(rows), own | beaten, self._notes, based_on=version)
-        except ConcurrentChangeError:
-            return False
-        return True
+        return table.replace(rule.remaining(rows), own | beaten, self._notes, based_on=version)
 
 
 def full_load(

@@ -54,7 +54,7 @@ def _merge_delivered(sources: Sources, store: Store) -> DataFrame:
 
 def _single_report(spark: SparkSession, folder: str, level: int) -> DataFrame:
     run = _new_load(spark, folder)
-    return run.report(minute_fact_of(run.sources), level)
+    return run.reports(minute_fact_of(run.sources), channels=None, levels=[level])[0]
 
 
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +187,7 @@ def resolve_overlaps_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def minutes_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """A minute fact by country from rated minutes, or clock minutes where a hit has none."""
     sources = Sources.in_folder(spark, folder)
-    audience = sources["audience_minutes"]
+    audience = minutes.without_repeats(sources)["audience_minutes"]
     return BY_COUNTRY.resolve(rated_spans.fallback_candidates(detections_of(sources), audience))
 
 
@@ -249,7 +249,7 @@ def restate_reports(spark: SparkSession, folder: str) -> DataFrame:
     sources, store = Sources.in_folder(spark, folder), scratch_store(spark)
     deliveries.refresh_channel_report(sources, store)
     _merge_delivered(sources, store)
-    restated = sources.replacing(audience_minutes=store.read("audience"))
+    restated = sources.replacing(audience_minutes=store.read(deliveries.AUDIENCE))
     return deliveries.restate_channel_report(restated, store)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airtime.functions.names import fold
 from airtime.operators.joins import detached, stack
 from airtime.operators.midnight import HIT_KEY, day_pieces, without_superseded
-from airtime.operators.minutes import minute_range, standalone_candidates, with_whole_seconds
+from airtime.operators.minutes import minute_range, standalone_candidates, with_whole_seconds, without_repeats
 from airtime.operators.overlaps import PER_CLIENT, SHARED, on_boundary
 from airtime.operators.reports import BRIDGES, stack_levels, with_label_count
 from airtime.plans.derived import assets_of, detections_of
@@ -42,7 +42,7 @@ def hit_fates(sources: Sources) -> DataFrame:
     current = without_superseded(detections_of(sources, assets))
     first, last = minute_range()
     claiming = with_whole_seconds(day_pieces(current)).where(first <= last)
-    fact = SHARED.resolve(standalone_candidates(current, sources))
+    fact = SHARED.resolve(standalone_candidates(current, without_repeats(sources)))
     labelled = F.when(F.col("label_count") > 0, _stage("reported")).otherwise(_stage("no_label"))
     evidence = [
         _entry_stages(sources, assets),

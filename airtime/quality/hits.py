@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtime.functions.clock import SECOND, day_of, elapsed
 from airtime.operators.detections import AIR_TIMES
-from airtime.operators.joins import detached
+from airtime.operators.joins import join_by_key
 from airtime.sources.catalog import Sources
 from airtime.sources.store import Table
 
@@ -39,9 +39,9 @@ def offending_hits(sources: Sources) -> DataFrame:
 
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in _rules().items())))
     return (
-        distinct.join(known("source_assets", "asset_id", "asset_known"), "asset_id", "left")
+        join_by_key(distinct, conflicts, ["hit_id"], "left", ["versions"])
+        .join(known("source_assets", "asset_id", "asset_known"), "asset_id", "left")
         .join(known("media_sources", "media_id", "feed_known"), "media_id", "left")
-        .join(detached(conflicts), "hit_id", "left")
         .where(F.greatest(*_rules().values()))
         .select(*hits.columns, "copies", broken.alias("rules"))
     )

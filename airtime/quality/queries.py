@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airtime.operators.detections import extract_hits
-from airtime.operators.reports import REPORTS, flag_totals, report_from_totals, rolled_up
-from airtime.plans.derived import candidates_of, minute_fact_of
+from airtime.operators.reports import LEVELS, flag_totals, report_from_totals, rolled_up
+from airtime.plans.derived import contenders_of, minute_fact_of
 from airtime.quality import accounting, hits, lookups, profiles
 from airtime.scratch import materialize, scratch_store
 from airtime.sources.catalog import Sources
@@ -57,13 +57,13 @@ def hit_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlap_losses(spark: SparkSession, folder: str) -> DataFrame:
     """The claimed minutes that each client keeps, or loses to a rival or the boundary rule."""
-    return accounting.claim_outcomes(candidates_of(Sources.in_folder(spark, folder)))
+    return accounting.claim_outcomes(contenders_of(Sources.in_folder(spark, folder)))
 
 
 def reconcile_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Each report level's totals against the minute fact: unlabelled minutes and rounding."""
     sources = Sources.in_folder(spark, folder)
-    bridges, levels = accounting.total_bridges(sources["label_bridges"]), range(len(REPORTS))
-    totals = materialize(flag_totals(minute_fact_of(sources), levels[-1]), "totals")
-    reports = [report_from_totals(rolled_up(totals, level), bridges, level) for level in levels]
+    bridges = accounting.total_bridges(sources["label_bridges"])
+    totals = materialize(flag_totals(minute_fact_of(sources), LEVELS[-1]), "totals")
+    reports = [report_from_totals(rolled_up(totals, level), bridges, level) for level in LEVELS]
     return accounting.report_reconciliation(totals, reports, bridges)

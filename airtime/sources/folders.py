@@ -67,10 +67,3 @@ class Folder:
         path = self.create(name)
         self._fs.deleteOnExit(self._at(name))
         return path
-
-
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named by ``DataFrame.inputFiles``."""
-    jvm = spark._jvm
-    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,7 +40,7 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the ``folders`` of each slice, and the slices last ``written``.
+    """One state of a table: the ``folders`` of each slice, and the slices last ``appended`` to.
 
     Number 0 is a table that doesn't exist yet.
     """
@@ -49,7 +49,7 @@ class Version:
     schema: dict | None = None
     slice_by: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
-    written: list[str] = field(default_factory=list)
+    appended: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
 
@@ -91,14 +91,8 @@ class Table:
         self, slices: Iterable | None = None, version: Version | None = None, tombstones: bool = False
     ) -> DataFrame:
         """The rows of some or all slices. Later writes don't change the returned DataFrame."""
-        version = version or self.latest()
-        if version.schema is None:
-            raise FileNotFoundError(f"nothing is published at {self.folder.path}")
-        schema = StructType.fromJson(version.schema)
-        wanted = version.folders if slices is None else map(str, slices)
-        paths = [self.folder / name for one in wanted for name in version.folders.get(one, [])]
-        rows = self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
-        if TOMBSTONE in schema.names and not tombstones:
+        rows = self._scan(slices, version or self.latest())
+        if TOMBSTONE in rows.columns and not tombstones:
             rows = rows.where(~F.col(TOMBSTONE))
         return rows.drop(TOMBSTONE)
 
@@ -112,7 +106,7 @@ class Table:
         slices: Iterable | None = None,
         notes: Mapping | None = None,
         based_on: Version | None = None,
-    ) -> None:
+    ) -> Version:
         """Replace some slices, or the whole table. A listed slice without rows is emptied.
 
         ``notes`` are published in the same step as the rows. With ``based_on`` the write is
@@ -122,7 +116,7 @@ class Table:
         written = self._write(rows)
         if cleared is not None and not cleared.issuperset(written):
             raise ValueError(f"rows lie outside the replaced slices: {sorted(set(written) - cleared)}")
-        self._commit(rows.schema, written, cleared, notes, based_on)
+        return self._commit(rows.schema, written, cleared, notes, based_on)
 
     def append(self, rows: DataFrame, by_position: bool = False, notes: Mapping | None = None) -> None:
         """Add rows and leave the earlier ones untouched. See :func:`conform` for the columns."""
@@ -130,6 +124,12 @@ class Table:
             rows = conform(rows, StructType.fromJson(self.latest().schema), by_position)
         self._commit(rows.schema, self._write(rows), set(), notes, None)
 
+    def compact(self) -> None:
+        """Rewrite the slices that appends have left in several folders, each as one."""
+        version = self.latest()
+        scattered = [name for name, folders in version.folders.items() if len(folders) > 1]
+        self.replace(self._scan(scattered, version), scattered, based_on=version)
+
     def superseded_folders(self) -> list[str]:
         """Data folders of earlier versions that the newest doesn't use, for a retention job."""
         latest = self.latest()
@@ -140,7 +140,15 @@ class Table:
                 used.update(*earlier["folders"].values())
         return sorted(self.folder / name for name in used.difference(*latest.folders.values()))
 
-    def _slice(self):
+    def _scan(self, slices: Iterable | None, version: Version) -> DataFrame:
+        if version.schema is None:
+            raise FileNotFoundError(f"nothing is published at {self.folder.path}")
+        schema = StructType.fromJson(version.schema)
+        wanted = version.folders if slices is None else map(str, slices)
+        paths = [self.folder / name for one in wanted for name in version.folders.get(one, [])]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def _slice(self) -> Column:
         return F.expr(f"coalesce(CAST({self.slice_by} AS STRING), '{_NULL_SLICE}')")
 
     def _version_numbers(self) -> list[int]:
@@ -150,6 +158,9 @@ class Table:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         target = f"data/{uuid.uuid4().hex}"
         sliced = rows.withColumn("slice", self._slice())
+        if self.slice_by not in (BY_CLIENT, _UNSLICED):
+            # Clients are few, but a file per task and day would be a flood of small files.
+            sliced = sliced.hint("rebalance", "slice")
         sliced.write.partitionBy("slice").parquet(self.folder / target)
         names = [name for name in self.folder.names(target) if name.startswith("slice=")]
         return {name.removeprefix("slice="): f"{target}/{name}" for name in names}
@@ -161,7 +172,7 @@ class Table:
         cleared: set[str] | None,
         notes: Mapping | None,
         based_on: Version | None,
-    ) -> None:
+    ) -> Version:
         with _commit_lock:
             while True:
                 base = self.latest()
@@ -171,10 +182,11 @@ class Table:
                 for name, folder in written.items():
                     folders[name] = [*folders.get(name, []), folder]
                 all_notes = {**base.notes, **(notes or {})}
-                new = Version(base.number + 1, schema.jsonValue(), self.slice_by, folders, sorted(written), all_notes)
+                appended = sorted(written) if cleared == set() else base.appended
+                new = Version(base.number + 1, schema.jsonValue(), self.slice_by, folders, appended, all_notes)
                 if self.folder.create_text(_version_file(new.number), json.dumps(asdict(new))):
                     self._seen = new
-                    return
+                    return new
 
     def _kept_folders(self, base: Version, schema: StructType, cleared: set[str]) -> dict:
         if base.folders:

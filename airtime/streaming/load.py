@@ -13,7 +13,7 @@ from airtime.functions.clock import DAY, day_of, timestamp
 from airtime.functions.measures import minute_totals
 from airtime.operators.detections import build_detections
 from airtime.operators.midnight import day_pieces
-from airtime.operators.minutes import FACT_COLUMNS, standalone_candidates
+from airtime.operators.minutes import FACT_COLUMNS, standalone_candidates, without_repeats
 from airtime.operators.overlaps import SHARED, on_boundary
 from airtime.operators.reports import REPORTS, flag_groups, report_from_totals, rolled_up
 from airtime.plans.derived import assets_of
@@ -72,7 +72,7 @@ def _minute_competition(sources: Sources, fact: Table) -> Callable[[DataFrame],
         pieces = day_pieces(hits.where("visible").dropna(subset=["local_start", "local_stop"]))
         days = fact.slices_of(pieces.select(F.col("local_start").alias("event_minute")))
         batch = sources.replacing(hits=hits, audience_minutes=_between(sources["audience_minutes"], days))
-        candidates = standalone_candidates(build_detections(batch, assets), batch)
+        candidates = standalone_candidates(build_detections(batch, assets), without_repeats(batch))
         keep_best(fact, candidates, SHARED.slot(), SHARED.order(FACT_COLUMNS), days, on_boundary())
         return days
 
