@@ -9,7 +9,7 @@ from airtime.operators.airings import blocks_with_coverage, distinct_airings
 from airtime.operators.detections import extract_hits
 from airtime.operators.minutes import contending_minutes
 from airtime.operators.overlaps import SHARED
-from airtime.plans.derived import assets_of, detections_of, exact_minute_fact_of, minute_fact_of
+from airtime.plans.derived import saved_assets_of, detections_of, exact_minute_fact_of, minute_fact_of
 from airtime.scratch import scratch_store
 from airtime.sources.catalog import Sources
 
@@ -80,7 +80,7 @@ def audience_lift(spark: SparkSession, folder: str) -> DataFrame:
 def asset_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How often, how long and how widely every asset aired."""
     sources = Sources.in_folder(spark, folder)
-    every_asset = assets_of(sources)
+    every_asset = saved_assets_of(sources)
     return assets.exposure(every_asset, detections_of(sources, every_asset))
 
 

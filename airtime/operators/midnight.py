@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.clock import SECOND, crosses_midnight, interval, midnight
-from airtime.operators.partitioning import MEGABYTE, estimated_bytes
+from airtime.operators.sizing import as_lookup, fits_broadcast
 from airtime.scratch import materialize
 
 HIT_KEY = ["client_id", "hit_id"]
 
-# Spark's default broadcast threshold.
-BROADCAST_BYTES = 10 * MEGABYTE
-
 
 def is_split() -> Column:
     """Whether a detection stops on the local day right after the one on which it starts."""
@@ -38,18 +35,19 @@ def split_hit_ids(detections: DataFrame) -> DataFrame:
     return detections.where(is_split()).select(*HIT_KEY).distinct()
 
 
-def without_superseded(detections: DataFrame, small: int = BROADCAST_BYTES) -> DataFrame:
+def without_superseded(detections: DataFrame) -> DataFrame:
     """Drop the unsplit versions of hits that also have a split version.
 
-    The ids are saved first so that the wide detections are filtered by a broadcast. If they take
-    more than ``small`` bytes, a shuffle of ids alone narrows them to those with an unsplit version.
+    The wide detections should be filtered by a broadcast. If split hits are too many for that,
+    a shuffle of ids alone first narrows them to the rare ones with an unsplit version.
     """
-    ids = materialize(split_hit_ids(detections), "split-hits")
-    if estimated_bytes(ids) > small:
+    ids = as_lookup(split_hit_ids(detections), "split-hits")
+    if not fits_broadcast(ids):
         unsplit = detections.where(~is_split()).select(*HIT_KEY).distinct()
         ids = materialize(ids.join(unsplit, HIT_KEY, "left_semi"), "superseded-hits")
-    superseded = [F.col(name) == F.col(f"split_{name}") for name in HIT_KEY] + [~is_split()]
-    return detections.join(ids.toDF(*(f"split_{name}" for name in HIT_KEY)), superseded, "left_anti")
+    split = ids.toDF(*(f"split_{name}" for name in HIT_KEY))
+    same_hit = [F.col(name) == F.col(f"split_{name}") for name in HIT_KEY]
+    return detections.join(split, [*same_hit, ~is_split()], "left_anti")
 
 
 def _cut(detections: DataFrame, start_as: str, stop_as: str) -> DataFrame:

@@ -10,14 +10,19 @@ from airtime.operators.assets import build_assets
 from airtime.operators.detections import build_detections
 from airtime.operators.minutes import contending_minutes, exact_candidates, without_repeats
 from airtime.operators.overlaps import EXACT, SHARED
-from airtime.operators.partitioning import spread
+from airtime.operators.sizing import as_lookup, spread
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
 
 
 def assets_of(sources: Sources, clients: Clients = None) -> DataFrame:
-    """The assets, saved so that the pivot runs once and joins know their size."""
-    return materialize(build_assets(sources, clients), "assets")
+    """The assets, ready to be joined to hits."""
+    return as_lookup(build_assets(sources, clients), "assets")
+
+
+def saved_assets_of(sources: Sources) -> DataFrame:
+    """The assets, computed once for a job that uses them many times."""
+    return materialize(build_assets(sources), "assets")
 
 
 def detections_of(

@@ -19,7 +19,7 @@ from airtime.operators.joins import join_by_key, stack
 from airtime.operators.midnight import midnight_segments
 from airtime.operators.minutes import candidate_minutes, contending_minutes, without_repeats
 from airtime.operators.overlaps import RATED_BY_COUNTRY, SHARED, OverlapRule, resolve_in_turn
-from airtime.operators.partitioning import spread
+from airtime.operators.sizing import spread
 from airtime.operators.rated_spans import ratings_within
 from airtime.operators.reports import LEVELS, REPORTS, flag_totals, on_channels, report_from_totals, rolled_up
 from airtime.plans.derived import assets_of, detections_of
@@ -68,7 +68,7 @@ class Load:
         self.sources.check(LOAD_SOURCES)
         assets = self._published("assets") or self.assets()
         detections = self._published("detections") or self.detections(assets)
-        fact = self._published("minute_fact") or self.minute_fact(detections)
+        fact = self._published("minute_fact") or self.minute_fact(spread(detections))
         if pending := [level for level in LEVELS if not self._published(REPORTS[level])]:
             self.reports(fact, channels, pending)
 
@@ -82,7 +82,7 @@ class Load:
 
     def minute_fact(self, detections: DataFrame) -> DataFrame:
         """Publish the minutes that the detections win, and remove those that others lose."""
-        candidates = contending_minutes(spread(self._own(detections)), self.sources)
+        candidates = contending_minutes(self._own(detections), self.sources)
         return self._publish_minutes("minute_fact", candidates, self.overlaps)
 
     def country_minutes(self, detections: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def load_concurrently(
     loads = [Load(sources, store, group, loaded_at=everyone.loaded_at) for group in groups]
     sources.check(LOAD_SOURCES)
     run_together(store.spark, lambda load: load.detections(load.assets()), loads)
-    everyone.minute_fact(store.table("detections").read(everyone.clients))
+    everyone.minute_fact(spread(store.table("detections").read(everyone.clients)))
     fact = store.table("minute_fact")
     run_together(store.spark, lambda load: load.reports(fact.read(load.clients), channels), loads)
 
@@ -202,7 +202,7 @@ def load_concurrently(
 def load_in_turn(sources: Sources, store: Store, clients: Sequence[int | str]) -> DataFrame:
     """Rebuild the minute fact as loading ``clients`` one after another would leave it."""
     ids = client_ids(clients)
-    candidates = candidate_minutes(detections_of(sources, assets_of(sources, ids)), sources)
+    candidates = contending_minutes(detections_of(sources, assets_of(sources, ids)), sources)
     table = store.table("minute_fact", BY_CLIENT)
     table.replace(resolve_in_turn(candidates, ids))
     return table.read()

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.names import fold
-from airtime.operators.joins import detached, stack
+from airtime.operators.joins import stack
 from airtime.operators.midnight import HIT_KEY, day_pieces, without_superseded
 from airtime.operators.minutes import minute_range, standalone_candidates, with_whole_seconds, without_repeats
 from airtime.operators.overlaps import PER_CLIENT, SHARED, on_boundary
 from airtime.operators.reports import BRIDGES, stack_levels, with_label_count
+from airtime.operators.sizing import as_lookup
 from airtime.plans.derived import assets_of, detections_of
 from airtime.sources.catalog import Sources
 
@@ -72,7 +73,7 @@ def _entry_stages(sources: Sources, assets: DataFrame) -> DataFrame:
         .otherwise(_stage("no_minutes"))
     )
     described = assets.select("asset_id", F.lit(True).alias("described"))
-    known_assets = detached(sources["source_assets"].join(described, "asset_id", "left"))
+    known_assets = as_lookup(sources["source_assets"].join(described, "asset_id", "left"), "known-assets")
     return (
         sources["hits"]
         .join(known_assets, "asset_id", "left")

@@ -16,7 +16,7 @@ from airtime.operators.midnight import day_pieces
 from airtime.operators.minutes import FACT_COLUMNS, standalone_candidates, without_repeats
 from airtime.operators.overlaps import SHARED, on_boundary
 from airtime.operators.reports import REPORTS, flag_groups, report_from_totals, rolled_up
-from airtime.plans.derived import assets_of
+from airtime.plans.derived import saved_assets_of
 from airtime.plans.upserts import keep_best
 from airtime.sources.catalog import Sources
 from airtime.sources.store import BY_CLIENT, Store, Table, by_day
@@ -29,7 +29,7 @@ def append_detections(hits: DataFrame, sources: Sources, store: Store) -> DataSt
     Assets are read when the job is set up; restart it to pick up new ones.
     """
     table = store.table("detections", BY_CLIENT)
-    detections = build_detections(sources.replacing(hits=hits), assets_of(sources))
+    detections = build_detections(sources.replacing(hits=hits), saved_assets_of(sources))
     return for_each_batch(
         detections, store, "detections", lambda batch, batch_id: append_once(table, batch, batch_id)
     )
@@ -66,7 +66,7 @@ def maintain_channel_report(hits: DataFrame, sources: Sources, store: Store) ->
 
 def _minute_competition(sources: Sources, fact: Table) -> Callable[[DataFrame], list[str]]:
     """A step that lets hits compete with the stored minutes and returns the days it touched."""
-    assets = assets_of(sources)
+    assets = saved_assets_of(sources)
 
     def compete(hits: DataFrame) -> list[str]:
         pieces = day_pieces(hits.where("visible").dropna(subset=["local_start", "local_stop"]))

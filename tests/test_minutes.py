@@ -130,10 +130,11 @@ def test_unmapped_channels_of_a_market_compete_for_the_same_minutes(make_sources
     assert values(minute_fact_of(make_sources(hits=hits)), "hit_id", "channel") == [(2, None)]
 
 
-@pytest.mark.parametrize("small", [0, 10**9], ids=["narrowed", "direct"])
-def test_a_split_version_withdraws_the_same_clients_unsplit_one(make_sources, small):
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_a_split_version_withdraws_the_same_clients_unsplit_one(make_sources, configured, broadcast):
     hits = [hit(1, 11, "23:59", "+00:01"), hit(1, 10, "10:00", "10:01"), hit(1, 20, "11:00", "11:01")]
-    current = without_superseded(detections_of(make_sources(hits=hits)), small)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": broadcast}):
+        current = without_superseded(detections_of(make_sources(hits=hits)))
     assert values(current, "asset_id") == [(11,), (20,)]
 
 

@@ -66,7 +66,7 @@ def test_losing_minutes_are_dropped_before_the_shuffle(sources, plan_of):
 
 
 def test_unused_asset_fields_are_not_carried_through_the_minute_fact(sources, plan_of):
-    assert "discipline" not in plan_of(minute_fact_of(sources).select("client_id", "sport"))
+    assert "discipline#" not in plan_of(minute_fact_of(sources).select("client_id", "sport"))
 
 
 def test_every_join_of_the_load_splits_a_hit_that_makes_up_a_third_of_all(sources, plan_of, configured):
