@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtime.analytics import assets, channels, footage, ratings, schedule, sketches, viewing
 from airtime.operators.airings import blocks_with_coverage, distinct_airings
 from airtime.operators.detections import extract_hits
-from airtime.operators.minutes import contending_minutes
+from airtime.operators.minutes import contending_minutes, exact_candidates, without_repeats
 from airtime.operators.overlaps import SHARED
 from airtime.plans.derived import saved_assets_of, detections_of, exact_minute_fact_of, minute_fact_of
 from airtime.scratch import scratch_store
@@ -46,6 +46,17 @@ def worldwide_audience_curve(spark: SparkSession, folder: str) -> DataFrame:
     return viewing.worldwide_curve(exact_minute_fact_of(Sources.in_folder(spark, folder)))
 
 
+def daypart_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's airtime and audience per channel by part of the day, minute by minute."""
+    return viewing.daypart_totals(minute_fact_of(Sources.in_folder(spark, folder)))
+
+
+def shared_minute_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's minutes and viewer hours if contested minutes were shared by seconds."""
+    sources = without_repeats(Sources.in_folder(spark, folder))
+    return viewing.proportional_credit(exact_candidates(detections_of(sources), sources))
+
+
 def unrated_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of aired minutes without an audience figure, as an order list for providers."""
     return schedule.unrated_runs(minute_fact_of(Sources.in_folder(spark, folder)))

@@ -15,6 +15,9 @@ from airtime.operators.ranking import top_rows
 from airtime.operators.reports import CONTENT
 from airtime.scratch import materialize
 
+# The parts of the day, and the local hour at which each begins.
+DAYPARTS = {"night": 0, "morning": 6, "afternoon": 12, "early evening": 17, "prime": 19, "late": 23}
+
 
 def _weighted_mean(value: str, weight: str) -> Column:
     counted = F.when(F.isnotnull(value), F.col(weight))
@@ -146,3 +149,40 @@ def worldwide_curve(exact_fact: DataFrame) -> DataFrame:
     day = Window.partitionBy("client_id", day_of("utc_minute")).orderBy(total.desc(), "utc_minute")
     marked = curve.withColumn("is_daily_peak", total.isNotNull() & (F.row_number().over(day) == 1))
     return marked.withColumn("total_audience", total.cast("double"))
+
+
+def daypart_totals(fact: DataFrame) -> DataFrame:
+    """Airtime and audience by the part of the day in which each minute itself lies.
+
+    The prime flag goes by an airing's start, so ``flagged_prime`` shows where the two disagree.
+    """
+    hour = F.hour("event_minute")
+    daypart = F.coalesce(*(F.when(hour >= first, name) for name, first in reversed(DAYPARTS.items())))
+    return fact.groupBy("client_id", *folded("market", "channel"), daypart.alias("daypart")).agg(
+        F.count("*").alias("aired_minutes"),
+        F.count_if(F.col("is_prime") == PRIME).alias("flagged_prime"),
+        ratio(F.sum("average_audience"), F.count("average_audience")).alias("audience_avg"),
+        viewer_hours(F.sum("average_audience")).alias("viewer_hours"),
+    )
+
+
+def proportional_credit(exact_candidates: DataFrame) -> DataFrame:
+    """Minutes and viewer hours when clients share a minute by their seconds, instead of one winning.
+
+    A client's claim on a minute is its longest airing there.
+    """
+    slot, seconds = ["event_minute", "market", "channel"], F.col("seconds")
+    claims = exact_candidates.groupBy("event_minute", *folded("market", "channel"), "client_id").agg(
+        F.max("aired_seconds").alias("seconds"), F.min("average_audience").alias("audience")
+    )
+    part = ratio(seconds, F.sum(seconds).over(Window.partitionBy(*slot)))
+    return (
+        claims.withColumn("part", part)
+        .groupBy("client_id", "market", "channel")
+        .agg(
+            F.count("*").alias("claimed_minutes"),
+            F.count_if(F.col("part") < 1).alias("contested_minutes"),
+            F.sum("part").alias("credited_minutes"),
+            viewer_hours(F.sum(F.col("audience") * F.col("part"))).alias("viewer_hours"),
+        )
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.clock import MICROSECOND, MINUTE, SECOND, ticks
+from airtime.functions.clock import MICROSECOND, MINUTE, SECOND, floor_to, ticks
 from airtime.functions.names import fold
 from airtime.operators.intervals import each_step
 from airtime.operators.joins import detached
@@ -24,6 +24,7 @@ from airtime.operators.minutes import (
     with_whole_seconds,
 )
 
+_BUCKET = 10 * MINUTE
 _SERIES = ["rated_territory", "rated_channel"]
 _SPAN = ["first_minute", "last_minute", *_SERIES]
 _DETECTION = (*HIT_IDS, "country", "channel", "local_start", "local_stop")
@@ -65,56 +66,51 @@ def market_as_country(detections: DataFrame) -> DataFrame:
 
 def market_as_country_effect(extracted: DataFrame, audience: DataFrame) -> DataFrame:
     """How many extracted hits find a rating before and after :func:`market_as_country`."""
-    renamed = market_as_country(extracted.withColumn("old_country", F.col("country")))
     countries = ["old_country", "country"]
-    names = {name: fold(name) for name in countries} | {"rated_channel": fold("media")}
-    alike = ["client_id", *countries, "rated_channel", "first_minute", "last_minute"]
-    spans = _with_span(renamed).withColumns(names).groupBy(*alike).agg(F.count("*").alias("hits"))
-    tried = spans.withColumn("rated_territory", F.explode(F.array_distinct(F.array(*countries))))
-    rated_spans = _rated_spans(tried, audience).withColumn("is_rated", F.lit(True))
-    marked = tried.join(rated_spans, _SPAN, "left")
-
-    def hits_under(country: str, condition=True):
-        tried_name = F.col("rated_territory").eqNullSafe(F.col(country))
-        return F.sum(F.when(tried_name & condition, F.col("hits")).otherwise(0))
-
-    return marked.groupBy("client_id", *countries).agg(
-        hits_under("country").alias("detections"),
-        hits_under("old_country", F.col("is_rated")).alias("rated_before"),
-        hits_under("country", F.col("is_rated")).alias("rated_after"),
+    renamed = market_as_country(extracted.withColumn("old_country", F.col("country")))
+    tried = (
+        _with_span(renamed)
+        .withColumns({"rated_channel": fold("media"), **{name: fold(name) for name in countries}})
+        .withColumn("rated_territory", F.explode(F.array_distinct(F.array(*countries))))
+    )
+    found = _spans_with_ratings(tried, audience).withColumn("is_rated", F.lit(True))
+    under_old, under_new = (F.col("rated_territory").eqNullSafe(F.col(name)) for name in countries)
+    return (
+        tried.join(found, _SPAN, "left")
+        .groupBy("client_id", *countries)
+        .agg(
+            F.count_if(under_new).alias("detections"),
+            F.count_if(under_old & F.col("is_rated")).alias("rated_before"),
+            F.count_if(under_new & F.col("is_rated")).alias("rated_after"),
+        )
     )
 
 
 def _with_span(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
-        {"first_minute": ticks("local_start", MINUTE), "last_minute": ticks("local_stop", MINUTE)}
+        {"first_minute": floor_to("local_start", MINUTE), "last_minute": floor_to("local_stop", MINUTE)}
     )
 
 
 def _matches(spans: DataFrame, ratings: DataFrame, how: str) -> DataFrame:
-    minutes = each_step(spans, "minute_no", F.col("first_minute"), F.col("last_minute"))
-    timed = ratings.withColumnsRenamed({name: f"{name}_found" for name in _SERIES}).withColumns(
-        {"found_in": ticks("event_minute", MINUTE), "found_at": ticks("event_minute", MICROSECOND)}
-    )
-    within = [
-        F.col("minute_no") == F.col("found_in"),
-        *(F.col(name) == F.col(f"{name}_found") for name in _SERIES),
-        F.col("found_at") <= F.col("last_minute") * (MINUTE // MICROSECOND),
-    ]
-    return minutes.join(timed, within, how)
+    """The range join as an equi-join on clock buckets; each rating lies in exactly one."""
+    buckets = each_step(spans, "bucket", ticks("first_minute", _BUCKET), ticks("last_minute", _BUCKET))
+    keys = {name: f"{name}_of_rating" for name in ("bucket", *_SERIES)}
+    filed = ratings.withColumn("bucket", ticks("event_minute", _BUCKET)).withColumnsRenamed(keys)
+    within = F.col("event_minute").between(F.col("first_minute"), F.col("last_minute"))
+    return buckets.join(filed, [*(F.col(own) == F.col(other) for own, other in keys.items()), within], how)
 
 
-def _rated_spans(spans: DataFrame, audience: DataFrame) -> DataFrame:
+def _spans_with_ratings(spans: DataFrame, audience: DataFrame) -> DataFrame:
     rated_times = keyed_ratings(audience).drop(*RATING_VALUES).distinct()
     return detached(_matches(spans, rated_times, "left_semi").select(*_SPAN).distinct())
 
 
 def _rated_and_unrated(detections: DataFrame, audience: DataFrame) -> tuple[DataFrame, DataFrame]:
-    slim = detections.select(*_DETECTION, "start_second", "stop_second")
-    spans = _with_span(rated_as(slim, "country"))
-    rating_second = F.col("found_at").cast("decimal(18,0)") / (SECOND // MICROSECOND)
+    spans = _with_span(rated_as(detections, "country"))
+    rating_second = ticks("event_minute", MICROSECOND).cast("decimal(18,0)") / (SECOND // MICROSECOND)
     rated = _matches(spans, keyed_ratings(audience), "inner")
     return (
         rated.withColumn("seconds", seconds_in(rating_second)),
-        spans.join(_rated_spans(spans, audience), _SPAN, "left_anti"),
+        spans.join(_spans_with_ratings(spans, audience), _SPAN, "left_anti"),
     )

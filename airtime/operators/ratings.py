@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from airtime.functions.clock import midnight
 from airtime.functions.names import fold
 from airtime.functions.parsing import parse_as, parse_date, parse_rounded, parse_time_of_day
+from airtime.operators.sizing import spread
 from airtime.sources.quoted_text import numbered_lines, split_fields
 from airtime.sources.schemas import MEASURE, SOURCE_SCHEMAS
 from airtime.sources.workbooks import RATING_FIELDS
@@ -21,7 +22,7 @@ ORIGIN = ("modified_utc", "file_path", "line_no")
 
 def rating_lines(files: DataFrame) -> DataFrame:
     """The lines of ratings text files: their origin and either eight fields or ``bad_line``."""
-    return split_fields(numbered_lines(files), RATING_FIELDS)
+    return split_fields(spread(numbered_lines(files)), RATING_FIELDS)
 
 
 def sheet_rows_as_lines(rows: DataFrame) -> DataFrame:
@@ -55,6 +56,7 @@ def typed_ratings(lines: DataFrame) -> DataFrame:
     """Audience rows with their origin, or only the origin and a ``reject_reason``.
 
     A line is rejected when it lacks a usable key. A measure that isn't a number is just null.
+    Save the result before filtering it: a pushed-down filter would repeat the parsing.
     """
     timed = lines.withColumns(
         {"event_date": parse_date("date_text"), "clock": parse_time_of_day("time_text")}

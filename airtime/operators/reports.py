@@ -78,13 +78,15 @@ def report_from_totals(totals: DataFrame, bridges: DataFrame, level: int) -> Dat
     totals of one client, market, channel and content are brought together first.
     """
     names = ["market", "channel", *CONTENT[:level]]
-    subject = ["client_id", *(f"{name}_key" for name in names)]
-    together = totals.withColumns({f"{name}_key": fold(name) for name in names}).repartition(*subject)
-    group = [*subject, *(fold(flag) for flag in BRIDGES)]
-    spellings = [F.min(name).alias(name) for name in (*names, *BRIDGES)]
+    keys = {f"{name}_key": fold(name) for name in names}
     # Taking the least of strings makes Spark sort; a leading hash keeps its comparisons short.
-    grouped = with_labels(together, bridges).groupBy(F.xxhash64(*group), *group)
-    return grouped.agg(*spellings, *merged_totals()).select(*flag_groups(level), *report_measures())
+    hashed = totals.withColumns(keys).withColumn("subject_hash", F.xxhash64("client_id", *keys))
+    return (
+        with_labels(hashed.repartition("subject_hash"), bridges)
+        .groupBy("subject_hash", *map(fold, BRIDGES), "client_id", *keys)
+        .agg(*(F.min(name).alias(name) for name in (*names, *BRIDGES)), *merged_totals())
+        .select(*flag_groups(level), *report_measures())
+    )
 
 
 def report(fact: DataFrame, bridges: DataFrame, level: int) -> DataFrame:

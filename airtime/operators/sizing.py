@@ -41,7 +41,9 @@ def as_lookup(rows: DataFrame, name: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows that are about to expand out to all cores, if their files are too small for that.
 
-    Anything larger is left without a shuffle.
+    Anything larger, and any stream, is left without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+    if rows.isStreaming or input_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores)

@@ -19,7 +19,7 @@ from airtime.plans import deliveries, load
 from airtime.plans.derived import assets_of, detections_of, exact_minute_fact_of, minute_fact_of
 from airtime.scratch import scratch_path, scratch_store
 from airtime.sources.catalog import Sources
-from airtime.sources.files import UnpackedFolder, files_below
+from airtime.sources.files import TEXT_FOLDER, WORKBOOK_FOLDER, UnpackedFolder, files_below
 from airtime.sources.quoted_text import deliver_text, read_delivery, read_records
 from airtime.sources.schemas import ID, columns
 from airtime.sources.store import Store
@@ -28,9 +28,6 @@ from airtime.sources.workbooks import decode_workbooks, workbook_rows, workbook_
 # The display channels that the standard load reports on.
 REPORT_CHANNELS = ("Aurvel One", "Tessomar Sport")
 
-# Where the file store keeps workbooks and their text copies.
-WORKBOOK_FOLDER, TEXT_FOLDER = "input", "output"
-
 CONCURRENT_LOADS = 3
 
 

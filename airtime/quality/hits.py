@@ -1,13 +1,15 @@
-"""Checks on raw hits: broken references, impossible times, repeats and drifting clocks."""
+"""Checks on hits: broken references, impossible times, repeats, drifting clocks and lateness."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.functions.clock import SECOND, day_of, elapsed
+from airtime.functions.clock import DAY, HOUR, SECOND, day_of, elapsed
+from airtime.functions.labels import LIVE
 from airtime.operators.detections import AIR_TIMES
 from airtime.operators.joins import join_by_key
+from airtime.operators.quantiles import exact_quantiles
 from airtime.sources.catalog import Sources
 from airtime.sources.store import Table
 
@@ -81,3 +83,42 @@ def feed_clocks(hits: DataFrame) -> DataFrame:
             "offset_changed": usual != F.coalesce(previous, usual),
         }
     ).drop("lowest", "highest")
+
+
+def arrival_lags(hits: DataFrame, feeds: DataFrame) -> DataFrame:
+    """How many seconds after their end each market's hits of a UTC day were recorded.
+
+    This tells how long to wait before a day is reported, and how far back merges must reach.
+    """
+    group, lag = ["market_id", "utc_day"], F.col("lag")
+    lags = (
+        hits.dropna(subset=["utc_stop", "recorded_utc"])
+        .join(feeds, "media_id", "left")
+        .withColumns({"utc_day": day_of("utc_stop"), "lag": elapsed("utc_stop", "recorded_utc", SECOND)})
+    )
+    counts = lags.groupBy(*group).agg(
+        F.count("*").alias("hits"),
+        F.count_if(lag > HOUR // SECOND).alias("over_an_hour"),
+        F.count_if(lag > DAY // SECOND).alias("over_a_day"),
+        F.max("recorded_utc").alias("last_recorded_utc"),
+    )
+    fractions = {"median_lag": 0.5, "p99_lag": 0.99}
+    quantiles = exact_quantiles(lags, group, "lag", fractions)
+    return join_by_key(counts, quantiles, group, "inner", list(fractions))
+
+
+def live_flag_reasons(detections: DataFrame) -> DataFrame:
+    """Each client's detections by why they are or aren't live; the first reason that applies."""
+    start, stop = F.col("utc_start"), F.col("utc_stop")
+    reason = (
+        F.when(F.col("is_live") == LIVE, "live")
+        .when(F.isnull("source_start") | F.isnull("source_stop"), "no_session")
+        .when(start.isNull() | stop.isNull(), "no_air_time")
+        .when(start >= F.col("source_stop"), "replay")
+        .when(stop <= F.col("source_start"), "before_session")
+        .when(start <= F.col("source_start"), "starts_too_early")
+        .otherwise("runs_too_long")
+    )
+    return detections.groupBy("client_id", reason.alias("reason")).agg(
+        F.count("*").alias("detections"), F.count_distinct("asset_id").alias("assets")
+    )

@@ -1,4 +1,4 @@
-"""How complete and plausible the loaded ratings and the asset metadata are."""
+"""How complete and plausible loaded ratings, new deliveries and the asset metadata are."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from airtime.clients import of_clients
 from airtime.functions.clock import MINUTE, day_of, floor_to
 from airtime.functions.names import fold, folded
 from airtime.operators.assets import ASSET_FIELDS, named_values, with_owner
-from airtime.operators.joins import stack
+from airtime.operators.joins import join_by_key, stack
+from airtime.operators.ranking import best_row
+from airtime.operators.ratings import newest_first, rating_key
 from airtime.sources.catalog import Sources
 
 
@@ -65,3 +67,28 @@ def metadata_profile(sources: Sources) -> DataFrame:
             ),
         )
     )
+
+
+def delivery_effects(deliveries: DataFrame, audience: DataFrame) -> DataFrame:
+    """What merging accepted deliveries would do to each channel's day, without merging them.
+
+    A rating is confirmed if every stored row for it has the delivered audience already.
+    """
+    newest = best_row(deliveries, rating_key(), newest_first())
+    stored = [F.col("average_audience").alias("stored"), F.lit(True).alias("is_stored")]
+    delivered, known, same = F.col("average_audience"), F.col("known"), F.col("same")
+    per_rating = (
+        join_by_key(newest, audience.distinct(), rating_key(), "left", stored)
+        .groupBy(*folded("territory", "channel"), "event_minute")
+        .agg(
+            (F.count("is_stored") > 0).alias("known"),
+            F.every(delivered.eqNullSafe(F.col("stored"))).alias("same"),
+            F.max(F.abs(delivered - F.col("stored"))).alias("revision"),
+        )
+    )
+    return per_rating.groupBy("territory", "channel", day_of("event_minute").alias("day")).agg(
+        F.count_if(~known).alias("new_ratings"),
+        F.count_if(known & same).alias("confirmed"),
+        F.count_if(known & ~same).alias("revised"),
+        F.max("revision").cast("double").alias("largest_revision"),
+    )

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airtime.operators.detections import extract_hits
+from airtime.operators.ratings import accepted, rating_lines, typed_ratings
 from airtime.operators.reports import LEVELS, flag_totals, report_from_totals, rolled_up
-from airtime.plans.derived import contenders_of, minute_fact_of
+from airtime.plans.derived import contenders_of, detections_of, minute_fact_of
 from airtime.quality import accounting, hits, lookups, profiles
 from airtime.scratch import materialize, scratch_store
 from airtime.sources.catalog import Sources
+from airtime.sources.files import TEXT_FOLDER, files_below
 
 
 def validate_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +25,17 @@ def audit_feed_clocks(spark: SparkSession, folder: str) -> DataFrame:
     return hits.feed_clocks(Sources.in_folder(spark, folder)["hits"])
 
 
+def hit_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after airing each market's hits of a day were recorded."""
+    sources = Sources.in_folder(spark, folder)
+    return hits.arrival_lags(sources["hits"], sources["media_sources"])
+
+
+def audit_live_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each client's detections are or aren't live: replays, near misses or missing times."""
+    return hits.live_flag_reasons(detections_of(Sources.in_folder(spark, folder)))
+
+
 def unmapped_names(spark: SparkSession, folder: str) -> DataFrame:
     """Market and channel names whose hits can't be reported or rated."""
     sources = Sources.in_folder(spark, folder)
@@ -50,6 +63,14 @@ def audit_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.metadata_profile(Sources.in_folder(spark, folder))
 
 
+def preview_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stored ratings the delivered text files would add, confirm or revise."""
+    sources = Sources.in_folder(spark, folder)
+    lines = rating_lines(files_below(sources["rating_files"], TEXT_FOLDER, "txt"))
+    ratings = materialize(typed_ratings(lines), "ratings")
+    return profiles.delivery_effects(accepted(ratings), sources["audience_minutes"])
+
+
 def hit_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """At which stage of the load each client's hits drop out, and how many reach a report."""
     return accounting.hit_fates(Sources.in_folder(spark, folder))

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from airtime.functions.clock import MICROSECOND, interval, timestamp
 from airtime.sources.folders import Folder
 
+# Where a file store keeps workbooks and their text copies.
+WORKBOOK_FOLDER, TEXT_FOLDER = "input", "output"
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 

@@ -11,10 +11,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from airtime.operators.minutes import HOLDER_COLUMNS
-from airtime.plans.queries import TEXT_FOLDER
 from airtime.scratch import scratch_path, scratch_store
 from airtime.sources.catalog import Sources
-from airtime.sources.files import UnpackedFolder
+from airtime.sources.files import TEXT_FOLDER, UnpackedFolder
 from airtime.streaming import hits, load, ratings
 from airtime.streaming.batches import REPLAY_BATCHES, drain, replay
 
