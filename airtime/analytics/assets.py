@@ -40,8 +40,9 @@ def exposure(assets: DataFrame, detections: DataFrame) -> DataFrame:
         F.min("first").alias("first_aired_utc"),
         F.max("last").alias("last_aired_utc"),
     )
-    every_asset = assets.select("asset_id", "client_id", "sport").join(per_asset, "asset_id", "left")
-    return every_asset.fillna(0, [*counts, "markets", "aired_seconds"])
+    every_asset = assets.select("asset_id", "client_id", "sport")
+    exposed = every_asset.join(per_asset, "asset_id", "left")
+    return exposed.fillna(0, [*counts, "markets", "aired_seconds"])
 
 
 def first_showing_delays(detections: DataFrame) -> DataFrame:
@@ -56,7 +57,9 @@ def first_showing_delays(detections: DataFrame) -> DataFrame:
         )
     )
     delays = materialize(per_asset.drop("asset_id"), "delays")
-    counts = delays.groupBy(*group).agg(F.count("*").alias("assets"), F.count_if("live").alias("shown_live"))
+    counts = delays.groupBy(*group).agg(
+        F.count("*").alias("assets"), F.count_if("live").alias("shown_live")
+    )
     fractions = {"median_delay": 0.5, "p90_delay": 0.9}
     quantiles = exact_quantiles(delays, group, "delay", fractions)
     return join_by_key(counts, quantiles, group, "inner", list(fractions))
@@ -71,7 +74,10 @@ def simulcast_peaks(airings: DataFrame, period: timedelta = timedelta(minutes=10
     start, stop = F.col("start"), F.col("stop")
     feed = Window.partitionBy("period", "asset_id", "media_id").orderBy(start, stop)
     already_shown = F.max(stop).over(feed.rowsBetween(Window.unboundedPreceding, -1))
-    edges = [F.struct(at.alias("at"), F.lit(step).alias("step")) for at, step in ((start, 1), (stop, -1))]
+    edges = [
+        F.struct(start.alias("at"), F.lit(1).alias("step")),
+        F.struct(stop.alias("at"), F.lit(-1).alias("step")),
+    ]
     changes = (
         clipped_to(airings, "period", period)
         .withColumn("start", F.greatest(start, already_shown))
@@ -84,8 +90,13 @@ def simulcast_peaks(airings: DataFrame, period: timedelta = timedelta(minutes=10
     levels = changes.withColumns(
         {"feeds": F.sum("step").over(sweep), "lasting": elapsed("at", F.lead("at").over(sweep))}
     )
-    return levels.where(feeds > 0).groupBy("asset_id").agg(
-        F.max(feeds).alias("peak_feeds"),
-        F.min_by("at", F.struct(-feeds, "at")).alias("peak_utc"),
-        to_seconds(F.sum(F.when(feeds > 1, F.col("lasting")).otherwise(0))).alias("simulcast_seconds"),
+    on_several = F.when(feeds > 1, F.col("lasting")).otherwise(0)
+    return (
+        levels.where(feeds > 0)
+        .groupBy("asset_id")
+        .agg(
+            F.max(feeds).alias("peak_feeds"),
+            F.min_by("at", F.struct(-feeds, "at")).alias("peak_utc"),
+            to_seconds(F.sum(on_several)).alias("simulcast_seconds"),
+        )
     )

@@ -37,19 +37,23 @@ def overlapping_pairs(airings: DataFrame, sources: Sources) -> DataFrame:
     asset, start, stop = F.col("asset_id"), F.col("utc_start"), F.col("utc_stop")
     next_asset, next_start = F.col("next_asset_id"), F.col("next_utc_start")
     is_later = (start < next_start) | ((start == next_start) & (asset < next_asset))
+    lower, higher = F.least(asset, next_asset), F.greatest(asset, next_asset)
+    shared_time = elapsed(next_start, F.least(stop, "next_utc_stop"))
     pairs = (
+        # Spark sizes exploded rows like their input, so it is told not to broadcast either side.
         running.join(starting.hint("merge"), ["minute", "media_id"])
         .where(is_later & (next_start < stop) & (asset != next_asset))
-        .groupBy(F.least(asset, next_asset).alias("asset_a"), F.greatest(asset, next_asset).alias("asset_b"))
+        .groupBy(lower.alias("asset_a"), higher.alias("asset_b"))
         .agg(
             F.count("*").alias("overlap_count"),
             F.count_distinct("media_id").alias("feeds"),
-            to_seconds(F.sum(elapsed(next_start, F.least(stop, "next_utc_stop")))).alias("overlap_seconds"),
+            to_seconds(F.sum(shared_time)).alias("overlap_seconds"),
         )
     )
-    owners = sources["source_assets"].join(sources["hit_params"], "params_id").select("asset_id", "client_id")
+    owned = sources["source_assets"].join(sources["hit_params"], "params_id")
     for side in "ab":
-        pairs = pairs.join(owners.toDF(f"asset_{side}", f"client_{side}"), f"asset_{side}", "left")
+        owners = owned.select("asset_id", "client_id").toDF(f"asset_{side}", f"client_{side}")
+        pairs = pairs.join(owners, f"asset_{side}", "left")
     return pairs.select(*PAIR, "client_a", "client_b", "overlap_count", "feeds", "overlap_seconds")
 
 
@@ -89,23 +93,24 @@ def _links_with_crowds(pairs: DataFrame, in_crowds: DataFrame) -> DataFrame:
     Assets found in the very same crowded spans form a class, and only class leaders are paired.
     A million copies of one clip are thus a million edges to their leader, not all their pairs.
     """
-    fingerprint = F.struct(F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(seed), *SPAN)) for seed in (1, 2)))
-    prints = in_crowds.groupBy("asset_id").agg(fingerprint.alias("print"))
-    classes = prints.groupBy("print").agg(F.min("asset_id").alias("leader"), F.count("*").alias("size"))
-    classed = materialize(prints.join(detached(classes), "print").drop("print"), "asset-classes")
+    classed = materialize(_classes(in_crowds), "asset-classes")
     leaders = classed.where("asset_id = leader")
     in_common = _shared_spans(in_crowds.join(leaders, "asset_id", "left_semi"))
     in_common = materialize(in_common.toDF("leader_a", "leader_b", "crowded_spans"), "class-pairs")
+    crowded_spans = F.zeroifnull("crowded_spans")
 
+    # Links that need at least one uncrowded span are listed one by one.
     for side in "ab":
         leader_of = classed.select("asset_id", "leader").toDF(f"asset_{side}", f"leader_{side}")
         pairs = pairs.join(leader_of, f"asset_{side}", "left")
-    crowded_spans = F.zeroifnull("crowded_spans")
     single_links = (
         pairs.join(in_common, ["leader_a", "leader_b"], "left")
-        .where((crowded_spans < SPANS_PER_LINK) & (F.col("spans") + crowded_spans >= SPANS_PER_LINK))
+        .where(crowded_spans < SPANS_PER_LINK)
+        .where(F.col("spans") + crowded_spans >= SPANS_PER_LINK)
         .select(*PAIR, F.lit(1).alias("links"))
     )
+
+    # The others link whole classes. A class that is linked to any is linked to itself, too.
     class_links = in_common.where(crowded_spans >= SPANS_PER_LINK)
     reach = (
         class_links.join(leaders.select(F.col("leader").alias("leader_b"), "size"), "leader_b")
@@ -113,4 +118,15 @@ def _links_with_crowds(pairs: DataFrame, in_crowds: DataFrame) -> DataFrame:
         .agg((F.sum("size") - 1).alias("links"))
     )
     to_leader = classed.join(detached(reach), "leader").select("asset_id", "leader", "links")
-    return single_links.union(to_leader).union(class_links.select("leader_a", "leader_b", F.lit(0)))
+    between_leaders = class_links.select("leader_a", "leader_b", F.lit(0))
+    return single_links.union(to_leader).union(between_leaders)
+
+
+def _classes(members: DataFrame) -> DataFrame:
+    """Each asset's ``leader`` and class ``size``, by a 128-bit fingerprint of its set of spans."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *SPAN)) for seed in (1, 2)]
+    marked = members.groupBy("asset_id").agg(F.struct(F.count("*"), *halves).alias("fingerprint"))
+    classes = marked.groupBy("fingerprint").agg(
+        F.min("asset_id").alias("leader"), F.count("*").alias("size")
+    )
+    return marked.join(detached(classes), "fingerprint").drop("fingerprint")

@@ -9,7 +9,12 @@ from airtime.operators.airings import blocks_with_coverage, distinct_airings
 from airtime.operators.detections import extract_hits
 from airtime.operators.minutes import contending_minutes, exact_candidates, without_repeats
 from airtime.operators.overlaps import SHARED
-from airtime.plans.derived import saved_assets_of, detections_of, exact_minute_fact_of, minute_fact_of
+from airtime.plans.derived import (
+    detections_of,
+    exact_minute_fact_of,
+    minute_fact_of,
+    saved_assets_of,
+)
 from airtime.scratch import scratch_store
 from airtime.sources.catalog import Sources
 

@@ -44,24 +44,26 @@ def outliers(audience: DataFrame, reach: int = 5, factor: int = 5, fewest: int =
 
     A minute with fewer than ``fewest`` measured neighbours, or a median of zero, isn't judged.
     """
+    value, count, twice_median = F.col("average_audience"), F.size("around"), F.col("twice_median")
 
     def around(series: WindowSpec) -> dict[str, Column]:
-        sides = (series.rangeBetween(-reach, -1), series.rangeBetween(1, reach))
-        return {"around": F.sort_array(F.concat(*(F.collect_list(value).over(one) for one in sides)))}
+        earlier = F.collect_list(value).over(series.rangeBetween(-reach, -1))
+        later = F.collect_list(value).over(series.rangeBetween(1, reach))
+        return {"around": F.sort_array(F.concat(earlier, later))}
 
-    value, count, middle_two = F.col("average_audience"), F.size("around"), F.col("middle_two")
     low, high = (F.get("around", whole(at, 2).cast("int")) for at in (count - 1, count))
-    kind = F.when(value * 2 > middle_two * factor, "spike").when(value * 2 * factor < middle_two, "dropout")
+    is_spike, is_dropout = value * 2 > twice_median * factor, value * 2 * factor < twice_median
+    kind = F.when(is_spike, "spike").when(is_dropout, "dropout")
     return (
         along_series(audience_series(audience), RATED_SERIES, around, before=reach, after=reach)
-        .withColumn("middle_two", low + high)
-        .where((count >= fewest) & (middle_two > 0) & kind.isNotNull())
+        .withColumn("twice_median", low + high)
+        .where((count >= fewest) & (twice_median > 0) & kind.isNotNull())
         .select(
             *RATED_SERIES,
             "event_minute",
             kind.alias("kind"),
             value,
-            (middle_two.cast("double") / 2).alias("local_median"),
+            (twice_median.cast("double") / 2).alias("local_median"),
             count.alias("neighbours"),
         )
     )

@@ -35,16 +35,18 @@ def unrated_runs(fact: DataFrame) -> DataFrame:
         )
     )
     series = Window.partitionBy(*AIRED_SERIES)
-    unrated_so_far = F.sum(F.when(~F.col("rated"), F.col("minutes"))).over(series.orderBy("first"))
+    unrated_minutes = F.when(~F.col("rated"), F.col("minutes"))
+    run = F.col("last") - F.sum(unrated_minutes).over(series.orderBy("first"))
+    clients = F.array_distinct(F.flatten(F.collect_set("clients")))
     return (
-        pieces.withColumns({"run": F.col("last") - unrated_so_far, "ever": F.max("rated").over(series)})
+        pieces.withColumns({"run": run, "ever": F.max("rated").over(series)})
         .where(~F.col("rated"))
         .groupBy(*AIRED_SERIES, "run")
         .agg(
             from_ticks(F.min("first"), MINUTE).alias("first_minute"),
             from_ticks(F.max("last"), MINUTE).alias("last_minute"),
             F.sum("minutes").alias("minutes"),
-            F.size(F.array_distinct(F.flatten(F.collect_set("clients")))).cast("bigint").alias("clients"),
+            F.size(clients).cast("bigint").alias("clients"),
             F.max("ever").alias("channel_ever_rated"),
         )
         .drop("run")
@@ -100,6 +102,6 @@ def sport_transitions(fact: DataFrame) -> DataFrame:
         )
     )
     probability = F.col("steps") / F.sum("steps").over(Window.partitionBy("market", "from_sport"))
-    return pairs.select(
-        "market", "from_sport", "to_sport", "steps", probability.alias("probability"), "rated_steps", "retention"
+    return pairs.withColumn("probability", probability).select(
+        "market", "from_sport", "to_sport", "steps", "probability", "rated_steps", "retention"
     )

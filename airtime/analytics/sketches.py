@@ -20,7 +20,8 @@ AUDIENCE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def asset_sketches(extracted: DataFrame) -> DataFrame:
     """Per client, market and day, the detections and a mergeable sketch of their assets."""
-    return extracted.groupBy("client_id", *folded("market"), day_of("local_start").alias("day")).agg(
+    day = day_of("local_start").alias("day")
+    return extracted.groupBy("client_id", *folded("market"), day).agg(
         F.count("*").alias("detections"),
         F.hll_sketch_agg("asset_id", ASSET_SKETCH_BITS).alias("assets"),
     )

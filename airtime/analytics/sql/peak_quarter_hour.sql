@@ -1,7 +1,7 @@
 -- The fifteen consecutive rated minutes with the largest audience per channel and day.
 -- uses: folded_fact
 WITH members AS (
-    SELECT *, unnest(generate_series(event_minute - INTERVAL 14 MINUTE, event_minute, INTERVAL 1 MINUTE)) AS start_minute
+    SELECT *, event_minute - to_minutes(unnest(range(15))) AS start_minute
     FROM folded_fact WHERE market IS NOT NULL AND channel IS NOT NULL AND average_audience IS NOT NULL
 )
 SELECT market, channel, start_minute::DATE AS day, start_minute, sum(average_audience) / 15 AS audience_avg,

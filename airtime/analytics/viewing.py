@@ -44,7 +44,8 @@ def seconds_weighted_report(exact_fact: DataFrame) -> DataFrame:
 def daily_trend(fact: DataFrame) -> DataFrame:
     """Each client's airtime per channel and day, with running and seven-day viewer hours."""
     channel = ["client_id", "market", "channel"]
-    daily = fact.groupBy("client_id", *folded("market", "channel"), day_of("event_minute").alias("day")).agg(
+    day = day_of("event_minute").alias("day")
+    daily = fact.groupBy("client_id", *folded("market", "channel"), day).agg(
         F.count("*").alias("aired_minutes"),
         F.count("average_audience").alias("rated_minutes"),
         F.zeroifnull(F.sum("average_audience")).alias("audience"),
@@ -82,7 +83,8 @@ def geographic_rollup(fact: DataFrame) -> DataFrame:
     )
     totals, depth = materialize(totals, "rollup"), F.col("depth")
     parents = totals.where(depth < len(places)).withColumn("depth", depth + 1)
-    family = ["client_id", "depth", *(F.when(depth > at, F.col(name)) for at, name in enumerate(places, 1))]
+    parent_places = [F.when(depth > at, F.col(name)) for at, name in enumerate(places, 1)]
+    family = ["client_id", "depth", *parent_places]
     rows = join_by_key(totals, parents, family, "left", [F.col("aired_minutes").alias("of_parent")])
     share = ratio(F.col("aired_minutes"), F.col("of_parent")).alias("share_of_parent")
     return rows.select("client_id", "depth", *places, *counts, "assets", "viewer_hours", share)
@@ -157,7 +159,8 @@ def daypart_totals(fact: DataFrame) -> DataFrame:
     The prime flag goes by an airing's start, so ``flagged_prime`` shows where the two disagree.
     """
     hour = F.hour("event_minute")
-    daypart = F.coalesce(*(F.when(hour >= first, name) for name, first in reversed(DAYPARTS.items())))
+    begun = [F.when(hour >= first_hour, name) for name, first_hour in DAYPARTS.items()]
+    daypart = F.coalesce(*reversed(begun))
     return fact.groupBy("client_id", *folded("market", "channel"), daypart.alias("daypart")).agg(
         F.count("*").alias("aired_minutes"),
         F.count_if(F.col("is_prime") == PRIME).alias("flagged_prime"),
@@ -167,12 +170,13 @@ def daypart_totals(fact: DataFrame) -> DataFrame:
 
 
 def proportional_credit(exact_candidates: DataFrame) -> DataFrame:
-    """Minutes and viewer hours when clients share a minute by their seconds, instead of one winning.
+    """Minutes and viewer hours when clients share a minute by their seconds, and none wins it.
 
     A client's claim on a minute is its longest airing there.
     """
     slot, seconds = ["event_minute", "market", "channel"], F.col("seconds")
-    claims = exact_candidates.groupBy("event_minute", *folded("market", "channel"), "client_id").agg(
+    claim = ["event_minute", *folded("market", "channel"), "client_id"]
+    claims = exact_candidates.groupBy(*claim).agg(
         F.max("aired_seconds").alias("seconds"), F.min("average_audience").alias("audience")
     )
     part = ratio(seconds, F.sum(seconds).over(Window.partitionBy(*slot)))

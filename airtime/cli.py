@@ -12,7 +12,7 @@ from airtime.operators.assets import approved_only
 from airtime.operators.overlaps import PER_CLIENT, SHARED
 from airtime.operators.ratings import rating_lines
 from airtime.plans import deliveries
-from airtime.plans.load import Load, load_account
+from airtime.plans.load import Load, load_account, refresh_stale_reports
 from airtime.queries import QUERIES
 from airtime.session import start_session
 from airtime.sources.catalog import Sources
@@ -39,11 +39,17 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         overlaps=PER_CLIENT if options.isolate_clients else SHARED,
         run_id=options.resume,
     )
-    print(f"Run {run.run_id}; if it stops, repeat the command with --resume {run.run_id}", flush=True)
+    print(f"If this run stops, repeat the command with --resume {run.run_id}", flush=True)
     run.run(options.channel)
     _show(load_account(sources, store).orderBy("client_id", "table_name"))
 
 
+def _refresh_reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Republish the reports of clients that have lost minutes to another client's load."""
+    sources, store = _sources(spark, options), Store(spark, options.store)
+    print(f"Refreshed clients: {refresh_stale_reports(sources, store, options.channel)}")
+
+
 def _copy_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a folder of ratings workbooks to quoted text."""
     copy = deliveries.copy_workbook_folder(spark, options.source, options.target)
@@ -54,7 +60,8 @@ def _copy_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
 def _merge_ratings(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert a folder of ratings text files into the store's audience table."""
     sources, store = _sources(spark, options), Store(spark, options.store)
-    delivered = deliveries.screen_ratings(rating_lines(scan_files(spark, options.text, "txt")), store)
+    lines = rating_lines(scan_files(spark, options.text, "txt"))
+    delivered = deliveries.screen_ratings(lines, store)
     merged = deliveries.merge_ratings(delivered, deliveries.audience_table(sources, store))
     _show(merged.groupBy("action").count())
 
@@ -104,11 +111,14 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, with_sources=True)
     load.add_argument("--client", action="extend", type=client_ids, help="repeatable; default: all")
-    load.add_argument("--channel", action="append", help="display channel to report on; default: all")
     load.add_argument("--isolate-clients", action="store_true", help="no client displaces another")
     load.add_argument("--approved-only", action="store_true", help="leave out unapproved assets")
     load.add_argument("--resume", metavar="RUN", help="finish a run that stopped")
 
+    refresh = command("refresh-reports", _refresh_reports, with_sources=True)
+    for reporting in (load, refresh):
+        reporting.add_argument("--channel", action="append", help="repeatable; default: all")
+
     copy = command("copy-workbooks", _copy_workbooks)
     copy.add_argument("source")
     copy.add_argument("target")

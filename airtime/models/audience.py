@@ -54,8 +54,12 @@ def hourly_forecast(audience: DataFrame, history_until: datetime) -> DataFrame:
     hours = (
         audience_series(audience)
         .groupBy(*RATED_SERIES, floor_to("event_minute", HOUR).alias("hour_start"))
-        .agg(ratio(F.sum(value), F.count("*")).alias("actual_audience"), F.avg(F.log1p(value)).alias("target"))
-        .withColumns({"hour": F.hour("hour_start"), "weekday": F.weekday("hour_start"), "weight": F.lit(1)})
+        .agg(
+            ratio(F.sum(value), F.count("*")).alias("actual_audience"),
+            F.avg(F.log1p(value)).alias("target"),
+            F.lit(1).alias("weight"),
+        )
+        .withColumns({"hour": F.hour("hour_start"), "weekday": F.weekday("hour_start")})
     )
     hours, is_history = materialize(hours, "hours"), F.col("hour_start") < timestamp(history_until)
     fit = fit_effects(hours.where(is_history), RATED_SERIES, ["hour", "weekday"], ridge=0.1)

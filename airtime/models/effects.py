@@ -37,7 +37,8 @@ def fit_effects(
     that much weight of contrary evidence would, and an unseen value has no effect. ``cells`` is
     read several times, so it should be stored.
     """
-    terms = [F.col(name).cast("bigint") * len(factors) + index for index, name in enumerate(factors)]
+    # Each value of each factor is a term with a number of its own.
+    terms = [F.col(name).cast("bigint") * len(factors) + at for at, name in enumerate(factors)]
     vectors = _weighted_vectors(cells.withColumn("terms", F.array(*terms)), series, len(factors))
     products = vectors.mapInArrow(_outer_products, "row bigint, column bigint, product double")
     effects = _solve(products.groupBy("row", "column").sum("product").toArrow(), ridge)
@@ -60,7 +61,10 @@ def _weighted_vectors(cells: DataFrame, series: Sequence[str], factor_count: int
     Each combination of factor values adds its product, and each series takes away that of its
     mean. The target is one more coordinate.
     """
-    totals = [F.sum("weight").cast("double").alias("weight"), _weighted_mean(F.col("target")).alias("target")]
+    totals = [
+        F.sum("weight").cast("double").alias("weight"),
+        _weighted_mean(F.col("target")).alias("target"),
+    ]
 
     def vectors(rows: DataFrame, shares: Column, sign: int) -> DataFrame:
         return rows.select(

@@ -19,16 +19,17 @@ MOST_PASSES = 50
 SETTLED = 1e-4
 
 
-def with_clusters(rows: DataFrame, point: str, clusters: int, sample: int = STARTING_SAMPLE) -> DataFrame:
+def with_clusters(
+    rows: DataFrame, point: str, clusters: int, sample: int = STARTING_SAMPLE
+) -> DataFrame:
     """Add ``cluster_no`` and the ``distance`` from the array ``point`` to its cluster's mean.
 
     No cluster is empty, and there are fewer than ``clusters`` only for lack of distinct points.
     ``rows`` is read once per pass, so it should be stored.
     """
-    sampled = rows.groupBy(point).count().orderBy(F.xxhash64(point), point).limit(sample).collect()
-    if not sampled:
+    points, weights = _weighted_sample(rows, point, sample)
+    if len(points) == 0:
         return rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-    points, weights = (np.array(column, dtype=float) for column in zip(*sampled))
     centres = _best_start(points, weights, min(clusters, len(points)))
     means = _cluster_means(rows, point, centres)
     for _ in range(MOST_PASSES):
@@ -42,6 +43,19 @@ def with_clusters(rows: DataFrame, point: str, clusters: int, sample: int = STAR
     return rows.withColumn("cluster_no", _nearest(point, centres)).withColumn("distance", distance)
 
 
+def _weighted_sample(rows: DataFrame, point: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct points and the rows that each stands for, by priority sampling.
+
+    A point that many rows share is all but certain to be among them.
+    """
+    uniform = (F.pmod(F.xxhash64(point), 2**52) + 1) / 2**52
+    ranked = rows.groupBy(point).count().withColumn("priority", F.col("count") / uniform)
+    chosen = ranked.orderBy(F.desc("priority"), point).take(size)
+    threshold = chosen[-1]["priority"] if len(chosen) == size else 0.0
+    weights = [max(row["count"], threshold) for row in chosen]
+    return np.array([row[point] for row in chosen]), np.array(weights, dtype=float)
+
+
 def _squared_distances(point: str, centres: np.ndarray) -> Column:
     def to_centre(centre: Column) -> Column:
         squares = F.zip_with(point, centre, lambda own, other: (own - other) * (own - other))

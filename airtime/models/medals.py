@@ -37,18 +37,21 @@ def medal_probabilities(assets: DataFrame, values: DataFrame, train_until: datet
         .join(_hashed_words(values), "asset_id", "left")
         .withColumn("words", F.coalesce("words", F.array()))
     )
-    vectorizer = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
+    vectorizer = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
     examples = vectorizer.transform(materialize(examples, "medal-examples"))
     training, others = examples.where("role = 'train'"), examples.where("role <> 'train'")
 
     count, medals = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < medals < count:
-        regression = LogisticRegression(regParam=10 / count, standardization=False, maxIter=50, tol=1e-4)
+        regression = LogisticRegression(
+            regParam=10 / count, standardization=False, maxIter=50, tol=1e-4
+        )
         others = regression.fit(training).transform(others)
         probability = F.round(vector_to_array("probability")[1], 6)
     else:
         probability = F.lit((medals + 1) / (count + 2))
-    return others.select("asset_id", "client_id", "role", "label", probability.alias("medal_probability"))
+    scored = others.withColumn("medal_probability", probability)
+    return scored.select("asset_id", "client_id", "role", "label", "medal_probability")
 
 
 def _hashed_words(values: DataFrame) -> DataFrame:

@@ -36,8 +36,9 @@ def estimate_unrated_audience(
     spark: SparkSession, folder: str, cut_off: datetime = RATINGS_CUT_OFF
 ) -> DataFrame:
     """Estimated audiences for aired minutes without a rating, in a table of their own."""
+    fact = minute_fact_of(Sources.in_folder(spark, folder))
     estimates = scratch_store(spark).table("audience_estimates")
-    estimates.replace(audience.minute_estimates(minute_fact_of(Sources.in_folder(spark, folder)), cut_off))
+    estimates.replace(audience.minute_estimates(fact, cut_off))
     return estimates.read()
 
 

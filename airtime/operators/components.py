@@ -46,7 +46,11 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    around = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("root").alias("least"))
+    around = (
+        _both_ways(links)
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.min("root").alias("least"))
+    )
     return around.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 

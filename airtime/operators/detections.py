@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.clients import Clients
+from airtime.functions.clock import timestamp
 from airtime.functions.labels import (
     STANDARD_RULES,
     LabelRules,
@@ -34,6 +37,17 @@ def extract_hits(sources: Sources, clients: Clients = None) -> DataFrame:
     )
 
 
+def stamped(rows: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Add the load time as ``created_at``."""
+    return rows.withColumn("created_at", timestamp(loaded_at))
+
+
+def with_audit_times(detections: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Add ``created_at`` and an empty ``modified_at``, which is left for corrections by hand."""
+    never = F.lit(None).cast("timestamp_ntz")
+    return stamped(detections, loaded_at).withColumn("modified_at", never)
+
+
 def build_detections(
     sources: Sources, assets: DataFrame, rules: LabelRules = STANDARD_RULES
 ) -> DataFrame:

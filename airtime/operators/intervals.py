@@ -28,7 +28,9 @@ def each_step(rows: DataFrame, name: str, first: Column, last: Column) -> DataFr
     )
 
 
-def each_overlapped(rows: DataFrame, name: str, start: str, stop: str, unit: timedelta) -> DataFrame:
+def each_overlapped(
+    rows: DataFrame, name: str, start: str, stop: str, unit: timedelta
+) -> DataFrame:
     """Repeat each row for every clock unit that its span overlaps for a positive time.
 
     The span runs from ``start`` up to, not including, ``stop``; ``name`` is the unit's start.

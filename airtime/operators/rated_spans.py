@@ -87,18 +87,18 @@ def market_as_country_effect(extracted: DataFrame, audience: DataFrame) -> DataF
 
 
 def _with_span(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {"first_minute": floor_to("local_start", MINUTE), "last_minute": floor_to("local_stop", MINUTE)}
-    )
+    first, last = floor_to("local_start", MINUTE), floor_to("local_stop", MINUTE)
+    return rows.withColumns({"first_minute": first, "last_minute": last})
 
 
 def _matches(spans: DataFrame, ratings: DataFrame, how: str) -> DataFrame:
     """The range join as an equi-join on clock buckets; each rating lies in exactly one."""
-    buckets = each_step(spans, "bucket", ticks("first_minute", _BUCKET), ticks("last_minute", _BUCKET))
+    first, last = F.col("first_minute"), F.col("last_minute")
+    buckets = each_step(spans, "bucket", ticks(first, _BUCKET), ticks(last, _BUCKET))
     keys = {name: f"{name}_of_rating" for name in ("bucket", *_SERIES)}
     filed = ratings.withColumn("bucket", ticks("event_minute", _BUCKET)).withColumnsRenamed(keys)
-    within = F.col("event_minute").between(F.col("first_minute"), F.col("last_minute"))
-    return buckets.join(filed, [*(F.col(own) == F.col(other) for own, other in keys.items()), within], how)
+    same_bucket = [F.col(own) == F.col(other) for own, other in keys.items()]
+    return buckets.join(filed, [*same_bucket, F.col("event_minute").between(first, last)], how)
 
 
 def _spans_with_ratings(spans: DataFrame, audience: DataFrame) -> DataFrame:
@@ -108,7 +108,8 @@ def _spans_with_ratings(spans: DataFrame, audience: DataFrame) -> DataFrame:
 
 def _rated_and_unrated(detections: DataFrame, audience: DataFrame) -> tuple[DataFrame, DataFrame]:
     spans = _with_span(rated_as(detections, "country"))
-    rating_second = ticks("event_minute", MICROSECOND).cast("decimal(18,0)") / (SECOND // MICROSECOND)
+    microsecond = ticks("event_minute", MICROSECOND).cast("decimal(18,0)")
+    rating_second = microsecond / (SECOND // MICROSECOND)
     rated = _matches(spans, keyed_ratings(audience), "inner")
     return (
         rated.withColumn("seconds", seconds_in(rating_second)),

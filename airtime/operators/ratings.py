@@ -42,7 +42,7 @@ def convert_types(
     ``read_from`` names the text column behind a target column, where the names differ. Text
     that doesn't fit becomes null; no row is dropped.
     """
-    texts = {column.name: F.col((read_from or {}).get(column.name, column.name)) for column in target}
+    texts = {name: F.col((read_from or {}).get(name, name)) for name in target.names}
     typed = {one.name: parse_as(texts[one.name], one.dataType, allow_truncation) for one in target}
 
     def filled(cells) -> Column:

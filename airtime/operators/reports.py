@@ -1,4 +1,4 @@
-"""From the minute fact to hours aired and audience at channel, sport, discipline and event level."""
+"""From the minute fact to hours aired and audience per channel, sport, discipline and event."""
 
 from __future__ import annotations
 
@@ -96,5 +96,5 @@ def report(fact: DataFrame, bridges: DataFrame, level: int) -> DataFrame:
 
 def stack_levels(reports: Sequence[DataFrame]) -> DataFrame:
     """Reports from level 0 up in one table, told apart by ``report_level``."""
-    levels = [rows.select(F.lit(level).alias("report_level"), "*") for level, rows in enumerate(reports)]
-    return stack(reversed(levels))
+    finest_first = reversed(list(enumerate(reports)))
+    return stack(rows.select(F.lit(at).alias("report_level"), "*") for at, rows in finest_first)

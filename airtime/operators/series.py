@@ -46,7 +46,8 @@ def along_series(
     midnight, so that a series of any length is spread over tasks.
     """
     minute = F.col("minute_no")
-    days = F.sequence(whole(minute - after, MINUTES_PER_DAY), whole(minute + before, MINUTES_PER_DAY))
+    first_day, last_day = (whole(at, MINUTES_PER_DAY) for at in (minute - after, minute + before))
+    days = F.sequence(first_day, last_day)
     day = [*series, "_day"]
     window = Window.partitionBy(F.xxhash64(*day), *day).orderBy("minute_no")
     return (

@@ -29,8 +29,9 @@ def close_names(names: DataFrame, candidates: DataFrame, long_name: int = LONG_N
     )
     # Spark sizes exploded rows like their input, so it is told not to broadcast either side.
     met = probes.toDF("name", "key").join(entries.toDF("candidate", "key").hint("merge"), "key")
-    distance = F.levenshtein("name", "candidate", MAX_EDITS).alias("distance")
-    return met.select("name", "candidate").distinct().select("*", distance).where(F.col("distance") >= 0)
+    distance = F.levenshtein("name", "candidate", MAX_EDITS)
+    measured = met.select("name", "candidate").distinct().withColumn("distance", distance)
+    return measured.where(F.col("distance") >= 0)
 
 
 def _numbers(first: Column | int, last: Column | int) -> Column:

@@ -19,7 +19,7 @@ SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that ``rows`` are computed from. An unknown size counts as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -11,17 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.clients import Clients, client_ids, of_clients
-from airtime.functions.clock import timestamp, utc_now
+from airtime.functions.clock import utc_now
 from airtime.functions.labels import STANDARD_RULES, LabelRules
 from airtime.operators.assets import build_assets
-from airtime.operators.detections import extract_hits
-from airtime.operators.joins import join_by_key, stack
+from airtime.operators.detections import extract_hits, stamped, with_audit_times
+from airtime.operators.joins import join_by_key, side_by_side, stack
 from airtime.operators.midnight import midnight_segments
 from airtime.operators.minutes import candidate_minutes, contending_minutes, without_repeats
 from airtime.operators.overlaps import RATED_BY_COUNTRY, SHARED, OverlapRule, resolve_in_turn
-from airtime.operators.sizing import spread
 from airtime.operators.rated_spans import ratings_within
-from airtime.operators.reports import LEVELS, REPORTS, flag_totals, on_channels, report_from_totals, rolled_up
+from airtime.operators.reports import (
+    LEVELS,
+    REPORTS,
+    flag_groups,
+    flag_totals,
+    on_channels,
+    report,
+    report_from_totals,
+    rolled_up,
+)
+from airtime.operators.sizing import spread
 from airtime.plans.derived import assets_of, detections_of
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
@@ -74,11 +83,13 @@ class Load:
 
     def assets(self) -> DataFrame:
         """Publish one wide row per asset."""
-        return self._publish("assets", self._stamped(build_assets(self.sources, self.clients)))
+        assets = build_assets(self.sources, self.clients)
+        return self._publish("assets", stamped(assets, self.loaded_at))
 
     def detections(self, assets: DataFrame) -> DataFrame:
         """Publish the visible hits of these assets with their content and labels."""
-        return self._publish("detections", self._audited(detections_of(self.sources, assets, self.rules)))
+        detections = detections_of(self.sources, assets, self.rules)
+        return self._publish("detections", with_audit_times(detections, self.loaded_at))
 
     def minute_fact(self, detections: DataFrame) -> DataFrame:
         """Publish the minutes that the detections win, and remove those that others lose."""
@@ -108,11 +119,13 @@ class Load:
 
     def stage_extracted(self) -> DataFrame:
         """Refill the staging table of visible hits with their owner and place."""
-        return self._stage("extracted", self._stamped(extract_hits(self.sources, self.clients)))
+        extracted = extract_hits(self.sources, self.clients)
+        return self._stage("extracted", stamped(extracted, self.loaded_at))
 
     def stage_segments(self, detections: DataFrame) -> DataFrame:
         """Refill the staging table of detection halves before and after midnight."""
-        return self._stage("segments", midnight_segments(self._audited(self._own(detections))))
+        audited = with_audit_times(self._own(detections), self.loaded_at)
+        return self._stage("segments", midnight_segments(audited))
 
     def stage_minutes(self, detections: DataFrame) -> DataFrame:
         """Refill the staging table of claimed minutes."""
@@ -121,23 +134,21 @@ class Load:
     def _own(self, rows: DataFrame) -> DataFrame:
         return rows if self.clients is None else of_clients(rows, self.clients)
 
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("created_at", timestamp(self.loaded_at))
-
-    def _audited(self, rows: DataFrame) -> DataFrame:
-        return self._stamped(rows).withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
-
     def _table(self, name: str) -> Table:
         return self.store.table(name, BY_CLIENT)
 
     def _published(self, name: str) -> DataFrame | None:
         """This run's rows of a table, if an earlier attempt got as far as publishing it."""
         table = self._table(name)
-        return table.read(self.clients) if table.latest().notes.get("run_id") == self.run_id else None
+        if table.latest().notes.get("run_id") != self.run_id:
+            return None
+        return table.read(self.clients)
 
     def _first_attempt_time(self) -> datetime | None:
         notes = self._table("assets").latest().notes
-        return datetime.fromisoformat(notes["loaded_at"]) if notes.get("run_id") == self.run_id else None
+        if notes.get("run_id") != self.run_id:
+            return None
+        return datetime.fromisoformat(notes["loaded_at"])
 
     def _stage(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.store.table(name)
@@ -173,9 +184,13 @@ class Load:
 
 
 def full_load(
-    sources: Sources, folder: str, channels: Sequence[str] | None, clients: Clients = None, **options
+    sources: Sources,
+    folder: str,
+    channels: Sequence[str] | None,
+    clients: Clients = None,
+    **options,
 ) -> Store:
-    """Load one, several or all clients into the store at ``folder``. Options are :class:`Load`'s."""
+    """Load one, several or all clients into the store at ``folder``; see :class:`Load`."""
     store = Store(sources.spark, folder)
     Load(sources, store, clients, **options).run(channels)
     return store
@@ -208,6 +223,24 @@ def load_in_turn(sources: Sources, store: Store, clients: Sequence[int | str]) -
     return table.read()
 
 
+def refresh_stale_reports(
+    sources: Sources, store: Store, channels: Sequence[str] | None
+) -> list[int]:
+    """Republish the reports of clients whose channel report no longer matches the minute fact.
+
+    That happens when another client's load takes minutes from them. Returns those clients.
+    """
+    fact = store.table("minute_fact")
+    due = report(on_channels(fact.read(), channels), sources["label_bridges"], level=0)
+    group = flag_groups(0)
+    measures = [name for name in due.columns if name not in group]
+    differing = side_by_side(store.read(REPORTS[0]), due, group, measures)
+    stale = sorted(map(int, fact.slices_of(differing)))
+    if stale:
+        Load(sources, store, stale).reports(fact.read(stale), channels)
+    return stale
+
+
 def all_clients(sources: Sources) -> list[int]:
     """The ids of all clients, in ascending order."""
     clients = of_clients(sources["hit_params"], None).select("client_id").distinct()
@@ -220,9 +253,8 @@ def load_account(sources: Sources, store: Store) -> DataFrame:
     def contributions(name: str) -> DataFrame:
         seconds = ["detection_seconds"] if name == "minute_fact" else []
         hours = ["viewer_hours"] if name in REPORTS else []
-        return store.read(name).select(
-            F.lit(name).alias("table_name"), "client_id", F.lit(True).alias("stored"), *seconds, *hours
-        )
+        rows = store.read(name).select("client_id", *seconds, *hours)
+        return rows.withColumns({"table_name": F.lit(name), "stored": F.lit(True)})
 
     every_pair = of_clients(sources["hit_params"], None).select(
         F.explode(F.lit(list(PUBLISHED_TABLES))).alias("table_name"), "client_id"

@@ -7,11 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.functions.names import fold
+from airtime.functions.names import fold, folded
 from airtime.operators.joins import stack
 from airtime.operators.midnight import HIT_KEY, day_pieces, without_superseded
-from airtime.operators.minutes import minute_range, standalone_candidates, with_whole_seconds, without_repeats
-from airtime.operators.overlaps import PER_CLIENT, SHARED, on_boundary
+from airtime.operators.minutes import (
+    minute_range,
+    standalone_candidates,
+    with_whole_seconds,
+    without_repeats,
+)
+from airtime.operators.overlaps import SHARED, on_boundary
 from airtime.operators.reports import BRIDGES, stack_levels, with_label_count
 from airtime.operators.sizing import as_lookup
 from airtime.plans.derived import assets_of, detections_of
@@ -73,7 +78,8 @@ def _entry_stages(sources: Sources, assets: DataFrame) -> DataFrame:
         .otherwise(_stage("no_minutes"))
     )
     described = assets.select("asset_id", F.lit(True).alias("described"))
-    known_assets = as_lookup(sources["source_assets"].join(described, "asset_id", "left"), "known-assets")
+    every_asset = sources["source_assets"].join(described, "asset_id", "left")
+    known_assets = as_lookup(every_asset, "known-assets")
     return (
         sources["hits"]
         .join(known_assets, "asset_id", "left")
@@ -91,19 +97,17 @@ def _entry_stages(sources: Sources, assets: DataFrame) -> DataFrame:
 
 def claim_outcomes(candidates: DataFrame) -> DataFrame:
     """Each client's claimed minutes by the client that gets them; null if nobody does."""
-    claims = candidates.select(
-        "client_id", "market", "channel", "event_minute", "detection_seconds", on_boundary().alias("empty")
-    )
-    seconds, slot = F.col("detection_seconds"), ["minute", "market", "channel"]
-    best = (
-        claims.groupBy(*PER_CLIENT.slot())
-        .agg(F.max(seconds), F.max(F.when(~F.col("empty"), seconds)))
-        .toDF(*slot, "client_id", "strongest", "claimed")
+    seconds = F.col("detection_seconds")
+    best = candidates.groupBy("event_minute", *folded("market", "channel"), "client_id").agg(
+        F.max(seconds).alias("strongest"), F.max(F.when(~on_boundary(), seconds)).alias("claimed")
     )
+    # A client whose strongest row is on the boundary empties the minute if that row wins.
     empties = ~F.col("strongest").eqNullSafe(F.col("claimed"))
-    rivals = Window.partitionBy(*slot).orderBy(F.desc("strongest"), empties, "client_id")
+    slot = Window.partitionBy("event_minute", "market", "channel")
+    rivals = slot.orderBy(F.desc("strongest"), empties, "client_id")
+    winner = F.first(F.when(~empties, F.col("client_id"))).over(rivals)
     return (
-        best.withColumn("winner_client_id", F.first(F.when(~empties, F.col("client_id"))).over(rivals))
+        best.withColumn("winner_client_id", winner)
         .dropna(subset="claimed")
         .groupBy("client_id", "winner_client_id")
         .agg(F.count("*").alias("minutes"), F.sum("claimed").alias("claimed_seconds"))

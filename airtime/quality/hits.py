@@ -94,7 +94,8 @@ def arrival_lags(hits: DataFrame, feeds: DataFrame) -> DataFrame:
     lags = (
         hits.dropna(subset=["utc_stop", "recorded_utc"])
         .join(feeds, "media_id", "left")
-        .withColumns({"utc_day": day_of("utc_stop"), "lag": elapsed("utc_stop", "recorded_utc", SECOND)})
+        .withColumn("utc_day", day_of("utc_stop"))
+        .withColumn("lag", elapsed("utc_stop", "recorded_utc", SECOND))
     )
     counts = lags.groupBy(*group).agg(
         F.count("*").alias("hits"),

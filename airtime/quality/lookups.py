@@ -43,7 +43,9 @@ def mapping_problems(extracted: DataFrame, sources: Sources) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
         )
     )
-    maps = [sources[table].withColumn("kind", F.lit(kind)) for kind, (_, table) in MAPPED_NAMES.items()]
+    maps = [
+        sources[table].withColumn("kind", F.lit(kind)) for kind, (_, table) in MAPPED_NAMES.items()
+    ]
     entries = (
         stack(maps)
         .groupBy("kind", fold("detection_name").alias("name"))
@@ -79,7 +81,9 @@ def repeated_keys(sources: Sources) -> DataFrame:
 
     def repeats(table: str) -> DataFrame:
         rows, key = sources[table], LOOKUP_KEYS[table]
-        compared = [fold(name).alias(name) if kind == "string" else name for name, kind in rows.dtypes]
+        compared = [
+            fold(name).alias(name) if kind == "string" else name for name, kind in rows.dtypes
+        ]
         text_key = [name for name in key if name != "event_minute"]
         return (
             rows.dropna(subset=key)
@@ -92,5 +96,6 @@ def repeated_keys(sources: Sources) -> DataFrame:
             .withColumn("table_name", F.lit(table))
         )
 
-    found = stack(map(repeats, LOOKUP_KEYS))
-    return found.select("table_name", "key1", "key2", "key3", "event_minute", "row_count", "variants")
+    return stack(map(repeats, LOOKUP_KEYS)).select(
+        "table_name", "key1", "key2", "key3", "event_minute", "row_count", "variants"
+    )

@@ -25,7 +25,8 @@ def audience_profile(audience: DataFrame) -> DataFrame:
         "rating_above_share": F.col("tv_rating") > F.col("share"),
         "other_date": F.col("event_date") != day_of("event_minute"),
     }
-    return audience.groupBy(*folded("territory", "channel"), day_of("event_minute").alias("day")).agg(
+    day = day_of("event_minute").alias("day")
+    return audience.groupBy(*folded("territory", "channel"), day).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("event_minute").alias("minutes"),
         *(F.count_if(test).alias(name) for name, test in faults.items()),

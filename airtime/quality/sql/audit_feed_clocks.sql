@@ -11,6 +11,7 @@ WITH offsets AS (
 )
 SELECT media_id, utc_day, count(*) AS hits, usual_offset,
        count(*) FILTER (gap <> usual_offset) AS stray_hits, max(abs(gap - usual_offset)) AS max_deviation,
-       coalesce(usual_offset <> lag(usual_offset) OVER (PARTITION BY media_id ORDER BY utc_day), false) AS offset_changed
+       usual_offset <> lag(usual_offset, 1, usual_offset)
+           OVER (PARTITION BY media_id ORDER BY utc_day) AS offset_changed
 FROM offsets JOIN usual USING (media_id, utc_day)
 GROUP BY media_id, utc_day, usual_offset

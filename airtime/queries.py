@@ -17,5 +17,6 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
     for module in (plans, quality, analytics, streaming, models)
     for name, query in vars(module).items()
-    if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    if inspect.isfunction(query) and query.__module__ == module.__name__
+    if not name.startswith("_")
 }

@@ -39,7 +39,8 @@ def scan_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
 def watch_files(spark: SparkSession, folder: str, extension: str, per_batch: int) -> DataFrame:
     """:func:`scan_files` as a stream of at most ``per_batch`` new files at a time."""
     options = _search_options(extension) | {"maxFilesPerTrigger": per_batch}
-    return _as_file_rows(spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options), folder)
+    found = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
+    return _as_file_rows(found, folder)
 
 
 def files_below(files: DataFrame, folder: str, extension: str) -> DataFrame:
@@ -70,7 +71,8 @@ class UnpackedFolder:
 
     def watch(self, extension: str, per_batch: int) -> DataFrame:
         """The files with an extension, as a stream."""
-        return self._as_in_table(watch_files(self._files.sparkSession, self.path, extension, per_batch))
+        found = watch_files(self._files.sparkSession, self.path, extension, per_batch)
+        return self._as_in_table(found)
 
     def _as_in_table(self, found: DataFrame) -> DataFrame:
         path = F.concat(F.lit(f"{self._name}/"), F.url_decode("file_path"))
@@ -95,9 +97,10 @@ def _as_file_rows(found: DataFrame, folder: str) -> DataFrame:
 
 def _write_files(files: DataFrame, root_uri: str) -> int:
     """Write each row as a file, on the executors. A repeated task writes the same bytes again."""
+    arrow_uri = quote(root_uri.replace("s3a:", "s3:", 1), safe="/:@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(quote(root_uri.replace("s3a:", "s3:", 1), "/:@"))
+        file_system, root = pyarrow.fs.FileSystem.from_uri(arrow_uri)
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
                 target = f"{root}/{_name_on_disk(path)}"

@@ -54,7 +54,10 @@ class Folder:
 
     def rename(self, old: str, new: str) -> bool:
         """Rename an entry; false if the new name is already taken."""
-        return not self.has(new) and self._fs.rename(self._at(old), self._at(new))
+        renamed = not self.has(new) and self._fs.rename(self._at(old), self._at(new))
+        if not renamed and not self.has(new):
+            raise OSError(f"{self / old} couldn't be renamed to {new}")
+        return renamed
 
     def create(self, name: str) -> str:
         """Make a subfolder and return its path."""

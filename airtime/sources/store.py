@@ -68,13 +68,16 @@ class Table:
         self.slice_by = slice_by or self.latest().slice_by or _UNSLICED
 
     def latest(self) -> Version:
-        """The newest version."""
-        number = self._seen.number or max(self._version_numbers(), default=0)
-        while self.folder.has(_version_file(number + 1)):
-            number += 1
+        """The newest version. Versions are numbered without gaps, so no listing is needed."""
         seen = self._seen
+        number, step = seen.number, 1
+        while step:
+            if self.folder.has(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
         if number != seen.number:
-            seen = self._seen = Version(**json.loads(self.folder.read_text(_version_file(number))))
+            seen = self._seen = self._version(number)
         return seen
 
     def exists(self) -> bool:
@@ -88,7 +91,10 @@ class Table:
         return self
 
     def read(
-        self, slices: Iterable | None = None, version: Version | None = None, tombstones: bool = False
+        self,
+        slices: Iterable | None = None,
+        version: Version | None = None,
+        tombstones: bool = False,
     ) -> DataFrame:
         """The rows of some or all slices. Later writes don't change the returned DataFrame."""
         rows = self._scan(slices, version or self.latest())
@@ -114,11 +120,13 @@ class Table:
         """
         cleared = None if slices is None else set(map(str, slices))
         written = self._write(rows)
-        if cleared is not None and not cleared.issuperset(written):
-            raise ValueError(f"rows lie outside the replaced slices: {sorted(set(written) - cleared)}")
+        if cleared is not None and (strays := sorted(set(written) - cleared)):
+            raise ValueError(f"rows lie outside the replaced slices: {strays}")
         return self._commit(rows.schema, written, cleared, notes, based_on)
 
-    def append(self, rows: DataFrame, by_position: bool = False, notes: Mapping | None = None) -> None:
+    def append(
+        self, rows: DataFrame, by_position: bool = False, notes: Mapping | None = None
+    ) -> None:
         """Add rows and leave the earlier ones untouched. See :func:`conform` for the columns."""
         if self.exists():
             rows = conform(rows, StructType.fromJson(self.latest().schema), by_position)
@@ -128,33 +136,32 @@ class Table:
         """Rewrite the slices that appends have left in several folders, each as one."""
         version = self.latest()
         scattered = [name for name, folders in version.folders.items() if len(folders) > 1]
-        self.replace(self._scan(scattered, version), scattered, based_on=version)
+        if scattered:
+            self.replace(self._scan(scattered, version), scattered, based_on=version)
 
     def superseded_folders(self) -> list[str]:
         """Data folders of earlier versions that the newest doesn't use, for a retention job."""
-        latest = self.latest()
-        used = set()
-        for number in self._version_numbers():
-            if number < latest.number:
-                earlier = json.loads(self.folder.read_text(_version_file(number)))
-                used.update(*earlier["folders"].values())
+        latest, used = self.latest(), set()
+        for number in range(1, latest.number):
+            used.update(*self._version(number).folders.values())
         return sorted(self.folder / name for name in used.difference(*latest.folders.values()))
 
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self.folder.read_text(_version_file(number))))
+
     def _scan(self, slices: Iterable | None, version: Version) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"nothing is published at {self.folder.path}")
         schema = StructType.fromJson(version.schema)
         wanted = version.folders if slices is None else map(str, slices)
         paths = [self.folder / name for one in wanted for name in version.folders.get(one, [])]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _slice(self) -> Column:
         return F.expr(f"coalesce(CAST({self.slice_by} AS STRING), '{_NULL_SLICE}')")
 
-    def _version_numbers(self) -> list[int]:
-        names = self.folder.names("versions")
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-
     def _write(self, rows: DataFrame) -> dict[str, str]:
         target = f"data/{uuid.uuid4().hex}"
         sliced = rows.withColumn("slice", self._slice())
@@ -181,9 +188,14 @@ class Table:
                 folders = {} if cleared is None else self._kept_folders(base, schema, cleared)
                 for name, folder in written.items():
                     folders[name] = [*folders.get(name, []), folder]
-                all_notes = {**base.notes, **(notes or {})}
-                appended = sorted(written) if cleared == set() else base.appended
-                new = Version(base.number + 1, schema.jsonValue(), self.slice_by, folders, appended, all_notes)
+                new = Version(
+                    number=base.number + 1,
+                    schema=schema.jsonValue(),
+                    slice_by=self.slice_by,
+                    folders=folders,
+                    appended=sorted(written) if cleared == set() else base.appended,
+                    notes={**base.notes, **(notes or {})},
+                )
                 if self.folder.create_text(_version_file(new.number), json.dumps(asdict(new))):
                     self._seen = new
                     return new

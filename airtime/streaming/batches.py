@@ -70,7 +70,8 @@ class Journaled:
 
 def journal(table: Table, rows: DataFrame, batch_id: int) -> Journaled:
     """Record a batch's distinct rows in a table of everything that has arrived."""
-    append_once(table, rows.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+    marked = rows.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    append_once(table, marked, batch_id)
     slices = table.latest().appended
     stored, is_new = table.read(slices), F.col("batch_id") == batch_id
     parts = (stored.where(is_new), stored.where(~is_new), stored)

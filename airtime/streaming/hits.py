@@ -31,7 +31,9 @@ BY_ID_RANGE = "pmod(hit_id DIV 1048576, 256)"
 _VERSION_TIES = ("utc_stop", "utc_start", "local_stop", "local_start", "asset_id", "media_id")
 
 
-def maintain_latest_hits(hits: DataFrame, store: Store, slice_by: str = BY_ID_RANGE) -> DataStreamWriter:
+def maintain_latest_hits(
+    hits: DataFrame, store: Store, slice_by: str = BY_ID_RANGE
+) -> DataStreamWriter:
     """Keep the last recorded version of each hit in ``latest_hits``, unless that one is hidden."""
     table = store.table("latest_hits", slice_by)
     hidden = ~F.col("visible").eqNullSafe(True)
@@ -44,7 +46,7 @@ def maintain_latest_hits(hits: DataFrame, store: Store, slice_by: str = BY_ID_RA
 
 
 def maintain_hourly_airtime(hits: DataFrame, sources: Sources, store: Store) -> DataStreamWriter:
-    """Keep distinct airings and their seconds per client, feed and UTC hour in ``hourly_airtime``."""
+    """Keep distinct airings and seconds per client, feed and UTC hour in ``hourly_airtime``."""
     seen = store.table("hourly_airings", by_day("hour_utc"))
     totals = store.table("hourly_airtime", by_day("hour_utc"))
     key = ["client_id", "media_id", "hour_utc"]
@@ -55,8 +57,10 @@ def maintain_hourly_airtime(hits: DataFrame, sources: Sources, store: Store) ->
     def apply(batch: DataFrame, batch_id: int) -> None:
         airings = journal(seen, batch, batch_id)
         touched = airings.new.select(*key).distinct()
-        counted = airings.all.join(touched, key, "left_semi").distinct().groupBy(*key)
-        fresh = counted.agg(F.count("*").alias("airings"), to_seconds(F.sum("aired")).alias("aired_seconds"))
+        counted = airings.all.join(touched, key, "left_semi").distinct()
+        fresh = counted.groupBy(*key).agg(
+            F.count("*").alias("airings"), to_seconds(F.sum("aired")).alias("aired_seconds")
+        )
         replace_matching(totals, touched, fresh, key, airings.slices)
 
     return for_each_batch(in_hours, store, "hourly_airtime", apply)
@@ -84,20 +88,22 @@ def maintain_coverage_blocks(
         stretches = materialize(_affected_stretches(new, blocks.read(), gap), "stretches")
         first, last = stretches.agg(F.min(day_of("since")), F.max(day_of("until"))).first()
         days = [day for day in seen.latest().folders if first and str(first) <= day <= str(last)]
-
-        def inside(rows: DataFrame, start: str) -> DataFrame:
-            return rows.join(stretches, "media_id").where(F.col(start).between(F.col("since"), F.col("until")))
-
-        stale, fresh = inside(blocks.read(days), "block_start"), blocks_of(inside(seen.read(days), "utc_start"))
+        stale = _starting_within(blocks.read(days), "block_start", stretches)
+        fresh = blocks_of(_starting_within(seen.read(days), "utc_start", stretches))
         replace_matching(blocks, stale, fresh, ["media_id", "block_start"], days)
 
     return for_each_batch(airing_rows(hits), store, "coverage_blocks", apply)
 
 
+def _starting_within(rows: DataFrame, start: str, stretches: DataFrame) -> DataFrame:
+    within = F.col(start).between(F.col("since"), F.col("until"))
+    return rows.join(stretches, "media_id").where(within)
+
+
 def _affected_stretches(airings: DataFrame, blocks: DataFrame, gap: timedelta) -> DataFrame:
     def extent(spans: DataFrame) -> DataFrame:
-        named = spans.toDF("media_id", "since", "until")
-        return named.groupBy("media_id").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        per_feed = spans.toDF("media_id", "since", "until").groupBy("media_id")
+        return per_feed.agg(F.min("since").alias("since"), F.max("until").alias("until"))
 
     arrived = extent(airings.select("media_id", "utc_start", "utc_stop"))
     reached = blocks.join(arrived, "media_id").where(

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtime.functions.clock import DAY, day_of, timestamp
+from airtime.functions.clock import DAY, day_of, timestamp, utc_now
 from airtime.functions.measures import minute_totals
-from airtime.operators.detections import build_detections
+from airtime.operators.detections import build_detections, with_audit_times
 from airtime.operators.midnight import day_pieces
 from airtime.operators.minutes import FACT_COLUMNS, standalone_candidates, without_repeats
 from airtime.operators.overlaps import SHARED, on_boundary
@@ -30,9 +30,11 @@ def append_detections(hits: DataFrame, sources: Sources, store: Store) -> DataSt
     """
     table = store.table("detections", BY_CLIENT)
     detections = build_detections(sources.replacing(hits=hits), saved_assets_of(sources))
-    return for_each_batch(
-        detections, store, "detections", lambda batch, batch_id: append_once(table, batch, batch_id)
-    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        append_once(table, with_audit_times(batch, utc_now()), batch_id)
+
+    return for_each_batch(detections, store, "detections", apply)
 
 
 def maintain_minute_fact(hits: DataFrame, sources: Sources, store: Store) -> DataStreamWriter:
@@ -71,7 +73,8 @@ def _minute_competition(sources: Sources, fact: Table) -> Callable[[DataFrame],
     def compete(hits: DataFrame) -> list[str]:
         pieces = day_pieces(hits.where("visible").dropna(subset=["local_start", "local_stop"]))
         days = fact.slices_of(pieces.select(F.col("local_start").alias("event_minute")))
-        batch = sources.replacing(hits=hits, audience_minutes=_between(sources["audience_minutes"], days))
+        ratings = _between(sources["audience_minutes"], days)
+        batch = sources.replacing(hits=hits, audience_minutes=ratings)
         candidates = standalone_candidates(build_detections(batch, assets), without_repeats(batch))
         keep_best(fact, candidates, SHARED.slot(), SHARED.order(FACT_COLUMNS), days, on_boundary())
         return days

@@ -22,7 +22,7 @@ def stream_detections(spark: SparkSession, folder: str) -> DataFrame:
     """Detections, enriched and appended as hits arrive."""
     sources, store = Sources.in_folder(spark, folder), scratch_store(spark)
     drain(load.append_detections(replay(sources, "hits"), sources, store))
-    return store.read("detections")
+    return store.read("detections").drop("created_at", "modified_at")
 
 
 def stream_minute_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,8 @@ def upsert_deliveries(files: DataFrame, store: Store) -> DataStreamWriter:
     Stored rows remember their file and line, so an older file that arrives late changes nothing.
     """
     ratings = typed_ratings(rating_lines(files))
-    table = store.table("delivered_audience", by_day("event_minute")).ensure(accepted(ratings).schema)
+    table = store.table("delivered_audience", by_day("event_minute"))
+    table.ensure(accepted(ratings).schema)
     quarantine = store.table(QUARANTINE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -83,7 +84,8 @@ def match_hits_with_ratings(
 
 
 def _hit_side(rows: DataFrame) -> DataFrame:
-    return rows.dropna(subset="hit_id").select(*_CELL, "client_id", "hit_id", "local_start", "local_stop")
+    hits = rows.dropna(subset="hit_id")
+    return hits.select(*_CELL, "client_id", "hit_id", "local_start", "local_stop")
 
 
 def _rating_side(rows: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if name in doubles:
-            np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9, err_msg=name)
+            np.testing.assert_allclose(actual[name], expected[name], 1e-9, 1e-9, err_msg=name)
         elif not actual[name].equals(expected[name]):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             got, wanted = next(pair for pair in pairs if pair[0][name] != pair[1][name])

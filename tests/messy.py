@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from random import Random
 
-from tests.tables import FIELD_NAMES
+from tests.tables import FIELD_NAMES, SMALL_WORLD
 
 # Two midnights, both ends of prime time, and the hour that New York skips.
 ANCHORS = [
@@ -38,7 +38,8 @@ class _Dice(Random):
         return self.choice(ANCHORS) + timedelta(minutes=self.randrange(7), seconds=seconds)
 
     def measure(self) -> Decimal | None:
-        return self.maybe(Decimal(self.choice(["0", "-1", "1.005", "12.5", "12.5", "14.3333", "101", "9000"])))
+        figures = ["0", "-1", "1.005", "12.5", "12.5", "14.3333", "101", "9000"]
+        return self.maybe(Decimal(self.choice(figures)))
 
     def with_repeats(self, rows: list[tuple]) -> list[tuple]:
         rows = rows + self.sample(rows, len(rows) // 8)
@@ -50,10 +51,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     dice = _Dice(seed)
     return {
         "hit_params": [(1, 1), (2, 2), (3, 3), (4, 3), (5, None), (6, 9)],
-        "source_assets": [
-            (asset, dice.maybe(dice.choice([1, 1, 2, 2, 3, 4, 5, 77])), dice.maybe(dice.choice(ANCHORS), 0.2))
-            for asset in range(24)
-        ],
+        "source_assets": [_asset(dice, asset) for asset in range(24)],
         "metadata_fields": [*enumerate(FIELD_NAMES), (20, "SPORTS "), (21, " events"), (22, None)],
         "metadata_values": dice.with_repeats(_metadata(dice)),
         "markets": [
@@ -69,19 +67,26 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "country_map": _name_map(dice, PLACES, ["Big Émar", "Borvia"]),
         "channel_map": _name_map(dice, CHANNELS[:4], DISPLAYS),
         "label_bridges": _bridges(),
-        "hits": dice.with_repeats([row for _ in range(500) for row in _hits(dice)]) + _emptied_minute(),
+        "hits": dice.with_repeats([row for _ in range(500) for row in _hits(dice)])
+        + _emptied_minute(),
         "audience_minutes": dice.with_repeats(_audience(dice)),
         "rating_files": [_rating_file(dice, number) for number in range(7)],
     }
 
 
+def _asset(dice: _Dice, asset: int) -> tuple:
+    params = dice.maybe(dice.choice([1, 1, 2, 2, 3, 4, 5, 77]))
+    return asset, params, dice.maybe(dice.choice(ANCHORS), 0.2)
+
+
 def _metadata(dice: _Dice) -> list[tuple]:
+    odd_starts = [" 2024-03-06T00:00:00 ", "2024-02-30 10:00:00"]
     choices = {
         0: lambda: dice.spelled(["archery", "Boxing", "Épée", ""]),
         1: lambda: dice.spelled(["Heats", "Final\r\nround"]),
         2: lambda: dice.spelled(["100m", "Team, mixed", "Relay"]),
         3: lambda: dice.spelled(["yes", "yes", "no", "no", "", "tbc", " yes", "Medal"]),
-        4: lambda: dice.choice([str(dice.moment()), " 2024-03-06T00:00:00 ", "2024-02-30 10:00:00"]),
+        4: lambda: dice.choice([str(dice.moment()), *odd_starts]),
         5: lambda: dice.choice([str(dice.moment()), "2024-03-12 00:00:00.5", "2024-03-12", ""]),
         6: lambda: dice.spelled(["approved", "approved", "pending"]),
     }
@@ -91,7 +96,8 @@ def _metadata(dice: _Dice) -> list[tuple]:
         for field, value in choices.items()
         for _ in range(dice.choice([0, 1, 1, 1, 1, 2, 3]))
     ]
-    return [*rows, (0, 20, "Zorbing"), (1, 21, "Ignored"), (22, 22, "x"), (23, 99, "x"), (None, 0, "x")]
+    in_odd_fields = [(0, 20, "Zorbing"), (1, 21, "Ignored"), (22, 22, "x"), (23, 99, "x")]
+    return [*rows, *in_odd_fields, (None, 0, "x")]
 
 
 def _name_map(dice: _Dice, names: list[str], displays: list[str]) -> list[tuple]:
@@ -101,9 +107,10 @@ def _name_map(dice: _Dice, names: list[str], displays: list[str]) -> list[tuple]
 
 
 def _bridges() -> list[tuple]:
-    flags = {"prime": ["Prime", "Non-Prime"], "live": ["LIVE", "OTHER"], "medal": ["Medal", "Non-Medal"]}
-    rows = [(bridge, flag, label) for bridge in flags for flag in flags[bridge] for label in (flag, "All")]
-    return [*rows, ("live", "Other ", "ALL "), ("medal", "tbc", None), ("medal", None, "Unknown"), rows[0]]
+    own = SMALL_WORLD["label_bridges"]
+    totals = [(bridge, flag, "All") for bridge, flag, _ in own]
+    odd = [("live", "Other ", "ALL "), ("medal", "tbc", None), ("medal", None, "Unknown"), own[0]]
+    return own + totals + odd
 
 
 def _hits(dice: _Dice) -> list[tuple]:
@@ -129,18 +136,22 @@ def _hits(dice: _Dice) -> list[tuple]:
 
 
 def _emptied_minute() -> list[tuple]:
-    """An early airing alone in its minute, and a late unrated one that stops as that minute begins."""
+    """An early airing alone in its minute, and a late unrated one that stops as it begins."""
     minute, half = datetime(2024, 3, 5, 9, 0), timedelta(seconds=30)
-    spans = {ANCHORS[0]: (minute, minute + half), ANCHORS[2]: (minute - half, minute)}
-    return [(900 + n, 0, 0, True, *span, *span, recorded) for n, (recorded, span) in enumerate(spans.items())]
+    early, late = (minute, minute + half), (minute - half, minute)
+    return [
+        (900, 0, 0, True, *early, *early, ANCHORS[0]),
+        (901, 0, 0, True, *late, *late, ANCHORS[2]),
+    ]
 
 
 def _audience(dice: _Dice) -> list[tuple]:
+    seconds = [0] * 15 + [30, 0.25]
     return [
         (
             dice.spelled([place]),
             dice.spelled([channel]),
-            dice.maybe(anchor + timedelta(minutes=minute, seconds=dice.choice([0] * 15 + [30, 0.25])), 0.01),
+            dice.maybe(anchor + timedelta(minutes=minute, seconds=dice.choice(seconds)), 0.01),
             dice.measure(),
             dice.measure(),
             dice.measure(),
@@ -157,12 +168,13 @@ def _audience(dice: _Dice) -> list[tuple]:
 def _rating_file(dice: _Dice, number: int) -> tuple:
     def line() -> str:
         minute = dice.moment()
+        day = f"{minute:%Y-%m-%d}"
         numbers = ["7", " 1,234.56785 ", "-0.00005", "5%", "#N/A", "", "1e3", "9" * 15, ".5"]
         fields = [
             "1",
             dice.spelled([*PLACES, *PLACES, " "]),
             dice.spelled(CHANNELS),
-            dice.choice([f"{minute:%Y-%m-%d}"] * 6 + [f" {minute:%Y-%m-%d} ", "2023-02-29", "2024-3-9"]),
+            dice.choice([day] * 6 + [f" {day} ", "2023-02-29", "2024-3-9"]),
             dice.choice([f"{minute:%H:%M}"] * 6 + [f"{minute:%H:%M} ", "24:00", "7:05"]),
             *(dice.choice(numbers) for _ in range(3)),
         ]
@@ -171,5 +183,5 @@ def _rating_file(dice: _Dice, number: int) -> tuple:
         return dice.choice([good] * 12 + ["", good[:-1], good + ',"x"', "junk", good + "\r"])
 
     text = dice.choice(["\n", "\r\n"]).join(line() for _ in range(60))
-    name = ["a.txt", "B.TXT", "day=1/c d.txt", "_e/.f+g%41.txt", "é:[1]*.txt", "h.txt", "i.log"][number]
-    return f"output/{name}", dice.choice(ANCHORS[:2]), text.encode()
+    names = ["a.txt", "B.TXT", "day=1/c d.txt", "_e/.f+g%41.txt", "é:[1]*.txt", "h.txt", "i.log"]
+    return f"output/{names[number]}", dice.choice(ANCHORS[:2]), text.encode()

@@ -31,7 +31,8 @@ def sheet_xml(rows: dict[int, list]) -> str:
         return f'<c r="{reference}" {value[0]}>{value[1]}</c>'
 
     def row(number: int, cells: list) -> str:
-        filled = [cell(f"{chr(65 + at)}{number}", one) for at, one in enumerate(cells) if one is not None]
+        lettered = zip("ABCDEFGHIJ", cells)
+        filled = [cell(f"{letter}{number}", one) for letter, one in lettered if one is not None]
         return f'<row r="{number}">{"".join(filled)}</row>'
 
     body = "".join(row(number, cells) for number, cells in rows.items())

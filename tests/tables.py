@@ -19,7 +19,8 @@ def at(clock: str | None) -> datetime | None:
     """A time on 2024-01-10; each leading ``+`` moves it a day later."""
     if clock is None:
         return None
-    return datetime.fromisoformat(f"2024-01-10 {clock.lstrip('+')}") + timedelta(days=clock.count("+"))
+    later = timedelta(days=clock.count("+"))
+    return datetime.fromisoformat(f"2024-01-10 {clock.lstrip('+')}") + later
 
 
 def hit(hit_id, asset, start, stop, feed=1, visible=True, recorded=None) -> tuple:
@@ -57,9 +58,9 @@ SMALL_WORLD = {
     "source_assets": [(asset, asset // 10, at("00:00")) for asset in (10, 11, 12, 13, 20, 30, 40)],
     "metadata_fields": list(enumerate(FIELD_NAMES)),
     "metadata_values": [
-        *described(10, sports="Aquatics", disciplines="Swimming", events="100m", medal_ceremony="yes"),
+        *described(10, sports="Aquatics", disciplines="Pool", events="100m", medal_ceremony="yes"),
         *described(10, source_start="2024-01-10 19:00:00", source_stop="2024-01-10 20:05:00"),
-        *described(11, sports="Aquatics", disciplines="Swimming", events="200m", medal_ceremony="no"),
+        *described(11, sports="Aquatics", disciplines="Pool", events="200m", medal_ceremony="no"),
         *described(11, source_start="2024-01-10 01:00:00", source_stop="2024-01-10 02:00:00"),
         *described(12, sports="Rowing"),
         *described(20, sports="Judo", medal_ceremony="no"),
@@ -82,7 +83,8 @@ SMALL_WORLD = {
 
 
 def arrow_table(rows: list[tuple], schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str | StructType) -> DataFrame:

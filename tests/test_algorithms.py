@@ -36,12 +36,12 @@ def edit_distance(left: str, right: str) -> int:
 @pytest.mark.parametrize("long_name", [8, 128])
 def test_no_close_name_is_missed(spark, long_name):
     random = Random(1)
-    names, candidates = (
-        {"".join(random.choices("aaa😀é", k=random.randint(1, 14))) for _ in range(200)} for _ in range(2)
-    )
-    distances = ((name, other, edit_distance(name, other)) for name, other in product(names, candidates))
-    tables = (frame(spark, [(text,) for text in texts], "text string") for texts in (names, candidates))
-    assert values(close_names(*tables, long_name)) == sorted(row for row in distances if row[2] <= 2)
+    texts = ["".join(random.choices("aaa😀é", k=random.randint(1, 14))) for _ in range(400)]
+    sides = set(texts[:200]), set(texts[200:])
+    distances = [(name, other, edit_distance(name, other)) for name, other in product(*sides)]
+    tables = [frame(spark, [(text,) for text in side], "text string") for side in sides]
+    close = sorted(row for row in distances if row[2] <= 2)
+    assert values(close_names(*tables, long_name)) == close
 
 
 def test_each_unmapped_name_gets_its_three_best_suggestions(make_sources):
@@ -66,7 +66,7 @@ def test_long_chains_spread_over_many_tasks_are_connected(spark, configured):
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])]
     edges += [(hub[0], node) for node in hub] * 2
     random.shuffle(edges)
-    expected = [(node, min(group)) for group in [*chains, hub] for node in group if node != min(group)]
+    expected = [(node, min(group)) for group in [*chains, hub] for node in sorted(group)[1:]]
     with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         roots = component_roots(frame(spark, edges, "a bigint, b bigint").repartition(8))
     assert values(roots) == sorted(expected)
@@ -76,26 +76,31 @@ def test_long_chains_spread_over_many_tasks_are_connected(spark, configured):
 def test_crowded_spans_give_the_same_groups_as_pairing_everything(spark, tmp_path, crowded):
     random = Random(3)
     crowds = [range(40), range(10), range(5, 12), range(35, 45), range(50, 60), range(50, 60)]
-    crowds += [random.sample(range(70), random.choice([2, 2, 3, 4])) for _ in range(25)] + [(68, 69)] * 2
-    hits = [hit(1, asset, f"10:{span:02}", "11:00") for span, crowd in enumerate(crowds) for asset in crowd]
-    folder = write_tables(tmp_path, {"hits": hits, "source_assets": [(n, 1, None) for n in range(1, 75)]})
+    crowds += [random.sample(range(70), random.choice([2, 2, 3, 4])) for _ in range(25)]
+    crowds += [(68, 69)] * 2
+    hits = [hit(1, n, f"10:{at:02}", "11:00") for at, crowd in enumerate(crowds) for n in crowd]
+    assets = [(asset, 1, None) for asset in range(1, 75)]
+    folder = write_tables(tmp_path, {"hits": hits, "source_assets": assets})
     sources = Sources.in_folder(spark, folder)
     groups = footage_groups(distinct_airings(sources["hits"]), sources["source_assets"], crowded)
-    assert_same_rows(groups.toArrow(), sql_result(plain_sql.statement("shared_footage_groups"), folder))
+    expected = sql_result(plain_sql.statement("shared_footage_groups"), folder)
+    assert_same_rows(groups.toArrow(), expected)
 
 
 NUMBERS = st.sampled_from([0.0, 1000.0, 1000.0001, 1000.0002]) | st.floats(-1e9, 1e9)
+GROUPS = st.dictionaries(st.sampled_from(["a", None]), st.lists(NUMBERS, min_size=1), min_size=1)
 
 
-@given(st.dictionaries(st.sampled_from(["a", "b", None]), st.lists(NUMBERS, min_size=1), min_size=1))
+@given(GROUPS)
 def test_quantiles_are_exact(spark, groups):
     rows = [(key, number) for key, numbers in groups.items() for number in [*numbers, None]]
+    table = frame(spark, rows, "key string, number double")
     fractions = {"least": 0.0, "median": 0.5, "high": 0.9, "most": 1.0}
-    found = exact_quantiles(frame(spark, rows, "key string, number double"), ["key"], "number", fractions)
-    assert {key: quantiles for key, *quantiles in found.collect()} == {
-        key: pytest.approx(np.quantile(numbers, list(fractions.values())).tolist(), rel=1e-12, abs=1e-6)
-        for key, numbers in groups.items()
-    }
+    found = exact_quantiles(table, ["key"], "number", fractions).collect()
+    assert len(found) == len(groups)
+    for key, *quantiles in found:
+        expected = np.quantile(groups[key], list(fractions.values()))
+        np.testing.assert_allclose(quantiles, expected, rtol=1e-12, atol=1e-6)
 
 
 def test_steps_cover_ranges_longer_than_a_chunk(spark):

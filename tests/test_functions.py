@@ -90,12 +90,14 @@ def test_dates_and_times_of_day_are_read_strictly(gives):
     bad_dates = dict.fromkeys(["2023-02-29", "2024-2-9", "0000-01-01", "2024"])
     gives(parsing.parse_date, "string", {" 2024-02-29": date(2024, 2, 29)} | bad_dates)
     bad_times = dict.fromkeys(["24:00", "7:05", "10:00:00", ""])
-    gives(parsing.parse_time_of_day, "string", {"23:59 ": timedelta(hours=23, minutes=59)} | bad_times)
+    last_minute = {"23:59 ": timedelta(hours=23, minutes=59)}
+    gives(parsing.parse_time_of_day, "string", last_minute | bad_times)
 
 
 def test_numbers_are_cut_toward_zero_and_booleans_are_not_numbers(gives):
     refused = dict.fromkeys(["true", "1,000", "1e3", "+1", "1.", "٣", "9" * 19])
-    gives(lambda text: parsing.parse_as(text, LongType()), "string", {"1.9": 1, " -1.9": -1} | refused)
+    cut = {"1.9": 1, " -1.9": -1}
+    gives(lambda text: parsing.parse_as(text, LongType()), "string", cut | refused)
     percent = {"2.999": Decimal("2.99"), "0" * 50 + "7": Decimal(7), "9" * 17: None}
     gives(lambda text: parsing.parse_as(text, DecimalType(18, 2)), "string", percent)
     gives(lambda text: parsing.parse_as(text, BooleanType()), "string", {"TRUE": True, "1": None})
@@ -114,8 +116,12 @@ def test_unsupported_target_types_are_refused(spark):
 
 
 def test_ratios_round_halves_away_from_zero(gives):
-    cases = {("2.01", "2"): "1.01", ("-2.01", "2"): "-1.01", ("1004.9999", "1000"): "1.00", ("1", "0"): None}
-    decimals = {tuple(map(Decimal, pair)): ratio and Decimal(ratio) for pair, ratio in cases.items()}
+    decimals = {
+        (Decimal("2.01"), 2): Decimal("1.01"),
+        (Decimal("-2.01"), 2): Decimal("-1.01"),
+        (Decimal("1004.9999"), 1000): Decimal("1.00"),
+        (1, 0): None,
+    }
     gives(lambda total, count: round_ratio(total, count.cast("bigint")), "decimal(38,4)", decimals)
 
 

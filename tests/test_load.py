@@ -8,7 +8,14 @@ import pytest
 
 from airtime.operators.overlaps import PER_CLIENT
 from airtime.plans.derived import assets_of, detections_of
-from airtime.plans.load import LOAD_SOURCES, PUBLISHED_TABLES, Load, full_load, load_in_turn
+from airtime.plans.load import (
+    LOAD_SOURCES,
+    PUBLISHED_TABLES,
+    Load,
+    full_load,
+    load_in_turn,
+    refresh_stale_reports,
+)
 from airtime.scratch import scratch_store
 from airtime.sources.catalog import MissingColumnsError, Sources
 from airtime.sources.store import Table
@@ -35,7 +42,8 @@ def stored_hits(store) -> list[int]:
 
 
 def load_minutes(sources, store, client, **options) -> None:
-    Load(sources, store, client, **options).minute_fact(detections_of(sources, assets_of(sources, client)))
+    detections = detections_of(sources, assets_of(sources, client))
+    Load(sources, store, client, **options).minute_fact(detections)
 
 
 def test_a_second_run_replaces_the_rows_of_the_first(make_sources, store):
@@ -60,6 +68,16 @@ def test_a_client_takes_minutes_from_others_and_touches_nothing_else(make_source
     assert [name for name in PUBLISHED_TABLES if store.table(name).read([2]).count()] == ["assets"]
 
 
+def test_reports_left_stale_by_another_clients_load_can_be_refreshed(spark, make_sources, store):
+    sources = make_sources(hits=RIVALS)
+    for client in (1, 2):
+        full_load(sources, store.path, None, client, loaded_at=LOADED_AT)
+    assert refresh_stale_reports(sources, store, None) == [1]
+    together = full_load(sources, scratch_store(spark).path, None, [1, 2], loaded_at=LOADED_AT)
+    assert contents(store) == contents(together)
+    assert refresh_stale_reports(sources, store, None) == []
+
+
 def test_isolated_clients_keep_their_minutes(make_sources, store):
     for client in (1, 2):
         load_minutes(make_sources(hits=RIVALS), store, client, overlaps=PER_CLIENT)
@@ -100,10 +118,11 @@ def test_loading_in_turn_equals_really_taking_turns(spark, messy_folder, store,
     sources = Sources.in_folder(spark, messy_folder)
     for client in order:
         load_minutes(sources, store, client)
-    assert values(load_in_turn(sources, scratch_store(spark), order)) == values(store.read("minute_fact"))
+    at_once = load_in_turn(sources, scratch_store(spark), order)
+    assert values(at_once) == values(store.read("minute_fact"))
 
 
-def test_a_restart_finishes_the_run_without_redoing_published_tables(spark, make_sources, store, monkeypatch):
+def test_a_restart_does_only_what_was_left(spark, make_sources, store, monkeypatch):
     sources, commit = make_sources(hits=RIVALS), Table._commit
 
     def failing(table, *arguments):
@@ -120,7 +139,8 @@ def test_a_restart_finishes_the_run_without_redoing_published_tables(spark, make
     restart.run(None)
     assert restart.loaded_at == LOADED_AT
     assert {store.table(name).latest().number for name in PUBLISHED_TABLES} == {1}
-    assert contents(store) == contents(full_load(sources, scratch_store(spark).path, None, loaded_at=LOADED_AT))
+    unbroken = full_load(sources, scratch_store(spark).path, None, loaded_at=LOADED_AT)
+    assert contents(store) == contents(unbroken)
 
 
 def test_a_missing_column_stops_the_load_before_it_writes(make_sources, store, tmp_path):

@@ -15,9 +15,10 @@ from airtime.operators.reports import on_channels, report
 from airtime.plans.derived import detections_of, exact_minute_fact_of, minute_fact_of
 from tests.tables import SMALL_WORLD, at, described, hit, rating, values
 
-AUDIENCES = {"20:00": 100, "20:01": 200, "20:02": 300, "23:58": 10, "23:59": 20, "+00:00": 30, "+00:01": 40}
+EVENING = {"20:00": 100, "20:01": 200, "20:02": 300}
+MIDNIGHT = {"23:58": 10, "23:59": 20, "+00:00": 30, "+00:01": 40}
 ONE_DAY = {
-    "audience_minutes": [rating(minute, audience) for minute, audience in AUDIENCES.items()],
+    "audience_minutes": [rating(*measured) for measured in (EVENING | MIDNIGHT).items()],
     "hits": [
         hit(1, 10, "20:00:20", "20:02:10"),
         hit(2, 11, "20:02:15", "20:02:45"),
@@ -33,7 +34,11 @@ ONE_DAY = {
 
 
 def minutes(by_hit: dict[int, dict[str, int]]) -> list[tuple]:
-    return [(hit_id, at(minute), seconds) for hit_id, won in by_hit.items() for minute, seconds in won.items()]
+    return [
+        (hit_id, at(minute), seconds)
+        for hit_id, won in by_hit.items()
+        for minute, seconds in won.items()
+    ]
 
 
 def fact_minutes(sources) -> list[tuple]:
@@ -102,7 +107,7 @@ def test_total_labels_come_from_the_bridges(make_sources):
 
 
 @pytest.mark.parametrize(
-    ("audience", "expected"), [(None, "0.05 - - - - -"), (0, "0.05 0 0 0 0.05 0")], ids=["unrated", "zero"]
+    ("audience", "expected"), [(None, "0.05 - - - - -"), (0, "0.05 0 0 0 0.05 0")]
 )
 def test_no_audience_is_not_an_audience_of_zero(make_sources, audience, expected):
     ratings = [] if audience is None else [rating(f"10:0{minute}", audience) for minute in range(3)]
@@ -131,21 +136,24 @@ def test_unmapped_channels_of_a_market_compete_for_the_same_minutes(make_sources
 
 
 @pytest.mark.parametrize("broadcast", ["-1", "10m"])
-def test_a_split_version_withdraws_the_same_clients_unsplit_one(make_sources, configured, broadcast):
-    hits = [hit(1, 11, "23:59", "+00:01"), hit(1, 10, "10:00", "10:01"), hit(1, 20, "11:00", "11:01")]
+def test_a_split_version_withdraws_its_clients_unsplit_one(make_sources, configured, broadcast):
+    unsplit = [hit(1, 10, "10:00", "10:01"), hit(1, 20, "11:00", "11:01")]
+    hits = [hit(1, 11, "23:59", "+00:01"), *unsplit]
     with configured({"spark.sql.autoBroadcastJoinThreshold": broadcast}):
         current = without_superseded(detections_of(make_sources(hits=hits)))
     assert values(current, "asset_id") == [(11,), (20,)]
 
 
 def test_the_greatest_folded_value_wins_in_its_smallest_spelling(make_sources):
-    sports = [row for sport in ("archery", "boxing", "Boxing ", None) for row in described(10, sports=sport)]
+    typed = ("archery", "boxing", "Boxing ", None)
+    sports = [row for sport in typed for row in described(10, sports=sport)]
     sources = make_sources(metadata_values=sports + described(11, approval_status="approved"))
     assert values(build_assets(sources), "asset_id", "sport") == [(10, "Boxing "), (11, None)]
 
 
 def test_channel_lists_compare_folded(make_sources):
     fact = minute_fact_of(make_sources(**ONE_DAY)).where(F.col("hit_id") == 1)
-    assert [on_channels(fact, names).count() for names in (["CHANNEL one "], ["One"], [], None)] == [2, 0, 0, 2]
+    lists = (["CHANNEL one "], ["One"], [], None)
+    assert [on_channels(fact, names).count() for names in lists] == [2, 0, 0, 2]
     with pytest.raises(TypeError):
         on_channels(fact, "Channel One")

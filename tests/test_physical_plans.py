@@ -62,15 +62,17 @@ def test_no_nested_loops_python_or_single_partition_steps(spark, data_dir, plan_
 
 
 def test_losing_minutes_are_dropped_before_the_shuffle(sources, plan_of):
-    assert re.search(r"WindowGroupLimit .*detection_seconds.*, 1, Partial", plan_of(minute_fact_of(sources)))
+    plan = plan_of(minute_fact_of(sources))
+    assert re.search(r"WindowGroupLimit .*detection_seconds.*, 1, Partial", plan)
 
 
 def test_unused_asset_fields_are_not_carried_through_the_minute_fact(sources, plan_of):
     assert "discipline#" not in plan_of(minute_fact_of(sources).select("client_id", "sport"))
 
 
-def test_every_join_of_the_load_splits_a_hit_that_makes_up_a_third_of_all(sources, plan_of, configured):
-    original = detections_of(sources).where("market IS NOT NULL AND local_start < local_stop").first()
+def test_the_loads_joins_split_an_airing_that_is_a_third_of_all_hits(sources, plan_of, configured):
+    usable = detections_of(sources).where("market IS NOT NULL AND local_start < local_stop")
+    original = usable.orderBy("hit_id").first()
     copies = sources["hits"].where(F.col("hit_id") == original.hit_id).limit(1)
     copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(15_000))))
     # Shuffle blocks are judged by their compressed size, so the copies get distinct ids.
@@ -83,6 +85,8 @@ def test_every_join_of_the_load_splits_a_hit_that_makes_up_a_third_of_all(source
 
 
 def test_a_hot_key_joined_to_its_own_aggregate_is_split(spark, plan_of, configured):
-    rows = spark.range(30_000).select(F.greatest("id", F.lit(10_000)).alias("key"), F.xxhash64("id"))
+    key = F.greatest("id", F.lit(10_000)).alias("key")
+    rows = spark.range(30_000).select(key, F.xxhash64("id"))
+    joined = rows.join(detached(rows.groupBy("key").count()), "key")
     with configured(AS_IF_HUGE):
-        assert "skew=true" in plan_of(rows.join(detached(rows.groupBy("key").count()), "key"), run=True)
+        assert "skew=true" in plan_of(joined, run=True)

@@ -24,8 +24,10 @@ def by_key(table, width: int) -> dict[tuple, tuple]:
 
 def test_distinct_assets(spark, folder):
     statement = """-- uses: extract_detections
-        SELECT client_id, 2 - bit_count(grouping(place, day)), place, day, count(*), count(DISTINCT asset_id)
-        FROM (SELECT *, lower(rtrim(market)) AS place, local_start::DATE AS day FROM extract_detections)
+        SELECT client_id, 2 - bit_count(grouping(place, day)), place, day,
+               count(*), count(DISTINCT asset_id)
+        FROM (SELECT *, lower(rtrim(market)) AS place, local_start::DATE AS day
+              FROM extract_detections)
         GROUP BY client_id, ROLLUP (place, day)"""
     exact = by_key(sql_result(plain_sql.completed(statement), folder), 4)
     found = by_key(queries.approx_distinct_assets(spark, folder).toArrow(), 4)
@@ -35,7 +37,8 @@ def test_distinct_assets(spark, folder):
 
 
 def test_audience_quantiles(spark, folder):
-    statement = """SELECT lower(rtrim(territory)), hour(event_minute), list_sort(list(average_audience))
+    statement = """
+        SELECT lower(rtrim(territory)), hour(event_minute), list_sort(list(average_audience))
         FROM audience_minutes WHERE territory IS NOT NULL AND event_minute IS NOT NULL
         AND average_audience >= 0 GROUP BY 1, 2"""
     exact = by_key(sql_result(statement, folder), 2)
@@ -47,11 +50,13 @@ def test_audience_quantiles(spark, folder):
         for fraction, value in zip((0.5, 0.9, 0.99), quantiles):
             below, through = (np.searchsorted(audiences, value, side) for side in ("left", "right"))
             assert below < through
-            assert below <= (fraction + 0.001) * count + 1 and through >= (fraction - 0.001) * count - 1
+            assert below <= (fraction + 0.001) * count + 1
+            assert through >= (fraction - 0.001) * count - 1
 
 
 def test_dominant_assets(spark, folder):
-    statement = """SELECT market_id, asset_id, (sum(count(*)) OVER (PARTITION BY market_id))::BIGINT, count(*)
+    statement = """
+        SELECT market_id, asset_id, (sum(count(*)) OVER (PARTITION BY market_id))::BIGINT, count(*)
         FROM hits JOIN media_sources USING (media_id)
         WHERE visible AND asset_id IS NOT NULL AND market_id IS NOT NULL GROUP BY 1, 2"""
     exact = by_key(sql_result(statement, folder), 2)

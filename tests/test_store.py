@@ -44,7 +44,8 @@ def test_a_reader_keeps_its_version_and_a_job_can_read_what_it_replaces(table):
 
 
 def test_a_failed_write_changes_nothing(table):
-    broken = table.read().withColumn("name", F.when(F.col("name") == "a", "x").otherwise(F.raise_error("no")))
+    failing = F.when(F.col("name") == "a", "x").otherwise(F.raise_error("no"))
+    broken = table.read().withColumn("name", failing)
     with pytest.raises(PySparkException):
         table.replace(broken)
     assert values(table.read(), "name") == [("a",), ("b",), ("c",)]

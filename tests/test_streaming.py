@@ -43,9 +43,10 @@ def interrupted(monkeypatch):
                 raise OSError("stopped by the test")
             return version
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+        with monkeypatch.context() as patch:
             patch.setattr(Table, "_commit", failing)
-            drain(writer)
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                drain(writer)
         drain(writer)
 
     return run
@@ -65,18 +66,21 @@ def inbox(spark, make_sources, tmp_path):
 
 
 @pytest.mark.parametrize("name", STOPS_AFTER)
-def test_a_restart_neither_loses_nor_doubles_rows(spark, messy_folder, interrupted, monkeypatch, name):
+def test_a_restart_loses_and_doubles_nothing(spark, messy_folder, interrupted, monkeypatch, name):
     monkeypatch.setattr(queries, "drain", lambda writer: interrupted(writer, STOPS_AFTER[name]))
     stored = getattr(queries, name)(spark, messy_folder)
     assert_same_rows(stored.toArrow(), sql_result(plain_sql.statement(name), messy_folder))
 
 
 def test_a_restart_quarantines_each_line_once(spark, messy_folder, store, tmp_path, interrupted):
-    text = UnpackedFolder(Sources.in_folder(spark, messy_folder)["rating_files"], "output", str(tmp_path))
+    files = Sources.in_folder(spark, messy_folder)["rating_files"]
+    text = UnpackedFolder(files, "output", str(tmp_path))
     interrupted(ratings.upsert_deliveries(text.watch("txt", per_batch=2), store), 3)
     rejects = """-- uses: prepare_audience
-        SELECT file_path, line_no, reject_reason FROM prepare_audience WHERE reject_reason IS NOT NULL"""
-    assert_same_rows(store.read(QUARANTINE).toArrow(), sql_result(plain_sql.completed(rejects), messy_folder))
+        SELECT file_path, line_no, reject_reason
+        FROM prepare_audience WHERE reject_reason IS NOT NULL"""
+    expected = sql_result(plain_sql.completed(rejects), messy_folder)
+    assert_same_rows(store.read(QUARANTINE).toArrow(), expected)
 
 
 def test_a_minute_is_inserted_replaced_and_then_emptied_for_good(make_sources, store, inbox):
@@ -90,7 +94,8 @@ def test_a_minute_is_inserted_replaced_and_then_emptied_for_good(make_sources, s
     ]
     for arriving, holders in steps:
         deliver(job, arriving)
-        assert values(store.read("minute_fact").where("minute(event_minute) = 1"), "hit_id") == holders
+        contested = store.read("minute_fact").where("minute(event_minute) = 1")
+        assert values(contested, "hit_id") == holders
 
 
 def test_an_old_version_does_not_bring_a_hidden_hit_back(store, inbox):
@@ -104,7 +109,8 @@ def test_an_old_version_does_not_bring_a_hidden_hit_back(store, inbox):
 def test_a_late_airing_joins_blocks_and_rewrites_only_their_days(store, inbox):
     stream, deliver = inbox
     job = hits.maintain_coverage_blocks(stream, store)
-    deliver(job, hit(1, 10, "23:50", "23:58"), hit(2, 11, "+00:02", "+00:05"), hit(3, 10, "++09:00", "++09:01"))
+    around_midnight = hit(1, 10, "23:50", "23:58"), hit(2, 11, "+00:02", "+00:05")
+    deliver(job, *around_midnight, hit(3, 10, "++09:00", "++09:01"))
     untouched = store.table("coverage_blocks").latest().folders["2024-01-12"]
     deliver(job, hit(4, 10, "23:59", "+00:01"), hit(5, 11, "+00:07", "+00:08"))
     assert values(store.read("coverage_blocks").drop("media_id")) == [

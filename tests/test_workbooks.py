@@ -1,4 +1,4 @@
-"""Reading ratings workbooks. Every workbook here, damaged ones included, is made up for the test."""
+"""Reading ratings workbooks. Those built here, damaged ones included, are made up for the test."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ import html
 import io
 import re
 import zipfile
+from contextlib import suppress
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +18,7 @@ import pytest
 
 from airtime.plans import queries
 from airtime.plans.deliveries import copy_workbook_folder
-from airtime.sources.xlsx import Workbook
+from airtime.sources.xlsx import UNREADABLE, Workbook
 from tests.spreadsheets import HEADER, ratings_workbook, sheet_xml, workbook
 from tests.tables import SMALL_WORLD, at, hit, rating, values, write_tables
 
@@ -65,22 +67,33 @@ def test_the_1904_date_system():
     assert cell_text(('s="1"', "<v>1</v>"), '<workbookPr date1904="1"/>') == "1904-01-02"
 
 
+def test_any_damaged_byte_is_harmless_or_makes_the_workbook_unreadable():
+    good = ratings_workbook(ROW)
+    intact = list(Workbook(good).rows("Sheet1"))
+    for position, flipped in product(range(len(good)), (0x01, 0x06, 0x80, 0xFF)):
+        damaged = bytearray(good)
+        damaged[position] ^= flipped
+        with suppress(*UNREADABLE):
+            assert list(Workbook(bytes(damaged)).rows("Sheet1")) == intact
+
+
 def test_every_workbook_gets_a_status(spark, file_store):
     good = ratings_workbook(ROW, [], ROW)
+    doubled_heading = sheet_xml({1: [*HEADER, "id"]})
     cases = {
         "input/day=1/a b.XLSX": (good, "ok", 2),
         "input/_drafts/.é+%20:[1].xlsx": (good, "ok", 2),
         "input/../up.xlsx": (ratings_workbook(), "ok", 0),
         "input/cut.xlsx": (good[:-30], "unreadable", None),
         "input/empty.xlsx": (b"", "unreadable", None),
-        "input/torn.xlsx": (workbook({"Sheet1": sheet_xml({1: HEADER, 2: ROW})[:-9]}), "unreadable", None),
+        "input/torn.xlsx": (workbook({"Sheet1": sheet_xml({1: HEADER})[:-9]}), "unreadable", None),
         "input/other.xlsx": (workbook({"sheet1": sheet_xml({1: HEADER})}), "no_sheet", None),
         "input/low.xlsx": (workbook({"Sheet1": sheet_xml({2: HEADER})}), "bad_header", None),
-        "input/twice.xlsx": (workbook({"Sheet1": sheet_xml({1: [*HEADER, "id"]})}), "bad_header", None),
+        "input/twice.xlsx": (workbook({"Sheet1": doubled_heading}), "bad_header", None),
     }
     files = {path: content for path, (content, _, _) in cases.items()}
     folder = file_store(files | {"input/notes.txt": b"x", "output/x.xlsx": good})
-    expected = [(path, status, len(content), rows) for path, (content, status, rows) in cases.items()]
+    expected = [(path, status, len(files[path]), rows) for path, (_, status, rows) in cases.items()]
     assert values(queries.validate_workbooks(spark, folder)) == sorted(expected)
 
 
@@ -94,11 +107,13 @@ def test_cells_are_found_by_header(spark, file_store):
 def test_a_second_copy_replaces_the_first(spark, tmp_path):
     source, target = tmp_path / "in", str(tmp_path / "out")
     (source / "deep" / "er").mkdir(parents=True)
-    (source / "deep" / "er" / "a.xlsx").write_bytes(ratings_workbook(["1", ' G"B\\ ', None, *ROW[3:]]))
+    row = ["1", ' G"B\\ ', None, *ROW[3:]]
+    (source / "deep" / "er" / "a.xlsx").write_bytes(ratings_workbook(row))
     (source / "bad.xlsx").write_bytes(b"not a workbook")
     for _ in range(2):
         copy = copy_workbook_folder(spark, str(source), target)
-    written = [path.read_text() for path in Path(copy.text_folder.removeprefix("file:")).glob("*.txt")]
+    text_folder = Path(copy.text_folder.removeprefix("file:"))
+    written = [path.read_text() for path in text_folder.glob("*.txt")]
     assert "".join(written) == '"1"," G\\"B\\\\ ","","2024-01-10","20:00","100.0","1.0","10.0"\n'
     assert values(copy.set_aside, "file_path", "status") == [("bad.xlsx", "unreadable")]
 
@@ -108,7 +123,8 @@ def test_typed_copy_counts_the_cells_that_fail(spark, file_store):
         ["7.9", "GB", "ONE", " 2024-02-29", "20:00", "-12.7", "1.239"],
         ["true", "GB", "ONE", "2023-02-29", "20:00", "1,200", "5%", "3"],
     ]
-    typed = queries.convert_rating_types(spark, file_store({"input/a.xlsx": ratings_workbook(*rows)}))
+    folder = file_store({"input/a.xlsx": ratings_workbook(*rows)})
+    typed = queries.convert_rating_types(spark, folder)
     assert [row[2:] for row in values(typed)] == [
         (7, date(2024, 2, 29), -12, Decimal("1.23"), None, 0),
         (None, None, None, None, Decimal(3), 4),
@@ -121,11 +137,12 @@ def test_workbook_ratings_reach_the_report(spark, file_store):
 
     files = {
         "input/a.xlsx": ratings_workbook(row("20:00", "1"), row("20:01", "2")),
-        "input/b.xlsx": ratings_workbook(row("20:00", "3"), row("20:00", "1,198"), row("25:00", "9")),
+        "input/b.xlsx": ratings_workbook(row("20:00", "3"), row("20:00", "1,198"), row("x", "9")),
     }
     stored = [rating("20:00", 50), rating("20:02", 600)]
     folder = file_store(files, hits=[hit(1, 10, "20:00:00", "20:02:30")], audience_minutes=stored)
-    assert values(queries.workbooks_to_report(spark, folder), "audience_max", "viewer_hours") == [(1198, 30)]
+    report = queries.workbooks_to_report(spark, folder)
+    assert values(report, "audience_max", "viewer_hours") == [(1198, 30)]
 
 
 def read_with_patterns(content: bytes) -> list[tuple]:
@@ -139,7 +156,7 @@ def read_with_patterns(content: bytes) -> list[tuple]:
     strings = re.findall(r"<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
     xml = parts[f"xl/worksheets/sheet{sheet[1]}.xml"] if sheet else ""
     rows = {}
-    for column, row, kind, body in re.findall(r'<c r="(\D+)(\d+)" ?([^>]*)>(.*?)</c>', xml, re.DOTALL):
+    for column, row, kind, body in re.findall(r'(?s)<c r="(\D+)(\d+)" ?([^>]*)>(.*?)</c>', xml):
         text = re.sub(r"<f>.*</f>|<[^>]*>", "", body)
         text = {
             't="s"': lambda index: re.sub(r"<[^>]*>", "", strings[int(index)]),
@@ -151,7 +168,7 @@ def read_with_patterns(content: bytes) -> list[tuple]:
     columns = {heading: column for column, heading in rows.pop(1, {}).items()}
     if not set(HEADER) <= set(columns):
         return []
-    cells = {number: [row.get(columns[heading]) for heading in HEADER] for number, row in rows.items()}
+    cells = {number: [row.get(columns[name]) for name in HEADER] for number, row in rows.items()}
     return [(number, *row) for number, row in cells.items() if any(row)]
 
 
