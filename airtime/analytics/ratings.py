@@ -44,24 +44,25 @@ def outliers(audience: DataFrame, reach: int = 5, factor: int = 5, fewest: int =
 
     A minute with fewer than ``fewest`` measured neighbours, or a median of zero, isn't judged.
     """
-    value, count, twice_median = F.col("average_audience"), F.size("around"), F.col("twice_median")
+    value, count = F.col("average_audience"), F.size("around")
 
     def around(series: WindowSpec) -> dict[str, Column]:
         earlier = F.collect_list(value).over(series.rangeBetween(-reach, -1))
         later = F.collect_list(value).over(series.rangeBetween(1, reach))
-        return {"around": F.sort_array(F.concat(earlier, later))}
+        return {"around": F.concat(earlier, later)}
 
     low, high = (F.get("around", whole(at, 2).cast("int")) for at in (count - 1, count))
+    twice_median = low + high
     is_spike, is_dropout = value * 2 > twice_median * factor, value * 2 * factor < twice_median
-    kind = F.when(is_spike, "spike").when(is_dropout, "dropout")
     return (
         along_series(audience_series(audience), RATED_SERIES, around, before=reach, after=reach)
-        .withColumn("twice_median", low + high)
-        .where((count >= fewest) & (twice_median > 0) & kind.isNotNull())
+        # As a plain column the sort would be repeated wherever the filter below mentions it.
+        .withColumn("around", F.explode(F.array(F.sort_array("around"))))
+        .where((count >= fewest) & (is_spike | is_dropout) & (twice_median > 0))
         .select(
             *RATED_SERIES,
             "event_minute",
-            kind.alias("kind"),
+            F.when(is_spike, "spike").otherwise("dropout").alias("kind"),
             value,
             (twice_median.cast("double") / 2).alias("local_median"),
             count.alias("neighbours"),

@@ -61,6 +61,11 @@ def from_ticks(number: Column | str, unit: timedelta) -> Column:
     return F.expr(_ORIGIN) + interval(unit) * _column(number)
 
 
+def seconds_between(start: Column | str, stop: Column | str) -> Column:
+    """The second boundaries crossed from ``start`` to ``stop``: from 0.9 s to 1.1 s is 1."""
+    return ticks(stop, SECOND) - ticks(start, SECOND)
+
+
 def floor_to(time: Column | str, unit: timedelta) -> Column:
     """The start of the unit in which ``time`` lies."""
     return from_ticks(ticks(time, unit), unit)
@@ -76,6 +81,11 @@ def midnight(time: Column | str) -> Column:
     return day_of(time).cast("timestamp_ntz")
 
 
+def at_time(day: Column | str, since_midnight: Column) -> Column:
+    """A time of day, given as an interval, on the day of a date or time."""
+    return midnight(day) + since_midnight
+
+
 def time_of_day(time: Column | str) -> Column:
     """The interval since midnight, fraction included."""
     return _column(time) - midnight(time)

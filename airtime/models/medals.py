@@ -43,9 +43,7 @@ def medal_probabilities(assets: DataFrame, values: DataFrame, train_until: datet
 
     count, medals = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < medals < count:
-        regression = LogisticRegression(
-            regParam=10 / count, standardization=False, maxIter=50, tol=1e-4
-        )
+        regression = LogisticRegression(regParam=0.02, tol=1e-4)
         others = regression.fit(training).transform(others)
         probability = F.round(vector_to_array("probability")[1], 6)
     else:

@@ -54,10 +54,10 @@ def build_detections(
     """Visible hits of ``assets`` with their place, content and medal, prime and live flags.
 
     Assets already name their client, so hits meet the skewed asset key only once, while they
-    are still narrow. Pass a stored asset table: Spark then broadcasts it if it is small enough,
-    and otherwise splits the partition of a hot asset.
+    are still narrow. ``assets`` should be a stored table or come from ``sizing.as_lookup``.
     """
-    hits = with_feed(sources["hits"].where("visible").join(assets, "asset_id"), sources)
+    flagged = assets.withColumn("medal_ceremony", normalize_medal(F.col("medal_ceremony")))
+    hits = with_feed(sources["hits"].where("visible").join(flagged, "asset_id"), sources)
     live = classify_live(
         F.col("utc_start"), F.col("utc_stop"), F.col("source_start"), F.col("source_stop"), rules
     )
@@ -72,7 +72,7 @@ def build_detections(
         "sport",
         "discipline",
         "event",
-        normalize_medal(F.col("medal_ceremony")).alias("medal_ceremony"),
+        "medal_ceremony",
         "source_start",
         "source_stop",
         classify_prime(F.col("local_start"), rules).alias("is_prime"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.clock import SECOND, crosses_midnight, interval, midnight
+from airtime.functions.clock import DAY, SECOND, at_time, crosses_midnight, interval, midnight
 from airtime.operators.sizing import as_lookup, fits_broadcast
 from airtime.scratch import materialize
 
@@ -51,10 +51,11 @@ def without_superseded(detections: DataFrame) -> DataFrame:
 
 
 def _cut(detections: DataFrame, start_as: str, stop_as: str) -> DataFrame:
+    """Repeat split detections as halves 1 and 2; the others pass as they are, numbered 0."""
     halves = F.when(is_split(), F.lit([1, 2])).otherwise(F.lit([0]))
-    half, cut = F.col("half"), midnight("local_stop")
+    half, end_of_day = F.col("half"), at_time("local_start", interval(DAY - SECOND))
     bounds = {
-        start_as: F.when(half == 2, cut).otherwise(F.col("local_start")),
-        stop_as: F.when(half == 1, cut - interval(SECOND)).otherwise(F.col("local_stop")),
+        start_as: F.when(half == 2, midnight("local_stop")).otherwise(F.col("local_start")),
+        stop_as: F.when(half == 1, end_of_day).otherwise(F.col("local_stop")),
     }
     return detections.withColumn("half", F.explode(halves)).withColumns(bounds).drop("half")

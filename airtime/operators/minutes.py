@@ -95,8 +95,9 @@ def rated_minutes(pieces: DataFrame, audience: DataFrame) -> DataFrame:
     a piece that spans several counts as 60 seconds.
     """
     ratings = keyed_ratings(audience).withColumn("is_rated", F.lit(True))
-    minutes = expand_minutes(pieces).join(ratings, RATING_KEY, "left")
-    seconds = seconds_in(F.when(F.col("is_rated"), F.col("minute_no") * 60))
+    either = {"if_rated": seconds_in(F.col("minute_no") * 60), "if_not": seconds_in(F.lit(None))}
+    minutes = expand_minutes(pieces).withColumns(either).join(ratings, RATING_KEY, "left")
+    seconds = F.when(F.col("is_rated"), F.col("if_rated")).otherwise(F.col("if_not"))
     return minutes.withColumn("detection_seconds", seconds).select(*FACT_COLUMNS)
 
 

@@ -14,10 +14,10 @@ def top_rows(
     """The first ``count`` rows per key, numbered from 1 in ``rank_no``. Null is a key.
 
     Spark applies a bare limit on a row number before the shuffle too, so every task sends at
-    most ``count`` rows per key, however many rows a hot key has.
+    most ``count`` rows per key, however many rows a hot key has. Sorting is fastest if the first
+    key is a number or time with many values.
     """
-    # Sorting compares the first key without touching the row, so a leading hash saves most work.
-    rank = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 

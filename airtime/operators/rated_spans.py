@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.clock import MICROSECOND, MINUTE, SECOND, floor_to, ticks
+from airtime.functions.clock import MICROSECOND, MINUTE, SECOND, floor_to, seconds_between, ticks
 from airtime.functions.names import fold
 from airtime.operators.intervals import each_step
 from airtime.operators.joins import detached
@@ -36,7 +36,7 @@ def ratings_within(detections: DataFrame, audience: DataFrame) -> DataFrame:
     A detection without any rating keeps one row, with its whole length and no minute.
     """
     rated, unrated = _rated_and_unrated(with_whole_seconds(detections), audience)
-    length = F.col("stop_second") - F.col("start_second")
+    length = seconds_between("local_start", "local_stop")
     rows = rated.unionByName(unrated.withColumn("seconds", length), allowMissingColumns=True)
     with_audience = F.when(F.col("average_audience").isNotNull(), F.col("seconds"))
     return rows.select(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtime.functions.clock import midnight
+from airtime.functions.clock import at_time
 from airtime.functions.names import fold
 from airtime.functions.parsing import parse_as, parse_date, parse_rounded, parse_time_of_day
 from airtime.operators.sizing import spread
@@ -71,7 +71,7 @@ def typed_ratings(lines: DataFrame) -> DataFrame:
     values = {
         "territory": F.col("territory"),
         "channel": F.col("channel"),
-        "event_minute": midnight("event_date") + F.col("clock"),
+        "event_minute": at_time("event_date", F.col("clock")),
         "average_audience": parse_rounded("audience_text", MEASURE),
         "tv_rating": parse_rounded("rating_text", MEASURE),
         "share": parse_rounded("share_text", MEASURE),

@@ -9,7 +9,7 @@ from airtime.clients import of_clients
 from airtime.functions.clock import MINUTE, day_of, floor_to
 from airtime.functions.names import fold, folded
 from airtime.operators.assets import ASSET_FIELDS, named_values, with_owner
-from airtime.operators.joins import join_by_key, stack
+from airtime.operators.joins import stack
 from airtime.operators.ranking import best_row
 from airtime.operators.ratings import newest_first, rating_key
 from airtime.sources.catalog import Sources
@@ -75,21 +75,24 @@ def delivery_effects(deliveries: DataFrame, audience: DataFrame) -> DataFrame:
 
     A rating is confirmed if every stored row for it has the delivered audience already.
     """
-    newest = best_row(deliveries, rating_key(), newest_first())
-    stored = [F.col("average_audience").alias("stored"), F.lit(True).alias("is_stored")]
-    delivered, known, same = F.col("average_audience"), F.col("known"), F.col("same")
-    per_rating = (
-        join_by_key(newest, audience.distinct(), rating_key(), "left", stored)
-        .groupBy(*folded("territory", "channel"), "event_minute")
+    key = ["event_minute", *folded("territory", "channel")]
+    newest = best_row(deliveries, rating_key(), newest_first()).select(*key, "average_audience")
+    stored = audience.groupBy(*key).agg(
+        F.min("average_audience").alias("lowest"),
+        F.max("average_audience").alias("highest"),
+        F.some(F.isnull("average_audience")).alias("has_null"),
+    )
+    delivered, known = F.col("average_audience"), F.isnotnull("has_null")
+    revision = F.greatest(delivered - F.col("lowest"), F.col("highest") - delivered)
+    all_equal = revision.eqNullSafe(0) & ~F.col("has_null")
+    same = F.when(delivered.isNull(), F.isnull("highest")).otherwise(all_equal)
+    return (
+        newest.join(stored, ["event_minute", "territory", "channel"], "left")
+        .groupBy("territory", "channel", day_of("event_minute").alias("day"))
         .agg(
-            (F.count("is_stored") > 0).alias("known"),
-            F.every(delivered.eqNullSafe(F.col("stored"))).alias("same"),
-            F.max(F.abs(delivered - F.col("stored"))).alias("revision"),
+            F.count_if(~known).alias("new_ratings"),
+            F.count_if(known & same).alias("confirmed"),
+            F.count_if(known & ~same).alias("revised"),
+            F.max(revision).cast("double").alias("largest_revision"),
         )
     )
-    return per_rating.groupBy("territory", "channel", day_of("event_minute").alias("day")).agg(
-        F.count_if(~known).alias("new_ratings"),
-        F.count_if(known & same).alias("confirmed"),
-        F.count_if(known & ~same).alias("revised"),
-        F.max("revision").cast("double").alias("largest_revision"),
-    )

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where the ratings of each partition prove small, hash them and spare the minutes a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load compiles several hundred stages, and a stream repeats them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs several JVM round trips for each column expression.

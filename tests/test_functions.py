@@ -65,11 +65,9 @@ def test_flooring_ignores_the_session_zone_and_the_epoch(gives):
 
 
 def test_whole_seconds_count_the_boundaries_crossed(gives):
-    def between(start, stop):
-        return clock.ticks(stop, clock.SECOND) - clock.ticks(start, clock.SECOND)
-
     skipped_hour = (datetime(2024, 3, 10, 1, 59, 30), datetime(2024, 3, 10, 2, 0, 10))
-    gives(between, "timestamp_ntz", {(at("00:00:00.9"), at("00:00:01.1")): 1, skipped_hour: 40})
+    cases = {(at("00:00:00.9"), at("00:00:01.1")): 1, skipped_hour: 40}
+    gives(clock.seconds_between, "timestamp_ntz", cases)
 
 
 def test_timestamps_are_read_strictly(gives):
