@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtime.clients import client_ids
+from airtime.functions.clock import timestamp
 from airtime.operators.assets import approved_only
 from airtime.operators.overlaps import PER_CLIENT, SHARED
 from airtime.operators.ratings import rating_lines
-from airtime.plans import deliveries
+from airtime.plans import deliveries, incremental
 from airtime.plans.load import Load, load_account, refresh_stale_reports
 from airtime.queries import QUERIES
 from airtime.session import start_session
@@ -19,6 +22,8 @@ from airtime.sources.catalog import Sources
 from airtime.sources.files import scan_files
 from airtime.sources.quoted_text import deliver_text
 from airtime.sources.store import Store
+from airtime.streaming.batches import arrivals, drain
+from airtime.streaming.load import maintain_channel_report
 
 SHOWN_ROWS = 200
 
@@ -61,9 +66,31 @@ def _merge_ratings(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert a folder of ratings text files into the store's audience table."""
     sources, store = _sources(spark, options), Store(spark, options.store)
     lines = rating_lines(scan_files(spark, options.text, "txt"))
-    delivered = deliveries.screen_ratings(lines, store)
-    merged = deliveries.merge_ratings(delivered, deliveries.audience_table(sources, store))
-    _show(merged.groupBy("action").count())
+    _show(deliveries.merge_lines(lines, sources, store).with_actions().groupBy("action").count())
+
+
+def _merge_assets(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert the assets that changed since the last such merge."""
+    assets = Store(spark, options.store).table("assets")
+    merged = incremental.merge_changed_assets(_sources(spark, options), assets, options.since)
+    _show(merged.with_actions().groupBy("action").count())
+
+
+def _merge_hits(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the hits recorded since a UTC time into the minute fact."""
+    sources, fact = _sources(spark, options), Store(spark, options.store).table("minute_fact")
+    late = sources["hits"].where(F.col("recorded_utc") >= timestamp(options.since))
+    _show(incremental.merge_late_hits(sources, fact, late).groupBy("change_type").count())
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the minute fact and channel report current as files of hits appear in a folder."""
+    sources, store = _sources(spark, options), Store(spark, options.store)
+    job = maintain_channel_report(arrivals(spark, "hits", options.inbox), sources, store)
+    if options.every:
+        job.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        drain(job)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,6 +152,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command("merge-ratings", _merge_ratings, with_sources=True).add_argument("text")
 
+    assets = command("merge-assets", _merge_assets, with_sources=True)
+    assets.add_argument("--since", type=datetime.fromisoformat, help="UTC time to start from")
+
+    hits = command("merge-hits", _merge_hits, with_sources=True)
+    hits.add_argument("--since", type=datetime.fromisoformat, required=True)
+
+    stream = command("stream", _stream, with_sources=True)
+    stream.add_argument("inbox")
+    stream.add_argument("--every", help="such as '10 minutes'; default: catch up and stop")
+
     export = command("export", _export)
     export.add_argument("--store", required=True, help="folder of published tables")
     export.add_argument("table")

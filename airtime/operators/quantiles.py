@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.operators.joins import join_by_key
+from airtime.operators.sizing import as_lookup
 
 # Bins are about 0.1% of their value wide, so all 64-bit numbers fit in under 90,000 of them.
 _BINS_PER_LOG_UNIT = 1024
@@ -46,6 +47,7 @@ def exact_quantiles(
         .withColumn("total", F.sum("count").over(group))
         .where(F.exists(F.array(*ranks), holds))
     )
+    wanted_bins = as_lookup(wanted_bins, "quantile-bins")
     in_bin = Window.partitionBy(*keys, "bin").orderBy(value)
     return (
         join_by_key(binned, wanted_bins, ["bin", *keys], "inner", ["below", "total"])

@@ -22,7 +22,6 @@ from airtime.sources.catalog import Sources
 from airtime.sources.files import TEXT_FOLDER, WORKBOOK_FOLDER, UnpackedFolder, files_below
 from airtime.sources.quoted_text import deliver_text, read_delivery, read_records
 from airtime.sources.schemas import ID, columns
-from airtime.sources.store import Store
 from airtime.sources.workbooks import decode_workbooks, workbook_rows, workbook_statuses
 
 # The display channels that the standard load reports on.
@@ -44,11 +43,6 @@ def _delivered_lines(sources: Sources) -> DataFrame:
     return rating_lines(files_below(sources["rating_files"], TEXT_FOLDER, "txt"))
 
 
-def _merge_delivered(sources: Sources, store: Store) -> DataFrame:
-    delivered = deliveries.screen_ratings(_delivered_lines(sources), store)
-    return deliveries.merge_ratings(delivered, deliveries.audience_table(sources, store))
-
-
 def _single_report(spark: SparkSession, folder: str, level: int) -> DataFrame:
     run = _new_load(spark, folder)
     return run.reports(minute_fact_of(run.sources), channels=None, levels=[level])[0]
@@ -238,15 +232,16 @@ def prepare_audience(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_audience(spark: SparkSession, folder: str) -> DataFrame:
     """The audience table after upserting the newest delivery of each rating."""
-    return _merge_delivered(Sources.in_folder(spark, folder), scratch_store(spark))
+    sources, store = Sources.in_folder(spark, folder), scratch_store(spark)
+    return deliveries.merge_lines(_delivered_lines(sources), sources, store).with_actions()
 
 
 def restate_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The published channel figures that change once the delivered ratings are merged."""
     sources, store = Sources.in_folder(spark, folder), scratch_store(spark)
     deliveries.refresh_channel_report(sources, store)
-    _merge_delivered(sources, store)
-    restated = sources.replacing(audience_minutes=store.read(deliveries.AUDIENCE))
+    merged = deliveries.merge_lines(_delivered_lines(sources), sources, store)
+    restated = sources.replacing(audience_minutes=merged.after)
     return deliveries.restate_channel_report(restated, store)
 
 

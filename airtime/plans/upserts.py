@@ -3,17 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtime.operators.joins import join_by_key
 from airtime.operators.ranking import best_row
+from airtime.operators.sizing import as_lookup
 from airtime.sources.store import TOMBSTONE, Table
 
 Key = Sequence[Column | str]
 
 
+@dataclass(frozen=True)
+class Merge:
+    """A finished upsert: the rows it could replace, the ``fresh`` rows, and the table after it."""
+
+    before: DataFrame
+    fresh: DataFrame
+    after: DataFrame
+    key: Key
+
+    def with_actions(self) -> DataFrame:
+        """The merged table, with each row's ``action``: kept, updated or inserted."""
+        replaced = join_by_key(self.before, self.fresh, self.key, "left_semi")
+        both = replaced.withColumn("action", F.lit("updated")).unionByName(
+            self.fresh.withColumn("action", F.lit("inserted"))
+        )
+        actions = as_lookup(best_row(both, self.key, [F.col("action") != "updated"]), "actions")
+        marked = join_by_key(self.after, actions, self.key, "left", ["action"])
+        return marked.fillna({"action": "kept"})
+
+
 def replace_matching(
     table: Table,
     stale: DataFrame,
@@ -37,14 +59,6 @@ def replace_matching(
     table.replace(kept.unionByName(fresh), slices, notes, based_on=version)
 
 
-def with_action(after: DataFrame, before: DataFrame, fresh: DataFrame, key: Key) -> DataFrame:
-    """Mark each row of a merged table as ``kept``, ``updated`` or ``inserted``."""
-    replaced = join_by_key(before, fresh, key, "left_semi").withColumn("action", F.lit("updated"))
-    delivered = fresh.withColumn("action", F.lit("inserted"))
-    actions = best_row(replaced.unionByName(delivered), key, [F.col("action") != "updated"])
-    return join_by_key(after, actions, key, "left", ["action"]).fillna({"action": "kept"})
-
-
 def keep_best(
     table: Table,
     arrivals: DataFrame,

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from airtime.cli import main
 from tests.spreadsheets import ratings_workbook
-from tests.tables import SMALL_WORLD, hit, write_tables
+from tests.tables import SMALL_WORLD, hit, values, write_tables
+
+EARLY = hit(1, 10, "20:00:00", "20:00:30")
 
 
 @pytest.fixture
 def folder(tmp_path) -> str:
-    return write_tables(tmp_path, SMALL_WORLD | {"hits": [hit(1, 10, "20:00:00", "20:00:30")]})
+    return write_tables(tmp_path, SMALL_WORLD | {"hits": [EARLY]})
 
 
 def test_copy_merge_load_and_export(spark, folder, store, tmp_path):
@@ -30,6 +34,24 @@ def test_copy_merge_load_and_export(spark, folder, store, tmp_path):
     )
 
 
+def test_late_hits_and_changed_assets_reach_the_reports(folder, store, tmp_path):
+    places = ["--folder", folder, "--store", store.path]
+    main(["load", *places])
+    late = hit(2, 20, "20:00:00", "20:00:45", recorded="23:00")
+    write_tables(tmp_path, SMALL_WORLD | {"hits": [EARLY, late]})
+    main(["merge-assets", *places])
+    main(["merge-hits", *places, "--since", "2024-01-10 22:00"])
+    main(["refresh-reports", *places])
+    assert values(store.read("report_sport"), "client_id", "sport") == [(2, "Judo")]
+
+
+def test_a_stream_catches_up_with_its_inbox(folder, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(tmp_path / "hits.parquet", tmp_path / "inbox")
+    main(["stream", "--folder", folder, "--store", store.path, f"{folder}/inbox"])
+    assert values(store.read("report_channel"), "client_id", "channel") == [(1, "Channel One")]
+
+
 def test_a_query_writes_its_whole_result(spark, folder):
     main(["query", "asset_exposure", folder, "--out", f"{folder}/result"])
     assert spark.read.parquet(f"{folder}/result").count() == 5
