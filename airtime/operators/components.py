@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airtime.operators.joins import detached
 from airtime.scratch import materialize
 
-_BATCHES_PER_CONTRACTION = 100
+_BATCHES_AT_A_TIME = 100
 
 
 def with_groups(nodes: DataFrame, column: str, edges: DataFrame, group: str) -> DataFrame:
@@ -34,7 +34,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for each node that is connected to a smaller one."""
     links = edges.toDF("node", "root")
     while True:
-        links = materialize(links.mapInArrow(_contract, links.schema.toNullable()), "links")
+        links = materialize(links.mapInArrow(_local_stars, links.schema.toNullable()), "links")
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))
@@ -73,9 +73,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.where(F.col("node") != F.col("root")).distinct()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn a bounded run of edges at a time into stars around their least nodes."""
-    while run := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+    while run := list(islice(batches, _BATCHES_AT_A_TIME)):
         edges = pa.Table.from_batches(run)
         both_ends = np.concatenate([column.to_numpy() for column in edges.columns])
         nodes, numbered = np.unique(both_ends, return_inverse=True)

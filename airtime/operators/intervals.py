@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.clock import MICROSECOND, from_ticks, interval, ticks
+from airtime.functions.clock import DAY, MICROSECOND, from_ticks, interval, midnight, ticks
 
 _STEPS_PER_CHUNK = 4096
 
@@ -39,3 +40,11 @@ def each_overlapped(
     last = ticks(F.col(stop) - interval(MICROSECOND), unit)
     steps = each_step(running, name, ticks(start, unit), last)
     return steps.withColumn(name, from_ticks(name, unit))
+
+
+def spanning_days(rows: DataFrame, time: str, days: Collection[date | str]) -> DataFrame:
+    """The rows from the first through the last of some days, by a filter that reaches the scan."""
+    if not days:
+        return rows.limit(0)
+    first, last = (midnight(F.lit(str(day))) for day in (min(days), max(days)))
+    return rows.where((F.col(time) >= first) & (F.col(time) < last + interval(DAY)))

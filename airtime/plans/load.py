@@ -67,7 +67,11 @@ class Load:
         self.rules = rules
         self.run_id = run_id or uuid.uuid4().hex
         self.loaded_at = loaded_at or self._first_attempt_time() or utc_now()
-        self._notes = {"run_id": self.run_id, "loaded_at": self.loaded_at.isoformat()}
+        self._notes = {
+            "run_id": self.run_id,
+            "clients": self.clients,
+            "loaded_at": self.loaded_at.isoformat(),
+        }
 
     def run(self, channels: Sequence[str] | None) -> None:
         """Publish all seven tables, reporting on the listed display channels (``None``: all).
@@ -148,6 +152,8 @@ class Load:
         notes = self._table("assets").latest().notes
         if notes.get("run_id") != self.run_id:
             return None
+        if notes["clients"] != self.clients:
+            raise ValueError(f"run {self.run_id} was started for other clients")
         return datetime.fromisoformat(notes["loaded_at"])
 
     def _stage(self, name: str, rows: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtime.functions.clock import DAY, day_of, timestamp, utc_now
+from airtime.functions.clock import day_of, utc_now
 from airtime.functions.measures import minute_totals
 from airtime.operators.detections import build_detections, with_audit_times
+from airtime.operators.intervals import spanning_days
 from airtime.operators.midnight import day_pieces
 from airtime.operators.minutes import FACT_COLUMNS, standalone_candidates, without_repeats
 from airtime.operators.overlaps import SHARED, on_boundary
@@ -73,17 +73,10 @@ def _minute_competition(sources: Sources, fact: Table) -> Callable[[DataFrame],
     def compete(hits: DataFrame) -> list[str]:
         pieces = day_pieces(hits.where("visible").dropna(subset=["local_start", "local_stop"]))
         days = fact.slices_of(pieces.select(F.col("local_start").alias("event_minute")))
-        ratings = _between(sources["audience_minutes"], days)
+        ratings = spanning_days(sources["audience_minutes"], "event_minute", days)
         batch = sources.replacing(hits=hits, audience_minutes=ratings)
         candidates = standalone_candidates(build_detections(batch, assets), without_repeats(batch))
         keep_best(fact, candidates, SHARED.slot(), SHARED.order(FACT_COLUMNS), days, on_boundary())
         return days
 
     return compete
-
-
-def _between(audience: DataFrame, days: list[str]) -> DataFrame:
-    if not days:
-        return audience.limit(0)
-    first, last = (timestamp(datetime.fromisoformat(day)) for day in (days[0], days[-1]))
-    return audience.where(F.col("event_minute").between(first, last + DAY))

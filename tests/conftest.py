@@ -16,7 +16,11 @@ from tests.messy import messy_tables
 from tests.tables import SMALL_WORLD, write_tables
 
 settings.register_profile(
-    "spark", deadline=None, max_examples=8, database=None, suppress_health_check=list(HealthCheck)
+    "spark",
+    deadline=None,
+    max_examples=8,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

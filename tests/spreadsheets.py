@@ -25,10 +25,10 @@ _STYLES = f"""<styleSheet xmlns="{_MAIN}"><numFmts>
 def sheet_xml(rows: dict[int, list]) -> str:
     """Rows by number. A cell is text, ``None`` to skip it, or ``(attributes, inner XML)``."""
 
-    def cell(reference: str, value) -> str:
+    def cell(address: str, value) -> str:
         if isinstance(value, str):
             value = ('t="inlineStr"', f'<is><t xml:space="preserve">{escape(value)}</t></is>')
-        return f'<c r="{reference}" {value[0]}>{value[1]}</c>'
+        return f'<c r="{address}" {value[0]}>{value[1]}</c>'
 
     def row(number: int, cells: list) -> str:
         lettered = zip("ABCDEFGHIJ", cells)

@@ -135,6 +135,8 @@ def test_a_restart_does_only_what_was_left(spark, make_sources, store, monkeypat
         Load(sources, store, run_id="night", loaded_at=LOADED_AT).run(None)
     assert not store.table("minute_fact").exists()
 
+    with pytest.raises(ValueError, match="other clients"):
+        Load(sources, store, clients=1, run_id="night")
     restart = Load(sources, store, run_id="night")
     restart.run(None)
     assert restart.loaded_at == LOADED_AT
