@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.clock import MINUTE, elapsed, floor_to, to_seconds
+from airtime.operators.assets import owned_assets
 from airtime.operators.components import with_groups
 from airtime.operators.intervals import each_overlapped
 from airtime.operators.joins import detached
@@ -50,9 +51,8 @@ def overlapping_pairs(airings: DataFrame, sources: Sources) -> DataFrame:
             to_seconds(F.sum(shared_time)).alias("overlap_seconds"),
         )
     )
-    owned = sources["source_assets"].join(sources["hit_params"], "params_id")
     for side in "ab":
-        owners = owned.select("asset_id", "client_id").toDF(f"asset_{side}", f"client_{side}")
+        owners = owned_assets(sources).toDF(f"asset_{side}", f"client_{side}")
         pairs = pairs.join(owners, f"asset_{side}", "left")
     return pairs.select(*PAIR, "client_a", "client_b", "overlap_count", "feeds", "overlap_seconds")
 

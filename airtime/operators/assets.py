@@ -9,6 +9,7 @@ from airtime.clients import Clients, of_clients
 from airtime.functions.names import fold
 from airtime.functions.parsing import parse_timestamp
 from airtime.operators.ranking import best_row
+from airtime.operators.sizing import broadcast_if_tiny
 from airtime.sources.catalog import Sources
 
 # The metadata fields that reports need, and the asset column that each one fills.
@@ -23,9 +24,15 @@ ASSET_FIELDS = {
 SESSION_TIMES = ("source_start", "source_stop")
 
 
+def owned_assets(sources: Sources) -> DataFrame:
+    """The ``asset_id`` and ``client_id`` of every asset that has a client."""
+    owners = broadcast_if_tiny(of_clients(sources["hit_params"], None))
+    return sources["source_assets"].join(owners, "params_id").select("asset_id", "client_id")
+
+
 def with_owner(rows: DataFrame, sources: Sources, clients: Clients = None) -> DataFrame:
     """Add the asset's parameter set, client and change time; rows without a client drop out."""
-    owners = of_clients(sources["hit_params"], clients)
+    owners = broadcast_if_tiny(of_clients(sources["hit_params"], clients))
     assets = sources["source_assets"]
     if clients is not None:
         assets = assets.join(owners, "params_id", "left_semi")
@@ -35,7 +42,7 @@ def with_owner(rows: DataFrame, sources: Sources, clients: Clients = None) -> Da
 def named_values(sources: Sources) -> DataFrame:
     """Metadata values of known fields: ``asset_id``, folded ``field_name``, ``input_value``."""
     fields = sources["metadata_fields"].select("field_id", fold("field_name").alias("field_name"))
-    return sources["metadata_values"].join(fields, "field_id").drop("field_id")
+    return sources["metadata_values"].join(broadcast_if_tiny(fields), "field_id").drop("field_id")
 
 
 def pivot_metadata(values: DataFrame) -> DataFrame:

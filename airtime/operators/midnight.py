@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.clock import DAY, SECOND, at_time, crosses_midnight, interval, midnight
-from airtime.operators.sizing import as_lookup, fits_broadcast
+from airtime.operators.sizing import as_lookup, is_small
 from airtime.scratch import materialize
 
 HIT_KEY = ["client_id", "hit_id"]
@@ -42,7 +42,7 @@ def without_superseded(detections: DataFrame) -> DataFrame:
     a shuffle of ids alone first narrows them to the rare ones with an unsplit version.
     """
     ids = as_lookup(split_hit_ids(detections), "split-hits")
-    if not fits_broadcast(ids):
+    if not is_small(ids):
         unsplit = detections.where(~is_split()).select(*HIT_KEY).distinct()
         ids = materialize(ids.join(unsplit, HIT_KEY, "left_semi"), "superseded-hits")
     split = ids.toDF(*(f"split_{name}" for name in HIT_KEY))

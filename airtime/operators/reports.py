@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airtime.functions.measures import merged_totals, minute_totals, report_measures
 from airtime.functions.names import fold
 from airtime.operators.joins import stack
+from airtime.operators.sizing import broadcast_if_tiny
 
 # The report tables, from level 0 to level 3. Each level adds one content column.
 REPORTS = ("report_channel", "report_sport", "report_discipline", "report_event")
@@ -47,7 +48,7 @@ def rolled_up(totals: DataFrame, level: int) -> DataFrame:
 def bridge_links(bridges: DataFrame, flag: str) -> DataFrame:
     """The rows of one flag's bridge: the folded ``link`` and its ``report_label``."""
     rows = bridges.where(fold("bridge") == BRIDGES[flag])
-    return rows.select(fold("flag_link").alias("link"), "report_label")
+    return broadcast_if_tiny(rows.select(fold("flag_link").alias("link"), "report_label"))
 
 
 def with_labels(rows: DataFrame, bridges: DataFrame) -> DataFrame:

@@ -9,8 +9,11 @@ from airtime.scratch import materialize
 
 MEGABYTE = 1024 * 1024
 
-# The most input from which a lookup table is broadcast without first being measured itself.
-BROADCAST_INPUT_BYTES = 16 * MEGABYTE
+# The largest files from which a lookup table is broadcast.
+SMALL_INPUT_BYTES = 16 * MEGABYTE
+
+# Tables kept by hand take a few kilobytes. One that is larger than this is left to Spark.
+TINY_TABLE_BYTES = MEGABYTE
 
 # Spark doesn't cut files into splits smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
@@ -22,20 +25,30 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows that are no larger than their input may be broadcast in this session."""
-    disabled = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not disabled and input_bytes(rows) <= BROADCAST_INPUT_BYTES
+def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
+    """Broadcast a table that doesn't grow with the data, such as the markets, if it really is tiny.
+
+    Its few keys would make a badly skewed shuffle, so this holds even without automatic broadcasts.
+    """
+    return F.broadcast(rows) if input_bytes(rows) <= TINY_TABLE_BYTES else rows
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows that are no larger than their input are few enough to broadcast."""
+    return input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
 def as_lookup(rows: DataFrame, name: str) -> DataFrame:
     """Prepare a derived table, no larger than its input, for a join with a much larger one.
 
-    Spark overestimates joined tables and would shuffle the large side in vain. If the input is
-    small, the table is broadcast. Otherwise it is saved: Spark then either broadcasts it by its
-    true size or joins it by a shuffle in which hot keys are split.
+    Spark overestimates joined tables and would shuffle the large side in vain. So unless its
+    input is small, the table is saved to learn its true size. It is broadcast if it is small
+    and the session allows that. Otherwise the join is a shuffle in which hot keys are split.
     """
-    return F.broadcast(rows) if fits_broadcast(rows) else materialize(rows, name)
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return materialize(rows, name)
+    measured = rows if is_small(rows) else materialize(rows, name)
+    return F.broadcast(measured) if is_small(measured) else measured
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from airtime.operators.minutes import (
 )
 from airtime.operators.overlaps import SHARED, on_boundary
 from airtime.operators.reports import BRIDGES, stack_levels, with_label_count
-from airtime.operators.sizing import as_lookup
+from airtime.operators.sizing import as_lookup, broadcast_if_tiny
 from airtime.plans.derived import assets_of, detections_of
 from airtime.sources.catalog import Sources
 
@@ -83,9 +83,9 @@ def _entry_stages(sources: Sources, assets: DataFrame) -> DataFrame:
     return (
         sources["hits"]
         .join(known_assets, "asset_id", "left")
-        .join(sources["hit_params"], "params_id", "left")
+        .join(broadcast_if_tiny(sources["hit_params"]), "params_id", "left")
         .join(sources["media_sources"], "media_id", "left")
-        .join(sources["markets"], "market_id", "left")
+        .join(broadcast_if_tiny(sources["markets"]), "market_id", "left")
         .select(
             "client_id",
             F.when(stage == _stage("no_minutes"), F.col("hit_id")).alias("hit_id"),

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.clients import of_clients
 from airtime.functions.clock import MINUTE, day_of, floor_to
 from airtime.functions.names import fold, folded
-from airtime.operators.assets import ASSET_FIELDS, named_values, with_owner
+from airtime.operators.assets import ASSET_FIELDS, named_values, owned_assets, with_owner
 from airtime.operators.joins import stack
 from airtime.operators.ranking import best_row
 from airtime.operators.ratings import newest_first, rating_key
@@ -50,8 +49,7 @@ def metadata_profile(sources: Sources) -> DataFrame:
     states = values.groupBy("asset_id", "field_name").agg(state.alias("state"))
     filled = with_owner(states, sources).groupBy("client_id", "field_name", "state").count()
     owned = (
-        sources["source_assets"]
-        .join(of_clients(sources["hit_params"], None), "params_id")
+        owned_assets(sources)
         .groupBy("client_id")
         .agg(F.count("*").alias("assets"))
         .withColumn("field_name", F.explode(F.lit(list(ASSET_FIELDS))))

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from airtime.operators import sizing
 from airtime.operators.assets import build_assets
 from airtime.operators.detections import extract_hits
 from airtime.operators.midnight import midnight_segments, without_superseded
@@ -135,12 +136,12 @@ def test_unmapped_channels_of_a_market_compete_for_the_same_minutes(make_sources
     assert values(minute_fact_of(make_sources(hits=hits)), "hit_id", "channel") == [(2, None)]
 
 
-@pytest.mark.parametrize("broadcast", ["-1", "10m"])
-def test_a_split_version_withdraws_its_clients_unsplit_one(make_sources, configured, broadcast):
+@pytest.mark.parametrize("small", [0, sizing.SMALL_INPUT_BYTES], ids=["narrowed", "broadcast"])
+def test_a_split_version_withdraws_its_clients_unsplit_one(make_sources, monkeypatch, small):
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", small)
     unsplit = [hit(1, 10, "10:00", "10:01"), hit(1, 20, "11:00", "11:01")]
     hits = [hit(1, 11, "23:59", "+00:01"), *unsplit]
-    with configured({"spark.sql.autoBroadcastJoinThreshold": broadcast}):
-        current = without_superseded(detections_of(make_sources(hits=hits)))
+    current = without_superseded(detections_of(make_sources(hits=hits)))
     assert values(current, "asset_id") == [(11,), (20,)]
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.operators.joins import detached
+from airtime.operators.sizing import as_lookup, broadcast_if_tiny
 from airtime.plans.derived import detections_of, minute_fact_of
 from airtime.queries import QUERIES
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
 
-# Nothing is broadcast, partitions are many, and one of a few kilobytes already counts as skewed.
+# No growing table is broadcast, partitions are many, and a few kilobytes already count as skewed.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "200",
@@ -90,3 +91,17 @@ def test_a_hot_key_joined_to_its_own_aggregate_is_split(spark, plan_of, configur
     joined = rows.join(detached(rows.groupBy("key").count()), "key")
     with configured(AS_IF_HUGE):
         assert "skew=true" in plan_of(joined, run=True)
+
+
+def test_only_tables_of_a_checked_size_are_broadcast(spark, plan_of, configured):
+    def numbers(count: int) -> DataFrame:
+        return spark.range(count).withColumn("noise", F.xxhash64("id"))
+
+    def is_broadcast(side: DataFrame) -> bool:
+        return "Broadcast" in plan_of(spark.range(10**9).join(side, "id"))
+
+    few, many = numbers(100), numbers(3_000_000)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert [is_broadcast(broadcast_if_tiny(side)) for side in (few, many)] == [True, False]
+        sides = (few, many.where("id < 100"), many)
+        assert [is_broadcast(as_lookup(side, "side")) for side in sides] == [True, True, False]
