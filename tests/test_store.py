@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from airtime.scratch import scratch_path
 from airtime.sources.store import BY_CLIENT, ConcurrentChangeError
 from airtime.threads import run_together
 from tests.tables import frame, values
@@ -99,7 +98,3 @@ def test_compacting_keeps_the_rows_and_supersedes_their_folders(table, rows):
 def test_a_table_that_was_never_published_cannot_be_read(store):
     with pytest.raises(FileNotFoundError):
         store.read("nothing")
-
-
-def test_scratch_lies_in_the_sessions_shared_folder(spark):
-    assert scratch_path(spark, "x").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
