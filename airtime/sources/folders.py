@@ -27,12 +27,14 @@ class Folder:
         return self._fs.exists(self._at(name))
 
     def names(self, subfolder: str) -> list[str]:
-        """The names of a subfolder's entries; none if it doesn't exist."""
-        if not self.has(subfolder):
-            return []
+        """The names of a subfolder's entries."""
         entries = self._fs.listStatus(self._at(subfolder))
         return [entries[index].getPath().getName() for index in range(len(entries))]
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))

@@ -12,6 +12,7 @@ import threading
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,11 @@ BY_CLIENT = "client_id"
 # Rows with this flag are hidden from readers but still outrank older rows that arrive late.
 TOMBSTONE = "_deleted"
 
+SliceFolders = dict[str, dict[str, int]]
+
 _UNSLICED = "'all'"
 _NULL_SLICE = "none"
+_LARGE_FOLDER_BYTES = 1024 * 1024
 _commit_lock = threading.Lock()
 
 
@@ -40,15 +44,16 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the ``folders`` of each slice, and the slices last ``appended`` to.
+    """One state of a table. Number 0 is a table that doesn't exist yet.
 
-    Number 0 is a table that doesn't exist yet.
+    ``folders`` has the data folders of each slice with their sizes in bytes, and ``appended``
+    the slices into which the last append fell.
     """
 
     number: int = 0
     schema: dict | None = None
     slice_by: str | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: SliceFolders = field(default_factory=dict)
     appended: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
@@ -154,28 +159,37 @@ class Table:
             raise FileNotFoundError(f"nothing is published at {self.folder.path}")
         schema = StructType.fromJson(version.schema)
         wanted = version.folders if slices is None else map(str, slices)
-        paths = [self.folder / name for one in wanted for name in version.folders.get(one, [])]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        sizes = {
+            self.folder / name: size
+            for one in wanted
+            for name, size in version.folders.get(one, {}).items()
+        }
+        # Spark fills its tasks with the largest files first, which can put all of a big client
+        # into one. Such a slice gets a scan, and so a set of tasks, of its own.
+        limit = max(sum(sizes.values()) / 4, _LARGE_FOLDER_BYTES)
+        large = [path for path, size in sizes.items() if size > limit]
+        others = [path for path in sizes if path not in large]
+        reader = self.spark.read.schema(schema)
+        scans = [reader.parquet(*paths) for paths in (large, others) if paths]
+        return reduce(lambda a, b: a.union(b), scans) if scans else no_rows(self.spark, schema)
 
     def _slice(self) -> Column:
         return F.expr(f"coalesce(CAST({self.slice_by} AS STRING), '{_NULL_SLICE}')")
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> SliceFolders:
         target = f"data/{uuid.uuid4().hex}"
         sliced = rows.withColumn("slice", self._slice())
         if self.slice_by not in (BY_CLIENT, _UNSLICED):
             # Clients are few, but a file per task and day would be a flood of small files.
             sliced = sliced.hint("rebalance", "slice")
         sliced.write.partitionBy("slice").parquet(self.folder / target)
-        names = [name for name in self.folder.names(target) if name.startswith("slice=")]
-        return {name.removeprefix("slice="): f"{target}/{name}" for name in names}
+        folders = [f"{target}/{name}" for name in self.folder.names(target) if "=" in name]
+        return {name.partition("=")[2]: {name: self.folder.size(name)} for name in folders}
 
     def _commit(
         self,
         schema: StructType,
-        written: dict[str, str],
+        written: SliceFolders,
         cleared: set[str] | None,
         notes: Mapping | None,
         based_on: Version | None,
@@ -186,8 +200,8 @@ class Table:
                 if based_on and based_on.number != base.number:
                     raise ConcurrentChangeError(f"{self.folder.path} changed during this job")
                 folders = {} if cleared is None else self._kept_folders(base, schema, cleared)
-                for name, folder in written.items():
-                    folders[name] = [*folders.get(name, []), folder]
+                for name, added in written.items():
+                    folders[name] = folders.get(name, {}) | added
                 new = Version(
                     number=base.number + 1,
                     schema=schema.jsonValue(),

@@ -95,6 +95,15 @@ def test_compacting_keeps_the_rows_and_supersedes_their_folders(table, rows):
     assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["slice=1"] * 2
 
 
+def test_a_client_with_most_rows_is_read_by_several_tasks(spark, store):
+    client = F.when(F.col("id") % 2 == 0, 99).otherwise(F.col("id") % 15).alias("client_id")
+    table = store.table("numbers", BY_CLIENT)
+    table.replace(spark.range(0, 400_000, numPartitions=8).select(client, F.xxhash64("id")))
+    per_task = table.read().groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.sum("count")).first()[0] == 400_000
+    assert per_task.agg(F.max("count")).first()[0] < 200_000
+
+
 def test_a_table_that_was_never_published_cannot_be_read(store):
     with pytest.raises(FileNotFoundError):
         store.read("nothing")
