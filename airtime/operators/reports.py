@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airtime.functions.measures import merged_totals, minute_totals, report_measures
 from airtime.functions.names import fold
 from airtime.operators.joins import stack
-from airtime.operators.sizing import broadcast_if_tiny
+from airtime.operators.sizing import broadcast_if_tiny, gather
 
 # The report tables, from level 0 to level 3. Each level adds one content column.
 REPORTS = ("report_channel", "report_sport", "report_discipline", "report_event")
@@ -83,7 +83,7 @@ def report_from_totals(totals: DataFrame, bridges: DataFrame, level: int) -> Dat
     # Taking the least of strings makes Spark sort; a leading hash keeps its comparisons short.
     hashed = totals.withColumns(keys).withColumn("subject_hash", F.xxhash64("client_id", *keys))
     return (
-        with_labels(hashed.repartition("subject_hash"), bridges)
+        with_labels(gather(hashed, "subject_hash"), bridges)
         .groupBy("subject_hash", *map(fold, BRIDGES), "client_id", *keys)
         .agg(*(F.min(name).alias(name) for name in (*names, *BRIDGES)), *merged_totals())
         .select(*flag_groups(level), *report_measures())

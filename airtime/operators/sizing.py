@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,11 +54,24 @@ def as_lookup(rows: DataFrame, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that are about to expand out to all cores, if their files are too small for that.
+    """Deal rows that are about to expand out to more tasks, if their files give too few.
 
     Anything larger, and any stream, is left without a shuffle.
     """
+    tasks = _tasks_for_small_input(rows)
+    return rows.repartition(tasks) if tasks else rows
+
+
+def gather(rows: DataFrame, key: str) -> DataFrame:
+    """Partition rows that are about to expand by a key, into several tasks even if few."""
+    tasks = _tasks_for_small_input(rows)
+    return rows.repartition(tasks, key) if tasks else rows.repartition(key)
+
+
+def _tasks_for_small_input(rows: DataFrame) -> int | None:
+    """A task per megabyte, for input that is worth several and that Spark would give too few."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or input_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores)
+    size = 0 if rows.isStreaming else input_bytes(rows)
+    if MEGABYTE < size < cores * SMALLEST_SPLIT_BYTES:
+        return min(cores, math.ceil(size / MEGABYTE))
+    return None

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.operators.joins import detached
-from airtime.operators.sizing import as_lookup, broadcast_if_tiny
+from airtime.operators.sizing import as_lookup, broadcast_if_tiny, spread
 from airtime.plans.derived import detections_of, minute_fact_of
 from airtime.queries import QUERIES
 from airtime.scratch import materialize
@@ -105,3 +105,8 @@ def test_only_tables_of_a_checked_size_are_broadcast(spark, plan_of, configured)
         assert [is_broadcast(broadcast_if_tiny(side)) for side in (few, many)] == [True, False]
         sides = (few, many.where("id < 100"), many)
         assert [is_broadcast(as_lookup(side, "side")) for side in sides] == [True, True, False]
+
+
+def test_only_small_input_is_shuffled_to_keep_cores_busy(spark, plan_of):
+    plans = [plan_of(spread(spark.range(count))) for count in (100, 300_000, 10**12)]
+    assert ["Exchange" in plan for plan in plans] == [False, True, False]
