@@ -5,5 +5,6 @@ could never let go of a row. These jobs keep their state in published tables ins
 that a batch reads and rewrites only the slices that it touches.
 
 Each job returns a ``DataStreamWriter`` whose checkpoint lies in the store; add a trigger and
-start it. After a stop Spark repeats the last batch, and every job is unchanged by that.
+start it. After a stop Spark repeats the last batch, and every job is unchanged by that. The
+static tables are opened when a job is set up; restart it to pick up new assets, maps or ratings.
 """

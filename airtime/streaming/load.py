@@ -24,10 +24,7 @@ from airtime.streaming.batches import append_once, for_each_batch
 
 
 def append_detections(hits: DataFrame, sources: Sources, store: Store) -> DataStreamWriter:
-    """Enrich and label arriving hits and append them to ``detections``.
-
-    Assets are read when the job is set up; restart it to pick up new ones.
-    """
+    """Enrich and label arriving hits and append them to ``detections``."""
     table = store.table("detections", BY_CLIENT)
     detections = build_detections(sources.replacing(hits=hits), saved_assets_of(sources))
 
