@@ -1,0 +1,47 @@
+"""Files that tasks write and read directly, on any shared file system that Arrow can reach."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from airtime.sources.folders import Folder
+
+
+def new_folder(spark: SparkSession, path: str) -> Folder:
+    """Create an output folder. One that already holds something is refused, never cleared."""
+    folder = Folder(spark, path)
+    folder.create("")
+    if folder.names(""):
+        raise FileExistsError(f"{folder.path} isn't empty")
+    return folder
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
+    system, name = _locate(path)
+    return system.open_input_file(name)
+
+
+@contextmanager
+def whole_file(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears only once it is complete.
+
+    A lost task leaves at most a hidden draft, and a repeated one puts the same bytes in place.
+    """
+    system, name = _locate(path)
+    draft = f"{name.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    system.move(draft, name)
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    if path.startswith("file:") or "://" not in path:
+        return fs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
