@@ -20,6 +20,8 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
 }
 
+_MOST_RANGES = 100_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The corpus table stored as ``<folder>/<name>.parquet``."""
@@ -78,12 +80,9 @@ def range_starts(docs: DataFrame, range_bytes: int = 8 * MEGABYTE) -> list[int]:
     size = input_bytes(docs)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     wanted = max(math.ceil(size / range_bytes), min(cores, math.ceil(size / MEGABYTE)), 1)
-    count = min(wanted, 100_000)
-    shares = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda number: number / count)
-    least, found = docs.agg(
-        F.min("doc_id"), F.percentile_approx("doc_id", shares, max(10_000, 10 * count))
-    ).first()
-    return [] if least is None else sorted({least, *found})
+    ids = docs.select("doc_id").repartitionByRange(min(wanted, _MOST_RANGES), "doc_id")
+    least = ids.groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("doc_id"))
+    return sorted(row.doc_id for row in least.collect())
 
 
 def range_number(doc_id: Column, starts: Sequence[int]) -> Column:

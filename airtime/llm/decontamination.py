@@ -112,7 +112,8 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
         .groupBy(F.col("doc_id").alias("leak_id"), "text_hash")
         .agg(F.count_distinct(F.struct("item_id")).alias("n_items"), closest.alias("best"))
     )
-    same = [F.col("row.doc_id").eqNullSafe(F.col("leak_id")), F.xxhash64("row.text") == F.col("text_hash")]
+    same = F.col("row.doc_id").eqNullSafe(F.col("leak_id"))
+    same &= F.xxhash64("row.text") == F.col("text_hash")
     return docs.select(F.struct("*").alias("row")).join(as_lookup(leaks, "leaks"), same, "left")
 
 

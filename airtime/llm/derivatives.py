@@ -150,7 +150,7 @@ def _read_payload(payload: bytes, fields: _Fields) -> Page | None:
         text = payload.decode(charset[1] if charset else "utf-8", errors="replace")
     except (LookupError, UnicodeError):
         text = payload.decode(errors="replace")
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\N{BYTE ORDER MARK}")
     return parse_page(text) if "html" in kind else Page(None, text, [])
 
 

@@ -137,7 +137,8 @@ def _pivot_links(
     # A pivot's set is sent once to each of its salts, and a salt gets about a hundred documents.
     salts = F.ceil(F.col("centrality") / (100 * minhash.bands))
     salted = likely.withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))
-    pivot_sets = salted.select("pivot", "salt").distinct().join(sets.toDF("pivot", "other"), "pivot")
+    used_salts = salted.select("pivot", "salt").distinct()
+    pivot_sets = used_salts.join(sets.toDF("pivot", "other"), "pivot")
     sizes = (F.array_intersect("shingles", "other"), "shingles", "other")
     return (
         salted.join(sets, "doc_id")

@@ -102,25 +102,24 @@ def pack_pieces(
     limits = capacity.vector()
     rows = pieces.drop("sequence_id", "offset")
     saved = materialize(rows.select("doc_id", "piece", "length", F.struct("*").alias("row")), "cut")
-    groups = max(1, math.ceil(saved.count() / group_pieces))
+    total, named = saved.agg(F.count("*"), F.count_distinct("doc_id", "piece")).first()
+    groups = max(1, math.ceil(total / group_pieces))
+    # If id and number don't tell all pieces apart, where they were saved does.
+    place = [] if named == total else ["_metadata.file_name", "_metadata.row_index"]
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        group = group.sort_by([*order, ("content", "ascending")])
+        group = group.sort_by(order)
         lengths = group["length"].fill_null(0).to_numpy()
         sequences, offsets = _best_fit(lengths, limits, np.array(weights), rule)
         numbers = sequences * groups + key[0].as_py()
         return pa.table({"row": group["row"], "sequence_id": numbers, "offset": offsets})
 
-    packed = saved.select("row", *(F.lit(0).cast("long").alias(n) for n in ("sequence_id", "offset")))
-    dealt = saved.withColumn("content", F.xxhash64(F.to_json("row")))
-    # Pieces without an id are told apart by where they were saved, so they spread as well.
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    identity = F.xxhash64(F.coalesce("doc_id", place), "piece", "content")
+    schema = saved.select("row").schema.add("sequence_id", "long").add("offset", "long")
     return (
-        dealt.withColumn("group", F.pmod(identity, groups))
+        saved.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", *place), groups))
         .groupBy("group")
-        .applyInArrow(pack, packed.schema.toNullable())
+        .applyInArrow(pack, schema)
         .select("row.*", "sequence_id", "offset")
     )
 
@@ -128,12 +127,13 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids`` in order, and the ``doc_ids`` and ``lengths`` within."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

@@ -151,8 +151,8 @@ class TokenStore:
         starts = places["offset"].to_numpy() * size
         stops = starts + places["n_tokens"].to_numpy() * size
         breaks = [0, *(np.flatnonzero(starts[1:] != stops[:-1]) + 1), len(starts)]
-        stretches = (shard.read_at(stops[b - 1] - starts[a], starts[a]) for a, b in pairwise(breaks))
-        return np.frombuffer(b"".join(stretches), self.id_type)
+        parts = (shard.read_at(stops[b - 1] - starts[a], starts[a]) for a, b in pairwise(breaks))
+        return np.frombuffer(b"".join(parts), self.id_type)
 
 
 def _shard_path(path: str, shard: int) -> str:

@@ -27,6 +27,7 @@ _URL = "://([^/?#]*)([^?#]*)"
 _VARIABLE = "[0-9a-fA-F][0-9a-fA-F-]{15,}|[0-9]+"
 
 _COUNTS = ("urls", "labelled", "bad")
+_RULE = "struct<name: string, verdict: string>"
 
 
 class UrlRule(NamedTuple):
@@ -69,11 +70,11 @@ def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column
     fits = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(_RULE),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
-    return F.coalesce(*fits, F.lit(None).cast("struct<name: string, verdict: string>"))
+    return F.coalesce(*fits, F.lit(None).cast(_RULE))
 
 
 def judge_urls(
@@ -140,10 +141,7 @@ def _descend(walked: DataFrame, settings: TreeSettings) -> DataFrame:
     """Move each shape that has a next ``segment`` one level down its host's tree."""
     parent = ["host", "template"]
     branches = _totals(walked.dropna(subset="segment"), *parent, "bad_share", "segment")
-    families = _totals(branches, *parent).select(
-        *parent, F.col("labelled").alias("all_labelled"), F.col("bad").alias("all_bad"),
-        F.col("urls").alias("all_urls"),
-    )
+    families = _totals(branches, *parent).toDF(*parent, *(f"all_{name}" for name in _COUNTS))
     # A branch's bad pages against a draw without replacement from those of all its siblings.
     share = F.try_divide("all_bad", "all_labelled")
     drawn = F.try_divide("labelled", "all_labelled")
@@ -152,9 +150,8 @@ def _descend(walked: DataFrame, settings: TreeSettings) -> DataFrame:
     stands_apart = (F.col("urls") == F.col("all_urls")) | (z >= settings.least_z)
     literal = (F.col("urls") >= settings.least_urls) & stands_apart
     child = F.concat_ws("/", "template", F.when(literal, F.col("segment")).otherwise("*"))
-    named = materialize(
-        branches.join(as_lookup(families, "families"), parent).withColumn("child", child), "branches"
-    )
+    compared = branches.join(as_lookup(families, "families"), parent)
+    named = materialize(compared.withColumn("child", child), "branches")
     children = _totals(named, "host", "child", "bad_share").select(
         "host", "child", _smoothed(F.col("bad_share"), settings).alias("child_share")
     )

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from airtime.llm.task_files import new_folder, open_file, whole_file
 from airtime.operators.sizing import MEGABYTE
@@ -23,8 +24,16 @@ from airtime.operators.sizing import MEGABYTE
 ARCHIVE_BYTES = 32 * MEGABYTE
 
 _BATCH_BYTES = 4 * MEGABYTE
-_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
-_READ = {"path": "string", "position": "int64", "header": "string", "block": "binary", "error": "string"}
+_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)[ \t]*\r?$")
+_RECORDS = pa.schema(
+    {
+        "path": pa.string(),
+        "position": pa.int64(),
+        "header": pa.string(),
+        "block": pa.binary(),
+        "error": pa.string(),
+    }
+)
 
 
 def header_field(header: Column, name: str) -> Column:
@@ -53,7 +62,8 @@ def write_warc(records: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES
             name = f"{TaskContext.get().partitionId():05d}-{number:05d}-{zlib.crc32(content):08x}"
             with whole_file(file := f"{folder}/{name}.warc.gz") as stream:
                 stream.write(content)
-            yield pa.record_batch({"path": [file], "records": [len(group)], "bytes": [len(content)]})
+            written = {"path": file, "records": len(group), "bytes": len(content)}
+            yield pa.RecordBatch.from_pylist([written])
 
     schema, listing = "path string, records long, bytes long", f"{folder}/files.parquet"
     headed = records.select("header", "block").dropna(subset="header")
@@ -73,13 +83,12 @@ def read_warc(files: DataFrame) -> DataFrame:
         paths = (path for batch in batches for path in batch["path"].tolist())
         rows = (row for path in paths for row in _file_rows(path))
         for group in _groups(rows, lambda row: len(row[2] or "") + len(row[3] or ""), _BATCH_BYTES):
-            yield pa.record_batch(list(zip(*group)), schema=pa.schema(_READ))
+            yield pa.record_batch(list(zip(*group)), schema=_RECORDS)
 
     paths = files.select("path").dropna()
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return paths.repartition(max(1, min(paths.count(), tasks))).mapInArrow(
-        read, "path string, position long, header string, block binary, error string"
-    )
+    dealt = paths.repartition(max(1, min(paths.count(), tasks)))
+    return dealt.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def _groups(items: Iterator, size_of: Callable, most: int) -> Iterator[list]:
