@@ -1,9 +1,10 @@
 """Judging URLs by hand-written rules and by a tree of path templates learned for each host.
 
 The tree grows one path level at a time. Numbers and ids in a segment become ``*``, and so does a
-segment that few URLs have. Sibling branches whose share of bad pages doesn't differ significantly
-from their parent's are merged into the ``*`` branch, which pools their subtrees. A template's share
-is smoothed towards its parent's, so one with few labels is judged much like its surroundings.
+segment that few URLs have. Branches whose share of bad pages doesn't differ significantly from
+their largest sibling's are merged with it into ``*``, and the others with those of a like share.
+Merging pools their subtrees. A template's share is smoothed towards its parent's, so one with few
+labels is judged much like its surroundings.
 
 URLs are reduced to counts per host and path shape first, so a huge host is no hot key.
 """
@@ -27,6 +28,7 @@ _URL = "://([^/?#]*)([^?#]*)"
 _VARIABLE = "[0-9a-fA-F][0-9a-fA-F-]{15,}|[0-9]+"
 
 _COUNTS = ("urls", "labelled", "bad")
+_ORDINARY = -1
 _RULE = "struct<name: string, verdict: string>"
 
 
@@ -42,9 +44,9 @@ class UrlRule(NamedTuple):
 class TreeSettings:
     """How templates are formed and judged.
 
-    A literal branch needs ``least_urls`` and a share ``least_z`` standard errors off its parent's.
-    The parent's share counts as ``prior_labels`` labels. What lies below ``depth`` levels is one
-    last segment. A template is blocked from a smoothed share of ``least_bad_share``.
+    To stand apart, a branch needs ``least_urls`` and a share ``least_z`` standard errors off its
+    largest sibling's. A parent's share counts as ``prior_labels`` labels. What lies below ``depth``
+    levels is one last segment. A template is blocked from a smoothed share of ``least_bad_share``.
     """
 
     least_urls: int = 5
@@ -137,21 +139,34 @@ def _smoothed(prior: Column, settings: TreeSettings) -> Column:
     return ((F.col("bad") + weight * prior) / (F.col("labelled") + weight)).alias("bad_share")
 
 
+def _kind_of_branch(settings: TreeSettings) -> Column:
+    """Siblings of one kind merge. One that stands apart has its share of bad pages in fifths."""
+    own, other = F.col("labelled"), F.col("largest.labelled")
+    share = F.try_divide("bad", own)
+    pooled = F.try_divide(F.col("bad") + F.col("largest.bad"), own + other)
+    error = F.sqrt(F.try_divide(pooled * (1 - pooled) * (own + other), own.cast("double") * other))
+    z = F.try_divide(F.abs(share - F.try_divide("largest.bad", other)), error)
+    differs = (F.col("siblings") == 1) | (z >= settings.least_z)
+    stands_apart = differs & (F.col("urls") >= settings.least_urls) & (F.col("segment") != "*")
+    return F.when(stands_apart, F.round(5 * F.zeroifnull(share))).otherwise(_ORDINARY)
+
+
 def _descend(walked: DataFrame, settings: TreeSettings) -> DataFrame:
     """Move each shape that has a next ``segment`` one level down its host's tree."""
     parent = ["host", "template"]
     branches = _totals(walked.dropna(subset="segment"), *parent, "bad_share", "segment")
-    families = _totals(branches, *parent).toDF(*parent, *(f"all_{name}" for name in _COUNTS))
-    # A branch's bad pages against a draw without replacement from those of all its siblings.
-    share = F.try_divide("all_bad", "all_labelled")
-    drawn = F.try_divide("labelled", "all_labelled")
-    error = F.sqrt(F.col("labelled") * share * (1 - share) * (1 - drawn))
-    z = F.try_divide(F.abs(F.col("bad") - F.col("labelled") * share), error)
-    stands_apart = (F.col("urls") == F.col("all_urls")) | (z >= settings.least_z)
-    literal = (F.col("urls") >= settings.least_urls) & stands_apart
-    child = F.concat_ws("/", "template", F.when(literal, F.col("segment")).otherwise("*"))
+    largest = F.max(F.struct("labelled", "urls", "segment", "bad")).alias("largest")
+    families = branches.groupBy(*parent).agg(largest, F.count("*").alias("siblings"))
     compared = branches.join(as_lookup(families, "families"), parent)
-    named = materialize(compared.withColumn("child", child), "branches")
+    classed = materialize(compared.withColumn("kind", _kind_of_branch(settings)), "branches")
+    first, last = F.min("segment"), F.max("segment")
+    name = (
+        F.when(F.col("kind") == _ORDINARY, "*")
+        .when(first == last, first)
+        .otherwise(F.format_string("{%s..%s}", first, last))
+    )
+    merged = classed.groupBy(*parent, "kind").agg(F.concat_ws("/", "template", name).alias("child"))
+    named = classed.join(as_lookup(merged, "merged"), [*parent, "kind"])
     children = _totals(named, "host", "child", "bad_share").select(
         "host", "child", _smoothed(F.col("bad_share"), settings).alias("child_share")
     )
