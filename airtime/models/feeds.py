@@ -19,11 +19,6 @@ def feed_segments(detections: DataFrame, clusters: int = 4) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("sport", "count"))).alias("counts"),
     )
     feeds = materialize(feeds, "feed-sports")
-    shown = feeds.select(F.explode(F.map_keys("counts"))).distinct()
-    sports = sorted(sport for (sport,) in shown.collect())
-    profile = F.transform(
-        F.lit(sports).cast("array<string>"),
-        lambda sport: F.zeroifnull(F.try_element_at("counts", sport)) / F.col("detections"),
-    )
+    profile = F.transform_values("counts", lambda _, count: count / F.col("detections"))
     clustered = with_clusters(feeds.withColumn("profile", profile), "profile", clusters)
     return clustered.drop("counts", "profile")

@@ -1,111 +1,163 @@
-"""k-means with the same outcome however the rows are ordered or partitioned.
+"""k-means on sparse points, with the same outcome however the rows are ordered or partitioned.
 
 MLlib's starting points depend on the partitioning, it tries only one start, and it may leave a
-cluster empty. Here many k-means++ starts are tried on a sample of bounded size, chosen by hash,
-and the best of them is refined by Lloyd passes over all rows.
+cluster empty. Here many k-means++ starts are drawn from all points by hash, and each Lloyd pass
+over the points advances all of them at once. Sums are kept as integers, so their order doesn't
+matter. Only centres ever leave the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from itertools import count
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STARTING_SAMPLE = 2000
-STARTS = 50
-MOST_PASSES = 50
-
-# Refining stops when no coordinate of any centre moves further than this.
-SETTLED = 1e-4
-
+from airtime.scratch import materialize
 
-def with_clusters(
-    rows: DataFrame, point: str, clusters: int, sample: int = STARTING_SAMPLE
-) -> DataFrame:
-    """Add ``cluster_no`` and the ``distance`` from the array ``point`` to its cluster's mean.
+STARTS = 24
 
-    No cluster is empty, and there are fewer than ``clusters`` only for lack of distinct points.
-    ``rows`` is read once per pass, so it should be stored.
-    """
-    points, weights = _weighted_sample(rows, point, sample)
-    if len(points) == 0:
-        return rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-    centres = _best_start(points, weights, min(clusters, len(points)))
-    means = _cluster_means(rows, point, centres)
-    for _ in range(MOST_PASSES):
-        if np.abs(means - centres).max() <= SETTLED:
-            break
-        following = _cluster_means(rows, point, means)
-        if len(following) < len(means):
-            break
-        centres, means = means, following
-    distance = F.sqrt(F.get(_squared_distances(point, means), "cluster_no"))
-    return rows.withColumn("cluster_no", _nearest(point, centres)).withColumn("distance", distance)
-
-
-def _weighted_sample(rows: DataFrame, point: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points and the rows that each stands for, by priority sampling.
-
-    A point that many rows share is all but certain to be among them.
-    """
-    uniform = (F.pmod(F.xxhash64(point), 2**52) + 1) / 2**52
-    ranked = rows.groupBy(point).count().withColumn("priority", F.col("count") / uniform)
-    chosen = ranked.orderBy(F.desc("priority"), point).take(size)
-    threshold = chosen[-1]["priority"] if len(chosen) == size else 0.0
-    weights = [max(row["count"], threshold) for row in chosen]
-    return np.array([row[point] for row in chosen]), np.array(weights, dtype=float)
+# A start has converged when a pass lowers its sum of squares by less than this share.
+SETTLED = 1e-6
 
+# Coordinates are summed as a whole part and a remainder, each in steps of one over this.
+_STEPS = 2**26
+_POINTS_AT_A_TIME = 500
 
-def _squared_distances(point: str, centres: np.ndarray) -> Column:
-    def to_centre(centre: Column) -> Column:
-        squares = F.zip_with(point, centre, lambda own, other: (own - other) * (own - other))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+# A centre's coordinates that aren't zero, by axis.
+Centre = dict[str, float]
 
-    return F.transform(F.from_json(F.lit(str(centres.tolist())), "array<array<double>>"), to_centre)
 
+def with_clusters(rows: DataFrame, point: str, clusters: int, starts: int = STARTS) -> DataFrame:
+    """Add ``cluster_no`` and the ``distance`` from ``point`` to its cluster's mean.
 
-def _nearest(point: str, centres: np.ndarray) -> Column:
-    ranked = F.transform(
-        _squared_distances(point, centres),
-        lambda distance, number: F.struct(distance.alias("distance"), number.alias("number")),
-    )
-    return F.array_min(ranked)["number"]
-
-
-def _cluster_means(rows: DataFrame, point: str, centres: np.ndarray) -> np.ndarray:
-    """The mean of each non-empty cluster. Decimal sums don't depend on the order of rows."""
-    totals = (
-        rows.withColumn("cluster_no", _nearest(point, centres))
-        .select("cluster_no", F.posexplode(point).alias("axis", "value"))
-        .groupBy("cluster_no", "axis")
-        .agg(F.sum(F.col("value").cast("decimal(28,18)")).cast("double") / F.count("*"))
+    A point maps one or more axis names to fractions. No cluster is empty, and there are fewer
+    than ``clusters`` only for lack of distinct points. ``rows`` is read twice.
+    """
+    entries = F.sort_array(F.map_entries(point))
+    points = materialize(rows.groupBy(entries.alias("point")).count(), "points")
+    squares = F.aggregate("point.value", F.lit(0.0), lambda total, value: total + value * value)
+    exact_total = F.sum((squares * F.col("count")).cast("decimal(38,18)")).cast("double")
+    distinct, total = points.agg(F.count("*"), exact_total).first()
+    if not distinct:
+        return rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
+    centres, means = _best_split(points, total, min(clusters, distinct), starts)
+    both = _Centres([centres, means])
+
+    @F.arrow_udf("cluster_no int, distance double")
+    def nearest_cluster(column: pa.Array) -> pa.Array:
+        squared = both.squared_distances(column)
+        numbers = squared[:, 0].argmin(axis=1).astype(np.int32)
+        distances = np.sqrt(squared[np.arange(len(numbers)), 1, numbers])
+        return pa.StructArray.from_arrays([numbers, distances], ["cluster_no", "distance"])
+
+    placed = rows.withColumn("nearest", nearest_cluster(entries))
+    return placed.select(*rows.columns, "nearest.*")
+
+
+class _Centres:
+    """The centres of several starts as one matrix. A start may have fewer than the others."""
+
+    def __init__(self, starts: Sequence[Sequence[Centre]]):
+        axes = sorted({axis for centres in starts for centre in centres for axis in centre})
+        places = {axis: at for at, axis in enumerate(axes)}
+        self._axes = pa.array(axes, pa.string())
+        self._matrix = np.zeros((len(axes) + 1, len(starts), max(1, *map(len, starts))))
+        self._squares = np.full(self._matrix.shape[1:], np.inf)
+        for start, centres in enumerate(starts):
+            for number, centre in enumerate(centres):
+                self._matrix[[places[axis] for axis in centre], start, number] = [*centre.values()]
+                self._squares[start, number] = np.square(self._matrix[:, start, number]).sum()
+
+    def squared_distances(self, points: pa.Array) -> np.ndarray:
+        """By point, start and centre. The work follows the axes that a point really has."""
+        found = [np.empty((0, *self._squares.shape))]
+        for first in range(0, len(points), _POINTS_AT_A_TIME):
+            some = points.slice(first, _POINTS_AT_A_TIME)
+            axes, values = some.flatten().flatten()
+            starts = some.offsets.to_numpy()[:-1] - some.offsets[0].as_py()
+            on_own = self._matrix[pc.index_in(axes, self._axes).fill_null(-1).to_numpy()]
+            apart = np.add.reduceat(np.square(on_own - values.to_numpy()[:, None, None]), starts)
+            elsewhere = self._squares - np.add.reduceat(np.square(on_own), starts)
+            found.append(apart + np.where(elsewhere > 1e-15, elsewhere, 0))
+        return np.concatenate(found)
+
+
+def _best_split(
+    points: DataFrame, total: float, clusters: int, starts: int
+) -> tuple[list[Centre], list[Centre]]:
+    """The centres that split the points best, and the means of the clusters that they make."""
+    running, best, draws = [([], np.inf)] * starts, (np.inf, [], []), count()
+    while running:
+        centres = [own for own, _ in running]
+        while any(len(own) < clusters for own in centres):
+            drawn = _draw_points(points, centres, next(draws))
+            centres = [[*own, new][:clusters] for own, new in zip(centres, drawn)]
+        earlier, running = [cost for _, cost in running], []
+        for own, before, found in zip(centres, earlier, _clusters_of(points, centres)):
+            means = [mean for _, mean in found]
+            cost = total - sum(size * value**2 for size, mean in found for value in mean.values())
+            if len(means) == clusters and cost < best[0]:
+                best = cost, own, means
+            is_new = all(abs(cost - other) > 1e-12 * total for _, other in running)
+            if before - cost > SETTLED * abs(cost) and is_new:
+                running.append((means, cost))
+    return best[1:]
+
+
+def _draw_points(points: DataFrame, centres: Sequence[Sequence[Centre]], draw: int) -> list[Centre]:
+    """For each start one point, with odds by its rows and squared distance from the centres."""
+    known = _Centres(centres)
+
+    @F.arrow_udf("array<double>")
+    def gaps(column: pa.Array) -> pa.Array:
+        least = np.nan_to_num(known.squared_distances(column).min(axis=2), posinf=1.0)
+        return pa.array(list(least), pa.list_(pa.float64()))
+
+    uniform = (F.pmod(F.xxhash64("point", "start", F.lit(draw)), 2**52) + 0.5) / 2**52
+    priority = F.col("count") * F.col("gap") / -F.log(uniform)
+    drawn = (
+        points.select("*", F.posexplode(gaps("point")).alias("start", "gap"))
+        .groupBy("start")
+        .agg(F.max(F.struct(priority, "point"))["point"])
     )
-    return np.array([mean for _, _, mean in sorted(totals.collect())]).reshape(-1, centres.shape[1])
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def one_start() -> np.ndarray:
-        chosen, odds = [], weights
-        for _ in range(clusters):
-            chosen.append(random.choice(len(points), p=odds / odds.sum()))
-            odds = weights * distances(points[chosen]).min(axis=1)
-        centres = points[chosen]
-        members = distances(centres).argmin(axis=1)
-        for _ in range(MOST_PASSES):
-            shares = (members == np.arange(clusters)[:, None]) * weights
-            means = shares @ points / shares.sum(axis=1, keepdims=True)
-            previous, members = members, distances(means).argmin(axis=1)
-            if len(np.unique(members)) < clusters:
-                break
-            centres = means
-            if (members == previous).all():
-                break
-        return centres
-
-    starts = (one_start() for _ in range(STARTS))
-    return min(starts, key=lambda centres: weights @ distances(centres).min(axis=1))
+    return [dict(map(tuple, point)) for _, point in sorted(drawn.collect())]
+
+
+def _clusters_of(
+    points: DataFrame, centres: Sequence[Sequence[Centre]]
+) -> list[list[tuple[int, Centre]]]:
+    """For each start, the number of rows and the mean of each cluster that isn't empty."""
+    known = _Centres(centres)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearest = known.squared_distances(batch["point"]).argmin(axis=2)
+            axes, values = batch["point"].flatten().flatten()
+            # One more coordinate, 1 on a null axis, counts a cluster's rows.
+            owners = np.append(pc.list_parent_indices(batch["point"]), np.arange(batch.num_rows))
+            axes = pa.concat_arrays([axes, pa.nulls(batch.num_rows, axes.type)])
+            whole, rest = np.divmod(np.append(values, np.ones(batch.num_rows)) * _STEPS, 1)
+            weights = batch["count"].to_numpy()[owners]
+            parts = [np.rint(part).astype(np.int64) * weights for part in (whole, rest * _STEPS)]
+            for start in range(nearest.shape[1]):
+                keys = [np.full(len(owners), start), nearest[owners, start], axes]
+                table = pa.table([*keys, *parts], ["start", "number", "axis", "whole", "rest"])
+                sums = table.group_by(["start", "number", "axis"], use_threads=False)
+                yield from sums.aggregate([("whole", "sum"), ("rest", "sum")]).to_batches()
+
+    schema = "start long, number long, axis string, whole_sum long, rest_sum long"
+    sums = points.mapInArrow(partial_sums, schema).groupBy("start", "number", "axis")
+    totals = [[{} for _ in own] for own in centres]
+    for start, number, axis, whole, rest in sums.sum("whole_sum", "rest_sum").collect():
+        totals[start][number][axis] = whole * _STEPS + rest
+
+    def sized_mean(summed: dict) -> tuple[int, Centre]:
+        size = summed.pop(None)
+        return size // _STEPS**2, {axis: value / size for axis, value in sorted(summed.items())}
+
+    return [[sized_mean(summed) for summed in own if summed] for own in totals]

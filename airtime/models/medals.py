@@ -15,7 +15,7 @@ from airtime.functions.labels import MEDAL, NON_MEDAL, normalize_medal
 from airtime.functions.names import fold
 from airtime.scratch import materialize
 
-# Words are hashed to this many features before they are gathered, which bounds an asset's row.
+# Words are hashed to this many features. An asset keeps one word for each, which bounds its row.
 WORD_FEATURES = 2**16
 
 
@@ -34,7 +34,7 @@ def medal_probabilities(assets: DataFrame, values: DataFrame, train_until: datet
     )
     examples = (
         assets.select("asset_id", "client_id", role.alias("role"), label.alias("label"))
-        .join(_hashed_words(values), "asset_id", "left")
+        .join(_word_ids(values), "asset_id", "left")
         .withColumn("words", F.coalesce("words", F.array()))
     )
     vectorizer = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
@@ -52,12 +52,16 @@ def medal_probabilities(assets: DataFrame, values: DataFrame, train_until: datet
     return scored.select("asset_id", "client_id", "role", "label", "medal_probability")
 
 
-def _hashed_words(values: DataFrame) -> DataFrame:
+def _word_ids(values: DataFrame) -> DataFrame:
     """Each asset's distinct words, told apart by the field in which they stand."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("input_value"), F.lit(r"\p{L}+"), 0))
     return (
         values.where(~F.col("field_name").eqNullSafe("medal_ceremony"))
         .select("asset_id", "field_name", F.explode(words).alias("word"))
+        .withColumn("word", F.xxhash64("field_name", "word"))
+        # This is the very feature that HashingTF gives a 64-bit word id.
+        .groupBy("asset_id", F.pmod(F.hash("word"), WORD_FEATURES))
+        .agg(F.min("word").alias("word"))
         .groupBy("asset_id")
-        .agg(F.collect_set(F.pmod(F.xxhash64("field_name", "word"), WORD_FEATURES)).alias("words"))
+        .agg(F.collect_list("word").alias("words"))
     )
