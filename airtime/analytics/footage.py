@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.clock import MINUTE, elapsed, floor_to, to_seconds
+from airtime.functions.clock import elapsed, to_seconds
 from airtime.operators.assets import owned_assets
 from airtime.operators.components import with_groups
-from airtime.operators.intervals import each_overlapped
 from airtime.operators.joins import detached
+from airtime.operators.meetings import CROWDED_MINUTE, meetings
+from airtime.operators.ranking import best_row
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
 
@@ -23,26 +24,17 @@ SPANS_PER_LINK = 2
 CROWDED_SPAN = 16
 
 
-def overlapping_pairs(airings: DataFrame, sources: Sources) -> DataFrame:
-    """Pairs of assets that run on one feed at the same time, with their owners.
-
-    Two airings overlap if one starts while the other runs. Each start looks only at the airings
-    running in its own minute, so every overlap is met exactly once, whatever the lengths.
-    """
-    running = each_overlapped(airings, "minute", "utc_start", "utc_stop", MINUTE)
-    starting = airings.select(
-        floor_to("utc_start", MINUTE).alias("minute"),
-        "media_id",
-        *(F.col(name).alias(f"next_{name}") for name in ("asset_id", "utc_start", "utc_stop")),
-    )
+def overlapping_pairs(
+    airings: DataFrame, sources: Sources, crowded: int = CROWDED_MINUTE
+) -> DataFrame:
+    """Pairs of assets that run on one feed at the same time, with their owners."""
     asset, start, stop = F.col("asset_id"), F.col("utc_start"), F.col("utc_stop")
     next_asset, next_start = F.col("next_asset_id"), F.col("next_utc_start")
     is_later = (start < next_start) | ((start == next_start) & (asset < next_asset))
     lower, higher = F.least(asset, next_asset), F.greatest(asset, next_asset)
     shared_time = elapsed(next_start, F.least(stop, "next_utc_stop"))
     pairs = (
-        # Spark sizes exploded rows like their input, so it is told not to broadcast either side.
-        running.join(starting.hint("merge"), ["minute", "media_id"])
+        meetings(airings, crowded)
         .where(is_later & (next_start < stop) & (asset != next_asset))
         .groupBy(lower.alias("asset_a"), higher.alias("asset_b"))
         .agg(
@@ -95,14 +87,15 @@ def _links_with_crowds(pairs: DataFrame, in_crowds: DataFrame) -> DataFrame:
     """
     classed = materialize(_classes(in_crowds), "asset-classes")
     leaders = classed.where("asset_id = leader")
-    in_common = _shared_spans(in_crowds.join(leaders, "asset_id", "left_semi"))
+    for side in "ab":
+        leader_of = classed.select("asset_id", "leader").toDF(f"asset_{side}", f"leader_{side}")
+        pairs = pairs.join(leader_of, f"asset_{side}", "left")
+    met_elsewhere = pairs.select("leader_a", "leader_b").dropna()
+    in_common = _spans_in_common(in_crowds.join(leaders, "asset_id", "left_semi"), met_elsewhere)
     in_common = materialize(in_common.toDF("leader_a", "leader_b", "crowded_spans"), "class-pairs")
     crowded_spans = F.zeroifnull("crowded_spans")
 
     # Links that need at least one uncrowded span are listed one by one.
-    for side in "ab":
-        leader_of = classed.select("asset_id", "leader").toDF(f"asset_{side}", f"leader_{side}")
-        pairs = pairs.join(leader_of, f"asset_{side}", "left")
     single_links = (
         pairs.join(in_common, ["leader_a", "leader_b"], "left")
         .where(crowded_spans < SPANS_PER_LINK)
@@ -122,6 +115,26 @@ def _links_with_crowds(pairs: DataFrame, in_crowds: DataFrame) -> DataFrame:
     return single_links.union(to_leader).union(between_leaders)
 
 
+def _spans_in_common(members: DataFrame, asked: DataFrame) -> DataFrame:
+    """:func:`_shared_spans` for the pairs that share two or more, and for those ``asked`` for.
+
+    Of two shared spans, the less crowded is the most crowded of neither asset. So assets are
+    paired without their most crowded span, and at most one of those two can be shared as well.
+    """
+    fullest_first = [F.desc(name) for name in ("crowd", *SPAN)]
+    fullest = materialize(best_row(members, ["asset_id"], fullest_first), "fullest-spans")
+    counted = _shared_spans(members.join(fullest, ["asset_id", *SPAN], "left_anti"))
+    counted = counted.union(asked.select("*", F.lit(0))).groupBy(*PAIR).agg(F.sum("spans"))
+    counted = materialize(counted.toDF(*PAIR, "spans"), "candidate-pairs")
+    of_a, of_b = (
+        counted.join(fullest.withColumnRenamed("asset_id", own), own)
+        .join(members.withColumnRenamed("asset_id", other), [other, *SPAN], "left_semi")
+        .select(*PAIR, F.lit(1))
+        for own, other in (PAIR, PAIR[::-1])
+    )
+    return counted.union(of_a.union(of_b).distinct()).groupBy(*PAIR).agg(F.sum("spans"))
+
+
 def _classes(members: DataFrame) -> DataFrame:
     """Each asset's ``leader`` and class ``size``, by a 128-bit fingerprint of its set of spans."""
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), *SPAN)) for seed in (1, 2)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from datetime import timedelta
 from itertools import product
 from random import Random
 
@@ -12,16 +14,21 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airtime import plain_sql
-from airtime.analytics.footage import footage_groups
+from airtime.analytics import footage
+from airtime.analytics.footage import footage_groups, overlapping_pairs
 from airtime.operators.airings import distinct_airings
 from airtime.operators.components import component_roots
 from airtime.operators.intervals import each_step
+from airtime.operators.meetings import meetings
 from airtime.operators.quantiles import exact_quantiles
 from airtime.operators.similarity import close_names
 from airtime.quality.lookups import mapping_suggestions
+from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
 from tests.comparison import assert_same_rows, sql_result
-from tests.tables import frame, hit, values, write_tables
+from tests.tables import at, frame, hit, values, write_tables
+
+AIRINGS = "media_id bigint, asset_id bigint, utc_start timestamp_ntz, utc_stop timestamp_ntz"
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -87,6 +94,52 @@ def test_crowded_spans_give_the_same_groups_as_pairing_everything(spark, tmp_pat
     assert_same_rows(groups.toArrow(), expected)
 
 
+def test_one_span_shared_by_thousands_forms_no_pairs_of_its_own(spark, monkeypatch):
+    own_spans = [(1 + asset // 20, asset) for asset in range(3000)]
+    rows = [(feed, asset, at("10:00"), at("10:01")) for feed, asset in own_spans]
+    rows += [(0, asset, at("10:00"), at("10:01")) for asset in range(3000)]
+    saved = []
+
+    def recording(*arguments):
+        saved.append(materialize(*arguments))
+        return saved[-1]
+
+    monkeypatch.setattr(footage, "materialize", recording)
+    groups = footage_groups(frame(spark, rows, AIRINGS), spark.range(3000).toDF("asset_id"))
+    assert values(groups) == [(asset, asset // 20 * 20, 20, 19) for asset in range(3000)]
+    assert max(table.count() for table in saved) <= len(rows)
+
+
+@pytest.mark.parametrize("crowded", [1, 30, 1000])
+def test_overlaps_are_those_of_comparing_all_airings(spark, make_sources, crowded):
+    random, rows, expected = Random(4), set(), defaultdict(list)
+    for _ in range(200):
+        start = at("10:00") + timedelta(seconds=random.randrange(180) + random.choice([0, 0, 1e-6]))
+        length = timedelta(seconds=random.choice([1e-6, 1, 2.5, 7, 60, 130]))
+        rows.add((random.choice([1, 1, 2]), random.choice([1, 1, 1, 2, 3]), start, start + length))
+    for (feed, asset, start, stop), (other_feed, other, since, until) in product(rows, repeat=2):
+        if feed == other_feed and asset < other and start < until and since < stop:
+            expected[asset, other].append(min(stop, until) - max(start, since))
+    pairs = overlapping_pairs(frame(spark, list(rows), AIRINGS), make_sources(), crowded)
+    assert values(pairs, "asset_a", "asset_b", "overlap_count", "overlap_seconds") == [
+        (*pair, len(shared), sum(shared, timedelta()).total_seconds())
+        for pair, shared in sorted(expected.items())
+    ]
+
+
+def test_a_crowded_minute_forms_pairs_in_proportion_to_its_overlaps(spark):
+    def airing(asset: int, start: int, length: int) -> tuple:
+        times = (at("10:00") + timedelta(milliseconds=time) for time in (start, start + length))
+        return 1, asset, *times
+
+    disjoint = [airing(1, start, 1) for start in range(10_000)]
+    overlapping_themselves = [airing(2, 20_000 + start, 10_000) for start in range(5000)]
+    rivals = [airing(3, 100, 50), airing(3, 20_700, 1)]
+    met = meetings(frame(spark, disjoint + overlapping_themselves + rivals, AIRINGS))
+    assert met.where("asset_id <> next_asset_id").count() >= 50 + 701
+    assert met.count() < 2 * (50 + 701)
+
+
 NUMBERS = st.sampled_from([0.0, 1000.0, 1000.0001, 1000.0002]) | st.floats(-1e9, 1e9)
 GROUPS = st.dictionaries(st.sampled_from(["a", None]), st.lists(NUMBERS, min_size=1), min_size=1)
 
