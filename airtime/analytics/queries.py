@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtime.analytics import assets, channels, footage, ratings, schedule, sketches, viewing
 from airtime.operators.airings import blocks_with_coverage, distinct_airings
 from airtime.operators.detections import extract_hits
-from airtime.operators.minutes import contending_minutes, exact_candidates, without_repeats
+from airtime.operators.minutes import contending_minutes, exact_candidates
 from airtime.operators.overlaps import SHARED
 from airtime.plans.derived import (
     detections_of,
@@ -58,7 +58,7 @@ def daypart_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_minute_credit(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's minutes and viewer hours if contested minutes were shared by seconds."""
-    sources = without_repeats(Sources.in_folder(spark, folder))
+    sources = Sources.in_folder(spark, folder)
     return viewing.proportional_credit(exact_candidates(detections_of(sources), sources))
 
 

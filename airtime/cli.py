@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from airtime.clients import client_ids
 from airtime.functions.clock import timestamp
-from airtime.operators.assets import approved_only
 from airtime.operators.overlaps import PER_CLIENT, SHARED
 from airtime.operators.ratings import rating_lines
 from airtime.plans import deliveries, incremental
-from airtime.plans.load import Load, load_account, refresh_stale_reports
+from airtime.plans.load import Load, load_account
+from airtime.plans.nightly import nightly_load
+from airtime.plans.stale_reports import refresh_stale_reports
+from airtime.plans.workbook_sync import sync_workbooks
 from airtime.queries import QUERIES
 from airtime.session import start_session
 from airtime.sources.catalog import Sources
@@ -38,10 +40,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish assets, detections, the minute fact and the four reports."""
     sources, store = _sources(spark, options), Store(spark, options.store)
     run = Load(
-        approved_only(sources) if options.approved_only else sources,
+        sources,
         store,
         options.client,
         overlaps=PER_CLIENT if options.isolate_clients else SHARED,
+        approved=options.approved_only,
         run_id=options.resume,
     )
     print(f"If this run stops, repeat the command with --resume {run.run_id}", flush=True)
@@ -49,10 +52,25 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(load_account(sources, store).orderBy("client_id", "table_name"))
 
 
+def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take in new hits, assets and ratings deliveries, and keep all seven tables current."""
+    sources, store = _sources(spark, options), Store(spark, options.store)
+    nightly_load(sources, store, options.as_of, options.channel)
+    _show(load_account(sources, store).orderBy("client_id", "table_name"))
+
+
+def _repair_channels(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add accepted entries to the channel map and backfill the minutes and reports."""
+    sources, store = _sources(spark, options), Store(spark, options.store)
+    repairs = spark.read.csv(options.repairs, header=True)
+    _show(incremental.repair_channel_map(sources, store, repairs).groupBy("change_type").count())
+
+
 def _refresh_reports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Republish the reports of clients that have lost minutes to another client's load."""
     sources, store = _sources(spark, options), Store(spark, options.store)
-    print(f"Refreshed clients: {refresh_stale_reports(sources, store, options.channel)}")
+    lost = refresh_stale_reports(store, sources["label_bridges"], options.channel)
+    print(f"Refreshed clients, with the minutes that each had lost: {lost}")
 
 
 def _copy_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -62,6 +80,12 @@ def _copy_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(copy.set_aside)
 
 
+def _sync_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the workbooks that were added or changed, and withdraw the copies of removed ones."""
+    account = sync_workbooks(spark, options.source, options.target)
+    _show(account.where("change_type <> 'unchanged' OR status <> 'ok'").drop("copy_name"))
+
+
 def _merge_ratings(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert a folder of ratings text files into the store's audience table."""
     sources, store = _sources(spark, options), Store(spark, options.store)
@@ -77,10 +101,12 @@ def _merge_assets(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge_hits(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the hits recorded since a UTC time into the minute fact."""
-    sources, fact = _sources(spark, options), Store(spark, options.store).table("minute_fact")
+    """Merge the hits recorded since a UTC time into the detections and the minute fact."""
+    sources, store = _sources(spark, options), Store(spark, options.store)
     late = sources["hits"].where(F.col("recorded_utc") >= timestamp(options.since))
-    _show(incremental.merge_late_hits(sources, fact, late).groupBy("change_type").count())
+    fact, detections = store.table("minute_fact"), store.table("detections")
+    changes = incremental.merge_late_hits(sources, fact, late, detections)
+    _show(changes.groupBy("change_type").count())
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,11 +136,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
-    """The source tables, with the store's merged ratings once it has any."""
+    """The source tables, with the store's merged ratings and repaired map once it has them."""
     open_sources = Sources.in_database if options.database else Sources.in_folder
     sources = open_sources(spark, options.database or options.folder)
-    merged = Store(spark, options.store).table(deliveries.AUDIENCE)
-    return sources.replacing(audience_minutes=merged.read()) if merged.exists() else sources
+    for name, kept_as in (("audience_minutes", deliveries.AUDIENCE), ("channel_map",) * 2):
+        if (kept := Store(spark, options.store).table(kept_as)).exists():
+            sources = sources.replacing(**{name: kept.read()})
+    return sources
 
 
 def _show(rows: DataFrame) -> None:
@@ -142,13 +170,20 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--approved-only", action="store_true", help="leave out unapproved assets")
     load.add_argument("--resume", metavar="RUN", help="finish a run that stopped")
 
+    nightly = command("nightly", _nightly, with_sources=True)
+    nightly.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time to stop before")
+
     refresh = command("refresh-reports", _refresh_reports, with_sources=True)
-    for reporting in (load, refresh):
+    for reporting in (load, nightly, refresh):
         reporting.add_argument("--channel", action="append", help="repeatable; default: all")
 
-    copy = command("copy-workbooks", _copy_workbooks)
-    copy.add_argument("source")
-    copy.add_argument("target")
+    repair = command("repair-channels", _repair_channels, with_sources=True)
+    repair.add_argument("repairs", help="CSV file with the columns media and candidate")
+
+    for name, run in (("copy-workbooks", _copy_workbooks), ("sync-workbooks", _sync_workbooks)):
+        copy = command(name, run)
+        copy.add_argument("source")
+        copy.add_argument("target")
 
     command("merge-ratings", _merge_ratings, with_sources=True).add_argument("text")
 

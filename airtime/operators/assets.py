@@ -9,7 +9,7 @@ from airtime.clients import Clients, of_clients
 from airtime.functions.names import fold
 from airtime.functions.parsing import parse_timestamp
 from airtime.operators.ranking import best_row
-from airtime.operators.sizing import broadcast_if_tiny
+from airtime.operators.sizing import as_lookup, broadcast_if_tiny
 from airtime.sources.catalog import Sources
 
 # The metadata fields that reports need, and the asset column that each one fills.
@@ -66,7 +66,11 @@ def pivot_metadata(values: DataFrame) -> DataFrame:
 
 def build_assets(sources: Sources, clients: Clients = None) -> DataFrame:
     """The clients' assets that have metadata, with owner, content and live session."""
-    wide = with_owner(pivot_metadata(named_values(sources)), sources, clients)
+    values = named_values(sources)
+    if clients is not None:
+        owned = as_lookup(of_clients(owned_assets(sources), clients), "owned-assets")
+        values = values.join(owned, "asset_id", "left_semi")
+    wide = with_owner(pivot_metadata(values), sources, clients)
     content = [
         parse_timestamp(name).alias(name) if name in SESSION_TIMES else name
         for name in ASSET_FIELDS.values()

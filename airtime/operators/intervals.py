@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection
 from datetime import date, timedelta
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from airtime.functions.clock import DAY, MICROSECOND, from_ticks, interval, midnight, ticks
 
 _STEPS_PER_CHUNK = 4096
+_MOST_DAY_RANGES = 32
 
 
 def each_step(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
@@ -42,9 +46,20 @@ def each_overlapped(
     return steps.withColumn(name, from_ticks(name, unit))
 
 
-def spanning_days(rows: DataFrame, time: str, days: Collection[date | str]) -> DataFrame:
-    """The rows from the first through the last of some days, by a filter that reaches the scan."""
+def on_days(rows: DataFrame, time: str, days: Collection[date | str]) -> DataFrame:
+    """At least the rows of some days, by a filter that reaches the scan.
+
+    The filter has a range per run of days, and bridges the shortest gaps if there are too many.
+    """
     if not days:
         return rows.limit(0)
-    first, last = (midnight(F.lit(str(day))) for day in (min(days), max(days)))
-    return rows.where((F.col(time) >= first) & (F.col(time) < last + interval(DAY)))
+    ordered = sorted({date.fromisoformat(str(day)) for day in days})
+    gaps = [(after - before, before, after) for before, after in pairwise(ordered)]
+    widest = sorted(gap for gap in gaps if gap[0] > DAY)[-_MOST_DAY_RANGES:]
+    ends = sorted([ordered[0], ordered[-1], *(day for _, *around in widest for day in around)])
+    starts = [midnight(F.lit(str(day))) for day in ends]
+    ranges = (
+        (F.col(time) >= first) & (F.col(time) < last + interval(DAY))
+        for first, last in zip(starts[::2], starts[1::2])
+    )
+    return rows.where(reduce(operator.or_, ranges))

@@ -35,13 +35,13 @@ def split_hit_ids(detections: DataFrame) -> DataFrame:
     return detections.where(is_split()).select(*HIT_KEY).distinct()
 
 
-def without_superseded(detections: DataFrame) -> DataFrame:
-    """Drop the unsplit versions of hits that also have a split version.
+def without_superseded(detections: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Drop the unsplit versions of hits that also have a split version, here or ``among`` more.
 
     The wide detections should be filtered by a broadcast. If split hits are too many for that,
     a shuffle of ids alone first narrows them to the rare ones with an unsplit version.
     """
-    ids = as_lookup(split_hit_ids(detections), "split-hits")
+    ids = as_lookup(split_hit_ids(among or detections), "split-hits")
     if not is_small(ids):
         unsplit = detections.where(~is_split()).select(*HIT_KEY).distinct()
         ids = materialize(ids.join(unsplit, HIT_KEY, "left_semi"), "superseded-hits")

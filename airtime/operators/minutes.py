@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from airtime.operators.intervals import each_overlapped
 from airtime.operators.midnight import day_pieces, without_superseded
 from airtime.operators.name_maps import with_mapped_names
 from airtime.operators.ranking import best_row
+from airtime.operators.reports import on_channels
+from airtime.operators.sizing import as_lookup, is_small
 from airtime.sources.catalog import Sources
 
 MINUTES_PER_DAY = DAY // MINUTE
@@ -46,6 +50,9 @@ HOLDER_COLUMNS = (
     "average_audience",
 )
 
+# A rating key that is seen this often in such a share of the rows has hundreds of repeats.
+_FLOOD_SIGHTINGS, _FLOOD_SAMPLE = 4, 0.01
+
 
 def with_whole_seconds(rows: DataFrame) -> DataFrame:
     """Add the local bounds as second numbers, so that per-minute work is integer arithmetic."""
@@ -116,23 +123,45 @@ def candidate_minutes(detections: DataFrame, sources: Sources) -> DataFrame:
     return standalone_candidates(without_superseded(detections), sources)
 
 
-def without_repeats(sources: Sources) -> Sources:
-    """The sources without the ratings and channel map rows that can't change who wins a minute.
+def without_repeats(sources: Sources, ties: Sequence[str] = RATING_VALUES) -> Sources:
+    """The sources with fewer of the ratings and channel map rows that can't win a minute.
 
-    Of several ratings for one minute the lowest wins every tie. Dropping the others first keeps
-    a flood of repeats from multiplying the candidates.
+    Of several ratings for one minute, the lowest in the ``ties`` columns wins. Dropping the others
+    first keeps a flood of repeats from multiplying the candidates, but takes a shuffle before
+    that of the join. Many ratings are therefore left as they are unless they show such a flood.
     """
-    key = ["event_minute", "territory", "channel"]
-    lowest_first = [F.asc_nulls_last(name) for name in sorted(RATING_VALUES)]
-    return sources.replacing(
-        audience_minutes=best_row(sources["audience_minutes"], key, lowest_first),
-        channel_map=sources["channel_map"].distinct(),
-    )
+    audience = sources["audience_minutes"]
+    key = [F.col("event_minute"), fold("territory"), fold("channel")]
+    drawn = audience.dropna(subset=["event_minute", "territory", "channel"])
+    drawn = drawn.sample(_FLOOD_SAMPLE, seed=0).groupBy(*key).count()
+    if is_small(audience) or not drawn.where(F.col("count") >= _FLOOD_SIGHTINGS).isEmpty():
+        audience = best_row(audience, key, [F.asc_nulls_last(name) for name in sorted(ties)])
+    channel_map = sources["channel_map"].distinct()
+    return sources.replacing(audience_minutes=audience, channel_map=channel_map)
+
 
+def reached_by(mapped: DataFrame, audience: DataFrame) -> DataFrame:
+    """The ratings of those series that some rows with mapped names would look up."""
+    series = as_lookup(mapped.select("rated_territory", "rated_channel").distinct(), "series")
+    same = [fold(name) == F.col(f"rated_{name}") for name in ("territory", "channel")]
+    return audience.join(series, same, "left_semi")
 
-def contending_minutes(detections: DataFrame, sources: Sources) -> DataFrame:
-    """Those :func:`candidate_minutes` that are needed to find the winners."""
-    return candidate_minutes(detections, without_repeats(sources))
+
+def contending_minutes(
+    detections: DataFrame, sources: Sources, channels: Sequence[str] | None = None
+) -> DataFrame:
+    """Those :func:`candidate_minutes` that are needed to find the winners on some channels.
+
+    Minutes compete only within a display channel, so the others needn't be expanded or rated.
+    """
+    if channels is not None:
+        entries = on_channels(sources["channel_map"], channels, "display_name")
+        is_rated = fold("channel") == fold("audience_name")
+        audience = sources["audience_minutes"].join(entries, is_rated, "left_semi")
+        sources = sources.replacing(audience_minutes=audience)
+    sources = without_repeats(sources)
+    mapped = on_channels(with_mapped_names(without_superseded(detections), sources), channels)
+    return rated_minutes(day_pieces(mapped), sources["audience_minutes"])
 
 
 def unmapped_minutes(detections: DataFrame, audience: DataFrame) -> DataFrame:
@@ -141,7 +170,8 @@ def unmapped_minutes(detections: DataFrame, audience: DataFrame) -> DataFrame:
 
 
 def exact_candidates(detections: DataFrame, sources: Sources) -> DataFrame:
-    """Candidate minutes with their true ``aired_seconds``, over any number of days."""
+    """Contending minutes with their true ``aired_seconds``, over any number of days."""
+    sources = without_repeats(sources, ties=("average_audience", "share"))
     mapped = with_mapped_names(detections, sources)
     minutes = each_overlapped(mapped, "event_minute", "local_start", "local_stop", MINUTE)
     aired = overlap_seconds(F.col("local_start"), F.col("local_stop"), F.col("event_minute"))

@@ -40,6 +40,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
+def broadcast_if_small(saved: DataFrame) -> DataFrame:
+    """Broadcast stored rows if their files are small. Otherwise the join is a shuffle."""
+    return F.broadcast(saved) if is_small(saved) else saved
+
+
 def as_lookup(rows: DataFrame, name: str) -> DataFrame:
     """Prepare a derived table, no larger than its input, for a join with a much larger one.
 
@@ -49,8 +54,7 @@ def as_lookup(rows: DataFrame, name: str) -> DataFrame:
     """
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return materialize(rows, name)
-    measured = rows if is_small(rows) else materialize(rows, name)
-    return F.broadcast(measured) if is_small(measured) else measured
+    return broadcast_if_small(rows if is_small(rows) else materialize(rows, name))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from airtime.clients import Clients
 from airtime.functions.labels import STANDARD_RULES, LabelRules
 from airtime.operators.assets import build_assets
 from airtime.operators.detections import build_detections
-from airtime.operators.minutes import contending_minutes, exact_candidates, without_repeats
+from airtime.operators.minutes import contending_minutes, exact_candidates
 from airtime.operators.overlaps import EXACT, SHARED
 from airtime.operators.sizing import as_lookup, spread
 from airtime.scratch import materialize
@@ -20,9 +22,9 @@ def assets_of(sources: Sources, clients: Clients = None) -> DataFrame:
     return as_lookup(build_assets(sources, clients), "assets")
 
 
-def saved_assets_of(sources: Sources) -> DataFrame:
+def saved_assets_of(sources: Sources, clients: Clients = None) -> DataFrame:
     """The assets, computed once for a job that uses them many times."""
-    return materialize(build_assets(sources), "assets")
+    return materialize(build_assets(sources, clients), "assets")
 
 
 def detections_of(
@@ -38,11 +40,11 @@ def contenders_of(sources: Sources) -> DataFrame:
     return contending_minutes(detections_of(sources), sources)
 
 
-def minute_fact_of(sources: Sources) -> DataFrame:
-    """One winning detection per market, channel and minute."""
-    return SHARED.resolve(contenders_of(sources))
+def minute_fact_of(sources: Sources, channels: Sequence[str] | None = None) -> DataFrame:
+    """One winning detection per market, channel and minute, on some or all display channels."""
+    return SHARED.resolve(contending_minutes(detections_of(sources), sources, channels))
 
 
 def exact_minute_fact_of(sources: Sources) -> DataFrame:
     """The minute fact by true overlap seconds, without the midnight and boundary conventions."""
-    return EXACT.resolve(exact_candidates(detections_of(sources), without_repeats(sources)))
+    return EXACT.resolve(exact_candidates(detections_of(sources), sources))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,25 +14,36 @@ from pyspark.sql import functions as F
 from airtime.clients import Clients, client_ids, of_clients
 from airtime.functions.clock import utc_now
 from airtime.functions.labels import STANDARD_RULES, LabelRules
-from airtime.operators.assets import build_assets
+from airtime.operators.assets import approved_only, build_assets, owned_assets
 from airtime.operators.detections import extract_hits, stamped, with_audit_times
-from airtime.operators.joins import join_by_key, side_by_side, stack
+from airtime.operators.joins import join_by_key, stack
 from airtime.operators.midnight import midnight_segments
-from airtime.operators.minutes import candidate_minutes, contending_minutes, without_repeats
-from airtime.operators.overlaps import RATED_BY_COUNTRY, SHARED, OverlapRule, resolve_in_turn
+from airtime.operators.minutes import (
+    candidate_minutes,
+    contending_minutes,
+    reached_by,
+    without_repeats,
+)
+from airtime.operators.name_maps import with_mapped_names
+from airtime.operators.overlaps import (
+    RATED_BY_COUNTRY,
+    SHARED,
+    OverlapRule,
+    on_boundary,
+    resolve_in_turn,
+)
 from airtime.operators.rated_spans import ratings_within
 from airtime.operators.reports import (
     LEVELS,
     REPORTS,
-    flag_groups,
     flag_totals,
     on_channels,
-    report,
     report_from_totals,
     rolled_up,
 )
 from airtime.plans.derived import assets_of, detections_of
-from airtime.scratch import materialize
+from airtime.plans.scope import load_notes, noted_loads
+from airtime.scratch import materialize, scratch_store
 from airtime.sources.catalog import Sources
 from airtime.sources.schemas import SOURCE_SCHEMAS
 from airtime.sources.store import BY_CLIENT, ConcurrentChangeError, Store, Table, Version
@@ -44,8 +56,8 @@ LOAD_SOURCES = tuple(name for name in SOURCE_SCHEMAS if name != "rating_files")
 class Load:
     """One run for some or all clients, stamped with one load time.
 
-    Each step replaces the loaded clients' rows in one table, records ``run_id`` along with them,
-    and returns those rows as read back.
+    Each step replaces the loaded clients' rows in one table, notes the run and its rules along
+    with them, and returns those rows as read back. With ``approved``, only approved assets count.
     """
 
     def __init__(
@@ -56,6 +68,7 @@ class Load:
         *,
         overlaps: OverlapRule = SHARED,
         rules: LabelRules = STANDARD_RULES,
+        approved: bool = False,
         run_id: str | None = None,
         loaded_at: datetime | None = None,
     ):
@@ -64,13 +77,16 @@ class Load:
         self.clients = client_ids(clients)
         self.overlaps = overlaps
         self.rules = rules
+        self.approved = approved
         self.run_id = run_id or uuid.uuid4().hex
-        self.loaded_at = loaded_at or self._first_attempt_time() or utc_now()
-        self._notes = {
-            "run_id": self.run_id,
+        self._settings = {
             "clients": self.clients,
-            "loaded_at": self.loaded_at.isoformat(),
+            "overlaps": asdict(overlaps),
+            "labels": repr(rules),
+            "approved": approved,
         }
+        self.loaded_at = loaded_at or self._first_attempt_time() or utc_now()
+        self._versions: dict[str, int] = {}
 
     def run(self, channels: Sequence[str] | None) -> None:
         """Publish all seven tables, reporting on the listed display channels (``None``: all).
@@ -86,18 +102,26 @@ class Load:
 
     def assets(self) -> DataFrame:
         """Publish one wide row per asset."""
-        assets = build_assets(self.sources, self.clients)
-        return self._publish("assets", stamped(assets, self.loaded_at))
+        sources = approved_only(self.sources) if self.approved else self.sources
+        return self._publish("assets", stamped(build_assets(sources, self.clients), self.loaded_at))
 
     def detections(self, assets: DataFrame) -> DataFrame:
         """Publish the visible hits of these assets with their content and labels."""
         detections = detections_of(self.sources, assets, self.rules)
         return self._publish("detections", with_audit_times(detections, self.loaded_at))
 
-    def minute_fact(self, detections: DataFrame) -> DataFrame:
-        """Publish the minutes that the detections win, and remove those that others lose."""
-        candidates = contending_minutes(self._own(detections), self.sources)
-        return self._publish_minutes("minute_fact", candidates, self.overlaps)
+    def minute_fact(self, detections: DataFrame, emptied: Table | None = None) -> DataFrame:
+        """Publish the minutes that the detections win, and remove those that others lose.
+
+        Loads that share a table ``emptied`` also compete with each other's boundary winners.
+        """
+        own, sources = self._own(detections), self.sources
+        if self.clients is not None:
+            feeds = with_mapped_names(own.select("market", "channel").distinct(), sources)
+            reached = reached_by(feeds, sources["audience_minutes"])
+            sources = sources.replacing(audience_minutes=reached)
+        candidates = contending_minutes(own, sources)
+        return self._publish_minutes("minute_fact", candidates, self.overlaps, emptied)
 
     def country_minutes(self, detections: DataFrame) -> DataFrame:
         """Publish one detection per country, channel and rated minute, and the unrated ones."""
@@ -113,10 +137,15 @@ class Load:
         totals = flag_totals(on_channels(self._own(fact), channels), finest)
         if len(levels) > 1:
             totals = materialize(totals, "totals")
+        made_from = {
+            "channels": channels and list(channels),
+            "fact_version": self._versions.get("minute_fact", 0),
+        }
 
         def publish(level: int) -> DataFrame:
             merged = totals if level == finest else rolled_up(totals, level)
-            return self._publish(REPORTS[level], report_from_totals(merged, bridges, level))
+            rows = report_from_totals(merged, bridges, level)
+            return self._publish(REPORTS[level], rows, **made_from)
 
         return run_together(self.store.spark, publish, levels)
 
@@ -140,39 +169,54 @@ class Load:
     def _table(self, name: str) -> Table:
         return self.store.table(name, BY_CLIENT)
 
+    def _notes(self, **more) -> dict:
+        run = {"run_id": self.run_id, "loaded_at": self.loaded_at.isoformat()}
+        return load_notes(**self._settings, **run, **more)
+
+    def _own_note(self, version: Version) -> dict | None:
+        notes = noted_loads(version).values()
+        return next((note for note in notes if note.get("run_id") == self.run_id), None)
+
+    def _read_back(self, name: str, version: Version) -> DataFrame:
+        self._versions[name] = version.number
+        return self._table(name).read(self.clients, version)
+
     def _published(self, name: str) -> DataFrame | None:
         """This run's rows of a table, if an earlier attempt got as far as publishing it."""
-        table = self._table(name)
-        if table.latest().notes.get("run_id") != self.run_id:
-            return None
-        return table.read(self.clients)
+        version = self._table(name).latest()
+        return self._read_back(name, version) if self._own_note(version) else None
 
     def _first_attempt_time(self) -> datetime | None:
-        notes = self._table("assets").latest().notes
-        if notes.get("run_id") != self.run_id:
+        if not (note := self._own_note(self._table("assets").latest())):
             return None
-        if notes["clients"] != self.clients:
-            raise ValueError(f"run {self.run_id} was started for other clients")
-        return datetime.fromisoformat(notes["loaded_at"])
+        if any(note[name] != value for name, value in self._settings.items()):
+            raise ValueError(f"run {self.run_id} was started for other clients or rules")
+        return datetime.fromisoformat(note["loaded_at"])
 
     def _stage(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.store.table(name)
-        return table.read(version=table.replace(rows, notes=self._notes))
+        return table.read(version=table.replace(rows, notes=self._notes()))
 
-    def _publish(self, name: str, rows: DataFrame) -> DataFrame:
-        table = self._table(name)
-        return table.read(self.clients, table.replace(self._own(rows), self.clients, self._notes))
+    def _publish(self, name: str, rows: DataFrame, **more) -> DataFrame:
+        version = self._table(name).replace(self._own(rows), self.clients, self._notes(**more))
+        return self._read_back(name, version)
 
-    def _publish_minutes(self, name: str, candidates: DataFrame, rule: OverlapRule) -> DataFrame:
+    def _publish_minutes(
+        self, name: str, candidates: DataFrame, rule: OverlapRule, emptied: Table | None = None
+    ) -> DataFrame:
         if self.clients is None or rule.per_client:
             return self._publish(name, rule.resolve(candidates))
         table, fresh = self._table(name), materialize(rule.winners(candidates), "winners")
+        if emptied:
+            emptied.replace(fresh.where(on_boundary()), self.clients)
         while True:
             # A conflict means that another load has finished, so the retries come to an end.
             with suppress(ConcurrentChangeError):
-                return table.read(self.clients, self._displace(table, fresh, rule))
+                return self._read_back(name, self._displace(table, fresh, rule, emptied))
 
-    def _displace(self, table: Table, fresh: DataFrame, rule: OverlapRule) -> Version:
+    def _displace(
+        self, table: Table, fresh: DataFrame, rule: OverlapRule, emptied: Table | None
+    ) -> Version:
         """Let fresh winners compete with the other clients' stored rows, and publish the outcome.
 
         Only slot and seconds of the stored rows are shuffled, and only the clients that lose a
@@ -180,12 +224,16 @@ class Load:
         """
         version, own = table.latest(), set(map(str, self.clients))
         rows, beaten = fresh, set()
-        if others := set(version.folders) - own:
-            losers = materialize(rule.losers(fresh, table.read(others, version)), "losers")
-            beaten = set(table.slices_of(losers)) - own
-            rivals = fresh.unionByName(table.read(beaten, version))
+        others = set(version.folders) - own
+        holders = [table.read(others, version)] if others else []
+        if emptied:
+            holders.append(emptied.read(set(emptied.latest().folders) - own))
+        if holders:
+            losers = materialize(rule.losers(fresh, stack(holders)), "losers")
+            beaten = set(table.slices_of(losers)) & others
+            rivals = fresh.unionByName(table.read(beaten, version)) if beaten else fresh
             rows = join_by_key(rivals, losers, [*rule.slot(), "client_id"], "left_anti")
-        return table.replace(rule.remaining(rows), own | beaten, self._notes, based_on=version)
+        return table.replace(rule.remaining(rows), own | beaten, self._notes(), based_on=version)
 
 
 def full_load(
@@ -206,17 +254,20 @@ def load_concurrently(
 ) -> None:
     """Load groups of clients at the same time, with the result of loading them all together.
 
-    Separate :func:`full_load` calls may overlap too, but then a minute that a boundary row
-    empties, and the reports of a client that loses minutes, depend on which load comes first.
-    Here the loads meet once, at the minute fact, so nothing depends on timing.
+    Each load publishes its own rows, and one that is overtaken at the minute fact competes again.
+    Separate :func:`full_load` calls do that too, but then a minute that a boundary row empties,
+    and the reports of a client that loses minutes, depend on which load comes first. Here the
+    loads tell each other of their boundary winners, and report once all minutes are settled.
     """
-    everyone = Load(sources, store, [client for group in groups for client in client_ids(group)])
-    loads = [Load(sources, store, group, loaded_at=everyone.loaded_at) for group in groups]
+    loaded_at, emptied = utc_now(), scratch_store(store.spark).table("emptied", BY_CLIENT)
+    loads = [Load(sources, store, group, loaded_at=loaded_at) for group in groups]
     sources.check(LOAD_SOURCES)
-    run_together(store.spark, lambda load: load.detections(load.assets()), loads)
-    everyone.minute_fact(store.table("detections").read(everyone.clients))
-    fact = store.table("minute_fact")
-    run_together(store.spark, lambda load: load.reports(fact.read(load.clients), channels), loads)
+
+    def publish_minutes(load: Load) -> None:
+        load.minute_fact(load.detections(load.assets()), emptied)
+
+    run_together(store.spark, publish_minutes, loads)
+    run_together(store.spark, lambda load: load.run(channels), loads)
 
 
 def load_in_turn(sources: Sources, store: Store, clients: Sequence[int | str]) -> DataFrame:
@@ -224,49 +275,40 @@ def load_in_turn(sources: Sources, store: Store, clients: Sequence[int | str]) -
     ids = client_ids(clients)
     candidates = contending_minutes(detections_of(sources, assets_of(sources, ids)), sources)
     table = store.table("minute_fact", BY_CLIENT)
-    table.replace(resolve_in_turn(candidates, ids))
+    table.replace(resolve_in_turn(candidates, ids), notes=load_notes(ids))
     return table.read()
 
 
-def refresh_stale_reports(
-    sources: Sources, store: Store, channels: Sequence[str] | None
-) -> list[int]:
-    """Republish the reports of clients whose channel report no longer matches the minute fact.
-
-    That happens when another client's load takes minutes from them. Returns those clients.
-    """
-    fact = store.table("minute_fact")
-    due = report(on_channels(fact.read(), channels), sources["label_bridges"], level=0)
-    group = flag_groups(0)
-    measures = [name for name in due.columns if name not in group]
-    differing = side_by_side(store.read(REPORTS[0]), due, group, measures)
-    stale = sorted(map(int, fact.slices_of(differing)))
-    if stale:
-        Load(sources, store, stale).reports(fact.read(stale), channels)
-    return stale
-
-
 def all_clients(sources: Sources) -> list[int]:
     """The ids of all clients, in ascending order."""
     clients = of_clients(sources["hit_params"], None).select("client_id").distinct()
     return sorted(row.client_id for row in clients.collect())
 
 
-def load_account(sources: Sources, store: Store) -> DataFrame:
+def middle_client(sources: Sources) -> list[int]:
+    """The client in the middle by number of assets, as a list that is empty if none has any."""
+    sizes = owned_assets(sources).groupBy("client_id").count().orderBy("count", "client_id")
+    ranked = [row.client_id for row in sizes.collect()]
+    return ranked[(len(ranked) - 1) // 2 :][:1]
+
+
+def load_account(sources: Sources, store: Store, with_audience: bool = False) -> DataFrame:
     """What each client has in each published table: rows, seconds and viewer hours."""
 
     def contributions(name: str) -> DataFrame:
-        seconds = ["detection_seconds"] if name == "minute_fact" else []
+        minutes = ["detection_seconds", "average_audience"] if name == "minute_fact" else []
         hours = ["viewer_hours"] if name in REPORTS else []
-        rows = store.read(name).select("client_id", *seconds, *hours)
+        rows = store.read(name).select("client_id", *minutes, *hours)
         return rows.withColumns({"table_name": F.lit(name), "stored": F.lit(True)})
 
     every_pair = of_clients(sources["hit_params"], None).select(
         F.explode(F.lit(list(PUBLISHED_TABLES))).alias("table_name"), "client_id"
     )
     rows = stack([every_pair, *map(contributions, PUBLISHED_TABLES)])
+    audience = F.sum("average_audience").cast("decimal(28,4)").alias("audience_total")
     return rows.groupBy("table_name", "client_id").agg(
         F.count("stored").alias("row_count"),
         F.sum("detection_seconds").alias("seconds_total"),
         F.sum("viewer_hours").cast("decimal(28,2)").alias("viewer_hours_total"),
+        *([audience] if with_audience else []),
     )

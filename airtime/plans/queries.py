@@ -6,17 +6,22 @@ what it reads back from there.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
 from airtime.operators import minutes, rated_spans
 from airtime.operators.assets import approved_only
 from airtime.operators.detections import extract_hits
+from airtime.operators.joins import stack
 from airtime.operators.overlaps import BY_COUNTRY, PER_CLIENT
 from airtime.operators.ratings import rating_lines
-from airtime.operators.reports import report, stack_levels
-from airtime.plans import deliveries, load
+from airtime.operators.reports import REPORTS, report, stack_levels
+from airtime.plans import deliveries, incremental, load, nightly
 from airtime.plans.derived import assets_of, detections_of, exact_minute_fact_of, minute_fact_of
+from airtime.quality.lookups import mapping_suggestions
 from airtime.scratch import scratch_path, scratch_store
 from airtime.sources.catalog import Sources
 from airtime.sources.files import TEXT_FOLDER, WORKBOOK_FOLDER, UnpackedFolder, files_below
@@ -29,6 +34,9 @@ REPORT_CHANNELS = ("Aurvel One", "Tessomar Sport")
 
 CONCURRENT_LOADS = 3
 
+# The times as of which the nightly load is replayed. The last run takes in all that is left.
+NIGHTS = (datetime(2024, 3, 7), datetime(2024, 3, 8), None)
+
 
 def _new_load(spark: SparkSession, folder: str, **options) -> load.Load:
     return load.Load(Sources.in_folder(spark, folder), scratch_store(spark), **options)
@@ -55,6 +63,31 @@ def full_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.load_account(run.sources, run.store)
 
 
+def load_one_client(spark: SparkSession, folder: str) -> DataFrame:
+    """The four reports of a client of middle size, loaded on its own into an empty store."""
+    sources, store = Sources.in_folder(spark, folder), scratch_store(spark)
+    load.Load(sources, store, load.middle_client(sources)).run(REPORT_CHANNELS)
+    return stack_levels([store.read(name) for name in REPORTS])
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the nightly load three times, and account for what each client has after each run."""
+    sources, store, accounts = Sources.in_folder(spark, folder), scratch_store(spark), []
+    for run_no, as_of in enumerate(NIGHTS, 1):
+        nightly.nightly_load(sources, store, as_of, REPORT_CHANNELS)
+        account = load.load_account(sources, store, with_audience=True)
+        accounts.append(account.select(F.lit(run_no).alias("run_no"), "*"))
+    return stack(accounts)
+
+
+def repair_channel_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored minutes that change when each unmapped feed gets its best suggested entry."""
+    run = _new_load(spark, folder)
+    run.run(REPORT_CHANNELS)
+    suggestions = mapping_suggestions(run.sources["media_sources"], run.sources["channel_map"], 1)
+    return incremental.repair_channel_map(run.sources, run.store, suggestions)
+
+
 def concurrent_client_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Load the clients in groups that write at the same time, and account for the result."""
     sources, store = Sources.in_folder(spark, folder), scratch_store(spark)
@@ -119,7 +152,8 @@ def minute_fact_exact(spark: SparkSession, folder: str) -> DataFrame:
 def build_reports(spark: SparkSession, folder: str) -> DataFrame:
     """All four report levels for the standard channels."""
     run = _new_load(spark, folder)
-    return stack_levels(run.reports(minute_fact_of(run.sources), REPORT_CHANNELS))
+    fact = minute_fact_of(run.sources, REPORT_CHANNELS)
+    return stack_levels(run.reports(fact, REPORT_CHANNELS))
 
 
 def report_channel(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,27 @@
-"""Changing some rows of a published table while rewriting only the slices that hold them."""
+"""Changing some rows of a published table while writing as little else as possible."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtime.operators.intervals import each_step
 from airtime.operators.joins import join_by_key
 from airtime.operators.ranking import best_row
-from airtime.operators.sizing import as_lookup
-from airtime.sources.store import TOMBSTONE, Table
+from airtime.operators.sizing import as_lookup, broadcast_if_small
+from airtime.scratch import materialized
+from airtime.sources.store import TOMBSTONE, Table, Version
 
 Key = Sequence[Column | str]
 
+SURPLUS = "surplus"
+
+# A slice that small changes have spread over more folders than this is rewritten as one.
+_FOLDERS_PER_SLICE = 64
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -59,6 +66,51 @@ def replace_matching(
     table.replace(kept.unionByName(fresh), slices, notes, based_on=version)
 
 
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each row that two bags hold unequally often, with the ``SURPLUS`` that ``new`` has of it.
+
+    Rows are compared in the columns of ``new``.
+    """
+    signed = old.select(*new.columns, F.lit(-1).alias(SURPLUS)).union(new.select("*", F.lit(1)))
+    counted = signed.groupBy(*new.columns).agg(F.sum(SURPLUS).alias(SURPLUS))
+    return counted.where(F.col(SURPLUS) != 0)
+
+
+def apply_changes(table: Table, changes: DataFrame) -> None:
+    """Publish stored :func:`row_changes`, with any columns added after ``SURPLUS`` for new rows.
+
+    If no row goes, the new ones are appended and nothing is rewritten.
+    """
+    compared = changes.columns[: changes.columns.index(SURPLUS)]
+    version, going = table.latest(), changes.where(F.col(SURPLUS) < 0)
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        return each_step(rows, "copy", F.lit(1), F.col(SURPLUS)).drop("copy", SURPLUS)
+
+    if not (slices := table.slices_of(changes)):
+        return
+    if going.isEmpty():
+        table.append(repeated(changes))
+        return
+    stored = table.read(slices, version)
+    others = [F.min(name).alias(name) for name in stored.columns if name not in compared]
+    held = join_by_key(stored, going, compared, "inner", [SURPLUS]).groupBy(*compared)
+    staying = held.agg(*others, (F.count("*") + F.min(SURPLUS)).alias(SURPLUS))
+    untouched = join_by_key(stored, going, compared, "left_anti")
+    rows = untouched.unionByName(repeated(changes.unionByName(staying)))
+    table.replace(rows, slices, based_on=version)
+
+
+def supersede(table: Table, old: DataFrame, new: DataFrame, based_on: Version) -> None:
+    """Put ``new`` in place of the stored rows ``old``, writing only the difference.
+
+    This is for distinct rows that never return to an earlier state, such as growing totals.
+    """
+    changes = row_changes(old, new).withColumn(SURPLUS, F.col(SURPLUS) < 0)
+    table.amend(changes, SURPLUS, based_on)
+    table.compact(_FOLDERS_PER_SLICE)
+
+
 def keep_best(
     table: Table,
     arrivals: DataFrame,
@@ -70,15 +122,23 @@ def keep_best(
     """Keep the first row by ``order`` of each key, among stored rows and arrivals in ``slices``.
 
     A best row for which ``deleted`` holds is hidden but goes on competing. The outcome is the
-    same in whatever order, and however often, rows arrive.
+    same in whatever order, and however often, rows arrive. Only the stored rows of arriving keys
+    are ranked, and only new winners and the rows that they displace are written.
     """
     version = table.latest()
-    if version.number:
-        arrivals = table.read(slices, version, tombstones=True).unionByName(arrivals)
-    best = best_row(arrivals, key, order)
-    if deleted is not None:
-        best = best.withColumn(TOMBSTONE, deleted)
-    table.replace(best, slices, based_on=version)
+    flag = {} if deleted is None else {TOMBSTONE: deleted}
+    if not version.folders.keys() & set(slices):
+        table.replace(best_row(arrivals, key, order).withColumns(flag), slices, based_on=version)
+        return
+    with materialized(best_row(arrivals, key, order), "arrivals") as best:
+        stored = table.read(slices, version, tombstones=True)
+        held = join_by_key(stored, broadcast_if_small(best), key, "left_semi")
+        is_held = F.col("is_held")
+        rivals = held.withColumn("is_held", F.lit(True)).union(best.select("*", F.lit(False)))
+        wins = F.row_number().over(Window.partitionBy(*key).orderBy(*order, ~is_held)) == 1
+        changes = rivals.withColumn("wins", wins).where(F.col("wins") != is_held).drop("wins")
+        table.amend(changes.withColumns(flag), "is_held", version)
+    table.compact(_FOLDERS_PER_SLICE)
 
 
 def append_unseen(table: Table, arrivals: DataFrame, slices: Sequence[str]) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +18,7 @@ _run_folders: dict[tuple[str, str], str] = {}
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path that all executors can reach and that lasts as long as the application."""
-    shared = _shared_folder(spark)
-    run = (spark.sparkContext.applicationId, shared)
-    if run not in _run_folders:
-        _run_folders[run] = Folder(spark, shared).create_temporary("airtime")
-    return f"{_run_folders[run]}/{name}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def scratch_store(spark: SparkSession) -> Store:
@@ -34,11 +32,30 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     Unlike a cache this survives the loss of executors. Unlike a checkpoint, later readers get
     column pruning and Spark learns the true size, by which it decides whether to broadcast.
     """
-    path = scratch_path(rows.sparkSession, name)
+    return _saved(rows, scratch_path(rows.sparkSession, name))
+
+
+@contextmanager
+def materialized(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a standing job leaves nothing."""
+    spark = rows.sparkSession
+    with Folder(spark, _run_folder(spark)).working_folder(name) as folder:
+        yield _saved(rows, f"{folder}/rows")
+
+
+def _saved(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _run_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
+    if run not in _run_folders:
+        _run_folders[run] = Folder(spark, shared).create_temporary("airtime")
+    return _run_folders[run]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,46 +1,77 @@
 """Delivered files, as rows of ``file_path``, ``modified_utc`` and ``content``.
 
 Such rows come from a folder or from a table that stores whole files, and the readers of
-workbooks and ratings text take either.
+workbooks and ratings text take either. Spark's own file sources skip empty files and names that
+start with ``_`` or ``.``. Every delivery must be accounted for, so folders are listed through the
+file system instead, and tasks read the listed files.
 """
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
 from collections.abc import Iterator
-from datetime import datetime
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from airtime.functions.clock import MICROSECOND, interval, timestamp
 from airtime.sources.folders import Folder
+from airtime.sources.schemas import ID, SOURCE_SCHEMAS, TEXT, TIME, columns
+from airtime.sources.task_files import locate
 
 # Where a file store keeps workbooks and their text copies.
 WORKBOOK_FOLDER, TEXT_FOLDER = "input", "output"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = columns(file_path=TEXT, modified_utc=TIME, size_bytes=ID)
+_BYTES_PER_TASK = 16 * 1024 * 1024
+
+
+def list_files(spark: SparkSession, folder: str, extension: str) -> pa.Table:
+    """Relative path, time and size of the files at any depth with an extension in any case."""
+    system, root = locate(Folder(spark, folder).path)
+    found = [
+        (entry.path[len(root) + 1 :], entry.mtime_ns // 1000, entry.size)
+        for entry in system.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
+        if entry.is_file and entry.path.lower().endswith(f".{extension}")
+    ]
+    rows = [dict(zip(_LISTING.names, entry)) for entry in sorted(found)]
+    return pa.Table.from_pylist(rows, to_arrow_schema(_LISTING))
 
 
 def scan_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The files at any depth below a folder with an extension in any case, by relative path.
+    """The files of :func:`list_files` with their content. Folder names never become columns."""
+    listing = list_files(spark, folder, extension)
+    by_size = math.ceil(listing["size_bytes"].to_numpy().sum() / _BYTES_PER_TASK)
+    tasks = min(listing.num_rows, max(by_size, spark.sparkContext.defaultParallelism))
+    return _with_content(spark.createDataFrame(listing, _LISTING).repartition(tasks or 1), folder)
+
 
-    Folder names never become columns. Like every Spark source, this skips files that are empty
-    or whose names start with ``_`` or ``.``.
+def watch_files(
+    spark: SparkSession, folder: str, extension: str, ledger: str, per_batch: int
+) -> DataFrame:
+    """:func:`scan_files` as a stream of at most ``per_batch`` files at a time.
+
+    The stream follows the folder ``ledger``, in which the files present now are announced. While
+    it runs, call :func:`announce_files` whenever more may have arrived.
     """
-    found = spark.read.load(folder, "binaryFile", **_search_options(extension))
-    return _as_file_rows(found, folder)
+    announce_files(spark, folder, extension, ledger, per_batch)
+    announced = spark.readStream.schema(_LISTING).option("maxFilesPerTrigger", 1).parquet(ledger)
+    return _with_content(announced.repartition(spark.sparkContext.defaultParallelism), folder)
 
 
-def watch_files(spark: SparkSession, folder: str, extension: str, per_batch: int) -> DataFrame:
-    """:func:`scan_files` as a stream of at most ``per_batch`` new files at a time."""
-    options = _search_options(extension) | {"maxFilesPerTrigger": per_batch}
-    found = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
-    return _as_file_rows(found, folder)
+def announce_files(
+    spark: SparkSession, folder: str, extension: str, ledger: str, per_batch: int
+) -> None:
+    """Add the files that are new or changed to the ledger of :func:`watch_files`."""
+    known = spark.read.schema(_LISTING).parquet(Folder(spark, ledger).create(""))
+    listed = spark.createDataFrame(list_files(spark, folder, extension), _LISTING)
+    new = listed.join(known, _LISTING.names, "left_anti").hint("rebalance")
+    if not new.isEmpty():
+        new.write.option("maxRecordsPerFile", per_batch).parquet(ledger, mode="append")
 
 
 def files_below(files: DataFrame, folder: str, extension: str) -> DataFrame:
@@ -52,8 +83,8 @@ def files_below(files: DataFrame, folder: str, extension: str) -> DataFrame:
 class UnpackedFolder:
     """One folder of a file table, written out as real files below ``target``.
 
-    Characters that would hide a file from Spark or lead out of ``target`` are percent-encoded
-    on disk. Rows read back through this class carry the table's own paths and times again.
+    Names stay as they are, except that what would lead out of ``target`` is percent-encoded.
+    Rows read back through this class carry the table's own paths and times again.
     """
 
     def __init__(self, files: DataFrame, folder: str, target: str):
@@ -64,48 +95,48 @@ class UnpackedFolder:
         self.file_count = _write_files(self._files, root.path)
 
     def scan(self, extension: str) -> DataFrame:
-        """The files with an extension, including the empty ones that a scan doesn't list."""
-        found = scan_files(self._files.sparkSession, self.path, extension)
-        empty = files_below(self._files, self._name, extension).where(F.length("content") == 0)
-        return self._as_in_table(found).unionByName(empty)
+        """The files with an extension."""
+        return self._as_in_table(scan_files(self._files.sparkSession, self.path, extension))
 
     def watch(self, extension: str, per_batch: int) -> DataFrame:
         """The files with an extension, as a stream."""
-        found = watch_files(self._files.sparkSession, self.path, extension, per_batch)
-        return self._as_in_table(found)
+        spark, ledger = self._files.sparkSession, f"{self.path}-announced"
+        return self._as_in_table(watch_files(spark, self.path, extension, ledger, per_batch))
+
+    def with_table_paths(self, found: DataFrame) -> DataFrame:
+        """Turn a ``file_path`` within the folder back into the table's."""
+        decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+        return found.withColumn("file_path", F.concat(F.lit(f"{self._name}/"), decoded))
 
     def _as_in_table(self, found: DataFrame) -> DataFrame:
-        path = F.concat(F.lit(f"{self._name}/"), F.url_decode("file_path"))
-        named = found.select(path.alias("file_path"), "content")
+        named = self.with_table_paths(found).select("file_path", "content")
         return named.join(self._files.select("file_path", "modified_utc"), "file_path")
 
 
-def _search_options(extension: str) -> dict:
-    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-    return {"recursiveFileLookup": True, "pathGlobFilter": f"*.{any_case}"}
+def _with_content(listed: DataFrame, folder: str) -> DataFrame:
+    folder = Folder(listed.sparkSession, folder).path
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = locate(folder)
+        for batch in batches:
+            for at, path in enumerate(batch["file_path"].to_pylist()):
+                with system.open_input_file(f"{root}/{path}") as file:
+                    yield batch.slice(at, 1).append_column("content", pa.array([file.read()]))
 
-def _as_file_rows(found: DataFrame, folder: str) -> DataFrame:
-    prefix = Folder(found.sparkSession, folder) / ""
-    since_epoch = interval(MICROSECOND) * F.unix_micros("modificationTime")
-    return found.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        (timestamp(datetime(1970, 1, 1)) + since_epoch).alias("modified_utc"),
-        "content",
-    )
+    named = listed.select("file_path", "modified_utc")
+    return named.mapInArrow(read, SOURCE_SCHEMAS["rating_files"])
 
 
-def _write_files(files: DataFrame, root_uri: str) -> int:
+def _write_files(files: DataFrame, folder: str) -> int:
     """Write each row as a file, on the executors. A repeated task writes the same bytes again."""
-    arrow_uri = quote(root_uri.replace("s3a:", "s3:", 1), safe="/:@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(arrow_uri)
+        system, root = locate(folder)
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
                 target = f"{root}/{_name_on_disk(path)}"
-                file_system.create_dir(posixpath.dirname(target))
-                with file_system.open_output_stream(target, compression=None) as stream:
+                system.create_dir(posixpath.dirname(target))
+                with system.open_output_stream(target, compression=None) as stream:
                     stream.write(content.as_buffer())
             yield batch.select(["file_path"])
 
@@ -113,4 +144,5 @@ def _write_files(files: DataFrame, root_uri: str) -> int:
 
 
 def _name_on_disk(path: str) -> str:
-    return re.sub(r"(?<=/)[._/]", lambda found: f"%{ord(found[0]):02X}", quote(path, "/ =,()"))
+    unsafe = r"[%\x00]|(?<=/)/|(?<=/)\.(?=\.?(?:/|$))"
+    return re.sub(unsafe, lambda found: f"%{ord(found[0]):02X}", path)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +74,22 @@ class Folder:
         path = self.create(name)
         self._fs.deleteOnExit(self._at(name))
         return path
+
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator[str]:
+        """A new, uniquely named subfolder that is removed when the block ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        path = self.create(name)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._at(name), True)
+
+
+def new_folder(spark: SparkSession, path: str) -> Folder:
+    """Create an output folder. One that already holds something is refused, never cleared."""
+    folder = Folder(spark, path)
+    folder.create("")
+    if folder.names(""):
+        raise FileExistsError(f"{folder.path} isn't empty")
+    return folder

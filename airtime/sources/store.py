@@ -2,7 +2,8 @@
 
 A write goes to a new folder under ``data/``. It becomes visible only when a small numbered file
 under ``versions/`` names it, so readers never see half-written rows, a job can read the table
-that it replaces, and a failed job leaves the table as it was. Nothing is ever deleted.
+that it replaces, and a failed job leaves the table as it was. Nothing is ever deleted. A few
+rows are taken out of a large slice by listing them in a folder that readers subtract.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ SliceFolders = dict[str, dict[str, int]]
 
 _UNSLICED = "'all'"
 _NULL_SLICE = "none"
+_WITHDRAWN = "-withdrawn"
 _LARGE_FOLDER_BYTES = 1024 * 1024
+_BROADCAST_WITHDRAWN_BYTES = 16 * 1024 * 1024
 _commit_lock = threading.Lock()
 
 
@@ -82,9 +85,15 @@ class Table:
             else:
                 step //= 2
         if number != seen.number:
-            seen = self._seen = self._version(number)
+            seen = self._seen = self.version(number)
         return seen
 
+    def version(self, number: int) -> Version:
+        """An earlier state, which stays readable until a retention job removes its folders."""
+        if not number:
+            return Version()
+        return Version(**json.loads(self.folder.read_text(_version_file(number))))
+
     def exists(self) -> bool:
         """Whether anything was ever published, be it no rows."""
         return self.latest().number > 0
@@ -111,6 +120,10 @@ class Table:
         """The slices into which these rows fall."""
         return sorted(row[0] for row in rows.select(self._slice()).distinct().collect())
 
+    def within(self, rows: DataFrame, slices: Iterable[str]) -> DataFrame:
+        """Those of the rows that fall into some slices."""
+        return rows.where(self._slice().isin(*slices))
+
     def replace(
         self,
         rows: DataFrame,
@@ -120,8 +133,8 @@ class Table:
     ) -> Version:
         """Replace some slices, or the whole table. A listed slice without rows is emptied.
 
-        ``notes`` are published in the same step as the rows. With ``based_on`` the write is
-        refused if the table has changed since that version.
+        ``notes`` are published in the same step as the rows, and replacing the whole table drops
+        the earlier ones. With ``based_on`` the write is refused if the table has changed since.
         """
         cleared = None if slices is None else set(map(str, slices))
         written = self._write(rows)
@@ -137,10 +150,18 @@ class Table:
             rows = conform(rows, StructType.fromJson(self.latest().schema), by_position)
         self._commit(rows.schema, self._write(rows), set(), notes, None)
 
-    def compact(self) -> None:
-        """Rewrite the slices that appends have left in several folders, each as one."""
+    def amend(self, changes: DataFrame, withdrawn: str, based_on: Version) -> None:
+        """Take out the stored rows that are flagged ``withdrawn`` and add the rest, in one step.
+
+        Only the changes are written. This is for tables to which a withdrawn row never returns.
+        """
+        written = self._write(changes, withdrawn)
+        self._commit(changes.drop(withdrawn).schema, written, set(), None, based_on)
+
+    def compact(self, most_folders: int = 1) -> None:
+        """Rewrite the slices that appends have left in more folders than this, each as one."""
         version = self.latest()
-        scattered = [name for name, folders in version.folders.items() if len(folders) > 1]
+        scattered = [name for name, held in version.folders.items() if len(held) > most_folders]
         if scattered:
             self.replace(self._scan(scattered, version), scattered, based_on=version)
 
@@ -148,12 +169,9 @@ class Table:
         """Data folders of earlier versions that the newest doesn't use, for a retention job."""
         latest, used = self.latest(), set()
         for number in range(1, latest.number):
-            used.update(*self._version(number).folders.values())
+            used.update(*self.version(number).folders.values())
         return sorted(self.folder / name for name in used.difference(*latest.folders.values()))
 
-    def _version(self, number: int) -> Version:
-        return Version(**json.loads(self.folder.read_text(_version_file(number))))
-
     def _scan(self, slices: Iterable | None, version: Version) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"nothing is published at {self.folder.path}")
@@ -164,6 +182,17 @@ class Table:
             for one in wanted
             for name, size in version.folders.get(one, {}).items()
         }
+        gone = {path: sizes.pop(path) for path in list(sizes) if path.endswith(_WITHDRAWN)}
+        rows = self._scan_folders(sizes, schema)
+        if not gone:
+            return rows
+        withdrawn = self._scan_folders(gone, schema)
+        if sum(gone.values()) <= _BROADCAST_WITHDRAWN_BYTES:
+            withdrawn = F.broadcast(withdrawn)
+        same = [rows[name].eqNullSafe(withdrawn[name]) for name in schema.names]
+        return rows.join(withdrawn, same, "left_anti")
+
+    def _scan_folders(self, sizes: Mapping[str, int], schema: StructType) -> DataFrame:
         # Spark fills its tasks with the largest files first, which can put all of a big client
         # into one. Such a slice gets a scan, and so a set of tasks, of its own.
         limit = max(sum(sizes.values()) / 4, _LARGE_FOLDER_BYTES)
@@ -176,15 +205,21 @@ class Table:
     def _slice(self) -> Column:
         return F.expr(f"coalesce(CAST({self.slice_by} AS STRING), '{_NULL_SLICE}')")
 
-    def _write(self, rows: DataFrame) -> SliceFolders:
+    def _write(self, rows: DataFrame, withdrawn: str | None = None) -> SliceFolders:
         target = f"data/{uuid.uuid4().hex}"
         sliced = rows.withColumn("slice", self._slice())
+        if withdrawn:
+            marked = F.concat_ws("", "slice", F.when(F.col(withdrawn), _WITHDRAWN))
+            sliced = sliced.withColumn("slice", marked).drop(withdrawn)
         if self.slice_by not in (BY_CLIENT, _UNSLICED):
             # Clients are few, but a file per task and day would be a flood of small files.
             sliced = sliced.hint("rebalance", "slice")
         sliced.write.partitionBy("slice").parquet(self.folder / target)
-        folders = [f"{target}/{name}" for name in self.folder.names(target) if "=" in name]
-        return {name.partition("=")[2]: {name: self.folder.size(name)} for name in folders}
+        written: SliceFolders = {}
+        for folder in (f"{target}/{name}" for name in self.folder.names(target) if "=" in name):
+            name = folder.partition("=")[2].removesuffix(_WITHDRAWN)
+            written.setdefault(name, {})[folder] = self.folder.size(folder)
+        return written
 
     def _commit(
         self,
@@ -208,7 +243,7 @@ class Table:
                     slice_by=self.slice_by,
                     folders=folders,
                     appended=sorted(written) if cleared == set() else base.appended,
-                    notes={**base.notes, **(notes or {})},
+                    notes={**({} if cleared is None else base.notes), **(notes or {})},
                 )
                 if self.folder.create_text(_version_file(new.number), json.dumps(asdict(new))):
                     self._seen = new

@@ -2,7 +2,7 @@
 
 Hits may be days late and none may be dropped, so there is no watermark, and Spark's state store
 could never let go of a row. These jobs keep their state in published tables instead, sliced so
-that a batch reads and rewrites only the slices that it touches.
+that a batch reads only the slices that it touches. Of the large tables it writes only what changes.
 
 Each job returns a ``DataStreamWriter`` whose checkpoint lies in the store; add a trigger and
 start it. After a stop Spark repeats the last batch, and every job is unchanged by that. The

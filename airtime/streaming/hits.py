@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtime.functions.clock import HOUR, day_of, elapsed, interval, to_seconds
+from airtime.functions.clock import HOUR, day_of, elapsed, floor_to, interval, to_seconds
 from airtime.operators.airings import (
     AIRING,
     BLOCK_GAP,
@@ -18,8 +18,10 @@ from airtime.operators.airings import (
     with_blocks,
 )
 from airtime.operators.assets import with_owner
-from airtime.plans.upserts import keep_best, replace_matching
-from airtime.scratch import materialize
+from airtime.operators.intervals import each_overlapped
+from airtime.operators.sizing import broadcast_if_small
+from airtime.plans.upserts import keep_best, supersede
+from airtime.scratch import materialized
 from airtime.sources.catalog import Sources
 from airtime.sources.store import Store, by_day
 from airtime.streaming.batches import for_each_batch, journal
@@ -27,6 +29,12 @@ from airtime.streaming.batches import for_each_batch, journal
 # Ids issued around the same time share a slice, and the number of slices is bounded.
 BY_ID_RANGE = "pmod(hit_id DIV 1048576, 256)"
 
+# A block is filed under its day, or under its first and last day if they differ.
+BY_DAYS_COVERED = "array_join(array_distinct(array(date(block_start), date(block_stop))), '_')"
+
+_FEED_HOUR = ["hour", "media_id"]
+_STRETCH = [*_FEED_HOUR, "since", "until"]
+
 # What decides between two versions of a hit that were stored at the same time, greatest first.
 _VERSION_TIES = ("utc_stop", "utc_start", "local_stop", "local_start", "asset_id", "media_id")
 
@@ -54,14 +62,19 @@ def maintain_hourly_airtime(hits: DataFrame, sources: Sources, store: Store) ->
         "client_id", "hour_utc", *AIRING, elapsed("start", "stop").alias("aired")
     )
 
+    def totals_of(airings: DataFrame) -> DataFrame:
+        seconds = to_seconds(F.sum("aired")).alias("aired_seconds")
+        return airings.distinct().groupBy(*key).agg(F.count("*").alias("airings"), seconds)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         airings = journal(seen, batch, batch_id)
-        touched = airings.new.select(*key).distinct()
-        counted = airings.all.join(touched, key, "left_semi").distinct()
-        fresh = counted.groupBy(*key).agg(
-            F.count("*").alias("airings"), to_seconds(F.sum("aired")).alias("aired_seconds")
-        )
-        replace_matching(totals, touched, fresh, key, airings.slices)
+        version = totals.ensure(totals_of(airings.new).schema).latest()
+        with materialized(airings.new.select(*key).distinct(), "hours") as hours:
+            counted, stale = (
+                rows.join(broadcast_if_small(hours), key, "left_semi")
+                for rows in (airings.all, totals.read(airings.slices, version))
+            )
+            supersede(totals, stale, totals_of(counted), version)
 
     return for_each_batch(in_hours, store, "hourly_airtime", apply)
 
@@ -71,43 +84,50 @@ def maintain_coverage_blocks(
 ) -> DataStreamWriter:
     """Keep ``coverage_blocks`` current, joining the blocks that a late airing bridges.
 
-    For each feed of a batch, only the stretch from its first to its last new airing is made
-    anew, widened to the whole of the stored blocks that it reaches.
+    Only the stored blocks that a new airing reaches are made anew, and only their days are read.
     """
     seen = store.table("airings", by_day("utc_start"))
-    blocks = store.table("coverage_blocks", by_day("block_start"))
+    blocks = store.table("coverage_blocks", BY_DAYS_COVERED)
 
     def blocks_of(airings: DataFrame) -> DataFrame:
         return summarize_blocks(with_blocks(airings.select(*AIRING).distinct(), gap))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = journal(seen, batch, batch_id).new
-        if not blocks.exists():
+        version = blocks.latest()
+        if not version.number:
             blocks.replace(blocks_of(new))
             return
-        stretches = materialize(_affected_stretches(new, blocks.read(), gap), "stretches")
-        first, last = stretches.agg(F.min(day_of("since")), F.max(day_of("until"))).first()
-        days = [day for day in seen.latest().folders if first and str(first) <= day <= str(last)]
-        stale = _starting_within(blocks.read(days), "block_start", stretches)
-        fresh = blocks_of(_starting_within(seen.read(days), "utc_start", stretches))
-        replace_matching(blocks, stale, fresh, ["media_id", "block_start"], days)
+        with materialized(_stretches(blocks_of(new), gap), "arrivals") as arrived:
+            days = _days_of(arrived)
+            near = [name for name in version.folders if any(_covers(name, day) for day in days)]
+            reaches = "block_start < until AND since < block_stop"
+            stored = _stretches(blocks.read(near, version)).drop("since", "until")
+            reached = stored.join(broadcast_if_small(arrived.select(*_STRETCH)), _FEED_HOUR)
+            reached = reached.where(reaches).select(*blocks.read([], version).columns).distinct()
+            with materialized(reached, "blocks") as stale:
+                spans = _stretches(stale).select(*_STRETCH)
+                aired = seen.read(_days_of(spans)).withColumn("hour", floor_to("utc_start", HOUR))
+                within = F.col("utc_start").between(F.col("since"), F.col("until"))
+                inside = aired.join(spans, _FEED_HOUR).where(within).select(*AIRING)
+                supersede(blocks, stale, blocks_of(inside.union(new.select(*AIRING))), version)
 
     return for_each_batch(airing_rows(hits), store, "coverage_blocks", apply)
 
 
-def _starting_within(rows: DataFrame, start: str, stretches: DataFrame) -> DataFrame:
-    within = F.col(start).between(F.col("since"), F.col("until"))
-    return rows.join(stretches, "media_id").where(within)
+def _stretches(blocks: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+    """Blocks widened by a margin to ``since`` and ``until``, once for each ``hour`` between."""
+    wider = {
+        "since": F.col("block_start") - interval(margin),
+        "until": F.col("block_stop") + interval(margin),
+    }
+    return each_overlapped(blocks.withColumns(wider), "hour", "since", "until", HOUR)
 
 
-def _affected_stretches(airings: DataFrame, blocks: DataFrame, gap: timedelta) -> DataFrame:
-    def extent(spans: DataFrame) -> DataFrame:
-        per_feed = spans.toDF("media_id", "since", "until").groupBy("media_id")
-        return per_feed.agg(F.min("since").alias("since"), F.max("until").alias("until"))
+def _days_of(stretches: DataFrame) -> list[str]:
+    return [str(day) for (day,) in stretches.select(day_of("hour")).distinct().collect()]
 
-    arrived = extent(airings.select("media_id", "utc_start", "utc_stop"))
-    reached = blocks.join(arrived, "media_id").where(
-        (F.col("block_start") < F.col("until") + interval(gap))
-        & (F.col("since") < F.col("block_stop") + interval(gap))
-    )
-    return extent(arrived.union(reached.select("media_id", "block_start", "block_stop")))
+
+def _covers(block_slice: str, day: str) -> bool:
+    ends = block_slice.split("_")
+    return ends[0] <= day <= ends[-1]

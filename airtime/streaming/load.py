@@ -10,14 +10,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airtime.functions.clock import day_of, utc_now
 from airtime.functions.measures import minute_totals
-from airtime.operators.detections import build_detections, with_audit_times
-from airtime.operators.intervals import spanning_days
+from airtime.operators.detections import build_detections, with_audit_times, with_feed
+from airtime.operators.intervals import on_days
+from airtime.operators.joins import join_by_key
 from airtime.operators.midnight import day_pieces
 from airtime.operators.minutes import FACT_COLUMNS, standalone_candidates, without_repeats
 from airtime.operators.overlaps import SHARED, on_boundary
 from airtime.operators.reports import REPORTS, flag_groups, report_from_totals, rolled_up
+from airtime.operators.sizing import broadcast_if_small
+from airtime.plans.backfill import aired_channel_days, channel_day
 from airtime.plans.derived import saved_assets_of
-from airtime.plans.upserts import keep_best
+from airtime.plans.upserts import keep_best, replace_matching
+from airtime.scratch import materialized
 from airtime.sources.catalog import Sources
 from airtime.sources.store import BY_CLIENT, Store, Table, by_day
 from airtime.streaming.batches import append_once, for_each_batch
@@ -47,18 +51,25 @@ def maintain_channel_report(hits: DataFrame, sources: Sources, store: Store) ->
     """Keep ``minute_fact`` and ``report_channel`` current.
 
     A displaced minute can't be subtracted from a maximum. Totals are therefore kept per day and
-    made anew for the days that changed, and the report is merged from them, not from minutes.
+    made anew for the channel days of a batch, and those channels' report is merged from them.
     """
     fact = store.table("minute_fact", by_day("event_minute"))
-    daily = store.table("daily_channel_totals", "day")
+    daily = store.table("daily_channel_totals", by_day("event_minute"))
     report = store.table(REPORTS[0], BY_CLIENT)
     compete = _minute_competition(sources, fact)
 
     def apply(batch: DataFrame, _: int) -> None:
         days = compete(batch)
-        per_day = fact.read(days).groupBy(*flag_groups(0), day_of("event_minute").alias("day"))
-        daily.replace(per_day.agg(*minute_totals()), days)
-        report.replace(report_from_totals(rolled_up(daily.read(), 0), sources["label_bridges"], 0))
+        aired = with_feed(batch.where("visible").dropna(subset="local_stop"), sources)
+        aired = aired_channel_days(aired.withColumnRenamed("media", "channel"), sources)
+        with materialized(aired, "channel-days") as saved:
+            touched, channel = broadcast_if_small(saved), channel_day()[:2]
+            minutes = join_by_key(fact.read(days), touched, channel_day(), "left_semi")
+            per_day = minutes.groupBy(*flag_groups(0), day_of("event_minute").alias("event_minute"))
+            replace_matching(daily, touched, per_day.agg(*minute_totals()), channel_day(), days)
+            totals = rolled_up(join_by_key(daily.read(), touched, channel, "left_semi"), 0)
+            rows = report_from_totals(totals, sources["label_bridges"], 0)
+            replace_matching(report, touched, rows, channel)
 
     return for_each_batch(hits, store, "channel_report", apply)
 
@@ -70,7 +81,7 @@ def _minute_competition(sources: Sources, fact: Table) -> Callable[[DataFrame],
     def compete(hits: DataFrame) -> list[str]:
         pieces = day_pieces(hits.where("visible").dropna(subset=["local_start", "local_stop"]))
         days = fact.slices_of(pieces.select(F.col("local_start").alias("event_minute")))
-        ratings = spanning_days(sources["audience_minutes"], "event_minute", days)
+        ratings = on_days(sources["audience_minutes"], "event_minute", days)
         batch = sources.replacing(hits=hits, audience_minutes=ratings)
         candidates = standalone_candidates(build_detections(batch, assets), without_repeats(batch))
         keep_best(fact, candidates, SHARED.slot(), SHARED.order(FACT_COLUMNS), days, on_boundary())

@@ -25,7 +25,7 @@ from airtime.operators.ratings import (
 )
 from airtime.plans.deliveries import QUARANTINE
 from airtime.plans.upserts import append_unseen, keep_best
-from airtime.scratch import materialize
+from airtime.scratch import materialized
 from airtime.sources.catalog import Sources
 from airtime.sources.store import Store, by_day
 from airtime.streaming.batches import append_once, for_each_batch, journal
@@ -44,10 +44,10 @@ def upsert_deliveries(files: DataFrame, store: Store) -> DataStreamWriter:
     quarantine = store.table(QUARANTINE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        typed = materialize(batch, "ratings")
-        append_once(quarantine, rejected(typed), batch_id)
-        usable = accepted(typed)
-        keep_best(table, usable, rating_key(), newest_first(), table.slices_of(usable))
+        with materialized(batch, "ratings") as typed:
+            append_once(quarantine, rejected(typed), batch_id)
+            usable = accepted(typed)
+            keep_best(table, usable, rating_key(), newest_first(), table.slices_of(usable))
 
     return for_each_batch(ratings, store, "delivered_audience", apply)
 

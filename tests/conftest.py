@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from airtime.session import start_session
 from airtime.sources.catalog import Sources
-from airtime.sources.store import Store
+from airtime.sources.store import Store, Table
 from tests.messy import messy_tables
 from tests.tables import SMALL_WORLD, write_tables
 
@@ -47,6 +47,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,6 +74,25 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context manager in which a job must fail just before it would publish some table."""
+    commit = Table._commit
+
+    @contextmanager
+    def stop(name: str) -> Iterator[None]:
+        def failing(table: Table, *arguments):
+            if table.folder.path.endswith(f"/{name}"):
+                raise OSError("stopped by the test")
+            return commit(table, *arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+            patch.setattr(Table, "_commit", failing)
+            yield
+
+    return stop
+
+
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for its duration."""

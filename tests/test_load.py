@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 from datetime import datetime
+from threading import Barrier
 
 import pytest
 
 from airtime.operators.overlaps import PER_CLIENT
+from airtime.operators.reports import REPORTS
+from airtime.plans import queries
 from airtime.plans.derived import assets_of, detections_of
-from airtime.plans.load import (
-    LOAD_SOURCES,
-    PUBLISHED_TABLES,
-    Load,
-    full_load,
-    load_in_turn,
-    refresh_stale_reports,
-)
+from airtime.plans.load import LOAD_SOURCES, PUBLISHED_TABLES, Load, full_load, load_in_turn
+from airtime.plans.stale_reports import refresh_stale_reports
 from airtime.scratch import scratch_store
 from airtime.sources.catalog import MissingColumnsError, Sources
-from airtime.sources.store import Table
+from airtime.sources.store import ConcurrentChangeError, Table
 from airtime.threads import run_together
-from tests.tables import hit, values
+from tests.tables import SMALL_WORLD, hit, values, write_tables
 
 LOADED_AT = datetime(2024, 3, 10, 2, 30)
 
@@ -72,10 +69,21 @@ def test_reports_left_stale_by_another_clients_load_can_be_refreshed(spark, make
     sources = make_sources(hits=RIVALS)
     for client in (1, 2):
         full_load(sources, store.path, None, client, loaded_at=LOADED_AT)
-    assert refresh_stale_reports(sources, store, None) == [1]
+    assert refresh_stale_reports(store, sources["label_bridges"], None) == {1: 1}
     together = full_load(sources, scratch_store(spark).path, None, [1, 2], loaded_at=LOADED_AT)
     assert contents(store) == contents(together)
-    assert refresh_stale_reports(sources, store, None) == []
+    assert refresh_stale_reports(store, sources["label_bridges"], None) == {}
+
+
+def test_a_stopped_refresh_still_clears_a_client_left_without_minutes(make_sources, store, stop_at):
+    sources = make_sources(hits=[RIVALS[0], *RIVALS[2:]])
+    for client in (1, 2):
+        full_load(sources, store.path, ["Channel One"], client)
+    others = [store.table(name).latest().folders["2"] for name in REPORTS]
+    with stop_at("report_event"):
+        refresh_stale_reports(store, sources["label_bridges"], ["Channel One"])
+    assert refresh_stale_reports(store, sources["label_bridges"], ["Channel One"]) == {1: 1}
+    assert [store.table(name).latest().folders for name in REPORTS] == [{"2": it} for it in others]
 
 
 def test_isolated_clients_keep_their_minutes(make_sources, store):
@@ -106,6 +114,30 @@ def test_a_load_that_is_overtaken_competes_again(make_sources, store, monkeypatc
     assert stored_hits(store) == [2, 3, 4]
 
 
+def test_concurrent_loads_that_collide_lose_and_double_nothing(spark, tmp_path, monkeypatch):
+    # Client 3 stops on the boundary of 13:00 and empties that minute for client 1.
+    hits = [*RIVALS, hit(5, 30, "12:59:50", "13:00:00"), hit(6, 11, "13:00:00", "13:00:30")]
+    network = [("One", "ONE", queries.REPORT_CHANNELS[0])]
+    folder = write_tables(tmp_path, SMALL_WORLD | {"hits": hits, "channel_map": network})
+    commit, all_ready, conflicts = Table._commit, Barrier(3, timeout=300), []
+
+    def colliding(table, schema, written, cleared, notes, based_on):
+        if based_on and not based_on.number:
+            all_ready.wait()
+        try:
+            return commit(table, schema, written, cleared, notes, based_on)
+        except ConcurrentChangeError:
+            conflicts.append(table.folder.path)
+            raise
+
+    monkeypatch.setattr(Table, "_commit", colliding)
+    account = queries.concurrent_client_loads(spark, folder)
+    assert len(conflicts) >= 2 and all(path.endswith("minute_fact") for path in conflicts)
+    minutes = account.where("table_name = 'minute_fact'")
+    assert [row[1:4] for row in values(minutes)] == [(1, 1, 20), (2, 2, 60), (3, 1, 60)]
+    assert values(account) == values(queries.full_load(spark, folder))
+
+
 def test_independent_loads_can_run_at_the_same_time(spark, make_sources, store):
     sources = make_sources(hits=[*RIVALS, hit(5, 30, "10:00:00", "10:00:30")])
     run_together(spark, lambda client: full_load(sources, store.path, None, client), [1, 2, 3])
@@ -145,6 +177,17 @@ def test_a_restart_does_only_what_was_left(spark, make_sources, store, monkeypat
     assert contents(store) == contents(unbroken)
 
 
+def test_a_restart_survives_another_clients_load_in_between(make_sources, store, stop_at):
+    sources = make_sources(hits=RIVALS)
+    with stop_at("minute_fact"):
+        Load(sources, store, 1, run_id="night", loaded_at=LOADED_AT).run(None)
+    full_load(sources, store.path, None, clients=2)
+    restart = Load(sources, store, 1, run_id="night")
+    restart.run(None)
+    assert restart.loaded_at == LOADED_AT and stored_hits(store) == [2, 3, 4]
+    assert {store.table(name).latest().number for name in PUBLISHED_TABLES} == {2}
+
+
 def test_a_missing_column_stops_the_load_before_it_writes(make_sources, store, tmp_path):
     sources = make_sources(hits=RIVALS)
     sources["label_bridges"].drop("flag_link").write.parquet(str(tmp_path / "bridges"))

@@ -8,12 +8,21 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtime.clients import of_clients
+from airtime.operators import minutes
+from airtime.operators.assets import build_assets
+from airtime.operators.intervals import each_step
 from airtime.operators.joins import detached
+from airtime.operators.reports import on_channels
 from airtime.operators.sizing import as_lookup, broadcast_if_tiny, spread
+from airtime.plans import backfill
 from airtime.plans.derived import detections_of, minute_fact_of
+from airtime.plans.incremental import merge_late_hits
+from airtime.plans.load import middle_client
 from airtime.queries import QUERIES
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
+from tests.tables import hit, values
 
 # No growing table is broadcast, partitions are many, and a few kilobytes already count as skewed.
 AS_IF_HUGE = {
@@ -71,6 +80,49 @@ def test_unused_asset_fields_are_not_carried_through_the_minute_fact(sources, pl
     assert "discipline#" not in plan_of(minute_fact_of(sources).select("client_id", "sport"))
 
 
+def steps_below(plan: str, step: str) -> str:
+    """The part of a plan that feeds the lowest step of some kind."""
+    *_, found = re.finditer(rf"^([ :+-]*).*?{step}.*\n", plan, re.MULTILINE)
+    return re.match(rf"(?:[ :+-]{{{len(found[1]) + 1},}}.*\n)*", plan[found.end() :])[0]
+
+
+def test_other_channels_are_dropped_before_minutes_are_expanded(sources, plan_of):
+    narrow = minute_fact_of(sources, ["Aurvel One"])
+    assert "aurvel one" in steps_below(plan_of(narrow), "Generate explode.*sequence")
+    assert values(narrow) == values(on_channels(minute_fact_of(sources), ["Aurvel One"]))
+
+
+def test_other_clients_metadata_is_dropped_before_it_is_shuffled(sources, plan_of):
+    client = middle_client(sources)
+    own = build_assets(sources, client)
+    assert "LeftSemi" in steps_below(plan_of(own), r"Exchange hashpartitioning\(asset_id")
+    assert values(own) == values(of_clients(build_assets(sources), client))
+
+
+def test_a_late_merge_scans_only_the_days_it_touches(make_sources, store, plan_of, monkeypatch):
+    sources, plans = make_sources(hits=[hit(1, 11, "10:00", "10:01")]), {}
+
+    def recording(rows: DataFrame, name: str) -> DataFrame:
+        plans[name] = plan_of(rows)
+        return materialize(rows, name)
+
+    monkeypatch.setattr(backfill, "materialize", recording)
+    fact = store.table("minute_fact").ensure(minute_fact_of(sources).schema)
+    merge_late_hits(sources, fact, sources["hits"])
+    bounds = r"local_start#\d+ >= 2024-01-09.*local_start#\d+ < 2024-01-11"
+    assert re.search(rf"Filter .*{bounds}.*\n.*FileScan parquet \[hit_id", plans["pieces"])
+
+
+@pytest.mark.parametrize("repeats", [1, 5000])
+def test_only_a_flood_gets_ratings_shuffled_twice(sources, plan_of, monkeypatch, repeats):
+    monkeypatch.setattr(minutes, "is_small", lambda _: False)
+    audience = sources["audience_minutes"]
+    flood = each_step(audience.dropna().limit(1), "copy", F.lit(1), F.lit(repeats)).drop("copy")
+    plan = plan_of(minute_fact_of(sources.replacing(audience_minutes=audience.union(flood))))
+    thinning = re.findall(r"WindowGroupLimit .*, \[average_audience.*Final", plan)
+    assert len(thinning) == (repeats > 1)
+
+
 def test_the_loads_joins_split_an_airing_that_is_a_third_of_all_hits(sources, plan_of, configured):
     usable = detections_of(sources).where("market IS NOT NULL AND local_start < local_stop")
     original = usable.orderBy("hit_id").first()

@@ -95,6 +95,16 @@ def test_compacting_keeps_the_rows_and_supersedes_their_folders(table, rows):
     assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["slice=1"] * 2
 
 
+def test_an_amendment_withdraws_and_adds_rows_without_rewriting_others(table, rows):
+    before = table.latest()
+    changes = rows((1, "a"), (None, "c"), (1, "x")).withColumn("goes", F.col("name") != "x")
+    table.amend(changes, "goes", before)
+    assert table.latest().folders["1"].items() >= before.folders["1"].items()
+    assert values(table.read()) == [(1, "x"), (2, "b")]
+    table.compact()
+    assert values(table.read()) == [(1, "x"), (2, "b")]
+
+
 def test_a_client_with_most_rows_is_read_by_several_tasks(spark, store):
     client = F.when(F.col("id") % 2 == 0, 99).otherwise(F.col("id") % 15).alias("client_id")
     table = store.table("numbers", BY_CLIENT)

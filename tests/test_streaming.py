@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from airtime import plain_sql
 from airtime.plans.deliveries import QUARANTINE
 from airtime.sources.catalog import Sources
-from airtime.sources.files import UnpackedFolder
+from airtime.sources.files import UnpackedFolder, announce_files, watch_files
 from airtime.sources.store import Table
 from airtime.streaming import hits, load, queries, ratings
-from airtime.streaming.batches import arrivals, drain
+from airtime.streaming.batches import arrivals, drain, replay
 from tests.comparison import assert_same_rows, sql_result
 from tests.tables import at, hit, values
 
@@ -83,6 +85,36 @@ def test_a_restart_quarantines_each_line_once(spark, messy_folder, store, tmp_pa
     assert_same_rows(store.read(QUARANTINE).toArrow(), expected)
 
 
+@pytest.mark.parametrize("table", ["minute_fact", "latest_hits", "coverage_blocks"])
+def test_eight_batches_write_little_more_than_the_final_rows(spark, data_dir, store, table):
+    sources = Sources.in_folder(spark, str(data_dir / "sf0.01"))
+    stream = replay(sources, "hits", batches=8)
+    jobs = {
+        "minute_fact": lambda: load.maintain_minute_fact(stream, sources, store),
+        "latest_hits": lambda: hits.maintain_latest_hits(stream, store),
+        "coverage_blocks": lambda: hits.maintain_coverage_blocks(stream, store),
+    }
+    job, scratch = jobs[table](), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
+    drain(job)
+    files = Path(store.path, table).rglob("*.parquet")
+    assert store.table(table).latest().number == 8
+    assert sum(pq.read_metadata(file).num_rows for file in files) < 2 * store.read(table).count()
+    assert set(scratch.glob("*/*")) == before
+
+
+def test_a_watched_folder_gives_hidden_and_later_files_once(spark, store, tmp_path):
+    folder, ledger = tmp_path / "text", str(tmp_path / "ledger")
+    (folder / "_late").mkdir(parents=True)
+    (folder / "_late" / ".a.txt").write_text("junk made up for the test")
+    job = ratings.upsert_deliveries(watch_files(spark, str(folder), "txt", ledger, 5), store)
+    drain(job)
+    (folder / "_b.txt").write_text("more junk")
+    announce_files(spark, str(folder), "txt", ledger, 5)
+    drain(job)
+    assert values(store.read(QUARANTINE), "file_path") == [("_b.txt",), ("_late/.a.txt",)]
+
+
 def test_a_minute_is_inserted_replaced_and_then_emptied_for_good(make_sources, store, inbox):
     stream, deliver = inbox
     job = load.maintain_minute_fact(stream, make_sources(), store)

@@ -18,6 +18,8 @@ import pytest
 
 from airtime.plans import queries
 from airtime.plans.deliveries import copy_workbook_folder
+from airtime.plans.workbook_sync import sync_workbooks, with_copied_totals
+from airtime.sources.quoted_text import read_records
 from airtime.sources.xlsx import UNREADABLE, Workbook
 from tests.spreadsheets import HEADER, ratings_workbook, sheet_xml, workbook
 from tests.tables import SMALL_WORLD, at, hit, rating, values, write_tables
@@ -118,6 +120,50 @@ def test_a_second_copy_replaces_the_first(spark, tmp_path):
     assert values(copy.set_aside, "file_path", "status") == [("bad.xlsx", "unreadable")]
 
 
+def test_hidden_names_are_copied_and_an_empty_workbook_is_set_aside(spark, tmp_path):
+    source, names = tmp_path / "in [1]", ["a.xlsx", "_b.xlsx", ".c.xlsx", "_late/d.xlsx"]
+    (source / "_late").mkdir(parents=True)
+    for name in names:
+        (source / name).write_bytes(ratings_workbook(ROW))
+    (source / "empty.xlsx").touch()
+    copy = copy_workbook_folder(spark, str(source), str(tmp_path / "out"))
+    assert values(copy.rows, "file_path") == sorted(zip(names))
+    assert values(copy.set_aside, "file_path", "status") == [("empty.xlsx", "unreadable")]
+
+
+def test_a_sync_touches_only_what_changed_and_can_be_rerun(spark, tmp_path, stop_at):
+    source, target = tmp_path / "in", tmp_path / "out"
+    (source / "_late").mkdir(parents=True)
+
+    def deliver(name: str, *ids: str) -> None:
+        (source / name).write_bytes(ratings_workbook(*([one, *ROW[1:]] for one in ids)))
+
+    def copies() -> dict[str, int]:
+        return {one.read_text()[1]: one.stat().st_mtime_ns for one in target.glob("copies/*.txt")}
+
+    for name in ("kept", "changed", "emptied", "moved"):
+        deliver(f"{name}.xlsx", name[0])
+    sync_workbooks(spark, str(source), str(target))
+    before = copies()
+    deliver("changed.xlsx", "x", "y")
+    (source / "emptied.xlsx").write_bytes(b"")
+    (source / "moved.xlsx").rename(source / "_late" / ".moved.xlsx")
+    with stop_at("_accounts"):
+        sync_workbooks(spark, str(source), str(target))
+    assert set(copies()) >= set(before) == set("kcem")
+
+    account = with_copied_totals(sync_workbooks(spark, str(source), str(target)), str(target))
+    assert values(account, "file_path", "run_no", "change_type", "status", "records") == [
+        ("_late/.moved.xlsx", 2, "added", "ok", 1),
+        ("changed.xlsx", 2, "changed", "ok", 2),
+        ("emptied.xlsx", 2, "changed", "unreadable", 0),
+        ("kept.xlsx", 2, "unchanged", "ok", 1),
+        ("moved.xlsx", 2, "removed", None, 0),
+    ]
+    assert copies()["k"] == before["k"]
+    assert [line[1] for (line,) in values(read_records(spark, str(target)))] == list("kmxy")
+
+
 def test_typed_copy_counts_the_cells_that_fail(spark, file_store):
     rows = [
         ["7.9", "GB", "ONE", " 2024-02-29", "20:00", "-12.7", "1.239"],
