@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.operators.sizing import MEGABYTE, as_lookup, input_bytes
-from airtime.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",

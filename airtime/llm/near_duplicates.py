@@ -24,7 +24,7 @@ from airtime.llm.arrays import bounds_of, ranges
 from airtime.llm.corpus import one_row_per_id
 from airtime.llm.minhash import MinHash
 from airtime.operators.components import component_roots
-from airtime.operators.sizing import MEGABYTE, as_lookup, input_bytes, is_small, spread
+from airtime.operators.sizing import MEGABYTE, as_lookup, broadcast_if_small, input_bytes, spread
 from airtime.scratch import materialize
 
 # A block of a tile holds about this many shingles, with each document counted as 500 at least.
@@ -70,7 +70,7 @@ def _groups(keyed: DataFrame, minhash: MinHash, block_shingles: int) -> DataFram
     central = materialize(
         members.groupBy("doc_id").agg(F.sum("bucket_size").alias("centrality")), "candidates"
     )
-    candidates = _small(central.select("doc_id"))
+    candidates = broadcast_if_small(central.select("doc_id"))
     sets = materialize(minhash.shingle_sets(texts.join(candidates, "doc_id", "left_semi")), "sets")
     signatures = distinct.select("doc_id", "signature").join(candidates, "doc_id", "left_semi")
 
@@ -92,23 +92,23 @@ def _groups(keyed: DataFrame, minhash: MinHash, block_shingles: int) -> DataFram
     )
 
 
-def _small(saved: DataFrame) -> DataFrame:
-    """Broadcast a saved table if its files are small; else hot keys are split in the shuffle."""
-    return F.broadcast(saved) if is_small(saved) else saved
+def _saved_lookup(rows: DataFrame, name: str) -> DataFrame:
+    """An aggregate as a table, to be broadcast if small or else joined with its hot keys split."""
+    return broadcast_if_small(materialize(rows, name))
 
 
 def _roots(saved_edges: DataFrame) -> DataFrame:
     """Connected components. Edges are read in few tasks each, since tasks join up their own."""
     tasks = max(1, math.ceil(input_bytes(saved_edges) / (8 * MEGABYTE)))
-    return _small(component_roots(saved_edges.coalesce(tasks)))
+    return broadcast_if_small(component_roots(saved_edges.coalesce(tasks)))
 
 
 def _bucket_members(distinct: DataFrame) -> DataFrame:
     """``bucket``, ``doc_id`` and ``bucket_size`` for the band keys that several documents have."""
     keys = distinct.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = keys.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    shared = materialize(sizes.where(F.col("bucket_size") > 1), "buckets")
-    return materialize(keys.join(_small(shared), "bucket"), "members")
+    shared = _saved_lookup(sizes.where(F.col("bucket_size") > 1), "buckets")
+    return materialize(keys.join(shared, "bucket"), "members")
 
 
 def _pivot_links(
@@ -119,9 +119,9 @@ def _pivot_links(
     The member in the fullest buckets is closest to the text that the others were copied from.
     """
     best = F.max(F.struct("centrality", F.col("doc_id").alias("pivot"))).alias("best")
-    pivots = members.join(_small(central), "doc_id").groupBy("bucket").agg(best)
+    pivots = members.join(broadcast_if_small(central), "doc_id").groupBy("bucket").agg(best)
     pairs = (
-        members.join(_small(materialize(pivots.select("bucket", "best.*"), "pivots")), "bucket")
+        members.join(_saved_lookup(pivots.select("bucket", "best.*"), "pivots"), "bucket")
         .where(F.col("doc_id") != F.col("pivot"))
         .select("doc_id", "pivot", "centrality")
         .distinct()
@@ -161,15 +161,15 @@ def _unsettled(
     )
     teamed = (
         members.where(F.col("bucket_size") > 2)
-        .join(_small(teams), "doc_id", "left")
+        .join(broadcast_if_small(teams), "doc_id", "left")
         .select("bucket", "doc_id", F.coalesce("team", "doc_id").alias("team"))
     )
     mixed = teamed.groupBy("bucket").agg((F.min("team") < F.max("team")).alias("mixed"))
     contested = materialize(
-        teamed.join(_small(materialize(mixed.where("mixed"), "mixed")), "bucket", "left_semi"),
+        teamed.join(_saved_lookup(mixed.where("mixed"), "mixed"), "bucket", "left_semi"),
         "contested",
     )
-    sized = contested.join(_small(_private_counts(sets, contested)), "doc_id")
+    sized = contested.join(broadcast_if_small(_private_counts(sets, contested)), "doc_id")
     least = sized.groupBy("bucket").agg(
         F.min("doc_id").alias("anchor"),
         F.min("size").alias("least_size"),
@@ -181,7 +181,7 @@ def _unsettled(
         F.col("size") + F.col("least_private"), F.col("private") + F.col("least_size")
     )
     return materialize(
-        sized.join(_small(materialize(least, "bucket-bounds")), "bucket")
+        sized.join(_saved_lookup(least, "bucket-bounds"), "bucket")
         .where(100 * most_shared >= minhash.percent * least_union)
         .select("doc_id", "anchor", "team", "size")
         .distinct(),
@@ -191,7 +191,7 @@ def _unsettled(
 
 def _private_counts(sets: DataFrame, among: DataFrame) -> DataFrame:
     """The ``size`` of some documents' sets, and how many shingles no other of them has."""
-    chosen = sets.join(_small(among.select("doc_id").distinct()), "doc_id", "left_semi")
+    chosen = sets.join(broadcast_if_small(among.select("doc_id").distinct()), "doc_id", "left_semi")
     owners = (
         chosen.select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
@@ -230,7 +230,7 @@ def _tiles(unsettled: DataFrame, block_shingles: int) -> DataFrame:
     )
     in_main, draw = F.col("team") == F.col("main_team"), F.xxhash64("doc_id")
     main, other = F.col("main_blocks"), F.col("other_blocks")
-    return docs.join(_small(materialize(layouts, "layouts")), "crowd").select(
+    return docs.join(_saved_lookup(layouts, "layouts"), "crowd").select(
         "doc_id",
         "team",
         "crowd",

@@ -28,10 +28,11 @@ from tokenizers import Tokenizer
 from airtime.llm.arrays import binary_rows, bounds_of, mix, runs, text_runs
 from airtime.llm.corpus import one_row_per_id, range_number, range_starts
 from airtime.llm.perfect_hash import PerfectHash
-from airtime.llm.task_files import new_folder, open_file, whole_file
 from airtime.llm.tokenizing import ENCODING_RUN_BYTES, share_tokenizer, worker_encoder
 from airtime.operators.sizing import MEGABYTE
 from airtime.scratch import materialize
+from airtime.sources.folders import new_folder
+from airtime.sources.task_files import open_file, whole_file
 
 SHARD_INPUT_BYTES = 8 * MEGABYTE
 PARTITION_KEYS = 16_384

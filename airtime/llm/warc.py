@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airtime.llm.task_files import new_folder, open_file, whole_file
 from airtime.operators.sizing import MEGABYTE
+from airtime.sources.folders import new_folder
+from airtime.sources.task_files import open_file, whole_file
 
 ARCHIVE_BYTES = 32 * MEGABYTE
 

@@ -44,9 +44,13 @@ def table(spark, records: list[tuple]):
     return spark.createDataFrame(records, "header string, block binary").coalesce(2)
 
 
+def fields_of(header: str) -> list[list[str]]:
+    return [line.split(": ", 1) for line in header.split("\r\n")[1:]]
+
+
 def derived(spark, records: list[tuple]) -> list[tuple[dict, bytes]]:
     rows = build_derivatives(with_clashes(table(spark, records))).collect()
-    return [(dict(f.split(": ", 1) for f in row.header.split("\r\n")[1:]), row.block) for row in rows]
+    return [(dict(fields_of(row.header)), row.block) for row in rows]
 
 
 def test_a_page_is_read_without_what_is_hidden():
@@ -78,9 +82,9 @@ def test_derivatives_are_linked_and_keep_the_source_headers_and_digests(spark):
         assert fields["WARC-Block-Digest"] == digest(block)
         assert fields["Content-Length"] == str(len(block))
     assert json.loads(account) == {
-        "warc_headers": [line.split(": ", 1) for line in source[0].split("\r\n")[1:]],
+        "warc_headers": fields_of(source[0]),
         "http_status": "HTTP/1.1 200 OK",
-        "http_headers": [["Content-Type", "text/html"], ["Set-Cookie", "a=1"], ["Set-Cookie", "b=2"]],
+        "http_headers": [["Content-Type", "text/html"], *(line.split(": ") for line in cookies)],
         "block_digest": digest(source[1]),
         "block_digest_matches": False,
         "payload_digest": digest(payload),
@@ -152,7 +156,8 @@ def test_a_damaged_archive_gives_its_whole_records_and_an_error(spark, tmp_path)
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     files = spark.createDataFrame([[str(tmp_path / name)] for name in contents], "path string")
-    found = [(r.path.rpartition("/")[2], r.position, bool(r.error)) for r in read_warc(files).collect()]
+    rows = read_warc(files).collect()
+    found = [(row.path.rpartition("/")[2], row.position, bool(row.error)) for row in rows]
     damaged = [(name, at, at == 1) for name in ("cut", "junk", "zipped-cut") for at in (0, 1)]
     assert sorted(found) == sorted([*damaged, ("plain", 0, False), ("plain", 1, False)])
 

@@ -139,10 +139,13 @@ def test_held_out_labels_and_partitioning_change_no_model(spark):
     assert list(lexicon.weights) == ["grumblefink"]
     assert lexicon == learn_lexicon(docs.repartition(3), labels_of(spark, flipped))
     rules = fit_quality_rules(docs, labels_of(spark, true))
-    assert rules.weights and rules == fit_quality_rules(docs.repartition(3), labels_of(spark, flipped))
+    assert rules.weights
+    assert rules == fit_quality_rules(docs.repartition(3), labels_of(spark, flipped))
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], 0.5), ([(0, 1, 1)], 0.75), ([(0, 0, 0)], 0.25)])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], 0.5), ([(0, 1, 1)], 0.75), ([(0, 0, 0)], 0.25)]
+)
 def test_models_from_no_labels_or_one_kind_score_all_texts_alike(spark, rows, expected):
     docs, labels = documents(spark, {0: "some text", 1: None}), labels_of(spark, rows)
     for fit, score in ((fit_quality_rules, score_quality), (learn_lexicon, score_toxicity)):

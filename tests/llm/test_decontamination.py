@@ -60,9 +60,10 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
 def test_a_sliding_window_has_the_fingerprint_of_its_shingles_alone():
     draw = np.random.default_rng(1)
     shingles, weights = draw.integers(0, 2**64, 50, np.uint64), draw.integers(1, 12, 50)
-    sliding = window_fingerprints(running_votes(shingles, weights), np.arange(40), np.arange(40) + 9)
+    starts = np.arange(40)
+    sliding = window_fingerprints(running_votes(shingles, weights), starts, starts + 9)
     for start, found in enumerate(sliding.tolist()):
-        voters = list(zip(shingles[start : start + 9].tolist(), weights[start : start + 9].tolist()))
+        voters = list(zip(shingles.tolist(), weights.tolist()))[start : start + 9]
         votes = [sum(w if value >> bit & 1 else -w for value, w in voters) for bit in range(64)]
         assert found == sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
 

@@ -51,8 +51,8 @@ def test_a_passage_has_the_same_inner_phrases_at_any_offset(spark):
 
 def test_likeness_estimates_the_share_of_common_phrases(spark):
     text, other = prose(800, 3), prose(800, 4)
-    texts = {0: text, 1: text, 2: text[:3000] + other[:3000], 3: other, 4: text[3000:] + text[:3000]}
-    docs = documents(spark, texts)
+    texts = [text, text, text[:3000] + other[:3000], other, text[3000:] + text[:3000]]
+    docs = documents(spark, enumerate(texts))
     names = dict(phrases(docs).groupBy("doc_id").agg(F.collect_set("name")).collect())
     estimate = likeness(fingerprint(F.col("text")), fingerprint(F.lit(text)))
     estimates = dict(docs.select("doc_id", estimate).collect())

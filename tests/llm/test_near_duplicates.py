@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -66,14 +67,14 @@ def test_the_query_agrees_with_brute_force_on_the_sample_corpus(spark, data_dir)
 
 
 def test_large_groups_that_are_clearly_alike_or_apart_need_no_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_tile_links", lambda tiled, _: tiles.append(tiled) or none)
-    none, tiles = spark.createDataFrame([], "doc_id long, other long"), []
+    compare_tiles = Mock(wraps=near_duplicates._tile_links)
+    monkeypatch.setattr(near_duplicates, "_tile_links", compare_tiles)
     copied, template = " ".join(words(200, 5)), " ".join(words(85, 6))
     texts = {number: f"{copied} copy{number}" for number in range(2000)}
     texts |= {number: " ".join([template, *words(18, number)]) for number in range(2000, 4000)}
     groups = near_duplicate_groups(documents(spark, texts))
     assert sorted(row.doc_id for row in groups.where("kept").collect()) == [0, *range(2000, 4000)]
-    assert all(tiled.isEmpty() for tiled in tiles)
+    assert all(call.args[0].isEmpty() for call in compare_tiles.call_args_list)
 
 
 @pytest.mark.parametrize("bits", [1, 2, 8])

@@ -28,7 +28,8 @@ def sequences_of(packed) -> list[list]:
     for row in packed.orderBy("offset", "length").collect():
         sequences[row.sequence_id].append(row)
     for rows in sequences.values():
-        assert [row.offset for row in rows] == [0, *accumulate(row.length or 0 for row in rows)][:-1]
+        ends = accumulate(row.length or 0 for row in rows[:-1])
+        assert [row.offset for row in rows] == [0, *ends]
     return list(sequences.values())
 
 

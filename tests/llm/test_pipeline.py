@@ -38,7 +38,8 @@ def test_each_filter_drops_just_its_own_kind(spark, folder):
     for (name, stage), dropped in zip(corpus_pipeline.STAGES, (TOXIC, JUNK, COPIES, LEAKING)):
         kept = materialize(stage(spark, docs, folder), name)
         assert kept.dtypes == docs.dtypes
-        assert sorted(kept.collect()) == sorted(r for r in docs.collect() if r.doc_id not in dropped)
+        expected = [row for row in docs.collect() if row.doc_id not in dropped]
+        assert sorted(kept.collect()) == sorted(expected)
         docs = kept
 
 

@@ -19,7 +19,7 @@ def judged(spark, labelled: list[tuple], **options) -> list:
 
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = {
-        "https://WWW.Example.ORG/es/a?x=/b": ("www.example.org", "/es/a", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/a?x=/b": ("m.example.org", "/es/a", "example.org/es/", "block"),
         "http://example.org/en/12#top": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/en/21": ("example.org", "/en/21", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
