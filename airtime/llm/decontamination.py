@@ -125,7 +125,7 @@ def _scan(texts: DataFrame, items: pa.Table, rule: LeakRule) -> DataFrame:
             shared.value["index"] = _Items(shared.value["items"]["text"].combine_chunks(), rule)
         item_ids = shared.value["items"]["item_id"].combine_chunks()
         for batch in batches:
-            for rows in (batch[run] for run in text_runs(batch["text"])):
+            for rows in (batch[run] for run in text_runs(batch["text"], 2 * MEGABYTE)):
                 if leaks := shared.value["index"].leaks(rows["text"]):
                     row, item, *measures = map(list, zip(*leaks))
                     keys = rows.select(["doc_id", "text_hash"]).take(row).columns
@@ -149,58 +149,61 @@ class _Items:
     def __init__(self, texts: pa.Array, rule: LeakRule):
         self._rule = rule
         self._shingles, self._bounds = _shingles(texts, rule.shingle_words)
-        self._sizes = np.diff(self._bounds)
+        sizes = np.diff(self._bounds)
         self._known, uses = np.unique(self._shingles, return_counts=True)
         self._known_weights = _weight(uses)
         self._screen = np.zeros(1 << _SCREEN_BITS, bool)
         self._screen[self._known >> (64 - _SCREEN_BITS)] = True
-        self._index = HammingIndex(
-            self._fingerprints(self._shingles, self._bounds[:-1], self._bounds[1:]), rule.radius
-        )
+        prints = self._fingerprints(self._shingles, self._bounds[:-1], self._bounds[1:])
+        self._by_size = {}
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            items = np.flatnonzero(sizes == size)
+            self._by_size[size] = items, HammingIndex(prints[items], rule.radius)
 
     def leaks(self, texts: pa.Array) -> list[tuple]:
         """Text number, item number, first word, distance and similarity of each leak."""
         shingles, bounds = _shingles(texts, self._rule.shingle_words)
-        starts, stops, sizes, owners = self._windows(shingles, bounds)
         best: dict[tuple[int, int], tuple] = {}
-        for windows, items, distances in self._index.search(
-            self._fingerprints(shingles, starts, stops)
-        ):
-            order = np.flatnonzero(self._sizes[items] == sizes[windows])
-            found = zip(*(part[order].tolist() for part in (distances, windows, items)))
-            for distance, window, item in sorted(set(found)):
-                key, word = (owners[window], item), starts[window] - bounds[owners[window]]
-                if key in best and best[key][0] == 1 and (distance or word > -best[key][1]):
-                    continue
-                shared, union = self._overlap(shingles[starts[window] : stops[window]], item)
-                if 100 * shared >= self._rule.percent * union:
-                    best[key] = max(best.get(key, ()), (shared / union, -word, distance))
+        for distance, start, stop, text, item in self._candidates(shingles, bounds):
+            word, so_far = start - bounds[text], best.get((text, item), (0,))
+            # Only an earlier verbatim copy can improve on a verbatim copy.
+            if so_far[0] == 1 and (distance or word > -so_far[1]):
+                continue
+            shared, union = self._overlap(shingles[start:stop], item)
+            if 100 * shared >= self._rule.percent * union:
+                best[text, item] = max(so_far, (shared / union, -word, distance))
         return [(*key, -word, distance, score) for key, (score, word, distance) in best.items()]
 
+    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Distance, start, stop, text and item wherever a window is within an item's radius."""
+        known = np.flatnonzero(self._screen[(shingles >> (64 - _SCREEN_BITS)).view(np.int64)])
+        for size, (items, index) in self._by_size.items():
+            starts, stops, texts = self._windows(known, bounds, size)
+            if not len(starts):
+                continue
+            for at, entries, distances in index.search(self._fingerprints(shingles, starts, stops)):
+                found = distances, starts[at], stops[at], texts[at], items[entries]
+                yield from sorted(set(zip(*(part.tolist() for part in found))))
+
     def _weights(self, shingles: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self._known, shingles).clip(max=len(self._known) - 1)
         return np.where(self._known[at] == shingles, self._known_weights[at], _weight(1))
 
-    def _windows(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Start, stop, item size and text of the windows with enough known shingles, by start."""
-        known = np.flatnonzero(self._screen[(shingles >> (64 - _SCREEN_BITS)).view(np.int64)])
-        owners = np.searchsorted(bounds, known, side="right") - 1
-        after_previous = np.maximum(np.append(0, known + 1)[:-1], bounds[owners])
-        found = [np.empty((4, 0), np.int64)]
-        for size in np.unique(self._sizes[self._sizes > 0]).tolist():
-            # Each window is listed under the first known shingle that it holds.
-            last = known[-(-size * self._rule.percent // 100) - 1 :]
-            first = np.flatnonzero(last - known[: len(last)] < size)
-            first = first[last[first] < bounds[owners[first] + 1]]
-            text = owners[first]
-            low = np.maximum(last[first] - size + 1, after_previous[first])
-            high = np.minimum(known[first], np.maximum(bounds[text + 1] - size, bounds[text]))
-            counts = np.maximum(high - low + 1, 0)
-            starts, text = ranges(low, counts), np.repeat(text, counts)
-            stops = np.minimum(starts + size, bounds[text + 1])
-            found.append(np.stack([starts, stops, np.full(len(starts), size), text]))
-        windows = np.concatenate(found, axis=1)
-        return windows[:, np.argsort(windows[0], kind="stable")]
+    def _windows(self, known: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """Start, stop and text of the windows that hold enough of the ``known`` positions.
+
+        Each is listed under the first of those that it holds, so they come in order and once.
+        """
+        last = known[max(-(-size * self._rule.percent // 100), 1) - 1 :]
+        first = np.flatnonzero(last - known[: len(last)] < size)
+        texts = np.searchsorted(bounds, known[first], side="right") - 1
+        begins, ends = bounds[texts], bounds[texts + 1]
+        after_previous = np.maximum(np.where(first, known[first - 1] + 1, 0), begins)
+        low = np.maximum(last[first] - size + 1, after_previous)
+        high = np.minimum(known[first], np.maximum(ends - size, begins))
+        counts = np.maximum(high - low + 1, 0) * (last[first] < ends)
+        starts, texts = ranges(low, counts), np.repeat(texts, counts)
+        return starts, np.minimum(starts + size, bounds[texts + 1]), texts
 
     def _fingerprints(
         self, shingles: np.ndarray, starts: np.ndarray, stops: np.ndarray

@@ -8,13 +8,13 @@ differ in at most ``r // blocks`` bits in some block, so looking there misses no
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 
 from airtime.llm.arrays import bounds_of, ranges, runs
 
-_BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _PROBES_AT_A_TIME = 1 << 19
 
 
@@ -32,24 +32,31 @@ def window_fingerprints(votes: np.ndarray, starts: np.ndarray, stops: np.ndarray
 
 
 class HammingIndex:
-    """Fingerprints, filed under the value of each of their 16-bit blocks."""
+    """Fingerprints, filed under the value of each of their blocks.
+
+    Narrow blocks need few probes and wide ones give few false candidates, so their number is
+    chosen by the size of the index. Every choice finds the same pairs.
+    """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        keys = _block_keys(fingerprints).ravel()
-        self._entries = np.argsort(keys, kind="stable") // _BLOCKS
-        self._bounds = bounds_of(np.bincount(keys, minlength=_BLOCKS * _BLOCK_VALUES))
-        self._filled = np.diff(self._bounds) > 0
-        flipped = np.bitwise_count(np.arange(_BLOCK_VALUES))
-        self._flips = np.flatnonzero(flipped <= radius // _BLOCKS)
+        blocks = min(range(4, 65), key=lambda count: _cost(len(fingerprints), radius, count))
+        widths = _block_widths(blocks)
+        self._shifts, self._masks = bounds_of(widths)[:-1], (1 << widths) - 1
+        self._tags = np.arange(blocks) << widths[0]
+        keys = self._keys(fingerprints).ravel()
+        self._entries = np.argsort(keys, kind="stable") // blocks
+        self._bounds = bounds_of(np.bincount(keys, minlength=blocks << widths[0]))
+        values = np.arange(1 << widths[0])
+        few_bits = np.bitwise_count(values) <= radius // blocks
+        self._probed, self._flips = np.nonzero(few_bits & (values <= self._masks[:, None]))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Bounded runs of query number, entry number and distance. A pair may come repeatedly."""
-        for run in runs(np.full(len(queries), _BLOCKS * len(self._flips)), _PROBES_AT_A_TIME):
-            probes = (_block_keys(queries[run])[:, :, None] ^ self._flips).ravel()
-            hits = np.flatnonzero(self._filled[probes])
-            asking, starts = run.start + hits // (_BLOCKS * len(self._flips)), probes[hits]
-            starts, counts = self._bounds[starts], self._bounds[starts + 1] - self._bounds[starts]
+        for run in runs(np.full(len(queries), len(self._flips)), _PROBES_AT_A_TIME):
+            probes = (self._keys(queries[run])[:, self._probed] ^ self._flips).ravel()
+            starts, counts = self._bounds[probes], self._bounds[probes + 1] - self._bounds[probes]
+            asking = run.start + np.arange(len(probes)) // len(self._flips)
             for part in runs(counts, _PROBES_AT_A_TIME):
                 query = np.repeat(asking[part], counts[part])
                 entry = self._entries[ranges(starts[part], counts[part])]
@@ -57,7 +64,18 @@ class HammingIndex:
                 near = distance <= self._radius
                 yield query[near], entry[near], distance[near]
 
+    def _keys(self, fingerprints: np.ndarray) -> np.ndarray:
+        return fingerprints.view(np.int64)[:, None] >> self._shifts & self._masks | self._tags
+
+
+def _block_widths(blocks: int) -> np.ndarray:
+    return 64 // blocks + (np.arange(blocks) < 64 % blocks)
+
 
-def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
-    blocks = fingerprints.astype("<u8").view("<u2").reshape(-1, _BLOCKS)
-    return blocks + np.arange(_BLOCKS) * _BLOCK_VALUES
+def _cost(entries: int, radius: int, blocks: int) -> float:
+    """The probes of one query, plus the entries that they turn up by chance."""
+    return sum(
+        math.comb(width, flipped) * (1 + entries / 2**width)
+        for width in _block_widths(blocks).tolist()
+        for flipped in range(radius // blocks + 1)
+    )
