@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.operators.sizing import MEGABYTE, as_lookup, input_bytes
+from airtime.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -21,6 +22,9 @@ SCHEMAS = {
 
 _MOST_RANGES = 100_000
 
+# What Spark reports for rows that don't come from files.
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The corpus table stored as ``<folder>/<name>.parquet``."""
@@ -59,13 +63,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
     ignored, and a document labelled twice takes the greater label.
     """
     usable = labels.where(~is_held_out(F.col("doc_id")) & F.col(label).isNotNull())
-    chosen = (
+    eligible = materialize(
         usable.groupBy("doc_id")
         .agg(F.max((F.col(label).cast("int") > 0).cast("int")).alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most_rows)
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi"),
+        "labelled-ids",
     )
+    # Thinning by the same hash first leaves few rows for the one task that makes the final cut.
+    draw, share = F.xxhash64("doc_id"), (2 * most_rows + 100) / max(eligible.count(), 1)
+    chosen = eligible.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "doc_id").limit(most_rows)
     texts = docs.select("doc_id", "text").join(as_lookup(chosen, "sample-ids"), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
@@ -77,6 +83,8 @@ def range_starts(docs: DataFrame, range_bytes: int = 8 * MEGABYTE) -> list[int]:
     larger ranges, which keeps this list short.
     """
     size = input_bytes(docs)
+    if size >= _UNKNOWN_SIZE:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     wanted = max(math.ceil(size / range_bytes), min(cores, math.ceil(size / MEGABYTE)), 1)
     ids = docs.select("doc_id").repartitionByRange(min(wanted, _MOST_RANGES), "doc_id")

@@ -40,9 +40,12 @@ def count_tokens(
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     frequencies = _pre_token_frequencies(spread(texts), shared)
     vocabulary = materialize(_piece_counts(frequencies, shared), "pre-tokens")
+    # Only so many can have this share of all uses, which bounds the rows that the limit ranks.
+    uses = vocabulary.agg(F.sum("documents")).first()[0] or 0
+    widespread = F.col("documents") > max(2, uses / (100 * max(common_pre_tokens, 1)))
     common = (
         vocabulary.where(F.octet_length("pre_token") <= _LONGEST_COMMON_BYTES)
-        .where(F.col("documents") > 2)
+        .where(widespread)
         .orderBy(F.desc("documents"), "pre_token")
         .limit(common_pre_tokens)
         .select("pre_token", F.col("pieces").alias("common_pieces"))
