@@ -21,14 +21,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airtime.llm.arrays import SPACE, ranges, runs, shingle_hashes, text_runs, word_hashes
+from airtime.llm.arrays import (
+    SPACE,
+    long_rows,
+    ranges,
+    runs,
+    shingle_hashes,
+    text_runs,
+    word_hashes,
+)
 from airtime.llm.simhash import HammingIndex, running_votes, window_fingerprints
 from airtime.operators.joins import stack
 from airtime.operators.sizing import MEGABYTE, as_lookup, spread
+from airtime.scratch import materialize
 
 BLOCK_BYTES = 8 * MEGABYTE
 
@@ -75,10 +84,14 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
-    block = F.pmod(F.xxhash64("item_id", "text"), blocks)
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), blocks))
+    uses = _shingle_uses(items, rule.shingle_words)
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    return stack(_scan(texts, items.where(block == at).toArrow(), rule) for at in range(blocks))
+    return stack(
+        _scan(texts, *(rows.where(F.col("block") == at).toArrow() for rows in (items, uses)), rule)
+        for at in range(blocks)
+    )
 
 
 def flag_contaminated(
@@ -117,12 +130,25 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
     return docs.select(F.struct("*").alias("row")).join(as_lookup(leaks, "leaks"), same, "left")
 
 
-def _scan(texts: DataFrame, items: pa.Table, rule: LeakRule) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast({"items": items})
+def _shingle_uses(items: DataFrame, width: int) -> DataFrame:
+    """Each ``shingle`` of each ``block``, with its ``uses`` in the whole benchmark."""
+
+    @F.arrow_udf("array<long>")
+    def item_shingles(texts: pa.Array) -> pa.Array:
+        return long_rows(*_shingles(texts, width))
+
+    shingles = items.select("block", F.explode(item_shingles("text")).alias("shingle"))
+    uses = F.sum("count").over(Window.partitionBy("shingle"))
+    counted = shingles.groupBy("shingle", "block").count()
+    return materialize(counted.withColumn("uses", uses), "benchmark-shingles")
+
+
+def _scan(texts: DataFrame, items: pa.Table, uses: pa.Table, rule: LeakRule) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast({"items": items, "uses": uses})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "index" not in shared.value:
-            shared.value["index"] = _Items(shared.value["items"]["text"].combine_chunks(), rule)
+            shared.value["index"] = _Items(shared.value["items"], shared.value["uses"], rule)
         item_ids = shared.value["items"]["item_id"].combine_chunks()
         for batch in batches:
             for rows in (batch[run] for run in text_runs(batch["text"], 2 * MEGABYTE)):
@@ -146,12 +172,12 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 class _Items:
     """One block of the benchmark, indexed in a worker."""
 
-    def __init__(self, texts: pa.Array, rule: LeakRule):
+    def __init__(self, block: pa.Table, uses: pa.Table, rule: LeakRule):
         self._rule = rule
-        self._shingles, self._bounds = _shingles(texts, rule.shingle_words)
+        self._shingles, self._bounds = _shingles(block["text"].combine_chunks(), rule.shingle_words)
         sizes = np.diff(self._bounds)
-        self._known, uses = np.unique(self._shingles, return_counts=True)
-        self._known_weights = _weight(uses)
+        self._known, rows = np.unique(uses["shingle"].to_numpy().view(np.uint64), return_index=True)
+        self._known_weights = _weight(uses["uses"].to_numpy()[rows])
         self._screen = np.zeros(1 << _SCREEN_BITS, bool)
         self._screen[self._known >> (64 - _SCREEN_BITS)] = True
         prints = self._fingerprints(self._shingles, self._bounds[:-1], self._bounds[1:])
@@ -228,5 +254,5 @@ class _Items:
 
 
 def _weight(uses):
-    """An integer weight that falls with a shingle's uses in the benchmark block."""
+    """An integer weight that falls with a shingle's uses in the benchmark."""
     return np.ceil(12 / np.sqrt(uses)).astype(np.int64)

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -72,6 +72,12 @@ def write_warc(records: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES
     return records.sparkSession.read.schema(schema).parquet(listing)
 
 
+def find_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every ``.warc`` and ``.warc.gz`` file at any depth below a folder."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{warc,warc.gz}"}
+    return spark.read.load(folder, "binaryFile", **options).select("path")
+
+
 def read_warc(files: DataFrame) -> DataFrame:
     """The records of the plain or gzipped archives that ``files`` names in ``path``.
 

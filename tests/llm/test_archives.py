@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airtime.llm.derivatives import build_derivatives
 from airtime.llm.html_text import Page, parse_page
-from airtime.llm.warc import header_field, read_warc, write_warc
+from airtime.llm.warc import find_archives, header_field, read_warc, write_warc
 from tests.llm.texts import LONG_TEXT, with_clashes
 
 PAGE = (
@@ -137,7 +137,8 @@ def test_records_round_trip_through_gzipped_archives(spark, tmp_path):
     records = [response(str(n), b"\r\n\r\nWARC/1.0\r\n" + bytes(range(n))) for n in range(60)]
     files = write_warc(table(spark, [*records, (None, b"")]), str(tmp_path), archive_bytes=3000)
     assert files.count() > 3 and files.agg(F.sum("records")).first()[0] == 60
-    read = read_warc(files)
+    read = read_warc(find_archives(spark, str(tmp_path)))
+    assert read_warc(files).count() == 60
     assert sorted((row.header, row.block) for row in read.collect()) == sorted(records)
     dates = read.select(*(header_field(read.header, name) for name in ("WARC-Date", "Absent")))
     assert set(map(tuple, dates.collect())) == {("2024-03-01T00:00:00Z", None)}

@@ -95,10 +95,12 @@ def test_leaks_are_those_that_comparing_every_window_finds(spark):
     assert sorted(row.doc_id for row in verbatim.collect()) == [0, 1, 2, 7]
 
 
-def test_a_benchmark_in_several_blocks_loses_no_item(spark):
+def test_a_benchmark_in_several_blocks_gives_the_same_leaks(spark):
     texts = {number: f"{prose(20, number)} {ITEMS[number]}" for number in range(6)}
-    leaks = find_leaks(documents(spark, texts), benchmark(spark), block_bytes=1000)
-    assert sorted((row.doc_id, row.item_id) for row in leaks.collect()) == list(zip(texts, texts))
+    texts[6] = ITEMS[20].replace("choose", "pick")
+    leaks = find_leaks(documents(spark, texts), benchmark(spark), block_bytes=1000).collect()
+    found = {(row.doc_id, row.item_id): (row.start_word, row.similarity) for row in leaks}
+    assert len(leaks) == 7 and found == best_windows_by_brute_force(texts)
 
 
 def test_odd_rows_and_odd_items(spark):
