@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.functions.clock import elapsed, to_seconds
+from airtime.functions.clock import SECOND, elapsed, ticks, to_seconds
 from airtime.functions.labels import LIVE
 from airtime.functions.names import folded
 from airtime.operators.airings import AIRING, clipped_to
@@ -69,7 +69,8 @@ def simulcast_peaks(airings: DataFrame, period: timedelta = timedelta(minutes=10
     """The most feeds that show each asset at one instant, and the time it is on two or more.
 
     Airings are clipped to clock periods. Each period then starts from zero feeds and is swept
-    on its own, so the timeline of an asset that airs everywhere is spread over many tasks.
+    on its own, first by whole seconds and then within each, so the timeline of an asset that airs
+    everywhere is spread over many tasks.
     """
     start, stop = F.col("start"), F.col("stop")
     feed = Window.partitionBy("period", "asset_id", "media_id").orderBy(start, stop)
@@ -85,10 +86,22 @@ def simulcast_peaks(airings: DataFrame, period: timedelta = timedelta(minutes=10
         .select("period", "asset_id", F.inline(F.array(*edges)))
         .groupBy("period", "asset_id", "at")
         .agg(F.sum("step").alias("step"))
+        .withColumn("second", ticks("at", SECOND))
     )
-    sweep, feeds = Window.partitionBy("period", "asset_id").orderBy("at"), F.col("feeds")
-    levels = changes.withColumns(
-        {"feeds": F.sum("step").over(sweep), "lasting": elapsed("at", F.lead("at").over(sweep))}
+    second, feeds = ["second", "period", "asset_id"], F.col("feeds")
+    coarse = Window.partitionBy("period", "asset_id").orderBy("second")
+    seconds = (
+        changes.groupBy(*second)
+        .agg(F.sum("step").alias("net"), F.min("at").alias("first"))
+        .withColumn("before", F.sum("net").over(coarse) - F.col("net"))
+        .withColumn("after", F.lead("first").over(coarse))
+    )
+    fine = Window.partitionBy(*second).orderBy("at")
+    levels = changes.join(seconds, second).withColumns(
+        {
+            "feeds": F.col("before") + F.sum("step").over(fine),
+            "lasting": elapsed("at", F.coalesce(F.lead("at").over(fine), "after")),
+        }
     )
     on_several = F.when(feeds > 1, F.col("lasting")).otherwise(0)
     return (

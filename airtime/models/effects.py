@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The equations are solved as one dense matrix in memory. This allows for ten years of days.
+MOST_TERMS = 4000
+
 _TARGET = -(2**63)
 _VECTORS_PER_BLOCK = 1000
 
@@ -41,7 +44,8 @@ def fit_effects(
     terms = [F.col(name).cast("bigint") * len(factors) + at for at, name in enumerate(factors)]
     vectors = _weighted_vectors(cells.withColumn("terms", F.array(*terms)), series, len(factors))
     products = vectors.mapInArrow(_outer_products, "row bigint, column bigint, product double")
-    effects = _solve(products.groupBy("row", "column").sum("product").toArrow(), ridge)
+    equations = products.groupBy("row", "column").sum("product")
+    effects = _solve(equations.limit(MOST_TERMS**2 + 1).toArrow(), ridge)
     lookup = F.map_from_arrays(
         F.from_json(F.lit(str(list(effects))), "array<bigint>"),
         F.from_json(F.lit(str(list(effects.values()))), "array<double>"),
@@ -104,6 +108,8 @@ def _outer_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _solve(equations: pa.Table, ridge: float) -> dict[int, float]:
     rows, columns, products = (column.to_numpy() for column in equations.columns)
     terms = np.unique(np.concatenate([[_TARGET], rows, columns]))
+    if len(terms) > MOST_TERMS:
+        raise ValueError(f"the factors have over {MOST_TERMS} values; fit a shorter period")
     matrix = np.zeros((len(terms), len(terms)))
     matrix[np.searchsorted(terms, rows), np.searchsorted(terms, columns)] = products
     normal = matrix[1:, 1:] + ridge * np.eye(len(terms) - 1)

@@ -15,6 +15,7 @@ from airtime.operators.intervals import each_overlapped
 from airtime.operators.midnight import day_pieces, without_superseded
 from airtime.operators.name_maps import with_mapped_names
 from airtime.operators.ranking import best_row
+from airtime.operators.ratings import rating_key
 from airtime.operators.reports import on_channels
 from airtime.operators.sizing import as_lookup, is_small
 from airtime.sources.catalog import Sources
@@ -131,15 +132,18 @@ def without_repeats(sources: Sources, ties: Sequence[str] = RATING_VALUES) -> So
     that of the join. Many ratings are therefore left as they are unless they show such a flood.
     """
     audience = sources["audience_minutes"]
-    key = [F.col("event_minute"), fold("territory"), fold("channel")]
-    drawn = audience.dropna(subset=["event_minute", "territory", "channel"])
-    drawn = drawn.sample(_FLOOD_SAMPLE, seed=0).groupBy(*key).count()
-    if is_small(audience) or not drawn.where(F.col("count") >= _FLOOD_SIGHTINGS).isEmpty():
-        audience = best_row(audience, key, [F.asc_nulls_last(name) for name in sorted(ties)])
+    if is_small(audience) or _is_flooded(audience):
+        audience = best_row(audience, rating_key(), list(map(F.asc_nulls_last, sorted(ties))))
     channel_map = sources["channel_map"].distinct()
     return sources.replacing(audience_minutes=audience, channel_map=channel_map)
 
 
+def _is_flooded(audience: DataFrame) -> bool:
+    keyed = audience.dropna(subset=["event_minute", "territory", "channel"])
+    sightings = keyed.sample(_FLOOD_SAMPLE, seed=0).groupBy(*rating_key()).count()
+    return not sightings.where(F.col("count") >= _FLOOD_SIGHTINGS).isEmpty()
+
+
 def reached_by(mapped: DataFrame, audience: DataFrame) -> DataFrame:
     """The ratings of those series that some rows with mapped names would look up."""
     series = as_lookup(mapped.select("rated_territory", "rated_channel").distinct(), "series")

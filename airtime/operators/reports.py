@@ -21,15 +21,20 @@ LEVELS = range(len(REPORTS))
 BRIDGES = {"is_prime": "prime", "is_live": "live", "medal_ceremony": "medal"}
 
 
+def channel_list(channels: Sequence[str] | None) -> list[str] | None:
+    """Display channels as a list, or ``None`` for all of them."""
+    if isinstance(channels, str):
+        raise TypeError("channels must be a list of names, not one string")
+    return None if channels is None else list(channels)
+
+
 def on_channels(
     fact: DataFrame, channels: Sequence[str] | None, column: str = "channel"
 ) -> DataFrame:
     """The rows of the listed display channels, or all rows for ``None``."""
     if channels is None:
         return fact
-    if isinstance(channels, str):
-        raise TypeError("channels must be a list of names, not one string")
-    return fact.where(fold(column).isin([fold(F.lit(name)) for name in channels]))
+    return fact.where(fold(column).isin([fold(F.lit(name)) for name in channel_list(channels)]))
 
 
 def flag_groups(level: int) -> list[str]:

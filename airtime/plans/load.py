@@ -36,6 +36,7 @@ from airtime.operators.rated_spans import ratings_within
 from airtime.operators.reports import (
     LEVELS,
     REPORTS,
+    channel_list,
     flag_totals,
     on_channels,
     report_from_totals,
@@ -138,7 +139,7 @@ class Load:
         if len(levels) > 1:
             totals = materialize(totals, "totals")
         made_from = {
-            "channels": channels and list(channels),
+            "channels": channel_list(channels),
             "fact_version": self._versions.get("minute_fact", 0),
         }
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from airtime.operators.reports import (
     LEVELS,
     REPORTS,
+    channel_list,
     flag_totals,
     on_channels,
     report_from_totals,
@@ -33,15 +34,16 @@ def refresh_stale_reports(
     """Republish the reports of clients whose stored minutes on ``channels`` have changed.
 
     That happens when another client's load takes minutes from them, or late hits are merged.
-    Returns those clients, each with the number of reported minutes that it has lost.
+    Returns those clients, each with the number of reported minutes that it has lost. Reports on
+    other channels, or from minutes that are no longer kept, are republished too and count 0.
     """
-    fact = store.table("minute_fact")
+    fact, channels = store.table("minute_fact"), channel_list(channels)
     newest = fact.latest()
     if not (lost := _lost_minutes(store, newest, channels)):
         return lost
     minutes = on_channels(fact.read(lost, newest), channels)
     totals = materialize(flag_totals(minutes, max(LEVELS)), "totals")
-    made_from = {"channels": channels and list(channels), "fact_version": newest.number}
+    made_from = {"channels": channels, "fact_version": newest.number}
 
     def republish(level: int) -> None:
         notes = {}
@@ -54,19 +56,25 @@ def refresh_stale_reports(
     return lost
 
 
-def _lost_minutes(store: Store, newest: Version, channels: Sequence[str] | None) -> dict[int, int]:
+def _lost_minutes(store: Store, newest: Version, channels: list[str] | None) -> dict[int, int]:
     fact, reports = store.table("minute_fact"), [store.table(name).latest() for name in REPORTS]
+
+    def made_from(report: Version, client: str) -> int:
+        note = last_load(report, client)
+        return note.get("fact_version", 0) if note.get("channels") == channels else 0
+
     by_version = defaultdict(list)
     for client in set(newest.folders).union(*(report.folders for report in reports)):
-        oldest = min(last_load(report, client).get("fact_version", 0) for report in reports)
-        by_version[oldest].append(client)
-    lost = {}
+        by_version[min(made_from(report, client) for report in reports)].append(client)
+    lost = dict.fromkeys(map(int, by_version.pop(0, [])), 0)
     for number, clients in by_version.items():
         reported = fact.version(number)
         moved = [one for one in clients if reported.folders.get(one) != newest.folders.get(one)]
-        if moved:
-            now = on_channels(fact.read(moved, newest), channels)
-            then = on_channels(fact.read(moved, reported), channels) if number else now.limit(0)
+        earlier_folders = [name for one in moved for name in reported.folders.get(one, ())]
+        if not all(map(fact.folder.has, earlier_folders)):
+            lost |= dict.fromkeys(map(int, moved), 0)
+        elif moved:
+            then, now = (on_channels(fact.read(moved, it), channels) for it in (reported, newest))
             changes = row_changes(then, now).groupBy("client_id")
             lost |= dict(changes.agg(F.count_if(F.col(SURPLUS) < 0)).collect())
     return lost

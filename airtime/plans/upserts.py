@@ -143,7 +143,9 @@ def keep_best(
 
 def append_unseen(table: Table, arrivals: DataFrame, slices: Sequence[str]) -> None:
     """Append the distinct arrivals that ``slices`` don't hold yet; null equals null."""
-    unseen = arrivals.distinct()
-    if table.exists():
-        unseen = join_by_key(unseen, table.read(slices), arrivals.columns, "left_anti")
-    table.append(unseen)
+    if not table.exists():
+        table.append(arrivals.distinct())
+        return
+    with materialized(arrivals.distinct(), "arrivals") as new:
+        held = join_by_key(table.read(slices), broadcast_if_small(new), new.columns, "left_semi")
+        table.append(join_by_key(new, held, new.columns, "left_anti"))

@@ -29,6 +29,9 @@ WORKBOOK_FOLDER, TEXT_FOLDER = "input", "output"
 _LISTING = columns(file_path=TEXT, modified_utc=TIME, size_bytes=ID)
 _BYTES_PER_TASK = 16 * 1024 * 1024
 
+# The folders in which this library keeps its own unfinished and superseded text copies.
+_NOT_DELIVERED = re.compile(r"/\.(?:incoming|replaced|withdrawn)-(?:\d+-)?[0-9a-f]{32}/")
+
 
 def list_files(spark: SparkSession, folder: str, extension: str) -> pa.Table:
     """Relative path, time and size of the files at any depth with an extension in any case."""
@@ -37,6 +40,7 @@ def list_files(spark: SparkSession, folder: str, extension: str) -> pa.Table:
         (entry.path[len(root) + 1 :], entry.mtime_ns // 1000, entry.size)
         for entry in system.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
         if entry.is_file and entry.path.lower().endswith(f".{extension}")
+        if not _NOT_DELIVERED.search(entry.path, len(root))
     ]
     rows = [dict(zip(_LISTING.names, entry)) for entry in sorted(found)]
     return pa.Table.from_pylist(rows, to_arrow_schema(_LISTING))

@@ -23,6 +23,7 @@ from airtime.operators.ratings import (
     rejected,
     typed_ratings,
 )
+from airtime.operators.sizing import broadcast_if_small
 from airtime.plans.deliveries import QUARANTINE
 from airtime.plans.upserts import append_unseen, keep_best
 from airtime.scratch import materialized
@@ -75,10 +76,12 @@ def match_hits_with_ratings(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = journal(seen, batch, batch_id)
-        found = _overlaps(rows.new, rows.all).union(_overlaps(rows.earlier, rows.new))
         # A rating that begins in the last minute of a day can overlap a hit of the next.
         days_before = [str(date.fromisoformat(day) - DAY) for day in rows.slices]
-        append_unseen(matches, found, sorted({*rows.slices, *days_before}))
+        with materialized(rows.new, "arrivals") as new:
+            earlier = rows.earlier.join(broadcast_if_small(new), _CELL, "left_semi")
+            found = _overlaps(new, earlier.unionByName(new)).union(_overlaps(earlier, new))
+            append_unseen(matches, found, sorted({*rows.slices, *days_before}))
 
     return for_each_batch(both.dropna(subset=_CELL), store, "rated_hits", apply)
 

@@ -45,6 +45,21 @@ def test_late_hits_and_changed_assets_reach_the_reports(folder, store, tmp_path)
     assert values(store.read("report_sport"), "client_id", "sport") == [(2, "Judo")]
 
 
+def test_nightly_load_synced_ratings_and_a_repaired_channel(folder, store, tmp_path):
+    write_tables(tmp_path, SMALL_WORLD | {"hits": [hit(1, 10, "20:00:00", "20:00:30", feed=2)]})
+    (tmp_path / "in").mkdir()
+    row = ["1", "GB", "ONE", "2024-01-10", "20:00", "120", "1", "10"]
+    (tmp_path / "in" / "_a.xlsx").write_bytes(ratings_workbook(row))
+    (tmp_path / "repairs.csv").write_text("media,candidate\nTwo,One\n")
+    places = ["--folder", folder, "--store", store.path]
+    main(["sync-workbooks", f"{folder}/in", f"{folder}/text"])
+    main(["merge-ratings", *places, f"{folder}/text"])
+    main(["nightly", *places, "--channel", "Channel One"])
+    assert store.read("report_channel").isEmpty()
+    main(["repair-channels", *places, f"{folder}/repairs.csv"])
+    assert values(store.read("report_channel"), "channel", "viewer_hours") == [("Channel One", 2)]
+
+
 def test_a_stream_catches_up_with_its_inbox(folder, store, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(tmp_path / "hits.parquet", tmp_path / "inbox")

@@ -22,6 +22,7 @@ from airtime.plans.load import middle_client
 from airtime.queries import QUERIES
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
+from tests.comparison import assert_same_rows
 from tests.tables import hit, values
 
 # No growing table is broadcast, partitions are many, and a few kilobytes already count as skewed.
@@ -115,12 +116,14 @@ def test_a_late_merge_scans_only_the_days_it_touches(make_sources, store, plan_o
 
 @pytest.mark.parametrize("repeats", [1, 5000])
 def test_only_a_flood_gets_ratings_shuffled_twice(sources, plan_of, monkeypatch, repeats):
+    usual = minute_fact_of(sources)
     monkeypatch.setattr(minutes, "is_small", lambda _: False)
     audience = sources["audience_minutes"]
     flood = each_step(audience.dropna().limit(1), "copy", F.lit(1), F.lit(repeats)).drop("copy")
-    plan = plan_of(minute_fact_of(sources.replacing(audience_minutes=audience.union(flood))))
-    thinning = re.findall(r"WindowGroupLimit .*, \[average_audience.*Final", plan)
+    fact = minute_fact_of(sources.replacing(audience_minutes=audience.union(flood)))
+    thinning = re.findall(r"WindowGroupLimit .*, \[average_audience.*Final", plan_of(fact))
     assert len(thinning) == (repeats > 1)
+    assert_same_rows(fact.toArrow(), usual.toArrow())
 
 
 def test_the_loads_joins_split_an_airing_that_is_a_third_of_all_hits(sources, plan_of, configured):

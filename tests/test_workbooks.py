@@ -19,6 +19,7 @@ import pytest
 from airtime.plans import queries
 from airtime.plans.deliveries import copy_workbook_folder
 from airtime.plans.workbook_sync import sync_workbooks, with_copied_totals
+from airtime.sources.files import list_files
 from airtime.sources.quoted_text import read_records
 from airtime.sources.xlsx import UNREADABLE, Workbook
 from tests.spreadsheets import HEADER, ratings_workbook, sheet_xml, workbook
@@ -118,6 +119,8 @@ def test_a_second_copy_replaces_the_first(spark, tmp_path):
     written = [path.read_text() for path in text_folder.glob("*.txt")]
     assert "".join(written) == '"1"," G\\"B\\\\ ","","2024-01-10","20:00","100.0","1.0","10.0"\n'
     assert values(copy.set_aside, "file_path", "status") == [("bad.xlsx", "unreadable")]
+    listed = list_files(spark, target, "txt")["file_path"].to_pylist()
+    assert {path.partition("/")[0] for path in listed} == {"current"}
 
 
 def test_hidden_names_are_copied_and_an_empty_workbook_is_set_aside(spark, tmp_path):
@@ -161,6 +164,7 @@ def test_a_sync_touches_only_what_changed_and_can_be_rerun(spark, tmp_path, stop
         ("moved.xlsx", 2, "removed", None, 0),
     ]
     assert copies()["k"] == before["k"]
+    assert list_files(spark, str(target), "txt").num_rows == 3
     assert [line[1] for (line,) in values(read_records(spark, str(target)))] == list("kmxy")
 
 
