@@ -28,6 +28,8 @@ from airtime.scratch import materialize
 
 GROUP_PIECES = 8192
 
+_ADDRESS = ["row_index", "file_name"]
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -104,24 +106,25 @@ def pack_pieces(
     saved = materialize(rows.select("doc_id", "piece", "length", F.struct("*").alias("row")), "cut")
     total, named = saved.agg(F.count("*"), F.count_distinct("doc_id", "piece")).first()
     groups = max(1, math.ceil(total / group_pieces))
+    saved = saved.select("*", *(f"_metadata.{name}" for name in _ADDRESS))
     # If id and number don't tell all pieces apart, where they were saved does.
-    place = [] if named == total else ["_metadata.file_name", "_metadata.row_index"]
+    identity = ["doc_id", "piece", *([] if named == total else _ADDRESS)]
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        group = group.sort_by(order)
+        group = group.sort_by([("length", "descending"), *((it, "ascending") for it in identity)])
         lengths = group["length"].fill_null(0).to_numpy()
         sequences, offsets = _best_fit(lengths, limits, np.array(weights), rule)
-        numbers = sequences * groups + key[0].as_py()
-        return pa.table({"row": group["row"], "sequence_id": numbers, "offset": offsets})
+        placed = {"sequence_id": sequences * groups + key[0].as_py(), "offset": offsets}
+        return pa.table({name: group[name] for name in _ADDRESS} | placed)
 
-    schema = saved.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    return (
-        saved.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", *place), groups))
+    # Only lengths enter a group, so its size doesn't depend on what the pieces carry.
+    places = (
+        saved.drop("row")
+        .withColumn("group", F.pmod(F.xxhash64(*identity), groups))
         .groupBy("group")
-        .applyInArrow(pack, schema)
-        .select("row.*", "sequence_id", "offset")
+        .applyInArrow(pack, "file_name string, row_index long, sequence_id long, offset long")
     )
+    return saved.join(places, _ADDRESS).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

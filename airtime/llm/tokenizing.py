@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from airtime.llm.arrays import SPACE, bounds_of, byte_lengths, ranges, runs, utf8_rows
 
 # Texts are encoded in runs of this size. Longer runs have more repeats and need more memory.
-ENCODING_RUN_BYTES = 1 << 22
+ENCODING_RUN_BYTES = 1 << 21
 
 # The most that a worker remembers of pre-tokens and their ids.
 _MEMORY_BYTES = 48 << 20
@@ -133,6 +133,7 @@ class Encoder:
         self._known = pa.concat_arrays([self._known, distinct.take(new)])
         self._known_ids = np.append(self._known_ids, np.array(ids, np.uint32))
         self._known_bounds = np.append(self._known_bounds, ends)
+        pa.default_memory_pool().release_unused()
         return entries
 
     def _forget_latest(self) -> None:
