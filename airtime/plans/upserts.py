@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from airtime.operators.intervals import each_step
 from airtime.operators.joins import join_by_key
-from airtime.operators.ranking import best_row
-from airtime.operators.sizing import as_lookup, broadcast_if_small
+from airtime.operators.ranking import best_row, top_rows
+from airtime.operators.sizing import as_lookup, broadcast_if_small, is_small
 from airtime.scratch import materialized
 from airtime.sources.store import TOMBSTONE, Table, Version
 
@@ -122,25 +123,35 @@ def keep_best(
     """Keep the first row by ``order`` of each key, among stored rows and arrivals in ``slices``.
 
     A best row for which ``deleted`` holds is hidden but goes on competing. The outcome is the
-    same in whatever order, and however often, rows arrive. Only the stored rows of arriving keys
-    are ranked, and only new winners and the rows that they displace are written.
+    same in whatever order, and however often, rows arrive. Only new winners and the rows that
+    they displace are written. Unless the slices are small, only arriving keys are ranked.
     """
     version = table.latest()
     flag = {} if deleted is None else {TOMBSTONE: deleted}
     if not version.folders.keys() & set(slices):
         table.replace(best_row(arrivals, key, order).withColumns(flag), slices, based_on=version)
         return
-    with materialized(best_row(arrivals, key, order), "arrivals") as best:
-        stored = table.read(slices, version, tombstones=True)
-        held = join_by_key(stored, broadcast_if_small(best), key, "left_semi")
-        is_held = F.col("is_held")
-        rivals = held.withColumn("is_held", F.lit(True)).union(best.select("*", F.lit(False)))
-        wins = F.row_number().over(Window.partitionBy(*key).orderBy(*order, ~is_held)) == 1
-        changes = rivals.withColumn("wins", wins).where(F.col("wins") != is_held).drop("wins")
-        table.amend(changes.withColumns(flag), "is_held", version)
+    stored = table.read(slices, version, tombstones=True)
+    with ExitStack() as saved:
+        if not is_small(stored):
+            arrivals = saved.enter_context(materialized(best_row(arrivals, key, order), "arrivals"))
+            stored = join_by_key(stored, broadcast_if_small(arrivals), key, "left_semi")
+        table.amend(_upsets(stored, arrivals, key, order).withColumns(flag), "is_held", version)
     table.compact(_FOLDERS_PER_SLICE)
 
 
+def _upsets(stored: DataFrame, arrivals: DataFrame, key: Key, order: Key) -> DataFrame:
+    """The arrivals that win their key and, marked ``is_held``, the stored rows that lose it."""
+    is_held = F.col("is_held")
+    slot = {f"_key{at}": F.col(it) if isinstance(it, str) else it for at, it in enumerate(key)}
+    rivals = stored.withColumn("is_held", F.lit(True)).unionByName(
+        arrivals.withColumn("is_held", F.lit(False))
+    )
+    finalists = top_rows(rivals.withColumns(slot), list(slot), [~is_held, *order], 2)
+    wins = F.row_number().over(Window.partitionBy(*slot).orderBy(*order, ~is_held)) == 1
+    return finalists.withColumn("wins", wins).where(F.col("wins") != is_held).select(rivals.columns)
+
+
 def append_unseen(table: Table, arrivals: DataFrame, slices: Sequence[str]) -> None:
     """Append the distinct arrivals that ``slices`` don't hold yet; null equals null."""
     if not table.exists():

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airtime import plain_sql
+from airtime.plans import upserts
 from airtime.plans.deliveries import QUARANTINE
 from airtime.sources.catalog import Sources
 from airtime.sources.files import UnpackedFolder, announce_files, watch_files
@@ -115,6 +116,13 @@ def test_a_watched_folder_gives_hidden_and_later_files_once(spark, store, tmp_pa
     assert values(store.read(QUARANTINE), "file_path") == [("_b.txt",), ("_late/.a.txt",)]
 
 
+@pytest.mark.parametrize("name", ["stream_minute_fact", "stream_latest_hits"])
+def test_large_slices_give_the_same_rows(spark, messy_folder, monkeypatch, name):
+    monkeypatch.setattr(upserts, "is_small", lambda _: False)
+    stored = getattr(queries, name)(spark, messy_folder)
+    assert_same_rows(stored.toArrow(), sql_result(plain_sql.statement(name), messy_folder))
+
+
 def test_a_minute_is_inserted_replaced_and_then_emptied_for_good(make_sources, store, inbox):
     stream, deliver = inbox
     job = load.maintain_minute_fact(stream, make_sources(), store)
