@@ -34,6 +34,11 @@ def prior_log_odds(labels: np.ndarray) -> float:
     return float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
 
 
+def log_loss(log_odds: np.ndarray, labels: np.ndarray) -> float:
+    """The negative log likelihood of the labels."""
+    return float(np.logaddexp(0, log_odds).sum() - log_odds @ labels)
+
+
 def fit_logistic(
     features: Sequence[Feature],
     labels: np.ndarray,
@@ -62,7 +67,7 @@ def fit_logistic(
         fitted = sigmoid(margins)
         shift = np.clip((labels - fitted).sum() / (fitted @ (1 - fitted) + 1e-9), -1, 1)
         intercept, margins = intercept + float(shift), margins + shift
-        loss = np.logaddexp(0, margins).sum() - margins @ labels
+        loss = log_loss(margins, labels)
         objective = loss + lasso @ np.abs(weights) + ridge / 2 * weights @ weights
         if before - objective < _TOLERANCE * (objective + 1):
             return intercept, weights

@@ -1,7 +1,9 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick on text with disguises undone.
 
 A document's evidence is the summed weight of the terms in it, per hundred words. Terms inside an
-exception phrase don't count. The lexicon can be written by hand or learned from labels.
+exception phrase don't count. So that clean text can't bury an abusive passage, a lexicon may judge
+a text by the heaviest of all its passages of some length. The lexicon can be written by hand or
+learned from labels.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from airtime.llm.arrays import text_runs, utf8_rows
 from airtime.llm.corpus import labelled_sample
-from airtime.llm.logistic import fit_logistic, probability
+from airtime.llm.logistic import fit_logistic, log_loss, probability
 from airtime.operators.sizing import spread
 from airtime.scratch import materialize
 
@@ -30,6 +33,9 @@ SAMPLE_ROWS = 30_000
 MOST_TERMS = 3_000
 LEAST_TOXIC_SCORE = 0.7
 
+# The passage lengths among which learning chooses. ``None`` stands for the whole text.
+PASSAGE_WORDS = (None, 800, 400, 200)
+
 # Harmless phrases around words that are often insults.
 EXCEPTIONS = (
     "clown fish",
@@ -89,11 +95,13 @@ class Lexicon:
     """Terms with their weights, the log odds of a text without any, and harmless phrases.
 
     A term is a word or a phrase. With a ``*`` at its end, it matches any word that starts so.
+    With ``passage_words``, a longer text scores as its heaviest run of so many words does.
     """
 
     weights: Mapping[str, float]
     intercept: float = -4.0
     exceptions: Sequence[str] = EXCEPTIONS
+    passage_words: int | None = None
 
 
 def fold(texts: pa.Array) -> Iterator[str]:
@@ -118,14 +126,14 @@ def fold(texts: pa.Array) -> Iterator[str]:
 def toxicity_score(text: Column, lexicon: Lexicon) -> Column:
     """The probability that a whole text is toxic. Null and empty texts score the intercept."""
     terms, weights = list(lexicon.weights), list(lexicon.weights.values())
-    exceptions = list(lexicon.exceptions)
+    exceptions, passage_words = list(lexicon.exceptions), lexicon.passage_words
 
     @F.arrow_udf("double")
     def lexicon_evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = _Matcher(terms, exceptions)
         for texts in batches:
-            found = (matcher.densities(folded).items() for folded in fold(texts))
-            sums = [sum(weights[term] * density for term, density in each) for each in found]
+            found = (matcher.find(text).densities(weights, passage_words) for text in fold(texts))
+            sums = [sum(weights[term] * each[term] for term in each) for each in found]
             yield pa.array(sums, pa.float64())
 
     return probability(lexicon.intercept + lexicon_evidence(text))
@@ -152,38 +160,76 @@ def learn_lexicon(
     sample_rows: int = SAMPLE_ROWS,
     most_terms: int = MOST_TERMS,
     exceptions: Sequence[str] = EXCEPTIONS,
+    passage_words: Sequence[int | None] = PASSAGE_WORDS,
 ) -> Lexicon:
     """Learn ``labels.toxic`` from at most ``sample_rows`` documents outside the held-out fold.
 
     Candidates are the ``most_terms`` words and stems that lean most clearly to toxic documents. A
     logistic fit then weighs them, which takes credit from words that merely keep insults company.
+    Of the lengths in ``passage_words``, the first that explains the labels best is taken.
     Without labels, or with labels of one kind, the lexicon is empty and all texts score alike.
     """
     sample = spread(materialize(labelled_sample(docs, labels, "toxic", sample_rows), "sample"))
     terms = _leaning_terms(sample, most_terms)
 
-    @F.arrow_udf("map<int, double>")
+    @F.arrow_udf("array<map<int, double>>")
     def term_densities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = _Matcher(terms, exceptions)
+        matcher, alike = _Matcher(terms, exceptions), [1.0] * len(terms)
         for texts in batches:
-            found = [matcher.densities(folded) for folded in fold(texts)]
-            yield pa.array(found, pa.map_(pa.int32(), pa.float64()))
+            matches = map(matcher.find, fold(texts))
+            found = [[each.densities(alike, words) for words in passage_words] for each in matches]
+            yield pa.array(found, pa.list_(pa.map_(pa.int32(), pa.float64())))
 
     table = sample.select("doc_id", "label", term_densities("text").alias("terms")).toArrow()
     table = table.sort_by("doc_id")
-    found = table["terms"].combine_chunks()
+    found, toxic = table["terms"].combine_chunks(), table["label"].to_numpy().astype(np.float64)
+    fits = {
+        words: _weigh_terms(pc.list_element(found, at), toxic, len(terms))
+        for at, words in enumerate(passage_words)
+    }
+    best = min(fits, key=lambda words: fits[words].loss)
+    weights = {term: weight for term, weight in zip(terms, fits[best].weights.tolist()) if weight}
+    return Lexicon(weights, fits[best].intercept, exceptions, best)
+
+
+class _Fit(NamedTuple):
+    intercept: float
+    weights: np.ndarray
+    loss: float
+
+
+def _weigh_terms(found: pa.MapArray, labels: np.ndarray, n_terms: int) -> _Fit:
+    """Fit a weight to each term, from the densities ``found`` in each labelled document."""
     rows = np.repeat(np.arange(len(found)), np.diff(found.offsets) if len(found) else 0)
     numbers, densities = found.keys.to_numpy(), found.items.to_numpy()
-    ends = np.cumsum(np.bincount(numbers, minlength=len(terms)))
+    ends = np.cumsum(np.bincount(numbers, minlength=n_terms))
     by_term = np.split(np.argsort(numbers, kind="stable"), ends)[:-1]
-    intercept, weights = fit_logistic(
-        [(rows[at], densities[at]) for at in by_term],
-        table["label"].to_numpy().astype(np.float64),
-        lasso=0.05,
-        ridge=0.01,
-        non_negative=True,
-    )
-    return Lexicon({t: w for t, w in zip(terms, weights.tolist()) if w}, intercept, exceptions)
+    features = [(rows[at], densities[at]) for at in by_term]
+    intercept, weights = fit_logistic(features, labels, lasso=0.05, ridge=0.01, non_negative=True)
+    margins = intercept + np.bincount(rows, weights[numbers] * densities, len(labels))
+    return _Fit(intercept, weights, log_loss(margins, labels))
+
+
+class _Matches(NamedTuple):
+    """The terms in a text of ``n_words`` words, in order, and the word in which each ends."""
+
+    terms: list[int]
+    places: list[int]
+    n_words: int
+
+    def densities(self, weights: Sequence[float], passage_words: int | None) -> dict[int, float]:
+        """How often each term occurs per hundred words, in the text or its heaviest passage."""
+        terms, words = self.terms, min(self.n_words, passage_words or self.n_words)
+        if terms and words < self.n_words:
+            running = np.cumsum([0, *(weights[term] for term in terms)])
+            # A passage holds other terms than the one before only where a term enters or leaves.
+            places = np.array(self.places)
+            starts = np.append(places - words + 1, places + 1).clip(0, self.n_words - words)
+            first, last = (np.searchsorted(places, np.append(0, starts) + to) for to in (0, words))
+            heaviest = np.argmax(running[last] - running[first])
+            terms = terms[first[heaviest] : last[heaviest]]
+        per_hundred = 100 / (words + _PADDING_WORDS)
+        return {term: count * per_hundred for term, count in Counter(terms).items()}
 
 
 class _Matcher:
@@ -199,20 +245,23 @@ class _Matcher:
                 self._automaton.add_word(pattern, (term, len(pattern)))
         self._automaton.make_automaton()
 
-    def densities(self, folded: str) -> dict[int, float]:
-        """How often each term occurs per hundred words, outside the exceptions."""
+    def find(self, folded: str) -> _Matches:
+        """The terms of a folded text that lie outside the exceptions."""
+        found = _Matches([], [], folded.count(" ") - 1)
         matches = list(self._automaton.iter(folded)) if len(self._automaton) else []
         if not matches:
-            return {}
+            return found
         excepted = bytearray(len(folded))
         for end, (term, length) in matches:
             if term is None:
                 excepted[end + 1 - length : end + 1] = b"\1" * length
-        counts = Counter(
-            term for end, (term, length) in matches if not all(excepted[end + 1 - length : end + 1])
-        )
-        words = folded.count(" ") - 1 + _PADDING_WORDS
-        return {term: 100 * count / words for term, count in counts.items()}
+        word, counted_to = -1, 0
+        for end, (term, length) in matches:
+            if not all(excepted[end + 1 - length : end + 1]):
+                word, counted_to = word + folded.count(" ", counted_to, end), end
+                found.terms.append(term)
+                found.places.append(word)
+        return found
 
 
 def _leaning_terms(sample: DataFrame, most_terms: int) -> list[str]:

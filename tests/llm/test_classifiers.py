@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -50,6 +51,29 @@ def test_scores_weigh_whole_words_by_length_and_skip_exceptions(spark):
         assert row.score == pytest.approx(1 / (1 + math.exp(4 - 100 * weight / (n_words + 100))))
 
 
+def test_a_text_scores_as_the_heaviest_of_all_its_passages(spark):
+    weights, draw = {"idiot": 0.5, "trash": 0.3, "sorry": -0.4}, random.Random(3)
+    texts = [draw.choices([*weights, *"abcdefgh"], k=draw.randrange(90)) for _ in range(150)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    for row in score_toxicity(docs, Lexicon(weights, -1.0, passage_words=20)).collect():
+        each = [weights.get(word, 0) for word in texts[row.doc_id]]
+        heaviest = max(sum(each[at : at + 20]) for at in range(max(len(each) - 19, 1)))
+        evidence = 100 * heaviest / (min(len(each), 20) + 100)
+        assert row.score == pytest.approx(1 / (1 + math.exp(1 - evidence)))
+
+
+def test_a_learned_lexicon_finds_abuse_that_clean_text_would_bury(spark):
+    def text(number: int, filler: int) -> str:
+        insults = 4 if number % 4 == 0 else number % 31 == 1
+        return f"{prose(filler, number)} {'grumblefink ' * insults}{prose(60, -number)}"
+
+    docs = documents(spark, {n: text(n, 3000 if n % 5 == 0 else 100) for n in range(200)})
+    lexicon = learn_lexicon(docs, labels_of(spark, [(n, 1, int(n % 4 == 0)) for n in range(200)]))
+    assert lexicon.passage_words
+    unseen = documents(spark, {n: text(n, 50_000) for n in (400, 401, 435)})
+    assert sorted(row.doc_id for row in drop_toxic(unseen, lexicon).collect()) == [401, 435]
+
+
 def test_toxicity_of_odd_rows(spark):
     lexicon = Lexicon({"twice": 9.0, "": 9.0})
     docs = odd_documents(spark)
