@@ -139,9 +139,7 @@ class TokenStore:
         entries, stored = np.zeros(len(keys), _ENTRY), np.zeros(len(keys), bool)
         if self.partition_keys[partition]:
             with open_file(_index_path(self.path, partition)) as index:
-                data = index.read()
-            table = np.frombuffer(data[-self.partition_keys[partition] * _ENTRY.itemsize :], _ENTRY)
-            entries = table[PerfectHash.from_bytes(data).slots(keys)]
+                entries = _read_entries(index, self.partition_keys[partition], keys)
             stored = entries["fingerprint"] == mix(keys)
         fields = (entries[name][stored].astype(np.int64) for name in ("shard", "offset", "length"))
         return pa.table([keys[stored], *fields], ["doc_id", "shard", "offset", "n_tokens"])
@@ -156,6 +154,15 @@ class TokenStore:
         return np.frombuffer(b"".join(parts), self.id_type)
 
 
+def _read_entries(index: pa.NativeFile, slots: int, keys: np.ndarray) -> np.ndarray:
+    """The entries to which keys hash. For one key, only the hash and one entry are read."""
+    table_start, size = index.size() - slots * _ENTRY.itemsize, _ENTRY.itemsize
+    wanted = PerfectHash.from_bytes(index.read_at(table_start, 0)).slots(keys).clip(min=0)
+    first, last = int(wanted.min()), int(wanted.max())
+    span = index.read_at((last - first + 1) * size, table_start + first * size)
+    return np.frombuffer(span, _ENTRY)[wanted - first]
+
+
 def _shard_path(path: str, shard: int) -> str:
     return f"{path}/shard-{shard:06d}.bin"
 
