@@ -13,7 +13,6 @@ import hashlib
 import json
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,14 +20,10 @@ from pyspark.sql import DataFrame
 
 from airtime.llm.arrays import text_runs
 from airtime.llm.html_text import Page, parse_page
+from airtime.llm.http_body import decode, unpack
 
 _FIELD = re.compile(r"\n([^:\s]+):[ \t]*([^\r\n]*(?:\r?\n[ \t][^\r\n]*)*)")
 _BLANK_LINE = re.compile(rb"\n\r?\n")
-_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
-_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-
-# A page must declare its encoding within this many bytes.
-_DECLARATION_BYTES = 1024
 
 
 def build_derivatives(records: DataFrame) -> DataFrame:
@@ -137,27 +132,8 @@ def _read_payload(payload: bytes, fields: _Fields) -> Page | None:
     kind = fields["Content-Type"].partition(";")[0].strip().lower() or "text/html"
     if not kind.startswith("text/") and "html" not in kind:
         return None
-    if "chunked" in fields["Transfer-Encoding"].lower():
-        payload = _unchunked(payload)
-    if fields["Content-Encoding"].lower() not in ("", "identity"):
-        try:
-            payload = zlib.decompressobj(wbits=zlib.MAX_WBITS + 32).decompress(payload)
-        except zlib.error:
-            return None
-    declared = f"{fields['Content-Type']} {payload[:_DECLARATION_BYTES].decode('latin-1')}"
-    charset = _CHARSET.search(declared)
-    try:
-        text = payload.decode(charset[1] if charset else "utf-8", errors="replace")
-    except (LookupError, UnicodeError):
-        text = payload.decode(errors="replace")
-    text = text.removeprefix("\N{BYTE ORDER MARK}")
+    body = unpack(payload, f"{fields['Content-Encoding']},{fields['Transfer-Encoding']}")
+    if body is None:
+        return None
+    text = decode(body, fields["Content-Type"])
     return parse_page(text) if "html" in kind else Page(None, text, [])
-
-
-def _unchunked(payload: bytes) -> bytes:
-    """Join the chunks of a transfer. Some crawlers have already done so and kept the header."""
-    chunks, at = [], 0
-    while (size := _CHUNK_SIZE.match(payload, at)) and (length := int(size[1], 16)):
-        at = min(size.end() + length, len(payload))
-        chunks.append(payload[size.end() : at])
-    return b"".join(chunks) if chunks or size else payload

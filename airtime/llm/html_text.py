@@ -23,6 +23,7 @@ _BLOCKS = (
 )
 _BLOCK_TAG = re.compile(rf"</?(?:{_BLOCKS})\b{_ATTRIBUTES}", re.IGNORECASE)
 _TAG = re.compile(rf"<[a-zA-Z/!?]{_ATTRIBUTES}")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
 class Page(NamedTuple):
@@ -37,10 +38,15 @@ def parse_page(markup: str) -> Page:
     """Read a page. The text has one line per block, without scripts, styles or comments."""
     shown = _HIDDEN.sub("", markup)
     title = _TITLE.search(shown)
-    links = [html.unescape("".join(quoted)) for quoted in _LINK.findall(shown)]
-    text = html.unescape(_TAG.sub("", _BLOCK_TAG.sub("\n", _TITLE.sub("", shown, 1))))
+    links = [_unescape("".join(quoted)) for quoted in _LINK.findall(shown)]
+    text = _unescape(_TAG.sub("", _BLOCK_TAG.sub("\n", _TITLE.sub("", shown, 1))))
     lines = (_tidy(line) for line in text.split("\n") if line)
-    return Page(title and _tidy(html.unescape(title[1])), "\n".join(filter(None, lines)), links)
+    return Page(title and _tidy(_unescape(title[1])), "\n".join(filter(None, lines)), links)
+
+
+def _unescape(text: str) -> str:
+    """Resolve character references. Any eight digits are beyond Unicode, so more aren't parsed."""
+    return html.unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
 
 
 def _tidy(line: str) -> str:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airtime.operators.sizing import MEGABYTE
-from airtime.sources.folders import new_folder
+from airtime.sources.files import list_files
+from airtime.sources.folders import Folder, new_folder
 from airtime.sources.task_files import open_file, whole_file
 
 ARCHIVE_BYTES = 32 * MEGABYTE
@@ -48,13 +49,14 @@ def write_warc(records: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES
 
     Returns the ``path``, ``records`` and ``bytes`` of the files that make up the archive, which is
     also saved in the folder as ``files.parquet``. Go by that list: a lost task may have left
-    other files. A row without a header is left out, and a null block is empty.
+    other files. A row without a header is left out, and a null block is empty. A missing or wrong
+    ``Content-Length`` is set right, since readers find the next record by it.
     """
     folder = new_folder(records.sparkSession, path).path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (
-            gzip.compress(b"%b\r\n\r\n%b\r\n\r\n" % (header.encode(), block or b""), 1, mtime=0)
+            gzip.compress(_framed(header.encode(), block or b""), 1, mtime=0)
             for batch in batches
             for header, block in zip(batch["header"].tolist(), batch["block"].tolist())
         )
@@ -73,9 +75,10 @@ def write_warc(records: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES
 
 
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every ``.warc`` and ``.warc.gz`` file at any depth below a folder."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{warc,warc.gz}"}
-    return spark.read.load(folder, "binaryFile", **options).select("path")
+    """The ``path`` of every ``.warc`` and ``.warc.gz`` file below a folder, whatever its name."""
+    listings = [list_files(spark, folder, extension) for extension in ("warc", "warc.gz")]
+    files = spark.createDataFrame(pa.concat_tables(listings).select(["file_path"]).combine_chunks())
+    return files.select(F.concat(F.lit(Folder(spark, folder) / ""), "file_path").alias("path"))
 
 
 def read_warc(files: DataFrame) -> DataFrame:
@@ -98,6 +101,15 @@ def read_warc(files: DataFrame) -> DataFrame:
     return dealt.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def _framed(header: bytes, block: bytes) -> bytes:
+    header, length = header.rstrip(b"\r\n"), b"%d" % len(block)
+    if stated := _CONTENT_LENGTH.search(header):
+        header = header[: stated.start(1)] + length + header[stated.end(1) :]
+    else:
+        header += b"\r\nContent-Length: " + length
+    return b"%b\r\n\r\n%b\r\n\r\n" % (header, block)
+
+
 def _groups(items: Iterator, size_of: Callable, most: int) -> Iterator[list]:
     group, size = [], 0
     for item in items:

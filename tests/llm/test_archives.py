@@ -5,14 +5,17 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import zlib
 from base64 import b32encode
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from airtime.llm.derivatives import build_derivatives
 from airtime.llm.html_text import Page, parse_page
+from airtime.llm.http_body import decode, unpack
 from airtime.llm.warc import find_archives, header_field, read_warc, write_warc
 from tests.llm.texts import LONG_TEXT, with_clashes
 
@@ -64,6 +67,40 @@ def test_broken_markup_of_any_length_is_read(junk):
     assert parse_page("start <a " + junk * 200_000).text.startswith("start")
 
 
+def test_character_references_of_any_length_are_read():
+    assert parse_page(f"&#{'9' * 5000}; &#{'0' * 5000}65; &#66;").text == "\ufffd A B"
+
+
+@pytest.mark.parametrize(
+    ("codings", "pack"),
+    [
+        ("gzip", lambda body: gzip.compress(body[:5]) + gzip.compress(body[5:]) + b"\r\n"),
+        ("X-Gzip", lambda body: gzip.compress(body)[:-8]),
+        ("deflate", zlib.compress),
+        ("deflate", lambda body: zlib.compress(body)[2:-4]),
+        ("zstd", lambda body: pa.compress(body, "zstd", asbytes=True)),
+        ("gzip, br", lambda body: pa.compress(gzip.compress(body), "brotli", asbytes=True)),
+        ("identity, chunked", lambda body: b"%x\r\n%b\r\n0\r\n\r\n" % (len(body), body)),
+        ("chunked", lambda body: body),
+    ],
+)
+def test_every_coding_gives_back_the_whole_body(codings, pack):
+    body = b"A first line that starts with a hex digit\n" + PAGE.encode()
+    assert unpack(pack(body), codings) == body
+
+
+@pytest.mark.parametrize("coding", ["gzip", "br", "zstd", "unheard-of"])
+def test_a_corrupt_or_unknown_coding_gives_no_body(coding):
+    assert unpack(b"plain text", coding) is None
+
+
+def test_encodings_are_chosen_as_browsers_do():
+    for encoding in ("utf-8", "utf-16-le", "utf-16-be"):
+        assert decode("\ufeffhé".encode(encoding), "text/html; charset=koi8-r") == "hé"
+    assert decode("“é”".encode("cp1252"), "text/html; charset=ISO-8859-1") == "“é”"
+    assert decode("é".encode(), "text/html; charset=zlib") == "é"
+
+
 def test_derivatives_are_linked_and_keep_the_source_headers_and_digests(spark):
     payload = PAGE.encode()
     declared = (f"WARC-Payload-Digest: {digest(payload)}", "WARC-Block-Digest: sha1:WRONG")
@@ -144,6 +181,25 @@ def test_records_round_trip_through_gzipped_archives(spark, tmp_path):
     assert set(map(tuple, dates.collect())) == {("2024-03-01T00:00:00Z", None)}
 
 
+def test_a_wrong_length_spoils_no_later_record(spark, tmp_path):
+    header, block = response("one", b"payload")
+    records = [(header, None), (header, block * 2), ("WARC/1.1\r\n", b"unsized"), (header, block)]
+    rows = read_warc(write_warc(table(spark, records).coalesce(1), str(tmp_path))).collect()
+    assert [row.block for row in rows] == [b"", block * 2, b"unsized", block]
+    assert rows[-1].header == header
+
+
+def test_archives_are_found_under_any_name(spark, tmp_path):
+    assert find_archives(spark, str(tmp_path)).collect() == []
+    names = ["a.warc", "_b.warc", ".c.warc.gz", "_late/d.WARC", "day=1/e 100%.warc"]
+    for name in [*names, "notes.txt"]:
+        header, block = response("one", name.encode())
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(header.encode() + b"\r\n\r\n" + block)
+    rows = read_warc(find_archives(spark, str(tmp_path))).collect()
+    assert sorted(row.block.decode().rpartition("\n")[2] for row in rows) == sorted(names)
+
+
 def test_a_damaged_archive_gives_its_whole_records_and_an_error(spark, tmp_path):
     header, block = response("one", b"payload")
     whole = header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
