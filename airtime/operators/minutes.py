@@ -18,6 +18,7 @@ from airtime.operators.ranking import best_row
 from airtime.operators.ratings import rating_key
 from airtime.operators.reports import on_channels
 from airtime.operators.sizing import as_lookup, is_small
+from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
 
 MINUTES_PER_DAY = DAY // MINUTE
@@ -124,18 +125,24 @@ def candidate_minutes(detections: DataFrame, sources: Sources) -> DataFrame:
     return standalone_candidates(without_superseded(detections), sources)
 
 
-def without_repeats(sources: Sources, ties: Sequence[str] = RATING_VALUES) -> Sources:
+def without_repeats(
+    sources: Sources, ties: Sequence[str] = RATING_VALUES, saved: bool = False
+) -> Sources:
     """The sources with fewer of the ratings and channel map rows that can't win a minute.
 
     Of several ratings for one minute, the lowest in the ``ties`` columns wins. Dropping the others
     first keeps a flood of repeats from multiplying the candidates, but takes a shuffle before
     that of the join. Many ratings are therefore left as they are unless they show such a flood.
+    With ``saved``, the thinned tables are computed once, for a job that reads them many times.
     """
-    audience = sources["audience_minutes"]
+    audience, thinned = sources["audience_minutes"], {}
     if is_small(audience) or _is_flooded(audience):
-        audience = best_row(audience, rating_key(), list(map(F.asc_nulls_last, sorted(ties))))
-    channel_map = sources["channel_map"].distinct()
-    return sources.replacing(audience_minutes=audience, channel_map=channel_map)
+        order = list(map(F.asc_nulls_last, sorted(ties)))
+        thinned["audience_minutes"] = best_row(audience, rating_key(), order)
+    thinned["channel_map"] = sources["channel_map"].distinct()
+    if saved:
+        thinned = {name: materialize(rows, name) for name, rows in thinned.items()}
+    return sources.replacing(**thinned)
 
 
 def _is_flooded(audience: DataFrame) -> bool:

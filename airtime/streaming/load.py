@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from airtime.scratch import materialized
 from airtime.sources.catalog import Sources
 from airtime.sources.store import BY_CLIENT, Store, Table, by_day
 from airtime.streaming.batches import append_once, for_each_batch
+from airtime.threads import run_together
 
 
 def append_detections(hits: DataFrame, sources: Sources, store: Store) -> DataStreamWriter:
@@ -76,14 +78,15 @@ def maintain_channel_report(hits: DataFrame, sources: Sources, store: Store) ->
 
 def _minute_competition(sources: Sources, fact: Table) -> Callable[[DataFrame], list[str]]:
     """A step that lets hits compete with the stored minutes and returns the days it touched."""
-    assets = saved_assets_of(sources)
+    preparations = (saved_assets_of, partial(without_repeats, saved=True))
+    assets, thinned = run_together(sources.spark, lambda prepare: prepare(sources), preparations)
 
     def compete(hits: DataFrame) -> list[str]:
         pieces = day_pieces(hits.where("visible").dropna(subset=["local_start", "local_stop"]))
         days = fact.slices_of(pieces.select(F.col("local_start").alias("event_minute")))
-        ratings = on_days(sources["audience_minutes"], "event_minute", days)
-        batch = sources.replacing(hits=hits, audience_minutes=ratings)
-        candidates = standalone_candidates(build_detections(batch, assets), without_repeats(batch))
+        ratings = on_days(thinned["audience_minutes"], "event_minute", days)
+        batch = thinned.replacing(hits=hits, audience_minutes=ratings)
+        candidates = standalone_candidates(build_detections(batch, assets), batch)
         keep_best(fact, candidates, SHARED.slot(), SHARED.order(FACT_COLUMNS), days, on_boundary())
         return days
 
