@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.llm import quality, toxicity
+from airtime.llm.collocations import mine_collocations, strongest_collocations
 from airtime.llm.corpus import is_held_out, read_table
 from airtime.llm.decontamination import flag_contaminated
 from airtime.llm.minhash import MinHash
@@ -20,6 +21,7 @@ from airtime.scratch import scratch_path
 WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 0
 BYTE_VOCABULARY, BYTE_END_ID = "byte_bpe_50k.json", 2
 SEQUENCE = Capacity(tokens=2048)
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 URL_RULES = (
     UrlRule("allow", "org", "/"),
@@ -84,6 +86,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(toxicity.score_toxicity(docs, lexicon), toxicity.LEAST_TOXIC_SCORE)
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's strongest collocations of two to five words that occur 100 times or more."""
+    scored = mine_collocations(read_table(spark, folder, "documents"))
+    return strongest_collocations(scored, COLLOCATIONS_PER_LANGUAGE)
+
+
 def _checksummed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
