@@ -20,6 +20,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from airtime.functions.clock import at_time
+from airtime.functions.formats import ISO_DATE, ISO_MINUTE, Format, date_format, time_format
+
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _TIMESTAMP = rf"{_DATE}[ T]{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?"
@@ -31,9 +34,14 @@ def _matching(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract(text, rf"\A *({pattern}) *\z", 1)
 
 
-def parse_date(text: Column | str) -> Column:
-    """A real date written ``yyyy-MM-dd``."""
-    return _matching(text, _DATE).try_cast("date")
+def _rearranged(text: Column | str, given: Format, template: str) -> Column:
+    """The fields of text in a format, put into a template; without any if the text doesn't fit."""
+    return F.regexp_replace(text, rf"(?s)\A(?: *{given.pattern} *\z|.*)", template)
+
+
+def parse_date(text: Column | str, date_fmt: str = ISO_DATE) -> Column:
+    """A real date, written digit for digit in the given format."""
+    return _rearranged(text, date_format(date_fmt), "${y}-${M}-${d}").try_cast("date")
 
 
 def parse_timestamp(text: Column | str) -> Column:
@@ -41,9 +49,22 @@ def parse_timestamp(text: Column | str) -> Column:
     return _matching(text, _TIMESTAMP).try_cast("timestamp_ntz")
 
 
-def parse_time_of_day(text: Column | str) -> Column:
-    """``HH:mm`` from 00:00 to 23:59, as the interval since midnight."""
-    return _matching(text, _HOUR_AND_MINUTE).try_cast("interval hour to minute")
+def parse_time_of_day(text: Column | str, time_fmt: str = ISO_MINUTE) -> Column:
+    """A time before 24:00 in the given format, as the interval since midnight."""
+    given = time_format(time_fmt)
+    if given.has_seconds:
+        return _rearranged(text, given, "${H}:${m}:${s}").try_cast("interval hour to second")
+    return _rearranged(text, given, "${H}:${m}").try_cast("interval hour to minute")
+
+
+def compose_timestamp(
+    date_text: Column | str,
+    time_text: Column | str,
+    date_fmt: str = ISO_DATE,
+    time_fmt: str = ISO_MINUTE,
+) -> Column:
+    """The wall-clock time that a date and a time of day spell out; null if either doesn't fit."""
+    return at_time(parse_date(date_text, date_fmt), parse_time_of_day(time_text, time_fmt))
 
 
 def parse_rounded(text: Column | str, target: DataType) -> Column:
