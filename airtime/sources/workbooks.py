@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from airtime.functions.formats import ISO_DATE, ISO_MINUTE, date_format, time_format
 from airtime.sources.schemas import ID, TEXT, TIME, columns
 from airtime.sources.xlsx import UNREADABLE, Workbook
 
@@ -37,31 +40,64 @@ _RECORD = columns(
     sheet_row=ID,
     **dict.fromkeys(RATING_FIELDS, TEXT),
 )
-_RECORDS_PER_BATCH = 20_000
+_ARROW_RECORD = to_arrow_schema(_RECORD)
+_ROW = pa.schema([_ARROW_RECORD.field(name) for name in ("sheet_row", *RATING_FIELDS)])
+_ROWS_PER_BATCH = 8192
 
 
-def decode_workbooks(files: DataFrame, sheet: str = SHEET) -> DataFrame:
+def decode_workbooks(
+    files: DataFrame, sheet: str = SHEET, date_fmt: str = ISO_DATE, time_fmt: str = ISO_MINUTE
+) -> DataFrame:
     """Decode each file once, for :func:`workbook_statuses` and :func:`workbook_rows`.
 
-    Spark has no reader for this format, so each task decodes its share of the files. The format
-    limits a sheet to about a million rows. A bad file gets a status and never fails the job.
+    Spark has no reader for this format, so each task decodes its share of the files with
+    :func:`decode_workbook`. A bad file gets a status and never fails the job. Cells that hold
+    dates or times as numbers come out in the given formats.
     """
-    schema = to_arrow_schema(_RECORD)
+    date_format(date_fmt)
+    time_format(time_fmt)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = []
-        for batch in batches:
-            for path, modified, content in zip(*batch.columns):
-                origin = {"file_path": path.as_py(), "modified_utc": modified.as_py()}
-                records += [origin | record for record in _records(content.as_py(), sheet)]
-                if len(records) >= _RECORDS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(records, schema)
-                    records = []
-        yield pa.RecordBatch.from_pylist(records, schema)
+        waiting, rows = [], 0
+        for path, modified, content in (file for batch in batches for file in zip(*batch.columns)):
+            for part in decode_workbook(content.as_py(), sheet, date_fmt, time_fmt):
+                waiting.append(_as_records(part, file_path=path, modified_utc=modified))
+                if (rows := rows + len(part)) >= _ROWS_PER_BATCH:
+                    yield pa.concat_batches(waiting)
+                    waiting, rows = [], 0
+        if waiting:
+            yield pa.concat_batches(waiting)
 
     return files.select("file_path", "modified_utc", "content").mapInArrow(decode, _RECORD)
 
 
+def decode_workbook(
+    content: bytes, sheet: str = SHEET, date_fmt: str = ISO_DATE, time_fmt: str = ISO_MINUTE
+) -> Iterator[pa.RecordBatch]:
+    """A batch with one workbook's status, and then, if that is ``ok``, batches of its rows.
+
+    A sheet can turn out to be torn at its very end, and must then give no rows. Until that is
+    known they wait in compressed batches, so the memory needed is a small multiple of the file's
+    size plus its shared strings, however many rows it has.
+    """
+    waiting, data_rows = pa.BufferOutputStream(), 0
+    try:
+        status, rows = _read_sheet(Workbook(content, date_fmt, time_fmt), sheet)
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(waiting, _ROW, options=options) as stream:
+            while some := list(islice(rows, _ROWS_PER_BATCH)):
+                stream.write(pa.record_batch(list(zip(*some)), schema=_ROW))
+                data_rows += len(some)
+    except UNREADABLE:
+        status = "unreadable"
+    summary = {"status": [status], "size_bytes": [len(content)]}
+    if status != "ok":
+        yield pa.record_batch(summary)
+        return
+    yield pa.record_batch(summary | {"data_rows": [data_rows]})
+    yield from pa.ipc.open_stream(waiting.getvalue())
+
+
 def workbook_statuses(decoded: DataFrame) -> DataFrame:
     """One row per workbook: ``unreadable``, ``no_sheet``, ``bad_header`` or ``ok``."""
     files = decoded.where(F.col("status").isNotNull())
@@ -74,24 +110,27 @@ def workbook_rows(decoded: DataFrame) -> DataFrame:
     return rows.select("file_path", "modified_utc", "sheet_row", *RATING_FIELDS)
 
 
-def _records(content: bytes, sheet: str) -> list[dict]:
-    try:
-        status, rows = _read_sheet(Workbook(content), sheet)
-    except UNREADABLE:
-        status, rows = "unreadable", []
-    data_rows = len(rows) if status == "ok" else None
-    return [{"status": status, "size_bytes": len(content), "data_rows": data_rows}, *rows]
+def _as_records(part: pa.RecordBatch, **origin: pa.Scalar) -> pa.RecordBatch:
+    given = dict(zip(part.column_names, part.columns))
+    given |= {name: pa.repeat(value, len(part)) for name, value in origin.items()}
+    filled = [
+        given[field.name] if field.name in given else pa.nulls(len(part), field.type)
+        for field in _ARROW_RECORD
+    ]
+    return pa.record_batch(filled, schema=_ARROW_RECORD)
 
 
-def _read_sheet(workbook: Workbook, sheet: str) -> tuple[str, list[dict]]:
+def _read_sheet(workbook: Workbook, sheet: str) -> tuple[str, Iterable[tuple]]:
+    """The status that the start of a sheet promises, and its rows in the columns of ``_ROW``."""
     if sheet not in workbook.sheets:
-        return "no_sheet", []
-    rows = dict(workbook.rows(sheet))
-    fields = {at: HEADERS[text] for at, text in rows.pop(1, {}).items() if text in HEADERS}
-    if sorted(fields.values()) != sorted(RATING_FIELDS):
-        return "bad_header", []
-    return "ok", [
-        {"sheet_row": number, **values}
-        for number, cells in rows.items()
-        if (values := {fields[at]: text for at, text in cells.items() if at in fields})
-    ]
+        return "no_sheet", ()
+    rows = workbook.rows(sheet)
+    number, header = next(rows, (1, {}))
+    found = [(text, at) for at, text in header.items() if text in HEADERS and number == 1]
+    if sorted(text for text, _ in found) != sorted(HEADERS):
+        # It is still read to its end, because being unreadable comes first.
+        deque(rows, maxlen=0)
+        return "bad_header", ()
+    places = list(map(dict(found).get, HEADERS))
+    picked = ((number, *map(cells.get, places)) for number, cells in rows)
+    return "ok", (row for row in picked if any(row[1:]))

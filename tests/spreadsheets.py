@@ -72,3 +72,25 @@ def workbook(sheets: dict[str, str], shared: str = "", options: str = "") -> byt
 def ratings_workbook(*rows: list) -> bytes:
     """A valid ratings workbook with these data rows."""
     return workbook({"Sheet1": sheet_xml(dict(enumerate([HEADER, *rows], 1)))})
+
+
+def long_workbook(rows: int) -> bytes:
+    """A ratings workbook in which every row has an id of its own among the shared strings."""
+    row = (
+        '<row><c t="s"><v>{0}</v></c><c t="s"><v>0</v></c><c t="s"><v>1</v></c>'
+        '<c r="F{1}"><v>{0}.5</v></c></row>'
+    )
+    additions = {"</sst>": "<si><t>record {0}</t></si>", "</sheetData>": row}
+    start, content = zipfile.ZipFile(io.BytesIO(ratings_workbook())), io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        for name in start.namelist():
+            xml = start.read(name).decode()
+            with archive.open(name, "w") as part:
+                for end in filter(xml.__contains__, additions):
+                    part.write(xml[: xml.index(end)].encode())
+                    for first in range(0, rows, 1000):
+                        some = range(first, min(first + 1000, rows))
+                        part.write("".join(additions[end].format(n, n + 2) for n in some).encode())
+                    xml = xml[xml.index(end) :]
+                part.write(xml.encode())
+    return content.getvalue()
