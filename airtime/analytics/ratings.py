@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from airtime.functions.clock import MINUTE, from_ticks, whole
 from airtime.functions.measures import ratio
 from airtime.operators.intervals import each_overlapped
-from airtime.operators.minutes import RATING_KEY
 from airtime.operators.name_maps import with_mapped_names
+from airtime.operators.ratings import RATING_KEY
 from airtime.operators.series import RATED_SERIES, along_series, audience_series
 from airtime.sources.catalog import Sources
 

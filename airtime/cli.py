@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,18 @@ from airtime.functions.clock import timestamp
 from airtime.operators.overlaps import PER_CLIENT, SHARED
 from airtime.operators.ratings import rating_lines
 from airtime.plans import deliveries, incremental
+from airtime.plans.air_dates import reload_air_dates
+from airtime.plans.drift import check_store
 from airtime.plans.load import Load, load_account
 from airtime.plans.nightly import nightly_load
+from airtime.plans.period_reports import update_period_reports
+from airtime.plans.providers import SET_ASIDE, Provider, load_deliveries
+from airtime.plans.published import declare_views, with_store_lookups
+from airtime.plans.scope import Scope
 from airtime.plans.stale_reports import refresh_stale_reports
 from airtime.plans.workbook_sync import sync_workbooks
 from airtime.queries import QUERIES
+from airtime.scratch import materialize
 from airtime.session import start_session
 from airtime.sources.catalog import Sources
 from airtime.sources.files import scan_files
@@ -39,12 +46,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish assets, detections, the minute fact and the four reports."""
     sources, store = _sources(spark, options), Store(spark, options.store)
+    buckets = options.rating_buckets
     run = Load(
         sources,
         store,
         options.client,
         overlaps=PER_CLIENT if options.isolate_clients else SHARED,
         approved=options.approved_only,
+        ratings=buckets and deliveries.bucketed_audience(sources, store, buckets),
         run_id=options.resume,
     )
     print(f"If this run stops, repeat the command with --resume {run.run_id}", flush=True)
@@ -59,6 +68,47 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(load_account(sources, store).orderBy("client_id", "table_name"))
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Reload a range of air dates for all clients, and leave every other day untouched."""
+    sources, store = _sources(spark, options), Store(spark, options.store)
+    account = reload_air_dates(sources, store, options.first, options.last, options.channel)
+    _show(account.where("rows_added + rows_removed > 0").orderBy("client_id", "air_date"))
+
+
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare the seven tables with the sources; fail if they differ, unless told to repair."""
+    sources, store = _sources(spark, options), Store(spark, options.store)
+    overlaps = PER_CLIENT if options.isolate_clients else SHARED
+    scope = Scope(options.client, overlaps, options.approved_only)
+    account = check_store(sources, store, options.channel, options.repair, scope)
+    drifted = materialize(account.where("missing_rows + surplus_rows > 0"), "drift")
+    _show(drifted.orderBy("client_id", "table_name"))
+    if not (options.repair or drifted.isEmpty()):
+        raise SystemExit(f"The store has drifted. The rows are in {store.path}/findings.")
+
+
+def _period_reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the daily, weekly, monthly and overall reports up to date."""
+    sources, store = _sources(spark, options), Store(spark, options.store)
+    periods = update_period_reports(store, sources["label_bridges"], options.channel)
+    print(f"Periods made anew: {', '.join(periods) or 'none'}")
+
+
+def _load_deliveries(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the workbooks and text files of several providers into the store's audience table."""
+    sources, store = _sources(spark, options), Store(spark, options.store)
+    providers = [Provider(int(number), *others) for number, *others in options.provider]
+    fates = load_deliveries(providers, sources, store).groupBy("provider", "fate").count()
+    _show(fates.orderBy("provider", "fate"))
+    _show(store.read(SET_ASIDE))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a statement that reads the seven published tables by name."""
+    with declare_views(Store(spark, options.store)):
+        _show_or_write(spark.sql(options.statement), options.out)
+
+
 def _repair_channels(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add accepted entries to the channel map and backfill the minutes and reports."""
     sources, store = _sources(spark, options), Store(spark, options.store)
@@ -95,8 +145,8 @@ def _merge_ratings(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge_assets(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert the assets that changed since the last such merge."""
-    assets = Store(spark, options.store).table("assets")
-    merged = incremental.merge_changed_assets(_sources(spark, options), assets, options.since)
+    sources, store = _sources(spark, options), Store(spark, options.store)
+    merged = incremental.merge_changed_assets(sources, store, options.since)
     _show(merged.with_actions().groupBy("action").count())
 
 
@@ -104,9 +154,7 @@ def _merge_hits(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the hits recorded since a UTC time into the detections and the minute fact."""
     sources, store = _sources(spark, options), Store(spark, options.store)
     late = sources["hits"].where(F.col("recorded_utc") >= timestamp(options.since))
-    fact, detections = store.table("minute_fact"), store.table("detections")
-    changes = incremental.merge_late_hits(sources, fact, late, detections)
-    _show(changes.groupBy("change_type").count())
+    _show(incremental.merge_late_hits(sources, store, late).groupBy("change_type").count())
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,27 +176,27 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the ready-made queries over a folder of source tables."""
-    result = QUERIES[options.name](spark, options.folder)
-    if options.out:
-        result.write.parquet(options.out)
-    else:
-        _show(result)
+    _show_or_write(QUERIES[options.name](spark, options.folder), options.out)
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
     """The source tables, with the store's merged ratings and repaired map once it has them."""
     open_sources = Sources.in_database if options.database else Sources.in_folder
     sources = open_sources(spark, options.database or options.folder)
-    for name, kept_as in (("audience_minutes", deliveries.AUDIENCE), ("channel_map",) * 2):
-        if (kept := Store(spark, options.store).table(kept_as)).exists():
-            sources = sources.replacing(**{name: kept.read()})
-    return sources
+    return with_store_lookups(sources, Store(spark, options.store))
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _show_or_write(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        _show(rows)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airtime", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -165,16 +213,26 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load = command("load", _load, with_sources=True)
-    load.add_argument("--client", action="extend", type=client_ids, help="repeatable; default: all")
-    load.add_argument("--isolate-clients", action="store_true", help="no client displaces another")
-    load.add_argument("--approved-only", action="store_true", help="leave out unapproved assets")
     load.add_argument("--resume", metavar="RUN", help="finish a run that stopped")
+    load.add_argument("--rating-buckets", type=int, help="keep the ratings in so many buckets")
+
+    check = command("check", _check, with_sources=True)
+    check.add_argument("--repair", action="store_true", help="replace the slices that differ")
+    for job in (load, check):
+        job.add_argument("--client", action="extend", type=client_ids, help="default: all")
+        job.add_argument("--isolate-clients", action="store_true", help="none displaces another")
+        job.add_argument("--approved-only", action="store_true", help="only approved assets")
+
+    backfill = command("backfill", _backfill, with_sources=True)
+    backfill.add_argument("first", type=date.fromisoformat, help="first air date")
+    backfill.add_argument("last", type=date.fromisoformat, help="last air date, included")
 
     nightly = command("nightly", _nightly, with_sources=True)
     nightly.add_argument("--as-of", type=datetime.fromisoformat, help="UTC time to stop before")
 
     refresh = command("refresh-reports", _refresh_reports, with_sources=True)
-    for reporting in (load, nightly, refresh):
+    periods = command("period-reports", _period_reports, with_sources=True)
+    for reporting in (load, check, backfill, nightly, refresh, periods):
         reporting.add_argument("--channel", action="append", help="repeatable; default: all")
 
     repair = command("repair-channels", _repair_channels, with_sources=True)
@@ -187,6 +245,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("merge-ratings", _merge_ratings, with_sources=True).add_argument("text")
 
+    command("load-deliveries", _load_deliveries, with_sources=True).add_argument(
+        "--provider",
+        action="append",
+        required=True,
+        nargs=4,
+        metavar=("NUMBER", "URI", "DATE_FORMAT", "TIME_FORMAT"),
+    )
+
     assets = command("merge-assets", _merge_assets, with_sources=True)
     assets.add_argument("--since", type=datetime.fromisoformat, help="UTC time to start from")
 
@@ -205,5 +271,10 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     query.add_argument("folder")
-    query.add_argument("--out", help="new folder for the whole result as Parquet")
+
+    sql = command("sql", _sql)
+    sql.add_argument("--store", required=True, help="folder of published tables")
+    sql.add_argument("statement")
+    for asking in (query, sql):
+        asking.add_argument("--out", help="new folder for the whole result as Parquet")
     return parser

@@ -14,6 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtime.operators.joins import join_by_key
+from airtime.operators.sizing import is_small
+
 _MOST_WORDS = 1 << 21
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
@@ -42,3 +45,10 @@ def probably_among(
     filled = digested(others).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
     return digested(rows).join(F.broadcast(filled), passes).drop("_digest", "_word", "_bits")
+
+
+def among(rows: DataFrame, saved: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """Exactly the rows whose key occurs in a saved table, without shuffling most of the others."""
+    if is_small(saved):
+        return join_by_key(rows, F.broadcast(saved), key, "left_semi")
+    return join_by_key(probably_among(rows, saved, key, saved.count()), saved, key, "left_semi")

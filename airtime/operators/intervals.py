@@ -11,7 +11,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.clock import DAY, MICROSECOND, from_ticks, interval, midnight, ticks
+from airtime.functions.clock import DAY, MICROSECOND, day_of, from_ticks, interval, midnight, ticks
 
 _STEPS_PER_CHUNK = 4096
 _MOST_DAY_RANGES = 32
@@ -46,6 +46,11 @@ def each_overlapped(
     return steps.withColumn(name, from_ticks(name, unit))
 
 
+def days_of(rows: DataFrame, time: str) -> list[date]:
+    """The distinct days on which some rows lie."""
+    return sorted(day for (day,) in rows.select(day_of(time)).dropna().distinct().collect())
+
+
 def on_days(rows: DataFrame, time: str, days: Collection[date | str]) -> DataFrame:
     """At least the rows of some days, by a filter that reaches the scan.
 

@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 from airtime.functions.clock import DAY, MINUTE, SECOND, from_ticks, ticks, whole
 from airtime.functions.names import fold
 from airtime.functions.seconds import credited_seconds, overlap_seconds
+from airtime.operators.bucketed_ratings import BucketedRatings
 from airtime.operators.detections import AIR_TIMES, PLACE
 from airtime.operators.intervals import each_overlapped
 from airtime.operators.midnight import day_pieces, without_superseded
 from airtime.operators.name_maps import with_mapped_names
 from airtime.operators.ranking import best_row
-from airtime.operators.ratings import rating_key
+from airtime.operators.ratings import RATING_KEY, RATING_VALUES, keyed_ratings, rated_as, rating_key
 from airtime.operators.reports import on_channels
 from airtime.operators.sizing import as_lookup, is_small
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
 
 MINUTES_PER_DAY = DAY // MINUTE
-RATING_KEY = ["event_minute", "rated_territory", "rated_channel"]
-RATING_VALUES = ("average_audience", "tv_rating", "share", "event_date")
 HIT_IDS = ("client_id", "hit_id", "asset_id")
 FACT_COLUMNS = (
     *HIT_IDS,
@@ -87,25 +86,19 @@ def expand_minutes(rows: DataFrame) -> DataFrame:
     )
 
 
-def rated_as(rows: DataFrame, territory: str) -> DataFrame:
-    """Add the names by which ratings are matched: ``territory`` and ``channel``, folded."""
-    return rows.withColumns({"rated_territory": fold(territory), "rated_channel": fold("channel")})
-
-
-def keyed_ratings(audience: DataFrame) -> DataFrame:
-    """Audience rows under ``RATING_KEY``."""
-    return rated_as(audience, "territory").select(*RATING_KEY, *RATING_VALUES)
-
-
-def rated_minutes(pieces: DataFrame, audience: DataFrame) -> DataFrame:
+def rated_minutes(pieces: DataFrame, audience: DataFrame | BucketedRatings) -> DataFrame:
     """Expand pieces to minutes, repeated per matching rating, with ``detection_seconds``.
 
     Only a rated minute is recognised as a partly aired first or last one. An unrated minute of
     a piece that spans several counts as 60 seconds.
     """
-    ratings = keyed_ratings(audience).withColumn("is_rated", F.lit(True))
     either = {"if_rated": seconds_in(F.col("minute_no") * 60), "if_not": seconds_in(F.lit(None))}
-    minutes = expand_minutes(pieces).withColumns(either).join(ratings, RATING_KEY, "left")
+    minutes = expand_minutes(pieces).withColumns(either)
+    if isinstance(audience, BucketedRatings):
+        minutes = audience.attach_to(minutes)
+    else:
+        ratings = keyed_ratings(audience).withColumn("is_rated", F.lit(True))
+        minutes = minutes.join(ratings, RATING_KEY, "left")
     seconds = F.when(F.col("is_rated"), F.col("if_rated")).otherwise(F.col("if_not"))
     return minutes.withColumn("detection_seconds", seconds).select(*FACT_COLUMNS)
 
@@ -175,6 +168,14 @@ def contending_minutes(
     return rated_minutes(day_pieces(mapped), sources["audience_minutes"])
 
 
+def bucket_rated_minutes(
+    detections: DataFrame, sources: Sources, ratings: BucketedRatings
+) -> DataFrame:
+    """:func:`contending_minutes` with ratings that are thinned and partitioned already."""
+    maps = sources.replacing(channel_map=sources["channel_map"].distinct())
+    return rated_minutes(mapped_pieces(without_superseded(detections), maps), ratings)
+
+
 def unmapped_minutes(detections: DataFrame, audience: DataFrame) -> DataFrame:
     """Minutes rated by the monitored market and channel names, without maps or midnight split."""
     return rated_minutes(rated_as(detections, "market"), audience)

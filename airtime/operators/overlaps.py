@@ -8,11 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtime.functions.clock import DAY, HOUR, MINUTE, ticks
 from airtime.functions.names import fold
+from airtime.operators import bloom
 from airtime.operators.assets import ASSET_FIELDS
 from airtime.operators.joins import join_by_key
 from airtime.operators.ranking import best_row
 
+# The stretches of time by which slots are screened, finest first.
+_SCREENING_UNITS = (MINUTE, 10 * MINUTE, HOUR, DAY)
+
 
 def on_boundary() -> Column:
     """Whether the detection stops at the very start of the row's minute, and so isn't in it."""
@@ -65,6 +70,18 @@ class OverlapRule:
         """The rows that keep their minute."""
         return self.remaining(self.winners(candidates))
 
+    def contestable(self, holders: DataFrame, challengers: DataFrame) -> DataFrame:
+        """All holders whose slot one of the saved challengers claims, and few others.
+
+        They are found by a Bloom filter, before any shuffle. Where the claimed minutes would
+        overfill it, it holds the shortest longer stretches of each channel's time that fit.
+        """
+        minute, *names = self.slot()
+        keys = [[ticks(minute, unit), *names] for unit in _SCREENING_UNITS]
+        sizes = challengers.agg(*(F.approx_count_distinct(F.xxhash64(*it)) for it in keys)).first()
+        at = next((at for at, size in enumerate(sizes) if size <= bloom.CAPACITY), -1)
+        return bloom.probably_among(holders, challengers, keys[at], sizes[at])
+
     def losers(self, challengers: DataFrame, holders: DataFrame) -> DataFrame:
         """The slot and losing ``client_id`` wherever fresh winners meet other clients' rows."""
         duel = ("client_id", self.place, "channel", "event_minute")

@@ -15,14 +15,12 @@ from airtime.operators.intervals import each_step
 from airtime.operators.joins import detached
 from airtime.operators.minutes import (
     HIT_IDS,
-    RATING_VALUES,
     expand_minutes,
-    keyed_ratings,
     minute_range,
-    rated_as,
     seconds_in,
     with_whole_seconds,
 )
+from airtime.operators.ratings import RATING_VALUES, keyed_ratings, rated_as
 
 _BUCKET = 10 * MINUTE
 _SERIES = ["rated_territory", "rated_channel"]

@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtime.functions.clock import at_time
+from airtime.functions.clock import day_of
+from airtime.functions.formats import ISO_DATE, ISO_MINUTE
 from airtime.functions.names import fold
-from airtime.functions.parsing import parse_as, parse_date, parse_rounded, parse_time_of_day
+from airtime.functions.parsing import compose_timestamp, parse_as, parse_date, parse_rounded
 from airtime.operators.sizing import spread
 from airtime.sources.quoted_text import numbered_lines, split_fields
 from airtime.sources.schemas import MEASURE, SOURCE_SCHEMAS
 from airtime.sources.workbooks import RATING_FIELDS
 
 AUDIENCE_COLUMNS = SOURCE_SCHEMAS["audience_minutes"].names
+RATING_KEY = ["event_minute", "rated_territory", "rated_channel"]
+RATING_VALUES = ("average_audience", "tv_rating", "share", "event_date")
 ORIGIN = ("modified_utc", "file_path", "line_no")
 
 
@@ -52,30 +55,32 @@ def convert_types(
     return converted.withColumn("failed_cells", F.col("failed_cells") - filled(map(F.col, typed)))
 
 
-def typed_ratings(lines: DataFrame) -> DataFrame:
+def typed_ratings(
+    lines: DataFrame, date_fmt: str = ISO_DATE, time_fmt: str = ISO_MINUTE
+) -> DataFrame:
     """Audience rows with their origin, or only the origin and a ``reject_reason``.
 
-    A line is rejected when it lacks a usable key. A measure that isn't a number is just null.
+    A line is rejected when it lacks a usable key, for which date and time must be in exactly the
+    given formats. A measure that isn't a number is just null.
     Save the result before filtering it: a pushed-down filter would repeat the parsing.
     """
-    timed = lines.withColumns(
-        {"event_date": parse_date("date_text"), "clock": parse_time_of_day("time_text")}
-    )
+    minute = compose_timestamp("date_text", "time_text", date_fmt, time_fmt)
+    timed, is_untimed = lines.withColumn("event_minute", minute), F.isnull("event_minute")
     named = (F.trim("territory") != "") & (F.trim("channel") != "")
     reason = (
         F.when(F.col("bad_line").isNotNull(), "malformed")
         .when(~named.eqNullSafe(True), "no_name")
-        .when(F.col("event_date").isNull(), "bad_date")
-        .when(F.col("clock").isNull(), "bad_time")
+        .when(is_untimed & parse_date("date_text", date_fmt).isNull(), "bad_date")
+        .when(is_untimed, "bad_time")
     )
     values = {
         "territory": F.col("territory"),
         "channel": F.col("channel"),
-        "event_minute": at_time("event_date", F.col("clock")),
+        "event_minute": F.col("event_minute"),
         "average_audience": parse_rounded("audience_text", MEASURE),
         "tv_rating": parse_rounded("rating_text", MEASURE),
         "share": parse_rounded("share_text", MEASURE),
-        "event_date": F.col("event_date"),
+        "event_date": day_of("event_minute"),
     }
     is_accepted = F.col("reject_reason").isNull()
     return timed.withColumn("reject_reason", reason).select(
@@ -101,6 +106,16 @@ def rating_key() -> list[Column]:
     return [F.col("event_minute"), fold("territory"), fold("channel")]
 
 
+def rated_as(rows: DataFrame, territory: str) -> DataFrame:
+    """Add the names by which ratings are matched: ``territory`` and ``channel``, folded."""
+    return rows.withColumns({"rated_territory": fold(territory), "rated_channel": fold("channel")})
+
+
+def keyed_ratings(audience: DataFrame) -> DataFrame:
+    """Audience rows under ``RATING_KEY``."""
+    return rated_as(audience, "territory").select(*RATING_KEY, *RATING_VALUES)
+
+
 def newest_first() -> list[Column]:
     """The order in which deliveries of one rating count: latest file, then its last line."""
     return [F.desc(name) for name in ORIGIN]

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtime.functions.clock import day_of
 from airtime.functions.measures import merged_totals, minute_totals, report_measures
 from airtime.functions.names import fold
 from airtime.operators.joins import stack
@@ -47,6 +48,12 @@ def flag_totals(fact: DataFrame, level: int) -> DataFrame:
     return fact.groupBy(*flag_groups(level)).agg(*minute_totals())
 
 
+def totals_by_day(fact: DataFrame) -> DataFrame:
+    """The finest flag totals of each day, which is given under the name ``event_minute``."""
+    day = day_of("event_minute").alias("event_minute")
+    return fact.groupBy(day, *flag_groups(max(LEVELS))).agg(*minute_totals())
+
+
 def rolled_up(totals: DataFrame, level: int) -> DataFrame:
     """Finer totals merged into those of ``level``."""
     return totals.groupBy(*flag_groups(level)).agg(*merged_totals())
@@ -79,22 +86,39 @@ def with_label_count(rows: DataFrame, bridges: DataFrame) -> DataFrame:
     return rows
 
 
-def report_from_totals(totals: DataFrame, bridges: DataFrame, level: int) -> DataFrame:
+def report_from_totals(
+    totals: DataFrame, bridges: DataFrame, level: int, per: Sequence[str] = ()
+) -> DataFrame:
     """One report level from its flag totals. Each name is shown in its smallest spelling.
 
     Labels multiply rows about eightfold, so they are attached after the last shuffle: all
-    totals of one client, market, channel and content are brought together first.
+    totals of one client, market, channel and content are brought together first. There is a
+    separate report for each value of the columns ``per``.
     """
-    names = ["market", "channel", *CONTENT[:level]]
+    names, owner = ["market", "channel", *CONTENT[:level]], [*per, "client_id"]
     keys = {f"{name}_key": fold(name) for name in names}
     # Taking the least of strings makes Spark sort; a leading hash keeps its comparisons short.
-    hashed = totals.withColumns(keys).withColumn("subject_hash", F.xxhash64("client_id", *keys))
+    hashed = totals.withColumns(keys).withColumn("subject_hash", F.xxhash64(*owner, *keys))
     return (
         with_labels(gather(hashed, "subject_hash"), bridges)
-        .groupBy("subject_hash", *map(fold, BRIDGES), "client_id", *keys)
+        .groupBy("subject_hash", *map(fold, BRIDGES), *owner, *keys)
         .agg(*(F.min(name).alias(name) for name in (*names, *BRIDGES)), *merged_totals())
-        .select(*flag_groups(level), *report_measures())
+        .select(*per, *flag_groups(level), *report_measures())
+    )
+
+
+def all_levels(totals: DataFrame, bridges: DataFrame, per: Sequence[str]) -> DataFrame:
+    """:func:`stack_levels` for each value of ``per``, from one pass over the finest totals."""
+    level, finest, per = F.col("report_level"), max(LEVELS), [*per, "report_level"]
+    merged = (
+        totals.groupBy(*per[:-1], *flag_groups(finest))
+        .agg(*merged_totals())
+        .withColumn("report_level", F.explode(F.lit(list(LEVELS))))
+        .withColumns({name: F.when(level > at, F.col(name)) for at, name in enumerate(CONTENT)})
+        .groupBy(*per, *flag_groups(finest))
+        .agg(*merged_totals())
     )
+    return report_from_totals(merged, bridges, finest, per)
 
 
 def report(fact: DataFrame, bridges: DataFrame, level: int) -> DataFrame:

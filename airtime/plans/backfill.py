@@ -1,4 +1,4 @@
-"""Deciding some channels and days of the minute fact anew, and restating the reports on them.
+"""Deciding some channels and days of the minute fact anew.
 
 A change can empty a minute or withdraw its winner, which lets in a runner-up that isn't stored.
 So whatever changed, be it hits, ratings or the channel map, is reduced to the *channel days* that
@@ -7,7 +7,7 @@ it touches, and those are resolved again from all their detections.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,26 +15,17 @@ from pyspark.sql.types import DateType
 
 from airtime.functions.clock import DAY, day_of
 from airtime.functions.names import fold, folded
-from airtime.operators.intervals import on_days
-from airtime.operators.joins import join_by_key, side_by_side
+from airtime.operators.bloom import among
+from airtime.operators.intervals import days_of, on_days
+from airtime.operators.joins import side_by_side
 from airtime.operators.midnight import split_hit_ids, without_superseded
 from airtime.operators.minutes import mapped_pieces, rated_minutes, reached_by, without_repeats
 from airtime.operators.overlaps import OverlapRule
-from airtime.operators.reports import (
-    LEVELS,
-    REPORTS,
-    flag_totals,
-    on_channels,
-    report_from_totals,
-    rolled_up,
-)
-from airtime.operators.sizing import as_lookup
-from airtime.plans.upserts import replace_matching, row_changes
+from airtime.plans.upserts import differing_slices, replace_matching
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
 from airtime.sources.schemas import TEXT, columns
-from airtime.sources.store import Store, Table
-from airtime.threads import run_together
+from airtime.sources.store import Table
 
 # A channel day has folded names, and its day under the name that minute rows have their time.
 CHANNEL_DAYS = columns(market=TEXT, channel=TEXT, event_minute=DateType())
@@ -45,23 +36,34 @@ def channel_day() -> list[Column]:
     return [fold("market"), fold("channel"), day_of("event_minute")]
 
 
+def channel_days_of(minutes: DataFrame) -> DataFrame:
+    """The distinct channel days of some minute rows."""
+    return minutes.select(channel_day()).toDF(*CHANNEL_DAYS.names).distinct()
+
+
 def aired_channel_days(detections: DataFrame, sources: Sources) -> DataFrame:
     """The channel days on which some detections claim minutes."""
-    days = _dated_pieces(detections, sources).select(channel_day())
-    return days.toDF(*CHANNEL_DAYS.names).distinct()
+    return channel_days_of(dated_pieces(detections, sources))
 
 
 def touched_by_hits(changed: DataFrame, detections: DataFrame, sources: Sources) -> DataFrame:
-    """The channel days of changed detections, and of the versions that a split one withdraws."""
-    split = as_lookup(split_hit_ids(changed).select("hit_id"), "split-hits")
-    versions = detections.join(split, "hit_id", "left_semi")
-    return aired_channel_days(changed.unionByName(versions, allowMissingColumns=True), sources)
+    """The channel days of changed detections, and of the versions that a split one withdraws.
+
+    Those versions can lie on any day. Ids are issued in order of time, so the range of the split
+    ones lets the search skip most files.
+    """
+    split = split_hit_ids(changed).select("hit_id")
+    least, greatest = split.agg(F.min("hit_id"), F.max("hit_id")).first()
+    if least is not None:
+        in_range = detections.where(F.col("hit_id").between(least, greatest))
+        versions = among(in_range, materialize(split, "split-hits"), ["hit_id"])
+        changed = changed.unionByName(versions, allowMissingColumns=True)
+    return aired_channel_days(changed, sources)
 
 
 def touched_by_ratings(ratings: DataFrame, sources: Sources) -> DataFrame:
     """The channel days whose minutes the name maps lead to some of these ratings."""
-    days = ratings.withColumnRenamed("territory", "market").select(channel_day())
-    days = days.toDF(*CHANNEL_DAYS.names).distinct()
+    days = channel_days_of(ratings.withColumnRenamed("territory", "market"))
     for column, name_map in (("market", "country_map"), ("channel", "channel_map")):
         entries = sources[name_map].select(fold("audience_name").alias(column), "display_name")
         days = days.join(entries.distinct(), column).withColumn(column, fold("display_name"))
@@ -70,42 +72,39 @@ def touched_by_ratings(ratings: DataFrame, sources: Sources) -> DataFrame:
 
 
 def resolve_again(
-    touched: DataFrame, detections: DataFrame, sources: Sources, fact: Table, rule: OverlapRule
+    touched: DataFrame,
+    detections: DataFrame | Table,
+    sources: Sources,
+    fact: Table,
+    rule: OverlapRule,
 ) -> tuple[DataFrame, DataFrame]:
-    """Replace the minutes of the stored channel days ``touched``; return the old and the new.
+    """Replace the minutes of the saved channel days ``touched``; return the old and the new.
 
-    Only those days are read of detections, ratings and minutes, and the day before of detections.
+    Only those days are read of detections, ratings and minutes, along with the detections that
+    run past midnight. Only the slices in which a minute really changes are written.
     """
-    days = [day for (day,) in touched.select("event_minute").distinct().collect()]
+    days, version = days_of(touched, "event_minute"), fact.latest()
+    if isinstance(detections, Table):
+        detections = detections.read(days=days)
     nearby = on_days(detections, "local_start", [*days, *(day - DAY for day in days)])
-    pieces = _dated_pieces(without_superseded(nearby, among=detections), sources)
-    pieces = materialize(join_by_key(pieces, touched, channel_day(), "left_semi"), "pieces")
-    ratings = reached_by(pieces, on_days(sources["audience_minutes"], "event_minute", days))
-    ratings = without_repeats(sources.replacing(audience_minutes=ratings))["audience_minutes"]
-    new = materialize(rule.resolve(rated_minutes(pieces, ratings)), "minutes")
-    stored = on_days(fact.read(), "event_minute", days)
-    old = join_by_key(stored, touched, channel_day(), "left_semi")
-    if slices := fact.slices_of(row_changes(old, new)):
-        replace_matching(fact, touched, fact.within(new, slices), channel_day(), slices)
+    pieces = dated_pieces(without_superseded(nearby, among=detections), sources)
+    pieces = materialize(among(pieces, touched, channel_day()), "pieces")
+    new = won_minutes(pieces, sources, days, rule)
+    stored = on_days(fact.read(version=version, days=days), "event_minute", days)
+    old = among(stored, touched, channel_day())
+    if slices := differing_slices(fact, old, new):
+        fresh = fact.within(new, slices)
+        replace_matching(fact, touched, fresh, channel_day(), slices, based_on=version)
     return old, new
 
 
-def restate_channels(
-    touched: DataFrame, store: Store, bridges: DataFrame, channels: Sequence[str] | None
-) -> None:
-    """Make the four reports anew for the markets and channels of some channel days."""
-    key = channel_day()[:2]
-    stale = materialize(on_channels(touched, channels).drop("event_minute").distinct(), "stale")
-    if stale.isEmpty():
-        return
-    minutes = join_by_key(store.read("minute_fact"), stale, key, "left_semi")
-    totals = materialize(flag_totals(minutes, max(LEVELS)), "totals")
-
-    def restate(level: int) -> None:
-        fresh = report_from_totals(rolled_up(totals, level), bridges, level)
-        replace_matching(store.table(REPORTS[level]), stale, materialize(fresh, "report"), key)
-
-    run_together(store.spark, restate, LEVELS)
+def won_minutes(
+    pieces: DataFrame, sources: Sources, days: list[date], rule: OverlapRule
+) -> DataFrame:
+    """The saved outcome of the competition among saved pieces that lie on some days."""
+    ratings = reached_by(pieces, on_days(sources["audience_minutes"], "event_minute", days))
+    ratings = without_repeats(sources.replacing(audience_minutes=ratings))["audience_minutes"]
+    return materialize(rule.resolve(rated_minutes(pieces, ratings)), "minutes")
 
 
 def minute_changes(
@@ -127,7 +126,7 @@ def minute_changes(
     )
 
 
-def _dated_pieces(detections: DataFrame, sources: Sources) -> DataFrame:
+def dated_pieces(detections: DataFrame, sources: Sources) -> DataFrame:
     """All minutes of a piece lie on the day of its start, which therefore stands in for them."""
     maps = sources.replacing(channel_map=sources["channel_map"].distinct())
     pieces = mapped_pieces(detections.dropna(subset="local_start"), maps)

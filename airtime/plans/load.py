@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import asdict
 from datetime import datetime
@@ -15,10 +15,12 @@ from airtime.clients import Clients, client_ids, of_clients
 from airtime.functions.clock import utc_now
 from airtime.functions.labels import STANDARD_RULES, LabelRules
 from airtime.operators.assets import approved_only, build_assets, owned_assets
+from airtime.operators.bucketed_ratings import BucketedRatings
 from airtime.operators.detections import extract_hits, stamped, with_audit_times
-from airtime.operators.joins import join_by_key, stack
+from airtime.operators.joins import stack
 from airtime.operators.midnight import midnight_segments
 from airtime.operators.minutes import (
+    bucket_rated_minutes,
     candidate_minutes,
     contending_minutes,
     reached_by,
@@ -42,23 +44,27 @@ from airtime.operators.reports import (
     report_from_totals,
     rolled_up,
 )
+from airtime.plans.backfill import channel_days_of, touched_by_hits
 from airtime.plans.derived import assets_of, detections_of
+from airtime.plans.pending import ASSETS, DAYS, Pending
+from airtime.plans.published import PUBLISHED_TABLES, client_table
+from airtime.plans.reporting import Reporting
+from airtime.plans.rivals import compete
 from airtime.plans.scope import load_notes, noted_loads
+from airtime.plans.upserts import changed_rows, row_changes
 from airtime.scratch import materialize, scratch_store
 from airtime.sources.catalog import Sources
-from airtime.sources.schemas import SOURCE_SCHEMAS
+from airtime.sources.schemas import LOAD_SOURCES
 from airtime.sources.store import BY_CLIENT, ConcurrentChangeError, Store, Table, Version
 from airtime.threads import run_together
 
-PUBLISHED_TABLES = ("assets", "detections", "minute_fact", *REPORTS)
-LOAD_SOURCES = tuple(name for name in SOURCE_SCHEMAS if name != "rating_files")
-
 
 class Load:
     """One run for some or all clients, stamped with one load time.
 
     Each step replaces the loaded clients' rows in one table, notes the run and its rules along
     with them, and returns those rows as read back. With ``approved``, only approved assets count.
+    Given ``ratings``, minutes are rated from those instead of the sources' audience table.
     """
 
     def __init__(
@@ -70,6 +76,7 @@ class Load:
         overlaps: OverlapRule = SHARED,
         rules: LabelRules = STANDARD_RULES,
         approved: bool = False,
+        ratings: BucketedRatings | None = None,
         run_id: str | None = None,
         loaded_at: datetime | None = None,
     ):
@@ -79,6 +86,7 @@ class Load:
         self.overlaps = overlaps
         self.rules = rules
         self.approved = approved
+        self.ratings = ratings
         self.run_id = run_id or uuid.uuid4().hex
         self._settings = {
             "clients": self.clients,
@@ -87,7 +95,7 @@ class Load:
             "approved": approved,
         }
         self.loaded_at = loaded_at or self._first_attempt_time() or utc_now()
-        self._versions: dict[str, int] = {}
+        self._versions: dict[str, Version] = {}
 
     def run(self, channels: Sequence[str] | None) -> None:
         """Publish all seven tables, reporting on the listed display channels (``None``: all).
@@ -97,18 +105,29 @@ class Load:
         self.sources.check(LOAD_SOURCES)
         assets = self._published("assets") or self.assets()
         detections = self._published("detections") or self.detections(assets)
-        fact = self._published("minute_fact") or self.minute_fact(detections)
-        if pending := [level for level in LEVELS if not self._published(REPORTS[level])]:
-            self.reports(fact, channels, pending)
+        if not self._is_published("minute_fact"):
+            self._publish_minutes("minute_fact", self._contenders(detections), self.overlaps)
+        if levels := [level for level in LEVELS if not self._is_published(REPORTS[level])]:
+            bridges, minutes = self.sources["label_bridges"], self._versions["minute_fact"]
+            reporting = Reporting(self.store, bridges, channels, minutes)
+            reporting.publish(self.clients, self._notes(**reporting.made_from), levels)
 
     def assets(self) -> DataFrame:
         """Publish one wide row per asset."""
         sources = approved_only(self.sources) if self.approved else self.sources
-        return self._publish("assets", stamped(build_assets(sources, self.clients), self.loaded_at))
+        assets = build_assets(sources, self.clients)
+        self._list_as_pending(ASSETS, "assets", lambda stored: row_changes(stored, assets))
+        return self._publish("assets", stamped(assets, self.loaded_at))
 
     def detections(self, assets: DataFrame) -> DataFrame:
         """Publish the visible hits of these assets with their content and labels."""
-        detections = detections_of(self.sources, assets, self.rules)
+        detections = self._own(detections_of(self.sources, assets, self.rules))
+
+        def touched(stored: DataFrame) -> DataFrame:
+            changes = changed_rows(self._table("detections"), stored, detections)
+            return touched_by_hits(materialize(changes, "changes"), stored, self.sources)
+
+        self._list_as_pending(DAYS, "detections", touched)
         return self._publish("detections", with_audit_times(detections, self.loaded_at))
 
     def minute_fact(self, detections: DataFrame, emptied: Table | None = None) -> DataFrame:
@@ -116,31 +135,27 @@ class Load:
 
         Loads that share a table ``emptied`` also compete with each other's boundary winners.
         """
-        own, sources = self._own(detections), self.sources
-        if self.clients is not None:
-            feeds = with_mapped_names(own.select("market", "channel").distinct(), sources)
-            reached = reached_by(feeds, sources["audience_minutes"])
-            sources = sources.replacing(audience_minutes=reached)
-        candidates = contending_minutes(own, sources)
-        return self._publish_minutes("minute_fact", candidates, self.overlaps, emptied)
+        self._publish_minutes("minute_fact", self._contenders(detections), self.overlaps, emptied)
+        return self._read_back("minute_fact")
 
     def country_minutes(self, detections: DataFrame) -> DataFrame:
         """Publish one detection per country, channel and rated minute, and the unrated ones."""
         audience = without_repeats(self.sources)["audience_minutes"]
         candidates = ratings_within(self._own(detections), audience)
-        return self._publish_minutes("country_minutes", candidates, RATED_BY_COUNTRY)
+        self._publish_minutes("country_minutes", candidates, RATED_BY_COUNTRY)
+        return self._read_back("country_minutes")
 
     def reports(
         self, fact: DataFrame, channels: Sequence[str] | None, levels: Sequence[int] = LEVELS
     ) -> list[DataFrame]:
-        """Publish report levels from one pass over the minutes."""
+        """Publish report levels from one pass over any minutes, without keeping daily totals."""
         finest, bridges = max(levels), self.sources["label_bridges"]
         totals = flag_totals(on_channels(self._own(fact), channels), finest)
         if len(levels) > 1:
             totals = materialize(totals, "totals")
         made_from = {
             "channels": channel_list(channels),
-            "fact_version": self._versions.get("minute_fact", 0),
+            "fact_version": self._versions.get("minute_fact", Version()).number,
         }
 
         def publish(level: int) -> DataFrame:
@@ -168,7 +183,24 @@ class Load:
         return rows if self.clients is None else of_clients(rows, self.clients)
 
     def _table(self, name: str) -> Table:
-        return self.store.table(name, BY_CLIENT)
+        return client_table(self.store, name, anew=self.clients is None)
+
+    def _contenders(self, detections: DataFrame) -> DataFrame:
+        own, sources = self._own(detections), self.sources
+        if self.ratings:
+            return bucket_rated_minutes(own, sources, self.ratings)
+        if self.clients is not None:
+            feeds = with_mapped_names(own.select("market", "channel").distinct(), sources)
+            reached = reached_by(feeds, sources["audience_minutes"])
+            sources = sources.replacing(audience_minutes=reached)
+        return contending_minutes(own, sources)
+
+    def _list_as_pending(
+        self, pending: str, name: str, find: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Tell the nightly load what replacing these clients' rows of a table leaves it to do."""
+        if (table := self._table(name)).exists():
+            Pending(self.store, pending).add(lambda: find(table.read(self.clients)))
 
     def _notes(self, **more) -> dict:
         run = {"run_id": self.run_id, "loaded_at": self.loaded_at.isoformat()}
@@ -178,14 +210,18 @@ class Load:
         notes = noted_loads(version).values()
         return next((note for note in notes if note.get("run_id") == self.run_id), None)
 
-    def _read_back(self, name: str, version: Version) -> DataFrame:
-        self._versions[name] = version.number
-        return self._table(name).read(self.clients, version)
+    def _read_back(self, name: str) -> DataFrame:
+        return self._table(name).read(self.clients, self._versions[name])
 
-    def _published(self, name: str) -> DataFrame | None:
-        """This run's rows of a table, if an earlier attempt got as far as publishing it."""
+    def _is_published(self, name: str) -> bool:
+        """Whether this run, or an earlier attempt at it, got as far as publishing a table."""
         version = self._table(name).latest()
-        return self._read_back(name, version) if self._own_note(version) else None
+        if self._own_note(version):
+            self._versions[name] = version
+        return bool(self._own_note(version))
+
+    def _published(self, name: str) -> DataFrame | None:
+        return self._read_back(name) if self._is_published(name) else None
 
     def _first_attempt_time(self) -> datetime | None:
         if not (note := self._own_note(self._table("assets").latest())):
@@ -198,43 +234,41 @@ class Load:
         table = self.store.table(name)
         return table.read(version=table.replace(rows, notes=self._notes()))
 
+    def _replace(self, name: str, rows: DataFrame, **more) -> None:
+        table, notes = self._table(name), self._notes(**more)
+        self._versions[name] = table.replace(self._own(rows), self.clients, notes)
+
     def _publish(self, name: str, rows: DataFrame, **more) -> DataFrame:
-        version = self._table(name).replace(self._own(rows), self.clients, self._notes(**more))
-        return self._read_back(name, version)
+        self._replace(name, rows, **more)
+        return self._read_back(name)
 
     def _publish_minutes(
         self, name: str, candidates: DataFrame, rule: OverlapRule, emptied: Table | None = None
-    ) -> DataFrame:
+    ) -> None:
         if self.clients is None or rule.per_client:
-            return self._publish(name, rule.resolve(candidates))
+            self._replace(name, rule.resolve(candidates))
+            return
         table, fresh = self._table(name), materialize(rule.winners(candidates), "winners")
         if emptied:
             emptied.replace(fresh.where(on_boundary()), self.clients)
         while True:
             # A conflict means that another load has finished, so the retries come to an end.
             with suppress(ConcurrentChangeError):
-                return self._read_back(name, self._displace(table, fresh, rule, emptied))
+                self._versions[name] = self._displace(table, fresh, rule, emptied)
+                return
 
     def _displace(
         self, table: Table, fresh: DataFrame, rule: OverlapRule, emptied: Table | None
     ) -> Version:
-        """Let fresh winners compete with the other clients' stored rows, and publish the outcome.
-
-        Only slot and seconds of the stored rows are shuffled, and only the clients that lose a
-        minute are rewritten.
-        """
-        version, own = table.latest(), set(map(str, self.clients))
-        rows, beaten = fresh, set()
-        others = set(version.folders) - own
-        holders = [table.read(others, version)] if others else []
-        if emptied:
-            holders.append(emptied.read(set(emptied.latest().folders) - own))
-        if holders:
-            losers = materialize(rule.losers(fresh, stack(holders)), "losers")
-            beaten = set(table.slices_of(losers)) & others
-            rivals = fresh.unionByName(table.read(beaten, version)) if beaten else fresh
-            rows = join_by_key(rivals, losers, [*rule.slot(), "client_id"], "left_anti")
-        return table.replace(rule.remaining(rows), own | beaten, self._notes(), based_on=version)
+        version = table.latest()
+        rows, slices = compete(table, version, self.clients, fresh, rule, emptied)
+        if rule is self.overlaps and version.number:
+            # Boundary winners and runners-up aren't stored, so it takes a nightly load to make
+            # these minutes what a load of all clients would.
+            Pending(self.store, DAYS).add(
+                lambda: channel_days_of(row_changes(table.read(slices, version), rows))
+            )
+        return table.replace(rows, slices, self._notes(), based_on=version)
 
 
 def full_load(
@@ -275,7 +309,7 @@ def load_in_turn(sources: Sources, store: Store, clients: Sequence[int | str]) -
     """Rebuild the minute fact as loading ``clients`` one after another would leave it."""
     ids = client_ids(clients)
     candidates = contending_minutes(detections_of(sources, assets_of(sources, ids)), sources)
-    table = store.table("minute_fact", BY_CLIENT)
+    table = client_table(store, "minute_fact", anew=True)
     table.replace(resolve_in_turn(candidates, ids), notes=load_notes(ids))
     return table.read()
 
@@ -293,6 +327,12 @@ def middle_client(sources: Sources) -> list[int]:
     return ranked[(len(ranked) - 1) // 2 :][:1]
 
 
+def busiest_client(sources: Sources) -> list[int]:
+    """The client with most extracted hits, as a list that is empty if nobody has any."""
+    counts = extract_hits(sources).groupBy("client_id").count()
+    return [row.client_id for row in counts.orderBy(F.desc("count"), "client_id").take(1)]
+
+
 def load_account(sources: Sources, store: Store, with_audience: bool = False) -> DataFrame:
     """What each client has in each published table: rows, seconds and viewer hours."""
 

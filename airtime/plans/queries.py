@@ -6,27 +6,33 @@ what it reads back from there.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
+from airtime.functions.clock import timestamp
 from airtime.operators import minutes, rated_spans
 from airtime.operators.assets import approved_only
 from airtime.operators.detections import extract_hits
 from airtime.operators.joins import stack
 from airtime.operators.overlaps import BY_COUNTRY, PER_CLIENT
-from airtime.operators.ratings import rating_lines
+from airtime.operators.ratings import RATING_VALUES, rating_lines
 from airtime.operators.reports import REPORTS, report, stack_levels
-from airtime.plans import deliveries, incremental, load, nightly
+from airtime.plans import deliveries, incremental, load, nightly, stale_reports
+from airtime.plans.air_dates import reload_air_dates
 from airtime.plans.derived import assets_of, detections_of, exact_minute_fact_of, minute_fact_of
+from airtime.plans.overview import CLIENT_OVERVIEW
+from airtime.plans.period_reports import PERIOD_REPORTS, update_period_reports
+from airtime.plans.published import client_table, declare_views
 from airtime.quality.lookups import mapping_suggestions
 from airtime.scratch import scratch_path, scratch_store
 from airtime.sources.catalog import Sources
 from airtime.sources.files import TEXT_FOLDER, WORKBOOK_FOLDER, UnpackedFolder, files_below
 from airtime.sources.quoted_text import deliver_text, read_delivery, read_records
 from airtime.sources.schemas import ID, columns
+from airtime.sources.store import Store
 from airtime.sources.workbooks import decode_workbooks, workbook_rows, workbook_statuses
 
 # The display channels that the standard load reports on.
@@ -34,14 +40,40 @@ REPORT_CHANNELS = ("Aurvel One", "Tessomar Sport")
 
 CONCURRENT_LOADS = 3
 
+# Jobs that change a filled store start from the hits recorded before this time.
+LAST_LOAD = datetime(2024, 3, 7)
+
 # The times as of which the nightly load is replayed. The last run takes in all that is left.
-NIGHTS = (datetime(2024, 3, 7), datetime(2024, 3, 8), None)
+NIGHTS = (LAST_LOAD, datetime(2024, 3, 8), None)
+
+BACKFILLED_DATES = (date(2024, 3, 6), date(2024, 3, 8))
 
 
 def _new_load(spark: SparkSession, folder: str, **options) -> load.Load:
     return load.Load(Sources.in_folder(spark, folder), scratch_store(spark), **options)
 
 
+def _early_load(spark: SparkSession, folder: str) -> tuple[Sources, Store]:
+    """All sources, and a store that holds a full load of the hits recorded before the last one."""
+    sources, store = Sources.in_folder(spark, folder), scratch_store(spark)
+    load.Load(_early(sources), store).run(REPORT_CHANNELS)
+    return sources, store
+
+
+def _early(sources: Sources) -> Sources:
+    return sources.replacing(hits=nightly.as_they_were(sources, LAST_LOAD)["hits"])
+
+
+def _late_hits(sources: Sources) -> DataFrame:
+    return sources["hits"].where(F.col("recorded_utc") >= timestamp(LAST_LOAD))
+
+
+def _reload_busiest(sources: Sources, store: Store) -> list[int]:
+    client = load.busiest_client(sources)
+    load.Load(sources, store, client).run(REPORT_CHANNELS)
+    return client
+
+
 def _unpacked(spark: SparkSession, folder: str, subfolder: str) -> UnpackedFolder:
     files = Sources.in_folder(spark, folder)["rating_files"]
     return UnpackedFolder(files, subfolder, scratch_path(spark, "files"))
@@ -70,6 +102,68 @@ def load_one_client(spark: SparkSession, folder: str) -> DataFrame:
     return stack_levels([store.read(name) for name in REPORTS])
 
 
+def load_with_bucketed_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The full load, with minutes rated from stored buckets so that no rating is shuffled."""
+    sources, store = Sources.in_folder(spark, folder), scratch_store(spark)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ratings = deliveries.bucketed_audience(sources, store, buckets)
+    load.Load(sources, store, ratings=ratings).run(REPORT_CHANNELS)
+    return load.load_account(sources, store)
+
+
+def reload_client(spark: SparkSession, folder: str) -> DataFrame:
+    """The minute fact after a load of the early hits and a reload of the busiest client."""
+    sources, store = _early_load(spark, folder)
+    reloaded = F.col("client_id").isin(_reload_busiest(sources, store)).alias("reloaded")
+    return store.read("minute_fact").select(*minutes.HOLDER_COLUMNS, reloaded)
+
+
+def refresh_stale_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All reports, once those that the busiest client's reload has left stale are refreshed."""
+    sources, store = _early_load(spark, folder)
+    _reload_busiest(sources, store)
+    lost = stale_reports.refresh_stale_reports(store, sources["label_bridges"], REPORT_CHANNELS)
+    losses = spark.createDataFrame(list(lost.items()), "client_id bigint, lost_minutes bigint")
+    reports = stack_levels([store.read(name) for name in REPORTS])
+    marked = reports.join(losses, "client_id", "left").fillna({"lost_minutes": 0})
+    return marked.select(*reports.columns, "lost_minutes")
+
+
+def query_published_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What one statement finds under the tables' names, before and after a client's reload."""
+    sources, store = _early_load(spark, folder)
+
+    def overview(phase: str) -> DataFrame:
+        rows = spark.sql(CLIENT_OVERVIEW, hit_params=sources["hit_params"])
+        return rows.select(F.lit(phase).alias("phase"), "*")
+
+    with declare_views(store):
+        early = overview("early")
+        _reload_busiest(sources, store)
+        return early.union(overview("reloaded"))
+
+
+def merge_late_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """The minutes that change when the late hits are merged into the fact of the early ones."""
+    sources, store = Sources.in_folder(spark, folder), scratch_store(spark)
+    client_table(store, "minute_fact").replace(minute_fact_of(_early(sources)))
+    return incremental.merge_late_hits(sources, store, _late_hits(sources))
+
+
+def backfill_air_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's minutes per day, before and after three days are reloaded from all hits."""
+    return reload_air_dates(*_early_load(spark, folder), *BACKFILLED_DATES, REPORT_CHANNELS)
+
+
+def maintain_period_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, weekly, monthly and overall reports, brought up to date after a merge of late hits."""
+    sources, store = _early_load(spark, folder)
+    update_period_reports(store, sources["label_bridges"], REPORT_CHANNELS)
+    incremental.merge_late_hits(sources, store, _late_hits(sources))
+    update_period_reports(store, sources["label_bridges"], REPORT_CHANNELS)
+    return store.read(PERIOD_REPORTS)
+
+
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run the nightly load three times, and account for what each client has after each run."""
     sources, store, accounts = Sources.in_folder(spark, folder), scratch_store(spark), []
@@ -194,7 +288,7 @@ def minutes_unmapped(spark: SparkSession, folder: str) -> DataFrame:
     sources = Sources.in_folder(spark, folder)
     rows = minutes.unmapped_minutes(detections_of(sources), sources["audience_minutes"])
     minute = ("market", "channel", "event_minute", "detection_seconds")
-    return rows.select(*minutes.HIT_IDS, *minute, *minutes.RATING_VALUES)
+    return rows.select(*minutes.HIT_IDS, *minute, *RATING_VALUES)
 
 
 def audience_interval_join(spark: SparkSession, folder: str) -> DataFrame:

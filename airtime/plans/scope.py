@@ -43,6 +43,12 @@ def noted_loads(version: Version) -> dict[str, dict]:
     return {name.removeprefix(_PREFIX): note for name, note in notes if name.startswith(_PREFIX)}
 
 
+def renewed_notes(*versions: Version, **facts) -> dict[str, dict]:
+    """The load notes of some versions, later ones prevailing, with some facts replaced."""
+    loads = {owner: note for version in versions for owner, note in noted_loads(version).items()}
+    return {f"{_PREFIX}{owner}": note | facts for owner, note in loads.items()}
+
+
 def last_load(version: Version, client: int | str) -> dict:
     """The note of the last load that covered a client; empty if there was none."""
     loads = noted_loads(version)

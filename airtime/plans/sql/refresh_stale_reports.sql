@@ -1,23 +1,13 @@
 -- The reports over the minutes stored after the busiest client's reload, with what each client lost.
--- uses: extract_detections, client_winners
-WITH early AS (
-    WITH hits AS (SELECT * FROM hits WHERE recorded_utc IS NULL OR recorded_utc < '2024-03-07')
-    SELECT * FROM ({{build_minute_fact}})
-), busiest AS (
-    SELECT client_id FROM extract_detections GROUP BY client_id ORDER BY count(*) DESC, client_id LIMIT 1
-), others AS (
-    SELECT * FROM early ANTI JOIN busiest USING (client_id)
-), stored AS (
-    SELECT * FROM (FROM others UNION ALL SELECT * FROM client_winners SEMI JOIN busiest USING (client_id))
-    QUALIFY local_stop <> event_minute AND 1 = row_number() OVER (
-        PARTITION BY lower(rtrim(market, ' ')), lower(rtrim(channel, ' ')), event_minute
-        ORDER BY detection_seconds DESC, local_stop = event_minute, client_id)
-), losses AS (
-    SELECT client_id, count(*) AS lost FROM (FROM others EXCEPT ALL FROM stored)
+-- uses: reloaded_minute_fact
+WITH losses AS (
+    SELECT client_id, count(*) AS lost
+    FROM (FROM early_minute_fact EXCEPT ALL FROM reloaded_minute_fact)
+    ANTI JOIN busiest_client USING (client_id)
     WHERE lower(rtrim(channel, ' ')) IN ('aurvel one', 'tessomar sport')
     GROUP BY client_id
 ), reports AS (
-    WITH build_minute_fact AS (FROM stored)
+    WITH build_minute_fact AS (FROM reloaded_minute_fact)
     SELECT * FROM ({{build_reports}})
 )
 SELECT reports.*, coalesce(lost, 0) AS lost_minutes FROM reports LEFT JOIN losses USING (client_id)

@@ -1,17 +1,5 @@
--- The busiest client's minutes from all hits against the others' stored minutes from early hits.
--- uses: extract_detections, client_winners
-WITH early AS (
-    WITH hits AS (SELECT * FROM hits WHERE recorded_utc IS NULL OR recorded_utc < '2024-03-07')
-    SELECT * FROM ({{build_minute_fact}})
-), busiest AS (
-    SELECT client_id FROM extract_detections GROUP BY client_id ORDER BY count(*) DESC, client_id LIMIT 1
-), rivals AS (
-    SELECT *, false AS reloaded FROM early ANTI JOIN busiest USING (client_id)
-    UNION ALL
-    SELECT *, true FROM client_winners SEMI JOIN busiest USING (client_id)
-)
-SELECT market, channel, event_minute, client_id, hit_id, asset_id, detection_seconds, average_audience, reloaded
-FROM rivals
-QUALIFY local_stop <> event_minute AND 1 = row_number() OVER (
-    PARTITION BY lower(rtrim(market, ' ')), lower(rtrim(channel, ' ')), event_minute
-    ORDER BY detection_seconds DESC, local_stop = event_minute, client_id)
+-- Who holds each minute after the busiest client's reload.
+-- uses: reloaded_minute_fact
+SELECT market, channel, event_minute, client_id, hit_id, asset_id, detection_seconds, average_audience,
+       client_id IN (FROM busiest_client) AS reloaded
+FROM reloaded_minute_fact

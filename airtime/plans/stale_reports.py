@@ -1,6 +1,6 @@
 """Finding and republishing the reports of clients whose minutes have changed under them.
 
-Each report notes the version of the minute fact that it was made from. Only the clients whose
+Each report notes the version of the minute fact that it was made from. Only the clients' days whose
 files differ between that version and the newest are read at all.
 """
 
@@ -12,20 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.operators.reports import (
-    LEVELS,
-    REPORTS,
-    channel_list,
-    flag_totals,
-    on_channels,
-    report_from_totals,
-    rolled_up,
-)
+from airtime.operators.reports import REPORTS, on_channels
+from airtime.plans.reporting import Reporting
 from airtime.plans.scope import last_load, load_notes
 from airtime.plans.upserts import SURPLUS, row_changes
-from airtime.scratch import materialize
-from airtime.sources.store import BY_CLIENT, Store, Version
-from airtime.threads import run_together
+from airtime.sources.store import Store, Version, owner_of
 
 
 def refresh_stale_reports(
@@ -37,22 +28,13 @@ def refresh_stale_reports(
     Returns those clients, each with the number of reported minutes that it has lost. Reports on
     other channels, or from minutes that are no longer kept, are republished too and count 0.
     """
-    fact, channels = store.table("minute_fact"), channel_list(channels)
-    newest = fact.latest()
-    if not (lost := _lost_minutes(store, newest, channels)):
-        return lost
-    minutes = on_channels(fact.read(lost, newest), channels)
-    totals = materialize(flag_totals(minutes, max(LEVELS)), "totals")
-    made_from = {"channels": channels, "fact_version": newest.number}
-
-    def republish(level: int) -> None:
-        notes = {}
-        for client in lost:
-            notes |= load_notes(**last_load(newest, client) | made_from | {"clients": [client]})
-        rows = report_from_totals(rolled_up(totals, level), bridges, level)
-        store.table(REPORTS[level], BY_CLIENT).replace(rows, lost, notes)
-
-    run_together(store.spark, republish, LEVELS)
+    reporting, notes = Reporting(store, bridges, channels), {}
+    lost = _lost_minutes(store, reporting.minutes, reporting.channels)
+    for client in lost:
+        note = last_load(reporting.minutes, client) | reporting.made_from
+        notes |= load_notes(**note | {"clients": [client]})
+    if lost:
+        reporting.publish(lost, notes)
     return lost
 
 
@@ -64,15 +46,16 @@ def _lost_minutes(store: Store, newest: Version, channels: list[str] | None) ->
         return note.get("fact_version", 0) if note.get("channels") == channels else 0
 
     by_version = defaultdict(list)
-    for client in set(newest.folders).union(*(report.folders for report in reports)):
+    for client in {owner_of(name) for version in (newest, *reports) for name in version.folders}:
         by_version[min(made_from(report, client) for report in reports)].append(client)
     lost = dict.fromkeys(map(int, by_version.pop(0, [])), 0)
     for number, clients in by_version.items():
         reported = fact.version(number)
-        moved = [one for one in clients if reported.folders.get(one) != newest.folders.get(one)]
+        slices = {*reported.slices(clients), *newest.slices(clients)}
+        moved = [one for one in slices if reported.folders.get(one) != newest.folders.get(one)]
         earlier_folders = [name for one in moved for name in reported.folders.get(one, ())]
         if not all(map(fact.folder.has, earlier_folders)):
-            lost |= dict.fromkeys(map(int, moved), 0)
+            lost |= {int(owner_of(one)): 0 for one in moved}
         elif moved:
             then, now = (on_channels(fact.read(moved, it), channels) for it in (reported, newest))
             changes = row_changes(then, now).groupBy("client_id")

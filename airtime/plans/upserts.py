@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.operators.intervals import each_step
-from airtime.operators.joins import join_by_key
+from airtime.operators.joins import join_by_key, stack
 from airtime.operators.ranking import best_row, top_rows
 from airtime.operators.sizing import as_lookup, broadcast_if_small, is_small
 from airtime.scratch import materialized
@@ -33,14 +33,16 @@ class Merge:
     after: DataFrame
     key: Key
 
+    def actions(self) -> DataFrame:
+        """One row for each fresh key, with its ``action``: updated or inserted."""
+        replaced = join_by_key(self.before, self.fresh, self.key, "left_semi")
+        sides = {"updated": replaced, "inserted": self.fresh}
+        both = stack(rows.withColumn("action", F.lit(action)) for action, rows in sides.items())
+        return as_lookup(best_row(both, self.key, [F.col("action") != "updated"]), "actions")
+
     def with_actions(self) -> DataFrame:
         """The merged table, with each row's ``action``: kept, updated or inserted."""
-        replaced = join_by_key(self.before, self.fresh, self.key, "left_semi")
-        both = replaced.withColumn("action", F.lit("updated")).unionByName(
-            self.fresh.withColumn("action", F.lit("inserted"))
-        )
-        actions = as_lookup(best_row(both, self.key, [F.col("action") != "updated"]), "actions")
-        marked = join_by_key(self.after, actions, self.key, "left", ["action"])
+        marked = join_by_key(self.after, self.actions(), self.key, "left", ["action"])
         return marked.fillna({"action": "kept"})
 
 
@@ -51,12 +53,13 @@ def replace_matching(
     key: Key,
     slices: Sequence[str] | None = None,
     notes: Mapping | None = None,
+    based_on: Version | None = None,
 ) -> None:
     """Remove the stored rows whose key occurs in ``stale`` and add ``fresh``, in one step.
 
     Give ``slices`` where the key tells which ones can be affected; that saves a table scan.
     """
-    version = table.latest()
+    version = based_on or table.latest()
     if not version.number:
         table.replace(fresh, notes=notes, based_on=version)
         return
@@ -77,6 +80,30 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return counted.where(F.col(SURPLUS) != 0)
 
 
+def differing_slices(table: Table, old: DataFrame, new: DataFrame) -> list[str]:
+    """The table's slices in which two bags of rows differ in the columns of ``new``.
+
+    Each slice is compared by the sums of 128 bits of row hashes, so no row is shuffled.
+    """
+    cells = [cell for name in new.columns for cell in (F.isnull(name), F.col(name))]
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *cells) for seed in (1, 2)}
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        hashed = rows.select(table.layout.slice_name(), F.lit(sign), *hashes.values())
+        return hashed.toDF("slice", "sign", *hashes)
+
+    halves = [F.shiftright(F.shiftleft(name, bits), 32) for name in hashes for bits in (0, 32)]
+    differs = F.greatest(*(F.sum(F.col("sign") * half) != 0 for half in halves)).alias("differs")
+    compared = signed(old, -1).union(signed(new, 1)).groupBy("slice").agg(differs)
+    return sorted(row.slice for row in compared.where("differs").collect())
+
+
+def changed_rows(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
+    """:func:`row_changes`, for bags that are equal in most of the table's slices."""
+    slices = differing_slices(table, old, new)
+    return row_changes(table.within(old, slices), table.within(new, slices))
+
+
 def apply_changes(table: Table, changes: DataFrame) -> None:
     """Publish stored :func:`row_changes`, with any columns added after ``SURPLUS`` for new rows.
 

@@ -2,25 +2,25 @@
 
 A copy is named after its workbook's path and bytes, so none is ever overwritten. A run writes the
 new copies, then publishes its account, and only then moves the copies that the account no longer
-names out of sight. Wherever it stops, the last account's copies are all there.
+names out of sight. Wherever it stops, the last account's copies are all there. Files are listed, read,
+written and moved by tasks, and a workbook's bytes never pass through a shuffle.
 """
 
 from __future__ import annotations
 
 import uuid
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from airtime.scratch import materialize
-from airtime.sources.files import scan_files
+from airtime.sources.file_tasks import TaskFolder
+from airtime.sources.files import list_files, with_content
 from airtime.sources.folders import Folder
 from airtime.sources.quoted_text import quoted_record, read_records
 from airtime.sources.schemas import TEXT, columns
 from airtime.sources.store import Table
-from airtime.sources.task_files import whole_file
 from airtime.sources.workbooks import (
     RATING_FIELDS,
     decode_workbooks,
@@ -46,13 +46,12 @@ def sync_workbooks(spark: SparkSession, source: str, target: str) -> DataFrame:
     earlier = accounts.read([run_no - 1], version).where(F.col("change_type") != "removed")
 
     identity = F.concat_ws("/", "file_path", F.sha2("content", 256))
-    files = scan_files(spark, source, "xlsx").withColumn(
-        "copy_name", F.concat(F.sha2(identity, 256), F.lit(".txt"))
-    )
-    known = F.col("status").isNotNull()
-    files = files.join(earlier.select("copy_name", "status"), "copy_name", "left")
-    files = materialize(files.withColumn("content", F.when(~known, F.col("content"))), "files")
-    decoded = materialize(decode_workbooks(files.where(~known)), "workbooks")
+    copy_name, known = F.concat(F.sha2(identity, 256), F.lit(".txt")), F.isnotnull("status")
+    named = with_content(list_files(spark, source, "xlsx"), source)
+    named = named.withColumn("copy_name", copy_name).drop("content")
+    files = named.join(earlier.select("copy_name", "status"), "copy_name", "left")
+    files = materialize(files, "files")
+    decoded = materialize(decode_workbooks(with_content(files.where(~known), source)), "workbooks")
     names = files.select("file_path", "copy_name")
     _write_copies(workbook_rows(decoded).join(names, "file_path"), folder.create(_COPIES))
 
@@ -87,24 +86,18 @@ def with_copied_totals(account: DataFrame, target: str) -> DataFrame:
 
 
 def _write_copies(rows: DataFrame, folder: str) -> None:
-    """One file per workbook. A sheet has at most about a million rows."""
-
-    def write(sheet: pa.Table) -> pa.Table:
-        lines = sheet.sort_by("sheet_row")["line"].to_pylist()
-        with whole_file(f"{folder}/{sheet['copy_name'][0].as_py()}") as stream:
-            stream.write("".join(f"{line}\n" for line in lines).encode())
-        return sheet.select(["copy_name"]).slice(0, 1)
-
-    line = quoted_record(rows.select(*RATING_FIELDS).schema).alias("line")
-    sheets = rows.select("copy_name", "sheet_row", line).groupBy("copy_name")
-    sheets.applyInArrow(write, "copy_name string").count()
+    """One file per workbook, whose lines stream through the task that writes it."""
+    line = F.concat(quoted_record(rows.select(*RATING_FIELDS).schema), F.lit("\n"))
+    lines = rows.select(F.col("copy_name").alias("file_path"), "sheet_row", line.alias("content"))
+    in_order = lines.repartition("file_path").sortWithinPartitions("file_path", "sheet_row")
+    TaskFolder(rows.sparkSession, folder).write(in_order)
 
 
 def _withdraw_others(folder: Folder, account: DataFrame) -> None:
     """Move the copies that the account doesn't name to a hidden folder, where they are kept."""
-    stored = pa.table({"copy_name": pa.array(folder.names(_COPIES), pa.string())})
-    others = account.sparkSession.createDataFrame(stored).join(account, "copy_name", "left_anti")
-    archive = f".withdrawn-{uuid.uuid4().hex}"
-    for (name,) in others.where(F.col("copy_name").endswith(".txt")).collect():
-        folder.create(archive)
-        folder.rename(f"{_COPIES}/{name}", f"{archive}/{name}")
+    spark, archive = account.sparkSession, f".withdrawn-{uuid.uuid4().hex}"
+    stored = list_files(spark, folder / _COPIES, "txt").select("file_path").toDF("copy_name")
+    others = stored.join(account, "copy_name", "left_anti")
+    moves = others.select(*(F.concat(F.lit(f"{it}/"), "copy_name") for it in (_COPIES, archive)))
+    moves = moves.toDF("file_path", "new_path").repartition(spark.sparkContext.defaultParallelism)
+    TaskFolder(spark, folder.path).move(moves)

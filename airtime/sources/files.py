@@ -1,57 +1,61 @@
 """Delivered files, as rows of ``file_path``, ``modified_utc`` and ``content``.
 
 Such rows come from a folder or from a table that stores whole files, and the readers of
-workbooks and ratings text take either. Spark's own file sources skip empty files and names that
-start with ``_`` or ``.``. Every delivery must be accounted for, so folders are listed through the
-file system instead, and tasks read the listed files.
+workbooks and ratings text take either. Every delivery must be accounted for, even an empty one or
+one whose name starts with ``_`` or ``.``, so tasks walk the folder and read the files themselves.
+A folder may lie on any file system that the session is set up for.
 """
 
 from __future__ import annotations
 
 import math
-import posixpath
 import re
-from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from airtime.operators.sizing import MEGABYTE, spread
+from airtime.sources.file_tasks import TaskFolder
 from airtime.sources.folders import Folder
-from airtime.sources.schemas import ID, SOURCE_SCHEMAS, TEXT, TIME, columns
-from airtime.sources.task_files import locate
+from airtime.sources.schemas import ID, TEXT, TIME, columns
 
 # Where a file store keeps workbooks and their text copies.
 WORKBOOK_FOLDER, TEXT_FOLDER = "input", "output"
 
 _LISTING = columns(file_path=TEXT, modified_utc=TIME, size_bytes=ID)
-_BYTES_PER_TASK = 16 * 1024 * 1024
+_BYTES_PER_TASK = 16 * MEGABYTE
+
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 16 * 1024
 
 # The folders in which this library keeps its own unfinished and superseded text copies.
-_NOT_DELIVERED = re.compile(r"/\.(?:incoming|replaced|withdrawn)-(?:\d+-)?[0-9a-f]{32}/")
+_NOT_DELIVERED = r"\.(?:incoming|replaced|withdrawn)-(?:\d+-)?[0-9a-f]{32}"
+
+# What can't stand in a path on disk, or would lead out of its folder, and what is written instead.
+_ESCAPES = {"%": "%25", r"\x00": "%00", "(?<=/)/": "%2F", r"(?<=/)\.(?=\.?(?:/|\z))": "%2E"}
+
+
+def has_extension(*extensions: str) -> Column:
+    """Whether a row's ``file_path`` ends in one of the extensions, in any case."""
+    return F.lower("file_path").rlike(rf"\.(?:{'|'.join(map(re.escape, extensions))})\z")
 
 
-def list_files(spark: SparkSession, folder: str, extension: str) -> pa.Table:
-    """Relative path, time and size of the files at any depth with an extension in any case."""
-    system, root = locate(Folder(spark, folder).path)
-    found = [
-        (entry.path[len(root) + 1 :], entry.mtime_ns // 1000, entry.size)
-        for entry in system.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
-        if entry.is_file and entry.path.lower().endswith(f".{extension}")
-        if not _NOT_DELIVERED.search(entry.path, len(root))
-    ]
-    rows = [dict(zip(_LISTING.names, entry)) for entry in sorted(found)]
-    return pa.Table.from_pylist(rows, to_arrow_schema(_LISTING))
+def list_files(spark: SparkSession, folder: str, *extensions: str) -> DataFrame:
+    """Relative path, time and size of the files at any depth that have one of the extensions."""
+    return TaskFolder(spark, folder).walk(_NOT_DELIVERED).where(has_extension(*extensions))
+
+
+def with_content(listed: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` to rows of :func:`list_files`, in as many tasks as their sizes need."""
+    spark, cost = listed.sparkSession, F.col("size_bytes") + _OPENING_BYTES
+    files, size = listed.agg(F.count("*"), F.zeroifnull(F.sum(cost))).first()
+    tasks = max(math.ceil(size / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    return TaskFolder(spark, folder).read(listed.repartition(min(files, tasks) or 1))
 
 
 def scan_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """The files of :func:`list_files` with their content. Folder names never become columns."""
-    listing = list_files(spark, folder, extension)
-    by_size = math.ceil(listing["size_bytes"].to_numpy().sum() / _BYTES_PER_TASK)
-    tasks = min(listing.num_rows, max(by_size, spark.sparkContext.defaultParallelism))
-    return _with_content(spark.createDataFrame(listing, _LISTING).repartition(tasks or 1), folder)
+    return with_content(list_files(spark, folder, extension), folder).drop("size_bytes")
 
 
 def watch_files(
@@ -64,7 +68,8 @@ def watch_files(
     """
     announce_files(spark, folder, extension, ledger, per_batch)
     announced = spark.readStream.schema(_LISTING).option("maxFilesPerTrigger", 1).parquet(ledger)
-    return _with_content(announced.repartition(spark.sparkContext.defaultParallelism), folder)
+    dealt = announced.drop("size_bytes").repartition(spark.sparkContext.defaultParallelism)
+    return TaskFolder(spark, folder).read(dealt)
 
 
 def announce_files(
@@ -72,7 +77,7 @@ def announce_files(
 ) -> None:
     """Add the files that are new or changed to the ledger of :func:`watch_files`."""
     known = spark.read.schema(_LISTING).parquet(Folder(spark, ledger).create(""))
-    listed = spark.createDataFrame(list_files(spark, folder, extension), _LISTING)
+    listed = list_files(spark, folder, extension)
     new = listed.join(known, _LISTING.names, "left_anti").hint("rebalance")
     if not new.isEmpty():
         new.write.option("maxRecordsPerFile", per_batch).parquet(ledger, mode="append")
@@ -80,8 +85,7 @@ def announce_files(
 
 def files_below(files: DataFrame, folder: str, extension: str) -> DataFrame:
     """The rows of a file table below a folder that have an extension, in any case."""
-    path = F.col("file_path")
-    return files.where(path.startswith(f"{folder}/") & F.lower(path).endswith(f".{extension}"))
+    return files.where(F.col("file_path").startswith(f"{folder}/") & has_extension(extension))
 
 
 class UnpackedFolder:
@@ -94,9 +98,13 @@ class UnpackedFolder:
     def __init__(self, files: DataFrame, folder: str, target: str):
         self._files = files.where(F.col("file_path").startswith(f"{folder}/"))
         self._name = folder
-        root = Folder(files.sparkSession, target)
-        self.path = root.create(folder)
-        self.file_count = _write_files(self._files, root.path)
+        self.path = Folder(files.sparkSession, target).create(folder)
+        stored = spread(self._files).select(self._stored_as().alias("file_path"), "content")
+        self.file_count = TaskFolder(files.sparkSession, self.path).write(stored)
+
+    def manifest(self) -> DataFrame:
+        """The table's ``file_path`` and ``modified_utc`` for each path ``stored_as``."""
+        return self._files.select(self._stored_as().alias("stored_as"), "file_path", "modified_utc")
 
     def scan(self, extension: str) -> DataFrame:
         """The files with an extension."""
@@ -116,37 +124,8 @@ class UnpackedFolder:
         named = self.with_table_paths(found).select("file_path", "content")
         return named.join(self._files.select("file_path", "modified_utc"), "file_path")
 
-
-def _with_content(listed: DataFrame, folder: str) -> DataFrame:
-    folder = Folder(listed.sparkSession, folder).path
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = locate(folder)
-        for batch in batches:
-            for at, path in enumerate(batch["file_path"].to_pylist()):
-                with system.open_input_file(f"{root}/{path}") as file:
-                    yield batch.slice(at, 1).append_column("content", pa.array([file.read()]))
-
-    named = listed.select("file_path", "modified_utc")
-    return named.mapInArrow(read, SOURCE_SCHEMAS["rating_files"])
-
-
-def _write_files(files: DataFrame, folder: str) -> int:
-    """Write each row as a file, on the executors. A repeated task writes the same bytes again."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = locate(folder)
-        for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                target = f"{root}/{_name_on_disk(path)}"
-                system.create_dir(posixpath.dirname(target))
-                with system.open_output_stream(target, compression=None) as stream:
-                    stream.write(content.as_buffer())
-            yield batch.select(["file_path"])
-
-    return files.select("file_path", "content").mapInArrow(write, "file_path string").count()
-
-
-def _name_on_disk(path: str) -> str:
-    unsafe = r"[%\x00]|(?<=/)/|(?<=/)\.(?=\.?(?:/|$))"
-    return re.sub(unsafe, lambda found: f"%{ord(found[0]):02X}", path)
+    def _stored_as(self) -> Column:
+        path = F.col("file_path")
+        for unsafe, escaped in _ESCAPES.items():
+            path = F.regexp_replace(path, unsafe, escaped)
+        return F.substr(path, F.lit(len(self._name) + 2))

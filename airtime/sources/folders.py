@@ -6,16 +6,31 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class UnknownSchemeError(ValueError):
+    """A path names a file system that nothing here is set up for."""
+
+
+def hadoop_settings(spark: SparkSession):
+    """The JVM's Hadoop configuration with the session's settings, as Spark's own readers use it."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Folder:
     """A folder on any file system that the session's Hadoop settings can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(path)
-        self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        try:
+            self._fs = root.getFileSystem(hadoop_settings(spark))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "UnsupportedFileSystemException":
+                raise
+            raise UnknownSchemeError(f"the session has no file system for {path}") from None
         self.path: str = self._fs.makeQualified(root).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> str:
@@ -33,9 +48,12 @@ class Folder:
         entries = self._fs.listStatus(self._at(subfolder))
         return [entries[index].getPath().getName() for index in range(len(entries))]
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a subfolder."""
-        return self._fs.getContentSummary(self._at(name)).getLength()
+    def partition_sizes(self, subfolder: str, levels: int) -> dict[str, int]:
+        """The bytes in each innermost ``column=value`` folder that Spark wrote to a subfolder."""
+        if not levels:
+            return {subfolder: self._fs.getContentSummary(self._at(subfolder)).getLength()}
+        below = (f"{subfolder}/{name}" for name in self.names(subfolder) if "=" in name)
+        return dict(size for one in below for size in self.partition_sizes(one, levels - 1).items())
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -46,12 +64,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        """:meth:`create_file` for UTF-8 text."""
+        return self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> bool:
         """Make a small file appear complete in one step; false if the name is already taken."""
         parent, _, _ = name.rpartition("/")
         draft = f"{parent}/.draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return self.rename(draft, name)

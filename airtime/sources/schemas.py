@@ -60,3 +60,6 @@ SOURCE_SCHEMAS = {
     "label_bridges": columns(bridge=TEXT, flag_link=TEXT, report_label=TEXT),
     "rating_files": columns(file_path=TEXT, modified_utc=TIME, content=BinaryType()),
 }
+
+# The tables that a load reads. Delivered files reach it only through the audience table.
+LOAD_SOURCES = tuple(name for name in SOURCE_SCHEMAS if name != "rating_files")

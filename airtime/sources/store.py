@@ -1,9 +1,10 @@
-"""Published tables: Parquet folders that change in one step, slice by slice.
+"""Published tables: partitioned Parquet that changes in one step, slice by slice.
 
-A write goes to a new folder under ``data/``. It becomes visible only when a small numbered file
-under ``versions/`` names it, so readers never see half-written rows, a job can read the table
-that it replaces, and a failed job leaves the table as it was. Nothing is ever deleted. A few
-rows are taken out of a large slice by listing them in a folder that readers subtract.
+A write goes to a new folder under ``data/``, in which Spark makes a partition for each slice. It
+becomes visible only when a small numbered file under ``versions/`` names those partitions, so
+readers never see half-written rows, a job can read the table that it replaces, and a failed job
+leaves the table as it was. Nothing is ever deleted. A few rows are taken out of a large slice by
+listing them in a folder that readers subtract.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from airtime.sources.folders import Folder
 
@@ -28,11 +31,18 @@ TOMBSTONE = "_deleted"
 
 SliceFolders = dict[str, dict[str, int]]
 
+# Each of these is called with a table's path after this application has published to it.
+PUBLISH_LISTENERS: list[Callable[[str], None]] = []
+
 _UNSLICED = "'all'"
 _NULL_SLICE = "none"
 _WITHDRAWN = "-withdrawn"
 _LARGE_FOLDER_BYTES = 1024 * 1024
 _BROADCAST_WITHDRAWN_BYTES = 16 * 1024 * 1024
+
+# Given more paths than this, Spark runs a job to list them.
+_FEW_FOLDERS = 32
+
 _commit_lock = threading.Lock()
 
 
@@ -41,6 +51,30 @@ def by_day(column: str) -> str:
     return f"CAST({column} AS DATE)"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table is cut into slices, by SQL expressions that have few values.
+
+    With ``day_by``, each value of ``slice_by`` is the *owner* of one slice per day, named like
+    ``41/2024-03-07``. Rows for which ``day_by`` is null lie in their owner's undated slice. The
+    name of an owner stands for all of its slices. Each file is in the order of ``sort_by``.
+    """
+
+    slice_by: str = _UNSLICED
+    day_by: str | None = None
+    sort_by: tuple[str, ...] = ()
+
+    def partitions(self) -> dict[str, str]:
+        """The expression behind each partition column."""
+        rules = {"slice": self.slice_by, "slice_day": self.day_by}
+        text = "coalesce(CAST({} AS STRING), '{}')"
+        return {name: text.format(rule, _NULL_SLICE) for name, rule in rules.items() if rule}
+
+    def slice_name(self) -> Column:
+        """The name of a row's slice."""
+        return F.expr(_joined(self.partitions().values()))
+
+
 class ConcurrentChangeError(RuntimeError):
     """The table changed after a job read the rows on which its write depends."""
 
@@ -50,30 +84,62 @@ class Version:
     """One state of a table. Number 0 is a table that doesn't exist yet.
 
     ``folders`` has the data folders of each slice with their sizes in bytes, and ``appended``
-    the slices into which the last append fell.
+    the slices into which the last append fell. In a derived table, ``stamps`` tells what each
+    slice was made from; any other write to a slice removes its stamp.
     """
 
     number: int = 0
     schema: dict | None = None
-    slice_by: str | None = None
+    slice_by: str = _UNSLICED
+    day_by: str | None = None
+    sort_by: list[str] = field(default_factory=list)
     folders: SliceFolders = field(default_factory=dict)
     appended: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    stamps: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def layout(self) -> Layout:
+        """How the table was cut when this version was written."""
+        return Layout(self.slice_by, self.day_by, tuple(self.sort_by))
+
+    def slices(
+        self, among: Iterable | None = None, days: Iterable[date | str] | None = None
+    ) -> list[str]:
+        """The stored slices ``among`` some slices or owners that can hold rows of some days."""
+        wanted = None if among is None else set(map(str, among))
+        dates = None if days is None else {None, *map(str, days)}
+        return [
+            name
+            for name in self.folders
+            if _covers(wanted, name) and (dates is None or day_of_slice(name) in dates)
+        ]
+
+
+def owner_of(slice_name: str) -> str:
+    """The owner of a slice; its own name in a table that isn't cut by day as well."""
+    return slice_name.partition("/")[0]
+
+
+def day_of_slice(slice_name: str) -> str | None:
+    """The day to which a slice of an owner is confined, if any."""
+    day = slice_name.partition("/")[2]
+    return None if day in ("", _NULL_SLICE) else day
 
 
 class Table:
-    """A published table, cut into slices by the SQL expression ``slice_by``.
+    """A published table, cut into slices by a :class:`Layout` or a single SQL expression.
 
-    The expression must have few values, such as clients or days. Without one, an existing table
-    keeps its rule and a new one has a single slice. Writers in different applications are kept
-    apart if the file system refuses to rename onto an existing file, as HDFS and ADLS do.
+    Without either, an existing table keeps its layout and a new one has a single slice. Writers in
+    different applications are kept apart if the file system refuses to rename onto an existing
+    file, as HDFS and ADLS do.
     """
 
-    def __init__(self, spark: SparkSession, path: str, slice_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._seen = Version()
-        self.slice_by = slice_by or self.latest().slice_by or _UNSLICED
+        self.layout = Layout(layout) if isinstance(layout, str) else layout or self.latest().layout
 
     def latest(self) -> Version:
         """The newest version. Versions are numbered without gaps, so no listing is needed."""
@@ -109,20 +175,25 @@ class Table:
         slices: Iterable | None = None,
         version: Version | None = None,
         tombstones: bool = False,
+        days: Iterable[date | str] | None = None,
     ) -> DataFrame:
-        """The rows of some or all slices. Later writes don't change the returned DataFrame."""
-        rows = self._scan(slices, version or self.latest())
+        """The rows of some or all slices. Later writes don't change the returned DataFrame.
+
+        With ``days``, the slices of an owner's other days are neither listed nor opened.
+        """
+        version = version or self.latest()
+        rows = self._scan(version.slices(slices, days), version)
         if TOMBSTONE in rows.columns and not tombstones:
             rows = rows.where(~F.col(TOMBSTONE))
         return rows.drop(TOMBSTONE)
 
     def slices_of(self, rows: DataFrame) -> list[str]:
         """The slices into which these rows fall."""
-        return sorted(row[0] for row in rows.select(self._slice()).distinct().collect())
+        return sorted(row[0] for row in rows.select(self.layout.slice_name()).distinct().collect())
 
-    def within(self, rows: DataFrame, slices: Iterable[str]) -> DataFrame:
+    def within(self, rows: DataFrame, slices: Collection[str]) -> DataFrame:
         """Those of the rows that fall into some slices."""
-        return rows.where(self._slice().isin(*slices))
+        return rows.where(_is_among(self.layout.partitions().values(), slices))
 
     def replace(
         self,
@@ -130,17 +201,19 @@ class Table:
         slices: Iterable | None = None,
         notes: Mapping | None = None,
         based_on: Version | None = None,
+        stamps: Mapping[str, str] | None = None,
     ) -> Version:
         """Replace some slices, or the whole table. A listed slice without rows is emptied.
 
-        ``notes`` are published in the same step as the rows, and replacing the whole table drops
-        the earlier ones. With ``based_on`` the write is refused if the table has changed since.
+        ``notes`` and ``stamps`` are published in the same step as the rows, and replacing the
+        whole table drops the earlier ones. With ``based_on`` the write is refused if the table has
+        changed since.
         """
         cleared = None if slices is None else set(map(str, slices))
         written = self._write(rows)
-        if cleared is not None and (strays := sorted(set(written) - cleared)):
+        if strays := sorted(name for name in written if not _covers(cleared, name)):
             raise ValueError(f"rows lie outside the replaced slices: {strays}")
-        return self._commit(rows.schema, written, cleared, notes, based_on)
+        return self._commit(rows.schema, written, cleared, notes, based_on, stamps)
 
     def append(
         self, rows: DataFrame, by_position: bool = False, notes: Mapping | None = None
@@ -172,53 +245,61 @@ class Table:
             used.update(*self.version(number).folders.values())
         return sorted(self.folder / name for name in used.difference(*latest.folders.values()))
 
-    def _scan(self, slices: Iterable | None, version: Version) -> DataFrame:
+    def _scan(self, slices: Iterable[str], version: Version) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"nothing is published at {self.folder.path}")
-        schema = StructType.fromJson(version.schema)
-        wanted = version.folders if slices is None else map(str, slices)
-        sizes = {
-            self.folder / name: size
-            for one in wanted
-            for name, size in version.folders.get(one, {}).items()
-        }
-        gone = {path: sizes.pop(path) for path in list(sizes) if path.endswith(_WITHDRAWN)}
-        rows = self._scan_folders(sizes, schema)
+        sizes = {name: size for one in slices for name, size in version.folders[one].items()}
+        gone = {name: sizes.pop(name) for name in list(sizes) if name.endswith(_WITHDRAWN)}
+        rows = self._scan_folders(sizes, version)
         if not gone:
             return rows
-        withdrawn = self._scan_folders(gone, schema)
+        withdrawn = self._scan_folders(gone, version)
         if sum(gone.values()) <= _BROADCAST_WITHDRAWN_BYTES:
             withdrawn = F.broadcast(withdrawn)
-        same = [rows[name].eqNullSafe(withdrawn[name]) for name in schema.names]
+        same = [rows[name].eqNullSafe(withdrawn[name]) for name in rows.columns]
         return rows.join(withdrawn, same, "left_anti")
 
-    def _scan_folders(self, sizes: Mapping[str, int], schema: StructType) -> DataFrame:
+    def _scan_folders(self, sizes: Mapping[str, int], version: Version) -> DataFrame:
+        """Most of a write is read from its root, where Spark prunes; a few partitions by path."""
+        schema, partitions = StructType.fromJson(version.schema), version.layout.partitions()
+        partitioned = StructType([*schema, *(StructField(it, StringType()) for it in partitions)])
+        in_use = Counter(_write_of(name) for held in version.folders.values() for name in held)
+        by_write, scans, loose = defaultdict(list), [], []
+        for name in sizes:
+            by_write[_write_of(name)].append(name)
+        for write, names in by_write.items():
+            if len(names) > max(_FEW_FOLDERS, in_use[write] / 2):
+                rows = self.spark.read.schema(partitioned).parquet(self.folder / write)
+                wanted = _is_among(partitions, list(map(_partition_values, names)))
+                scans.append(rows.where(wanted).drop(*partitions))
+            else:
+                loose += names
         # Spark fills its tasks with the largest files first, which can put all of a big client
         # into one. Such a slice gets a scan, and so a set of tasks, of its own.
         limit = max(sum(sizes.values()) / 4, _LARGE_FOLDER_BYTES)
-        large = [path for path, size in sizes.items() if size > limit]
-        others = [path for path in sizes if path not in large]
-        reader = self.spark.read.schema(schema)
-        scans = [reader.parquet(*paths) for paths in (large, others) if paths]
+        for is_large in (True, False):
+            if paths := [self.folder / name for name in loose if (sizes[name] > limit) == is_large]:
+                scans.append(self.spark.read.schema(schema).parquet(*paths))
         return reduce(lambda a, b: a.union(b), scans) if scans else no_rows(self.spark, schema)
 
-    def _slice(self) -> Column:
-        return F.expr(f"coalesce(CAST({self.slice_by} AS STRING), '{_NULL_SLICE}')")
-
     def _write(self, rows: DataFrame, withdrawn: str | None = None) -> SliceFolders:
-        target = f"data/{uuid.uuid4().hex}"
-        sliced = rows.withColumn("slice", self._slice())
+        layout, target = self.layout, f"data/{uuid.uuid4().hex}"
+        partitions = {name: F.expr(rule) for name, rule in layout.partitions().items()}
+        sliced = rows.withColumns(partitions)
         if withdrawn:
-            marked = F.concat_ws("", "slice", F.when(F.col(withdrawn), _WITHDRAWN))
-            sliced = sliced.withColumn("slice", marked).drop(withdrawn)
-        if self.slice_by not in (BY_CLIENT, _UNSLICED):
+            *_, innermost = partitions
+            marked = F.concat_ws("", innermost, F.when(F.col(withdrawn), _WITHDRAWN))
+            sliced = sliced.withColumn(innermost, marked).drop(withdrawn)
+        if layout.day_by or layout.slice_by not in (BY_CLIENT, _UNSLICED):
             # Clients are few, but a file per task and day would be a flood of small files.
-            sliced = sliced.hint("rebalance", "slice")
-        sliced.write.partitionBy("slice").parquet(self.folder / target)
+            sliced = sliced.hint("rebalance", *partitions)
+        if layout.sort_by:
+            sliced = sliced.sortWithinPartitions(*partitions, *layout.sort_by)
+        sliced.write.partitionBy(*partitions).parquet(self.folder / target)
         written: SliceFolders = {}
-        for folder in (f"{target}/{name}" for name in self.folder.names(target) if "=" in name):
-            name = folder.partition("=")[2].removesuffix(_WITHDRAWN)
-            written.setdefault(name, {})[folder] = self.folder.size(folder)
+        for folder, size in self.folder.partition_sizes(target, len(partitions)).items():
+            name = _partition_values(folder).removesuffix(_WITHDRAWN)
+            written.setdefault(name, {})[folder] = size
         return written
 
     def _commit(
@@ -228,6 +309,7 @@ class Table:
         cleared: set[str] | None,
         notes: Mapping | None,
         based_on: Version | None,
+        stamps: Mapping[str, str] | None = None,
     ) -> Version:
         with _commit_lock:
             while True:
@@ -237,24 +319,29 @@ class Table:
                 folders = {} if cleared is None else self._kept_folders(base, schema, cleared)
                 for name, added in written.items():
                     folders[name] = folders.get(name, {}) | added
+                intact = (it for it in base.stamps if not (it in written or _covers(cleared, it)))
                 new = Version(
                     number=base.number + 1,
                     schema=schema.jsonValue(),
-                    slice_by=self.slice_by,
+                    **vars(self.layout) | {"sort_by": list(self.layout.sort_by)},
                     folders=folders,
                     appended=sorted(written) if cleared == set() else base.appended,
                     notes={**({} if cleared is None else base.notes), **(notes or {})},
+                    stamps={**{name: base.stamps[name] for name in intact}, **(stamps or {})},
                 )
-                if self.folder.create_text(_version_file(new.number), json.dumps(asdict(new))):
+                if self.folder.create_text(_version_file(new.number), json.dumps(vars(new))):
                     self._seen = new
-                    return new
+                    break
+        for listener in PUBLISH_LISTENERS:
+            listener(self.folder.path)
+        return new
 
     def _kept_folders(self, base: Version, schema: StructType, cleared: set[str]) -> dict:
         if base.folders:
-            stored = (base.slice_by, StructType.fromJson(base.schema).simpleString())
-            if stored != (self.slice_by, schema.simpleString()):
+            stored = (base.layout, StructType.fromJson(base.schema).simpleString())
+            if stored != (self.layout, schema.simpleString()):
                 raise ValueError(f"{self.folder.path} has other slices or columns: {stored}")
-        return {name: folders for name, folders in base.folders.items() if name not in cleared}
+        return {name: held for name, held in base.folders.items() if not _covers(cleared, name)}
 
 
 class Store:
@@ -264,9 +351,9 @@ class Store:
         self.spark = spark
         self.path = path
 
-    def table(self, name: str, slice_by: str | None = None) -> Table:
+    def table(self, name: str, layout: Layout | str | None = None) -> Table:
         """One table, which need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}", slice_by)
+        return Table(self.spark, f"{self.path}/{name}", layout)
 
     def read(self, name: str) -> DataFrame:
         """The published rows of one table."""
@@ -293,3 +380,25 @@ def conform(rows: DataFrame, schema: StructType, by_position: bool = False) -> D
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
+
+
+def _covers(names: set[str] | None, slice_name: str) -> bool:
+    return names is None or slice_name in names or owner_of(slice_name) in names
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/slice=")[0]
+
+
+def _partition_values(folder: str) -> str:
+    return "/".join(part.partition("=")[2] for part in folder.split("/") if "=" in part)
+
+
+def _joined(parts: Iterable[str]) -> str:
+    return f"concat_ws('/', {', '.join(parts)})"
+
+
+def _is_among(parts: Iterable[str], names: Collection[str]) -> Column:
+    """A long list is far cheaper to parse from one string than to build literal by literal."""
+    literals = ("'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'" for name in names)
+    return F.expr(f"{_joined(parts)} IN ({', '.join(literals)})") if names else F.lit(False)

@@ -11,11 +11,20 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 
+from airtime.sources.folders import UnknownSchemeError
+
+_ARROW_SCHEMES = ("abfs://", "abfss://", "gs://", "hdfs://", "s3://", "s3a://", "viewfs://")
+
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and name for a path in Hadoop's notation."""
-    if path.startswith("file:") or "://" not in path:
+    """Arrow's file system and name for a path in Hadoop's notation.
+
+    A scheme that Arrow doesn't know is refused, and never taken for a folder on the local disk.
+    """
+    if path.startswith(("/", "file:")):
         return fs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
+    if not path.startswith(_ARROW_SCHEMES):
+        raise UnknownSchemeError(f"Python tasks can't reach {path}")
     return fs.FileSystem.from_uri(quote(path.replace("s3a:", "s3:", 1), safe="/:@"))
 
 

@@ -13,10 +13,10 @@ from airtime.functions.seconds import overlap_seconds
 from airtime.operators.detections import extract_hits
 from airtime.operators.intervals import each_overlapped
 from airtime.operators.joins import stack
-from airtime.operators.minutes import keyed_ratings
 from airtime.operators.name_maps import with_mapped_names
 from airtime.operators.ratings import (
     accepted,
+    keyed_ratings,
     newest_first,
     rating_key,
     rating_lines,

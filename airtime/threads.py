@@ -23,3 +23,8 @@ def run_together(
     with ThreadPoolExecutor(threads) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in started]
+
+
+def call_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """:func:`run_together` for jobs of different kinds."""
+    return run_together(spark, lambda job: job(), jobs)
