@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
@@ -13,6 +15,7 @@ from airtime.session import start_session
 from airtime.sources.catalog import Sources
 from airtime.sources.store import Store, Table
 from tests.messy import messy_tables
+from tests.stores import Traffic
 from tests.tables import SMALL_WORLD, write_tables
 
 settings.register_profile(
@@ -93,6 +96,35 @@ def stop_at(monkeypatch):
     return stop
 
 
+@pytest.fixture
+def traffic(monkeypatch) -> Traffic:
+    """Records which slices of published tables are opened, and how many rows are written."""
+    seen, scan, write = Traffic(), Table._scan, Table._write
+
+    def scanning(table: Table, slices, version):
+        seen.opened[table.folder.path.rpartition("/")[2]].update(slices)
+        return scan(table, slices, version)
+
+    def writing(table: Table, *arguments):
+        written, root = write(table, *arguments), Path(table.folder.path.removeprefix("file:"))
+        for name, folders in written.items():
+            files = (file for folder in folders for file in (root / folder).glob("*.parquet"))
+            seen.written[root.name][name] += sum(pq.read_metadata(it).num_rows for it in files)
+        return written
+
+    monkeypatch.setattr(Table, "_scan", scanning)
+    monkeypatch.setattr(Table, "_write", writing)
+    return seen
+
+
+@pytest.fixture
+def remote(spark, tmp_path) -> str:
+    """``tmp_path`` under a URI that only Hadoop can resolve, with the session's settings."""
+    authority = uuid.uuid4().hex
+    spark.conf.set(f"fs.viewfs.mounttable.{authority}.link./mounted", tmp_path.as_uri())
+    return f"viewfs://{authority}/mounted"
+
+
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for its duration."""

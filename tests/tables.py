@@ -34,6 +34,12 @@ def rating(minute: str, audience, territory="GB", channel="ONE") -> tuple:
     return (territory, channel, at(minute), value, value / 100, value / 10, at(minute).date())
 
 
+def delivery(name: str, modified: str, minute: str, audience: int) -> tuple:
+    """A row of ``rating_files`` with one rating of the mapped feed."""
+    line = f'"1","GB","ONE","{at(minute):%Y-%m-%d}","{at(minute):%H:%M}","{audience}","1","10"\n'
+    return f"output/{name}.txt", at(modified), line.encode()
+
+
 FIELD_NAMES = (
     "sports",
     "disciplines",

@@ -60,6 +60,29 @@ def test_nightly_load_synced_ratings_and_a_repaired_channel(folder, store, tmp_p
     assert values(store.read("report_channel"), "channel", "viewer_hours") == [("Channel One", 2)]
 
 
+def test_a_check_finds_what_a_backfill_then_mends(spark, folder, store, tmp_path):
+    places = ["--folder", folder, "--store", store.path]
+    main(["load", *places])
+    write_tables(tmp_path, SMALL_WORLD | {"hits": [EARLY, hit(2, 20, "+09:00:00", "+09:00:45")]})
+    with pytest.raises(SystemExit, match="drifted"):
+        main(["check", *places])
+    main(["backfill", *places, "2024-01-11", "2024-01-11"])
+    main(["check", *places])
+    main(["period-reports", *places])
+    assert store.read("period_reports").count() == 2 * 4 * 4
+
+
+def test_a_providers_ratings_reach_a_statement_through_buckets(spark, folder, store, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text('"1","GB","ONE","10/01/2024","2000","120","1","10"')
+    places, provider = ["--folder", folder, "--store", store.path], ["7", f"{folder}/in"]
+    main(["load-deliveries", *places, "--provider", *provider, "dd/MM/yyyy", "HHmm"])
+    main(["load", *places, "--rating-buckets", "4"])
+    statement = "SELECT hit_id, viewer_hours FROM minute_fact JOIN report_channel USING (client_id)"
+    main(["sql", "--store", store.path, statement, "--out", f"{folder}/result"])
+    assert values(spark.read.parquet(f"{folder}/result")) == [(1, 2)]
+
+
 def test_a_stream_catches_up_with_its_inbox(folder, store, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(tmp_path / "hits.parquet", tmp_path / "inbox")

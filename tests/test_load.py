@@ -11,10 +11,12 @@ from airtime.operators.overlaps import PER_CLIENT
 from airtime.operators.reports import REPORTS
 from airtime.plans import queries
 from airtime.plans.derived import assets_of, detections_of
-from airtime.plans.load import LOAD_SOURCES, PUBLISHED_TABLES, Load, full_load, load_in_turn
+from airtime.plans.load import Load, full_load, load_in_turn
+from airtime.plans.published import PUBLISHED_TABLES
 from airtime.plans.stale_reports import refresh_stale_reports
 from airtime.scratch import scratch_store
 from airtime.sources.catalog import MissingColumnsError, Sources
+from airtime.sources.schemas import LOAD_SOURCES
 from airtime.sources.store import ConcurrentChangeError, Table
 from airtime.threads import run_together
 from tests.tables import SMALL_WORLD, hit, values, write_tables
@@ -98,7 +100,8 @@ def test_only_clients_that_lose_a_minute_are_rewritten(make_sources, store):
     before = store.table("minute_fact").latest().folders
     load_minutes(sources, store, 2)
     after = store.table("minute_fact").latest().folders
-    assert (after["1"] == before["1"], after["3"] == before["3"]) == (False, True)
+    assert [name for name in before if after[name] != before[name]] == ["1/2024-01-10"]
+    assert "3/2024-01-10" in before
 
 
 def test_a_load_that_is_overtaken_competes_again(make_sources, store, monkeypatch):
@@ -121,11 +124,11 @@ def test_concurrent_loads_that_collide_lose_and_double_nothing(spark, tmp_path,
     folder = write_tables(tmp_path, SMALL_WORLD | {"hits": hits, "channel_map": network})
     commit, all_ready, conflicts = Table._commit, Barrier(3, timeout=300), []
 
-    def colliding(table, schema, written, cleared, notes, based_on):
+    def colliding(table, schema, written, cleared, notes, based_on, *stamps):
         if based_on and not based_on.number:
             all_ready.wait()
         try:
-            return commit(table, schema, written, cleared, notes, based_on)
+            return commit(table, schema, written, cleared, notes, based_on, *stamps)
         except ConcurrentChangeError:
             conflicts.append(table.folder.path)
             raise

@@ -13,9 +13,12 @@ from airtime.operators import minutes
 from airtime.operators.assets import build_assets
 from airtime.operators.intervals import each_step
 from airtime.operators.joins import detached
+from airtime.operators.overlaps import SHARED
+from airtime.operators.ratings import rating_lines
 from airtime.operators.reports import on_channels
 from airtime.operators.sizing import as_lookup, broadcast_if_tiny, spread
 from airtime.plans import backfill
+from airtime.plans.deliveries import bucketed_audience, merge_lines
 from airtime.plans.derived import detections_of, minute_fact_of
 from airtime.plans.incremental import merge_late_hits
 from airtime.plans.load import middle_client
@@ -23,7 +26,7 @@ from airtime.queries import QUERIES
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
 from tests.comparison import assert_same_rows
-from tests.tables import hit, values
+from tests.tables import delivery, hit, rating, values
 
 # No growing table is broadcast, partitions are many, and a few kilobytes already count as skewed.
 AS_IF_HUGE = {
@@ -108,8 +111,8 @@ def test_a_late_merge_scans_only_the_days_it_touches(make_sources, store, plan_o
         return materialize(rows, name)
 
     monkeypatch.setattr(backfill, "materialize", recording)
-    fact = store.table("minute_fact").ensure(minute_fact_of(sources).schema)
-    merge_late_hits(sources, fact, sources["hits"])
+    store.table("minute_fact").ensure(minute_fact_of(sources).schema)
+    merge_late_hits(sources, store, sources["hits"])
     bounds = r"local_start#\d+ >= 2024-01-09.*local_start#\d+ < 2024-01-11"
     assert re.search(rf"Filter .*{bounds}.*\n.*FileScan parquet \[hit_id", plans["pieces"])
 
@@ -126,20 +129,51 @@ def test_only_a_flood_gets_ratings_shuffled_twice(sources, plan_of, monkeypatch,
     assert_same_rows(fact.toArrow(), usual.toArrow())
 
 
-def test_the_loads_joins_split_an_airing_that_is_a_third_of_all_hits(sources, plan_of, configured):
-    usable = detections_of(sources).where("market IS NOT NULL AND local_start < local_stop")
-    original = usable.orderBy("hit_id").first()
-    copies = sources["hits"].where(F.col("hit_id") == original.hit_id).limit(1)
-    copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(15_000))))
+def with_hot_airing(sources: Sources, condition: str = "true") -> Sources:
+    """The sources with so many copies of one airing that they are a third of all hits."""
+    original = minute_fact_of(sources).where(f"market IS NOT NULL AND {condition}")
+    copies = sources["hits"].where(F.col("hit_id") == original.agg(F.min("hit_id")).first()[0])
+    copies = copies.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(15_000))))
     # Shuffle blocks are judged by their compressed size, so the copies get distinct ids.
     copies = copies.withColumn("hit_id", F.xxhash64("copy")).drop("copy")
-    hot = sources.replacing(hits=materialize(sources["hits"].union(copies).repartition(8), "hits"))
+    return sources.replacing(hits=materialize(sources["hits"].union(copies).repartition(8), "hits"))
+
+
+def test_the_loads_joins_split_an_airing_that_is_a_third_of_all_hits(sources, plan_of, configured):
+    hot = with_hot_airing(sources)
     with configured(AS_IF_HUGE):
         plan = plan_of(minute_fact_of(hot), run=True)
     for key in ("asset_id", "media_id", "event_minute"):
         assert re.search(rf"Join\(skew=true\) \[{key}", plan)
 
 
+@pytest.mark.parametrize("condition", ["average_audience IS NOT NULL", "channel IS NULL"])
+def test_bucketed_ratings_are_not_shuffled_and_a_hot_key_still_splits(
+    sources, store, plan_of, configured, condition
+):
+    hot, ratings = with_hot_airing(sources, condition), bucketed_audience(sources, store, 16)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rated = minutes.bucket_rated_minutes(detections_of(hot), hot, ratings)
+        join = steps_below(plan_of(rated), r"Join \[event_minute")
+        minute_side, rating_side = join.rsplit(":  ", 1)
+        per_task = [row["count"] for row in rated.groupBy(F.spark_partition_id()).count().collect()]
+    assert "Exchange hashpartitioning(event_minute" in minute_side
+    assert "Bucketed: true" in rating_side and "Exchange" not in rating_side
+    assert len(per_task) == 16 and max(per_task) < 1.5 * sum(per_task) / 16
+    assert_same_rows(SHARED.resolve(rated).toArrow(), minute_fact_of(hot).toArrow())
+
+
+def test_buckets_outlive_the_catalog_and_are_rewritten_only_after_a_merge(make_sources, store):
+    stored, files = [rating("20:00", 7), rating("20:00", 5)], [delivery("a", "12:00", "20:00", 9)]
+    sources = make_sources(audience_minutes=stored, rating_files=files)
+    first = bucketed_audience(sources, store, 2)
+    store.spark.sql(f"DROP TABLE {first._name}")
+    assert bucketed_audience(sources, store, 2) == first
+    merge_lines(rating_lines(sources["rating_files"]), sources, store)
+    copies = first, bucketed_audience(sources, store, 2)
+    assert [values(copy.rows(), "average_audience") for copy in copies] == [[(5,)], [(9,)]]
+
+
 def test_a_hot_key_joined_to_its_own_aggregate_is_split(spark, plan_of, configured):
     key = F.greatest("id", F.lit(10_000)).alias("key")
     rows = spark.range(30_000).select(key, F.xxhash64("id"))

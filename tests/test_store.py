@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from airtime.sources.store import BY_CLIENT, ConcurrentChangeError
+from airtime.sources.store import BY_CLIENT, ConcurrentChangeError, Layout
 from airtime.threads import run_together
 from tests.tables import frame, values
 
@@ -117,3 +121,45 @@ def test_a_client_with_most_rows_is_read_by_several_tasks(spark, store):
 def test_a_table_that_was_never_published_cannot_be_read(store):
     with pytest.raises(FileNotFoundError):
         store.read("nothing")
+
+
+@pytest.fixture
+def daily(spark, store):
+    """Three clients with ten rows on each of twenty days, and ten undated ones."""
+    day = F.date_add(F.lit(date(2023, 12, 31)), F.nullifzero((F.col("id") / 30).cast("int")))
+    rows = spark.range(630).select(F.col("id") % 3, day, F.xxhash64("id"))
+    table = store.table("daily", Layout(BY_CLIENT, "day", ("noise",)))
+    table.replace(rows.toDF("client_id", "day", "noise"))
+    return store.table("daily")
+
+
+def test_each_clients_day_is_a_partition_of_sorted_files(daily):
+    files = list(Path(daily.folder.path.removeprefix("file:")).glob("data/*/*/*/*.parquet"))
+    assert len(files) == len(daily.latest().folders) == 63
+    for file in files:
+        stored = pq.ParquetFile(file).read().to_pydict()
+        assert stored["noise"] == sorted(stored["noise"]) and len(set(stored["day"])) == 1
+
+
+def test_a_read_by_day_opens_only_that_day_and_the_undated_rows(daily):
+    rows = daily.read([1], days=[date(2024, 1, 5)])
+    assert len(rows.inputFiles()) == 2
+    assert values(rows.groupBy("client_id", "day").count()) == [
+        (1, None, 10),
+        (1, date(2024, 1, 5), 10),
+    ]
+
+
+def test_a_day_or_a_whole_client_is_replaced_alone(daily):
+    daily.replace(daily.read(["0/2024-01-02"]).limit(3), ["0/2024-01-02", "0/2024-01-03"])
+    daily.replace(daily.read(["2/2024-01-09"]), [2])
+    assert values(daily.read().groupBy("client_id").count()) == [(0, 193), (1, 210), (2, 10)]
+    with pytest.raises(ValueError, match="outside"):
+        daily.replace(daily.read([1]), ["1/2024-01-02"])
+
+
+def test_a_stamp_lasts_until_its_slice_is_written_again(table, rows):
+    table.replace(rows((1, "x"), (2, "y")), [1, 2, 3], stamps=dict.fromkeys("123", "first"))
+    table.append(rows((1, "z")))
+    table.replace(rows(), [2])
+    assert table.latest().stamps == {"3": "first"}

@@ -6,6 +6,8 @@ import csv
 import html
 import io
 import re
+import subprocess
+import sys
 import zipfile
 from contextlib import suppress
 from datetime import date, timedelta
@@ -21,8 +23,9 @@ from airtime.plans.deliveries import copy_workbook_folder
 from airtime.plans.workbook_sync import sync_workbooks, with_copied_totals
 from airtime.sources.files import list_files
 from airtime.sources.quoted_text import read_records
+from airtime.sources.workbooks import decode_workbook
 from airtime.sources.xlsx import UNREADABLE, Workbook
-from tests.spreadsheets import HEADER, ratings_workbook, sheet_xml, workbook
+from tests.spreadsheets import HEADER, long_workbook, ratings_workbook, sheet_xml, workbook
 from tests.tables import SMALL_WORLD, at, hit, rating, values, write_tables
 
 ROW = ["1", "GB", "ONE", "2024-01-10", "20:00", "100.0", "1.0", "10.0"]
@@ -70,6 +73,42 @@ def test_the_1904_date_system():
     assert cell_text(('s="1"', "<v>1</v>"), '<workbookPr date1904="1"/>') == "1904-01-02"
 
 
+def test_date_and_time_cells_are_given_in_a_providers_formats():
+    cells = [('s="1"', "<v>45351</v>"), ('s="2"', "<v>0.2952199</v>")]
+    book = Workbook(workbook({"Sheet1": sheet_xml({1: cells})}), "d.M.yyyy", "HHmmss")
+    assert list(book.rows("Sheet1")) == [(1, {1: "29.2.2024", 2: "070507"})]
+
+
+def test_a_sheet_that_is_torn_after_many_batches_gives_no_rows():
+    sheet = sheet_xml({1: HEADER} | dict.fromkeys(range(2, 20_000), ROW[:1]))
+    whole, torn = (list(decode_workbook(workbook({"Sheet1": it}))) for it in (sheet, sheet[:-9]))
+    assert sum(map(len, whole[1:])) == whole[0]["data_rows"][0].as_py() == 19_998
+    assert [batch["status"].to_pylist() for batch in torn] == [["unreadable"]]
+
+
+_MEASURED_DECODE = """
+import re, sys
+from airtime.sources.workbooks import decode_workbook
+def decode(path):
+    return sum(map(len, decode_workbook(open(path, "rb").read()))) - 1
+def kilobytes(name):
+    return int(re.search(name + "[^0-9]*([0-9]+)", open("/proc/self/status").read())[1])
+decode(sys.argv[1])
+before = kilobytes("VmRSS")
+print(decode(sys.argv[2]), kilobytes("VmHWM") - before)
+"""
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="memory is read from Linux's process status")
+def test_a_million_row_sheet_is_decoded_in_bounded_memory(tmp_path):
+    (tmp_path / "small").write_bytes(ratings_workbook(ROW))
+    (tmp_path / "large").write_bytes(long_workbook(1_000_000))
+    command = [sys.executable, "-c", _MEASURED_DECODE, tmp_path / "small", tmp_path / "large"]
+    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=600)
+    rows, more_kilobytes = map(int, printed.split())
+    assert rows == 1_000_000 and more_kilobytes < 96 * 1024
+
+
 def test_any_damaged_byte_is_harmless_or_makes_the_workbook_unreadable():
     good = ratings_workbook(ROW)
     intact = list(Workbook(good).rows("Sheet1"))
@@ -83,6 +122,8 @@ def test_any_damaged_byte_is_harmless_or_makes_the_workbook_unreadable():
 def test_every_workbook_gets_a_status(spark, file_store):
     good = ratings_workbook(ROW, [], ROW)
     doubled_heading = sheet_xml({1: [*HEADER, "id"]})
+    long_sheet = sheet_xml(dict.fromkeys(range(2, 999), ROW))
+    unsorted = sheet_xml({1: HEADER, 3: ROW, 2: ROW})
     cases = {
         "input/day=1/a b.XLSX": (good, "ok", 2),
         "input/_drafts/.é+%20:[1].xlsx": (good, "ok", 2),
@@ -92,6 +133,8 @@ def test_every_workbook_gets_a_status(spark, file_store):
         "input/torn.xlsx": (workbook({"Sheet1": sheet_xml({1: HEADER})[:-9]}), "unreadable", None),
         "input/other.xlsx": (workbook({"sheet1": sheet_xml({1: HEADER})}), "no_sheet", None),
         "input/low.xlsx": (workbook({"Sheet1": sheet_xml({2: HEADER})}), "bad_header", None),
+        "input/torn low.xlsx": (workbook({"Sheet1": long_sheet[:-9]}), "unreadable", None),
+        "input/unsorted.xlsx": (workbook({"Sheet1": unsorted}), "unreadable", None),
         "input/twice.xlsx": (workbook({"Sheet1": doubled_heading}), "bad_header", None),
     }
     files = {path: content for path, (content, _, _) in cases.items()}
@@ -119,8 +162,8 @@ def test_a_second_copy_replaces_the_first(spark, tmp_path):
     written = [path.read_text() for path in text_folder.glob("*.txt")]
     assert "".join(written) == '"1"," G\\"B\\\\ ","","2024-01-10","20:00","100.0","1.0","10.0"\n'
     assert values(copy.set_aside, "file_path", "status") == [("bad.xlsx", "unreadable")]
-    listed = list_files(spark, target, "txt")["file_path"].to_pylist()
-    assert {path.partition("/")[0] for path in listed} == {"current"}
+    listed = values(list_files(spark, target, "txt"), "file_path")
+    assert {path.partition("/")[0] for (path,) in listed} == {"current"}
 
 
 def test_hidden_names_are_copied_and_an_empty_workbook_is_set_aside(spark, tmp_path):
@@ -164,7 +207,7 @@ def test_a_sync_touches_only_what_changed_and_can_be_rerun(spark, tmp_path, stop
         ("moved.xlsx", 2, "removed", None, 0),
     ]
     assert copies()["k"] == before["k"]
-    assert list_files(spark, str(target), "txt").num_rows == 3
+    assert list_files(spark, str(target), "txt").count() == 3
     assert [line[1] for (line,) in values(read_records(spark, str(target)))] == list("kmxy")
 
 
