@@ -76,8 +76,7 @@ def write_warc(records: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES
 
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of every ``.warc`` and ``.warc.gz`` file below a folder, whatever its name."""
-    listings = [list_files(spark, folder, extension) for extension in ("warc", "warc.gz")]
-    files = spark.createDataFrame(pa.concat_tables(listings).select(["file_path"]).combine_chunks())
+    files = list_files(spark, folder, "warc", "warc.gz")
     return files.select(F.concat(F.lit(Folder(spark, folder) / ""), "file_path").alias("path"))
 
 
