@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +15,6 @@ from airtime.operators.assets import owned_assets
 from airtime.operators.components import with_groups
 from airtime.operators.joins import detached
 from airtime.operators.meetings import CROWDED_MINUTE, meetings
-from airtime.operators.ranking import best_row
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
 
@@ -23,6 +27,9 @@ SPANS_PER_LINK = 2
 # The assets of a span with more than this many are not paired one by one.
 CROWDED_SPAN = 16
 
+# The assets of crowded spans are compared as bitmaps, in blocks of about this many airings.
+BLOCK_AIRINGS = 40_000
+
 
 def overlapping_pairs(
     airings: DataFrame, sources: Sources, crowded: int = CROWDED_MINUTE
@@ -49,18 +56,23 @@ def overlapping_pairs(
     return pairs.select(*PAIR, "client_a", "client_b", "overlap_count", "feeds", "overlap_seconds")
 
 
-def footage_groups(airings: DataFrame, assets: DataFrame, crowded: int = CROWDED_SPAN) -> DataFrame:
+def footage_groups(
+    airings: DataFrame,
+    assets: DataFrame,
+    crowded: int = CROWDED_SPAN,
+    block_airings: int = BLOCK_AIRINGS,
+) -> DataFrame:
     """For each asset, its group of directly or indirectly linked assets and its direct links."""
     ids = assets.select("asset_id")
     known = airings.join(ids, "asset_id", "left_semi")
     sizes = known.groupBy(*SPAN).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     members = materialize(known.join(detached(sizes), SPAN), "shared-spans")
-    pairs = _shared_spans(members.where(F.col("crowd") <= crowded)).where("asset_a <> asset_b")
-    in_crowds = members.where(F.col("crowd") > crowded)
+    in_crowds, others = members.where(f"crowd > {crowded}"), members.where(f"crowd <= {crowded}")
+    pairs = _shared_spans(others, others)
     if in_crowds.isEmpty():
         links = pairs.where(F.col("spans") >= SPANS_PER_LINK).select(*PAIR, F.lit(1).alias("links"))
     else:
-        links = _links_with_crowds(pairs, in_crowds)
+        links = _links_with_crowds(pairs, in_crowds, block_airings)
     links = materialize(links, "asset-links")
 
     grouped = with_groups(ids, "asset_id", links.select(*PAIR), "group_id")
@@ -73,72 +85,117 @@ def footage_groups(airings: DataFrame, assets: DataFrame, crowded: int = CROWDED
     )
 
 
-def _shared_spans(members: DataFrame) -> DataFrame:
-    """The number of ``spans`` for each ordered pair of assets, an asset with itself included."""
-    left, right = (members.select(*SPAN, F.col("asset_id").alias(side)) for side in PAIR)
-    return left.join(right, SPAN).groupBy(*PAIR).agg(F.count("*").alias("spans"))
+def _shared_spans(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The number of ``spans`` that an asset of one side shares with another of the other."""
+    left = left.select(*SPAN, F.col("asset_id").alias("asset_a"))
+    right = right.select(*SPAN, F.col("asset_id").alias("asset_b"))
+    met = left.join(right, SPAN).where("asset_a <> asset_b")
+    return met.groupBy(*PAIR).agg(F.count("*").alias("spans"))
 
 
-def _links_with_crowds(pairs: DataFrame, in_crowds: DataFrame) -> DataFrame:
+def _links_with_crowds(pairs: DataFrame, in_crowds: DataFrame, block_airings: int) -> DataFrame:
     """Edges that connect the same assets as all links do, with the links each one stands for.
 
-    Assets found in the very same crowded spans form a class, and only class leaders are paired.
-    A million copies of one clip are thus a million edges to their leader, not all their pairs.
+    Assets found in the very same crowded spans form a class. The links between classes are counted
+    without being listed, so a million copies of one clip are a million edges, not all their pairs.
     """
+    # The few assets that would overfill a block alone are paired one by one instead.
     classed = materialize(_classes(in_crowds), "asset-classes")
-    leaders = classed.where("asset_id = leader")
+    fits = F.col("airings") <= block_airings
+    heavy = in_crowds.join(classed.where(~fits), "asset_id", "left_semi")
+    light = in_crowds.join(classed.where(~fits), "asset_id", "left_anti")
+    pairs = pairs.union(_shared_spans(heavy, in_crowds)).union(_shared_spans(light, heavy))
+    pairs, classed = pairs.groupBy(*PAIR).agg(F.sum("spans").alias("spans")), classed.where(fits)
     for side in "ab":
-        leader_of = classed.select("asset_id", "leader").toDF(f"asset_{side}", f"leader_{side}")
-        pairs = pairs.join(leader_of, f"asset_{side}", "left")
-    met_elsewhere = pairs.select("leader_a", "leader_b").dropna()
-    in_common = _spans_in_common(in_crowds.join(leaders, "asset_id", "left_semi"), met_elsewhere)
-    in_common = materialize(in_common.toDF("leader_a", "leader_b", "crowded_spans"), "class-pairs")
+        classes = classed.select("asset_id", F.struct("airings", "leader"))
+        pairs = pairs.join(classes.toDF(f"asset_{side}", f"class_{side}"), f"asset_{side}", "left")
+    both = F.sort_array(F.array("class_a", "class_b"))
+    pairs = pairs.select(*PAIR, "spans", both[0]["leader"], both[1]["leader"])
+    pairs = materialize(pairs.toDF(*PAIR, "spans", "lighter", "heavier"), "asset-pairs")
+    leaders = materialize(in_crowds.join(classed.where("asset_id = leader"), "asset_id"), "leaders")
+
+    # Links that need at least one span outside the classes are listed one by one.
     crowded_spans = F.zeroifnull("crowded_spans")
-
-    # Links that need at least one uncrowded span are listed one by one.
     single_links = (
-        pairs.join(in_common, ["leader_a", "leader_b"], "left")
+        pairs.join(_spans_in_common(pairs, leaders), ["lighter", "heavier"], "left")
         .where(crowded_spans < SPANS_PER_LINK)
         .where(F.col("spans") + crowded_spans >= SPANS_PER_LINK)
         .select(*PAIR, F.lit(1).alias("links"))
     )
 
     # The others link whole classes. A class that is linked to any is linked to itself, too.
-    class_links = in_common.where(crowded_spans >= SPANS_PER_LINK)
-    reach = (
-        class_links.join(leaders.select(F.col("leader").alias("leader_b"), "size"), "leader_b")
-        .groupBy(F.col("leader_a").alias("leader"))
-        .agg((F.sum("size") - 1).alias("links"))
-    )
+    reached = materialize(_reached_classes(leaders, block_airings), "class-links")
+    reach = reached.groupBy("leader").agg((F.sum("reach") - 1).alias("links"))
     to_leader = classed.join(detached(reach), "leader").select("asset_id", "leader", "links")
-    between_leaders = class_links.select("leader_a", "leader_b", F.lit(0))
-    return single_links.union(to_leader).union(between_leaders)
+    return single_links.union(to_leader).union(reached.select("leader", "found_from", F.lit(0)))
 
 
-def _spans_in_common(members: DataFrame, asked: DataFrame) -> DataFrame:
-    """:func:`_shared_spans` for the pairs that share two or more, and for those ``asked`` for.
+def _spans_in_common(pairs: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The ``crowded_spans`` of some pairs of classes, found from those of the ``lighter`` one."""
+    asked, members = pairs.select("lighter", "heavier").distinct(), leaders.select("leader", *SPAN)
+    return (
+        asked.join(members.toDF("lighter", *SPAN), "lighter")
+        .join(members.toDF("heavier", *SPAN), ["heavier", *SPAN], "left_semi")
+        .groupBy("lighter", "heavier")
+        .agg(F.count("*").alias("crowded_spans"))
+        .transform(detached)
+    )
 
-    Of two shared spans, the less crowded is the most crowded of neither asset. So assets are
-    paired without their most crowded span, and at most one of those two can be shared as well.
-    """
-    fullest_first = [F.desc(name) for name in ("crowd", *SPAN)]
-    fullest = materialize(best_row(members, ["asset_id"], fullest_first), "fullest-spans")
-    counted = _shared_spans(members.join(fullest, ["asset_id", *SPAN], "left_anti"))
-    counted = counted.union(asked.select("*", F.lit(0))).groupBy(*PAIR).agg(F.sum("spans"))
-    counted = materialize(counted.toDF(*PAIR, "spans"), "candidate-pairs")
-    of_a, of_b = (
-        counted.join(fullest.withColumnRenamed("asset_id", own), own)
-        .join(members.withColumnRenamed("asset_id", other), [other, *SPAN], "left_semi")
-        .select(*PAIR, F.lit(1))
-        for own, other in (PAIR, PAIR[::-1])
+
+def _reached_classes(leaders: DataFrame, block_airings: int) -> DataFrame:
+    """:func:`_explore` for every two blocks of classes, given only the spans that both have."""
+    members = leaders.where(F.col("airings") >= SPANS_PER_LINK)
+    blocks = max(math.ceil(members.count() / block_airings), 1)
+    members = members.withColumn("block", F.pmod(F.xxhash64("leader"), blocks))
+    partners = members.select(*SPAN, F.col("block").alias("partner")).distinct()
+    tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    return (
+        members.join(detached(partners), SPAN)
+        .select(*tile, "leader", "block", "size", F.concat_ws("/", *SPAN).alias("span"))
+        .groupBy("low", "high")
+        .applyInArrow(lambda rows: _explore(rows), "leader long, found_from long, reach long")
     )
-    return counted.union(of_a.union(of_b).distinct()).groupBy(*PAIR).agg(F.sum("spans"))
+
+
+def _explore(tile: pa.Table) -> pa.Table:
+    """Search through a tile's linked classes, with a bit per class in a bitmap per span.
+
+    Each class gives the one it was ``found_from``, and its ``reach``: the assets in the classes of
+    the other block, or of the only one, with which it shares enough spans.
+    """
+    classes = tile.group_by(["leader", "block", "size"]).aggregate([("span", "list")]).to_pylist()
+    in_span, in_block, with_size_bit = defaultdict(int), defaultdict(int), defaultdict(int)
+    for at, one in enumerate(classes):
+        in_block[one["block"]] |= 1 << at
+        for span in one["span_list"]:
+            in_span[span] |= 1 << at
+        for bit in range(one["size"].bit_length()):
+            with_size_bit[bit] |= (one["size"] >> bit & 1) << at
+    unseen, waiting, rows = (1 << len(classes)) - 1, [], []
+    while unseen or waiting:
+        origin, found = waiting.pop() if waiting else (None, 1 << unseen.bit_length() - 1)
+        unseen &= ~found
+        while found:
+            one = classes[found.bit_length() - 1]
+            found ^= 1 << found.bit_length() - 1
+            sharing = [in_block[min(in_block) + max(in_block) - one["block"]]]
+            sharing += [0] * SPANS_PER_LINK
+            for span in one["span_list"]:
+                sharing[1:] = [more | fewer & in_span[span] for fewer, more in pairwise(sharing)]
+            reach = sum((sharing[-1] & it).bit_count() << bit for bit, it in with_size_bit.items())
+            rows.append((one["leader"], (origin or one)["leader"], reach))
+            if linked := sharing[-1] & unseen:
+                waiting.append((one, linked))
+                unseen ^= linked
+    return pa.table(list(zip(*rows)), ["leader", "found_from", "reach"])
 
 
 def _classes(members: DataFrame) -> DataFrame:
-    """Each asset's ``leader`` and class ``size``, by a 128-bit fingerprint of its set of spans."""
+    """Each asset's ``airings``, ``leader`` and class ``size``, by 128 bits of its set of spans."""
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), *SPAN)) for seed in (1, 2)]
-    marked = members.groupBy("asset_id").agg(F.struct(F.count("*"), *halves).alias("fingerprint"))
+    marked = members.groupBy("asset_id").agg(
+        F.count("*").alias("airings"), F.struct(*halves).alias("fingerprint")
+    )
     classes = marked.groupBy("fingerprint").agg(
         F.min("asset_id").alias("leader"), F.count("*").alias("size")
     )

@@ -79,8 +79,8 @@ def test_long_chains_spread_over_many_tasks_are_connected(spark, configured):
     assert values(roots) == sorted(expected)
 
 
-@pytest.mark.parametrize("crowded", [1, 3, 100])
-def test_crowded_spans_give_the_same_groups_as_pairing_everything(spark, tmp_path, crowded):
+@pytest.mark.parametrize("limits", [(1,), (3,), (100,), (1, 25), (3, 3)])
+def test_crowded_spans_give_the_same_groups_as_pairing_everything(spark, tmp_path, limits):
     random = Random(3)
     crowds = [range(40), range(10), range(5, 12), range(35, 45), range(50, 60), range(50, 60)]
     crowds += [random.sample(range(70), random.choice([2, 2, 3, 4])) for _ in range(25)]
@@ -89,7 +89,7 @@ def test_crowded_spans_give_the_same_groups_as_pairing_everything(spark, tmp_pat
     assets = [(asset, 1, None) for asset in range(1, 75)]
     folder = write_tables(tmp_path, {"hits": hits, "source_assets": assets})
     sources = Sources.in_folder(spark, folder)
-    groups = footage_groups(distinct_airings(sources["hits"]), sources["source_assets"], crowded)
+    groups = footage_groups(distinct_airings(sources["hits"]), sources["source_assets"], *limits)
     expected = sql_result(plain_sql.statement("shared_footage_groups"), folder)
     assert_same_rows(groups.toArrow(), expected)
 
@@ -110,6 +110,18 @@ def test_one_span_shared_by_thousands_forms_no_pairs_of_its_own(spark, monkeypat
     assert max(table.count() for table in saved) <= len(rows)
 
 
+def test_assets_that_all_share_two_spans_are_linked_without_listing_pairs(spark, monkeypatch):
+    spans = {asset: (0, 1, 100 + asset // 45, 200 + asset % 45) for asset in range(2025)}
+    rows = [(feed, asset, at("10:00"), at("10:01")) for asset in spans for feed in spans[asset]]
+    saved = []
+    monkeypatch.setattr(
+        footage, "materialize", lambda *it: saved.append(materialize(*it)) or saved[-1]
+    )
+    groups = footage_groups(frame(spark, rows, AIRINGS), spark.range(2025).toDF("asset_id"))
+    assert values(groups) == [(asset, 0, 2025, 2024) for asset in spans]
+    assert max(table.count() for table in saved) <= len(rows)
+
+
 @pytest.mark.parametrize("crowded", [1, 30, 1000])
 def test_overlaps_are_those_of_comparing_all_airings(spark, make_sources, crowded):
     random, rows, expected = Random(4), set(), defaultdict(list)
