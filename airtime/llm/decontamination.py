@@ -4,31 +4,35 @@ For every item length, a window of that many words slides over each document. It
 up among the items' within a Hamming radius, and each candidate is verified by the weighted Jaccard
 similarity of the shingles. Shingles that many items share, such as instructions, weigh little.
 
-A window can't reach the similarity unless that share of its shingles occurs somewhere in the
-benchmark. Windows that fail this count aren't fingerprinted, which changes no result.
+A window shares with an item at most the weight of those of its shingles that occur somewhere in the
+benchmark. One for which even that is too little isn't fingerprinted, and neither is one that
+repeats an earlier window of the same text.
 
-The benchmark is broadcast in blocks of bounded size, with one scan of the corpus for each.
+The benchmark is broadcast one block of bounded size at a time, with a scan of the corpus for each.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airtime.llm.arrays import (
     SPACE,
+    bounds_of,
     long_rows,
     ranges,
+    row_sums,
     runs,
     shingle_hashes,
     text_runs,
@@ -45,6 +49,11 @@ BLOCK_BYTES = 8 * MEGABYTE
 _WORD_BYTES = {*(string.ascii_lowercase + string.digits).encode(), *range(128, 256)}
 _SPELLING = bytes(byte if byte in _WORD_BYTES else SPACE for byte in range(256))
 
+# In scripts that are written without spaces, each character with its marks is a word.
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Khmer", "Lao", "Myanmar", "Thai")
+_UNSPACED = "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS)
+_BLANKED_OR_SET_APART = rf"[^\x00-\x7f\pL\pN\pM]|([{_UNSPACED}]\pM*)"
+
 _SCREEN_BITS = 24
 _POSITIONS_AT_A_TIME = 1 << 18
 _LEAKS = pa.schema(
@@ -77,9 +86,10 @@ def find_leaks(
     """The best window for each row of ``docs`` and each item that it leaks; of equals, the first.
 
     Gives ``doc_id``, ``text_hash``, ``item_id``, ``start_word``, ``distance`` and ``similarity``.
-    Case and punctuation are ignored. A document shorter than an item is one window. Texts and
-    items with fewer words than a shingle, null ones included, match nothing. Long texts are
-    searched whole, null ids are passed on, and other columns are ignored.
+    Case and punctuation are ignored. A document shorter than an item is one window. An item with
+    fewer words than a shingle is a single one, and leaks wherever just those words occur. Null
+    and wordless texts and items match nothing. Long texts are searched whole, null ids are passed
+    on, and other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
@@ -88,10 +98,13 @@ def find_leaks(
     uses = _shingle_uses(items, rule.shingle_words)
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    return stack(
-        _scan(texts, *(rows.where(F.col("block") == at).toArrow() for rows in (items, uses)), rule)
-        for at in range(blocks)
-    )
+    found = []
+    for at in range(blocks):
+        block = [rows.where(F.col("block") == at).toArrow() for rows in (items, uses)]
+        shared = docs.sparkSession.sparkContext.broadcast(dict(zip(("items", "uses"), block)))
+        found.append(materialize(_scan(texts, shared, rule), "leaks"))
+        shared.destroy()
+    return stack(found)
 
 
 def flag_contaminated(
@@ -135,7 +148,7 @@ def _shingle_uses(items: DataFrame, width: int) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def item_shingles(texts: pa.Array) -> pa.Array:
-        return long_rows(*_shingles(texts, width))
+        return long_rows(*shingle_hashes(*_words(texts), width))
 
     shingles = items.select("block", F.explode(item_shingles("text")).alias("shingle"))
     uses = F.sum("count").over(Window.partitionBy("shingle"))
@@ -143,93 +156,122 @@ def _shingle_uses(items: DataFrame, width: int) -> DataFrame:
     return materialize(counted.withColumn("uses", uses), "benchmark-shingles")
 
 
-def _scan(texts: DataFrame, items: pa.Table, uses: pa.Table, rule: LeakRule) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast({"items": items, "uses": uses})
-
+def _scan(texts: DataFrame, shared: Broadcast, rule: LeakRule) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "index" not in shared.value:
-            shared.value["index"] = _Items(shared.value["items"], shared.value["uses"], rule)
-        item_ids = shared.value["items"]["item_id"].combine_chunks()
-        for batch in batches:
-            for rows in (batch[run] for run in text_runs(batch["text"], 2 * MEGABYTE)):
-                if leaks := shared.value["index"].leaks(rows["text"]):
-                    row, item, *measures = map(list, zip(*leaks))
-                    keys = rows.select(["doc_id", "text_hash"]).take(row).columns
-                    yield pa.record_batch([*keys, item_ids.take(item), *measures], schema=_LEAKS)
+        block = shared.value
+        if "indexes" not in block:
+            words = _words(block["items"]["text"].combine_chunks())
+            widths = set(np.minimum(np.diff(words[1]), rule.shingle_words).tolist()) - {0}
+            block["indexes"] = [_Items(*words, width, block["uses"], rule) for width in widths]
+        item_ids = block["items"]["item_id"].combine_chunks()
+        for rows in (it[run] for it in batches for run in text_runs(it["text"], 2 * MEGABYTE)):
+            words = _words(rows["text"])
+            found = (leaks for index in block["indexes"] for leaks in index.leaks(*words))
+            for row, item, *measures in found:
+                keys = rows.select(["doc_id", "text_hash"]).take(row).columns
+                yield pa.record_batch([*keys, item_ids.take(item), *measures], schema=_LEAKS)
 
     return texts.mapInArrow(search, from_arrow_schema(_LEAKS))
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of each text in order, and the bounds. A text shorter than one has none."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pN\pM]", " ")
-    words, word_bounds = word_hashes(plain, _SPELLING)
-    shingles, bounds = shingle_hashes(words, word_bounds, width)
-    partial = bounds[:-1][(np.diff(word_bounds) < width) & (np.diff(bounds) > 0)]
-    return np.delete(shingles, partial), bounds - np.searchsorted(partial, bounds)
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _BLANKED_OR_SET_APART, r" \1 ")
+    return word_hashes(plain, _SPELLING)
+
+
+class _Length(NamedTuple):
+    """The items of one length, and the least that a window must share with any of them."""
+
+    shingles: int
+    items: np.ndarray
+    index: HammingIndex
+    least_weight: int
+    least_shared: int
+
+
+class _Known(NamedTuple):
+    """The ``positions`` in some texts that hold a shingle of the benchmark, and its number."""
+
+    positions: np.ndarray
+    numbers: np.ndarray
 
 
 class _Items:
-    """One block of the benchmark, indexed in a worker."""
-
-    def __init__(self, block: pa.Table, uses: pa.Table, rule: LeakRule):
-        self._rule = rule
-        self._shingles, self._bounds = _shingles(block["text"].combine_chunks(), rule.shingle_words)
-        sizes = np.diff(self._bounds)
-        self._known, rows = np.unique(uses["shingle"].to_numpy().view(np.uint64), return_index=True)
-        self._known_weights = _weight(uses["uses"].to_numpy()[rows])
+    """The items of a block whose shingles have ``width`` words, indexed in a worker."""
+
+    def __init__(
+        self, words: np.ndarray, bounds: np.ndarray, width: int, uses: pa.Table, rule: LeakRule
+    ):
+        self._rule, self._width = rule, width
+        shingles, shingle_bounds = shingle_hashes(words, bounds, width)
+        sizes = np.diff(shingle_bounds) * (np.minimum(np.diff(bounds), rule.shingle_words) == width)
+        shingles, bounds = shingles[ranges(shingle_bounds[:-1], sizes)], bounds_of(sizes)
+        self._known, numbers = np.unique(shingles, return_inverse=True)
+        counted = uses["uses"].take(pc.index_in(self._known.view(np.int64), uses["shingle"]))
+        self._known_weights = _weight(counted.fill_null(1).to_numpy())
         self._screen = np.zeros(1 << _SCREEN_BITS, bool)
         self._screen[self._known >> (64 - _SCREEN_BITS)] = True
-        prints = self._fingerprints(self._shingles, self._bounds[:-1], self._bounds[1:])
-        self._by_size = {}
+        owners, weights = np.repeat(np.arange(len(sizes)), sizes), self._known_weights[numbers]
+        self._bags, self._bag_counts = np.unique(owners << 32 | numbers, return_counts=True)
+        self._item_weights = row_sums(weights, bounds)
+
+        # An item's share of its weight takes at least as many shingles as its heaviest need.
+        heaviest_first = bounds_of(weights[np.lexsort((-weights, owners))])
+        enough = 100 * heaviest_first[bounds[:-1]] + rule.percent * self._item_weights
+        needed = np.maximum(np.searchsorted(100 * heaviest_first, enough) - bounds[:-1], 1)
+        prints, self._lengths = self._fingerprints(shingles, bounds[:-1], bounds[1:]), []
         for size in np.unique(sizes[sizes > 0]).tolist():
             items = np.flatnonzero(sizes == size)
-            self._by_size[size] = items, HammingIndex(prints[items], rule.radius)
-
-    def leaks(self, texts: pa.Array) -> list[tuple]:
-        """Text number, item number, first word, distance and similarity of each leak."""
-        shingles, bounds = _shingles(texts, self._rule.shingle_words)
-        best: dict[tuple[int, int], tuple] = {}
-        for distance, start, stop, text, item in self._candidates(shingles, bounds):
-            word, so_far = start - bounds[text], best.get((text, item), (0,))
-            # Only an earlier verbatim copy can improve on a verbatim copy.
-            if so_far[0] == 1 and (distance or word > -so_far[1]):
-                continue
-            shared, union = self._overlap(shingles[start:stop], item)
-            if 100 * shared >= self._rule.percent * union:
-                best[text, item] = max(so_far, (shared / union, -word, distance))
-        return [(*key, -word, distance, score) for key, (score, word, distance) in best.items()]
-
-    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """Distance, start, stop, text and item wherever a window is within an item's radius."""
-        known = np.flatnonzero(self._screen[(shingles >> (64 - _SCREEN_BITS)).view(np.int64)])
-        for size, (items, index) in self._by_size.items():
-            starts, stops, texts = self._windows(known, bounds, size)
+            least = self._item_weights[items].min(), needed[items].min()
+            index = HammingIndex(prints[items], rule.radius)
+            self._lengths.append(_Length(size, items, index, *least))
+
+    def leaks(self, words: np.ndarray, word_bounds: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """Columns of text number, item number, first word, distance and similarity of leaks."""
+        shingles, bounds = shingle_hashes(words, word_bounds, self._width)
+        known = self._find_known(shingles)
+        for length in self._lengths:
+            starts, stops, texts, weights = self._windows(shingles, bounds, known, length)
             if not len(starts):
                 continue
-            for at, entries, distances in index.search(self._fingerprints(shingles, starts, stops)):
-                found = distances, starts[at], stops[at], texts[at], items[entries]
-                yield from sorted(set(zip(*(part.tolist() for part in found))))
-
-    def _weights(self, shingles: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self._known, shingles).clip(max=len(self._known) - 1)
-        return np.where(self._known[at] == shingles, self._known_weights[at], _weight(1))
-
-    def _windows(self, known: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-        """Start, stop and text of the windows that hold enough of the ``known`` positions.
-
-        Each is listed under the first of those that it holds, so they come in order and once.
-        """
-        last = known[max(-(-size * self._rule.percent // 100), 1) - 1 :]
-        first = np.flatnonzero(last - known[: len(last)] < size)
-        texts = np.searchsorted(bounds, known[first], side="right") - 1
-        begins, ends = bounds[texts], bounds[texts + 1]
-        after_previous = np.maximum(np.where(first, known[first - 1] + 1, 0), begins)
-        low = np.maximum(last[first] - size + 1, after_previous)
-        high = np.minimum(known[first], np.maximum(ends - size, begins))
-        counts = np.maximum(high - low + 1, 0) * (last[first] < ends)
-        starts, texts = ranges(low, counts), np.repeat(texts, counts)
-        return starts, np.minimum(starts + size, bounds[texts + 1]), texts
+            best = [np.empty(0, np.int64)] * 5
+            for at, entries, distances in length.index.search(
+                self._fingerprints(shingles, starts, stops)
+            ):
+                once = np.unique(at << 32 | entries, return_index=True)[1]
+                at, items = at[once], length.items[entries[once]]
+                shared = self._shared_weights(known, starts[at], stops[at], items)
+                union = weights[at] + self._item_weights[items] - shared
+                first_words = starts[at] - bounds[texts[at]]
+                found = texts[at], items, first_words, distances[once], shared / union
+                is_leak = 100 * shared >= self._rule.percent * union
+                best = _best(*(np.append(old, new[is_leak]) for old, new in zip(best, found)))
+            yield best
+
+    def _find_known(self, shingles: np.ndarray) -> _Known:
+        positions = np.flatnonzero(self._screen[(shingles >> (64 - _SCREEN_BITS)).view(np.int64)])
+        numbers = np.searchsorted(self._known, shingles[positions]).clip(max=len(self._known) - 1)
+        is_known = self._known[numbers] == shingles[positions]
+        return _Known(positions[is_known], numbers[is_known])
+
+    def _windows(
+        self, shingles: np.ndarray, bounds: np.ndarray, known: _Known, length: _Length
+    ) -> list[np.ndarray]:
+        """Start, stop, text and weight of the distinct windows that could leak such an item."""
+        starts, stops, texts = _windows_holding(known.positions, bounds, length)
+        if not len(starts):
+            return [starts] * 4
+        first, last = np.searchsorted(known.positions, [starts, stops])
+        running = bounds_of(self._known_weights[known.numbers])
+        most_shared = running[last] - running[first]
+        foreign = _weight(1) * (stops - starts - (last - first))
+        least_union = foreign + np.maximum(most_shared, length.least_weight)
+        kept = np.flatnonzero(100 * most_shared >= self._rule.percent * least_union)
+        covered, first, last = _covered(starts[kept], stops[kept])
+        running = np.cumsum(np.append(np.uint64(0), shingles[covered]))
+        bags = running[last] - running[first] + texts[kept].astype(np.uint64)
+        kept = kept[np.sort(np.unique(bags, return_index=True)[1])]
+        return [column[kept] for column in (starts, stops, texts, most_shared + foreign)]
 
     def _fingerprints(
         self, shingles: np.ndarray, starts: np.ndarray, stops: np.ndarray
@@ -237,20 +279,63 @@ class _Items:
         """The SimHash of windows in order of start. Only the positions they cover cast votes."""
         found = []
         for run in runs(stops - starts, _POSITIONS_AT_A_TIME):
-            reached = np.maximum.accumulate(np.append(0, stops[run]))
-            fresh = np.maximum(starts[run], reached[:-1])
-            covered = ranges(fresh, reached[1:] - fresh)
-            votes = running_votes(shingles[covered], self._weights(shingles[covered]))
-            ends = (np.searchsorted(covered, end[run]) for end in (starts, stops))
-            found.append(window_fingerprints(votes, *ends))
+            covered, *ends = _covered(starts[run], stops[run])
+            known, weights = self._find_known(shingles[covered]), np.full(len(covered), _weight(1))
+            weights[known.positions] = self._known_weights[known.numbers]
+            found.append(window_fingerprints(running_votes(shingles[covered], weights), *ends))
         return np.concatenate(found)
 
-    def _overlap(self, window: np.ndarray, item: int) -> tuple[int, int]:
-        """The weights of the intersection and the union of two bags of shingles."""
-        own = self._shingles[self._bounds[item] : self._bounds[item + 1]]
-        common = Counter(window.tolist()) & Counter(own.tolist())
-        shared = self._weights(np.fromiter(common.elements(), np.uint64)).sum()
-        return shared, self._weights(np.append(window, own)).sum() - shared
+    def _shared_weights(
+        self, known: _Known, starts: np.ndarray, stops: np.ndarray, items: np.ndarray
+    ) -> np.ndarray:
+        """The weight of the intersection of each window's bag of shingles with its item's."""
+        first, last = np.searchsorted(known.positions, [starts, stops])
+        shared, counts = np.zeros(len(items), np.int64), last - first
+        for run in runs(counts, _POSITIONS_AT_A_TIME):
+            windows = np.repeat(np.arange(run.start, run.stop), counts[run])
+            held = windows << 32 | known.numbers[ranges(first[run], counts[run])]
+            held, in_window = np.unique(held, return_counts=True)
+            windows, numbers = held >> 32, held & 0xFFFFFFFF
+            wanted = items[windows] << 32 | numbers
+            at = np.searchsorted(self._bags, wanted).clip(max=len(self._bags) - 1)
+            in_both = np.minimum(in_window, self._bag_counts[at] * (self._bags[at] == wanted))
+            np.add.at(shared, windows, in_both * self._known_weights[numbers])
+        return shared
+
+
+def _windows_holding(
+    known: np.ndarray, bounds: np.ndarray, length: _Length
+) -> tuple[np.ndarray, ...]:
+    """Start, stop and text of the windows that hold enough of the ``known`` positions.
+
+    Each is listed under the first of those that it holds, so they come in order and once.
+    """
+    size, last = length.shingles, known[length.least_shared - 1 :]
+    first = np.flatnonzero(last - known[: len(last)] < size)
+    texts = np.searchsorted(bounds, known[first], side="right") - 1
+    begins, ends = bounds[texts], bounds[texts + 1]
+    after_previous = np.maximum(np.where(first, known[first - 1] + 1, 0), begins)
+    low = np.maximum(last[first] - size + 1, after_previous)
+    high = np.minimum(known[first], np.maximum(ends - size, begins))
+    counts = np.maximum(high - low + 1, 0) * (last[first] < ends)
+    starts, texts = ranges(low, counts), np.repeat(texts, counts)
+    return starts, np.minimum(starts + size, bounds[texts + 1]), texts
+
+
+def _covered(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The positions that windows in order of start cover, and where each begins and ends there."""
+    reached = np.maximum.accumulate(np.append(0, stops))
+    fresh = np.maximum(starts, reached[:-1])
+    covered = ranges(fresh, reached[1:] - fresh)
+    return covered, *np.searchsorted(covered, [starts, stops])
+
+
+def _best(*leaks: np.ndarray) -> list[np.ndarray]:
+    """The most similar, and then the first, window of each text and item."""
+    texts, items, first_words, _, similarities = leaks
+    order = np.lexsort((first_words, -similarities))
+    chosen = order[np.unique((texts << 32 | items)[order], return_index=True)[1]]
+    return [column[chosen] for column in leaks]
 
 
 def _weight(uses):

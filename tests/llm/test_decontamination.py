@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -22,19 +23,24 @@ def benchmark(spark, items=ITEMS.items()):
     return documents(spark, items).toDF("item_id", "text")
 
 
-def best_windows_by_brute_force(texts: dict[int, str]) -> dict[tuple, tuple]:
-    def shingles(text: str) -> list[tuple]:
-        found = re.findall(r"[^\W_]+", text.lower())
-        return list(zip(found, found[1:], found[2:]))
+def best_windows_by_brute_force(texts: dict[int, str], items=ITEMS) -> dict[tuple, tuple]:
+    def split(text: str) -> list[str]:
+        return re.findall(r"[一-龥ก-ฮาเ-ไ][ัิ-ู่-๋]*|[^\W_一-龥]+", text.lower())
+
+    def shingles(found: list[str], width: int) -> list[tuple]:
+        return list(zip(*(found[at:] for at in range(width))))
 
     def weight(bag: Counter) -> int:
         return sum(math.ceil(12 / math.sqrt(uses[shingle] or 1)) for shingle in bag.elements())
 
-    bags = {item_id: Counter(shingles(text)) for item_id, text in ITEMS.items()}
-    uses, best = sum(bags.values(), Counter()), {}
-    for doc_id, own in ((doc_id, shingles(text)) for doc_id, text in texts.items()):
+    widths = {item_id: min(len(split(text)), 3) for item_id, text in items.items()}
+    bags = {key: Counter(shingles(split(text), widths[key])) for key, text in items.items()}
+    uses, best = Counter(shingle for bag in bags.values() for shingle in bag.elements()), {}
+    for doc_id, text in texts.items():
+        by_width = {width: shingles(split(text), width) for width in set(widths.values())}
         for item_id, bag in bags.items():
-            for start in range(max(len(own) - bag.total() + 1, 1)):
+            own = by_width[widths[item_id]]
+            for start in range(max(len(own) - bag.total() + 1, 1) * any(map(bag.get, own))):
                 window = Counter(own[start : start + bag.total()])
                 similarity = weight(window & bag) / weight(window | bag)
                 if similarity >= 0.6 and similarity > best.get((doc_id, item_id), (0, 0))[1]:
@@ -42,6 +48,11 @@ def best_windows_by_brute_force(texts: dict[int, str]) -> dict[tuple, tuple]:
     return best
 
 
+def best_windows(spark, texts: dict, items: dict, rule: LeakRule = LeakRule()) -> dict:
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items), rule).collect()
+    return {(row.doc_id, row.item_id): (row.start_word, row.similarity) for row in leaks}
+
+
 @pytest.mark.parametrize("radius", [0, 3, 7, 19])
 def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     draw = np.random.default_rng(radius)
@@ -95,6 +106,47 @@ def test_leaks_are_those_that_comparing_every_window_finds(spark):
     assert sorted(row.doc_id for row in verbatim.collect()) == [0, 1, 2, 7]
 
 
+def test_a_question_without_its_long_shared_instruction_is_a_leak(spark):
+    texts = {number: " ".join(words(20, number)) for number in range(200)}
+    items = {number: " ".join([*words(25, -1000), question]) for number, question in texts.items()}
+    expected = best_windows_by_brute_force(texts, items)
+    assert len(expected) == 200 and best_windows(spark, texts, items) == expected
+
+
+def test_short_items_unspaced_scripts_and_repetitive_text(spark):
+    chinese, thai = "一列火车以每小时六十公里的速度行驶了三个小时它一共走了多远", "ภาษาไทยเขียนโดยไม่เว้นวรรค"
+    items = dict(enumerate([chinese, thai, "Zyzzyva", "quokka smile", "sum " + "0 " * 50]))
+    texts = [
+        f"请回答{chinese}。谢谢",
+        f"请回答{chinese.replace('六', '七')}",
+        f"{prose(9, 1)} เขา{thai}มาก",
+        f"{prose(30, 2)} ZYZZYVA! Quokka, smile; zyzzyva",
+        "zyzzyva",
+        f"smile quokka {chinese[:9]}",
+        "0 " * 3000,
+    ]
+    texts = dict(enumerate(texts))
+    found = best_windows(spark, texts, items)
+    assert found == best_windows_by_brute_force(texts, items)
+    assert sorted(found) == [(0, 0), (1, 0), (2, 1), (3, 2), (3, 3), (4, 2), (6, 4)]
+
+
+def test_only_the_radius_loses_edited_items_and_it_loses_under_a_tenth(spark):
+    draw, items, texts = random.Random(5), {}, {}
+    for number in range(150):
+        own = words(number % 3 * 6, -1000) + words(draw.randint(8, 40), number)
+        items[number], own = " ".join(own), own[draw.randrange(6) :]
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(own))
+            own[at : at + draw.randrange(2)] = ["edit"] * draw.randrange(2)
+        around = [words(draw.choice([0, 0, 7]), 2000 + number + side) for side in (0, 500)]
+        texts[number] = " ".join(around[0] + own + around[1])
+    expected = best_windows_by_brute_force(texts, items)
+    assert best_windows(spark, texts, items, LeakRule(radius=64)) == expected
+    found = best_windows(spark, texts, items)
+    assert found.keys() <= expected.keys() and len(found) >= 0.9 * len(expected) > 60
+
+
 def test_a_benchmark_in_several_blocks_gives_the_same_leaks(spark):
     texts = {number: f"{prose(20, number)} {ITEMS[number]}" for number in range(6)}
     texts[6] = ITEMS[20].replace("choose", "pick")
@@ -106,7 +158,7 @@ def test_a_benchmark_in_several_blocks_gives_the_same_leaks(spark):
 def test_odd_rows_and_odd_items(spark):
     leaking = [(7, f"{LONG_TEXT} {ITEMS[1]}"), (None, ITEMS[2]), *[(6, ITEMS[1])] * 2]
     docs = with_clashes(documents(spark, [*ODD_ROWS, *leaking]))
-    items = [(1, ITEMS[1]), (1, ITEMS[1]), (0, ITEMS[1]), (None, ITEMS[2]), (3, None), (4, "x")]
+    items = [(1, ITEMS[1]), (1, ITEMS[1]), (0, ITEMS[1]), (None, ITEMS[2]), (3, None), (4, "?")]
     flagged = flag_contaminated(docs, benchmark(spark, [*items, (5, "")])).collect()
     assert len(flagged) == len(ODD_ROWS) + len(leaking)
     found = [(r.doc_id, r.n_items, r.item_id, r.similarity) for r in flagged if r.contaminated]
