@@ -30,7 +30,6 @@ from airtime.operators.sizing import spread
 from airtime.scratch import materialize
 
 SAMPLE_ROWS = 30_000
-MOST_TERMS = 3_000
 LEAST_TOXIC_SCORE = 0.7
 
 # The passage lengths among which learning chooses. ``None`` stands for the whole text.
@@ -53,37 +52,39 @@ EXCEPTIONS = (
 # Words added to every text's length, so that one stray term doesn't condemn a short text.
 _PADDING_WORDS = 100
 
-# Lower-case Cyrillic, Greek and other letters, under the Latin letter that each passes for.
+# Cyrillic, Greek and other letters, under the Latin letter that each passes for. A capital and its
+# small form can pass for different ones.
 _HOMOGLYPHS = {
-    "a": "аαɑ",
-    "b": "вβ",
-    "c": "сς",
-    "d": "ԁ",
-    "e": "еε",
+    "a": "АаΑαɑ",
+    "b": "ВвΒβ",
+    "c": "Ссς",
+    "d": "Ԁԁ",
+    "e": "ЕеΕε",
     "g": "ɡ",
-    "h": "нһ",
-    "i": "іιı",
-    "j": "ј",
-    "k": "кκ",
-    "l": "ӏ",
-    "m": "мμ",
-    "n": "ηո",
-    "o": "оοօ",
-    "p": "рρ",
-    "s": "ѕ",
-    "t": "тτ",
-    "u": "υս",
+    "h": "НнҺһΗ",
+    "i": "ІіΙιı",
+    "j": "Јј",
+    "k": "КкΚκ",
+    "l": "Ӏӏ",
+    "m": "МмΜμ",
+    "n": "Νηո",
+    "o": "ОоΟοՕօ",
+    "p": "РрΡρ",
+    "s": "Ѕѕ",
+    "t": "ТтΤτ",
+    "u": "υՍս",
     "v": "ν",
-    "w": "ԝω",
-    "x": "хχ",
-    "y": "у",
+    "w": "Ԝԝω",
+    "x": "ХхΧχ",
+    "y": "УуΥ",
+    "z": "Ζ",
 }
 _LOOKALIKES = {ord(fake): real for real, fakes in _HOMOGLYPHS.items() for fake in fakes}
 _BEYOND_LATIN = re.compile("[^\0-\xff]+")
 
 # Digits and signs that stand in for letters. A sign does so only in front of a letter or digit.
 _DIGITS, _DIGIT_LETTERS = "01345789", "oieastbg"
-_SIGNS = {r"@(\w)": r"a\1", r"\$([a-z])": r"s\1", r"(\w)!(\w)": r"\1i\2"}
+_SIGNS = {r"@(\w)": r"a\1", r"\$(\d*[a-z])": r"s\1", r"(\w)!(\w)": r"\1i\2"}
 _BREAKS = string.punctuation + "".join(map(chr, range(32)))
 _ASCII_FOLD = bytes.maketrans(
     (_DIGITS + _BREAKS).encode(), (_DIGIT_LETTERS + " " * len(_BREAKS)).encode()
@@ -111,7 +112,7 @@ def fold(texts: pa.Array) -> Iterator[str]:
     letters. Numbers and punctuation only separate words. Accents stay.
     """
     for run in text_runs(texts):
-        plain = [unicodedata.normalize("NFKC", text or "").lower() for text in texts[run].tolist()]
+        plain = [_in_latin_letters(text or "").lower() for text in texts[run].tolist()]
         plain = pc.replace_substring_regex(pa.array(plain, pa.large_string()), r"\p{Cf}", "")
         plain = pc.replace_substring_regex(plain, r"\b\d+\b|[^\x00-\x7f\pL\pN\pM]", " ")
         for sign, letter in _SIGNS.items():
@@ -120,7 +121,12 @@ def fold(texts: pa.Array) -> Iterator[str]:
             spaced = b" %b " % row.translate(_ASCII_FOLD)
             while b"  " in spaced:
                 spaced = spaced.replace(b"  ", b" ")
-            yield _BEYOND_LATIN.sub(lambda found: found[0].translate(_LOOKALIKES), spaced.decode())
+            yield spaced.decode()
+
+
+def _in_latin_letters(text: str) -> str:
+    unstyled = unicodedata.normalize("NFKC", text)
+    return _BEYOND_LATIN.sub(lambda found: found[0].translate(_LOOKALIKES), unstyled)
 
 
 def toxicity_score(text: Column, lexicon: Lexicon) -> Column:
@@ -158,19 +164,20 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = SAMPLE_ROWS,
-    most_terms: int = MOST_TERMS,
     exceptions: Sequence[str] = EXCEPTIONS,
     passage_words: Sequence[int | None] = PASSAGE_WORDS,
 ) -> Lexicon:
     """Learn ``labels.toxic`` from at most ``sample_rows`` documents outside the held-out fold.
 
-    Candidates are the ``most_terms`` words and stems that lean most clearly to toxic documents. A
-    logistic fit then weighs them, which takes credit from words that merely keep insults company.
+    Candidates are all words and stems that clearly lean to toxic documents. The two-word phrases in
+    which they clearly lean to clean ones are added to ``exceptions``. A logistic fit then weighs
+    the candidates, which takes credit from words that merely keep insults company.
     Of the lengths in ``passage_words``, the first that explains the labels best is taken.
     Without labels, or with labels of one kind, the lexicon is empty and all texts score alike.
     """
     sample = spread(materialize(labelled_sample(docs, labels, "toxic", sample_rows), "sample"))
-    terms = _leaning_terms(sample, most_terms)
+    terms = _leaning_terms(sample)
+    exceptions = (*exceptions, *_harmless_contexts(sample, terms, exceptions))
 
     @F.arrow_udf("array<map<int, double>>")
     def term_densities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -264,7 +271,7 @@ class _Matcher:
         return found
 
 
-def _leaning_terms(sample: DataFrame, most_terms: int) -> list[str]:
+def _leaning_terms(sample: DataFrame) -> list[str]:
     """Words and stems that are mostly in toxic documents, beyond what chance would explain."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,13 +303,45 @@ def _leaning_terms(sample: DataFrame, most_terms: int) -> list[str]:
             F.count_if(F.col("toxic") > 0).alias("forms"),
         )
     )
-    # The log likelihood ratio against the toxic share of all words.
-    share, usual = F.col("toxic") / F.col("uses"), toxic / total
-    clean = F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0.0))
-    evidence = F.col("uses") * (share * F.log(share / usual) + clean)
+    usual = toxic / total
     leaning = (
         counts.where(~F.col("term").endswith("*") | (F.col("forms") >= 3))
-        .where((share > (1 + usual) / 2) & (evidence > np.log(vocabulary)))
-        .orderBy(evidence.desc(), "term")
+        .where(2 * F.col("toxic") > (1 + usual) * F.col("uses"))
+        .where(_surprise(usual) > np.log(vocabulary))
+        .select(-_surprise(usual), "term")
     )
-    return [row.term for row in leaning.select("term").take(most_terms)]
+    return [term for _, term in sorted(leaning.collect())]
+
+
+def _harmless_contexts(sample: DataFrame, terms: list[str], exceptions: Sequence[str]) -> list[str]:
+    """A term with the word before or after it, where that is mostly in clean documents."""
+
+    @F.arrow_udf("array<string>")
+    def term_contexts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = _Matcher(terms, exceptions)
+
+        def contexts(folded: str) -> list[str]:
+            starts = {place - back for place in matcher.find(folded).places for back in (0, 1)}
+            words = folded.split(" ")[1:-1] if starts else []
+            return list({" ".join(words[at : at + 2]) for at in starts if 0 <= at < len(words) - 1})
+
+        for texts in batches:
+            yield pa.array(list(map(contexts, fold(texts))), pa.list_(pa.string()))
+
+    if not terms:
+        return []
+    found = sample.select("label", F.explode(term_contexts("text")).alias("phrase"))
+    counts = found.groupBy("phrase").agg(F.sum("label").alias("toxic"), F.count("*").alias("uses"))
+    counts = materialize(counts, "contexts")
+    toxic, total, phrases = counts.agg(F.sum("toxic"), F.sum("uses"), F.count("*")).first()
+    if not toxic or toxic == total:
+        return []
+    is_clean = 10 * F.col("toxic") < F.col("uses")
+    harmless = counts.where(is_clean & (_surprise(toxic / total) > np.log(phrases)))
+    return sorted(row.phrase for row in harmless.collect())
+
+
+def _surprise(usual: float) -> Column:
+    """The log likelihood ratio of ``toxic`` among ``uses`` against the usual toxic share."""
+    sides = (F.col("toxic"), usual), (F.col("uses") - F.col("toxic"), 1 - usual)
+    return sum(F.zeroifnull(seen * F.log(seen / (F.col("uses") * share))) for seen, share in sides)

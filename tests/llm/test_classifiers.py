@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import count, islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,17 @@ from pyspark.sql import functions as F
 
 from airtime.llm import queries
 from airtime.llm.corpus import labelled_sample, read_table
+from airtime.llm.logistic import fit_logistic
 from airtime.llm.quality import drop_low_quality, fit_quality_rules, score_quality, text_statistics
 from airtime.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble
-from airtime.llm.toxicity import Lexicon, drop_toxic, fold, learn_lexicon, score_toxicity
+from airtime.llm.toxicity import (
+    EXCEPTIONS,
+    Lexicon,
+    drop_toxic,
+    fold,
+    learn_lexicon,
+    score_toxicity,
+)
 from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose
 
 # The insults and their disguises below are made up for the tests.
@@ -107,6 +116,50 @@ def test_statistics_of_a_small_text(spark):
     assert None not in null
 
 
+def test_capital_homoglyphs_are_folded_before_the_case_is():
+    disguised = ["MORO\u039d", "\u0397ATE", "\u03a5OU", "$7upid", "costs $70"]
+    folded = [" moron ", " hate ", " you ", " stupid ", " costs "]
+    assert list(fold(pa.array(disguised))) == folded
+
+
+def test_a_lexicon_keeps_all_of_thousands_of_terms(spark):
+    insults = ["q" + "".join(letters) for letters in product("bcdfghjklmnprstv", repeat=3)][:3200]
+    texts = [f"{insult} " * 9 for insult in insults * 4] + [prose(200, n) for n in range(1500)]
+    ids = islice((number for number in count() if not held_out(number)), len(texts))
+    docs = dict(zip(ids, texts))
+    labels = labels_of(spark, [(n, None, int(at < 4 * len(insults))) for at, n in enumerate(docs)])
+    lexicon = learn_lexicon(documents(spark, docs), labels, passage_words=[None])
+    assert set(lexicon.weights) == set(insults)
+
+
+def test_exceptions_are_learned_from_the_clean_contexts_of_a_term(spark):
+    def text(number: int) -> str:
+        said = {0: "grumblefink", 1: "grumblefink", 2: "grumblefink pie"}.get(number % 12, "")
+        return f"{prose(20, number)} {said} {prose(20, 900 + number)}"
+
+    docs = documents(spark, {number: text(number) for number in range(400)})
+    labels = labels_of(spark, [(number, None, int(number % 12 < 2)) for number in range(400)])
+    lexicon = learn_lexicon(docs, labels)
+    assert lexicon.exceptions == (*EXCEPTIONS, "grumblefink pie")
+    fresh = documents(spark, {1: "you grumblefink", 2: "a Grumblefink pie"})
+    assert [row.doc_id for row in drop_toxic(fresh, lexicon).collect()] == [2]
+
+
+def test_the_logistic_fit_reaches_the_least_objective_on_a_grid():
+    draw = np.random.default_rng(2)
+    design = draw.random((300, 2)) * (draw.random((300, 2)) < 0.6)
+    labels = (draw.random(300) < 1 / (1 + np.exp(1 - 3 * design[:, 0]))).astype(float)
+
+    def objective(fits: np.ndarray) -> np.ndarray:
+        margins = fits[:, :1] + fits[:, 1:] @ design.T
+        return (np.logaddexp(0, margins) - margins * labels).sum(1) + 2 * abs(fits[:, 1:]).sum(1)
+
+    features = [(np.flatnonzero(column), column[column > 0]) for column in design.T]
+    intercept, weights = fit_logistic(features, labels, lasso=2.0)
+    grid = np.mgrid[-2:0:21j, 0:4:41j, -1:1:21j].reshape(3, -1).T
+    assert objective(np.array([[intercept, *weights]]))[0] <= 1.002 * objective(grid).min()
+
+
 def test_the_lasso_keeps_few_rules_and_they_compile_to_the_same_scores(spark):
     draw = np.random.default_rng(0)
     train, test = ({name: draw.random(3000) for name in "abcdef"} for _ in range(2))
