@@ -6,6 +6,9 @@ their largest sibling's are merged with it into ``*``, and the others with those
 Merging pools their subtrees. A template's share is smoothed towards its parent's, so one with few
 labels is judged much like its surroundings.
 
+There is no greatest depth. Segments that all paths below a node have in common are passed in one
+step, and so is the whole rest of the paths once the labels can no longer tell any branch apart.
+
 URLs are reduced to counts per host and path shape first, so a huge host is no hot key.
 """
 
@@ -19,6 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtime.operators.joins import stack
 from airtime.operators.sizing import as_lookup
 from airtime.scratch import materialize
 
@@ -45,14 +49,13 @@ class TreeSettings:
     """How templates are formed and judged.
 
     To stand apart, a branch needs ``least_urls`` and a share ``least_z`` standard errors off its
-    largest sibling's. A parent's share counts as ``prior_labels`` labels. What lies below ``depth``
-    levels is one last segment. A template is blocked from a smoothed share of ``least_bad_share``.
+    largest sibling's. A parent's share counts as ``prior_labels`` labels. A template is blocked
+    from a smoothed share of ``least_bad_share``.
     """
 
     least_urls: int = 5
     least_z: float = 2.5
     prior_labels: float = 2.0
-    depth: int = 6
     least_bad_share: float = 0.5
 
 
@@ -115,19 +118,40 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
         urls.groupBy("host", "shape")
         .agg(F.count("*"), F.count("label"), F.count_if(F.col("label") > 0))
         .toDF("host", "shape", *_COUNTS)
-        .withColumn("segments", F.split("shape", "/", settings.depth + 1)),
+        .withColumn("rest", _after(F.split("shape", "/"), 1)),
         "shapes",
     )
-    labelled, bad, levels = shapes.agg(
-        F.sum("labelled"), F.sum("bad"), F.max(F.size("segments"))
-    ).first()
+    labelled, bad = shapes.agg(F.sum("labelled"), F.sum("bad")).first()
     overall = F.lit(bad / labelled if labelled else 0.0)
     hosts = _totals(shapes, "host").select("host", _smoothed(overall, settings))
     walked = shapes.join(as_lookup(hosts, "hosts"), "host").withColumn("template", F.lit(""))
-    for level in range(1, levels or 0):
-        below = walked.withColumn("segment", F.get("segments", level))
-        walked = materialize(_descend(below, settings), "templates")
-    return walked.select("host", "shape", "template", "bad_share")
+    arrived, goes_on = [], F.size("rest") > 0
+    while True:
+        arrived.append(walked.where(~goes_on).select("host", "shape", "template", "bad_share"))
+        if (walked := walked.where(goes_on)).isEmpty():
+            return stack(arrived)
+        walked = materialize(_descend(_with_segment(walked, settings), settings), "templates")
+
+
+def _after(segments: Column, number: Column | int) -> Column:
+    return F.slice(segments, F.lit(number) + 1, F.size(segments))
+
+
+def _with_segment(walked: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Take the ``segment`` by which each shape moves on from the ``rest`` of its path."""
+    labelled, bad = F.sum("labelled"), F.sum("bad")
+    # Between two branches, the square of z is at most their number of labels.
+    can_split = bad.between(1, labelled - 1) & (labelled >= settings.least_z**2)
+    can_split &= F.sum("urls") > settings.least_urls
+    agree = F.zip_with(F.min("rest"), F.max("rest"), lambda least, most: least.eqNullSafe(most))
+    first_fork = F.when(can_split, F.nullifzero(F.array_position(agree, False))).alias("fork")
+    nodes = as_lookup(walked.groupBy("host", "template").agg(first_fork), "nodes")
+    fork = F.col("fork").cast("int")
+    taken = F.when(fork.isNull(), F.size("rest")).otherwise(F.greatest(fork - 1, F.lit(1)))
+    step = {"segment": F.array_join(F.slice("rest", 1, taken), "/")}
+    step["rest"] = _after(F.col("rest"), taken)
+    moved = walked.join(nodes, ["host", "template"]).withColumns(step)
+    return materialize(moved.drop("fork"), "segments")
 
 
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:
@@ -152,9 +176,9 @@ def _kind_of_branch(settings: TreeSettings) -> Column:
 
 
 def _descend(walked: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Move each shape that has a next ``segment`` one level down its host's tree."""
+    """Move each shape by its ``segment`` one level down its host's tree."""
     parent = ["host", "template"]
-    branches = _totals(walked.dropna(subset="segment"), *parent, "bad_share", "segment")
+    branches = _totals(walked, *parent, "bad_share", "segment")
     largest = F.max(F.struct("labelled", "urls", "segment", "bad")).alias("largest")
     families = branches.groupBy(*parent).agg(largest, F.count("*").alias("siblings"))
     compared = branches.join(as_lookup(families, "families"), parent)
@@ -172,10 +196,5 @@ def _descend(walked: DataFrame, settings: TreeSettings) -> DataFrame:
     )
     steps = named.join(as_lookup(children, "children"), ["host", "child"])
     steps = as_lookup(steps.select(*parent, "segment", "child", "child_share"), "steps")
-    moved = {"template": F.coalesce("child", "template")}
-    moved["bad_share"] = F.coalesce("child_share", "bad_share")
-    return (
-        walked.join(steps, [*parent, "segment"], "left")
-        .withColumns(moved)
-        .drop("segment", "child", "child_share")
-    )
+    moved = walked.join(steps, [*parent, "segment"]).drop("template", "bad_share", "segment")
+    return moved.withColumnsRenamed({"child": "template", "child_share": "bad_share"})

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
-from collections import Counter
+import math
+import os
+import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from airtime.llm import queries
 from airtime.llm.queries import URL_RULES
-from airtime.llm.url_filter import TreeSettings, judge_urls
+from airtime.llm.url_filter import judge_urls
 from tests.llm.texts import with_clashes, words
 
 
@@ -32,8 +35,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    settings = TreeSettings(depth=1)
-    rows = judged(spark, [(url, None) for url in expected], rules=URL_RULES, settings=settings)
+    rows = judged(spark, [(url, None) for url in expected], rules=URL_RULES)
     assert [row[1:5] for row in rows] == list(expected.values())
 
 
@@ -79,14 +81,60 @@ def test_one_bad_label_blocks_nothing_and_a_rule_overrides_a_bad_template(spark)
     assert allowed.bad_share > 0.9
 
 
+@pytest.mark.parametrize("above", ["/a", "/a/b/c/d/e", "/segment" * 3000], ids=len)
+def test_a_bad_branch_is_blocked_at_any_depth(spark, above):
+    labelled = [(f"http://a.example.net{above}/promo/{n}", True) for n in range(40)]
+    labelled += [(f"http://a.example.net{above}/news/{n}", False) for n in range(100)]
+    assert [row.verdict for row in judged(spark, labelled)] == ["block"] * 40 + ["allow"] * 100
+
+
+def shares_by_recursion(pages: list[tuple], share: float) -> dict[int, float]:
+    """The smoothed share of each page below a node, from its number, segments and label."""
+    found, pages = {page[0]: share for page in pages}, [page for page in pages if page[1]]
+
+    def counts(some: list[tuple]) -> tuple[int, int]:
+        return sum(page[2] is True for page in some), sum(page[2] is not None for page in some)
+
+    (bad, labelled), branches, kinds = counts(pages), defaultdict(list), defaultdict(list)
+    can_split = 0 < bad < labelled and labelled >= 2.5**2
+    taken = max(len(os.path.commonprefix([page[1] for page in pages])), 1) if can_split else 999
+    for number, rest, label in pages:
+        branches["/".join(rest[:taken])].append((number, rest[taken:], label))
+    sizes = {name: (counts(it)[1], len(it), name) for name, it in branches.items()}
+    for branch in branches.values():
+        (bad, own), (other_bad, other) = counts(branch), counts(branches[max(sizes.values())[2]])
+        pooled = (bad + other_bad) / max(own + other, 1)
+        error = own and math.sqrt(pooled * (1 - pooled) * (1 / own + 1 / other))
+        differs = len(branches) == 1 or error and abs(bad / own - other_bad / other) >= 2.5 * error
+        kinds[int(5 * bad / max(own, 1) + 0.5) if differs and len(branch) >= 5 else None] += branch
+    for merged in kinds.values():
+        bad, labelled = counts(merged)
+        found |= shares_by_recursion(merged, (bad + 2 * share) / (labelled + 2))
+    return found
+
+
+def test_the_tree_of_random_paths_is_that_of_a_plain_recursion(spark):
+    draw, pages = random.Random(4), []
+    for number in range(900):
+        segments = draw.choices("pqrs", [6, 3, 2, 0.2], k=draw.choice([0, 1, 2, 4, 7, 7, 7]))
+        chance = 0.9 if segments[6:] == ["q"] or segments[:2] == ["r", "p"] else 0.1
+        pages.append((number, segments, draw.choice([None, *[draw.random() < chance] * 5])))
+    urls = [("/".join(["http://a.example.net", *segments]), bad) for _, segments, bad in pages]
+    labels = [bad for _, bad in urls if bad is not None]
+    expected = shares_by_recursion(pages, sum(labels) / len(labels))
+    rows = judged(spark, urls)
+    assert {row.page_id: row.bad_share for row in rows} == pytest.approx(expected)
+    assert any(row.verdict == "block" and row.template.endswith("/*/q") for row in rows)
+
+
 def test_odd_rows_are_all_judged(spark):
     deep = "http://a.example.net" + "/segment" * 20_000
     rows = [(None, deep), (1, "http://a.example.net//"), (1, "http://a.example.net//"), (2, None)]
     pages = with_clashes(spark.createDataFrame(rows, "page_id long, url string"))
-    result = judge_urls(pages, F.lit(False), settings=TreeSettings(depth=2)).collect()
+    result = judge_urls(pages, F.lit(False)).collect()
     assert Counter((row.page_id, row.verdict, row.template) for row in result) == {
-        (None, "allow", "/*/*"): 1,
-        (1, "allow", "/*/*"): 2,
+        (None, "allow", "/*"): 1,
+        (1, "allow", "/*"): 2,
         (2, "allow", ""): 1,
     }
 
