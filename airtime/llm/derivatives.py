@@ -18,29 +18,35 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airtime.llm.arrays import text_runs
+from airtime.llm.arrays import RUN_BYTES, text_runs
 from airtime.llm.html_text import Page, parse_page
-from airtime.llm.http_body import decode, unpack
+from airtime.llm.http_body import MOST_UNPACKED_BYTES, BodyTooLargeError, decode, unpack
 
 _FIELD = re.compile(r"\n([^:\s]+):[ \t]*([^\r\n]*(?:\r?\n[ \t][^\r\n]*)*)")
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 
 
-def build_derivatives(records: DataFrame) -> DataFrame:
+def build_derivatives(records: DataFrame, most_unpacked: int = MOST_UNPACKED_BYTES) -> DataFrame:
     """``header`` and ``block`` of the records derived from every response among ``records``.
 
     Other kinds of record, and rows without a header, give nothing. A null block is empty. A
-    payload that isn't text, or can't be unpacked, gets only the metadata record, and bytes that
-    its encoding doesn't allow become U+FFFD. Long payloads are converted whole. A repeated
-    response gives its derivatives again. Other columns are ignored.
+    payload that isn't text, can't be unpacked, or unpacks to over ``most_unpacked`` bytes gets only
+    the metadata record, whose ``unconverted`` says why. Other payloads are converted whole, and
+    bytes that their encoding doesn't allow become U+FFFD. A repeated response gives its
+    derivatives again. Other columns are ignored.
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in (batch[run] for run in text_runs(batch["block"])):
-                sources = zip(rows["header"].tolist(), rows["block"].tolist())
-                if derived := [made for source in sources for made in _derivatives(*source)]:
+        derived, size = [], 0
+        for rows in (batch[run] for batch in batches for run in text_runs(batch["block"])):
+            for header, block in zip(rows["header"].tolist(), rows["block"].tolist()):
+                made = list(_derivatives(header, block, most_unpacked))
+                derived += made
+                if (size := size + sum(len(content) for _, content in made)) > RUN_BYTES:
                     yield pa.record_batch(list(zip(*derived)), ["header", "block"])
+                    derived, size = [], 0
+        if derived:
+            yield pa.record_batch(list(zip(*derived)), ["header", "block"])
 
     return records.select("header", "block").mapInArrow(derive, "header string, block binary")
 
@@ -61,13 +67,15 @@ class _Fields:
         return self._first.get(name.lower(), "")
 
 
-def _derivatives(header: str | None, block: bytes | None) -> Iterator[tuple[str, bytes]]:
+def _derivatives(
+    header: str | None, block: bytes | None, most_unpacked: int
+) -> Iterator[tuple[str, bytes]]:
     source, block = _Fields(header or ""), block or b""
     if source["WARC-Type"].lower() != "response":
         return
     head, payload = _split_http(block)
     http = _Fields(head)
-    page = _read_payload(payload, http if head else source)
+    page, unconverted = _read_payload(payload, http if head else source, most_unpacked)
     block_digest, payload_digest = sha1_digest(block), sha1_digest(payload)
     origin = source["WARC-Record-ID"] or header + block_digest
     ids = {
@@ -100,6 +108,7 @@ def _derivatives(header: str | None, block: bytes | None) -> Iterator[tuple[str,
         "payload_digest": payload_digest,
         "payload_digest_matches": _matches(source["WARC-Payload-Digest"], payload),
         "payload_bytes": len(payload),
+        "unconverted": unconverted,
         "title": page and page.title,
         "links": page.links if page else [],
     }
@@ -128,12 +137,19 @@ def _matches(declared: str, data: bytes) -> bool | None:
     return value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
 
 
-def _read_payload(payload: bytes, fields: _Fields) -> Page | None:
+def _read_payload(
+    payload: bytes, fields: _Fields, most_unpacked: int
+) -> tuple[Page, None] | tuple[None, str]:
+    """The page in a payload, or the reason why there is none."""
     kind = fields["Content-Type"].partition(";")[0].strip().lower() or "text/html"
     if not kind.startswith("text/") and "html" not in kind:
-        return None
-    body = unpack(payload, f"{fields['Content-Encoding']},{fields['Transfer-Encoding']}")
+        return None, "the payload isn't text"
+    codings = f"{fields['Content-Encoding']},{fields['Transfer-Encoding']}"
+    try:
+        body = unpack(payload, codings, most_unpacked)
+    except BodyTooLargeError as error:
+        return None, str(error)
     if body is None:
-        return None
+        return None, "the body can't be unpacked"
     text = decode(body, fields["Content-Type"])
-    return parse_page(text) if "html" in kind else Page(None, text, [])
+    return parse_page(text) if "html" in kind else Page(None, text, []), None

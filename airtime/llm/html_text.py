@@ -1,4 +1,8 @@
-"""The visible text, title and links of a web page. Broken markup is read as far as it goes."""
+"""The visible text, title and links of a web page. Broken markup is read as far as it goes.
+
+Tags and comments begin and end where the HTML standard's tokenizer has them. Every pattern also
+accepts the end of the page, so none ever fails after a long search and reading takes linear time.
+"""
 
 from __future__ import annotations
 
@@ -6,23 +10,29 @@ import html
 import re
 from typing import NamedTuple
 
-# Every pattern ends at the next ``<`` or at the end of the page, so none takes quadratic time.
-_HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template)\b.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE
+_SPACE = r"\t\n\f\r\x20"
+_ATTRIBUTE = re.compile(
+    rf"""[{_SPACE}/]*([^{_SPACE}/>][^{_SPACE}/>=]*)"""
+    rf"""(?:[{_SPACE}]*=[{_SPACE}]*(?:"([^"]*)"?|'([^']*)'?|([^{_SPACE}>]*)))?"""
 )
-_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
-_LINK = re.compile(
-    r"""<a\s(?:[^<>]*?\s)?href\s*=\s*(?:"([^"<]*)"|'([^'<]*)'|([^\s<>]+))""", re.IGNORECASE
+_MARKUP = re.compile(
+    rf"<(?:(?P<name>/?[a-zA-Z][^{_SPACE}/>]*)(?P<attributes>(?:{_ATTRIBUTE.pattern})*)"
+    rf"(?P<end>[{_SPACE}/]*>?)|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?)",
+    re.DOTALL,
 )
-_ATTRIBUTES = r"""[^<>"']*(?:(?:"[^"<]*"|'[^'<]*')[^<>"']*)*>"""
+
+# Elements that hold no markup, and where each ends. Only the content of the last two is shown.
+_RAW_ENDS = {
+    name: re.compile(rf"</{name}(?=[{_SPACE}/>])", re.IGNORECASE | re.ASCII)
+    for name in ("script", "style", "iframe", "noembed", "noframes", "title", "textarea", "xmp")
+}
 
 # Elements that start a new line of text.
 _BLOCKS = (
-    "p|br|div|li|ul|ol|dd|dt|h[1-6]|hr|tr|td|th|table|pre|blockquote|"
-    "article|section|header|footer|nav|aside|main|form|body"
-)
-_BLOCK_TAG = re.compile(rf"</?(?:{_BLOCKS})\b{_ATTRIBUTES}", re.IGNORECASE)
-_TAG = re.compile(rf"<[a-zA-Z/!?]{_ATTRIBUTES}")
+    "p br div li ul ol dd dt h1 h2 h3 h4 h5 h6 hr tr td th table pre blockquote "
+    "article section header footer nav aside main form body"
+).split()
+_BLOCK_TAGS = {*_BLOCKS, *(f"/{name}" for name in _BLOCKS)}
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
@@ -35,17 +45,45 @@ class Page(NamedTuple):
 
 
 def parse_page(markup: str) -> Page:
-    """Read a page. The text has one line per block, without scripts, styles or comments."""
-    shown = _HIDDEN.sub("", markup)
-    title = _TITLE.search(shown)
-    links = [_unescape("".join(quoted)) for quoted in _LINK.findall(shown)]
-    text = _unescape(_TAG.sub("", _BLOCK_TAG.sub("\n", _TITLE.sub("", shown, 1))))
+    """Read a page. The text has one line per block, without scripts, styles or comments.
+
+    Templates are left out too. A tag that ends in ``/>`` has no content, as in SVG and XHTML.
+    """
+    shown, titles, links, unclosed, templates, at = [], [], [], set(), 0, 0
+    while tag := _MARKUP.search(markup, at):
+        if not templates:
+            shown.append(_unescape(markup[at : tag.start()]))
+        name, at = (tag["name"] or "").lower(), tag.end()
+        if name in _BLOCK_TAGS:
+            shown.append("" if templates else "\n")
+        elif name == "a" and not templates:
+            attributes = _ATTRIBUTE.findall(tag["attributes"])
+            links += ["".join(value) for key, *value in attributes if key.lower() == "href"][:1]
+        elif name == "/template":
+            templates = max(templates - 1, 0)
+        elif name == "template":
+            templates += not tag["end"].endswith("/>")
+        elif name in _RAW_ENDS and not tag["end"].endswith("/>"):
+            end = None if name in unclosed else _RAW_ENDS[name].search(markup, at)
+            if not end and name == "title":
+                # A title that is never closed would swallow the page, so it ends at the next tag.
+                unclosed, end = {name}, _MARKUP.search(markup, at)
+            content = markup[at : end and end.start()]
+            at += len(content)
+            if name == "title" and not templates:
+                titles.append(content)
+            elif name in ("textarea", "xmp") and not templates:
+                shown.append(content if name == "xmp" else _unescape(content))
+    text = "".join(shown) + ("" if templates else _unescape(markup[at:]))
     lines = (_tidy(line) for line in text.split("\n") if line)
-    return Page(title and _tidy(_unescape(title[1])), "\n".join(filter(None, lines)), links)
+    title = _tidy(_unescape(titles[0])) if titles else None
+    return Page(title, "\n".join(filter(None, lines)), list(map(_unescape, links)))
 
 
 def _unescape(text: str) -> str:
     """Resolve character references. Any eight digits are beyond Unicode, so more aren't parsed."""
+    if "&" not in text:
+        return text
     return html.unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
 
 

@@ -8,6 +8,9 @@ import zlib
 
 import pyarrow as pa
 
+# A few kilobytes can unpack to gigabytes, which would end the task and every retry of it.
+MOST_UNPACKED_BYTES = 64 * 1024 * 1024
+
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)(?![0-9a-fA-F])[ \t]*(?:;[^\n]*|\r)?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -25,18 +28,28 @@ _READ_AS_WINDOWS = ("ascii", "iso8859-1")
 _DECLARATION_BYTES = 1024
 
 
-def unpack(body: bytes, codings: str) -> bytes | None:
-    """Undo a comma-separated list of codings, last first. None if one is unknown or corrupt."""
+class BodyTooLargeError(ValueError):
+    """A packed body holds more than may be unpacked."""
+
+
+def unpack(body: bytes, codings: str, most_bytes: int = MOST_UNPACKED_BYTES) -> bytes | None:
+    """Undo a comma-separated list of codings, last first. None if one is unknown or corrupt.
+
+    Unpacking stops with :class:`BodyTooLargeError` as soon as it has given over ``most_bytes``.
+    """
     try:
         for coding in reversed(codings.lower().replace(",", " ").split()):
-            if coding == "chunked":
-                body = _unchunked(body)
-            elif coding in ("gzip", "x-gzip", "deflate"):
-                body = _inflated(body, may_be_bare=coding == "deflate")
+            if coding in ("chunked", "identity"):
+                body = _unchunked(body) if coding == "chunked" else body
+                continue
+            if coding in ("gzip", "x-gzip", "deflate"):
+                body = _inflated(body, most_bytes + 1, may_be_bare=coding == "deflate")
             elif coding in _ARROW_CODECS:
-                body = pa.CompressedInputStream(pa.BufferReader(body), _ARROW_CODECS[coding]).read()
-            elif coding != "identity":
+                body = _decompressed(body, most_bytes + 1, _ARROW_CODECS[coding])
+            else:
                 return None
+            if len(body) > most_bytes:
+                raise BodyTooLargeError(f"the body unpacks to more than {most_bytes} bytes")
     except (OSError, zlib.error):
         return None
     return body
@@ -54,18 +67,25 @@ def decode(body: bytes, content_type: str) -> str:
     return text.removeprefix("\N{BYTE ORDER MARK}")
 
 
-def _inflated(body: bytes, may_be_bare: bool) -> bytes:
+def _inflated(body: bytes, room: int, may_be_bare: bool) -> bytes:
     """All members of a gzip or zlib stream. One that was cut off is read as far as it goes."""
     has_header = body.startswith(_GZIP_MAGIC) or int.from_bytes(body[:2], "big") % 31 == 0
     window = -zlib.MAX_WBITS if may_be_bare and not has_header else zlib.MAX_WBITS + 32
     members = []
-    while not members or body.startswith(_GZIP_MAGIC):
+    while room and (not members or body.startswith(_GZIP_MAGIC)):
         stream = zlib.decompressobj(window)
-        members.append(stream.decompress(body))
-        body = stream.unused_data
+        members.append(stream.decompress(body, room))
+        body, room = stream.unused_data, room - len(members[-1])
     return b"".join(members)
 
 
+def _decompressed(body: bytes, room: int, codec: str) -> bytes:
+    stream, unpacked = pa.CompressedInputStream(pa.BufferReader(body), codec), bytearray()
+    while len(unpacked) < room and (more := stream.read(1 << 16)):
+        unpacked += more
+    return bytes(unpacked)
+
+
 def _unchunked(body: bytes) -> bytes:
     """Join the chunks of a transfer. Some crawlers have already done so and kept the header."""
     chunks, at = [], 0

@@ -5,9 +5,11 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import random
 import zlib
 from base64 import b32encode
 from collections import Counter
+from html.parser import HTMLParser
 
 import pyarrow as pa
 import pytest
@@ -62,7 +64,69 @@ def test_a_page_is_read_without_what_is_hidden():
     assert parse_page("shown<script>never closed").text == "shown"
 
 
-@pytest.mark.parametrize("junk", ["<", "<a ", '<p "', "<!--", "<title", " href", "'\""])
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<template-card>",
+        "<script-box>",
+        "<svg><style/></svg>",
+        "<!-->",
+        "<!--->",
+        "<!-- x --!>",
+        '<b onclick="if(a<b)">',
+        "<img alt=it's>",
+        "<template>x<template>y</template>z</template>",
+        "<title>never closed<b>",
+    ],
+)
+def test_odd_markup_neither_swallows_text_nor_shows_in_it(markup):
+    assert parse_page(f"a {markup}b <i>c's</i>").text == "a b c's"
+
+
+class VisibleText(HTMLParser):
+    """The standard library's reading of a page."""
+
+    def __init__(self, markup: str):
+        super().__init__()
+        self.text, self.links = "", []
+        self.feed(markup)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.links += [value for name, value in attrs if (tag, name) == ("a", "href")]
+
+    def handle_data(self, data):
+        self.text += "" if self.cdata_elem else data
+
+
+def test_random_pages_read_as_an_independent_parser_reads_them():
+    pieces = [
+        *["word ", "it's ", '"quoted" ', "1 < 2 ", "a > b ", "&amp; ", "&#233;", "<3 ", "\n"],
+        *["<p>", "</p>", "<DIV\nid=x>", "<br/>", "<style-guide>", "</style-guide>", "<?xml x?>"],
+        *['<a title="<a href=no>" href="/y?a=1&amp;b">', "<A HREF = /z>", "<abbr href=no>"],
+        *["<img alt=it's>", "<b onclick='a<b && c>d'>", "<!-- <p> -->", "<!DOCTYPE html>"],
+        *["<script>if (a<b) '</p>'</script>", "<STYLE>p > a {}</style>", "<svg><style/></svg>"],
+    ]
+    for seed in range(500):
+        markup = "".join(random.Random(seed).choices(pieces, k=25))
+        page, expected = parse_page(markup), VisibleText(markup)
+        assert "".join(page.text.split()) == "".join(expected.text.split())
+        assert page.links == expected.links
+
+
+@pytest.mark.parametrize(("coding", "codec"), [("gzip", "gzip"), ("br", "brotli"), ("zstd", "zstd")])
+def test_a_body_that_unpacks_beyond_the_limit_is_reported_and_never_cut(spark, coding, codec):
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\nContent-Encoding: {coding}\r\n\r\n"
+    blocks = (head.encode() + pa.compress(b"x" * n, codec, asbytes=True) for n in (999, 1000, 10**7))
+    rows = [("WARC/1.1\r\nWARC-Type: response", block) for block in blocks]
+    derived = build_derivatives(spark.createDataFrame(rows, "header string, block binary"), 999)
+    fitting, text, *others = (bytes(row.block) for row in derived.collect())
+    assert text == b"x" * 999 and json.loads(fitting)["unconverted"] is None
+    reasons = [json.loads(account)["unconverted"] for account in others]
+    assert reasons == ["the body unpacks to more than 999 bytes"] * 2
+
+
+@pytest.mark.parametrize("junk", ["<", "<a ", '<p "', "<!--", "<title", "<title>", " href", "'\""])
 def test_broken_markup_of_any_length_is_read(junk):
     assert parse_page("start <a " + junk * 200_000).text.startswith("start")
 
@@ -127,6 +191,7 @@ def test_derivatives_are_linked_and_keep_the_source_headers_and_digests(spark):
         "payload_digest": digest(payload),
         "payload_digest_matches": True,
         "payload_bytes": len(payload),
+        "unconverted": None,
         "title": "A & B",
         "links": ["/next?a=1&b=2"],
     }

@@ -21,7 +21,7 @@ _CLASHING = (
     "score row statistics kept component_id n_shingles bucket digest count piece start length ids "
     "offset sequence_id group shard partition n_tokens n_bytes pre_token frequency label item_id "
     "similarity contaminated n_items text_hash best level name host path verdict template shape "
-    "phrase occurrences step seed block stretch position total_turns node parent depth words mass"
+    "phrase occurrences step seed stretch position total_turns node parent depth words mass"
 ).split()
 
 
