@@ -3,7 +3,8 @@
 The tokenizer sees each distinct pre-token of the corpus once. Its number of pieces is joined to
 how often each document has that pre-token, and the products are summed. A few pre-tokens make up
 most of any corpus and would be hot keys in a shuffle, so a fixed number of the most widespread is
-joined by broadcast, and only the rare ones are shuffled.
+broadcast and summed per document inside the tasks, and only the rare ones are shuffled. Each text
+is cut into pre-tokens twice: once for the vocabulary and once for its own frequencies.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.llm.arrays import text_runs
+from airtime.llm.arrays import byte_lengths, row_sums, text_runs
 from airtime.llm.corpus import one_row_per_id
-from airtime.llm.tokenizing import share_tokenizer, worker_encoder
+from airtime.llm.tokenizing import ENCODING_RUN_BYTES, share_tokenizer, worker_encoder
 from airtime.operators.sizing import spread
 from airtime.scratch import materialize
 
@@ -26,6 +28,8 @@ from airtime.scratch import materialize
 COMMON_PRE_TOKENS = 200_000
 _LONGEST_COMMON_BYTES = 32
 
+_FREQUENCIES = ["doc_id", "pre_token", "frequency", "n_bytes", "common_pieces"]
+
 
 def count_tokens(
     docs: DataFrame, tokenizer: str, common_pre_tokens: int = COMMON_PRE_TOKENS
@@ -37,61 +41,73 @@ def count_tokens(
     ignored. ``common_pre_tokens`` changes only the plan, never the counts.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer)
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    frequencies = _pre_token_frequencies(spread(texts), shared)
-    vocabulary = materialize(_piece_counts(frequencies, shared), "pre-tokens")
+    texts = spread(one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text")))
+    vocabulary = materialize(_piece_counts(texts, shared), "pre-tokens")
     # Only so many can have this share of all uses, which bounds the rows that the limit ranks.
-    uses = vocabulary.agg(F.sum("documents")).first()[0] or 0
-    widespread = F.col("documents") > max(2, uses / (100 * max(common_pre_tokens, 1)))
+    uses = vocabulary.agg(F.sum("uses")).first()[0] or 0
     common = (
         vocabulary.where(F.octet_length("pre_token") <= _LONGEST_COMMON_BYTES)
-        .where(widespread)
-        .orderBy(F.desc("documents"), "pre_token")
+        .where(F.col("uses") > max(2, uses / (100 * max(common_pre_tokens, 1))))
+        .orderBy(F.desc("uses"), "pre_token")
         .limit(common_pre_tokens)
-        .select("pre_token", F.col("pieces").alias("common_pieces"))
-    )
-    counted = frequencies.join(F.broadcast(materialize(common, "common")), "pre_token", "left")
-    size = (F.col("frequency") * F.octet_length("pre_token")).alias("n_bytes")
-    of_common = counted.select(
-        "doc_id", size, (F.col("frequency") * F.col("common_pieces")).alias("n_tokens")
-    )
-    of_rare = (
-        counted.where(F.col("common_pieces").isNull())
-        .join(vocabulary, "pre_token")
-        .select("doc_id", F.lit(0), F.col("frequency") * F.col("pieces"))
+        .select("pre_token", F.col("pieces").cast("short"))
     )
-    parts = of_common.union(of_rare).union(texts.select("doc_id", F.lit(0), F.lit(0)))
-    return parts.groupBy("doc_id").agg(
-        F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens")
+    common = docs.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
+    of_rare = F.col("frequency") * F.zeroifnull("pieces")
+    return (
+        _pre_token_frequencies(texts, shared, common)
+        .join(vocabulary, "pre_token", "left")
+        .groupBy("doc_id")
+        .agg(F.sum("n_bytes"), F.sum(F.col("common_pieces") + of_rare))
+        .toDF("doc_id", "n_bytes", "n_tokens")
     )
 
 
-def _pre_token_frequencies(texts: DataFrame, shared: Broadcast) -> DataFrame:
-    """How often each document has each of its pre-tokens. Together they spell its whole text."""
+def _cut_runs(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[tuple]:
+    """Runs of rows, each with the pre-tokens of its texts and their bounds."""
+    for batch in batches:
+        for run in text_runs(batch["text"], ENCODING_RUN_BYTES):
+            yield batch[run], *worker_encoder(shared).pre_tokens(batch["text"][run])
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in text_runs(batch["text"]):
-                parts, bounds = worker_encoder(shared).pre_tokens(batch["text"][run])
-                rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                pairs, counts = np.unique(rows << 32 | parts.indices.to_numpy(), return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][run].take(pairs >> 32),
-                        "pre_token": parts.dictionary.take(pairs & 0xFFFFFFFF),
-                        "frequency": counts,
-                    }
-                )
-
-    return texts.mapInArrow(tally, "doc_id long, pre_token string, frequency long")
 
+def _piece_counts(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """Each distinct pre-token with its number of ``uses`` and of ``pieces``."""
 
-def _piece_counts(frequencies: DataFrame, shared: Broadcast) -> DataFrame:
-    """Each distinct pre-token with its number of ``documents`` and of ``pieces``."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts, _ in _cut_runs(batches, shared):
+            uses = np.bincount(parts.indices.to_numpy())
+            yield pa.record_batch({"pre_token": parts.dictionary, "uses": uses})
 
     @F.arrow_udf("long")
     def count_pieces(pre_tokens: pa.Array) -> pa.Array:
         return pa.array(worker_encoder(shared).count_pieces(pre_tokens))
 
-    distinct = frequencies.groupBy("pre_token").agg(F.count("*").alias("documents"))
+    tallies = texts.select("text").mapInArrow(tally, "pre_token string, uses long")
+    distinct = tallies.groupBy("pre_token").agg(F.sum("uses").alias("uses"))
     return distinct.withColumn("pieces", count_pieces("pre_token"))
+
+
+def _pre_token_frequencies(texts: DataFrame, shared: Broadcast, common: Broadcast) -> DataFrame:
+    """How often each document has each rare pre-token, and one more row for all the rest of it.
+
+    That row has no frequency. Its id stands in for the pre-token, so such rows spread evenly.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, parts, bounds in _cut_runs(batches, shared):
+            ids, numbers = rows["doc_id"], parts.indices.to_numpy()
+            places = pc.index_in(common.value["pre_token"], parts.dictionary)
+            pieces = np.full(len(parts.dictionary), -1)
+            pieces[places.drop_null().to_numpy()] = common.value["pieces"].filter(places.is_valid())
+            pieces = pieces[numbers]
+            totals = byte_lengths(rows["text"]), row_sums(pieces.clip(0), bounds)
+            yield pa.record_batch([ids, ids.cast("string"), 0 * totals[0], *totals], _FREQUENCIES)
+
+            rare = np.flatnonzero(pieces < 0)
+            owners = np.searchsorted(bounds, rare, side="right") - 1
+            pairs, counts = np.unique(owners << 32 | numbers[rare], return_counts=True)
+            keys = ids.take(pairs >> 32), parts.dictionary.take(pairs & 0xFFFFFFFF)
+            yield pa.record_batch([*keys, counts, 0 * counts, 0 * counts], _FREQUENCIES)
+
+    schema = (f"{name} {'string' if name == 'pre_token' else 'long'}" for name in _FREQUENCIES)
+    return texts.mapInArrow(tally, ", ".join(schema))
