@@ -7,6 +7,8 @@
 3. Members that are still apart may be alike among themselves. Those that have too many shingles
    of their own for that are set aside by an exact bound. The rest are compared in tiles of bounded
    size, spread over tasks, which skip what is already joined and emit only new links.
+4. A crowd that would need many tiles, such as the pages of one form, is first broken up exactly:
+   two alike sets share one of the rarest shingles of each, so only those that do must meet.
 
 No bucket is capped, so the groups are those that comparing all members of every bucket would give.
 """
@@ -17,13 +19,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.llm.arrays import bounds_of, ranges
 from airtime.llm.corpus import one_row_per_id
 from airtime.llm.minhash import MinHash
 from airtime.operators.components import component_roots
+from airtime.operators.joins import detached
 from airtime.operators.sizing import MEGABYTE, as_lookup, broadcast_if_small, input_bytes, spread
 from airtime.scratch import materialize
 
@@ -31,6 +34,9 @@ from airtime.scratch import materialize
 BLOCK_SHINGLES = 500_000
 _LEAST_LOAD = 500
 
+# A crowd whose sets go to at most this many tiles on average isn't worth breaking up.
+_FEW_TILES = 2
+
 
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES
@@ -78,7 +84,8 @@ def _groups(keyed: DataFrame, minhash: MinHash, block_shingles: int) -> DataFram
     links = to_pivots.select("doc_id", "pivot")
     unsettled = _unsettled(members, to_pivots, sets, minhash)
     if not unsettled.isEmpty():
-        tiled = _tiles(unsettled, block_shingles).join(signatures, "doc_id").join(sets, "doc_id")
+        tiled = _cheapest_tiles(_crowds(unsettled), sets, minhash, block_shingles)
+        tiled = tiled.join(signatures, "doc_id").join(sets, "doc_id")
         links = materialize(links.union(_tile_links(tiled, minhash)), "links")
 
     firsts = distinct.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("first"))
@@ -203,37 +210,79 @@ def _private_counts(sets: DataFrame, among: DataFrame) -> DataFrame:
     return materialize(counts.groupBy("doc_id").agg(*totals), "private-counts")
 
 
-def _tiles(unsettled: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal documents into blocks, and list the blocks that each must meet as ``partners``.
-
-    Overlapping buckets form one ``crowd``, so two documents meet once however many bands they
-    share. A crowd's largest team gets the last blocks, which needn't meet each other.
-    """
+def _crowds(unsettled: DataFrame) -> DataFrame:
+    """Overlapping buckets form one ``crowd``, so documents meet once however many they share."""
     crowds = _roots(unsettled.select("doc_id", "anchor")).toDF("doc_id", "crowd")
-    docs = materialize(
+    return materialize(
         unsettled.dropDuplicates(["doc_id"])
         .join(crowds, "doc_id", "left")
         .select("doc_id", "team", "size", F.coalesce("crowd", "doc_id").alias("crowd")),
         "crowds",
     )
+
+
+def _cheapest_tiles(
+    docs: DataFrame, sets: DataFrame, minhash: MinHash, block_shingles: int
+) -> DataFrame:
+    """Each crowd's tiles, as a whole or broken into circles, whichever moves fewer shingles."""
+    whole = _tiles(docs.withColumn("circle", F.col("crowd")), block_shingles)
+    moved = F.sum(F.col("size") * F.col("partners"))
+    costs = whole.groupBy("crowd").agg(moved.alias("cost"), F.sum("size").alias("once"))
+    costly = _saved_lookup(costs.where(F.col("cost") > _FEW_TILES * F.col("once")), "costly")
+    if costly.isEmpty():
+        return whole
+    circles = _circles(docs.join(costly, "crowd", "left_semi"), sets, minhash)
+    broken = _tiles(circles, block_shingles)
+    compared = broken.groupBy("crowd").agg(moved.alias("if_broken")).join(costly, "crowd")
+    no_better = compared.where(F.col("if_broken") >= F.col("cost"))
+    chosen = _saved_lookup(costly.join(no_better, "crowd", "left_anti"), "broken-crowds")
+    return whole.join(chosen, "crowd", "left_anti").union(broken.join(chosen, "crowd", "left_semi"))
+
+
+def _circles(docs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each document once per ``circle``: those of a crowd that have one rare shingle in common.
+
+    Alike sets share at least ``percent`` of each. So in any one order, here the rarest first, their
+    first common shingle lies within the remainder of each (Chaudhuri, Ganti and Kaushik, 2006).
+    Shingles with the very same documents make a single circle.
+    """
+    own = docs.join(sets, "doc_id").select(*docs.columns, F.explode("shingles").alias("shingle"))
+    holders = own.groupBy("shingle", "crowd").agg(
+        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("doc_id")).alias("circle")
+    )
+    rarest_first = Window.partitionBy("doc_id").orderBy("holders", "circle")
+    early = (
+        own.join(detached(holders), ["shingle", "crowd"])
+        .withColumn("rarer", F.row_number().over(rarest_first).cast("long") - 1)
+        .where(100 * F.col("rarer") <= (100 - minhash.percent) * F.col("size"))
+        .where(F.col("holders") > 1)
+    )
+    return materialize(early.select(*docs.columns, "circle").distinct(), "circles")
+
+
+def _tiles(docs: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal each ``circle`` into blocks, and count the ``partners`` that each block must meet.
+
+    A circle's largest team gets the last blocks, which needn't meet each other. A circle that fits
+    into one block is one.
+    """
     load = F.sum(F.greatest("size", F.lit(_LEAST_LOAD))).alias("load")
     layouts = (
-        docs.groupBy("crowd", "team")
+        docs.groupBy("circle", "team")
         .agg(load)
-        .groupBy("crowd")
+        .groupBy("circle")
         .agg(
+            (F.sum("load") <= block_shingles).alias("fits"),
             F.max(F.struct("load", "team"))["team"].alias("main_team"),
             F.ceil(F.max("load") / block_shingles).alias("main_blocks"),
             F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("other_blocks"),
         )
         .where(F.col("other_blocks") > 0)
     )
-    in_main, draw = F.col("team") == F.col("main_team"), F.xxhash64("doc_id")
-    main, other = F.col("main_blocks"), F.col("other_blocks")
-    return docs.join(_saved_lookup(layouts, "layouts"), "crowd").select(
-        "doc_id",
-        "team",
-        "crowd",
+    in_main, draw = (F.col("team") == F.col("main_team")) & ~F.col("fits"), F.xxhash64("doc_id")
+    main, other = F.when(F.col("fits"), 0).otherwise(F.col("main_blocks")), F.col("other_blocks")
+    return docs.join(_saved_lookup(layouts, "layouts"), "circle").select(
+        *docs.columns,
         F.when(in_main, other + F.pmod(draw, main)).otherwise(F.pmod(draw, other)).alias("block"),
         F.when(in_main, other).otherwise(other + main).alias("partners"),
     )
@@ -245,7 +294,7 @@ def _tile_links(tiled: DataFrame, minhash: MinHash) -> DataFrame:
     return (
         tiled.withColumn("partner", partner)
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("crowd", "low", "high")
+        .groupBy("circle", "low", "high")
         .applyInArrow(lambda tile: _joining_links(tile, minhash), "doc_id long, other long")
     )
 

@@ -77,6 +77,29 @@ def test_large_groups_that_are_clearly_alike_or_apart_need_no_tiles(spark, monke
     assert all(call.args[0].isEmpty() for call in compare_tiles.call_args_list)
 
 
+def form_pages(count: int, values: int) -> dict[int, str]:
+    """One form of a hundred words, with five fields that each take one of some values."""
+    draw, form = random.Random(count), words(100, 7)
+    for at in range(10, 100, 20):
+        form[at] = f"field{at}-{{}}"
+    return {n: " ".join(form).format(*draw.choices(range(values), k=5)) for n in range(count)}
+
+
+def test_a_crowd_that_is_broken_up_loses_no_link(spark, monkeypatch):
+    compare_tiles, texts = Mock(wraps=near_duplicates._tile_links), form_pages(900, values=30)
+    monkeypatch.setattr(near_duplicates, "_tile_links", compare_tiles)
+    groups = rows_of(near_duplicate_groups(documents(spark, texts), block_shingles=10_000))
+    assert groups == groups_by_brute_force(texts, 5) and sum(not row[3] for row in groups) > 50
+    assert compare_tiles.call_args.args[0].select("circle").distinct().count() > 100
+
+
+def test_form_pages_are_sent_to_a_few_tiles_each_however_many_there_are(spark, monkeypatch):
+    compare_tiles = Mock(wraps=near_duplicates._tile_links)
+    monkeypatch.setattr(near_duplicates, "_tile_links", compare_tiles)
+    near_duplicate_groups(documents(spark, form_pages(16_000, values=300)))
+    assert compare_tiles.call_args.args[0].agg(F.sum("partners")).first()[0] <= 5 * 16_000
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 def test_the_corrected_estimate_is_unbiased(spark, bits):
     minhash = MinHash(words=1, bits=bits)
