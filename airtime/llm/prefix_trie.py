@@ -54,9 +54,9 @@ def prefix_trie(
         (F.max(to_come) == 0).cast("long").alias("is_leaf"),
         ((F.count("*") - 1) * F.max("words")).alias("repeated_words"),
     )
-    nodes = materialize(nodes, "trie-nodes")
+    nodes = materialize(nodes.withColumn("top", F.lit(_ROOT)), "trie-nodes")
     rolled = with_subtree_totals(
-        nodes.withColumn("top", F.lit(_ROOT)),
+        nodes,
         steps.withColumnRenamed("conv_id", "route"),
         {"n_leaves": "is_leaf", "saved_tokens": "repeated_words"},
         task_nodes,
