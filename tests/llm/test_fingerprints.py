@@ -9,10 +9,10 @@ from airtime.llm.fingerprints import fingerprint, fingerprint_text, likeness, ph
 from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose
 
 
-def first_level_by_hand(text: str) -> list[str]:
-    """The lowest phrases, by coin tossing one symbol at a time."""
-    runs = ["".join(run) for _, run in groupby(text)]
-    colours = [ord(run[0]) for run in runs]
+def next_level_by_hand(symbols: list[tuple[int, str]]) -> list[str]:
+    """The phrases over some named symbols, by coin tossing one symbol at a time."""
+    named = [(name % 2**64, text * len(list(run))) for (name, text), run in groupby(symbols)]
+    colours, runs = zip(*named)
     for _ in range(4):
         differences = [1, *(left ^ own for left, own in pairwise(colours))]
         bits = [(value & -value).bit_length() - 1 for value in differences]
@@ -26,13 +26,13 @@ def first_level_by_hand(text: str) -> list[str]:
 def test_phrases_tile_each_text_and_are_named_by_their_content(spark):
     texts = {1: prose(300, 1), 2: "aaaa" + "ab" * 40 + "é🙂" * 3, 3: "z", 4: prose(40, 1)}
     found = phrases(documents(spark, texts), lowest_level=1).orderBy("doc_id", "level", "start")
-    spelled = {}
-    for (doc_id, level), rows in groupby(found.collect(), lambda row: (row.doc_id, row.level)):
+    spelled, below = {}, {key: [(ord(one), one) for one in text] for key, text in texts.items()}
+    for (doc_id, _), rows in groupby(found.collect(), lambda row: (row.doc_id, row.level)):
         parts = [(row.name, texts[doc_id][row.start : row.start + row.length]) for row in rows]
         assert "".join(part for _, part in parts) == texts[doc_id]
         assert all(spelled.setdefault(name, part) == part for name, part in parts)
-        if level == 1:
-            assert [part for _, part in parts] == first_level_by_hand(texts[doc_id])
+        assert [part for _, part in parts] == next_level_by_hand(below[doc_id])
+        below[doc_id] = parts
     assert set(texts.values()) <= set(spelled.values())
 
 
