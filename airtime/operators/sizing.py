@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.scratch import materialize
-
-MEGABYTE = 1024 * 1024
+from airtime.sources.sizes import MEGABYTE, input_bytes
 
 # The largest files from which a lookup table is broadcast.
 SMALL_INPUT_BYTES = 16 * MEGABYTE
@@ -21,12 +20,6 @@ TINY_TABLE_BYTES = MEGABYTE
 SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` are computed from. An unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
-
-
 def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
     """Broadcast a table that doesn't grow with the data, such as the markets, if it really is tiny.
 

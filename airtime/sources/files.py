@@ -14,10 +14,11 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.operators.sizing import MEGABYTE, spread
+from airtime.operators.sizing import spread
 from airtime.sources.file_tasks import TaskFolder
 from airtime.sources.folders import Folder
 from airtime.sources.schemas import ID, TEXT, TIME, columns
+from airtime.sources.sizes import MEGABYTE
 
 # Where a file store keeps workbooks and their text copies.
 WORKBOOK_FOLDER, TEXT_FOLDER = "input", "output"

@@ -23,7 +23,8 @@ class Folder:
     """A folder on any file system that the session's Hadoop settings can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = self._hadoop("Path")
         root = self._path_class(path)
         try:
             self._fs = root.getFileSystem(hadoop_settings(spark))
@@ -36,6 +37,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def _hadoop(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{class_name}")
+
     def _at(self, name: str):
         return self._path_class(self / name)
 
@@ -45,15 +49,21 @@ class Folder:
 
     def names(self, subfolder: str) -> list[str]:
         """The names of a subfolder's entries."""
-        entries = self._fs.listStatus(self._at(subfolder))
-        return [entries[index].getPath().getName() for index in range(len(entries))]
+        paths = self._hadoop("FileUtil").stat2Paths(self._fs.listStatus(self._at(subfolder)))
+        # One call to the JVM for all of them, instead of several for each.
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
-    def partition_sizes(self, subfolder: str, levels: int) -> dict[str, int]:
-        """The bytes in each innermost ``column=value`` folder that Spark wrote to a subfolder."""
+    def partitions(self, subfolder: str, levels: int) -> list[str]:
+        """The innermost ``column=value`` folders that Spark has written to a subfolder."""
         if not levels:
-            return {subfolder: self._fs.getContentSummary(self._at(subfolder)).getLength()}
+            return [subfolder]
         below = (f"{subfolder}/{name}" for name in self.names(subfolder) if "=" in name)
-        return dict(size for one in below for size in self.partition_sizes(one, levels - 1).items())
+        return [folder for one in below for folder in self.partitions(one, levels - 1)]
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

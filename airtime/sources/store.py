@@ -9,6 +9,7 @@ listing them in a folder that readers subtract.
 
 from __future__ import annotations
 
+import copy
 import json
 import threading
 import uuid
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from airtime.sources.folders import Folder
+from airtime.sources.sizes import MEGABYTE, input_bytes
 
 BY_CLIENT = "client_id"
 
@@ -37,8 +39,9 @@ PUBLISH_LISTENERS: list[Callable[[str], None]] = []
 _UNSLICED = "'all'"
 _NULL_SLICE = "none"
 _WITHDRAWN = "-withdrawn"
-_LARGE_FOLDER_BYTES = 1024 * 1024
-_BROADCAST_WITHDRAWN_BYTES = 16 * 1024 * 1024
+_LARGE_FOLDER_BYTES = MEGABYTE
+_SMALL_WRITE_BYTES = 32 * MEGABYTE
+_BROADCAST_WITHDRAWN_BYTES = 16 * MEGABYTE
 
 # Given more paths than this, Spark runs a job to list them.
 _FEW_FOLDERS = 32
@@ -83,9 +86,10 @@ class ConcurrentChangeError(RuntimeError):
 class Version:
     """One state of a table. Number 0 is a table that doesn't exist yet.
 
-    ``folders`` has the data folders of each slice with their sizes in bytes, and ``appended``
-    the slices into which the last append fell. In a derived table, ``stamps`` tells what each
-    slice was made from; any other write to a slice removes its stamp.
+    ``folders`` has the data folders of each slice with their sizes in bytes; an owner's many days
+    aren't measured and count 0. ``appended`` has the slices into which the last append fell. In a
+    derived table, ``stamps`` tells what each slice was made from; any other write to a slice
+    removes its stamp.
     """
 
     number: int = 0
@@ -139,7 +143,13 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._seen = Version()
-        self.layout = Layout(layout) if isinstance(layout, str) else layout or self.latest().layout
+        self.layout = _as_layout(layout) or self.latest().layout
+
+    def with_layout(self, layout: Layout | str | None) -> Table:
+        """The same table for a writer with another layout, by default the stored one."""
+        stored, other = self.latest().layout, copy.copy(self)
+        other.layout = _as_layout(layout) or stored
+        return other
 
     def latest(self) -> Version:
         """The newest version. Versions are numbered without gaps, so no listing is needed."""
@@ -290,16 +300,20 @@ class Table:
             *_, innermost = partitions
             marked = F.concat_ws("", innermost, F.when(F.col(withdrawn), _WITHDRAWN))
             sliced = sliced.withColumn(innermost, marked).drop(withdrawn)
-        if layout.day_by or layout.slice_by not in (BY_CLIENT, _UNSLICED):
-            # Clients are few, but a file per task and day would be a flood of small files.
+        # Clients are few, but a file per task and day would be a flood of small files. Rebalancing
+        # splits a hot day, but would leave all the files of a small write to a single task.
+        if layout.day_by and input_bytes(rows) < _SMALL_WRITE_BYTES:
+            sliced = sliced.repartition(self.spark.sparkContext.defaultParallelism, *partitions)
+        elif layout.day_by or layout.slice_by not in (BY_CLIENT, _UNSLICED):
             sliced = sliced.hint("rebalance", *partitions)
         if layout.sort_by:
             sliced = sliced.sortWithinPartitions(*partitions, *layout.sort_by)
         sliced.write.partitionBy(*partitions).parquet(self.folder / target)
         written: SliceFolders = {}
-        for folder, size in self.folder.partition_sizes(target, len(partitions)).items():
+        for folder in self.folder.partitions(target, len(partitions)):
             name = _partition_values(folder).removesuffix(_WITHDRAWN)
-            written.setdefault(name, {})[folder] = size
+            is_measured = folder.endswith(_WITHDRAWN) or not layout.day_by
+            written.setdefault(name, {})[folder] = self.folder.size(folder) if is_measured else 0
         return written
 
     def _commit(
@@ -350,10 +364,13 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._opened: dict[str, Table] = {}
 
     def table(self, name: str, layout: Layout | str | None = None) -> Table:
         """One table, which need not exist yet."""
-        return Table(self.spark, f"{self.path}/{name}", layout)
+        if name not in self._opened:
+            self._opened[name] = Table(self.spark, f"{self.path}/{name}", Layout())
+        return self._opened[name].with_layout(layout)
 
     def read(self, name: str) -> DataFrame:
         """The published rows of one table."""
@@ -382,6 +399,10 @@ def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
+def _as_layout(layout: Layout | str | None) -> Layout | None:
+    return Layout(layout) if isinstance(layout, str) else layout
+
+
 def _covers(names: set[str] | None, slice_name: str) -> bool:
     return names is None or slice_name in names or owner_of(slice_name) in names
 
