@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.clients import Clients, client_ids, of_clients
-from airtime.functions.clock import utc_now
+from airtime.functions.clock import day_of, utc_now
 from airtime.functions.labels import STANDARD_RULES, LabelRules
 from airtime.operators.assets import approved_only, build_assets, owned_assets
 from airtime.operators.bucketed_ratings import BucketedRatings
@@ -51,7 +51,7 @@ from airtime.plans.published import PUBLISHED_TABLES, client_table
 from airtime.plans.reporting import Reporting
 from airtime.plans.rivals import compete
 from airtime.plans.scope import load_notes, noted_loads
-from airtime.plans.upserts import changed_rows, row_changes
+from airtime.plans.upserts import SURPLUS, changed_rows, row_changes
 from airtime.scratch import materialize, scratch_store
 from airtime.sources.catalog import Sources
 from airtime.sources.schemas import LOAD_SOURCES
@@ -138,6 +138,29 @@ class Load:
         self._publish_minutes("minute_fact", self._contenders(detections), self.overlaps, emptied)
         return self._read_back("minute_fact")
 
+    def preview(self) -> DataFrame:
+        """What this load would change in the stored minutes, per client and day.
+
+        Nothing is published. A row that would change counts as removed and as added.
+        """
+        sources = approved_only(self.sources) if self.approved else self.sources
+        detections = detections_of(sources, assets_of(sources, self.clients), self.rules)
+        fresh = materialize(self.overlaps.winners(self._contenders(detections)), "winners")
+        table = self.store.table("minute_fact")
+        version, surplus = table.latest(), F.col(SURPLUS)
+        rows, slices = compete(table, version, self.clients, fresh, self.overlaps)
+        audience = F.zeroifnull(F.sum(surplus.cast("int") * F.col("average_audience")))
+        return (
+            row_changes(table.read(slices, version), rows)
+            .groupBy("client_id", day_of("event_minute").alias("air_date"))
+            .agg(
+                F.count_if(surplus > 0).alias("rows_added"),
+                F.count_if(surplus < 0).alias("rows_removed"),
+                F.sum(surplus * F.col("detection_seconds")).alias("seconds_change"),
+                audience.cast("decimal(28,4)").alias("audience_change"),
+            )
+        )
+
     def country_minutes(self, detections: DataFrame) -> DataFrame:
         """Publish one detection per country, channel and rated minute, and the unrated ones."""
         audience = without_repeats(self.sources)["audience_minutes"]

@@ -24,6 +24,9 @@ from airtime.sources.store import Store, Version, no_rows
 ASSETS, DAYS = "pending_assets", "pending_days"
 _SCHEMAS = {ASSETS: columns(asset_id=ID), DAYS: CHANNEL_DAYS}
 
+# Late hits are appended. A slice that has been added to this often is rewritten as one folder.
+_FOLDERS_PER_SLICE = 16
+
 
 class Pending:
     """One of the two lists."""
@@ -60,3 +63,4 @@ def change_detections(
     detections = store.table("detections")
     Pending(store, DAYS).add(lambda: touched_by_hits(changes, detections.read(), sources))
     apply_changes(detections, with_audit_times(changes, loaded_at))
+    detections.compact(_FOLDERS_PER_SLICE)

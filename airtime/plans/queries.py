@@ -118,6 +118,12 @@ def reload_client(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("minute_fact").select(*minutes.HOLDER_COLUMNS, reloaded)
 
 
+def preview_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """What the busiest client's reload would give and take on each day, without publishing it."""
+    sources, store = _early_load(spark, folder)
+    return load.Load(sources, store, load.busiest_client(sources)).preview()
+
+
 def refresh_stale_reports(spark: SparkSession, folder: str) -> DataFrame:
     """All reports, once those that the busiest client's reload has left stale are refreshed."""
     sources, store = _early_load(spark, folder)

@@ -23,11 +23,11 @@ from airtime.sources.store import Table, Version
 def compete(
     table: Table,
     version: Version,
-    clients: Sequence[int],
+    clients: Sequence[int] | None,
     fresh: DataFrame,
     rule: OverlapRule,
     emptied: Table | None = None,
-) -> tuple[DataFrame, list]:
+) -> tuple[DataFrame, Sequence | None]:
     """The rows and slices to replace when the clients' saved winners ``fresh`` enter a table.
 
     ``emptied`` has other clients' boundary winners, which also beat a weaker fresh row.
@@ -44,10 +44,10 @@ def compete(
         slot = [*rule.slot(), "client_id"]
         return rows if losers is None else join_by_key(rows, losers, slot, "left_anti")
 
-    rows, slices = rule.remaining(unbeaten(fresh)), list(clients)
+    rows, slices = rule.remaining(unbeaten(fresh)), clients
     if own:
         slices = differing_slices(table, table.read(own, version), rows)
         rows = table.within(rows, slices)
     if beaten := rivals and rivals.intersection(table.slices_of(losers)):
-        rows = rows.unionByName(unbeaten(table.read(beaten, version)))
-    return rows, [*slices, *beaten]
+        return rows.unionByName(unbeaten(table.read(beaten, version))), [*slices, *beaten]
+    return rows, slices

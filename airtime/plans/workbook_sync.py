@@ -2,8 +2,8 @@
 
 A copy is named after its workbook's path and bytes, so none is ever overwritten. A run writes the
 new copies, then publishes its account, and only then moves the copies that the account no longer
-names out of sight. Wherever it stops, the last account's copies are all there. Files are listed, read,
-written and moved by tasks, and a workbook's bytes never pass through a shuffle.
+names out of sight. Wherever it stops, the last account's copies are all there. Files are listed,
+read, written and moved by tasks, and a workbook's bytes never pass through a shuffle.
 """
 
 from __future__ import annotations

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtime.operators.detections import extract_hits
 from airtime.operators.ratings import accepted, rating_lines, typed_ratings
 from airtime.operators.reports import LEVELS, flag_totals, report_from_totals, rolled_up
 from airtime.plans.derived import contenders_of, detections_of, minute_fact_of
-from airtime.quality import accounting, hits, lookups, profiles
-from airtime.scratch import materialize, scratch_store
+from airtime.quality import accounting, deliveries, hits, lookups, profiles
+from airtime.scratch import materialize, scratch_path, scratch_store
 from airtime.sources.catalog import Sources
-from airtime.sources.files import TEXT_FOLDER, files_below
+from airtime.sources.files import TEXT_FOLDER, UnpackedFolder, files_below
 
 
 def validate_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +72,21 @@ def preview_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.delivery_effects(accepted(ratings), sources["audience_minutes"])
 
 
+def inventory_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files, bytes and resent deliveries in each folder of the file store, found by a walk."""
+    files = Sources.in_folder(spark, folder)["rating_files"]
+    rooted = files.withColumn("file_path", F.concat(F.lit("store/"), "file_path"))
+    laid_out = UnpackedFolder(rooted, "store", scratch_path(spark, "files"))
+    found = laid_out.with_table_paths(deliveries.digested_files(spark, laid_out.path))
+    return deliveries.folder_inventory(found).where(F.col("depth") > 0)
+
+
+def detect_delivery_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """The date and time format that each delivered text file appears to be written in."""
+    files = files_below(Sources.in_folder(spark, folder)["rating_files"], TEXT_FOLDER, "txt")
+    return deliveries.likeliest_formats(rating_lines(files))
+
+
 def hit_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """At which stage of the load each client's hits drop out, and how many reach a report."""
     return accounting.hit_fates(Sources.in_folder(spark, folder))

@@ -21,6 +21,7 @@ from airtime.operators.reports import REPORTS, flag_groups, report_from_totals,
 from airtime.operators.sizing import broadcast_if_small
 from airtime.plans.backfill import aired_channel_days, channel_day
 from airtime.plans.derived import saved_assets_of
+from airtime.plans.published import client_table
 from airtime.plans.upserts import keep_best, replace_matching
 from airtime.scratch import materialized
 from airtime.sources.catalog import Sources
@@ -31,7 +32,7 @@ from airtime.threads import run_together
 
 def append_detections(hits: DataFrame, sources: Sources, store: Store) -> DataStreamWriter:
     """Enrich and label arriving hits and append them to ``detections``."""
-    table = store.table("detections", BY_CLIENT)
+    table = client_table(store, "detections")
     detections = build_detections(sources.replacing(hits=hits), saved_assets_of(sources))
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -18,14 +18,17 @@ def strictly(text: str | None, form: str) -> datetime | None:
 
 
 def fates_by_brute_force(
-    records: list[tuple], formats: dict[int, tuple], modified: dict[str, datetime], stored: list[dict]
+    records: list[tuple],
+    formats: dict[int, tuple],
+    modified: dict[str, datetime],
+    stored: list[dict],
 ) -> list[tuple]:
     """The account for records of provider, file, number, the eight fields and the bad line."""
     rows, newest = {}, {}
     for provider, path, number, _, territory, channel, *texts, bad_line in records:
         day, clock = map(strictly, texts, formats[provider])
         is_named = all((name or "").strip(" ") for name in (territory, channel))
-        checks = {"malformed": not bad_line, "no_name": is_named, "bad_date": day, "bad_time": clock}
+        checks = dict(malformed=not bad_line, no_name=is_named, bad_date=day, bad_time=clock)
         if failed := [reason for reason, passed in checks.items() if not passed]:
             rows[path, number, provider] = [failed[0], *[None] * 7]
             continue

@@ -12,9 +12,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from airtime.functions.parsing import compose_timestamp
+from airtime.operators.ratings import rating_lines
 from airtime.plans.deliveries import copy_workbook_folder
-from airtime.plans.providers import DELIVERED_FILES, QUARANTINE, SET_ASIDE, Provider, load_deliveries
+from airtime.plans.providers import (
+    DELIVERED_FILES,
+    QUARANTINE,
+    SET_ASIDE,
+    Provider,
+    load_deliveries,
+)
 from airtime.plans.workbook_sync import sync_workbooks, with_copied_totals
+from airtime.quality.deliveries import digested_files, folder_inventory, likeliest_formats
 from airtime.sources.file_tasks import TaskFolder
 from airtime.sources.files import list_files, scan_files
 from airtime.sources.folders import UnknownSchemeError
@@ -81,8 +89,8 @@ def test_a_walk_finds_every_file_once_however_it_is_dealt_out(spark, tmp_path, f
 def test_a_repeated_write_or_move_changes_nothing(spark, tmp_path, remote):
     folder = TaskFolder(spark, remote)
     pieces = [("a/x.txt", "one "), ("a/x.txt", "two"), ("y.txt", "")]
-    for _ in range(2):
-        assert folder.write(frame(spark, pieces, "file_path string, content string").coalesce(1)) == 2
+    pieces = frame(spark, pieces, "file_path string, content string").coalesce(1)
+    assert folder.write(pieces) == folder.write(pieces) == 2
     for _ in range(2):
         folder.move(frame(spark, [("y.txt", "b/z.txt")], "file_path string, new_path string"))
     stored = values(scan_files(spark, remote, "txt"), "file_path", "content")
@@ -134,7 +142,8 @@ def test_formats_are_read_digit_for_digit(spark, date_fmt, time_fmt, date_form,
 
 
 def test_fields_of_varying_width(spark):
-    texts = frame(spark, [("9.3.2024", "7:05"), ("09.12.2024", "17:05")], "day string, clock string")
+    rows = [("9.3.2024", "7:05"), ("09.12.2024", "17:05")]
+    texts = frame(spark, rows, "day string, clock string")
     read = texts.select(compose_timestamp("day", "clock", "d.M.yyyy", "H:mm").alias("minute"))
     assert values(read) == [(datetime(2024, 3, 9, 7, 5),), (datetime(2024, 12, 9, 17, 5),)]
 
@@ -148,6 +157,28 @@ def test_a_format_that_cannot_be_read_strictly_is_refused(formats):
         Provider(1, "anywhere", *formats)
 
 
+def test_formats_are_told_from_the_records_unless_day_and_month_could_be_swapped(spark, tmp_path):
+    put(tmp_path / "clear.txt", line("01/13/2024", "2000", 1) + line("01/02/2024", "25:00", 1))
+    put(tmp_path / "junk.txt", "junk")
+    put(tmp_path / "unclear.txt", line("01/02/2024", "20:00:00", 1))
+    assert values(likeliest_formats(rating_lines(scan_files(spark, str(tmp_path), "txt")))) == [
+        ("clear.txt", 2, "MM/dd/yyyy", 2, 0, "HHmm", 1, 0),
+        ("junk.txt", 1, None, 0, 0, None, 0, 0),
+        ("unclear.txt", 1, "dd/MM/yyyy", 1, 1, "HH:mm:ss", 1, 0),
+    ]
+
+
+def test_an_inventory_rolls_files_up_and_finds_resent_ones(spark, tmp_path, remote):
+    files = {"a.txt": "one", "b/c.XLSX": "two", "b/_d/e.txt": "one", "b/.f": "", "g.log": ""}
+    for name, content in files.items():
+        put(tmp_path / name, content)
+    assert values(folder_inventory(digested_files(spark, remote))) == [
+        ("", 0, 1, 2, 2, 2, 2, 1, 9),
+        ("b", 1, 1, 1, 1, 2, 1, 1, 6),
+        ("b/_d", 2, 0, 1, 0, 1, 0, 1, 3),
+    ]
+
+
 def test_providers_records_merge_together_and_each_has_a_fate(
     make_sources, store, tmp_path, remote, stop_at
 ):

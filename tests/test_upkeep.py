@@ -35,7 +35,7 @@ WEEK = [
     )
 ]
 RATINGS = [rating("+" * day + "12:00", 100 + day) for day in range(6)]
-FIRST_NIGHT = at("12:00")
+FIRST_NIGHT, IS_LATE = at("12:00"), "hour(recorded_utc) > 12"
 
 
 def late(hit_id: int, asset: int, start: str, stop: str) -> tuple:
@@ -158,7 +158,7 @@ def eventful(spark, tmp_path_factory) -> tuple[Sources, list]:
 
 BY_HAND = {
     "assets": lambda it, store: merge_changed_assets(it, store, FIRST_NIGHT),
-    "hits": lambda it, store: merge_late_hits(it, store, it["hits"].where("hour(recorded_utc) > 12")),
+    "hits": lambda it, store: merge_late_hits(it, store, it["hits"].where(IS_LATE)),
     "ratings": lambda it, store: merge_lines(rating_lines(it["rating_files"]), it, store),
     "backfill": lambda it, store: reload_air_dates(it, store, *[date(2024, 1, 12)] * 2, None),
     "reload": lambda it, store: Load(it, store, 2).run(None),
@@ -196,7 +196,9 @@ def test_a_store_in_the_layout_by_client_alone_is_kept_up_and_then_recut(eventfu
     assert store.table("minute_fact").layout == MINUTES_BY_DAY and published(store) == expected
 
 
-def test_a_backfill_stops_at_the_edges_and_clears_an_emptied_day(make_sources, store, traffic, stop_at):
+def test_a_backfill_stops_at_the_edges_and_clears_an_emptied_day(
+    make_sources, store, traffic, stop_at
+):
     crossing = [late(90, 11, "23:59:30", "+00:01:10"), late(91, 11, "++23:58:30", "+++00:01:10")]
     hits = [row for row in WEEK if row[0] not in (12, 42)] + crossing
     sources = make_sources(hits=hits, audience_minutes=RATINGS)
