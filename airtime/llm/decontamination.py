@@ -8,13 +8,16 @@ A window shares with an item at most the weight of those of its shingles that oc
 benchmark. One for which even that is too little isn't fingerprinted, and neither is one that
 repeats an earlier window of the same text.
 
-The benchmark is broadcast one block of bounded size at a time, with a scan of the corpus for each.
+The benchmark is broadcast one block of bounded size at a time. The corpus is scanned only once:
+with several blocks, that scan sets aside the texts that have a stretch dense in benchmark shingles,
+by a table of bounded size, and the blocks search just those.
 """
 
 from __future__ import annotations
 
 import math
 import string
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -40,8 +43,9 @@ from airtime.llm.arrays import (
 )
 from airtime.llm.simhash import HammingIndex, running_votes, window_fingerprints
 from airtime.operators.joins import stack
-from airtime.operators.sizing import MEGABYTE, as_lookup, spread
+from airtime.operators.sizing import as_lookup, spread
 from airtime.scratch import materialize
+from airtime.sources.sizes import MEGABYTE
 
 BLOCK_BYTES = 8 * MEGABYTE
 
@@ -55,6 +59,7 @@ _UNSPACED = "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS)
 _BLANKED_OR_SET_APART = rf"[^\x00-\x7f\pL\pN\pM]|([{_UNSPACED}]\pM*)"
 
 _SCREEN_BITS = 24
+_MOST_SLOT_BITS = 27
 _POSITIONS_AT_A_TIME = 1 << 18
 _LEAKS = pa.schema(
     {
@@ -98,10 +103,16 @@ def find_leaks(
     uses = _shingle_uses(items, rule.shingle_words)
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
+
+    def block(rows: DataFrame, at: int) -> pa.Table:
+        return rows.where(F.col("block") == at).toArrow()
+
+    if blocks > 1:
+        texts = _suspects(texts, (block(items, at)["text"] for at in range(blocks)), size, rule)
     found = []
     for at in range(blocks):
-        block = [rows.where(F.col("block") == at).toArrow() for rows in (items, uses)]
-        shared = docs.sparkSession.sparkContext.broadcast(dict(zip(("items", "uses"), block)))
+        tables = {"items": block(items, at), "uses": block(uses, at)}
+        shared = docs.sparkSession.sparkContext.broadcast(tables)
         found.append(materialize(_scan(texts, shared, rule), "leaks"))
         shared.destroy()
     return stack(found)
@@ -156,6 +167,60 @@ def _shingle_uses(items: DataFrame, width: int) -> DataFrame:
     return materialize(counted.withColumn("uses", uses), "benchmark-shingles")
 
 
+def _suspects(
+    texts: DataFrame, blocks: Iterator[pa.ChunkedArray], benchmark_bytes: int, rule: LeakRule
+) -> DataFrame:
+    """The saved texts that could leak an item of any block.
+
+    No shingle weighs more than one that the benchmark lacks, so at least ``percent`` of a leaking
+    window's shingles are the item's. If it has ``2 ** k`` or more, so have some ``2 ** k`` to
+    ``2 ** (k + 1)`` of them in a row. A table has a bit ``k`` for each shingle of such an item.
+    """
+    slot_bits = min((4 * benchmark_bytes).bit_length(), _MOST_SLOT_BITS)
+    marks, classes = np.zeros(1 << slot_bits, np.uint8), defaultdict(set)
+    for items in blocks:
+        words = _words(items.combine_chunks())
+        for width in range(1, rule.shingle_words + 1):
+            shingles, bounds = _item_shingles(*words, width, rule)
+            ks = np.log2(np.repeat(np.diff(bounds), np.diff(bounds))).clip(max=7).astype(np.uint8)
+            np.bitwise_or.at(marks, shingles >> (64 - slot_bits), 1 << ks)
+            classes[width].update(np.unique(ks).tolist())
+    shared = texts.sparkSession.sparkContext.broadcast(marks)
+
+    def are_suspects(some: pa.Array) -> np.ndarray:
+        words, found = _words(some), np.zeros(len(some), bool)
+        for width in filter(classes.get, classes):
+            shingles, bounds = shingle_hashes(*words, width)
+            bits = shared.value[(shingles >> (64 - slot_bits)).view(np.int64)]
+            for k in classes[width]:
+                known, fewest = np.flatnonzero(bits & 1 << k), -(-rule.percent * 2**k // 100)
+                last = known[max(fewest, 1) - 1 :]
+                dense = np.flatnonzero(last - known[: len(last)] < 2 ** (k + 1))
+                ends = np.searchsorted(bounds, [known[dense], last[dense]], side="right") - 1
+                found[ends[0, ends[0] == ends[1]]] = True
+                # A text that is shorter than the item is a window as a whole.
+                held = np.diff(np.searchsorted(known, bounds))
+                found |= (held > 0) & (100 * held >= rule.percent * np.diff(bounds))
+        return found
+
+    @F.arrow_udf("boolean")
+    def is_suspect(batch: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([are_suspects(batch[run]) for run in text_runs(batch)]))
+
+    suspects = materialize(texts.where(is_suspect("text")), "suspects")
+    shared.destroy()
+    return spread(suspects)
+
+
+def _item_shingles(
+    words: np.ndarray, bounds: np.ndarray, width: int, rule: LeakRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of the items that take this width, and the bounds of all items."""
+    shingles, shingle_bounds = shingle_hashes(words, bounds, width)
+    sizes = np.diff(shingle_bounds) * (np.minimum(np.diff(bounds), rule.shingle_words) == width)
+    return shingles[ranges(shingle_bounds[:-1], sizes)], bounds_of(sizes)
+
+
 def _scan(texts: DataFrame, shared: Broadcast, rule: LeakRule) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = shared.value
@@ -203,9 +268,8 @@ class _Items:
         self, words: np.ndarray, bounds: np.ndarray, width: int, uses: pa.Table, rule: LeakRule
     ):
         self._rule, self._width = rule, width
-        shingles, shingle_bounds = shingle_hashes(words, bounds, width)
-        sizes = np.diff(shingle_bounds) * (np.minimum(np.diff(bounds), rule.shingle_words) == width)
-        shingles, bounds = shingles[ranges(shingle_bounds[:-1], sizes)], bounds_of(sizes)
+        shingles, bounds = _item_shingles(words, bounds, width, rule)
+        sizes = np.diff(bounds)
         self._known, numbers = np.unique(shingles, return_inverse=True)
         counted = uses["uses"].take(pc.index_in(self._known.view(np.int64), uses["shingle"]))
         self._known_weights = _weight(counted.fill_null(1).to_numpy())

@@ -4,11 +4,12 @@ import math
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from airtime.llm import queries
+from airtime.llm import decontamination, queries
 from airtime.llm.corpus import read_table
 from airtime.llm.decontamination import LeakRule, drop_contaminated, find_leaks, flag_contaminated
 from airtime.llm.simhash import HammingIndex, running_votes, window_fingerprints
@@ -48,8 +49,8 @@ def best_windows_by_brute_force(texts: dict[int, str], items=ITEMS) -> dict[tupl
     return best
 
 
-def best_windows(spark, texts: dict, items: dict, rule: LeakRule = LeakRule()) -> dict:
-    leaks = find_leaks(documents(spark, texts), benchmark(spark, items), rule).collect()
+def best_windows(spark, texts: dict, items: dict, rule: LeakRule = LeakRule(), **options) -> dict:
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items), rule, **options).collect()
     return {(row.doc_id, row.item_id): (row.start_word, row.similarity) for row in leaks}
 
 
@@ -128,10 +129,11 @@ def test_short_items_unspaced_scripts_and_repetitive_text(spark):
     texts = dict(enumerate(texts))
     found = best_windows(spark, texts, items)
     assert found == best_windows_by_brute_force(texts, items)
+    assert found == best_windows(spark, texts, items, block_bytes=200)
     assert sorted(found) == [(0, 0), (1, 0), (2, 1), (3, 2), (3, 3), (4, 2), (6, 4)]
 
 
-def test_only_the_radius_loses_edited_items_and_it_loses_under_a_tenth(spark):
+def test_only_the_radius_loses_edited_items_and_it_loses_under_a_tenth(spark, monkeypatch):
     draw, items, texts = random.Random(5), {}, {}
     for number in range(150):
         own = words(number % 3 * 6, -1000) + words(draw.randint(8, 40), number)
@@ -146,6 +148,13 @@ def test_only_the_radius_loses_edited_items_and_it_loses_under_a_tenth(spark):
     found = best_windows(spark, texts, items)
     assert found.keys() <= expected.keys() and len(found) >= 0.9 * len(expected) > 60
 
+    # Several blocks search only what a single scan has set aside, and that has every leak.
+    scan, clean = Mock(wraps=decontamination._scan), {n: prose(99, n) for n in range(9000, 9200)}
+    monkeypatch.setattr(decontamination, "_scan", scan)
+    best_windows(spark, texts | clean, items, block_bytes=20_000)
+    (searched,) = {frozenset(row.doc_id for row in it.args[0].collect()) for it in scan.mock_calls}
+    assert scan.call_count > 1 and {doc_id for doc_id, _ in expected} <= searched <= texts.keys()
+
 
 def test_a_benchmark_in_several_blocks_gives_the_same_leaks(spark):
     texts = {number: f"{prose(20, number)} {ITEMS[number]}" for number in range(6)}
