@@ -27,8 +27,9 @@ from airtime.llm.corpus import one_row_per_id
 from airtime.llm.minhash import MinHash
 from airtime.operators.components import component_roots
 from airtime.operators.joins import detached
-from airtime.operators.sizing import MEGABYTE, as_lookup, broadcast_if_small, input_bytes, spread
+from airtime.operators.sizing import as_lookup, broadcast_if_small, spread
 from airtime.scratch import materialize
+from airtime.sources.sizes import MEGABYTE, input_bytes
 
 # A block of a tile holds about this many shingles, with each document counted as 500 at least.
 BLOCK_SHINGLES = 500_000

@@ -33,8 +33,9 @@ from pyspark.sql.types import StructType
 from airtime.llm.arrays import mix, text_runs, utf8_rows, word_hashes
 from airtime.operators.bloom import probably_among
 from airtime.operators.joins import detached, stack
-from airtime.operators.sizing import MEGABYTE, broadcast_if_small, input_bytes, spread
+from airtime.operators.sizing import broadcast_if_small, spread
 from airtime.scratch import materialized, scratch_path
+from airtime.sources.sizes import MEGABYTE, input_bytes
 from airtime.sources.store import no_rows
 
 UNKNOWN_LANGUAGE = "und"

@@ -114,10 +114,11 @@ def test_random_pages_read_as_an_independent_parser_reads_them():
         assert page.links == expected.links
 
 
-@pytest.mark.parametrize(("coding", "codec"), [("gzip", "gzip"), ("br", "brotli"), ("zstd", "zstd")])
-def test_a_body_that_unpacks_beyond_the_limit_is_reported_and_never_cut(spark, coding, codec):
+@pytest.mark.parametrize("coding", ["gzip", "br", "zstd"])
+def test_a_body_that_unpacks_beyond_the_limit_is_reported_and_never_cut(spark, coding):
+    codec = pa.Codec(coding.replace("br", "brotli"))
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\nContent-Encoding: {coding}\r\n\r\n"
-    blocks = (head.encode() + pa.compress(b"x" * n, codec, asbytes=True) for n in (999, 1000, 10**7))
+    blocks = (head.encode() + codec.compress(b"x" * n, asbytes=True) for n in (999, 1000, 10**7))
     rows = [("WARC/1.1\r\nWARC-Type: response", block) for block in blocks]
     derived = build_derivatives(spark.createDataFrame(rows, "header string, block binary"), 999)
     fitting, text, *others = (bytes(row.block) for row in derived.collect())

@@ -1,11 +1,23 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from airtime.llm.corpus import read_table
+from airtime.llm.quality import fit_quality_rules, score_quality
 from airtime.scratch import materialize
-from tests.llm.texts import documents, odd_documents, prose, words
+from tests.llm.texts import (
+    LONG_TEXT,
+    ODD_ROWS,
+    WORD_BPE,
+    documents,
+    library_ids,
+    odd_documents,
+    prose,
+    words,
+)
 
 ITEM = " ".join(words(30, 7))
 
@@ -47,10 +59,31 @@ def test_the_run_packs_the_clean_documents(spark, folder):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(CLEAN)
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_every_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
+def odd_rows_kept_by(stage: str, spark, folder: str) -> list[tuple]:
+    if stage == "near_dedup":
+        return [*dict(ODD_ROWS).items()]
+    if stage == "quality":
+        tables = (read_table(spark, folder, name) for name in ("documents", "labels"))
+        rules = fit_quality_rules(*tables)
+        scored = score_quality(documents(spark, ODD_ROWS), rules).collect()
+        return [row[:2] for row in scored if row.score >= 0.5]
+    return ODD_ROWS
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
+def test_every_filter_takes_odd_rows_and_no_rows(spark, folder, name, stage):
     docs = odd_documents(spark)
     result = materialize(stage(spark, docs, folder), name)
-    assert result.where("doc_id = 4").count() > 0
-    assert name == "packing" or result.dtypes == docs.dtypes
+    kept = Counter(row[:2] for row in result.collect())
+    assert kept == Counter(odd_rows_kept_by(name, spark, folder)) and kept[4, LONG_TEXT] == 1
+    assert result.dtypes == docs.dtypes
     assert stage(spark, docs.limit(0), folder).collect() == []
+
+
+def test_packing_takes_odd_rows_and_no_rows(spark, folder):
+    docs, expected = odd_documents(spark), Counter()
+    for doc_id, text in ODD_ROWS:
+        expected[doc_id] += len(library_ids(WORD_BPE, text)) + 1
+    packed = corpus_pipeline.packed(spark, docs, folder)
+    assert dict(packed.groupBy("doc_id").sum("length").collect()) == expected
+    assert corpus_pipeline.packed(spark, docs.limit(0), folder).collect() == []
