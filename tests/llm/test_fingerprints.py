@@ -5,8 +5,9 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from airtime.llm import edit_likeness
 from airtime.llm.fingerprints import fingerprint, fingerprint_text, likeness, phrases
-from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.texts import ODD_BY_ID, ODD_ROWS, documents, odd_documents, prose
 
 
 def next_level_by_hand(symbols: list[tuple[int, str]]) -> list[str]:
@@ -73,6 +74,24 @@ def test_odd_rows_get_fingerprints_that_do_not_depend_on_their_neighbours(spark)
     assert {row.doc_id for row in phrases(odd_documents(spark)).collect()} >= {4, 5, 6, None}
 
 
+@pytest.mark.parametrize("starts", [[-(2**63)], [-(2**63), 3, 4, 2**63 - 1]])
+def test_odd_rows_meet_their_edit_and_the_next_document_across_ranges(spark, monkeypatch, starts):
+    monkeypatch.setattr(edit_likeness, "range_starts", lambda _: starts)
+    ids, texts = zip(*sorted(ODD_BY_ID.items()))
+    trios = zip(ids, texts, [*texts[1:], texts[0]])
+    trios = [(doc_id, len(text), text, text + other[:9], other) for doc_id, text, other in trios]
+    own, of_edited, of_next = (fingerprint(F.col(name)) for name in ("_3", "_4", "_5"))
+    expected = spark.createDataFrame(trios).select(
+        *("_1", "_2", F.sha2("_4", 256)),
+        *map(fingerprint_text, (own, of_edited)),
+        *(likeness(own, other) for other in (of_edited, of_next)),
+    )
+    result = edit_likeness.likeness_under_edit(
+        odd_documents(spark), lambda text, other: F.concat(text, other.substr(1, 9))
+    )
+    assert sorted(result.collect()) == sorted(expected.collect())
+
+
 def test_empty_texts_are_like_each_other_only(spark):
     score = likeness(fingerprint(F.col("text")), fingerprint(F.lit("")))
     scores = documents(spark, {1: None, 2: "", 3: "a"}).select("doc_id", score)
