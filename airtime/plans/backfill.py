@@ -21,6 +21,7 @@ from airtime.operators.joins import side_by_side
 from airtime.operators.midnight import split_hit_ids, without_superseded
 from airtime.operators.minutes import mapped_pieces, rated_minutes, reached_by, without_repeats
 from airtime.operators.overlaps import OverlapRule
+from airtime.operators.sizing import spread
 from airtime.plans.upserts import differing_slices, replace_matching
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
@@ -104,7 +105,7 @@ def won_minutes(
     """The saved outcome of the competition among saved pieces that lie on some days."""
     ratings = reached_by(pieces, on_days(sources["audience_minutes"], "event_minute", days))
     ratings = without_repeats(sources.replacing(audience_minutes=ratings))["audience_minutes"]
-    return materialize(rule.resolve(rated_minutes(pieces, ratings)), "minutes")
+    return materialize(rule.resolve(rated_minutes(spread(pieces), ratings)), "minutes")
 
 
 def minute_changes(

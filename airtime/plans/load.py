@@ -44,6 +44,7 @@ from airtime.operators.reports import (
     report_from_totals,
     rolled_up,
 )
+from airtime.operators.sizing import spread
 from airtime.plans.backfill import channel_days_of, touched_by_hits
 from airtime.plans.derived import assets_of, detections_of
 from airtime.plans.pending import ASSETS, DAYS, Pending
@@ -106,7 +107,8 @@ class Load:
         assets = self._published("assets") or self.assets()
         detections = self._published("detections") or self.detections(assets)
         if not self._is_published("minute_fact"):
-            self._publish_minutes("minute_fact", self._contenders(detections), self.overlaps)
+            contenders = self._contenders(spread(detections))
+            self._publish_minutes("minute_fact", contenders, self.overlaps)
         if levels := [level for level in LEVELS if not self._is_published(REPORTS[level])]:
             bridges, minutes = self.sources["label_bridges"], self._versions["minute_fact"]
             reporting = Reporting(self.store, bridges, channels, minutes)

@@ -93,6 +93,13 @@ def test_a_nightly_load_needs_no_file_of_an_untouched_day(with_hits, store, tmp_
     assert len(intact) == 5 * (3 + 3 + 1) and published(store) == loaded_afresh(sources)
 
 
+def test_a_hit_that_is_corrected_in_place_leaves_its_former_day(make_sources, store):
+    hits = [row for row in WEEK if row[0] != 12] + [late(12, 30, "++++15:00:00", "++++15:00:30")]
+    nightly_load(make_sources(hits=hits, audience_minutes=RATINGS), store)
+    for name in ("detections", "minute_fact"):
+        assert values(store.read(name).where("hit_id = 12"), "local_start") == [(at("++++15:00"),)]
+
+
 def test_a_reload_touches_only_what_can_be_contested(make_sources, store, traffic, monkeypatch):
     # Client 2 now airs only on the first three days, and takes client 3's minute on the second.
     kept = [row for row in WEEK if row[1] != 20 or row[0] < 30]
