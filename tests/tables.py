@@ -36,7 +36,8 @@ def rating(minute: str, audience, territory="GB", channel="ONE") -> tuple:
 
 def delivery(name: str, modified: str, minute: str, audience: int) -> tuple:
     """A row of ``rating_files`` with one rating of the mapped feed."""
-    line = f'"1","GB","ONE","{at(minute):%Y-%m-%d}","{at(minute):%H:%M}","{audience}","1","10"\n'
+    day = at("00:00") + timedelta(days=minute.count("+"))
+    line = f'"1","GB","ONE","{day:%Y-%m-%d}","{minute.lstrip("+")}","{audience}","1","10"\n'
     return f"output/{name}.txt", at(modified), line.encode()
 
 
