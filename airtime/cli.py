@@ -98,8 +98,8 @@ def _load_deliveries(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the workbooks and text files of several providers into the store's audience table."""
     sources, store = _sources(spark, options), Store(spark, options.store)
     providers = [Provider(int(number), *others) for number, *others in options.provider]
-    fates = load_deliveries(providers, sources, store).groupBy("provider", "fate").count()
-    _show(fates.orderBy("provider", "fate"))
+    fates = load_deliveries(providers, sources, store, only_new=options.only_new)
+    _show(fates.groupBy("provider", "fate").count().orderBy("provider", "fate"))
     _show(store.read(SET_ASIDE))
 
 
@@ -245,7 +245,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("merge-ratings", _merge_ratings, with_sources=True).add_argument("text")
 
-    command("load-deliveries", _load_deliveries, with_sources=True).add_argument(
+    providers = command("load-deliveries", _load_deliveries, with_sources=True)
+    providers.add_argument("--only-new", action="store_true", help="skip the files already loaded")
+    providers.add_argument(
         "--provider",
         action="append",
         required=True,

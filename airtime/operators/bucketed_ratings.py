@@ -27,11 +27,15 @@ _SAMPLE, _LEAST_SIGHTINGS = 0.01, 10
 
 @dataclass(frozen=True)
 class BucketedRatings:
-    """The one rating of each key that can win a minute, in sorted Parquet buckets at ``path``."""
+    """The one rating of each key that can win a minute, in sorted Parquet buckets at ``path``.
+
+    The ratings of ``outdated_days`` have changed since, and must be taken from elsewhere.
+    """
 
     spark: SparkSession
     path: str
     buckets: int
+    outdated_days: tuple[str, ...] = ()
 
     def write(self, audience: DataFrame) -> BucketedRatings:
         """Fill a new folder, with one file per bucket. Ratings without a key are left out."""

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.clock import DAY, MINUTE, SECOND, from_ticks, ticks, whole
+from airtime.functions.clock import DAY, MINUTE, SECOND, day_of, from_ticks, ticks, whole
 from airtime.functions.names import fold
 from airtime.functions.seconds import credited_seconds, overlap_seconds
 from airtime.operators.bucketed_ratings import BucketedRatings
 from airtime.operators.detections import AIR_TIMES, PLACE
-from airtime.operators.intervals import each_overlapped
+from airtime.operators.intervals import each_overlapped, on_days
 from airtime.operators.midnight import day_pieces, without_superseded
 from airtime.operators.name_maps import with_mapped_names
 from airtime.operators.ranking import best_row
@@ -171,9 +172,16 @@ def contending_minutes(
 def bucket_rated_minutes(
     detections: DataFrame, sources: Sources, ratings: BucketedRatings
 ) -> DataFrame:
-    """:func:`contending_minutes` with ratings that are thinned and partitioned already."""
+    """:func:`contending_minutes`, rated from buckets, or on outdated days from the sources."""
     maps = sources.replacing(channel_map=sources["channel_map"].distinct())
-    return rated_minutes(mapped_pieces(without_superseded(detections), maps), ratings)
+    pieces = mapped_pieces(without_superseded(detections), maps)
+    if not (days := ratings.outdated_days):
+        return rated_minutes(pieces, ratings)
+    newer = on_days(sources["audience_minutes"], "event_minute", days)
+    newer = without_repeats(sources.replacing(audience_minutes=newer))["audience_minutes"]
+    is_outdated = day_of("local_start").isin(*map(date.fromisoformat, days))
+    from_buckets = rated_minutes(pieces.where(~is_outdated), ratings)
+    return from_buckets.union(rated_minutes(pieces.where(is_outdated), newer))
 
 
 def unmapped_minutes(detections: DataFrame, audience: DataFrame) -> DataFrame:

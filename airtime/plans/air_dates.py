@@ -76,8 +76,7 @@ def daily_account(fact: Table, before: Version, after: Version) -> DataFrame:
 
     Rows are compared only in the slices that the versions don't share.
     """
-    names = before.folders.keys() | after.folders.keys()
-    moved = [name for name in names if before.folders.get(name) != after.folders.get(name)]
+    moved = after.changed_since(before)
     key, surplus = ("client_id", "event_minute"), F.zeroifnull(SURPLUS)
     earlier = fact.read(version=before).select(*key, F.lit(True).alias("was_stored"))
     later = fact.read(version=after).select(

@@ -65,7 +65,7 @@ class Load:
 
     Each step replaces the loaded clients' rows in one table, notes the run and its rules along
     with them, and returns those rows as read back. With ``approved``, only approved assets count.
-    Given ``ratings``, minutes are rated from those instead of the sources' audience table.
+    ``ratings`` is a copy of the sources' audience table in buckets, which spares its shuffle.
     """
 
     def __init__(

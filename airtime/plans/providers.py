@@ -29,6 +29,7 @@ from airtime.threads import call_together, run_together
 DELIVERED_FILES, SET_ASIDE, QUARANTINE = "provider_files", "set_aside", "rejected_records"
 
 _FILE = ["provider", "file_path"]
+_FILE_VERSION = [*_FILE, "modified_utc", "size_bytes"]
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,11 @@ class Provider:
 
 
 def load_deliveries(
-    providers: Sequence[Provider], sources: Sources, store: Store, manifest: DataFrame | None = None
+    providers: Sequence[Provider],
+    sources: Sources,
+    store: Store,
+    manifest: DataFrame | None = None,
+    only_new: bool = False,
 ) -> DataFrame:
     """Merge all providers' records into the store's audience table, and tell each one's ``fate``.
 
@@ -54,14 +59,21 @@ def load_deliveries(
     of its rating, or else ``superseded``. Every file found is listed in ``provider_files``, empty
     ones too, workbooks that aren't ``ok`` also in ``set_aside``, and rejected records in
     ``rejected_records``. A file that comes again replaces its entries there. Nothing is published
-    unless every location can be read, and a run that stopped can simply be repeated.
+    unless every location can be read, and a run that stopped can simply be repeated. With
+    ``only_new``, the files that a finished run has listed with the same time and size aren't read.
 
     Copying files between stores loses their times. A ``manifest`` gives the true ``file_path`` and
     ``modified_utc`` of the files that it lists, once each, by ``provider`` and ``stored_as``.
     """
     if not providers or len({provider.number for provider in providers}) < len(providers):
         raise ValueError("give at least one provider, and each with a number of its own")
-    read = run_together(store.spark, lambda it: _read(store.spark, it, manifest), providers)
+    ledger = store.table(DELIVERED_FILES)
+    known = ledger.read() if only_new and ledger.exists() else None
+
+    def read_from(provider: Provider) -> tuple[DataFrame, DataFrame]:
+        return _read(_delivered_files(store.spark, provider, manifest, known), provider)
+
+    read = run_together(store.spark, read_from, providers)
     files, records = (stack(tables) for tables in zip(*read))
     files, records = call_together(
         store.spark, lambda: materialize(files, "files"), lambda: materialize(records, "records")
@@ -76,8 +88,9 @@ def load_deliveries(
     def publish(name: str) -> None:
         replace_matching(store.table(name, "provider"), files, accounts[name], _FILE)
 
-    run_together(store.spark, publish, accounts)
+    run_together(store.spark, publish, (SET_ASIDE, QUARANTINE))
     merged = merge_ratings(records.where(reason.isNull()).drop(reason), sources, store)
+    publish(DELIVERED_FILES)
     winners = join_by_key(merged.fresh, merged.actions(), rating_key(), "inner", ["action"])
     record = [*_FILE, "line_no"]
     fate = F.coalesce(reason, "action", F.lit("superseded")).alias("fate")
@@ -85,36 +98,33 @@ def load_deliveries(
     return judged.select("file_path", record_no, "provider", fate, *AUDIENCE_COLUMNS)
 
 
-def _read(
-    spark: SparkSession, provider: Provider, manifest: DataFrame | None
-) -> tuple[DataFrame, DataFrame]:
-    """One provider's files with their ``status``, and their records as typed ratings."""
-    listed, formats = list_files(spark, provider.uri, "xlsx", "txt"), _formats(provider)
-    listed = listed.withColumn("delivered_as", F.col("file_path"))
+def _delivered_files(
+    spark: SparkSession, provider: Provider, manifest: DataFrame | None, known: DataFrame | None
+) -> DataFrame:
+    """A provider's files that aren't ``known``, each with the path that it is ``stored_as``."""
+    place = {"provider": F.lit(provider.number), "stored_as": F.col("file_path")}
+    listed = list_files(spark, provider.uri, "xlsx", "txt").withColumns(place)
     if manifest is not None:
-        own = manifest.where(F.col("provider") == provider.number)
-        given = own.select("stored_as", F.struct("file_path", "modified_utc"))
-        listed = listed.join(given.toDF("file_path", "given"), "file_path", "left").select(
-            "file_path",
-            F.coalesce("given.modified_utc", "modified_utc").alias("modified_utc"),
-            "size_bytes",
-            F.coalesce("given.file_path", "file_path").alias("delivered_as"),
-        )
-
-    def as_delivered(files: DataFrame) -> DataFrame:
-        return files.withColumn("file_path", F.col("delivered_as"))
-
-    workbooks, texts = (listed.where(has_extension(kind)) for kind in ("xlsx", "txt"))
-    statuses = [as_delivered(texts).select("file_path", F.lit("ok").alias("status"), "size_bytes")]
-    lines = [rating_lines(as_delivered(with_content(texts, provider.uri)))]
-    if not workbooks.isEmpty():
-        decoded = decode_workbooks(as_delivered(with_content(workbooks, provider.uri)), **formats)
-        decoded = materialize(decoded, "workbooks")
-        statuses.append(workbook_statuses(decoded).drop("data_rows"))
-        lines.append(sheet_rows_as_lines(workbook_rows(decoded)))
-    found = stack(statuses), typed_ratings(stack(lines), **formats)
-    return tuple(rows.select(F.lit(provider.number).alias("provider"), "*") for rows in found)
+        names = ("file_path", "modified_utc")
+        given = manifest.select("provider", "stored_as", F.struct(*names).alias("given"))
+        true = {name: F.coalesce(f"given.{name}", name) for name in names}
+        listed = listed.join(given, list(place), "left").withColumns(true).drop("given")
+    return listed if known is None else listed.join(known, _FILE_VERSION, "left_anti")
 
 
-def _formats(provider: Provider) -> dict[str, str]:
-    return {"date_fmt": provider.date_fmt, "time_fmt": provider.time_fmt}
+def _read(files: DataFrame, provider: Provider) -> tuple[DataFrame, DataFrame]:
+    """One provider's files with their ``status``, and their records as typed ratings."""
+    formats = {"date_fmt": provider.date_fmt, "time_fmt": provider.time_fmt}
+
+    def opened(some: DataFrame) -> DataFrame:
+        stored = some.withColumns({"file_path": F.col("stored_as"), "name": F.col("file_path")})
+        return with_content(stored, provider.uri).withColumn("file_path", F.col("name"))
+
+    workbooks, texts = (files.where(has_extension(kind)) for kind in ("xlsx", "txt"))
+    statuses, lines = [texts.withColumn("status", F.lit("ok"))], [rating_lines(opened(texts))]
+    if not workbooks.isEmpty():
+        decoded = materialize(decode_workbooks(opened(workbooks), **formats), "workbooks")
+        statuses.append(workbooks.join(workbook_statuses(decoded).drop("size_bytes"), "file_path"))
+        lines.append(sheet_rows_as_lines(workbook_rows(decoded)))
+    records = typed_ratings(stack(lines), **formats).withColumn("provider", F.lit(provider.number))
+    return stack(statuses).select(*_FILE_VERSION, "status"), records

@@ -51,8 +51,7 @@ def _lost_minutes(store: Store, newest: Version, channels: list[str] | None) ->
     lost = dict.fromkeys(map(int, by_version.pop(0, [])), 0)
     for number, clients in by_version.items():
         reported = fact.version(number)
-        slices = {*reported.slices(clients), *newest.slices(clients)}
-        moved = [one for one in slices if reported.folders.get(one) != newest.folders.get(one)]
+        moved = [one for one in newest.changed_since(reported) if owner_of(one) in clients]
         earlier_folders = [name for one in moved for name in reported.folders.get(one, ())]
         if not all(map(fact.folder.has, earlier_folders)):
             lost |= {int(owner_of(one)): 0 for one in moved}

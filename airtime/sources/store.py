@@ -119,6 +119,11 @@ class Version:
             if _covers(wanted, name) and (dates is None or day_of_slice(name) in dates)
         ]
 
+    def changed_since(self, earlier: Version) -> list[str]:
+        """The slices that were written, added or emptied between two versions."""
+        names = self.folders.keys() | earlier.folders.keys()
+        return sorted(name for name in names if self.folders.get(name) != earlier.folders.get(name))
+
 
 def owner_of(slice_name: str) -> str:
     """The owner of a slice; its own name in a table that isn't cut by day as well."""

@@ -195,9 +195,9 @@ def test_providers_records_merge_together_and_each_has_a_fate(
         Provider(2, str(tmp_path / "two"), "dd/MM/yyyy"),
     ]
     sources = make_sources(audience_minutes=[rating("20:00", 9), rating("+20:00", 8)])
-    with stop_at(QUARANTINE):
+    with stop_at("audience"):
         load_deliveries(providers, sources, store)
-    fates = load_deliveries(providers, sources, store)
+    fates = load_deliveries(providers, sources, store, only_new=True)
     assert values(fates, "provider", "file_path", "record_no", "fate") == [
         (1, ".typed.xlsx", 2, "inserted"),
         (1, "_day/a.txt", 1, "superseded"),
@@ -222,4 +222,8 @@ def test_providers_records_merge_together_and_each_has_a_fate(
     ]
     assert values(store.read(SET_ASIDE), "file_path", "status") == [("cut.xlsx", "unreadable")]
     listed = values(store.read(DELIVERED_FILES))
-    assert len(listed) == 5 and (2, "empty.txt", "ok", 0) in listed
+    assert len(listed) == 5 and (2, "empty.txt", at("12:00"), 0, "ok") in listed
+
+    put(tmp_path / "two" / "empty.txt", line("12/01/2024", "08:00", 5), "14:00")
+    fates = load_deliveries(providers, sources, store, only_new=True)
+    assert values(fates, "file_path", "fate") == [("empty.txt", "inserted")]

@@ -22,6 +22,7 @@ from airtime.plans.deliveries import bucketed_audience, merge_lines
 from airtime.plans.derived import detections_of, minute_fact_of
 from airtime.plans.incremental import merge_late_hits
 from airtime.plans.load import middle_client
+from airtime.plans.published import with_store_lookups
 from airtime.queries import QUERIES
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
@@ -163,15 +164,25 @@ def test_bucketed_ratings_are_not_shuffled_and_a_hot_key_still_splits(
     assert_same_rows(SHARED.resolve(rated).toArrow(), minute_fact_of(hot).toArrow())
 
 
-def test_buckets_outlive_the_catalog_and_are_rewritten_only_after_a_merge(make_sources, store):
-    stored, files = [rating("20:00", 7), rating("20:00", 5)], [delivery("a", "12:00", "20:00", 9)]
-    sources = make_sources(audience_minutes=stored, rating_files=files)
+def test_buckets_outlive_the_catalog_and_a_merge_of_few_days(make_sources, store):
+    days = ["+" * day for day in range(4)]
+    sources = make_sources(
+        hits=[hit(len(day), 11, f"{day}20:00:00", f"{day}20:00:30") for day in days],
+        audience_minutes=[rating(f"{day}20:00", value) for day in days for value in (7, 5)],
+        rating_files=[delivery("a", "12:00", "+20:00", 9), delivery("b", "12:00", "++20:00", 8)],
+    )
+
+    def audiences_after(files: str, are_buckets_kept: bool) -> list:
+        merge_lines(rating_lines(sources["rating_files"].where(files)), sources, store)
+        ratings, merged = bucketed_audience(sources, store, 2), with_store_lookups(sources, store)
+        assert (ratings.path == first.path) == are_buckets_kept
+        rated = minutes.bucket_rated_minutes(detections_of(merged), merged, ratings)
+        return [audience for _, audience in values(rated, "hit_id", "average_audience")]
+
     first = bucketed_audience(sources, store, 2)
     store.spark.sql(f"DROP TABLE {first._name}")
-    assert bucketed_audience(sources, store, 2) == first
-    merge_lines(rating_lines(sources["rating_files"]), sources, store)
-    copies = first, bucketed_audience(sources, store, 2)
-    assert [values(copy.rows(), "average_audience") for copy in copies] == [[(5,)], [(9,)]]
+    assert audiences_after("file_path = 'output/a.txt'", are_buckets_kept=True) == [5, 9, 5, 5]
+    assert audiences_after("true", are_buckets_kept=False) == [5, 9, 8, 5]
 
 
 def test_a_hot_key_joined_to_its_own_aggregate_is_split(spark, plan_of, configured):
