@@ -70,7 +70,7 @@ def likeliest_formats(
     fits = (F.array(*map(F.count, read.values())).alias(kind) for kind, read in readings.items())
     counted = lines.groupBy("file_path").agg(F.count("*").alias("records"), *fits)
 
-    def verdict(kind: str) -> list[Column]:
+    def best_fit(kind: str) -> list[Column]:
         most, counts = F.array_max(kind), F.col(kind)
         best = F.get(F.lit(list(readings[kind])), F.array_position(counts, most).cast("int") - 1)
         rivals = F.size(counts) - F.size(F.array_remove(counts, most)) - 1
@@ -80,4 +80,4 @@ def likeliest_formats(
             F.when(most > 0, rivals).otherwise(0).alias(f"{kind}_rivals"),
         ]
 
-    return counted.select("file_path", "records", *verdict("date"), *verdict("time"))
+    return counted.select("file_path", "records", *best_fit("date"), *best_fit("time"))
