@@ -61,9 +61,10 @@ def _with_next_text(docs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("range").orderBy("guest", "doc_id")
     return (
         docs.fillna({"text": ""})
-        .withColumn("home", range_number(F.col("doc_id"), starts))
+        .withColumn("home", range_number(F.col("doc_id"), starts).cast("int"))
         .withColumn("guest", F.explode(roles))
         .withColumn("range", F.pmod(F.col("home") - F.col("guest").cast("int"), ranges))
+        .repartitionById(ranges, "range")
         .withColumn("next_text", F.lead("text").over(in_order))
     )
 
