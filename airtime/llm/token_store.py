@@ -63,6 +63,7 @@ def write_token_store(
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     starts = range_starts(texts, shard_input_bytes)
     sharded = texts.withColumn("shard", range_number(F.col("doc_id"), starts))
+    sharded = sharded.repartitionById(len(starts) or 1, F.col("shard").cast("int"))
     places = materialize(_write_shards(sharded, folder.path, tokenizer, end_id, id_type), "places")
     shards = sorted(places.groupBy("shard").agg(F.sum("n_tokens"), F.count("*")).collect())
     partitions = max(1, math.ceil(sum(keys for _, _, keys in shards) / partition_keys))
@@ -186,7 +187,7 @@ def _by_partition(rows: DataFrame, partitions: int):
 def _write_shards(
     texts: DataFrame, path: str, tokenizer: str, end_id: int, id_type: str
 ) -> DataFrame:
-    """Stream each shard's documents to its file in id order, and give their places."""
+    """Stream documents that are partitioned by shard to their files, and give their places."""
     shared = share_tokenizer(texts.sparkSession, tokenizer)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +210,7 @@ def _write_shards(
                     )
                     written += len(ids)
 
-    ordered = texts.repartition("shard").sortWithinPartitions("shard", "doc_id")
-    return ordered.mapInArrow(write, _PLACES)
+    return texts.sortWithinPartitions("shard", "doc_id").mapInArrow(write, _PLACES)
 
 
 def _write_index(places: DataFrame, path: str, partitions: int) -> DataFrame:
