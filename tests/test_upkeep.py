@@ -23,6 +23,7 @@ from airtime.plans.published import MINUTES_BY_DAY, PUBLISHED_TABLES, with_store
 from airtime.plans.reporting import Reporting
 from airtime.sources.catalog import Sources
 from airtime.sources.store import BY_CLIENT, Store
+from airtime.threads import run_together
 from tests.stores import loaded_afresh, published
 from tests.tables import SMALL_WORLD, at, delivery, frame, hit, rating, values, write_tables
 
@@ -172,13 +173,19 @@ BY_HAND = {
 }
 
 
-@pytest.mark.parametrize("jobs", [*BY_HAND, "assets hits ratings"])
-def test_a_nightly_load_finishes_what_jobs_by_hand_began(eventful, store, jobs):
+def test_a_nightly_load_finishes_what_jobs_by_hand_began(spark, eventful, store):
     sources, expected = eventful
-    for job in jobs.split():
-        BY_HAND[job](with_store_lookups(sources, store), store)
-    nightly_load(sources, store)
-    assert published(store) == expected
+
+    def outcome(jobs: str) -> list:
+        own = Store(spark, shutil.copytree(store.path, f"{store.path} {jobs}"))
+        for job in jobs.split():
+            BY_HAND[job](with_store_lookups(sources, own), own)
+        nightly_load(sources, own)
+        return published(own)
+
+    # They run side by side, because each leaves most cores idle.
+    mixes = [*BY_HAND, "assets hits ratings"]
+    assert dict(zip(mixes, run_together(spark, outcome, mixes))) == dict.fromkeys(mixes, expected)
 
 
 def test_a_nightly_load_after_a_stopped_merge_and_a_stopped_night(eventful, store, stop_at):
