@@ -121,12 +121,16 @@ def _as_records(part: pa.RecordBatch, **origin: pa.Scalar) -> pa.RecordBatch:
 
 
 def _read_sheet(workbook: Workbook, sheet: str) -> tuple[str, Iterable[tuple]]:
-    """The status that the start of a sheet promises, and its rows in the columns of ``_ROW``."""
+    """The status that a sheet's header promises, and its rows in the columns of ``_ROW``."""
     if sheet not in workbook.sheets:
         return "no_sheet", ()
     rows = workbook.rows(sheet)
     number, header = next(rows, (1, {}))
-    found = [(text, at) for at, text in header.items() if text in HEADERS and number == 1]
+    if number != 1:
+        # The rows that are stored before the header aren't held, but read a second time.
+        if header := next((cells for number, cells in rows if number == 1), {}):
+            rows = (row for row in workbook.rows(sheet) if row[0] != 1)
+    found = [(text, at) for at, text in header.items() if text in HEADERS]
     if sorted(text for text, _ in found) != sorted(HEADERS):
         # It is still read to its end, because being unreadable comes first.
         deque(rows, maxlen=0)

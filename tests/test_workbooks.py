@@ -277,3 +277,19 @@ def test_sample_workbooks_read_and_copy_like_a_second_reader(spark, data_dir):
     lines = [line for (line,) in values(queries.copy_workbooks(spark, str(folder)))]
     records = csv.reader(lines, escapechar="\\", doublequote=False)
     assert sorted(records) == sorted([cell or "" for cell in row[2:]] for row in expected)
+
+
+@pytest.mark.parametrize("order", [(1, 5, 2, 3), (5, 3, 2, 1), (2, 1, 3, 5)])
+def test_rows_may_be_stored_in_any_order(order):
+    rows = {number: HEADER if number == 1 else [str(number), *ROW[1:]] for number in order}
+    summary, *batches = decode_workbook(workbook({"Sheet1": sheet_xml(rows)}))
+    assert summary.select(["status", "data_rows"]).to_pylist() == [{"status": "ok", "data_rows": 3}]
+    found = sorted((row["sheet_row"], row["id"]) for batch in batches for row in batch.to_pylist())
+    assert found == [(2, "2"), (3, "3"), (5, "5")]
+
+
+@pytest.mark.parametrize("number", [2, 1, 0, -4])
+def test_a_repeated_or_impossible_row_number_makes_a_sheet_unreadable(number):
+    sheet = sheet_xml({1: HEADER, 2: ROW, 3: ROW, 4: ROW}).replace('r="4"', f'r="{number}"')
+    (summary,) = decode_workbook(workbook({"Sheet1": sheet}))
+    assert summary["status"].to_pylist() == ["unreadable"]
