@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql.types import DateType, DecimalType
 
 from airtime.operators.detections import AIR_TIMES, PLACE
@@ -9,7 +11,7 @@ from airtime.operators.reports import CONTENT, REPORTS, flag_groups
 from airtime.sources.catalog import Sources
 from airtime.sources.schemas import ID, MEASURE, TEXT, TIME, columns
 from airtime.sources.store import BY_CLIENT, Layout, Store, Table, by_day
-from airtime.sources.views import Views
+from airtime.sources.views import Definition, Views
 
 AUDIENCE, CHANNEL_MAP = "audience", "channel_map"
 
@@ -76,5 +78,11 @@ def with_store_lookups(sources: Sources, store: Store) -> Sources:
 
 
 def declare_views(store: Store, prefix: str = "") -> Views:
-    """Let the session's SQL read the seven tables by name, even before the first load."""
-    return Views(store, PUBLISHED_SCHEMAS, prefix)
+    """Let the session's SQL read the seven tables by name, even before the first load.
+
+    One more view, ``dated_minutes``, is the minute fact with each minute's ``air_date``. Conditions
+    on that and on any view's ``client_id`` decide which partitions are opened.
+    """
+    views = {name: Definition(name, schema) for name, schema in PUBLISHED_SCHEMAS.items()}
+    dated = replace(views["minute_fact"], added={"air_date": MINUTES_BY_DAY.day_by})
+    return Views(store, views | {"dated_minutes": dated}, prefix)

@@ -67,11 +67,14 @@ class Layout:
     day_by: str | None = None
     sort_by: tuple[str, ...] = ()
 
-    def partitions(self) -> dict[str, str]:
+    def rules(self) -> dict[str, str]:
         """The expression behind each partition column."""
-        rules = {"slice": self.slice_by, "slice_day": self.day_by}
+        return {"slice": self.slice_by} | ({"slice_day": self.day_by} if self.day_by else {})
+
+    def partitions(self) -> dict[str, str]:
+        """The :meth:`rules` as they are spelled in folder names."""
         text = "coalesce(CAST({} AS STRING), '{}')"
-        return {name: text.format(rule, _NULL_SLICE) for name, rule in rules.items() if rule}
+        return {name: text.format(rule, _NULL_SLICE) for name, rule in self.rules().items()}
 
     def slice_name(self) -> Column:
         """The name of a row's slice."""
@@ -198,9 +201,21 @@ class Table:
         """
         version = version or self.latest()
         rows = self._scan(version.slices(slices, days), version)
-        if TOMBSTONE in rows.columns and not tombstones:
-            rows = rows.where(~F.col(TOMBSTONE))
-        return rows.drop(TOMBSTONE)
+        return rows.drop(TOMBSTONE) if tombstones else _visible(rows)
+
+    def read_keyed(self, keys: Mapping[str, str], version: Version | None = None) -> DataFrame:
+        """All rows, with a column for each of the SQL expressions ``keys``.
+
+        One by which the table is cut is taken from Spark's partition column. A filter or a join on
+        it then skips the other slices, although the reader knows nothing of the layout.
+        """
+        version = version or self.latest()
+        rows = _visible(self._scan(version.slices(), version, True))
+        partition_of = {rule: name for name, rule in version.layout.rules().items()}
+        for name, rule in keys.items():
+            kind = rows.selectExpr(rule).schema[0].dataType
+            rows = rows.withColumn(name, F.expr(partition_of.get(rule, rule)).try_cast(kind))
+        return rows.drop(*partition_of.values())
 
     def slices_of(self, rows: DataFrame) -> list[str]:
         """The slices into which these rows fall."""
@@ -260,22 +275,25 @@ class Table:
             used.update(*self.version(number).folders.values())
         return sorted(self.folder / name for name in used.difference(*latest.folders.values()))
 
-    def _scan(self, slices: Iterable[str], version: Version) -> DataFrame:
+    def _scan(self, slices: Iterable[str], version: Version, keyed: bool = False) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"nothing is published at {self.folder.path}")
         sizes = {name: size for one in slices for name, size in version.folders[one].items()}
         gone = {name: sizes.pop(name) for name in list(sizes) if name.endswith(_WITHDRAWN)}
-        rows = self._scan_folders(sizes, version)
+        rows = self._scan_folders(sizes, version, keyed)
         if not gone:
             return rows
-        withdrawn = self._scan_folders(gone, version)
+        withdrawn = self._scan_folders(gone, version, keyed=False)
         if sum(gone.values()) <= _BROADCAST_WITHDRAWN_BYTES:
             withdrawn = F.broadcast(withdrawn)
-        same = [rows[name].eqNullSafe(withdrawn[name]) for name in rows.columns]
+        same = [rows[name].eqNullSafe(withdrawn[name]) for name in withdrawn.columns]
         return rows.join(withdrawn, same, "left_anti")
 
-    def _scan_folders(self, sizes: Mapping[str, int], version: Version) -> DataFrame:
-        """Most of a write is read from its root, where Spark prunes; a few partitions by path."""
+    def _scan_folders(self, sizes: Mapping[str, int], version: Version, keyed: bool) -> DataFrame:
+        """Most of a write is read from its root, where Spark prunes; a few partitions by path.
+
+        ``keyed`` rows keep the partition columns, which Spark then has to find across writes.
+        """
         schema, partitions = StructType.fromJson(version.schema), version.layout.partitions()
         partitioned = StructType([*schema, *(StructField(it, StringType()) for it in partitions)])
         in_use = Counter(_write_of(name) for held in version.folders.values() for name in held)
@@ -286,15 +304,17 @@ class Table:
             if len(names) > max(_FEW_FOLDERS, in_use[write] / 2):
                 rows = self.spark.read.schema(partitioned).parquet(self.folder / write)
                 wanted = _is_among(partitions, list(map(_partition_values, names)))
-                scans.append(rows.where(wanted).drop(*partitions))
+                scans.append(rows.where(wanted).drop(*(() if keyed else partitions)))
             else:
                 loose += names
+        across_writes = {"basePath": self.folder / "data", "ignoreInvalidPartitionPaths": True}
+        schema, options = (partitioned, across_writes) if keyed else (schema, {})
         # Spark fills its tasks with the largest files first, which can put all of a big client
         # into one. Such a slice gets a scan, and so a set of tasks, of its own.
         limit = max(sum(sizes.values()) / 4, _LARGE_FOLDER_BYTES)
         for is_large in (True, False):
             if paths := [self.folder / name for name in loose if (sizes[name] > limit) == is_large]:
-                scans.append(self.spark.read.schema(schema).parquet(*paths))
+                scans.append(self.spark.read.schema(schema).options(**options).parquet(*paths))
         return reduce(lambda a, b: a.union(b), scans) if scans else no_rows(self.spark, schema)
 
     def _write(self, rows: DataFrame, withdrawn: str | None = None) -> SliceFolders:
@@ -400,6 +420,10 @@ def conform(rows: DataFrame, schema: StructType, by_position: bool = False) -> D
     return rows.to(schema.toNullable())
 
 
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(TOMBSTONE)).drop(TOMBSTONE) if TOMBSTONE in rows.columns else rows
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 

@@ -3,6 +3,8 @@
 A view is a scan of exactly one version's files, so a statement never sees half of a write, and one
 that is running isn't disturbed by the next. Writes by this application move the views on before
 they return. Those of other applications are noticed by :meth:`Views.refresh` or ``follow``.
+
+A statement that asks for some clients or days opens only their partitions.
 """
 
 from __future__ import annotations
@@ -12,19 +14,32 @@ import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtime.sources.store import PUBLISH_LISTENERS, Store, Table, no_rows
+from airtime.sources.store import BY_CLIENT, PUBLISH_LISTENERS, Store, Table, Version, no_rows
 
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Definition:
+    """What a view shows: a ``table`` and some columns ``added`` by SQL expressions.
+
+    For as long as nothing is published, the table has the columns of ``unpublished``.
+    """
+
+    table: str
+    unpublished: StructType
+    added: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass(eq=False)
 class _View:
     name: str
     table: Table
-    unpublished: StructType
+    definition: Definition
     shown: int | None = None
     lock: threading.Lock = field(default_factory=threading.Lock)
 
@@ -34,14 +49,18 @@ class _View:
 
     def refresh(self) -> None:
         with self.lock:
-            version, spark = self.table.latest(), self.table.spark
-            if _declared.get(self.key) is not self or version.number == self.shown:
-                return
-            if version.number:
-                self.table.read(version=version).createOrReplaceTempView(self.name)
-            else:
-                no_rows(spark, self.unpublished).createOrReplaceTempView(self.name)
-            self.shown = version.number
+            version = self.table.latest()
+            if _declared.get(self.key) is self and version.number != self.shown:
+                self._rows(version).createOrReplaceTempView(self.name)
+                self.shown = version.number
+
+    def _rows(self, version: Version) -> DataFrame:
+        added = dict(self.definition.added)
+        if not version.number:
+            nothing = no_rows(self.table.spark, self.definition.unpublished)
+            return nothing.withColumns({name: F.expr(rule) for name, rule in added.items()})
+        owner = {BY_CLIENT: BY_CLIENT} if version.slice_by == BY_CLIENT else {}
+        return self.table.read_keyed(owner | added, version)
 
     def drop(self) -> None:
         with self.lock:
@@ -55,13 +74,12 @@ _declared: dict[tuple[SparkSession, str], _View] = {}
 
 
 class Views:
-    """Some tables of a store as views named ``prefix`` plus the table's name, until closed.
-
-    ``schemas`` gives the columns that each table shows for as long as nothing is published.
-    """
+    """Views of a store's tables, each under ``prefix`` plus its name, until closed."""
 
-    def __init__(self, store: Store, schemas: Mapping[str, StructType], prefix: str = ""):
-        self._views = [_View(prefix + name, store.table(name), schemas[name]) for name in schemas]
+    def __init__(self, store: Store, views: Mapping[str, Definition], prefix: str = ""):
+        self._views = [
+            _View(prefix + name, store.table(shown.table), shown) for name, shown in views.items()
+        ]
         self._closed = threading.Event()
         _declared.update({view.key: view for view in self._views})
         self.refresh()

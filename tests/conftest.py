@@ -101,9 +101,9 @@ def traffic(monkeypatch) -> Traffic:
     """Records which slices of published tables are opened, and how many rows are written."""
     seen, scan, write = Traffic(), Table._scan, Table._write
 
-    def scanning(table: Table, slices, version):
+    def scanning(table: Table, slices, *arguments):
         seen.opened[table.folder.path.rpartition("/")[2]].update(slices)
-        return scan(table, slices, version)
+        return scan(table, slices, *arguments)
 
     def writing(table: Table, *arguments):
         written, root = write(table, *arguments), Path(table.folder.path.removeprefix("file:"))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import time
+from datetime import date
 
 import pytest
 
 from airtime.plans.load import full_load
-from airtime.plans.published import PUBLISHED_TABLES, declare_views
+from airtime.plans.published import MINUTES_BY_DAY, PUBLISHED_TABLES, declare_views
 from airtime.sources import store as store_module
-from airtime.sources.store import Store
-from tests.tables import frame, hit, values
+from airtime.sources.store import BY_CLIENT, TOMBSTONE, Store, by_day
+from tests.tables import at, frame, hit, values
 
 
 def publish_assets(store: Store, *ids: int) -> None:
@@ -64,3 +65,41 @@ def test_writes_of_other_applications_are_followed(spark, store, other_applicati
         deadline = time.monotonic() + 60
         while spark.table("assets").count() < 2:
             assert time.monotonic() < deadline
+
+
+MINUTES = "client_id bigint, event_minute timestamp_ntz, hit_id bigint"
+
+
+@pytest.mark.parametrize(("client", "day", "hit_id"), [(1, 3, 3), (2, 4, 99)])
+def test_a_statement_opens_only_the_clients_and_days_that_it_asks_for(
+    spark, store, tmp_path, client, day, hit_id
+):
+    fact, air_date = store.table("minute_fact", MINUTES_BY_DAY), date(2024, 1, 10 + day)
+    rows = [(owner, at("+" * later + "10:00"), later) for owner in (1, 2) for later in range(20)]
+    fact.replace(frame(spark, rows, MINUTES))
+    for later in (4, 5):
+        reloaded = frame(spark, [(2, at("+" * later + "10:00"), 99)], MINUTES)
+        fact.replace(reloaded, fact.slices_of(reloaded))
+    with declare_views(store):
+        assert values(spark.table("minute_fact")) == values(fact.read())
+        for file in tmp_path.glob("store/minute_fact/data/**/*.parquet"):
+            if not file.match(f"slice={client}/slice_day={air_date}/*"):
+                file.write_bytes(b"made unreadable by the test")
+        asked = spark.table("dated_minutes").where(f"client_id = {client}")
+        assert values(asked.where(f"air_date = '{air_date}'"), "air_date", "hit_id") == [
+            (air_date, hit_id)
+        ]
+
+
+@pytest.mark.parametrize("layout", [MINUTES_BY_DAY, BY_CLIENT, by_day("event_minute")])
+def test_clients_and_air_dates_are_right_in_every_layout(spark, store, layout):
+    fact, flagged = store.table("minute_fact", layout), f"{MINUTES}, {TOMBSTONE} boolean"
+    rows = [(-7, at("23:59"), 1, False), (None, None, 2, False), (3, at("+00:00"), 3, True)]
+    withdrawn = (3, at("+00:01"), 4, False)
+    version = fact.replace(frame(spark, [*rows, withdrawn], flagged))
+    fact.amend(frame(spark, [(*withdrawn, True)], f"{flagged}, goes boolean"), "goes", version)
+    with declare_views(store):
+        assert values(spark.table("dated_minutes")) == [
+            (None, None, 2, None),
+            (-7, at("23:59"), 1, date(2024, 1, 10)),
+        ]
