@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.functions.clock import whole
 from airtime.llm.arrays import bounds_of, row_sums, text_runs
 from airtime.llm.chat_template import ChatTemplate
 from airtime.llm.content_parts import Expansion, Flattener, text_part
-from airtime.llm.conversations import STRETCH, STRETCH_TURNS, in_stretches, numbered
+from airtime.llm.conversations import STRETCH, STRETCH_TURNS, numbered
 from airtime.llm.tokenizing import ENCODING_RUN_BYTES, share_tokenizer, worker_encoder
 
 
@@ -43,7 +42,7 @@ def format_chats(
         F.coalesce(parts, F.array()).alias("parts"),
     )
     ties = [role, F.array_join("parts.text", ""), "parts"]
-    turns = numbered(in_stretches(turns, most_turns), ties)
+    turns = numbered(turns, ties, most_turns)
 
     # A turn's pieces are its opening, numbered 0, then its parts, and then its closing.
     piece_no, closing_no = F.col("piece_no"), F.size("parts") + 1
@@ -53,16 +52,16 @@ def format_chats(
     is_trained = role.isin(*template.trained_roles) & F.isnull("marker")
     pieces = (
         turns.withColumn("piece_no", F.explode(F.sequence(F.lit(0), closing_no)))
-        .withColumns({"marker": marker, "flat": flat, "section": whole(position, most_turns)})
+        .withColumns({"marker": marker, "flat": flat})
         .withColumns({"text": F.coalesce("marker", "flat.text"), "is_trained": is_trained})
     )
     return _joined(pieces)
 
 
 def _joined(pieces: DataFrame) -> DataFrame:
-    """Join the pieces of each section, which lie in one partition already."""
-    section, attachment = [*STRETCH, "section"], F.col("flat.attachment")
-    so_far = Window.partitionBy(*section).orderBy("position", "piece_no")
+    """Join the pieces of each stretch, which lie in one partition already."""
+    attachment = F.col("flat.attachment")
+    so_far = Window.partitionBy(*STRETCH).orderBy("position", "piece_no")
     length, is_text = F.col("length"), attachment.isNull()
     placed = pieces.withColumn("length", F.length("text").cast("long"))
     placed = placed.withColumn("start", F.sum(length).over(so_far) - length)
@@ -72,7 +71,7 @@ def _joined(pieces: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(entry))
 
     reference = (attachment[name].alias(name) for name in ("type", "uri", "tokens"))
-    joined = placed.groupBy(*section).agg(
+    joined = placed.groupBy(*STRETCH).agg(
         F.min("position").alias("first_turn"),
         F.count_if(F.col("piece_no") == 0).alias("n_turns"),
         F.max("total_turns").alias("total_turns"),
@@ -80,7 +79,7 @@ def _joined(pieces: DataFrame) -> DataFrame:
         in_order(F.col("is_trained") & is_text, length).alias("loss_spans"),
         in_order(~is_text, *reference).alias("attachments"),
     )
-    return joined.drop("stretch", "section")
+    return joined.drop("stretch")
 
 
 def with_token_counts(

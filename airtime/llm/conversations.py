@@ -11,53 +11,66 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.functions.clock import whole
 from airtime.operators.sizing import broadcast_if_small
 from airtime.scratch import materialize
 
-# A longer conversation is handled in stretches of about this many turns.
+# A longer conversation is handled in stretches of this many turns.
 STRETCH_TURNS = 1024
 STRETCH = ["conv_id", "stretch"]
 
 
-def in_stretches(turns: DataFrame, stretch_turns: int = STRETCH_TURNS) -> DataFrame:
-    """Partition turns by ``STRETCH``, ready for :func:`numbered`.
+def numbered(
+    turns: DataFrame, ties: Sequence[Column | str], stretch_turns: int = STRETCH_TURNS
+) -> DataFrame:
+    """Add each turn's ``position`` from 0, its ``stretch`` and its conversation's ``total_turns``.
 
-    An ordinary conversation is one stretch. A long one is cut between ranges of ``turn`` values,
-    found from counts alone, so that no task gets all of it. Rows without ``conv_id`` are left out.
+    Turns go by ``turn``, null first, and then by ``ties``. A repeated row is a turn of its own, and
+    rows without ``conv_id`` are left out. The result is partitioned by ``STRETCH``. A stretch is
+    named by its first position and has at most ``stretch_turns``, whatever the ``turn`` values are.
     """
-    turn = F.col("turn").cast("long")
-    block = F.coalesce(whole(turn, stretch_turns), F.lit(-(2**63)))
-    keyed = turns.where(F.isnotnull("conv_id")).withColumn("block", block)
-    conversation = Window.partitionBy("conv_id")
-    before = F.sum("count").over(conversation.orderBy("block")) - F.col("count")
-    cuts = (
-        keyed.groupBy("conv_id", "block")
-        .count()
-        .withColumns({"before": before, "total_turns": F.sum("count").over(conversation)})
-        .where(F.col("total_turns") > stretch_turns)
+    turns, order = turns.where(F.isnotnull("conv_id")), ["turn", *ties]
+    totals = turns.groupBy("conv_id").agg(F.count("*").alias("total_turns"))
+    long = materialize(totals.where(F.col("total_turns") > stretch_turns), "long-conversations")
+    if long.isEmpty():
+        return _numbered_in_one_task(turns, order)
+    long = broadcast_if_small(long)
+    ordinary = _numbered_in_one_task(turns.join(long, "conv_id", "left_anti"), order)
+    cut = _numbered_across_tasks(turns.join(long, "conv_id"), order)
+    cut = cut.withColumn("stretch", F.col("position") - F.col("position") % stretch_turns)
+    return ordinary.unionByName(cut).repartition(*STRETCH)
+
+
+def _numbered_in_one_task(turns: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy(*order)
+    all_of_it = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return turns.withColumns(
+        {
+            "position": (F.row_number().over(in_order) - 1).cast("long"),
+            "total_turns": F.count("*").over(all_of_it),
+            "stretch": F.lit(0).cast("long"),
+        }
     )
-    # A stretch is named by the number of turns before it.
-    neighbours = Window.partitionBy("conv_id", whole(F.col("before"), stretch_turns))
-    cuts = cuts.select("conv_id", "block", "total_turns", F.min("before").over(neighbours))
-    cuts = materialize(cuts.toDF("conv_id", "block", "total_turns", "stretch"), "stretches")
-    placed = keyed.join(broadcast_if_small(cuts), ["conv_id", "block"], "left")
-    return placed.drop("block").fillna({"stretch": 0}).repartition(*STRETCH)
 
 
-def numbered(stretches: DataFrame, ties: Sequence[Column | str]) -> DataFrame:
-    """Add each turn's ``position`` from 0 and its conversation's ``total_turns``.
+def _numbered_across_tasks(turns: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort turns into ranges, and add a turn's place in its range to the sizes of earlier ranges.
 
-    Turns go by ``turn``, null first, and then by ``ties``. A repeated row is a turn of its own.
+    A serial number lets even copies of one row go to different ranges. Both kinds of number are
+    saved before they are used, so that a task which is run again can't give them differently.
     """
-    stretch = Window.partitionBy(*STRETCH).orderBy("turn", *ties)
-    all_of_it = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return stretches.withColumns(
-        {
-            "position": F.col("stretch") + F.row_number().over(stretch) - 1,
-            "total_turns": F.coalesce("total_turns", F.count("*").over(all_of_it)),
-        }
+    serial, place = F.monotonically_increasing_id(), F.col("_place")
+    told_apart = materialize(turns.withColumn("_copy", serial), "long-turns")
+    ranges = told_apart.orderBy("conv_id", *order, "_copy").drop("_copy")
+    ranges = ranges.withColumns({"_range": F.spark_partition_id(), "_place": serial})
+    ranges = materialize(ranges, "sorted-turns")
+    before = F.sum("size").over(Window.partitionBy("conv_id").orderBy("_range")) - F.col("size")
+    shifts = (
+        ranges.groupBy("conv_id", "_range")
+        .agg(F.count("*").alias("size"), F.min(place).alias("first"))
+        .select("conv_id", "_range", (before - F.col("first")).alias("_shift"))
     )
+    shifted = ranges.join(broadcast_if_small(materialize(shifts, "shifts")), ["conv_id", "_range"])
+    return shifted.select(*turns.columns, (place + F.col("_shift")).alias("position"))
 
 
 def running_sha256(

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.llm.centroid_rollup import TASK_NODES, with_subtree_totals
-from airtime.llm.conversations import (
-    STRETCH,
-    STRETCH_TURNS,
-    in_stretches,
-    numbered,
-    running_sha256,
-)
+from airtime.llm.conversations import STRETCH, STRETCH_TURNS, numbered, running_sha256
 from airtime.operators.sizing import broadcast_if_small
 from airtime.scratch import materialize
 
@@ -92,7 +86,7 @@ def _steps(turns: DataFrame, conversations: DataFrame | None, stretch_turns: int
     )
     so_far = Window.partitionBy(*STRETCH).orderBy("position")
     local = (
-        numbered(in_stretches(digested, stretch_turns), _HALVES)
+        numbered(digested, _HALVES, stretch_turns)
         .withColumns({f"own_{half}": F.xxhash64(half, "position") for half in _HALVES})
         .withColumns({half: F.bit_xor(f"own_{half}").over(so_far) for half in _HALVES})
     )
