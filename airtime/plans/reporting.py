@@ -4,13 +4,12 @@ A minute that is taken over can't be subtracted from a peak, so reports aren't p
 totals are stored for each slice of the fact instead, and reports are merged from them. Each slice
 of totals or of a report carries a *stamp* of the fact's folders that it was made from. Published
 folders never change, so comparing stamps finds what is stale without reading a row, whichever job
-changed the minutes and wherever an earlier update stopped.
+changed the minutes and wherever an earlier update stopped. Closed months have totals of their own,
+so a client's reports are merged from a slice per month and the days of the months that changed.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import cached_property, partial
@@ -27,12 +26,13 @@ from airtime.operators.reports import (
     rolled_up,
     totals_by_day,
 )
+from airtime.plans.monthly_totals import MonthlyTotals, stamp
 from airtime.plans.scope import renewed_notes
 from airtime.scratch import materialize
-from airtime.sources.store import BY_CLIENT, Layout, Store, Version, owner_of
+from airtime.sources.store import BY_CLIENT, Layout, Store, Version, by_day, owner_of
 from airtime.threads import call_together
 
-DAILY_TOTALS = "daily_totals"
+DAILY_TOTALS, MONTHLY_TOTALS = "daily_totals", "monthly_totals"
 
 
 class Reporting:
@@ -54,6 +54,7 @@ class Reporting:
         if self.minutes.slice_by != BY_CLIENT:
             raise ValueError(f"{self._fact.folder.path} doesn't hold minutes by client")
         self._totals = store.table(DAILY_TOTALS, Layout(BY_CLIENT, self.minutes.day_by))
+        self._monthly = store.table(MONTHLY_TOTALS, Layout(BY_CLIENT, by_day("event_minute")))
 
     @property
     def made_from(self) -> dict:
@@ -67,7 +68,7 @@ class Reporting:
             for group in groups_of(name):
                 folders[group] += held
         settings = self.channels, self._bridge_digest
-        return {group: _stamp(settings, held) for group, held in folders.items()}
+        return {group: stamp(settings, held) for group, held in folders.items()}
 
     def restate(self) -> list[int]:
         """Republish the reports that are behind the minutes, and return their clients."""
@@ -83,16 +84,20 @@ class Reporting:
     ) -> None:
         """Replace the reports of some or all clients."""
         names = self.minutes.slices(clients)
-        stamps, (totals, keep_totals) = call_together(
-            self.store.spark, partial(self.stamps, _client_group), partial(self.totals, names)
+        months = MonthlyTotals(self._monthly, self.minutes, names, max(LEVELS), self.channels)
+        stamps, (daily, keep_days) = call_together(
+            self.store.spark,
+            partial(self.stamps, _client_group),
+            partial(self.totals, months.open_days),
         )
         stamps = {client: stamps[client] for client in map(owner_of, names)}
+        totals, keeping = months.added_to(daily), (keep_days, partial(months.keep, daily))
 
         def replace(level: int) -> None:
             rows = report_from_totals(rolled_up(totals, level), self.bridges, level)
             self.store.table(REPORTS[level], BY_CLIENT).replace(rows, clients, notes, stamps=stamps)
 
-        call_together(self.store.spark, keep_totals, *(partial(replace, it) for it in levels))
+        call_together(self.store.spark, *keeping, *(partial(replace, it) for it in levels))
 
     def totals(self, names: Collection[str]) -> tuple[DataFrame, Callable[[], None]]:
         """The daily totals of some slices of the fact, and a step that stores those made anew.
@@ -100,8 +105,8 @@ class Reporting:
         Minutes are read only for the slices whose stored totals are missing or stale.
         """
         table, stored, folders = self._totals, self._totals.latest(), self.minutes.folders
-        due = {name: _stamp(self.channels, folders[name]) for name in names}
-        stale = {name: stamp for name, stamp in due.items() if stored.stamps.get(name) != stamp}
+        due = {name: stamp(self.channels, folders[name]) for name in names}
+        stale = dict(due.items() - stored.stamps.items())
         emptied = (stored.folders.keys() | stored.stamps.keys()) - folders.keys()
         minutes = on_channels(self._fact.read(stale, self.minutes), self.channels)
         fresh = totals_by_day(minutes)
@@ -129,7 +134,3 @@ def stale_slices(derived: Version, due: Mapping[str, str]) -> list[str]:
 
 def _client_group(slice_name: str) -> list[str]:
     return [owner_of(slice_name)]
-
-
-def _stamp(settings, folders: Iterable[str]) -> str:
-    return hashlib.sha256(json.dumps([settings, sorted(folders)]).encode()).hexdigest()[:32]

@@ -21,6 +21,7 @@ from airtime.operators.reports import REPORTS, flag_groups, report_from_totals,
 from airtime.operators.sizing import broadcast_if_small
 from airtime.plans.backfill import aired_channel_days, channel_day
 from airtime.plans.derived import saved_assets_of
+from airtime.plans.monthly_totals import MonthlyTotals
 from airtime.plans.published import client_table
 from airtime.plans.upserts import keep_best, replace_matching
 from airtime.scratch import materialized
@@ -54,10 +55,12 @@ def maintain_channel_report(hits: DataFrame, sources: Sources, store: Store) ->
     """Keep ``minute_fact`` and ``report_channel`` current.
 
     A displaced minute can't be subtracted from a maximum. Totals are therefore kept per day and
-    made anew for the channel days of a batch, and those channels' report is merged from them.
+    made anew for the channel days of a batch. Those channels' report is merged from the totals of
+    closed months and of the remaining days.
     """
     fact = store.table("minute_fact", by_day("event_minute"))
     daily = store.table("daily_channel_totals", by_day("event_minute"))
+    monthly = store.table("monthly_channel_totals", by_day("event_minute"))
     report = store.table(REPORTS[0], BY_CLIENT)
     compete = _minute_competition(sources, fact)
 
@@ -70,9 +73,13 @@ def maintain_channel_report(hits: DataFrame, sources: Sources, store: Store) ->
             minutes = join_by_key(fact.read(days), touched, channel_day(), "left_semi")
             per_day = minutes.groupBy(*flag_groups(0), day_of("event_minute").alias("event_minute"))
             replace_matching(daily, touched, per_day.agg(*minute_totals()), channel_day(), days)
-            totals = rolled_up(join_by_key(daily.read(), touched, channel, "left_semi"), 0)
-            rows = report_from_totals(totals, sources["label_bridges"], 0)
+            version = daily.latest()
+            months = MonthlyTotals(monthly, version, version.slices(), level=0)
+            recent = daily.read(months.open_days, version)
+            totals = join_by_key(months.added_to(recent), touched, channel, "left_semi")
+            rows = report_from_totals(rolled_up(totals, 0), sources["label_bridges"], 0)
             replace_matching(report, touched, rows, channel)
+            months.keep(recent)
 
     return for_each_batch(hits, store, "channel_report", apply)
 
