@@ -62,7 +62,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Take in new hits, assets and ratings deliveries, and keep all seven tables current."""
+    """Take in new hits, assets, ratings and edited lookups, and keep all seven tables current."""
     sources, store = _sources(spark, options), Store(spark, options.store)
     nightly_load(sources, store, options.as_of, options.channel)
     _show(load_account(sources, store).orderBy("client_id", "table_name"))

@@ -21,15 +21,15 @@ from airtime.sources.catalog import Sources
 from airtime.sources.schemas import ID, columns
 from airtime.sources.store import Store, Version, no_rows
 
-ASSETS, DAYS = "pending_assets", "pending_days"
-_SCHEMAS = {ASSETS: columns(asset_id=ID), DAYS: CHANNEL_DAYS}
+ASSETS, FEEDS, DAYS = "pending_assets", "pending_feeds", "pending_days"
+_SCHEMAS = {ASSETS: columns(asset_id=ID), FEEDS: columns(media_id=ID), DAYS: CHANNEL_DAYS}
 
 # Late hits are appended. A slice that has been added to this often is rewritten as one folder.
 _FOLDERS_PER_SLICE = 16
 
 
 class Pending:
-    """One of the two lists."""
+    """One of the lists: of assets, of feeds or of channel days."""
 
     def __init__(self, store: Store, name: str):
         self._store, self._table, self._schema = store, store.table(name), _SCHEMAS[name]
@@ -40,6 +40,11 @@ class Pending:
         """What was noted when the list was last cleared."""
         return self._table.latest().notes
 
+    @property
+    def has_work(self) -> bool:
+        """Whether anything is listed."""
+        return bool(self._table.latest().folders)
+
     def add(self, find_entries: Callable[[], DataFrame]) -> None:
         """List more work. It is looked for only if the store keeps lists."""
         if self._store.table(DAYS).exists():
@@ -52,8 +57,9 @@ class Pending:
 
     def clear(self, notes: Mapping | None = None) -> None:
         """Strike off what was taken. This is refused if more has been listed since."""
-        nothing = no_rows(self._store.spark, self._schema)
-        self._table.replace(nothing, notes=notes, based_on=self._taken)
+        if notes or self.has_work:
+            nothing = no_rows(self._store.spark, self._schema)
+            self._table.replace(nothing, notes=notes, based_on=self._taken)
 
 
 def change_detections(
