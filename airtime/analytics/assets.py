@@ -11,6 +11,7 @@ from airtime.functions.clock import SECOND, elapsed, ticks, to_seconds
 from airtime.functions.labels import LIVE
 from airtime.functions.names import folded
 from airtime.operators.airings import AIRING, clipped_to
+from airtime.operators.intervals import disjoint_parts
 from airtime.operators.joins import join_by_key
 from airtime.operators.quantiles import exact_quantiles
 from airtime.scratch import materialize
@@ -72,17 +73,13 @@ def simulcast_peaks(airings: DataFrame, period: timedelta = timedelta(minutes=10
     on its own, first by whole seconds and then within each, so the timeline of an asset that airs
     everywhere is spread over many tasks.
     """
-    start, stop = F.col("start"), F.col("stop")
-    feed = Window.partitionBy("period", "asset_id", "media_id").orderBy(start, stop)
-    already_shown = F.max(stop).over(feed.rowsBetween(Window.unboundedPreceding, -1))
+    start, stop, feed = F.col("start"), F.col("stop"), ["period", "asset_id", "media_id"]
     edges = [
         F.struct(start.alias("at"), F.lit(1).alias("step")),
         F.struct(stop.alias("at"), F.lit(-1).alias("step")),
     ]
     changes = (
-        clipped_to(airings, "period", period)
-        .withColumn("start", F.greatest(start, already_shown))
-        .where(start < stop)
+        disjoint_parts(clipped_to(airings, "period", period), feed, "start", "stop")
         .select("period", "asset_id", F.inline(F.array(*edges)))
         .groupBy("period", "asset_id", "at")
         .agg(F.sum("step").alias("step"))

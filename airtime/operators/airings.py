@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.clock import elapsed, interval, ticks, to_seconds
-from airtime.operators.intervals import each_overlapped
+from airtime.operators.intervals import disjoint_parts, each_overlapped
+from airtime.operators.sizing import is_small
 
 AIRING = ["media_id", "asset_id", "utc_start", "utc_stop"]
 BLOCK_GAP = timedelta(seconds=120)
@@ -68,8 +69,22 @@ def summarize_blocks(placed: DataFrame, *extra: Column) -> DataFrame:
 
 def blocks_with_coverage(airings: DataFrame, gap: timedelta = BLOCK_GAP) -> DataFrame:
     """Blocks with ``covered_seconds``, in which overlaps count once and gaps not at all."""
+    placed, block = with_blocks(airings, gap), ["media_id", "block_start"]
+    if is_small(airings):
+        return _swept_cell_by_cell(placed)
+    beyond = placed.withColumn("utc_start", F.greatest("utc_start", "reached"))
+    covered = (
+        disjoint_parts(beyond, ["cell", *block], "utc_start", "utc_stop")
+        .groupBy(*block)
+        .agg(to_seconds(F.sum(elapsed("utc_start", "utc_stop"))).alias("covered_seconds"))
+    )
+    return summarize_blocks(placed).join(covered, block)
+
+
+def _swept_cell_by_cell(placed: DataFrame) -> DataFrame:
+    """The same with fewer shuffles, where one task could sort even all of the airings."""
     earlier = Window.partitionBy("cell", "media_id").orderBy("utc_start", "utc_stop")
     in_cell = F.max("utc_stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     added = F.greatest(elapsed(F.greatest("utc_start", "reached", in_cell), "utc_stop"), F.lit(0))
-    placed = with_blocks(airings, gap).withColumn("added", added)
+    placed = placed.withColumn("added", added)
     return summarize_blocks(placed, to_seconds(F.sum("added")).alias("covered_seconds"))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.clock import DAY, MICROSECOND, day_of, from_ticks, interval, midnight, ticks
@@ -16,6 +16,9 @@ from airtime.functions.clock import DAY, MICROSECOND, day_of, from_ticks, interv
 _STEPS_PER_CHUNK = 4096
 _MOST_DAY_RANGES = 32
 
+# At most 100,000 distinct times fall into one moment.
+_MOMENT = timedelta(milliseconds=100)
+
 
 def each_step(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for the integers ``first`` through ``last``; null or empty ranges give none.
@@ -46,6 +49,30 @@ def each_overlapped(
     return steps.withColumn(name, from_ticks(name, unit))
 
 
+def disjoint_parts(spans: DataFrame, keys: Sequence[str], start: str, stop: str) -> DataFrame:
+    """The ``keys``, ``start`` and ``stop`` of parts that cover each key's spans exactly once.
+
+    No key is null, and each confines its starts to some minutes. Only the longest span of each
+    start counts, and those are swept moment by moment, so no task has to sort a crowded key.
+    """
+    longest = (
+        spans.groupBy(start, *keys)
+        .agg(F.max(stop).alias(stop))
+        .withColumn("moment", ticks(start, _MOMENT))
+    )
+    moment, earlier = ["moment", *keys], (Window.unboundedPreceding, -1)
+    earlier_moments = Window.partitionBy(*keys).orderBy("moment").rowsBetween(*earlier)
+    earlier_starts = Window.partitionBy(*moment).orderBy(start).rowsBetween(*earlier)
+    moments = (
+        longest.groupBy(*moment)
+        .agg(F.max(stop).alias(stop))
+        .select(*moment, F.max(stop).over(earlier_moments).alias("covered"))
+    )
+    uncovered = F.greatest(start, "covered", F.max(stop).over(earlier_starts)).alias(start)
+    parts = longest.join(moments, moment).select(*keys, uncovered, stop)
+    return parts.where(F.col(start) < F.col(stop))
+
+
 def days_of(rows: DataFrame, time: str) -> list[date]:
     """The distinct days on which some rows lie."""
     return sorted(day for (day,) in rows.select(day_of(time)).dropna().distinct().collect())
