@@ -92,6 +92,10 @@ class ChatTemplate:
         """The runs of ordinary text in formatted turns: one more than there are control strings."""
         return _split_at(formatted, self.controls)
 
+    def controls_in(self, formatted: Column) -> Column:
+        """The control strings in formatted turns, in their order."""
+        return F.regexp_extract_all(formatted, F.lit(_any_of(self.controls)), 0)
+
     def read_turns(self, formatted: Column) -> Column:
         """The ``role`` and ``text`` of each turn in formatted text. Attachments leave no text."""
         opens_other, says, closes_other = self.other_turn

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airtime.llm.chat_format import format_chats, trained_text, with_token_counts
 from airtime.llm.chat_template import ChatTemplate
+from airtime.llm.chat_tokens import with_token_ids
 from airtime.llm.content_parts import PART_FIELDS, Expansion
 from airtime.llm.tokenizing import tokenizer_path
 from tests.llm.texts import BYTE_BPE, LONG_TEXT, library_ids, with_clashes
@@ -19,6 +20,7 @@ PART = ", ".join(f"{name} {kind}" for name, kind in PART_FIELDS.items())
 WITH_PARTS = f"conv_id long, turn long, role string, parts array<struct<{PART}>>"
 WITH_TEXT = "conv_id long, turn long, role string, text string"
 
+FIRST_CONTROL = 60_000
 STANDARD = ChatTemplate()
 PIPED = ChatTemplate(
     begin="<|begin|>",
@@ -85,6 +87,45 @@ def test_hostile_texts_cut_anywhere_forge_nothing_and_read_back_exactly(spark, t
     assert {row.conv_id: len(control.findall(row.text)) for row in formatted.collect()} == markers
 
 
+def tokens_by_brute_force(chat, template: ChatTemplate) -> tuple[list, list, list, int]:
+    """Ids, mask, the starts of attachments and the expanded length, one piece after another."""
+    ids, mask, starts, length, read = [], [], [], 0, 0
+    sizes = {attachment.start: attachment.tokens for attachment in chat.attachments}
+    for piece in re.split(f"({'|'.join(map(re.escape, template.controls))})", chat.text):
+        if piece in template.controls:
+            own = [FIRST_CONTROL + template.controls.index(piece)]
+        else:
+            own = library_ids(BYTE_BPE, piece)
+        ids += own
+        mask += [any(at <= read < at + span for at, span in chat.loss_spans)] * len(own)
+        starts += [length] * (piece in template.placeholders)
+        length += sizes[read] if piece in template.placeholders else len(own)
+        read += len(piece)
+    return ids, mask, starts, length
+
+
+@pytest.mark.parametrize("template", [STANDARD, PIPED])
+def test_ids_masks_and_attachment_starts_are_those_of_brute_force(spark, configured, template):
+    draw, texts = random.Random(8), [None, "", "é😀 b", " so it goes.", *template.controls]
+    parts = [*map(said, texts), {"type": "audio", "milliseconds": 999}, {"type": "document"}]
+    parts += [{"type": "image", "width": 2**31 - 1, "height": 90}] * 4
+    rows = [
+        (conv_id, turn, draw.choice(["user", "assistant", None]), draw.choices(parts, k=turn))
+        for conv_id in range(80)
+        for turn in range(draw.randint(1, 5))
+    ]
+    rows.append((80, 0, "assistant", [said(LONG_TEXT)]))
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        chats = format_chats(frame(spark, rows, WITH_PARTS), F.col("parts"), template)
+        chats = with_token_counts(chats, tokenizer_path(BYTE_BPE), template)
+        chats = chats.withColumn("loss_mask", F.lit("other"))
+        chats = with_token_ids(chats, tokenizer_path(BYTE_BPE), FIRST_CONTROL, template).collect()
+    assert len(chats) == 81 and any(len(chat.attachments) > 2 for chat in chats)
+    for chat in chats:
+        found = chat.input_ids, chat.loss_mask, chat.attachment_starts, chat.n_tokens
+        assert found == tokens_by_brute_force(chat, template)
+
+
 def test_a_long_conversation_goes_on_in_bounded_rows_that_join_up(spark):
     turns = [None] * 9 + list(range(-20, 40)) + [10**12]
     rows = [(1, turn, "assistant", f"turn {at:02}") for at, turn in enumerate(turns)]
@@ -136,6 +177,7 @@ def test_texts_are_shuffled_once_and_formatted_without_python(spark):
 def test_no_messages_give_no_rows(spark):
     formatted = format_chats(frame(spark, [], WITH_TEXT))
     assert with_token_counts(formatted, tokenizer_path(BYTE_BPE)).collect() == []
+    assert with_token_ids(formatted, tokenizer_path(BYTE_BPE), FIRST_CONTROL).collect() == []
 
 
 @pytest.mark.parametrize("begin", ["", "[INST]", "[INST]x", "<<s>", "<&>", "#start"])
