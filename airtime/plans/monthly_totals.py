@@ -69,7 +69,7 @@ class MonthlyTotals:
         return daily.unionByName(self._table.read(self._current, self._stored))
 
     def keep(self, daily: DataFrame) -> None:
-        """Store the closed months among the totals of the ``open_days``, and clear vanished ones."""
+        """Store the closed months among the totals of the ``open_days``; clear vanished ones."""
         vanished = self._stored.stamps.keys() - self._months.keys()
         if self._stale:
             month = F.trunc("event_minute", "month").alias("event_minute")
