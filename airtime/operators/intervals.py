@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.clock import DAY, MICROSECOND, day_of, from_ticks, interval, midnight, ticks
+from airtime.operators.sizing import is_small
 
 _STEPS_PER_CHUNK = 4096
 _MOST_DAY_RANGES = 32
@@ -53,14 +54,20 @@ def disjoint_parts(spans: DataFrame, keys: Sequence[str], start: str, stop: str)
     """The ``keys``, ``start`` and ``stop`` of parts that cover each key's spans exactly once.
 
     No key is null, and each confines its starts to some minutes. Only the longest span of each
-    start counts, and those are swept moment by moment, so no task has to sort a crowded key.
+    start counts, and those are swept moment by moment, so no task has to sort a crowded key. Input
+    that is small enough for one task anyway is spared those shuffles.
     """
+    earlier, is_left = (Window.unboundedPreceding, -1), F.col(start) < F.col(stop)
+    if is_small(spans):
+        earlier_spans = Window.partitionBy(*keys).orderBy(start, stop).rowsBetween(*earlier)
+        uncovered = F.greatest(start, F.max(stop).over(earlier_spans)).alias(start)
+        return spans.select(*keys, uncovered, stop).where(is_left)
     longest = (
         spans.groupBy(start, *keys)
         .agg(F.max(stop).alias(stop))
         .withColumn("moment", ticks(start, _MOMENT))
     )
-    moment, earlier = ["moment", *keys], (Window.unboundedPreceding, -1)
+    moment = ["moment", *keys]
     earlier_moments = Window.partitionBy(*keys).orderBy("moment").rowsBetween(*earlier)
     earlier_starts = Window.partitionBy(*moment).orderBy(start).rowsBetween(*earlier)
     moments = (
@@ -69,8 +76,7 @@ def disjoint_parts(spans: DataFrame, keys: Sequence[str], start: str, stop: str)
         .select(*moment, F.max(stop).over(earlier_moments).alias("covered"))
     )
     uncovered = F.greatest(start, "covered", F.max(stop).over(earlier_starts)).alias(start)
-    parts = longest.join(moments, moment).select(*keys, uncovered, stop)
-    return parts.where(F.col(start) < F.col(stop))
+    return longest.join(moments, moment).select(*keys, uncovered, stop).where(is_left)
 
 
 def days_of(rows: DataFrame, time: str) -> list[date]:

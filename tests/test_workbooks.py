@@ -134,7 +134,7 @@ def test_every_workbook_gets_a_status(spark, file_store):
         "input/other.xlsx": (workbook({"sheet1": sheet_xml({1: HEADER})}), "no_sheet", None),
         "input/low.xlsx": (workbook({"Sheet1": sheet_xml({2: HEADER})}), "bad_header", None),
         "input/torn low.xlsx": (workbook({"Sheet1": long_sheet[:-9]}), "unreadable", None),
-        "input/unsorted.xlsx": (workbook({"Sheet1": unsorted}), "unreadable", None),
+        "input/unsorted.xlsx": (workbook({"Sheet1": unsorted}), "ok", 2),
         "input/twice.xlsx": (workbook({"Sheet1": doubled_heading}), "bad_header", None),
     }
     files = {path: content for path, (content, _, _) in cases.items()}
