@@ -17,7 +17,7 @@ from airtime.functions.labels import (
     normalize_medal,
 )
 from airtime.operators.assets import with_owner
-from airtime.operators.sizing import broadcast_if_tiny
+from airtime.operators.sizing import broadcast_if_allowed, broadcast_if_tiny
 from airtime.sources.catalog import Sources
 
 PLACE = ("country", "market", "region")
@@ -27,7 +27,8 @@ AIR_TIMES = ("local_start", "local_stop", "utc_start", "utc_stop")
 def with_feed(rows: DataFrame, sources: Sources) -> DataFrame:
     """Add the feed's name and place; rows whose feed lies in no region drop out."""
     markets = broadcast_if_tiny(sources["markets"].where(F.col("region_id").isNotNull()))
-    return rows.join(sources["media_sources"], "media_id").join(markets, "market_id")
+    feeds = broadcast_if_allowed(sources["media_sources"])
+    return rows.join(feeds, "media_id").join(markets, "market_id")
 
 
 def extract_hits(sources: Sources, clients: Clients = None) -> DataFrame:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.clock import DAY, MINUTE, SECOND, day_of, from_ticks, ticks, whole
 from airtime.functions.names import fold
 from airtime.functions.seconds import credited_seconds, overlap_seconds
 from airtime.operators.bucketed_ratings import BucketedRatings
+from airtime.operators.codes import CodeBook, shuffled_narrow
 from airtime.operators.detections import AIR_TIMES, PLACE
 from airtime.operators.intervals import each_overlapped, on_days
+from airtime.operators.joins import stack
 from airtime.operators.midnight import day_pieces, without_superseded
 from airtime.operators.name_maps import with_mapped_names
 from airtime.operators.ranking import best_row
@@ -55,6 +58,9 @@ HOLDER_COLUMNS = (
 # A rating key that is seen this often in such a share of the rows has hundreds of repeats.
 _FLOOD_SIGHTINGS, _FLOOD_SAMPLE = 4, 0.01
 
+# So many minutes and ratings take about 200 MB to sort. They are counted in such a share.
+_ROWS_PER_RANGE, _RANGE_SAMPLE = 500_000, 0.01
+
 
 def with_whole_seconds(rows: DataFrame) -> DataFrame:
     """Add the local bounds as second numbers, so that per-minute work is integer arithmetic."""
@@ -104,6 +110,66 @@ def rated_minutes(pieces: DataFrame, audience: DataFrame | BucketedRatings) -> D
     return minutes.withColumn("detection_seconds", seconds).select(*FACT_COLUMNS)
 
 
+def time_ranges(airings: DataFrame, audience: DataFrame) -> int | None:
+    """How many ranges of time it takes for a task to sort one's minutes and ratings in memory.
+
+    ``airings`` have the local times of the hits in question, or of more. There are no ranges for
+    small input, nor where a single minute would overfill one: only a join can split that.
+    """
+    if is_small(airings):
+        return None
+    spans = airings.select("local_start", "local_stop").sample(_RANGE_SAMPLE, seed=0)
+    rated = audience.select("event_minute").dropna().sample(_RANGE_SAMPLE, seed=0)
+    seen = expand_minutes(day_pieces(spans)).select("event_minute").union(rated)
+    total, most = seen.groupBy("event_minute").count().agg(F.sum("count"), F.max("count")).first()
+    if not total or most / _RANGE_SAMPLE > _ROWS_PER_RANGE:
+        return None
+    return _ranges_for(total / _RANGE_SAMPLE, airings.sparkSession)
+
+
+def in_time_ranges(saved: DataFrame) -> DataFrame:
+    """Stored minutes, a few for each slot, dealt out so that each task has a range of time."""
+    ranges = _ranges_for(saved.count(), saved.sparkSession)
+    return shuffled_narrow(saved, lambda rows: rows.repartitionByRange(ranges, "event_minute"))
+
+
+def _ranges_for(rows: float, spark: SparkSession) -> int:
+    return max(math.ceil(rows / _ROWS_PER_RANGE), spark.sparkContext.defaultParallelism)
+
+
+def rated_contenders(
+    pieces: DataFrame, audience: DataFrame, ranges: int, held: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Those :func:`rated_minutes` that can win, dealt out in so many :func:`time_ranges`.
+
+    A minute's rating and all its rivals lie in its own range. So one shuffle serves for rating
+    the minutes, for any competition among them, and for writing the winners by day. The fact
+    rows of ``held`` come along unchanged.
+    """
+    book = CodeBook(stack([pieces, *held]))
+    claims = expand_minutes(book.encode(pieces)).withColumn("detection_seconds", F.lit(None))
+    ratings = keyed_ratings(audience).dropna(subset=RATING_KEY).withColumn("is_rating", F.lit(True))
+    narrow = stack([claims, *map(book.encode, (ratings, *held))])
+    lowest_first = (
+        Window.partitionBy(*RATING_KEY)
+        .orderBy(*map(F.asc_nulls_last, ("is_rating", *sorted(RATING_VALUES))))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    is_rated = F.first("is_rating").over(lowest_first)
+    rating = {
+        name: F.when(is_rated, F.first(name).over(lowest_first)).otherwise(F.col(name))
+        for name in RATING_VALUES
+    }
+    minutes = (
+        book.decode(narrow.repartitionByRange(ranges, "event_minute"))
+        .withColumns(rating | {"is_rated": is_rated})
+        .where(F.isnull("is_rating"))
+    )
+    credited = seconds_in(F.when(F.col("is_rated"), ticks("event_minute", SECOND)))
+    seconds = F.coalesce("detection_seconds", credited)
+    return with_whole_seconds(minutes).withColumn("detection_seconds", seconds)[list(FACT_COLUMNS)]
+
+
 def mapped_pieces(detections: DataFrame, sources: Sources) -> DataFrame:
     """Detections under their display names, cut at midnight. Names are looked up once per hit."""
     return day_pieces(with_mapped_names(detections, sources))
@@ -153,11 +219,15 @@ def reached_by(mapped: DataFrame, audience: DataFrame) -> DataFrame:
 
 
 def contending_minutes(
-    detections: DataFrame, sources: Sources, channels: Sequence[str] | None = None
+    detections: DataFrame,
+    sources: Sources,
+    channels: Sequence[str] | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Those :func:`candidate_minutes` that are needed to find the winners on some channels.
 
     Minutes compete only within a display channel, so the others needn't be expanded or rated.
+    For ``ranges``, see :func:`rated_contenders`.
     """
     if channels is not None:
         entries = on_channels(sources["channel_map"], channels, "display_name")
@@ -166,7 +236,8 @@ def contending_minutes(
         sources = sources.replacing(audience_minutes=audience)
     sources = without_repeats(sources)
     mapped = on_channels(with_mapped_names(without_superseded(detections), sources), channels)
-    return rated_minutes(day_pieces(mapped), sources["audience_minutes"])
+    pieces, ratings = day_pieces(mapped), sources["audience_minutes"]
+    return rated_contenders(pieces, ratings, ranges) if ranges else rated_minutes(pieces, ratings)
 
 
 def bucket_rated_minutes(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.names import fold
-from airtime.operators.sizing import broadcast_if_tiny
+from airtime.operators.sizing import broadcast_if_allowed, broadcast_if_tiny
 from airtime.sources.catalog import Sources
 
 
@@ -27,5 +27,6 @@ def look_up_name(rows: DataFrame, column: str, name_map: DataFrame, rated_as: st
 def with_mapped_names(rows: DataFrame, sources: Sources) -> DataFrame:
     """Map ``market`` and ``channel``, adding ``rated_territory`` and ``rated_channel``."""
     country_map = broadcast_if_tiny(sources["country_map"])
+    channel_map = broadcast_if_allowed(sources["channel_map"])
     rows = look_up_name(rows, "market", country_map, "rated_territory")
-    return look_up_name(rows, "channel", sources["channel_map"], "rated_channel")
+    return look_up_name(rows, "channel", channel_map, "rated_channel")

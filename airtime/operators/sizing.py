@@ -38,6 +38,11 @@ def broadcast_if_small(saved: DataFrame) -> DataFrame:
     return F.broadcast(saved) if is_small(saved) else saved
 
 
+def broadcast_if_allowed(saved: DataFrame) -> DataFrame:
+    """:func:`broadcast_if_small`, unless the session has turned broadcasts off."""
+    return broadcast_if_small(saved) if _may_broadcast(saved) else saved
+
+
 def as_lookup(rows: DataFrame, name: str) -> DataFrame:
     """Prepare a derived table, no larger than its input, for a join with a much larger one.
 
@@ -45,7 +50,7 @@ def as_lookup(rows: DataFrame, name: str) -> DataFrame:
     input is small, the table is saved to learn its true size. It is broadcast if it is small
     and the session allows that. Otherwise the join is a shuffle in which hot keys are split.
     """
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if not _may_broadcast(rows):
         return materialize(rows, name)
     return broadcast_if_small(rows if is_small(rows) else materialize(rows, name))
 
@@ -65,6 +70,10 @@ def gather(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if tasks else rows.repartition(key)
 
 
+def _may_broadcast(rows: DataFrame) -> bool:
+    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def _tasks_for_small_input(rows: DataFrame) -> int | None:
     """A task per megabyte, for input that is worth several and that Spark would give too few."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

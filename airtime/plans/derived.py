@@ -10,9 +10,9 @@ from airtime.clients import Clients
 from airtime.functions.labels import STANDARD_RULES, LabelRules
 from airtime.operators.assets import build_assets
 from airtime.operators.detections import build_detections
-from airtime.operators.minutes import contending_minutes, exact_candidates
+from airtime.operators.minutes import contending_minutes, exact_candidates, time_ranges
 from airtime.operators.overlaps import EXACT, SHARED
-from airtime.operators.sizing import as_lookup, spread
+from airtime.operators.sizing import as_lookup, broadcast_if_allowed, spread
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
 
@@ -31,10 +31,15 @@ def detections_of(
     sources: Sources, assets: DataFrame | None = None, rules: LabelRules = STANDARD_RULES
 ) -> DataFrame:
     """The detections of some assets, by default those of all clients."""
-    assets = assets_of(sources) if assets is None else assets
+    assets = assets_of(sources) if assets is None else broadcast_if_allowed(assets)
     return build_detections(sources.replacing(hits=spread(sources["hits"])), assets, rules)
 
 
+def time_ranges_of(sources: Sources) -> int | None:
+    """The number of ranges of time, if any, in which the minutes of all hits are best decided."""
+    return time_ranges(sources["hits"], sources["audience_minutes"])
+
+
 def contenders_of(sources: Sources) -> DataFrame:
     """The claimed minutes, before overlaps are resolved."""
     return contending_minutes(detections_of(sources), sources)
@@ -42,7 +47,8 @@ def contenders_of(sources: Sources) -> DataFrame:
 
 def minute_fact_of(sources: Sources, channels: Sequence[str] | None = None) -> DataFrame:
     """One winning detection per market, channel and minute, on some or all display channels."""
-    return SHARED.resolve(contending_minutes(detections_of(sources), sources, channels))
+    ranges = time_ranges_of(sources) if channels is None else None
+    return SHARED.resolve(contending_minutes(detections_of(sources), sources, channels, ranges))
 
 
 def exact_minute_fact_of(sources: Sources) -> DataFrame:

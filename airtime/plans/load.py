@@ -16,6 +16,7 @@ from airtime.functions.clock import day_of, utc_now
 from airtime.functions.labels import STANDARD_RULES, LabelRules
 from airtime.operators.assets import approved_only, build_assets, owned_assets
 from airtime.operators.bucketed_ratings import BucketedRatings
+from airtime.operators.codes import shuffled_narrow
 from airtime.operators.detections import extract_hits, stamped, with_audit_times
 from airtime.operators.joins import stack
 from airtime.operators.midnight import midnight_segments
@@ -23,7 +24,9 @@ from airtime.operators.minutes import (
     bucket_rated_minutes,
     candidate_minutes,
     contending_minutes,
+    in_time_ranges,
     reached_by,
+    time_ranges,
     without_repeats,
 )
 from airtime.operators.name_maps import with_mapped_names
@@ -44,9 +47,9 @@ from airtime.operators.reports import (
     report_from_totals,
     rolled_up,
 )
-from airtime.operators.sizing import spread
+from airtime.operators.sizing import is_small, spread
 from airtime.plans.backfill import channel_days_of, touched_by_hits
-from airtime.plans.derived import assets_of, detections_of
+from airtime.plans.derived import assets_of, detections_of, time_ranges_of
 from airtime.plans.pending import ASSETS, DAYS, Pending
 from airtime.plans.published import PUBLISHED_TABLES, client_table
 from airtime.plans.reporting import Reporting
@@ -107,8 +110,8 @@ class Load:
         assets = self._published("assets") or self.assets()
         detections = self._published("detections") or self.detections(assets)
         if not self._is_published("minute_fact"):
-            contenders = self._contenders(spread(detections))
-            self._publish_minutes("minute_fact", contenders, self.overlaps)
+            contenders, in_ranges = self._contenders(spread(detections))
+            self._publish_minutes("minute_fact", contenders, self.overlaps, in_ranges)
         if levels := [level for level in LEVELS if not self._is_published(REPORTS[level])]:
             bridges, minutes = self.sources["label_bridges"], self._versions["minute_fact"]
             reporting = Reporting(self.store, bridges, channels, minutes)
@@ -130,14 +133,18 @@ class Load:
             return touched_by_hits(materialize(changes, "changes"), stored, self.sources)
 
         self._list_as_pending(DAYS, "detections", touched)
-        return self._publish("detections", with_audit_times(detections, self.loaded_at))
+        if is_large := not is_small(detections):
+            detections = shuffled_narrow(detections, self._table("detections").grouped)
+        self._replace("detections", with_audit_times(detections, self.loaded_at), is_large)
+        return self._read_back("detections")
 
     def minute_fact(self, detections: DataFrame, emptied: Table | None = None) -> DataFrame:
         """Publish the minutes that the detections win, and remove those that others lose.
 
         Loads that share a table ``emptied`` also compete with each other's boundary winners.
         """
-        self._publish_minutes("minute_fact", self._contenders(detections), self.overlaps, emptied)
+        contenders, in_ranges = self._contenders(detections)
+        self._publish_minutes("minute_fact", contenders, self.overlaps, in_ranges, emptied)
         return self._read_back("minute_fact")
 
     def preview(self) -> DataFrame:
@@ -147,13 +154,14 @@ class Load:
         """
         sources = approved_only(self.sources) if self.approved else self.sources
         detections = detections_of(sources, assets_of(sources, self.clients), self.rules)
-        fresh = materialize(self.overlaps.winners(self._contenders(detections)), "winners")
+        contenders, in_ranges = self._contenders(detections)
+        fresh = materialize(self.overlaps.winners(contenders), "winners")
         table = self.store.table("minute_fact")
         version, surplus = table.latest(), F.col(SURPLUS)
-        rows, slices = compete(table, version, self.clients, fresh, self.overlaps)
+        rows, slices = compete(table, version, self.clients, fresh, self.overlaps, None, in_ranges)
         audience = F.zeroifnull(F.sum(surplus.cast("int") * F.col("average_audience")))
         return (
-            row_changes(table.read(slices, version), rows)
+            row_changes(table.read(slices, version), rows, in_time_ranges if in_ranges else None)
             .groupBy("client_id", day_of("event_minute").alias("air_date"))
             .agg(
                 F.count_if(surplus > 0).alias("rows_added"),
@@ -210,15 +218,19 @@ class Load:
     def _table(self, name: str) -> Table:
         return client_table(self.store, name, anew=self.clients is None)
 
-    def _contenders(self, detections: DataFrame) -> DataFrame:
+    def _contenders(self, detections: DataFrame) -> tuple[DataFrame, bool]:
+        """The minutes that can win, and whether each task has a range of time of them."""
         own, sources = self._own(detections), self.sources
         if self.ratings:
-            return bucket_rated_minutes(own, sources, self.ratings)
-        if self.clients is not None:
+            return bucket_rated_minutes(own, sources, self.ratings), False
+        if self.clients is None:
+            ranges = None if is_small(own) else time_ranges_of(sources)
+        else:
             feeds = with_mapped_names(own.select("market", "channel").distinct(), sources)
             reached = reached_by(feeds, sources["audience_minutes"])
             sources = sources.replacing(audience_minutes=reached)
-        return contending_minutes(own, sources)
+            ranges = time_ranges(own, reached)
+        return contending_minutes(own, sources, ranges=ranges), bool(ranges)
 
     def _list_as_pending(
         self, pending: str, name: str, find: Callable[[DataFrame], DataFrame]
@@ -259,8 +271,8 @@ class Load:
         table = self.store.table(name)
         return table.read(version=table.replace(rows, notes=self._notes()))
 
-    def _replace(self, name: str, rows: DataFrame, **more) -> None:
-        table, notes = self._table(name), self._notes(**more)
+    def _replace(self, name: str, rows: DataFrame, is_grouped: bool = False, **more) -> None:
+        table, notes = self._table(name).for_grouped(is_grouped), self._notes(**more)
         self._versions[name] = table.replace(self._own(rows), self.clients, notes)
 
     def _publish(self, name: str, rows: DataFrame, **more) -> DataFrame:
@@ -268,10 +280,15 @@ class Load:
         return self._read_back(name)
 
     def _publish_minutes(
-        self, name: str, candidates: DataFrame, rule: OverlapRule, emptied: Table | None = None
+        self,
+        name: str,
+        candidates: DataFrame,
+        rule: OverlapRule,
+        in_ranges: bool = False,
+        emptied: Table | None = None,
     ) -> None:
         if self.clients is None or rule.per_client:
-            self._replace(name, rule.resolve(candidates))
+            self._replace(name, rule.resolve(candidates), in_ranges)
             return
         table, fresh = self._table(name), materialize(rule.winners(candidates), "winners")
         if emptied:
@@ -279,21 +296,26 @@ class Load:
         while True:
             # A conflict means that another load has finished, so the retries come to an end.
             with suppress(ConcurrentChangeError):
-                self._versions[name] = self._displace(table, fresh, rule, emptied)
+                self._versions[name] = self._displace(table, fresh, rule, emptied, in_ranges)
                 return
 
     def _displace(
-        self, table: Table, fresh: DataFrame, rule: OverlapRule, emptied: Table | None
+        self,
+        table: Table,
+        fresh: DataFrame,
+        rule: OverlapRule,
+        emptied: Table | None,
+        in_ranges: bool,
     ) -> Version:
         version = table.latest()
-        rows, slices = compete(table, version, self.clients, fresh, rule, emptied)
+        rows, slices = compete(table, version, self.clients, fresh, rule, emptied, in_ranges)
         if rule is self.overlaps and version.number:
             # Boundary winners and runners-up aren't stored, so it takes a nightly load to make
             # these minutes what a load of all clients would.
             Pending(self.store, DAYS).add(
                 lambda: channel_days_of(row_changes(table.read(slices, version), rows))
             )
-        return table.replace(rows, slices, self._notes(), based_on=version)
+        return table.for_grouped(in_ranges).replace(rows, slices, self._notes(), based_on=version)
 
 
 def full_load(
@@ -333,8 +355,9 @@ def load_concurrently(
 def load_in_turn(sources: Sources, store: Store, clients: Sequence[int | str]) -> DataFrame:
     """Rebuild the minute fact as loading ``clients`` one after another would leave it."""
     ids = client_ids(clients)
-    candidates = contending_minutes(detections_of(sources, assets_of(sources, ids)), sources)
-    table = client_table(store, "minute_fact", anew=True)
+    detections, ranges = detections_of(sources, assets_of(sources, ids)), time_ranges_of(sources)
+    candidates = contending_minutes(detections, sources, ranges=ranges)
+    table = client_table(store, "minute_fact", anew=True).for_grouped(bool(ranges))
     table.replace(resolve_in_turn(candidates, ids), notes=load_notes(ids))
     return table.read()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -70,12 +70,16 @@ def replace_matching(
     table.replace(kept.unionByName(fresh), slices, notes, based_on=version)
 
 
-def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def row_changes(
+    old: DataFrame, new: DataFrame, shuffle: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Each row that two bags hold unequally often, with the ``SURPLUS`` that ``new`` has of it.
 
-    Rows are compared in the columns of ``new``.
+    Rows are compared in the columns of ``new``. ``shuffle`` is a cheaper way than Spark's own to
+    bring equal rows together.
     """
     signed = old.select(*new.columns, F.lit(-1).alias(SURPLUS)).union(new.select("*", F.lit(1)))
+    signed = shuffle(signed) if shuffle else signed
     counted = signed.groupBy(*new.columns).agg(F.sum(SURPLUS).alias(SURPLUS))
     return counted.where(F.col(SURPLUS) != 0)
 

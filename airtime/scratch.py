@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from airtime.sources.folders import Folder
-from airtime.sources.store import Store
+from airtime.sources.store import COMPRESSION, Store
 
 _run_folders: dict[tuple[str, str], str] = {}
 
@@ -44,7 +44,7 @@ def materialized(rows: DataFrame, name: str) -> Iterator[DataFrame]:
 
 
 def _saved(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

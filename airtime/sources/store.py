@@ -31,6 +31,8 @@ BY_CLIENT = "client_id"
 # Rows with this flag are hidden from readers but still outrank older rows that arrive late.
 TOMBSTONE = "_deleted"
 
+COMPRESSION = "zstd"
+
 SliceFolders = dict[str, dict[str, int]]
 
 # Each of these is called with a table's path after this application has published to it.
@@ -76,6 +78,10 @@ class Layout:
         text = "coalesce(CAST({} AS STRING), '{}')"
         return {name: text.format(rule, _NULL_SLICE) for name, rule in self.rules().items()}
 
+    def has_many_slices(self) -> bool:
+        """Whether there can be more slices than there are clients."""
+        return bool(self.day_by) or self.slice_by not in (BY_CLIENT, _UNSLICED)
+
     def slice_name(self) -> Column:
         """The name of a row's slice."""
         return F.expr(_joined(self.partitions().values()))
@@ -150,7 +156,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout | str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._seen = Version()
+        self._seen, self._is_grouped = Version(), False
         self.layout = _as_layout(layout) or self.latest().layout
 
     def with_layout(self, layout: Layout | str | None) -> Table:
@@ -159,6 +165,12 @@ class Table:
         other.layout = _as_layout(layout) or stored
         return other
 
+    def for_grouped(self, is_grouped: bool) -> Table:
+        """The same table for a writer whose tasks each hold few days, which spares it a shuffle."""
+        other = copy.copy(self)
+        other._is_grouped = is_grouped
+        return other
+
     def latest(self) -> Version:
         """The newest version. Versions are numbered without gaps, so no listing is needed."""
         seen = self._seen
@@ -225,6 +237,11 @@ class Table:
         """Those of the rows that fall into some slices."""
         return rows.where(_is_among(self.layout.partitions().values(), slices))
 
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out by slice, a large one to several tasks. See :meth:`for_grouped`."""
+        named = rows.withColumn("_slice", self.layout.slice_name())
+        return named.hint("rebalance", "_slice").drop("_slice")
+
     def replace(
         self,
         rows: DataFrame,
@@ -327,13 +344,14 @@ class Table:
             sliced = sliced.withColumn(innermost, marked).drop(withdrawn)
         # Clients are few, but a file per task and day would be a flood of small files. Rebalancing
         # splits a hot day, but would leave all the files of a small write to a single task.
-        if layout.day_by and input_bytes(rows) < _SMALL_WRITE_BYTES:
-            sliced = sliced.repartition(self.spark.sparkContext.defaultParallelism, *partitions)
-        elif layout.day_by or layout.slice_by not in (BY_CLIENT, _UNSLICED):
-            sliced = sliced.hint("rebalance", *partitions)
+        if layout.has_many_slices() and not self._is_grouped:
+            if layout.day_by and input_bytes(rows) < _SMALL_WRITE_BYTES:
+                sliced = sliced.repartition(self.spark.sparkContext.defaultParallelism, *partitions)
+            else:
+                sliced = sliced.hint("rebalance", *partitions)
         if layout.sort_by:
             sliced = sliced.sortWithinPartitions(*partitions, *layout.sort_by)
-        sliced.write.partitionBy(*partitions).parquet(self.folder / target)
+        sliced.write.partitionBy(*partitions).parquet(self.folder / target, compression=COMPRESSION)
         written: SliceFolders = {}
         for folder in self.folder.partitions(target, len(partitions)):
             name = _partition_values(folder).removesuffix(_WITHDRAWN)
