@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.clock import timestamp
@@ -44,14 +44,31 @@ def medal_probabilities(assets: DataFrame, values: DataFrame, train_until: datet
     count, medals = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < medals < count:
         regression = LogisticRegression(regParam=0.02, tol=1e-4)
-        others = regression.fit(training).transform(others)
-        probability = F.round(vector_to_array("probability")[1], 6)
+        probability = F.round(_probability(regression.fit(training), F.col("words")), 6)
     else:
         probability = F.lit((medals + 1) / (count + 2))
     scored = others.withColumn("medal_probability", probability)
     return scored.select("asset_id", "client_id", "role", "label", "medal_probability")
 
 
+def _probability(model: LogisticRegressionModel, words: Column) -> Column:
+    """What the model predicts for some word ids, worked out from its weights alone.
+
+    ``model.transform`` sends the training summary to the tasks too, and with it the session,
+    which can't be serialized once any job has used an ``Observation``.
+    """
+    text = json.dumps(model.coefficients.toArray().tolist())
+    weights = F.from_json(F.lit(text), "array<double>")
+    features = F.sort_array(F.transform(words, _feature))
+    margin = F.aggregate(features, F.lit(0.0), lambda total, at: total + F.get(weights, at))
+    return 1 / (1 + F.exp(-(margin + model.intercept)))
+
+
+def _feature(word: Column) -> Column:
+    """The very feature that HashingTF gives a 64-bit word id."""
+    return F.pmod(F.hash(word), WORD_FEATURES)
+
+
 def _word_ids(values: DataFrame) -> DataFrame:
     """Each asset's distinct words, told apart by the field in which they stand."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("input_value"), F.lit(r"\p{L}+"), 0))
@@ -59,8 +76,7 @@ def _word_ids(values: DataFrame) -> DataFrame:
         values.where(~F.col("field_name").eqNullSafe("medal_ceremony"))
         .select("asset_id", "field_name", F.explode(words).alias("word"))
         .withColumn("word", F.xxhash64("field_name", "word"))
-        # This is the very feature that HashingTF gives a 64-bit word id.
-        .groupBy("asset_id", F.pmod(F.hash("word"), WORD_FEATURES))
+        .groupBy("asset_id", _feature(F.col("word")))
         .agg(F.min("word").alias("word"))
         .groupBy("asset_id")
         .agg(F.collect_list("word").alias("words"))
