@@ -144,9 +144,10 @@ def rated_contenders(
 
     A minute's rating and all its rivals lie in its own range. So one shuffle serves for rating
     the minutes, for any competition among them, and for writing the winners by day. The fact
-    rows of ``held`` come along unchanged.
+    rows of ``held`` come along unchanged, and ranges are added to make room for them.
     """
     book = CodeBook(stack([pieces, *held]))
+    ranges += sum(rows.count() for rows in held) // _ROWS_PER_RANGE
     claims = expand_minutes(book.encode(pieces)).withColumn("detection_seconds", F.lit(None))
     ratings = keyed_ratings(audience).dropna(subset=RATING_KEY).withColumn("is_rating", F.lit(True))
     narrow = stack([claims, *map(book.encode, (ratings, *held))])

@@ -15,10 +15,17 @@ from airtime.operators.detections import build_detections, with_audit_times, wit
 from airtime.operators.intervals import on_days
 from airtime.operators.joins import join_by_key
 from airtime.operators.midnight import day_pieces
-from airtime.operators.minutes import FACT_COLUMNS, standalone_candidates, without_repeats
+from airtime.operators.minutes import (
+    FACT_COLUMNS,
+    mapped_pieces,
+    rated_contenders,
+    standalone_candidates,
+    time_ranges,
+    without_repeats,
+)
 from airtime.operators.overlaps import SHARED, on_boundary
 from airtime.operators.reports import REPORTS, flag_groups, report_from_totals, rolled_up
-from airtime.operators.sizing import broadcast_if_small
+from airtime.operators.sizing import broadcast_if_allowed, broadcast_if_small
 from airtime.plans.backfill import aired_channel_days, channel_day
 from airtime.plans.derived import saved_assets_of
 from airtime.plans.monthly_totals import MonthlyTotals
@@ -26,10 +33,15 @@ from airtime.plans.published import client_table
 from airtime.plans.upserts import keep_best, replace_matching
 from airtime.scratch import materialized
 from airtime.sources.catalog import Sources
-from airtime.sources.store import BY_CLIENT, Store, Table, by_day
+from airtime.sources.sizes import input_bytes
+from airtime.sources.store import BY_CLIENT, TOMBSTONE, Store, Table, by_day
 from airtime.streaming.batches import append_once, for_each_batch
 from airtime.threads import run_together
 
+# A large batch rewrites its days if they hold at most so many bytes for each of its hits, which is
+# about four times what it adds. Rewriting so costs no more than a multiple of the input.
+_REWRITTEN_BYTES_PER_HIT = 128
+
 
 def append_detections(hits: DataFrame, sources: Sources, store: Store) -> DataStreamWriter:
     """Enrich and label arriving hits and append them to ``detections``."""
@@ -94,8 +106,16 @@ def _minute_competition(sources: Sources, fact: Table) -> Callable[[DataFrame],
         days = fact.slices_of(pieces.select(F.col("local_start").alias("event_minute")))
         ratings = on_days(thinned["audience_minutes"], "event_minute", days)
         batch = thinned.replacing(hits=hits, audience_minutes=ratings)
-        candidates = standalone_candidates(build_detections(batch, assets), batch)
-        keep_best(fact, candidates, SHARED.slot(), SHARED.order(FACT_COLUMNS), days, on_boundary())
+        detections, version = build_detections(batch, broadcast_if_allowed(assets)), fact.latest()
+        ranges = time_ranges(hits, ratings)
+        held = [fact.read(days, version, tombstones=True)] if ranges and version.number else []
+        if ranges and sum(map(input_bytes, held)) <= hits.count() * _REWRITTEN_BYTES_PER_HIT:
+            rivals = rated_contenders(mapped_pieces(detections, batch), ratings, ranges, held)
+            winners = SHARED.winners(rivals).withColumn(TOMBSTONE, on_boundary())
+            fact.for_grouped(True).replace(winners, days, based_on=version)
+        else:
+            claims = standalone_candidates(detections, batch)
+            keep_best(fact, claims, SHARED.slot(), SHARED.order(FACT_COLUMNS), days, on_boundary())
         return days
 
     return compete
