@@ -55,18 +55,19 @@ def reload_air_dates(
         changes = materialize(row_changes(stored, due), "detection-changes")
         change_detections(store, changes, sources, utc_now())
 
-    def decide_minutes() -> DataFrame:
+    def decide_minutes() -> tuple[DataFrame, bool]:
         pieces = dated_pieces(without_superseded(due, among=relevant), sources)
         pieces = materialize(pieces.where(in_range("event_minute")), "pieces")
         return won_minutes(pieces, sources, days, scope.overlaps)
 
-    _, new = call_together(store.spark, reload_detections, decide_minutes)
+    _, (new, in_ranges) = call_together(store.spark, reload_detections, decide_minutes)
     old = fact.read(version=before, days=days).where(in_range("event_minute"))
     after = before
     if slices := differing_slices(fact, old, new):
         others = [] if before.day_by else slices
         kept = fact.read(others, before).where(~in_range("event_minute"))
-        after = fact.replace(fact.within(new, slices).unionByName(kept), slices, based_on=before)
+        table = fact.for_grouped(in_ranges)
+        after = table.replace(fact.within(new, slices).unionByName(kept), slices, based_on=before)
     Reporting(store, sources["label_bridges"], channels).restate()
     return daily_account(fact, before, after)
 
