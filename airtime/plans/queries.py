@@ -22,7 +22,13 @@ from airtime.operators.ratings import RATING_VALUES, rating_lines
 from airtime.operators.reports import REPORTS, report, stack_levels
 from airtime.plans import deliveries, incremental, load, nightly, stale_reports
 from airtime.plans.air_dates import reload_air_dates
-from airtime.plans.derived import assets_of, detections_of, exact_minute_fact_of, minute_fact_of
+from airtime.plans.derived import (
+    assets_of,
+    detections_of,
+    exact_minute_fact_of,
+    minute_fact_of,
+    time_ranges_of,
+)
 from airtime.plans.overview import CLIENT_OVERVIEW
 from airtime.plans.period_reports import PERIOD_REPORTS, update_period_reports
 from airtime.plans.published import client_table, declare_views
@@ -152,7 +158,8 @@ def query_published_tables(spark: SparkSession, folder: str) -> DataFrame:
 def merge_late_hits(spark: SparkSession, folder: str) -> DataFrame:
     """The minutes that change when the late hits are merged into the fact of the early ones."""
     sources, store = Sources.in_folder(spark, folder), scratch_store(spark)
-    client_table(store, "minute_fact").replace(minute_fact_of(_early(sources)))
+    early, fact = _early(sources), client_table(store, "minute_fact")
+    fact.for_grouped(bool(time_ranges_of(early))).replace(minute_fact_of(early))
     return incremental.merge_late_hits(sources, store, _late_hits(sources))
 
 
