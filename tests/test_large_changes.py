@@ -5,8 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from airtime.plans import upserts
+from airtime.operators import bloom
+from airtime.plans import incremental, pending, upserts
+from airtime.plans.derived import detections_of
+from airtime.plans.load import Load
 from airtime.scratch import materialize, scratch_store
+from tests.comparison import assert_same_rows
+from tests.tables import hit
 
 
 @pytest.fixture(autouse=True)
@@ -69,3 +74,19 @@ def test_rows_that_stay_are_not_shuffled_when_others_change(spark, shuffled, mon
     assert shuffled("note") < 40
     due = dict.fromkeys({*range(200), 900} - {3}, 2) | {2: 1}
     assert dict(table.read().groupBy("id").count().collect()) == due
+
+
+def test_late_hits_with_new_ids_are_added_in_narrow_form(make_sources, shuffled, monkeypatch):
+    early = [hit(1, 11, "10:00", "10:01"), hit(2, 11, "10:02", "10:03")]
+    late = [hit(number, 11, "20:00", "20:01") for number in (*range(2, 60), 9)]
+    sources = make_sources(hits=[*early, hit(3, 11, "11:00", "11:01"), *late])
+    run = Load(make_sources(hits=early), scratch_store(sources.spark))
+    run.minute_fact(run.detections(run.assets()))
+    for module in (incremental, pending):
+        monkeypatch.setattr(module, "is_small", lambda rows: False, False)
+    monkeypatch.setattr(bloom, "TINY_TABLE_BYTES", 0, False)
+    late_hits = sources["hits"].where("hour(local_start) = 20")
+    incremental.merge_late_hits(sources, run.store, late_hits)
+    due = detections_of(sources)
+    assert_same_rows(run.store.read("detections").select(due.columns).toArrow(), due.toArrow())
+    assert due.count() == 62 and shuffled("media_id", "region") < 20
