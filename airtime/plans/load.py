@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Sequence
-from contextlib import suppress
+from contextlib import AbstractContextManager, nullcontext, suppress
 from dataclasses import asdict
 from datetime import datetime
 
@@ -138,13 +139,19 @@ class Load:
         self._replace("detections", with_audit_times(detections, self.loaded_at), is_large)
         return self._read_back("detections")
 
-    def minute_fact(self, detections: DataFrame, emptied: Table | None = None) -> DataFrame:
+    def minute_fact(
+        self,
+        detections: DataFrame,
+        emptied: Table | None = None,
+        turn: AbstractContextManager | None = None,
+    ) -> DataFrame:
         """Publish the minutes that the detections win, and remove those that others lose.
 
         Loads that share a table ``emptied`` also compete with each other's boundary winners.
+        Those that share a lock ``turn`` find their winners at once, but don't overtake each other.
         """
         contenders, in_ranges = self._contenders(detections)
-        self._publish_minutes("minute_fact", contenders, self.overlaps, in_ranges, emptied)
+        self._publish_minutes("minute_fact", contenders, self.overlaps, in_ranges, emptied, turn)
         return self._read_back("minute_fact")
 
     def preview(self) -> DataFrame:
@@ -286,6 +293,7 @@ class Load:
         rule: OverlapRule,
         in_ranges: bool = False,
         emptied: Table | None = None,
+        turn: AbstractContextManager | None = None,
     ) -> None:
         if self.clients is None or rule.per_client:
             self._replace(name, rule.resolve(candidates), in_ranges)
@@ -295,7 +303,7 @@ class Load:
             emptied.replace(fresh.where(on_boundary()), self.clients)
         while True:
             # A conflict means that another load has finished, so the retries come to an end.
-            with suppress(ConcurrentChangeError):
+            with turn or nullcontext(), suppress(ConcurrentChangeError):
                 self._versions[name] = self._displace(table, fresh, rule, emptied, in_ranges)
                 return
 
@@ -336,17 +344,19 @@ def load_concurrently(
 ) -> None:
     """Load groups of clients at the same time, with the result of loading them all together.
 
-    Each load publishes its own rows, and one that is overtaken at the minute fact competes again.
-    Separate :func:`full_load` calls do that too, but then a minute that a boundary row empties,
-    and the reports of a client that loses minutes, depend on which load comes first. Here the
-    loads tell each other of their boundary winners, and report once all minutes are settled.
+    Each load publishes its own rows. With separate :func:`full_load` calls, one that is overtaken
+    at the minute fact competes and writes again, and a minute that a boundary row empties, and the
+    reports of a client that loses minutes, depend on which load comes first. Here the loads take
+    turns to enter their winners, tell each other of those on the boundary, and report once all
+    minutes are settled.
     """
     loaded_at, emptied = utc_now(), scratch_store(store.spark).table("emptied", BY_CLIENT)
     loads = [Load(sources, store, group, loaded_at=loaded_at) for group in groups]
+    turn = threading.Lock()
     sources.check(LOAD_SOURCES)
 
     def publish_minutes(load: Load) -> None:
-        load.minute_fact(load.detections(load.assets()), emptied)
+        load.minute_fact(load.detections(load.assets()), emptied, turn)
 
     run_together(store.spark, publish_minutes, loads)
     run_together(store.spark, lambda load: load.run(channels), loads)
