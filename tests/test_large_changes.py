@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtime.operators import bloom
-from airtime.plans import incremental, pending, upserts
+from airtime.plans import deliveries, incremental, pending, upserts
 from airtime.plans.derived import detections_of
 from airtime.plans.load import Load
 from airtime.scratch import materialize, scratch_store
+from airtime.sources.store import conform
 from tests.comparison import assert_same_rows
 from tests.tables import hit
 
@@ -90,3 +92,25 @@ def test_late_hits_with_new_ids_are_added_in_narrow_form(make_sources, shuffled,
     due = detections_of(sources)
     assert_same_rows(run.store.read("detections").select(due.columns).toArrow(), due.toArrow())
     assert due.count() == 62 and shuffled("media_id", "region") < 20
+
+
+def test_a_merge_shuffles_few_ratings_besides_those_delivered(make_sources, shuffled, monkeypatch):
+    for module in (deliveries, upserts):
+        monkeypatch.setattr(module, "is_small", lambda rows: False, False)
+    sources = make_sources()
+    loaded = sources.spark.range(400).selectExpr(
+        "'North' AS territory",
+        "IF(id = 1, NULL, 'One') AS channel",
+        "TIMESTAMP_NTZ '2024-03-05 20:00:00' + INTERVAL 1 MINUTE * id AS event_minute",
+        *(f"1 AS {name}" for name in ("average_audience", "tv_rating", "share")),
+        "DATE '2024-03-05' AS event_date",
+        "id AS line_no",
+    )
+    sources, store = sources.replacing(audience_minutes=loaded), scratch_store(sources.spark)
+    table = deliveries.audience_table(sources, store)
+    corrected = {"territory": "NORTH ", "average_audience": 2, "file_path": "late.txt"}
+    lines = loaded.where("line_no < 3").withColumns({it: F.lit(to) for it, to in corrected.items()})
+    assert shuffled("tv_rating") == 400
+    merged = deliveries.merge_ratings(conform(lines, table.read().schema), sources, store)
+    assert shuffled("tv_rating") < 40
+    assert dict(merged.after.groupBy("average_audience").count().collect()) == {1: 397, 2: 3}
