@@ -16,6 +16,7 @@ from airtime.clients import Clients, client_ids, of_clients
 from airtime.functions.clock import day_of, utc_now
 from airtime.functions.labels import STANDARD_RULES, LabelRules
 from airtime.operators.assets import approved_only, build_assets, owned_assets
+from airtime.operators.bloom import probably_among
 from airtime.operators.bucketed_ratings import BucketedRatings
 from airtime.operators.codes import shuffled_narrow
 from airtime.operators.detections import extract_hits, stamped, with_audit_times
@@ -127,7 +128,7 @@ class Load:
 
     def detections(self, assets: DataFrame) -> DataFrame:
         """Publish the visible hits of these assets with their content and labels."""
-        detections = self._own(detections_of(self.sources, assets, self.rules))
+        detections = self._own(self._detections_of(assets))
 
         def touched(stored: DataFrame) -> DataFrame:
             changes = changed_rows(self._table("detections"), stored, detections)
@@ -160,7 +161,7 @@ class Load:
         Nothing is published. A row that would change counts as removed and as added.
         """
         sources = approved_only(self.sources) if self.approved else self.sources
-        detections = detections_of(sources, assets_of(sources, self.clients), self.rules)
+        detections = self._detections_of(assets_of(sources, self.clients))
         contenders, in_ranges = self._contenders(detections)
         fresh = materialize(self.overlaps.winners(contenders), "winners")
         table = self.store.table("minute_fact")
@@ -225,6 +226,14 @@ class Load:
     def _table(self, name: str) -> Table:
         return client_table(self.store, name, anew=self.clients is None)
 
+    def _detections_of(self, assets: DataFrame) -> DataFrame:
+        """Where hits are shuffled to meet the assets, most of other clients' are dropped first."""
+        sources = self.sources
+        if self.clients is not None and not is_small(assets):
+            hits = probably_among(sources["hits"], assets, ["asset_id"], assets.count())
+            sources = sources.replacing(hits=hits)
+        return detections_of(sources, assets, self.rules)
+
     def _contenders(self, detections: DataFrame) -> tuple[DataFrame, bool]:
         """The minutes that can win, and whether each task has a range of time of them."""
         own, sources = self._own(detections), self.sources

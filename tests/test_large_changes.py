@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.operators import bloom
-from airtime.plans import deliveries, incremental, pending, upserts
+from airtime.operators import bloom, sizing
+from airtime.plans import deliveries, incremental, load, pending, upserts
 from airtime.plans.derived import detections_of
 from airtime.plans.load import Load
 from airtime.scratch import materialize, scratch_store
@@ -114,3 +114,13 @@ def test_a_merge_shuffles_few_ratings_besides_those_delivered(make_sources, shuf
     merged = deliveries.merge_ratings(conform(lines, table.read().schema), sources, store)
     assert shuffled("tv_rating") < 40
     assert dict(merged.after.groupBy("average_audience").count().collect()) == {1: 397, 2: 3}
+
+
+def test_a_reload_leaves_hits_of_other_assets_unshuffled(make_sources, shuffled, monkeypatch):
+    foreign = [hit(number, 1000 + number, "10:00", "10:01") for number in range(2, 300)]
+    sources = make_sources(hits=[hit(1, 11, "10:00", "10:01"), *foreign])
+    run = Load(sources, scratch_store(sources.spark), load.busiest_client(sources))
+    assets = run.assets()
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+    assert [row.hit_id for row in run.detections(assets).collect()] == [1]
+    assert shuffled("hit_id") < 30
