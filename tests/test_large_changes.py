@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.operators import bloom, sizing
+from airtime.operators import bloom, detections, sizing
 from airtime.plans import deliveries, incremental, load, pending, upserts
-from airtime.plans.derived import detections_of
+from airtime.plans.derived import detections_of, saved_assets_of
 from airtime.plans.load import Load
 from airtime.scratch import materialize, scratch_store
+from airtime.sources.catalog import Sources
 from airtime.sources.store import conform
 from tests.comparison import assert_same_rows
 from tests.tables import hit
@@ -124,3 +125,14 @@ def test_a_reload_leaves_hits_of_other_assets_unshuffled(make_sources, shuffled,
     monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
     assert [row.hit_id for row in run.detections(assets).collect()] == [1]
     assert shuffled("hit_id") < 30
+
+
+def test_hits_meet_many_assets_with_their_times_as_distances(spark, messy_folder, monkeypatch):
+    sources = Sources.in_folder(spark, messy_folder)
+    assets = saved_assets_of(sources)
+    due = detections.build_detections(sources, assets).toArrow()
+    monkeypatch.setattr(detections, "is_small", lambda rows: False, False)
+    rows = detections.build_detections(sources, assets)
+    below = rows._jdf.queryExecution().executedPlan().toString().partition(" Exchange ")[2]
+    assert below.count(" - coalesce(local_") == 3
+    assert_same_rows(rows.toArrow(), due)
