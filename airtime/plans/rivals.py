@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from airtime.operators.bloom import not_among
 from airtime.operators.intervals import days_of
 from airtime.operators.joins import join_by_key, stack
-from airtime.operators.minutes import in_time_ranges
 from airtime.operators.overlaps import OverlapRule
 from airtime.plans.upserts import differing_slices
 from airtime.scratch import materialize
@@ -34,7 +33,7 @@ def compete(
     """The rows and slices to replace when the clients' saved winners ``fresh`` enter a table.
 
     ``emptied`` has other clients' boundary winners, which also beat a weaker fresh row. If
-    ``fresh`` was saved ``in_ranges`` of time, so are the rows, and writing them takes no shuffle.
+    ``fresh`` was saved ``in_ranges`` of time, the rows come grouped by day, ready to be written.
     """
     own = version.slices(clients)
     holders, rivals = [], version.folders.keys() - own
@@ -50,14 +49,10 @@ def compete(
             return rows
         if not in_ranges:
             return join_by_key(rows, losers, slot, "left_anti")
-        both = in_time_ranges(stack([rows, losers.withColumn("is_beaten", F.lit(True))]))
-        marked = both.withColumn("is_beaten", F.max("is_beaten").over(Window.partitionBy(*slot)))
-        return marked.where(F.isnull("is_beaten")).drop("is_beaten")
+        return not_among(rows, losers, slot, table.grouped)
 
     rows, slices = rule.remaining(unbeaten(fresh)), clients
     if own:
-        if in_ranges and losers is not None:
-            rows = materialize(rows, "unbeaten")
         slices = differing_slices(table, table.read(own, version), rows)
         rows = table.within(rows, slices)
     if beaten := rivals and rivals.intersection(table.slices_of(losers)):

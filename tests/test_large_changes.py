@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.operators import bloom, detections, sizing
-from airtime.plans import deliveries, incremental, load, pending, upserts
+from airtime.operators.overlaps import SHARED
+from airtime.plans import deliveries, incremental, load, pending, rivals, upserts
 from airtime.plans.derived import detections_of, saved_assets_of
 from airtime.plans.load import Load
+from airtime.plans.published import client_table
 from airtime.scratch import materialize, scratch_store
 from airtime.sources.catalog import Sources
 from airtime.sources.store import conform
@@ -136,3 +138,32 @@ def test_hits_meet_many_assets_with_their_times_as_distances(spark, messy_folder
     below = rows._jdf.queryExecution().executedPlan().toString().partition(" Exchange ")[2]
     assert below.count(" - coalesce(local_") == 3
     assert_same_rows(rows.toArrow(), due)
+
+
+@pytest.fixture
+def rivalry(spark):
+    """Client 1 holds minutes 0 to 199. Client 2 claims 196 to 399, and the even ones for longer."""
+
+    def minutes(client: int, numbers: range, channel: str, seconds: str) -> DataFrame:
+        return spark.range(numbers.start, numbers.stop).selectExpr(
+            f"{client}L AS client_id",
+            "id AS hit_id",
+            "CAST(NULL AS STRING) AS market",
+            *(f"'{channel}' AS {name}" for name in ("channel", "country", "region")),
+            "TIMESTAMP_NTZ '2024-03-05 10:00:00' + INTERVAL 1 MINUTE * id AS event_minute",
+            "event_minute + INTERVAL 1 MINUTE AS local_stop",
+            f"{seconds} AS detection_seconds",
+        )
+
+    table = client_table(scratch_store(spark), "minute_fact")
+    table.replace(minutes(1, range(200), "One", "30L"))
+    return table, materialize(minutes(2, range(196, 400), "ONE ", "40 - id % 2 * 10"), "winners")
+
+
+def test_minutes_that_nobody_beats_are_not_shuffled_whole(rivalry, monkeypatch):
+    monkeypatch.setattr(bloom, "TINY_TABLE_BYTES", 0, False)
+    table, fresh = rivalry
+    rows, _ = rivals.compete(table, table.latest(), [2], fresh, SHARED, in_ranges=True)
+    due = [(at, 2 if at >= 200 or at in (196, 198) else 1) for at in range(400)]
+    assert sorted(rows.select("hit_id", "client_id").collect()) == due
+    assert max(shuffle_sizes(rows, "hit_id"), default=0) < 20
