@@ -39,7 +39,8 @@ class CodeBook:
     """A number for each combination of names in some rows. Spellings and nulls are kept apart."""
 
     def __init__(self, rows: DataFrame):
-        groups = {code: names for code, names in _GROUPS.items() if {*names} <= {*rows.columns}}
+        present = {code: [it for it in _GROUPS[code] if it in rows.columns] for code in _GROUPS}
+        groups = {code: names for code, names in present.items() if names}
         texts = F.array(*(F.array(*names) for names in groups.values()))
         found = rows.select(F.explode(texts).alias("texts")).distinct()
         entries = materialize(found.withColumn("code", F.monotonically_increasing_id()), "codes")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -94,6 +94,23 @@ class OverlapRule:
         met = join_by_key(standing(challengers), standing(holders), self.slot(), "inner", [held])
         return met.withColumn("client_id", F.greatest("rank", "held")["client_id"]).select(*duel)
 
+    def many_losers(
+        self, challengers: DataFrame, holders: DataFrame, shuffle: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """:meth:`losers`, each once, after a ``shuffle`` that brings a minute's rows together."""
+        duel = ("client_id", self.place, "channel", "event_minute")
+
+        def standing(rows: DataFrame, is_held: bool) -> DataFrame:
+            flags = self._removed().alias("is_removed"), F.lit(is_held).alias("is_held")
+            return rows.where(F.col("event_minute").isNotNull()).select(*duel, self.seconds, *flags)
+
+        rank, is_held = F.struct(-F.col(self.seconds), "is_removed", "client_id"), F.col("is_held")
+        slot = Window.partitionBy(*self.slot())
+        holder, challenger = (F.min(F.when(side, rank)).over(slot) for side in (is_held, ~is_held))
+        both = shuffle(standing(challengers, False).union(standing(holders, True)))
+        loses = rank > F.when(is_held, challenger).otherwise(holder)
+        return both.withColumn("loses", loses).where("loses").select(*duel)
+
     def _removed(self) -> Column:
         return on_boundary() if self.has_boundary_rows else F.lit(False)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from airtime.operators.bloom import not_among
 from airtime.operators.intervals import days_of
 from airtime.operators.joins import join_by_key, stack
+from airtime.operators.minutes import in_time_ranges
 from airtime.operators.overlaps import OverlapRule
 from airtime.plans.upserts import differing_slices
 from airtime.scratch import materialize
@@ -36,12 +37,7 @@ def compete(
     ``fresh`` was saved ``in_ranges`` of time, the rows come grouped by day, ready to be written.
     """
     own = version.slices(clients)
-    holders, rivals = [], version.folders.keys() - own
-    if rivals and (rivals := set(version.slices(rivals, days_of(fresh, "event_minute")))):
-        holders.append(rule.contestable(table.read(rivals, version), fresh))
-    if emptied:
-        holders.append(emptied.read(emptied.latest().folders.keys() - map(str, clients)))
-    losers = materialize(rule.losers(fresh, stack(holders)), "losers") if holders else None
+    losers, beaten = _losers(table, version, clients, fresh, rule, emptied, in_ranges)
 
     def unbeaten(rows: DataFrame) -> DataFrame:
         slot = [*rule.slot(), "client_id"]
@@ -55,6 +51,33 @@ def compete(
     if own:
         slices = differing_slices(table, table.read(own, version), rows)
         rows = table.within(rows, slices)
-    if beaten := rivals and rivals.intersection(table.slices_of(losers)):
+    if beaten:
         return rows.unionByName(unbeaten(table.read(beaten, version))), [*slices, *beaten]
     return rows, slices
+
+
+def _losers(
+    table: Table,
+    version: Version,
+    clients: Sequence[int] | None,
+    fresh: DataFrame,
+    rule: OverlapRule,
+    emptied: Table | None,
+    in_ranges: bool,
+) -> tuple[DataFrame | None, set[str]]:
+    """The saved losers of both sides, if anybody competes, and the rivals' slices that have one."""
+    holders, rivals = [], version.folders.keys() - version.slices(clients)
+    if rivals and (rivals := set(version.slices(rivals, days_of(fresh, "event_minute")))):
+        holders.append(rule.contestable(table.read(rivals, version), fresh))
+    if emptied:
+        holders.append(emptied.read(emptied.latest().folders.keys() - map(str, clients)))
+    if not holders:
+        return None, set()
+
+    def narrowly(duels: DataFrame) -> DataFrame:
+        return in_time_ranges(materialize(duels, "duels"))
+
+    held = stack(holders)
+    losers = rule.many_losers(fresh, held, narrowly) if in_ranges else rule.losers(fresh, held)
+    losers = materialize(losers, "losers")
+    return losers, rivals and rivals.intersection(table.slices_of(losers))

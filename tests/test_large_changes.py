@@ -167,3 +167,17 @@ def test_minutes_that_nobody_beats_are_not_shuffled_whole(rivalry, monkeypatch):
     due = [(at, 2 if at >= 200 or at in (196, 198) else 1) for at in range(400)]
     assert sorted(rows.select("hit_id", "client_id").collect()) == due
     assert max(shuffle_sizes(rows, "hit_id"), default=0) < 20
+
+
+def test_many_minutes_duel_without_shuffling_their_names(rivalry, monkeypatch):
+    table, fresh = rivalry
+    saved = {}
+
+    def saving(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(saved.setdefault(name, rows), name)
+
+    monkeypatch.setattr(rivals, "materialize", saving)
+    rivals.compete(table, table.latest(), [2], fresh, SHARED, in_ranges=True)
+    lost = saved["losers"].select(F.minute("event_minute"), "client_id").collect()
+    assert sorted(lost) == [(16, 1), (17, 2), (18, 1), (19, 2)]
+    assert not shuffle_sizes(saved["losers"], "channel")
