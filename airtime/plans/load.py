@@ -26,7 +26,6 @@ from airtime.operators.minutes import (
     bucket_rated_minutes,
     candidate_minutes,
     contending_minutes,
-    in_time_ranges,
     reached_by,
     time_ranges,
     without_repeats,
@@ -55,7 +54,7 @@ from airtime.plans.derived import assets_of, detections_of, time_ranges_of
 from airtime.plans.pending import ASSETS, DAYS, Pending
 from airtime.plans.published import PUBLISHED_TABLES, client_table
 from airtime.plans.reporting import Reporting
-from airtime.plans.rivals import compete
+from airtime.plans.rivals import compete, foreseen_changes
 from airtime.plans.scope import load_notes, noted_loads
 from airtime.plans.upserts import SURPLUS, changed_rows, row_changes
 from airtime.scratch import materialize, scratch_store
@@ -164,12 +163,10 @@ class Load:
         detections = self._detections_of(assets_of(sources, self.clients))
         contenders, in_ranges = self._contenders(detections)
         fresh = materialize(self.overlaps.winners(contenders), "winners")
-        table = self.store.table("minute_fact")
-        version, surplus = table.latest(), F.col(SURPLUS)
-        rows, slices = compete(table, version, self.clients, fresh, self.overlaps, None, in_ranges)
+        table, surplus = self.store.table("minute_fact"), F.col(SURPLUS)
         audience = F.zeroifnull(F.sum(surplus.cast("int") * F.col("average_audience")))
         return (
-            row_changes(table.read(slices, version), rows, in_time_ranges if in_ranges else None)
+            foreseen_changes(table, self.clients, fresh, self.overlaps, in_ranges)
             .groupBy("client_id", day_of("event_minute").alias("air_date"))
             .agg(
                 F.count_if(surplus > 0).alias("rows_added"),

@@ -12,12 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from airtime.operators.bloom import not_among
+from airtime.operators.bloom import not_among, probably_among
 from airtime.operators.intervals import days_of
 from airtime.operators.joins import join_by_key, stack
 from airtime.operators.minutes import in_time_ranges
 from airtime.operators.overlaps import OverlapRule
-from airtime.plans.upserts import differing_slices
+from airtime.plans.upserts import differing_slices, row_changes
 from airtime.scratch import materialize
 from airtime.sources.store import Table, Version
 
@@ -36,26 +36,55 @@ def compete(
     ``emptied`` has other clients' boundary winners, which also beat a weaker fresh row. If
     ``fresh`` was saved ``in_ranges`` of time, the rows come grouped by day, ready to be written.
     """
-    own = version.slices(clients)
     losers, beaten = _losers(table, version, clients, fresh, rule, emptied, in_ranges)
-
-    def unbeaten(rows: DataFrame) -> DataFrame:
-        slot = [*rule.slot(), "client_id"]
-        if losers is None:
-            return rows
-        if not in_ranges:
-            return join_by_key(rows, losers, slot, "left_anti")
-        return not_among(rows, losers, slot, table.grouped)
-
-    rows, slices = rule.remaining(unbeaten(fresh)), clients
-    if own:
-        slices = differing_slices(table, table.read(own, version), rows)
-        rows = table.within(rows, slices)
+    won = rule.remaining(_unbeaten(table, fresh, losers, rule, in_ranges))
+    rows, slices = _own_changes(table, version, clients, won)
     if beaten:
-        return rows.unionByName(unbeaten(table.read(beaten, version))), [*slices, *beaten]
+        kept = _unbeaten(table, table.read(beaten, version), losers, rule, in_ranges)
+        return rows.unionByName(kept), [*slices, *beaten]
     return rows, slices
 
 
+def foreseen_changes(
+    table: Table,
+    clients: Sequence[int] | None,
+    fresh: DataFrame,
+    rule: OverlapRule,
+    in_ranges: bool = False,
+) -> DataFrame:
+    """The row changes that :func:`compete` would bring. Of rivals, only losers are compared."""
+    version = table.latest()
+    losers, beaten = _losers(table, version, clients, fresh, rule, None, in_ranges)
+    won = rule.remaining(_unbeaten(table, fresh, losers, rule, in_ranges))
+    new, slices = _own_changes(table, version, clients, won)
+    old, slot = table.read(slices, version), [*rule.slot(), "client_id"]
+    if beaten:
+        doubtful = probably_among(table.read(beaten, version), losers, slot, losers.count())
+        old = old.union(join_by_key(doubtful, losers, slot, "left_semi"))
+    return row_changes(old, new, in_time_ranges if in_ranges else None)
+
+
+def _unbeaten(
+    table: Table, rows: DataFrame, losers: DataFrame | None, rule: OverlapRule, in_ranges: bool
+) -> DataFrame:
+    slot = [*rule.slot(), "client_id"]
+    if losers is None:
+        return rows
+    if not in_ranges:
+        return join_by_key(rows, losers, slot, "left_anti")
+    return not_among(rows, losers, slot, table.grouped)
+
+
+def _own_changes(
+    table: Table, version: Version, clients: Sequence[int] | None, rows: DataFrame
+) -> tuple[DataFrame, Sequence | None]:
+    """The rows and names of the clients' slices that differ from the stored ones."""
+    if not (own := version.slices(clients)):
+        return rows, clients
+    slices = differing_slices(table, table.read(own, version), rows)
+    return table.within(rows, slices), slices
+
+
 def _losers(
     table: Table,
     version: Version,

@@ -181,3 +181,10 @@ def test_many_minutes_duel_without_shuffling_their_names(rivalry, monkeypatch):
     lost = saved["losers"].select(F.minute("event_minute"), "client_id").collect()
     assert sorted(lost) == [(16, 1), (17, 2), (18, 1), (19, 2)]
     assert not shuffle_sizes(saved["losers"], "channel")
+
+
+def test_a_preview_compares_only_those_minutes_of_rivals_that_they_lose(rivalry):
+    table, fresh = rivalry
+    changes = rivals.foreseen_changes(table, [2], fresh, SHARED, in_ranges=True)
+    assert dict(changes.groupBy("client_id").sum("surplus").collect()) == {1: -2, 2: 202}
+    assert max(shuffle_sizes(changes, "hit_id")) == 204
