@@ -17,7 +17,7 @@ from airtime.functions.clock import DAY, day_of
 from airtime.functions.names import fold, folded
 from airtime.operators.bloom import among
 from airtime.operators.intervals import days_of, on_days
-from airtime.operators.joins import side_by_side
+from airtime.operators.joins import join_by_key, side_by_side
 from airtime.operators.midnight import split_hit_ids, without_superseded
 from airtime.operators.minutes import (
     mapped_pieces,
@@ -29,7 +29,7 @@ from airtime.operators.minutes import (
 )
 from airtime.operators.overlaps import OverlapRule
 from airtime.operators.sizing import broadcast_if_small, is_small, spread
-from airtime.plans.upserts import differing_slices, replace_matching
+from airtime.plans.upserts import differing_slices
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
 from airtime.sources.schemas import TEXT, columns
@@ -96,21 +96,51 @@ def resolve_again(
         detections = detections.read(days=days)
     nearby = on_days(detections, "local_start", [*days, *(day - DAY for day in days)])
     pieces = dated_pieces(without_superseded(nearby, among=detections), sources)
-    pieces = materialize(among(pieces, touched, channel_day()), "pieces")
+    listed = _ChannelDays(touched)
+    pieces = materialize(listed.inside(pieces), "pieces")
     new, in_ranges = won_minutes(pieces, sources, days, rule)
     stored = on_days(fact.read(version=version, days=days), "event_minute", days)
-    old = among(stored, touched, channel_day())
+    old = listed.inside(stored)
     if slices := differing_slices(fact, old, new):
         fresh = fact.within(new, slices)
         # Filtered by a broadcast, the minutes that stay are still grouped as their files were.
-        is_grouped = is_small(touched) and not is_small(fact.read(slices, version))
+        is_grouped = listed.is_broadcast and not is_small(fact.read(slices, version))
         if is_grouped and not in_ranges:
             fresh = fact.grouped(fresh)
-        table, stale = fact.for_grouped(is_grouped), broadcast_if_small(touched)
-        replace_matching(table, stale, fresh, channel_day(), slices, based_on=version)
+        rows = listed.outside(fact.read(slices, version)).unionByName(fresh)
+        fact.for_grouped(is_grouped).replace(rows, slices, based_on=version)
     return old, new
 
 
+class _ChannelDays:
+    """Saved channel days as a filter. Many are broadcast as one row per channel, if that fits."""
+
+    def __init__(self, touched: DataFrame):
+        self._touched, self._by_channel = touched, None
+        if not is_small(touched):
+            days = F.sort_array(F.collect_set(day_of("event_minute"))).alias("_days")
+            channels = touched.groupBy(*folded("market", "channel")).agg(days)
+            channels = materialize(channels, "channels")
+            self._by_channel = F.broadcast(channels) if is_small(channels) else None
+        self.is_broadcast = is_small(touched) or self._by_channel is not None
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        if self._by_channel is None:
+            return among(rows, self._touched, channel_day())
+        return self._where_listed(rows, True)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        if self._by_channel is None:
+            return join_by_key(rows, broadcast_if_small(self._touched), channel_day(), "left_anti")
+        return self._where_listed(rows, False)
+
+    def _where_listed(self, rows: DataFrame, is_listed: bool) -> DataFrame:
+        *channel, day = channel_day()
+        found = join_by_key(rows, self._by_channel, channel, "left", ["_days"])
+        has_day = F.array_contains("_days", day).eqNullSafe(True)
+        return found.where(has_day == is_listed).drop("_days")
+
+
 def won_minutes(
     pieces: DataFrame, sources: Sources, days: list[date], rule: OverlapRule
 ) -> tuple[DataFrame, bool]:
