@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from airtime.scratch import scratch_path
 from airtime.sources.catalog import Sources
 from airtime.sources.schemas import SOURCE_SCHEMAS
-from airtime.sources.store import Store, Table
+from airtime.sources.store import COMPRESSION, Store, Table
 
 REPLAY_BATCHES = 3
 _FILES_PER_REPLAYED_BATCH = 4
@@ -34,7 +34,7 @@ def replay(sources: Sources, table: str, batches: int = REPLAY_BATCHES) -> DataF
     spark, rows = sources.spark, sources[table]
     folder = scratch_path(spark, f"arriving-{table}")
     rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAYED_BATCH))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, compression=COMPRESSION)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return arrivals(spark, table, folder, math.ceil(files / batches))
 

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtime.functions.clock import day_of, utc_now
+from airtime.functions.clock import HOUR, day_of, floor_to, utc_now
 from airtime.functions.measures import minute_totals
+from airtime.functions.names import fold
+from airtime.operators.bloom import probably_among, sifted
 from airtime.operators.detections import build_detections, with_audit_times, with_feed
 from airtime.operators.intervals import on_days
-from airtime.operators.joins import join_by_key
+from airtime.operators.joins import join_by_key, stack
 from airtime.operators.midnight import day_pieces
 from airtime.operators.minutes import (
     FACT_COLUMNS,
+    expand_minutes,
     mapped_pieces,
     rated_contenders,
     standalone_candidates,
@@ -110,12 +114,38 @@ def _minute_competition(sources: Sources, fact: Table) -> Callable[[DataFrame],
         ranges = time_ranges(hits, ratings)
         held = [fact.read(days, version, tombstones=True)] if ranges and version.number else []
         if ranges and sum(map(input_bytes, held)) <= hits.count() * _REWRITTEN_BYTES_PER_HIT:
-            rivals = rated_contenders(mapped_pieces(detections, batch), ratings, ranges, held)
-            winners = SHARED.winners(rivals).withColumn(TOMBSTONE, on_boundary())
-            fact.for_grouped(True).replace(winners, days, based_on=version)
+            with ExitStack() as saved:
+                settled = []
+                if held:
+                    hours = saved.enter_context(materialized(_aired_hours(batch), "hours"))
+                    ratings, contested, rest = _within_hours(hours, ratings, *held)
+                    held, settled = [contested], [rest]
+                rivals = rated_contenders(mapped_pieces(detections, batch), ratings, ranges, held)
+                winners = stack([SHARED.winners(rivals), *settled])
+                rows = winners.withColumn(TOMBSTONE, on_boundary())
+                fact.for_grouped(True).replace(rows, days, based_on=version)
         else:
             claims = standalone_candidates(detections, batch)
             keep_best(fact, claims, SHARED.slot(), SHARED.order(FACT_COLUMNS), days, on_boundary())
         return days
 
     return compete
+
+
+def _aired_hours(batch: Sources) -> DataFrame:
+    """The hours of each channel and rated series in which a batch's hits can claim minutes."""
+    aired = with_feed(batch["hits"].where("visible"), batch).withColumnRenamed("media", "channel")
+    hour = floor_to("event_minute", HOUR).alias("event_minute")
+    names = ("market", "channel", "rated_territory", "rated_channel")
+    return expand_minutes(mapped_pieces(aired, batch)).select(hour, *names).distinct()
+
+
+def _within_hours(
+    hours: DataFrame, ratings: DataFrame, held: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ratings and stored minutes that may lie in some saved hours, and the other minutes."""
+    hour, count = floor_to("event_minute", HOUR), hours.count()
+    series = hours.select("event_minute", "rated_territory", "rated_channel")
+    series = series.toDF("event_minute", "territory", "channel")
+    ratings = probably_among(ratings, series, [hour, fold("territory"), fold("channel")], count)
+    return ratings, *sifted(held, hours, [hour, fold("market"), fold("channel")], count)
