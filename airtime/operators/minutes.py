@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.clock import DAY, MINUTE, SECOND, day_of, from_ticks, ticks, whole
@@ -124,16 +124,17 @@ def time_ranges(airings: DataFrame, audience: DataFrame) -> int | None:
     total, most = seen.groupBy("event_minute").count().agg(F.sum("count"), F.max("count")).first()
     if not total or most / _RANGE_SAMPLE > _ROWS_PER_RANGE:
         return None
-    return _ranges_for(total / _RANGE_SAMPLE, airings.sparkSession)
+    return ranges_for(total / _RANGE_SAMPLE, airings.sparkSession)
 
 
 def in_time_ranges(saved: DataFrame) -> DataFrame:
     """Stored minutes, a few for each slot, dealt out so that each task has a range of time."""
-    ranges = _ranges_for(saved.count(), saved.sparkSession)
+    ranges = ranges_for(saved.count(), saved.sparkSession)
     return shuffled_narrow(saved, lambda rows: rows.repartitionByRange(ranges, "event_minute"))
 
 
-def _ranges_for(rows: float, spark: SparkSession) -> int:
+def ranges_for(rows: float, spark: SparkSession) -> int:
+    """How many ranges keep all cores busy and let each sort its share of some rows in memory."""
     return max(math.ceil(rows / _ROWS_PER_RANGE), spark.sparkContext.defaultParallelism)
 
 

@@ -227,3 +227,24 @@ def append_unseen(table: Table, arrivals: DataFrame, slices: Sequence[str]) -> N
     with materialized(arrivals.distinct(), "arrivals") as new:
         held = join_by_key(table.read(slices), broadcast_if_small(new), new.columns, "left_semi")
         table.append(join_by_key(new, held, new.columns, "left_anti"))
+
+
+def append_many_unseen(
+    table: Table, arrivals: DataFrame, held: Sequence[DataFrame], ranges: int
+) -> None:
+    """:func:`append_unseen` in one shuffle. ``held`` has all stored rows that may arrive again."""
+    stored = (rows.withColumn("is_held", F.lit(True)) for rows in held)
+    both = stack([arrivals.withColumn("is_held", F.lit(False)), *stored])
+    alike = _in_ranges(table, both, arrivals.columns, ranges).groupBy("_slice", *arrivals.columns)
+    unseen = alike.agg(F.max("is_held").alias("is_held")).where(~F.col("is_held"))
+    table.for_grouped(True).append(unseen.select(arrivals.columns))
+
+
+def distinct_by_slice(table: Table, rows: DataFrame, ranges: int) -> DataFrame:
+    """The distinct rows, in so many tasks of which each has few of the table's slices."""
+    return _in_ranges(table, rows, rows.columns, ranges).distinct().drop("_slice")
+
+
+def _in_ranges(table: Table, rows: DataFrame, order: Sequence[str], ranges: int) -> DataFrame:
+    named = rows.withColumn("_slice", table.layout.slice_name())
+    return named.repartitionByRange(ranges, "_slice", *order)

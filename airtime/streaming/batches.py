@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from airtime.plans.upserts import distinct_by_slice
 from airtime.scratch import scratch_path
 from airtime.sources.catalog import Sources
 from airtime.sources.schemas import SOURCE_SCHEMAS
@@ -68,10 +69,14 @@ class Journaled:
     all: DataFrame
 
 
-def journal(table: Table, rows: DataFrame, batch_id: int) -> Journaled:
-    """Record a batch's distinct rows in a table of everything that has arrived."""
-    marked = rows.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    append_once(table, marked, batch_id)
+def journal(table: Table, rows: DataFrame, batch_id: int, ranges: int | None = None) -> Journaled:
+    """Record a batch's distinct rows in a table of everything that has arrived.
+
+    A large batch is best dealt out in some ``ranges``, which takes one shuffle instead of two.
+    """
+    distinct = distinct_by_slice(table, rows, ranges) if ranges else rows.distinct()
+    marked = distinct.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    append_once(table.for_grouped(bool(ranges)), marked, batch_id)
     slices = table.latest().appended
     stored, is_new = table.read(slices), F.col("batch_id") == batch_id
     parts = (stored.where(is_new), stored.where(~is_new), stored)

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airtime.functions.clock import DAY, MINUTE, interval
+from airtime.functions.clock import DAY, HOUR, MINUTE, interval, ticks
 from airtime.functions.seconds import overlap_seconds
+from airtime.operators.bloom import probably_among
+from airtime.operators.codes import CodeBook
 from airtime.operators.detections import extract_hits
 from airtime.operators.intervals import each_overlapped
 from airtime.operators.joins import stack
+from airtime.operators.minutes import ranges_for
 from airtime.operators.name_maps import with_mapped_names
 from airtime.operators.ratings import (
     accepted,
@@ -25,13 +28,19 @@ from airtime.operators.ratings import (
 )
 from airtime.operators.sizing import broadcast_if_small
 from airtime.plans.deliveries import QUARANTINE
-from airtime.plans.upserts import append_unseen, keep_best
+from airtime.plans.upserts import append_many_unseen, append_unseen, keep_best
 from airtime.scratch import materialized
 from airtime.sources.catalog import Sources
-from airtime.sources.store import Store, by_day
-from airtime.streaming.batches import append_once, for_each_batch, journal
+from airtime.sources.store import Store, Table, by_day
+from airtime.streaming.batches import Journaled, append_once, for_each_batch, journal
 
-_CELL = ["minute", "rated_territory", "rated_channel"]
+_SERIES = ["rated_territory", "rated_channel"]
+_CELL = ["minute", *_SERIES]
+_HIT = ["client_id", "hit_id", "local_start", "local_stop"]
+_RATING = ["event_minute", "average_audience"]
+
+# From so many rows on, a batch saves more by fewer and narrower shuffles than they take to prepare.
+_LARGE_BATCH_ROWS = 200_000
 
 
 def upsert_deliveries(files: DataFrame, store: Store) -> DataStreamWriter:
@@ -75,30 +84,62 @@ def match_hits_with_ratings(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = journal(seen, batch, batch_id)
+        count = batch.count()
+        ranges = ranges_for(count, store.spark) if count >= _LARGE_BATCH_ROWS else None
+        rows = journal(seen, batch.select(*_SERIES, "minute", *_HIT, *_RATING), batch_id, ranges)
         # A rating that begins in the last minute of a day can overlap a hit of the next.
         days_before = [str(date.fromisoformat(day) - DAY) for day in rows.slices]
+        days = sorted({*rows.slices, *days_before})
+        if ranges:
+            _match_large_batch(rows, matches, days, ranges)
+            return
         with materialized(rows.new, "arrivals") as new:
             earlier = rows.earlier.join(broadcast_if_small(new), _CELL, "left_semi")
             found = _overlaps(new, earlier.unionByName(new)).union(_overlaps(earlier, new))
-            append_unseen(matches, found, sorted({*rows.slices, *days_before}))
+            append_unseen(matches, _as_matches(found), days)
 
     return for_each_batch(both.dropna(subset=_CELL), store, "rated_hits", apply)
 
 
+def _match_large_batch(rows: Journaled, matches: Table, days: list[str], ranges: int) -> None:
+    """One join of rows without names finds the overlaps. Other hours' rows mostly stay out."""
+    stretch = [ticks("minute", HOUR), *_SERIES]
+    stretches = rows.new.agg(F.approx_count_distinct(F.xxhash64(*stretch))).first()[0]
+
+    def nearby(cells: DataFrame) -> DataFrame:
+        return probably_among(cells, rows.new, stretch, stretches)
+
+    book = CodeBook(rows.new)
+    both = book.encode(stack([rows.new.withColumn("is_new", F.lit(True)), nearby(rows.earlier)]))
+    cell = both.drop(*_HIT, *_RATING, "is_new").columns
+    hits = both.dropna(subset="hit_id").drop(*_RATING).withColumnRenamed("is_new", "is_new_hit")
+    ratings = both.dropna(subset="event_minute").drop(*_HIT)
+    found = _as_matches(book.decode(hits.join(ratings, cell).where("is_new_hit OR is_new")))
+    held = []
+    if matches.exists():
+        names = dict(zip(_SERIES, map(F.col, ("territory", "channel"))))
+        until = F.col("event_minute") + interval(MINUTE)
+        stored = matches.read(days).withColumns(names | {"until": until})
+        cells = each_overlapped(stored, "minute", "event_minute", "until", MINUTE)
+        held = [nearby(cells).select(found.columns)]
+    append_many_unseen(matches, found, held, ranges)
+
+
 def _hit_side(rows: DataFrame) -> DataFrame:
-    hits = rows.dropna(subset="hit_id")
-    return hits.select(*_CELL, "client_id", "hit_id", "local_start", "local_stop")
+    return rows.dropna(subset="hit_id").select(*_CELL, *_HIT)
 
 
 def _rating_side(rows: DataFrame) -> DataFrame:
-    return rows.dropna(subset="event_minute").select(*_CELL, "event_minute", "average_audience")
+    return rows.dropna(subset="event_minute").select(*_CELL, *_RATING)
 
 
 def _overlaps(hits: DataFrame, ratings: DataFrame) -> DataFrame:
+    return _hit_side(hits).join(_rating_side(ratings), _CELL)
+
+
+def _as_matches(pairs: DataFrame) -> DataFrame:
     aired = overlap_seconds(F.col("local_start"), F.col("local_stop"), F.col("event_minute"))
-    pairs = _hit_side(hits).join(_rating_side(ratings), _CELL).where(aired > 0)
-    return pairs.select(
+    return pairs.where(aired > 0).select(
         "client_id",
         "hit_id",
         F.col("rated_territory").alias("territory"),
