@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from airtime.operators.detections import PLACE
 from airtime.operators.distances import as_distances, as_times
 from airtime.operators.reports import CONTENT
-from airtime.operators.sizing import is_small
 from airtime.scratch import materialize
+from airtime.sources.sizes import MEGABYTE
 
 # Each code, and the text columns for which it stands.
 _GROUPS = {
@@ -31,8 +31,8 @@ _COUNTED_FROM = {
     "source_stop": "source_start",
 }
 
-# A larger book isn't broadcast, and names then travel as they are.
-_MOST_ENTRIES = 1_000_000
+# A larger part of the book isn't broadcast, and its names alone then travel as they are.
+_MOST_ENTRIES, _MOST_TEXT_BYTES = 1_000_000, 32 * MEGABYTE
 
 
 class CodeBook:
@@ -41,17 +41,24 @@ class CodeBook:
     def __init__(self, rows: DataFrame):
         present = {code: [it for it in _GROUPS[code] if it in rows.columns] for code in _GROUPS}
         groups = {code: names for code, names in present.items() if names}
-        texts = F.array(*(F.array(*names) for names in groups.values()))
-        found = rows.select(F.explode(texts).alias("texts")).distinct()
+        texts = [F.array(*names) for names in groups.values()]
+        found = rows.select(F.posexplode(F.array(*texts)).alias("part", "texts")).distinct()
         entries = materialize(found.withColumn("code", F.monotonically_increasing_id()), "codes")
-        self._entries = F.broadcast(entries)
-        self._groups = groups if is_small(entries) and entries.count() <= _MOST_ENTRIES else {}
+        text_bytes = F.sum(F.octet_length(F.concat_ws("", "texts")))
+        is_large = (F.count("*") > _MOST_ENTRIES) | (text_bytes > _MOST_TEXT_BYTES)
+        too_large = dict(entries.groupBy("part").agg(is_large).collect())
+        self._entries = {
+            code: F.broadcast(entries.where(F.col("part") == part).drop("part"))
+            for part, code in enumerate(groups)
+            if not too_large.get(part)
+        }
+        self._groups = {code: groups[code] for code in self._entries}
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """The narrow form of some rows. Those with names that the book lacks may drop out."""
         for code, names in self._groups.items():
             if {*names} <= {*rows.columns}:
-                entries = self._entries.toDF("_texts", code)
+                entries = self._entries[code].toDF("_texts", code)
                 rows = rows.join(entries, F.array(*names) == F.col("_texts")).drop("_texts", *names)
         return as_distances(rows, _COUNTED_FROM)
 
@@ -59,7 +66,7 @@ class CodeBook:
         """The inverse of :meth:`encode`, with the columns in another order."""
         for code, names in self._groups.items():
             texts = {name: F.get("_texts", at) for at, name in enumerate(names)}
-            found = rows.join(self._entries.toDF("_texts", code), code, "left")
+            found = rows.join(self._entries[code].toDF("_texts", code), code, "left")
             rows = found.withColumns(texts).drop("_texts", code)
         return as_times(rows, _COUNTED_FROM)
 
