@@ -18,7 +18,7 @@ from airtime.operators.ranking import best_row
 from airtime.operators.ratings import RATING_KEY, RATING_VALUES, keyed_ratings
 from airtime.scratch import materialize
 from airtime.sources.schemas import SOURCE_SCHEMAS
-from airtime.sources.store import no_rows
+from airtime.sources.store import COMPRESSION, no_rows
 
 # A key is hot from this part of an even bucket's minutes, which bounds the number of hot keys.
 _HOT_BUCKET_SHARE = 0.5
@@ -43,7 +43,7 @@ class BucketedRatings:
         lowest = best_row(keyed, RATING_KEY, list(map(F.asc_nulls_last, sorted(RATING_VALUES))))
         writer = lowest.repartition(self.buckets, *RATING_KEY).write
         writer = writer.bucketBy(self.buckets, *RATING_KEY).sortBy(*RATING_KEY)
-        writer.saveAsTable(self._name, "parquet", path=self.path)
+        writer.saveAsTable(self._name, "parquet", path=self.path, compression=COMPRESSION)
         return self
 
     def rows(self) -> DataFrame:
@@ -77,6 +77,12 @@ class BucketedRatings:
         values = {name: rating[name] for name in RATING_VALUES} | {"is_rated": rating.isNotNull()}
         return minutes.join(ratings, RATING_KEY, "left").withColumns(values)
 
+    def claimed_by(self, minutes: DataFrame) -> DataFrame:
+        """The ratings of some minutes as audience rows. Only distinct keys go to the buckets."""
+        keys = minutes.select(*RATING_KEY).dropna().distinct()
+        names = {"rated_territory": "territory", "rated_channel": "channel"}
+        return self.rows().join(keys, RATING_KEY, "left_semi").withColumnsRenamed(names)
+
     @property
     def _name(self) -> str:
         return f"bucketed_ratings_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"

@@ -243,18 +243,24 @@ def contending_minutes(
 
 
 def bucket_rated_minutes(
-    detections: DataFrame, sources: Sources, ratings: BucketedRatings
+    detections: DataFrame, sources: Sources, ratings: BucketedRatings, ranges: int | None = None
 ) -> DataFrame:
-    """:func:`contending_minutes`, rated from buckets, or on outdated days from the sources."""
+    """:func:`contending_minutes`, rated from buckets, or on outdated days from the sources.
+
+    With ``ranges``, only the minutes' keys visit the buckets, so whole rows are shuffled once.
+    """
     maps = sources.replacing(channel_map=sources["channel_map"].distinct())
-    pieces = mapped_pieces(without_superseded(detections), maps)
-    if not (days := ratings.outdated_days):
-        return rated_minutes(pieces, ratings)
-    newer = on_days(sources["audience_minutes"], "event_minute", days)
-    newer = without_repeats(sources.replacing(audience_minutes=newer))["audience_minutes"]
-    is_outdated = day_of("local_start").isin(*map(date.fromisoformat, days))
-    from_buckets = rated_minutes(pieces.where(~is_outdated), ratings)
-    return from_buckets.union(rated_minutes(pieces.where(is_outdated), newer))
+    pieces = current = mapped_pieces(without_superseded(detections), maps)
+    if days := ratings.outdated_days:
+        newer = on_days(sources["audience_minutes"], "event_minute", days)
+        newer = without_repeats(sources.replacing(audience_minutes=newer))["audience_minutes"]
+        is_outdated = day_of("local_start").isin(*map(date.fromisoformat, days))
+        current = pieces.where(~is_outdated)
+    if ranges:
+        found = ratings.claimed_by(expand_minutes(current))
+        return rated_contenders(pieces, found.unionByName(newer) if days else found, ranges)
+    rated = rated_minutes(current, ratings)
+    return rated.union(rated_minutes(pieces.where(is_outdated), newer)) if days else rated
 
 
 def unmapped_minutes(detections: DataFrame, audience: DataFrame) -> DataFrame:

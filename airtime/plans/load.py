@@ -248,7 +248,8 @@ class Load:
         """The minutes that can win, and whether each task has a range of time of them."""
         own, sources = self._own(detections), self.sources
         if self.ratings:
-            return bucket_rated_minutes(own, sources, self.ratings), False
+            ranges = time_ranges(own, self.ratings.rows())
+            return bucket_rated_minutes(own, sources, self.ratings, ranges), bool(ranges)
         if self.clients is None:
             ranges = None if is_small(own) else time_ranges_of(sources)
         else:
