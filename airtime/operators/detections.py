@@ -54,6 +54,11 @@ def with_audit_times(detections: DataFrame, loaded_at: datetime) -> DataFrame:
     return stamped(detections, loaded_at).withColumn("modified_at", never)
 
 
+def with_medal_flag(assets: DataFrame) -> DataFrame:
+    """The assets with the content that their detections have."""
+    return assets.withColumn("medal_ceremony", normalize_medal(F.col("medal_ceremony")))
+
+
 def build_detections(
     sources: Sources, assets: DataFrame, rules: LabelRules = STANDARD_RULES
 ) -> DataFrame:
@@ -62,7 +67,7 @@ def build_detections(
     Assets already name their client, so hits meet the skewed asset key only once, while they
     are still narrow. ``assets`` should be a stored table or come from ``sizing.as_lookup``.
     """
-    flagged = assets.withColumn("medal_ceremony", normalize_medal(F.col("medal_ceremony")))
+    flagged = with_medal_flag(assets)
     narrowed = {} if is_small(assets) else _COUNTED_FROM
     visible = as_distances(sources["hits"].where("visible"), narrowed)
     hits = with_feed(as_times(visible.join(flagged, "asset_id"), narrowed), sources)

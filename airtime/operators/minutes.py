@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from airtime.functions.names import fold
 from airtime.functions.seconds import credited_seconds, overlap_seconds
 from airtime.operators.bucketed_ratings import BucketedRatings
 from airtime.operators.codes import CodeBook, shuffled_narrow
-from airtime.operators.detections import AIR_TIMES, PLACE
+from airtime.operators.detections import AIR_TIMES, PLACE, with_feed, with_medal_flag
+from airtime.operators.distances import as_distances, as_times
 from airtime.operators.intervals import each_overlapped, on_days
 from airtime.operators.joins import stack
 from airtime.operators.midnight import day_pieces, without_superseded
@@ -22,7 +24,7 @@ from airtime.operators.name_maps import with_mapped_names
 from airtime.operators.ranking import best_row
 from airtime.operators.ratings import RATING_KEY, RATING_VALUES, keyed_ratings, rated_as, rating_key
 from airtime.operators.reports import on_channels
-from airtime.operators.sizing import as_lookup, is_small
+from airtime.operators.sizing import as_lookup, broadcast_if_small, is_small
 from airtime.scratch import materialize
 from airtime.sources.catalog import Sources
 
@@ -61,6 +63,12 @@ _FLOOD_SIGHTINGS, _FLOOD_SAMPLE = 4, 0.01
 # So many minutes and ratings take about 200 MB to sort. They are counted in such a share.
 _ROWS_PER_RANGE, _RANGE_SAMPLE = 500_000, 0.01
 
+# The column that numbers a row's range of time, and so its task.
+PART = "_part"
+
+# No timestamp has a minute number this far from zero.
+_ENDLESS = 2**40
+
 
 def with_whole_seconds(rows: DataFrame) -> DataFrame:
     """Add the local bounds as second numbers, so that per-minute work is integer arithmetic."""
@@ -118,15 +126,34 @@ def time_ranges(airings: DataFrame, audience: DataFrame) -> int | None:
     """
     if is_small(airings):
         return None
-    spans = airings.select("local_start", "local_stop").sample(_RANGE_SAMPLE, seed=0)
-    rated = audience.select("event_minute").dropna().sample(_RANGE_SAMPLE, seed=0)
-    seen = expand_minutes(day_pieces(spans)).select("event_minute").union(rated)
+    seen = _sampled_minutes(airings, audience)
     total, most = seen.groupBy("event_minute").count().agg(F.sum("count"), F.max("count")).first()
     if not total or most / _RANGE_SAMPLE > _ROWS_PER_RANGE:
         return None
     return ranges_for(total / _RANGE_SAMPLE, airings.sparkSession)
 
 
+def _sampled_minutes(airings: DataFrame, audience: DataFrame) -> DataFrame:
+    spans = airings.select("local_start", "local_stop").sample(_RANGE_SAMPLE, seed=0)
+    rated = audience.select("event_minute").dropna().sample(_RANGE_SAMPLE, seed=0)
+    return expand_minutes(day_pieces(spans)).select("event_minute").union(rated)
+
+
+def _range_bounds(sources: Sources, ranges: int) -> list[int]:
+    """The minute numbers that cut all time into about so many ranges of about equal work."""
+    seen = _sampled_minutes(sources["hits"], sources["audience_minutes"])
+    numbers = seen.select(ticks("event_minute", MINUTE).alias("minute_no"))
+    shares = [at / ranges for at in range(ranges)]
+    starts = numbers.approxQuantile("minute_no", shares, relativeError=0.05 / ranges)
+    return [-_ENDLESS, *sorted({*map(int, starts[1:])} or {0}), _ENDLESS]
+
+
+def _with_range(rows: DataFrame, name: str, minute_no: Column, bounds: Sequence[int]) -> DataFrame:
+    ranges = Bucketizer(splits=bounds, inputCol="_minute", outputCol=name, handleInvalid="keep")
+    found = ranges.transform(rows.withColumn("_minute", minute_no))
+    return found.withColumn(name, F.col(name).cast("int")).drop("_minute")
+
+
 def in_time_ranges(saved: DataFrame) -> DataFrame:
     """Stored minutes, a few for each slot, dealt out so that each task has a range of time."""
     ranges = ranges_for(saved.count(), saved.sparkSession)
@@ -152,8 +179,67 @@ def rated_contenders(
     claims = expand_minutes(book.encode(pieces)).withColumn("detection_seconds", F.lit(None))
     ratings = keyed_ratings(audience).dropna(subset=RATING_KEY).withColumn("is_rating", F.lit(True))
     narrow = stack([claims, *map(book.encode, (ratings, *held))])
+    dealt = book.decode(narrow.repartitionByRange(ranges, "event_minute"))
+    return _with_seconds(_with_lowest_rating(dealt, RATING_KEY))[list(FACT_COLUMNS)]
+
+
+def contenders_by_range(
+    detections: DataFrame, assets: DataFrame, sources: Sources, ranges: int
+) -> DataFrame:
+    """:func:`rated_contenders` for the detections of stored assets, with their range as ``PART``.
+
+    Names are numbered from the feeds and assets, so the detections are computed only once. They
+    travel whole to each range that they touch, and become minutes only there.
+    """
+    bounds, sources = _range_bounds(sources, ranges), without_repeats(sources)
+    feeds, book = _numbered_feeds(sources), CodeBook(with_medal_flag(assets))
+    names, series = [*PLACE, "channel"], ["rated_territory", "rated_channel"]
+    first, last = minute_range()
+    length = {"local_stop": "local_start"}
+
+    mapped = detections.drop(*names).join(feeds.select("media_id", "_feed"), "media_id")
+    pieces = book.encode(day_pieces(mapped.drop("media_id")))
+    placed = _with_range(with_whole_seconds(pieces), "_first", first, bounds)
+    touched = F.explode(F.when(first <= last, F.sequence("_first", "_last")))
+    pieces = _with_range(placed, "_last", last, bounds).select(*pieces.columns, touched.alias(PART))
+
+    readers = feeds.where(F.col("_feed") == F.col("_rated_with")).select(*series, "_feed")
+    ratings = keyed_ratings(sources["audience_minutes"]).dropna(subset=RATING_KEY)
+    ratings = ratings.join(readers, series).drop(*series).withColumn("is_rating", F.lit(True))
+    ratings = _with_range(ratings, PART, ticks("event_minute", MINUTE), bounds)
+
+    opening, closing = (F.get(F.lit(bounds), F.col(PART) + step) for step in (0, 1))
+    aired = F.sequence(F.greatest(first, opening), F.least(last, closing - 1))
+    narrow = stack([as_distances(pieces, length), ratings])
+    dealt = (
+        with_whole_seconds(as_times(narrow.repartitionById(len(bounds) - 1, PART), length))
+        .join(feeds.select("_feed", "_rated_with"), "_feed", "left")
+        .withColumn("minute_no", F.explode_outer(F.when(F.isnull("is_rating"), aired)))
+        .withColumn("event_minute", F.coalesce("event_minute", from_ticks("minute_no", MINUTE)))
+    )
+    rated = _with_lowest_rating(dealt, ["event_minute", "_rated_with", PART])
+    named = book.decode(rated).join(feeds.select("_feed", *names), "_feed", "left")
+    minutes = _with_seconds(named.withColumn("detection_seconds", F.lit(None)))
+    return minutes.select(*FACT_COLUMNS, PART)
+
+
+def _numbered_feeds(sources: Sources) -> DataFrame:
+    """Each feed under each of its mapped names, with a number ``_feed`` for that row.
+
+    Those that look up the same ratings are ``_rated_with`` the first of them.
+    """
+    places = with_feed(sources["media_sources"].select("media_id").distinct(), sources)
+    places = places.select("media_id", *PLACE, F.col("media").alias("channel"))
+    mapped = with_mapped_names(places, sources).distinct()
+    feeds = materialize(mapped.withColumn("_feed", F.monotonically_increasing_id()), "feeds")
+    first = F.min("_feed").over(Window.partitionBy("rated_territory", "rated_channel"))
+    return broadcast_if_small(materialize(feeds.withColumn("_rated_with", first), "rated-feeds"))
+
+
+def _with_lowest_rating(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The minutes among rows of minutes and ratings, each with the lowest rating of its key."""
     lowest_first = (
-        Window.partitionBy(*RATING_KEY)
+        Window.partitionBy(*key)
         .orderBy(*map(F.asc_nulls_last, ("is_rating", *sorted(RATING_VALUES))))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -162,14 +248,13 @@ def rated_contenders(
         name: F.when(is_rated, F.first(name).over(lowest_first)).otherwise(F.col(name))
         for name in RATING_VALUES
     }
-    minutes = (
-        book.decode(narrow.repartitionByRange(ranges, "event_minute"))
-        .withColumns(rating | {"is_rated": is_rated})
-        .where(F.isnull("is_rating"))
-    )
+    return rows.withColumns(rating | {"is_rated": is_rated}).where(F.isnull("is_rating"))
+
+
+def _with_seconds(minutes: DataFrame) -> DataFrame:
     credited = seconds_in(F.when(F.col("is_rated"), ticks("event_minute", SECOND)))
     seconds = F.coalesce("detection_seconds", credited)
-    return with_whole_seconds(minutes).withColumn("detection_seconds", seconds)[list(FACT_COLUMNS)]
+    return with_whole_seconds(minutes).withColumn("detection_seconds", seconds)
 
 
 def mapped_pieces(detections: DataFrame, sources: Sources) -> DataFrame:

@@ -52,13 +52,16 @@ class OverlapRule:
         others = [F.asc_nulls_last(name) for name in sorted(set(columns) - settled)]
         return [F.desc(self.seconds), self._removed(), "client_id", "hit_id", *others]
 
-    def winners(self, candidates: DataFrame) -> DataFrame:
-        """The winner of each slot, boundary rows included. Rows without a minute all stay."""
-        order = self.order(candidates.columns)
+    def winners(self, candidates: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
+        """The winner of each slot, boundary rows included. Rows without a minute all stay.
+
+        Rows that are ``dealt_by`` columns which follow from their slot aren't shuffled again.
+        """
+        slot, order = [*self.slot(), *dealt_by], self.order(candidates.drop(*dealt_by).columns)
         if not self.has_rows_without_minute:
-            return best_row(candidates, self.slot(), order)
+            return best_row(candidates, slot, order)
         placed = F.col("event_minute").isNotNull()
-        return best_row(candidates.where(placed), self.slot(), order).unionByName(
+        return best_row(candidates.where(placed), slot, order).unionByName(
             candidates.where(~placed)
         )
 
@@ -66,9 +69,9 @@ class OverlapRule:
         """The winners that aren't on the boundary."""
         return winners.where(~self._removed())
 
-    def resolve(self, candidates: DataFrame) -> DataFrame:
+    def resolve(self, candidates: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
         """The rows that keep their minute."""
-        return self.remaining(self.winners(candidates))
+        return self.remaining(self.winners(candidates, dealt_by))
 
     def contestable(self, holders: DataFrame, challengers: DataFrame) -> DataFrame:
         """All holders whose slot one of the saved challengers claims, and few others.

@@ -10,7 +10,14 @@ from airtime.clients import Clients
 from airtime.functions.labels import STANDARD_RULES, LabelRules
 from airtime.operators.assets import build_assets
 from airtime.operators.detections import build_detections
-from airtime.operators.minutes import contending_minutes, exact_candidates, time_ranges
+from airtime.operators.midnight import is_split, without_superseded
+from airtime.operators.minutes import (
+    PART,
+    contenders_by_range,
+    contending_minutes,
+    exact_candidates,
+    time_ranges,
+)
 from airtime.operators.overlaps import EXACT, SHARED
 from airtime.operators.sizing import as_lookup, broadcast_if_allowed, spread
 from airtime.scratch import materialize
@@ -47,8 +54,19 @@ def contenders_of(sources: Sources) -> DataFrame:
 
 def minute_fact_of(sources: Sources, channels: Sequence[str] | None = None) -> DataFrame:
     """One winning detection per market, channel and minute, on some or all display channels."""
-    ranges = time_ranges_of(sources) if channels is None else None
-    return SHARED.resolve(contending_minutes(detections_of(sources), sources, channels, ranges))
+    if channels is not None or not (ranges := time_ranges_of(sources)):
+        return SHARED.resolve(contending_minutes(detections_of(sources), sources, channels))
+    assets = saved_assets_of(sources)
+    # Split hits are picked out first, so that listing them doesn't take all hits to their assets.
+    split = detections_of(sources.replacing(hits=sources["hits"].where(is_split())), assets)
+    detections = without_superseded(detections_of(sources, assets), among=split)
+    contenders = contenders_by_range(detections, assets, sources, ranges)
+    return SHARED.resolve(contenders, dealt_by=[PART]).drop(PART)
+
+
+def minute_fact_in_ranges(sources: Sources, ranges: int | None) -> DataFrame:
+    """:func:`minute_fact_of` as a load deals it out, in so many :func:`time_ranges_of`."""
+    return SHARED.resolve(contending_minutes(detections_of(sources), sources, ranges=ranges))
 
 
 def exact_minute_fact_of(sources: Sources) -> DataFrame:

@@ -26,6 +26,7 @@ from airtime.plans.derived import (
     assets_of,
     detections_of,
     exact_minute_fact_of,
+    minute_fact_in_ranges,
     minute_fact_of,
     time_ranges_of,
 )
@@ -159,7 +160,8 @@ def merge_late_hits(spark: SparkSession, folder: str) -> DataFrame:
     """The minutes that change when the late hits are merged into the fact of the early ones."""
     sources, store = Sources.in_folder(spark, folder), scratch_store(spark)
     early, fact = _early(sources), client_table(store, "minute_fact")
-    fact.for_grouped(bool(time_ranges_of(early))).replace(minute_fact_of(early))
+    ranges = time_ranges_of(early)
+    fact.for_grouped(bool(ranges)).replace(minute_fact_in_ranges(early, ranges))
     return incremental.merge_late_hits(sources, store, _late_hits(sources))
 
 
